@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from eventfold.eventlog.kinds import EventKind
-from eventfold.functions.json import json_field
+from eventfold.eventlog.kinds import EventKind, event_schema
+from eventfold.functions.json import parsed_as, strictly
 from eventfold.operators.decode import compute_once, with_json_object
 from eventfold.sources.log_folders import LIVE_FILE, file_order
 
@@ -34,13 +34,14 @@ def log_position() -> Column:
     return F.struct(file_order().alias("file"), "line_no")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the `event` as a variant, and its `event_kind`.
+def parse_lines(lines: DataFrame, *kinds: EventKind) -> DataFrame:
+    """Add each line's `event_kind`, and the struct `event` that the fields of `kinds` are read from.
 
     The kind is null for a malformed line: one that is not exactly one JSON object with a string `Event`.
     """
-    parsed = with_json_object(lines, F.col("line"), "event")
-    return compute_once(parsed, event_kind=json_field("event", "Event", StringType()))
+    schema = event_schema(*kinds).add("Event", parsed_as(StringType()))
+    parsed = with_json_object(lines, F.col("line"), schema, "event")
+    return compute_once(parsed, event_kind=strictly(F.col("event.Event"), StringType()))
 
 
 def is_kind(*kinds: EventKind) -> Column:
@@ -55,7 +56,7 @@ def decode_events(lines: DataFrame, *kinds: EventKind) -> DataFrame:
         name: F.coalesce(*(F.when(is_kind(kind), kind.fields[name].read("event")) for kind in kinds if name in kind.fields))
         for name in dict.fromkeys(name for kind in kinds for name in kind.fields)
     }
-    events = parse_lines(lines.where(may_match)).where(is_kind(*kinds))
+    events = parse_lines(lines.where(may_match), *kinds).where(is_kind(*kinds))
     return events.withColumns(fields).drop("event", "line")
 
 

@@ -9,7 +9,6 @@ from eventfold.eventlog.events import elapsed_ms
 from eventfold.eventlog.tasks import succeeded, task_ends
 from eventfold.functions.columns import sum_or_zero
 from eventfold.operators.keyed import join_null_safe
-from eventfold.operators.slices import group_sum, over_slices
 
 # The parts of an error message that differ from one occurrence to the next, and their stand-ins.
 _VARIABLE_PARTS = (
@@ -23,7 +22,6 @@ _VARIABLE_PARTS = (
 )
 _CAUSED_BY = "Caused by: "
 _CLASS_PREFIX = r"\A((?:[a-zA-Z_]\w*\.)+[A-Z][\w$]*)(?::\s*|\z)"
-_CAUSE_SLICES = 256
 
 
 def failures_by_host(lines: DataFrame) -> DataFrame:
@@ -60,17 +58,15 @@ def failure_causes(lines: DataFrame) -> DataFrame:
     error = F.col("error")
     innermost = F.substring_index(F.substring_index(error, _CAUSED_BY, -1), "\n", 1)
     wrapped_class = F.when(error.contains(_CAUSED_BY), F.nullif(F.regexp_extract(innermost, _CLASS_PREFIX, 1), F.lit("")))
-    cause = ["reason", "error_class", "pattern"]
+    failed = task_ends(lines, "host", "reason", "error_class", "error", "start_ms", "end_ms").where(~succeeded())
     causes = (
-        task_ends(lines, "host", "reason", "error_class", "error", "start_ms", "end_ms")
-        .where(~succeeded())
-        .withColumns(
+        failed.withColumns(
             {
                 "error_class": F.coalesce(wrapped_class, "error_class"),
                 "pattern": message_pattern(F.regexp_replace(innermost, _CLASS_PREFIX, "")),
             }
         )
-        .groupBy(*cause)
+        .groupBy("reason", "error_class", "pattern")
         .agg(
             F.count("*").alias("failures"),
             F.count_distinct("log_dir").alias("logs"),
@@ -80,13 +76,12 @@ def failure_causes(lines: DataFrame) -> DataFrame:
         )
     )
     label = F.concat_ws(": ", F.coalesce("error_class", "reason"), F.nullif("pattern", F.lit("")))
-    slice_by = F.pmod(F.xxhash64(*cause), F.lit(_CAUSE_SLICES))
-    return over_slices(causes, [], slice_by, cause, all_failures=group_sum("failures")).select(
+    return causes.select(
         label.alias("cause"),
         "reason",
         "error_class",
         "failures",
-        (F.col("failures") / F.col("all_failures")).alias("share"),
+        (F.col("failures") / failed.agg(F.count("*")).scalar()).alias("share"),
         "logs",
         "hosts",
         "lost_ms",

@@ -82,7 +82,7 @@ def operator_memory(lines: DataFrame) -> DataFrame:
     )
     values = (
         of_kind(events.where(succeeded()), TASK_END, F.inline("accumulables"))
-        .select("log_dir", F.col("ID").alias("accumulator_id"), F.col("Update").alias("value"))
+        .select("log_dir", F.col("ID").alias("accumulator_id"), F.col("Update").try_cast("bigint").alias("value"))
         .dropna()
         .join(owners, accumulator, "left_semi")
     )

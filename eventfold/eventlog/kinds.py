@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from eventfold.functions.json import json_path
+from eventfold.sources.schemas import to_struct_type
 
 
 @dataclass(frozen=True)
@@ -17,10 +19,12 @@ class Field:
 
     data_type: str
     path: tuple[str, ...]
+    logged_as_text: bool = False
 
     def read(self, event: str) -> Column:
-        """The value; null if it is missing or cannot be read as its type."""
-        return F.try_variant_get(event, json_path(*self.path), self.data_type)
+        """The value in a struct column of `event_schema`; null if it is missing or of another type."""
+        value = reduce(lambda parent, name: parent[name], self.path, F.col(event))
+        return value.try_cast(self.data_type) if self.logged_as_text else value
 
 
 @dataclass(frozen=True)
@@ -37,6 +41,21 @@ class EventKind:
         return replace(self, fields={name: self.fields[name] for name in (*self.ids, *names)})
 
 
+def event_schema(*kinds: EventKind) -> StructType:
+    """The nested JSON schema that holds the fields of some kinds."""
+
+    def nest(fields: list[tuple[tuple[str, ...], str]]) -> StructType:
+        members = []
+        for name in dict.fromkeys(path[0] for path, _ in fields):
+            below = [(path[1:], data_type) for path, data_type in fields if path[0] == name]
+            rest, data_type = below[0]
+            members.append(StructField(name, nest(below) if rest else to_struct_type(f"x {data_type}")[0].dataType))
+        return StructType(members)
+
+    fields = [field for kind in kinds for field in kind.fields.values()]
+    return nest([(field.path, "string" if field.logged_as_text else field.data_type) for field in fields])
+
+
 def _text(*path: str) -> Field:
     return Field("string", path)
 
@@ -103,7 +122,7 @@ JOB_START = EventKind(
     {
         "job_id": _long("Job ID"),
         "description": _text("Properties", "spark.job.description"),
-        "execution_id": _long("Properties", "spark.sql.execution.id"),
+        "execution_id": Field("bigint", ("Properties", "spark.sql.execution.id"), logged_as_text=True),
         "stage_ids": Field("array<bigint>", ("Stage IDs",)),
         "stage_infos": Field("array<struct<`Stage ID`:bigint,`Parent IDs`:array<bigint>>>", ("Stage Infos",)),
         "start_ms": _long("Submission Time"),
@@ -139,7 +158,7 @@ TASK_END = EventKind(
         "reason": _text("Task End Reason", "Reason"),
         "error_class": _text("Task End Reason", "Class Name"),
         "error": _text("Task End Reason", "Description"),
-        "accumulables": Field("array<struct<ID:bigint,Update:bigint>>", ("Task Info", "Accumulables")),
+        "accumulables": Field("array<struct<ID:bigint,Update:string>>", ("Task Info", "Accumulables")),
         "run_ms": _long("Task Metrics", "Executor Run Time"),
         "gc_ms": _long("Task Metrics", "JVM GC Time"),
         "peak_memory": _long("Task Metrics", "Peak Execution Memory"),

@@ -66,21 +66,26 @@ class Replay:
             raise ReplayError(f"{count} folders could not be replayed, such as {first.log_dir} ({first.outcome})")
 
 
-def replay_folders(spark: SparkSession, root: str, known: DataFrame, output: str, pattern: str = LOG_FILES) -> Replay:
-    """Replay the log folders below `root` into `output`."""
-    scan = scan_log_folders(spark, root, pattern)
-    lines = store(scan.lines(), f"{output}/source_lines")
+def replay_folders(
+    spark: SparkSession, root: str, output: str, known: DataFrame | None = None, pattern: str = LOG_FILES
+) -> Replay:
+    """Replay the log folders below `root` into `output`.
+
+    `known` lists the kinds and properties to accept; by default all kinds that have a schema, with
+    any properties.
+    """
+    scan = scan_log_folders(spark, root, f"{output}/source", pattern)
     without_logs = spark.createDataFrame(pa.table({"log_dir": pa.array(scan.folders_without_logs, pa.string())}))
-    return replay(lines, known, output, other_folders=without_logs)
+    return _replay(scan.lines.drop("seq_no"), without_logs, output, known)
 
 
-def replay_table(folder_lines: DataFrame, known: DataFrame, output: str) -> Replay:
+def replay_table(folder_lines: DataFrame, output: str, known: DataFrame | None = None) -> Replay:
     """Replay a table with the lines of all files in log folders, log files or not, into `output`."""
     other_folders = folder_lines.where(~is_log_file()).select("log_dir")
-    return replay(folder_lines.where(is_log_file()), known, output, other_folders)
+    return _replay(folder_lines.where(is_log_file()), other_folders, output, known)
 
 
-def replay(lines: DataFrame, known: DataFrame, output: str, other_folders: DataFrame) -> Replay:
+def _replay(lines: DataFrame, other_folders: DataFrame, output: str, known: DataFrame | None) -> Replay:
     """Replay log lines. Those `other_folders` that have none are reported as being without logs.
 
     A first pass finds where each log stops. The second decodes and stores the lines where they
@@ -88,7 +93,7 @@ def replay(lines: DataFrame, known: DataFrame, output: str, other_folders: DataF
     """
     extents = store(_extents(lines), f"{output}/extents")
     stops = broadcast_if_small(extents.where(F.col("stop").isNotNull()).select("log_dir", "stop"))
-    screened = screen_lines(lines, known).withColumn("position", log_position()).join(stops, "log_dir", "left")
+    screened = screen_lines(lines, known, *ALL_KINDS).withColumn("position", log_position()).join(stops, "log_dir", "left")
     stored = store(_sections(screened), f"{output}/lines", partition_by=["section"])
 
     result = Replay(

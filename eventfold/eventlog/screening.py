@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventfold.eventlog.events import log_position, parse_lines
+from eventfold.eventlog.events import is_kind, log_position, parse_lines
+from eventfold.eventlog.kinds import EventKind
 from eventfold.functions.columns import first_reason
 from eventfold.operators.decode import compute_once
 from eventfold.operators.skew import broadcast_if_small
@@ -18,11 +19,19 @@ MALFORMED, UNKNOWN_EVENT, UNKNOWN_PROPERTY = "malformed", "unknown_event", "unkn
 _MAX_BROADCAST_KINDS = 10_000
 
 
-def screen_lines(lines: DataFrame, known: DataFrame) -> DataFrame:
-    """Parse lines, and add their `unknown_properties` and the `fault` that each has, if any."""
-    known = broadcast_if_small(known.select("event_kind", "known_properties"), _MAX_BROADCAST_KINDS)
-    is_known = F.col("known_properties").isNotNull()
-    unknown = F.when(is_known, F.array_except(F.json_object_keys("line"), "known_properties"))
+def screen_lines(lines: DataFrame, known: DataFrame | None, *kinds: EventKind) -> DataFrame:
+    """Parse lines with the fields of `kinds`, and add their `unknown_properties` and `fault`, if any.
+
+    Without a table of what is `known`, the kinds given are known and may have any property.
+    """
+    parsed = parse_lines(lines, *kinds)
+    if known is None:
+        is_known, unknown = is_kind(*kinds), F.lit(None).cast("array<string>")
+    else:
+        known = broadcast_if_small(known.select("event_kind", "known_properties"), _MAX_BROADCAST_KINDS)
+        parsed = parsed.join(known, "event_kind", "left")
+        is_known = F.col("known_properties").isNotNull()
+        unknown = F.when(is_known, F.array_except(F.json_object_keys("line"), "known_properties"))
     fault = first_reason(
         **{
             MALFORMED: F.col("event_kind").isNull(),
@@ -30,8 +39,7 @@ def screen_lines(lines: DataFrame, known: DataFrame) -> DataFrame:
             UNKNOWN_PROPERTY: F.array_size("unknown_properties") > 0,
         }
     )
-    matched = parse_lines(lines).join(known, "event_kind", "left")
-    return compute_once(matched, unknown_properties=unknown).withColumn("fault", fault).drop("known_properties")
+    return compute_once(parsed, unknown_properties=unknown).withColumn("fault", fault).drop("known_properties")
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventfold.eventlog.events import latest_events, of_kind
+from eventfold.eventlog.events import elapsed_ms, latest_events, of_kind
 from eventfold.eventlog.kinds import STAGE_COMPLETED, TASK_END, TASK_SUCCESS
 from eventfold.functions.aggregates import record
 from eventfold.functions.columns import sum_or_zero
@@ -44,6 +44,19 @@ def tasks(lines: DataFrame) -> DataFrame:
     )
 
 
+def stages(lines: DataFrame) -> DataFrame:
+    """One typed row per stage attempt that ended, with the reason if it failed."""
+    fields = ["stage_name", "planned_tasks", "start_ms", "end_ms", "error"]
+    return latest_events(lines, STAGE_COMPLETED.only(*fields)).select(
+        *_STAGE_ATTEMPT,
+        "stage_name",
+        "planned_tasks",
+        from_epoch_millis("start_ms").alias("submitted_at"),
+        elapsed_ms().alias("duration_ms"),
+        "error",
+    )
+
+
 def spread(prefix: str, where: Column | None = None) -> list[Column]:
     """Aggregates over a `ranked_histogram` of `value`: its total, minimum, exact median and maximum."""
     value = F.col("value") if where is None else F.when(where, F.col("value"))

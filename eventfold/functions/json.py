@@ -1,50 +1,60 @@
-"""Strict parsing of JSON objects, and typed access to their fields."""
+"""Strict parsing of JSON objects with a declared schema."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType
-
-from eventfold.functions.columns import ColumnOrName, to_column
-
-_END_MARK = "end-of-json-text:7c1e5b"
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DecimalType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
+
+_END_MARK = "end_of_json_text_7c1e5b"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 _DECIMAL_TEXT = r"\A\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]{1,4})?)\s*\z"
 
 
-def parse_framed(text: ColumnOrName) -> Column:
-    """Parse text as the first element of an array that ends in a mark.
+def parse_framed(text: Column, schema: StructType) -> Column:
+    """Parse text as the first element of an array that ends in a mark, for `framed_object`.
 
-    Spark's parsers stop after the first value and ignore what follows it. The frame makes them
-    read on, so that `framed_object` can reject two lines that ran together or trailing junk.
+    Spark's parser stops after the first value and ignores what follows it. The frame makes it
+    read on, so that two lines that ran together or trailing junk are noticed.
     """
-    return F.try_parse_json(F.concat(F.lit("["), to_column(text), F.lit(f',"{_END_MARK}"]')))
+    element = StructType([*schema.fields, StructField(_END_MARK, BooleanType())])
+    frame = StructType([StructField("items", ArrayType(element)), StructField("flawed", StringType())])
+    return F.from_json(F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}')), frame, _STRICT)
 
 
-def framed_object(framed: ColumnOrName) -> Column:
-    """The variant inside a frame if the text was exactly one JSON object; otherwise null."""
-    is_whole = F.try_variant_get(framed, "$[1]", "string") == _END_MARK
-    is_object = F.try_variant_get(framed, "$[0]", "struct<>").isNotNull()
-    return F.when(is_whole & is_object, F.try_variant_get(framed, "$[0]", "variant"))
+def framed_object(framed: Column) -> Column:
+    """The struct inside a frame if the text was exactly one valid JSON object; otherwise null.
+
+    A field of the wrong type is null and leaves the others intact. The parser flags it just as it
+    flags bad syntax, so the few flagged texts are parsed again to tell the two apart.
+    """
+    items, flawed = framed["items"], framed["flawed"]
+    is_whole = (F.array_size(items) == 2) & F.get(items, 1)[_END_MARK]
+    return F.when(is_whole & (flawed.isNull() | F.try_parse_json(flawed).isNotNull()), F.get(items, 0))
 
 
-def json_path(*names: str) -> str:
-    """The path to a nested field whose names may hold spaces and dots."""
-    return "$" + "".join(f'["{name}"]' for name in names)
+def parsed_as(data_type: DataType) -> DataType:
+    """The type to parse a field as, so that `strictly` can still tell what its JSON value was."""
+    return VariantType() if isinstance(data_type, (StringType, DecimalType)) else data_type
 
 
-def json_field(document: ColumnOrName, name: str, data_type: DataType) -> Column:
-    """A top-level field as a declared type; null if it is missing or of another kind.
+def strictly(value: Column, data_type: DataType) -> Column:
+    """A field that was `parsed_as` a type, as that type; null if its JSON value is of another kind.
 
     Strings must be JSON strings and integers JSON integers that fit. Decimals may be quoted, as
     senders do to keep amounts exact, and are rounded to their scale with halves away from zero.
     """
-    path, type_name = json_path(name), data_type.simpleString()
+    if isinstance(data_type, StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
     if isinstance(data_type, DecimalType):
-        text = F.try_variant_get(document, path, "string")
-        return F.regexp_extract(text, _DECIMAL_TEXT, 1).try_cast(data_type)
-    value = F.try_variant_get(document, path, type_name)
-    if not isinstance(data_type, (StringType, IntegralType)):
-        return value
-    found_type = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
-    return F.when(found_type == ("STRING" if isinstance(data_type, StringType) else "BIGINT"), value)
+        return F.regexp_extract(value.cast("string"), _DECIMAL_TEXT, 1).try_cast(data_type)
+    return value

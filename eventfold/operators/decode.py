@@ -6,10 +6,10 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from eventfold.functions.aggregates import record
-from eventfold.functions.json import framed_object, json_field, parse_framed
+from eventfold.functions.json import framed_object, parse_framed, parsed_as, strictly
 from eventfold.functions.text import lenient_cast
 from eventfold.sources.schemas import to_struct_type
 
@@ -40,13 +40,10 @@ def decode_delimited(
     return compute_once(split, **typed).drop("_tokens")
 
 
-def with_json_object(rows: DataFrame, text: Column, name: str) -> DataFrame:
-    """Add `text` as a variant column; null unless it is exactly one valid JSON object.
-
-    An object that names a field twice is ambiguous and counts as invalid.
-    """
-    framed = compute_once(rows, _framed=parse_framed(text))
-    return compute_once(framed, **{name: framed_object("_framed")}).drop("_framed")
+def with_json_object(rows: DataFrame, text: Column, schema: StructType, name: str) -> DataFrame:
+    """Add `text` as a struct with the fields of `schema`; null unless it is exactly one valid JSON object."""
+    framed = compute_once(rows, _framed=parse_framed(text, schema))
+    return compute_once(framed, **{name: framed_object(F.col("_framed"))}).drop("_framed")
 
 
 def decode_json(rows: DataFrame, text: Column, schema: StructType | str) -> DataFrame:
@@ -54,6 +51,9 @@ def decode_json(rows: DataFrame, text: Column, schema: StructType | str) -> Data
 
     Layout, field order and further fields do not matter. One bad field leaves the others intact.
     """
-    typed = {field.name: json_field("_object", field.name, field.dataType) for field in to_struct_type(schema)}
-    parsed = with_json_object(rows, text, "_object")
-    return compute_once(parsed, valid_json=F.col("_object").isNotNull(), **typed).drop("_object")
+    fields = to_struct_type(schema).fields
+    raw = StructType([StructField(field.name, parsed_as(field.dataType)) for field in fields])
+    found = F.col("_object")
+    typed = {field.name: strictly(found[field.name], field.dataType) for field in fields}
+    parsed = with_json_object(rows, text, raw, "_object")
+    return compute_once(parsed, valid_json=found.isNotNull(), **typed).drop("_object")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventfold.functions.times import delay_text, period_of, shifted
@@ -96,7 +96,7 @@ def asof_join(
     right: Side,
     tie_break: Sequence[str] = (),
     within: timedelta | None = None,
-    slice_length: timedelta = timedelta(hours=1),
+    slice_length: timedelta = timedelta(hours=12),
 ) -> DataFrame:
     """Every left row, with the latest right row of its key at or before its time.
 
@@ -112,20 +112,15 @@ def asof_join(
     values = [name for name in renamed.rows.columns if name != renamed.key]
     ordered_values = F.struct(*leading, *(name for name in values if name not in leading))
 
-    def instants(side: Side) -> list:
+    def instants(side: Side) -> list[Column]:
         return [F.col(side.key).alias("_key"), F.col(side.time).alias("_time")]
 
-    timeline = (
-        union_all(
-            _matchable(left).rows.select(*instants(left), F.lit(True).alias("_asked")),
-            renamed.rows.select(*instants(renamed), ordered_values.alias("_row")),
-        )
-        .groupBy("_key", "_time")
-        .agg(F.max("_asked").alias("_asked"), F.max("_row").alias("_row"))
-    )
+    known = renamed.rows.groupBy(*instants(renamed)).agg(F.max(ordered_values).alias("_row"))
+    asked = _matchable(left).rows.select(*instants(left)).distinct()
+    timeline = union_all(known.withColumn("_asks", F.lit(False)), asked.withColumn("_asks", F.lit(True)))
     answers = over_slices(
-        timeline, ["_key"], period_of("_time", slice_length), ["_time"], _match=last_known("_row")
-    ).where(F.col("_asked") & F.col("_match").isNotNull())
+        timeline, ["_key"], period_of("_time", slice_length), ["_time", "_asks"], _match=last_known("_row")
+    ).where(F.col("_asks") & F.col("_match").isNotNull())
     if within is not None:
         answers = answers.where(F.col("_time") <= shifted(F.col("_match")[renamed.time], within))
     same_instant = [F.col(left.key) == F.col("_key"), F.col(left.time) == F.col("_time")]

@@ -16,13 +16,6 @@ from pyspark.sql import functions as F
 from eventfold.functions.columns import ColumnOrName, to_column
 
 
-@dataclass(frozen=True)
-class Descending:
-    """Marks a column of an order as descending."""
-
-    column: ColumnOrName
-
-
 @dataclass(frozen=True)
 class Running:
     """A window function split into the parts that `over_slices` evaluates.
@@ -40,39 +33,35 @@ class Running:
 
 
 def over_slices(
-    rows: DataFrame,
-    keys: Sequence[str],
-    slice_by: Column,
-    order_by: Sequence[ColumnOrName | Descending],
-    **columns: Running,
+    rows: DataFrame, keys: Sequence[str], slice_by: Column, order_by: Sequence[ColumnOrName], **columns: Running
 ) -> DataFrame:
     """Add window columns as if partitioned by `keys` and ordered by `order_by`.
 
-    The order must leave no ties, and `slice_by` must never fall along it. Null is a key like any
-    other. A group that fits in one slice has no carry, so the table that is joined back stays small.
+    The order is ascending and must leave no ties, and `slice_by` must never fall along it. Null
+    is a key like any other. A group that fits in one slice has no carry, so the table that is
+    joined back stays small.
     """
-    order = [F.desc(item.column) if isinstance(item, Descending) else item for item in order_by]
-    inside = Window.partitionBy("_slice").orderBy(*order)
-    across = Window.partitionBy("_slice.group").orderBy("_slice.number")
-    sliced = rows.withColumn("_slice", F.struct(F.struct(*keys).alias("group"), slice_by.alias("number")))
-
-    if any(isinstance(item, Descending) for item in order_by):
-        # Structs compare ascending in every field, so a mixed order needs explicit positions.
-        positioned = sliced.withColumn("_position", F.row_number().over(inside))
-    else:
-        positioned = sliced.withColumn("_position", F.struct(*order))
-    carry_of = {name: f"_carry_{name}" for name in columns}
+    # Structs compare null as equal, and the hash in front of them spares the sorts most comparisons.
+    slice_key = {
+        "_hash": F.xxhash64(*keys),
+        "_slice": F.struct(F.struct(*keys).alias("group"), slice_by.alias("number")),
+    }
+    sliced = rows.withColumns(slice_key)
+    inside = Window.partitionBy(*slice_key).orderBy(*order_by)
+    across = Window.partitionBy("_hash", "_slice.group").orderBy("_slice.number")
+
+    carried = {name: f"_carry_{name}" for name in columns}
     carries = (
-        positioned.groupBy("_slice")
-        .agg(*(part.summary(F.col("_position")).alias(name) for name, part in columns.items()))
-        .select("_slice", *(part.carry(F.col(name), across).alias(carry_of[name]) for name, part in columns.items()))
-        .dropna(how="all", subset=list(carry_of.values()))
+        sliced.groupBy(*slice_key)
+        .agg(*(part.summary(F.struct(*order_by)).alias(name) for name, part in columns.items()))
+        .select(*slice_key, *(part.carry(F.col(name), across).alias(carried[name]) for name, part in columns.items()))
+        .dropna(how="all", subset=list(carried.values()))
     )
     return (
         sliced.withColumns({name: part.local(inside) for name, part in columns.items()})
-        .join(carries, "_slice", "left")
-        .withColumns({name: part.combine(F.col(name), F.col(carry_of[name])) for name, part in columns.items()})
-        .drop("_slice", *carry_of.values())
+        .join(carries, list(slice_key), "left")
+        .withColumns({name: part.combine(F.col(name), F.col(carried[name])) for name, part in columns.items()})
+        .drop(*slice_key, *carried.values())
     )
 
 

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventfold.functions.columns import sum_or_zero
-from eventfold.operators.slices import following
+from eventfold.operators.slices import previous
 from eventfold.parcels.entries import StatusCodes
-from eventfold.parcels.history import along_history
+from eventfold.parcels.history import newest_first
 from eventfold.sources.versions import VersionedFolder, store
 
 _TOLERANCE = 1e-13
@@ -22,7 +23,7 @@ _TOLERANCE = 1e-13
 
 def transition_counts(entries: DataFrame) -> DataFrame:
     """How often each `status` was followed by each `next_status`; null for a history's end."""
-    steps = along_history(entries.distinct(), next_status=following("status"))
+    steps = newest_first(entries.distinct(), next_status=previous("status"))
     return steps.groupBy("status", "next_status").agg(F.count("*").alias("steps"))
 
 
@@ -41,7 +42,7 @@ def delivery_chances(
     few = moves.limit(max_direct_steps + 1).toArrow()
     if few.num_rows <= max_direct_steps:
         solved = _solve(few.to_pandas(), codes.delivered)
-        chances = entries.sparkSession.createDataFrame(few.from_pandas(solved), "status string, chance double")
+        chances = entries.sparkSession.createDataFrame(pa.Table.from_pandas(solved), "status string, chance double")
     else:
         chances = _iterate(moves, codes.delivered, f"{folder}/estimates")
     chance = F.when(status == codes.delivered, 1.0).otherwise(F.coalesce("chance", F.lit(0.0)))

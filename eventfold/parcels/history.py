@@ -14,18 +14,21 @@ from pyspark.sql import functions as F
 
 from eventfold.functions.aggregates import record
 from eventfold.functions.times import format_minute, period_of
-from eventfold.operators.slices import Descending, Running, following, over_slices, previous, row_number
+from eventfold.operators.slices import Running, following, group_sum, over_slices, previous, row_number
 from eventfold.parcels.entries import StatusCodes, dated_entries, first_and_others, first_time_of, last_entry
 from eventfold.parcels.state import final_state
 
 _FLAGS = ("pdd", "currently_pdd", "dor")
-_SLICE = timedelta(days=4)
+_SLICE = timedelta(days=7)
 
 
-def along_history(entries: DataFrame, **columns: Running) -> DataFrame:
-    """Add window columns along each parcel's distinct entries. A busy code is sliced by time."""
-    order = ["status_time", Descending("status")]
-    return over_slices(entries, ["code"], period_of("status_time", _SLICE), order, **columns)
+def newest_first(entries: DataFrame, **columns: Running) -> DataFrame:
+    """Add window columns along each parcel's distinct entries, taken backwards in time.
+
+    Backwards, both parts of the order ascend. A busy code is sliced by time.
+    """
+    order = [-F.unix_seconds("status_time"), "status"]
+    return over_slices(entries, ["code"], -period_of("status_time", _SLICE), order, **columns)
 
 
 def milestones(entries: DataFrame, codes: StatusCodes = StatusCodes()) -> DataFrame:
@@ -74,26 +77,26 @@ def compact(entries: DataFrame) -> DataFrame:
 
     Repeats vanish in each task before the shuffle, so a list is as long as the result needs.
     """
-    newest_first = record(age=-F.unix_seconds("status_time"), status=F.col("status"))
+    backwards = record(age=-F.unix_seconds("status_time"), status=F.col("status"))
     statuses = F.transform(
         F.sort_array("distinct", asc=False),
         lambda entry: record(status=entry.status, status_date=format_minute(F.timestamp_seconds(-entry.age))),
     )
     return (
         entries.groupBy("code")
-        .agg(F.collect_set(newest_first).alias("distinct"))
+        .agg(F.collect_set(backwards).alias("distinct"))
         .select("code", statuses.alias("statuses"), F.array_size("distinct").alias("entries"))
     )
 
 
 def timeline(entries: DataFrame) -> DataFrame:
     """The periods in which a parcel kept one status; the last has no `valid_to`."""
-    changes = along_history(entries.distinct(), earlier=previous("status")).where(
+    starts = newest_first(entries.distinct(), earlier=following("status")).where(
         ~F.col("status").eqNullSafe(F.col("earlier"))
     )
-    return along_history(changes.drop("earlier"), period_no=row_number(), valid_to=following("status_time")).select(
-        "code", F.col("period_no").cast("int"), "status", F.col("status_time").alias("valid_from"), "valid_to"
-    )
+    periods = newest_first(starts, valid_to=previous("status_time"), from_end=row_number(), count=group_sum(F.lit(1)))
+    period_no = (F.col("count") - F.col("from_end") + 1).cast("int")
+    return periods.select("code", period_no.alias("period_no"), "status", F.col("status_time").alias("valid_from"), "valid_to")
 
 
 def resurrections(entries: DataFrame, codes: StatusCodes = StatusCodes()) -> DataFrame:

@@ -26,14 +26,15 @@ def _known(spark: SparkSession, data_dir: str) -> DataFrame:
 def eventlog_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay every log in order into typed events, and tell for each folder how that went."""
     folder_lines = read_table(spark, data_dir, "eventlog_lines")
-    return replay_table(folder_lines, _known(spark, data_dir), work_folder(spark, "log-replay")).summary
+    return replay_table(folder_lines, work_folder(spark, "log-replay"), _known(spark, data_dir)).summary
 
 
 def eventlog_ordered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the log folders, read their plain and gzipped files, and number each log's lines."""
-    root = work_folder(spark, "log-folders")
-    restore_log_folders(read_table(spark, data_dir, "eventlog_lines"), root)
-    return scan_log_folders(spark, root, line_end="\n").ordered_lines()
+    with scratch_folder(spark, "log-folders") as scratch:
+        restore_log_folders(read_table(spark, data_dir, "eventlog_lines"), f"{scratch}/logs")
+        scan = scan_log_folders(spark, f"{scratch}/logs", work_folder(spark, "log-lines"), line_end="\n")
+    return scan.lines.drop("line_no")
 
 
 def eventlog_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

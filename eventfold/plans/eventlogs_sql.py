@@ -1,6 +1,6 @@
 """The results of `eventfold.plans.eventlogs` in DuckDB's SQL, over views named after the tables."""
 
-_LINES = """
+LINES = """
 lines AS (
     SELECT *, CASE WHEN json_type(event, '$.Event') = 'VARCHAR' THEN event ->> 'Event' END AS kind,
            row_number() OVER (PARTITION BY log_dir ORDER BY file_name = 'eventlog', file_name, line_no) AS seq_no,
@@ -11,7 +11,7 @@ lines AS (
     )
 )"""
 
-_SCREENED = f"""{_LINES},
+SCREENED = f"""{LINES},
 screened AS (
     SELECT lines.*, known_properties IS NOT NULL AS is_known,
            list_filter(json_keys(event), lambda name: NOT list_contains(known_properties, name)) AS unknown
@@ -86,11 +86,14 @@ _JOB_ENDS = _events(
     job_result=_text("Job Result", "Result"),
     completed=_long("Completion Time"),
 )
-_STAGES = _events(
+STAGES = _events(
     "stages",
     "SparkListenerStageCompleted",
     {"stage_id": _long("Stage Info", "Stage ID"), "stage_attempt": _long("Stage Info", "Stage Attempt ID")},
     stage_name=_text("Stage Info", "Stage Name"),
+    planned_tasks=_long("Stage Info", "Number of Tasks"),
+    submitted=_long("Stage Info", "Submission Time"),
+    error=_text("Stage Info", "Failure Reason"),
     stage_ms=f"{_long('Stage Info', 'Completion Time')} - {_long('Stage Info', 'Submission Time')}",
 )
 _SQL_STARTS = _events(
@@ -139,24 +142,24 @@ nodes AS (
     ) WHERE json_type(child) = 'OBJECT'
 )"""
 
-ORDERED_LINES = f"WITH {_LINES} SELECT log_dir, seq_no, file_name, line FROM lines"
+ORDERED_LINES = f"WITH {LINES} SELECT log_dir, seq_no, file_name, line FROM lines"
 
 MALFORMED_LINES = f"""
-WITH {_LINES} SELECT log_dir, file_name, line_no, seq_no = log_length AS tolerated, line FROM lines WHERE kind IS NULL"""
+WITH {LINES} SELECT log_dir, file_name, line_no, seq_no = log_length AS tolerated, line FROM lines WHERE kind IS NULL"""
 
 UNKNOWN_EVENTS = f"""
-WITH {_SCREENED}
+WITH {SCREENED}
 SELECT log_dir, kind AS event_kind, count(*) AS lines, arg_min(file_name, seq_no) AS first_file,
        arg_min(line_no, seq_no) AS first_line
 FROM screened WHERE kind IS NOT NULL AND NOT is_known GROUP BY ALL"""
 
 UNKNOWN_PROPERTIES = f"""
-WITH {_SCREENED}
+WITH {SCREENED}
 SELECT kind AS event_kind, property, count(*) AS lines, count(DISTINCT log_dir) AS logs
 FROM (SELECT log_dir, kind, unnest(unknown) AS property FROM screened WHERE is_known) GROUP BY ALL"""
 
 REPLAY_OUTCOMES = f"""
-WITH {_SCREENED},
+WITH {SCREENED},
 stops AS (
     SELECT log_dir, seq_no AS stop_at, file_name AS stop_file, line_no AS stop_line, seq_no = log_length AS at_end
     FROM lines WHERE kind IS NULL QUALIFY row_number() OVER (PARTITION BY log_dir ORDER BY seq_no) = 1
@@ -174,7 +177,7 @@ FROM (
 ) GROUP BY log_dir, at_end, stop_file, stop_line"""
 
 APPLICATIONS = f"""
-WITH {_LINES}, {_APP_STARTS}, {_APP_ENDS}, {_JOB_STARTS}, {_JOB_ENDS}, {_TASKS}
+WITH {LINES}, {_APP_STARTS}, {_APP_ENDS}, {_JOB_STARTS}, {_JOB_ENDS}, {_TASKS}
 SELECT a.log_dir, app_id, app_name, app_user, epoch_ms(app_start) AS started_at, app_end - app_start AS duration_ms,
        (SELECT count(*) FROM job_starts WHERE log_dir = a.log_dir) AS jobs,
        (SELECT count(*) FROM job_ends WHERE log_dir = a.log_dir AND job_result = 'JobFailed') AS failed_jobs,
@@ -183,7 +186,7 @@ SELECT a.log_dir, app_id, app_name, app_user, epoch_ms(app_start) AS started_at,
 FROM app_starts a LEFT JOIN app_ends USING (log_dir)"""
 
 RUN_REGRESSIONS = f"""
-WITH {_LINES}, {_APP_STARTS}, {_APP_ENDS}, {_TASKS},
+WITH {LINES}, {_APP_STARTS}, {_APP_ENDS}, {_TASKS},
 runs AS (
     SELECT a.log_dir, app_name, epoch_ms(app_start) AS started_at,
            (SELECT coalesce(sum(run_ms), 0)::BIGINT FROM tasks WHERE log_dir = a.log_dir) AS run_ms
@@ -193,7 +196,7 @@ SELECT *, median(run_ms) OVER earlier AS baseline_ms, run_ms / nullif(median(run
 FROM runs WINDOW earlier AS (PARTITION BY app_name ORDER BY started_at, log_dir ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)"""
 
 EXECUTORS = f"""
-WITH {_LINES}, {_EXECUTORS_ADDED}, {_EXECUTORS_REMOVED}, {_APP_ENDS}, {_TASKS}
+WITH {LINES}, {_EXECUTORS_ADDED}, {_EXECUTORS_REMOVED}, {_APP_ENDS}, {_TASKS}
 SELECT *, CASE WHEN alive_ms * cores > 0 THEN busy_ms / (alive_ms * cores) END AS utilization
 FROM (
     SELECT log_dir, executor_id, added.host, cores, coalesce(removed_at, app_end) - added_at AS alive_ms,
@@ -203,19 +206,19 @@ FROM (
 )"""
 
 JOBS = f"""
-WITH {_LINES}, {_JOB_STARTS}, {_JOB_ENDS}
+WITH {LINES}, {_JOB_STARTS}, {_JOB_ENDS}
 SELECT log_dir, job_id, description, execution_id, len(stage_ids)::INT AS stages, epoch_ms(submitted) AS submitted_at,
        job_result, completed - submitted AS duration_ms
 FROM job_starts LEFT JOIN job_ends USING (log_dir, job_id)"""
 
 SQL_EXECUTIONS = f"""
-WITH {_LINES}, {_SQL_STARTS}, {_SQL_ENDS}
+WITH {LINES}, {_SQL_STARTS}, {_SQL_ENDS}
 SELECT log_dir, execution_id, description, epoch_ms(started) AS started_at, ended - started AS duration_ms,
        CASE WHEN sql_ends.seq_no IS NULL THEN 'running' WHEN error <> '' THEN 'failed' ELSE 'completed' END AS outcome
 FROM sql_starts LEFT JOIN sql_ends USING (log_dir, execution_id)"""
 
 SQL_COSTS = f"""
-WITH {_LINES}, {_JOB_STARTS}, {_TASKS},
+WITH {LINES}, {_JOB_STARTS}, {_TASKS},
 owners AS (
     SELECT log_dir, stage_id, min(job_id) AS job_id
     FROM (SELECT log_dir, job_id, unnest(stage_ids) AS stage_id FROM job_starts) GROUP BY ALL
@@ -228,7 +231,7 @@ FROM job_starts LEFT JOIN owners USING (log_dir, job_id) LEFT JOIN tasks USING (
 WHERE execution_id IS NOT NULL GROUP BY log_dir, execution_id"""
 
 STREAM_PROGRESS = f"""
-WITH {_LINES}, {_REPORTS}
+WITH {LINES}, {_REPORTS}
 SELECT * FROM (SELECT log_dir, query_id, count(DISTINCT run_id) AS runs FROM reports GROUP BY ALL) JOIN (
     SELECT log_dir, query_id, count(*) AS batches, coalesce(sum(input_rows), 0)::BIGINT AS input_rows,
            coalesce(sum(dropped_rows), 0)::BIGINT AS dropped_rows, coalesce(sum(batch_ms), 0)::BIGINT AS busy_ms,
@@ -238,13 +241,13 @@ SELECT * FROM (SELECT log_dir, query_id, count(DISTINCT run_id) AS runs FROM rep
 ) USING (log_dir, query_id)"""
 
 TASKS = f"""
-WITH {_LINES}, {_TASKS}
+WITH {LINES}, {_TASKS}
 SELECT log_dir, task_id, stage_id, stage_attempt, executor_id, host, reason, epoch_ms(launch) AS launched_at,
        epoch_ms(finish) AS finished_at, run_ms, gc_ms, peak_memory, spilled_bytes, input_bytes, shuffle_read_bytes
 FROM tasks"""
 
 STAGE_METRICS = f"""
-WITH {_LINES}, {_TASKS}
+WITH {LINES}, {_TASKS}
 SELECT log_dir, stage_id, stage_attempt, count(*) AS tasks, count(*) FILTER (reason = 'Success') AS succeeded,
        sum(run)::BIGINT AS run_total, min(run) AS run_min, median(run) AS run_median, max(run) AS run_max,
        sum(memory)::BIGINT AS memory_total, min(memory) AS memory_min, median(memory) AS memory_median,
@@ -255,13 +258,13 @@ FROM (
 ) GROUP BY log_dir, stage_id, stage_attempt"""
 
 STRAGGLERS = f"""
-WITH {_LINES}, {_TASKS}
+WITH {LINES}, {_TASKS}
 SELECT log_dir, task_id, stage_id, stage_attempt, host, run_ms,
        median(run_ms) OVER (PARTITION BY log_dir, stage_id, stage_attempt) AS median_ms
 FROM tasks WHERE reason = 'Success' AND run_ms IS NOT NULL QUALIFY run_ms > 2 * median_ms"""
 
 TASK_CONCURRENCY = f"""
-WITH {_LINES}, {_TASKS},
+WITH {LINES}, {_TASKS},
 levels AS (
     SELECT log_dir, t, sum(sum(change)) OVER in_order AS running, lead(t) OVER in_order - t AS lasts
     FROM (SELECT log_dir, unnest([launch, finish]) AS t, unnest([1, -1]) AS change FROM tasks WHERE finish > launch)
@@ -272,12 +275,12 @@ SELECT log_dir, max(running)::BIGINT AS peak_tasks, epoch_ms(first(t ORDER BY ru
 FROM levels GROUP BY log_dir"""
 
 RUN_TIMES_PER_HOST = f"""
-WITH {_LINES}, {_TASKS}
+WITH {LINES}, {_TASKS}
 SELECT host, list(run_ms ORDER BY run_ms) AS run_times
 FROM tasks WHERE reason = 'Success' AND host IS NOT NULL AND run_ms IS NOT NULL GROUP BY host"""
 
 RUN_TIME_LINES = f"""
-WITH {_LINES}, {_TASKS}, {_STAGES}
+WITH {LINES}, {_TASKS}, {STAGES}
 SELECT stage_name, count(*) AS tasks,
        CASE WHEN min(x) < max(x) THEN regr_intercept(y, x) END AS base_ms,
        CASE WHEN min(x) < max(x) THEN regr_slope(y, x) END AS ms_per_mib,
@@ -288,21 +291,21 @@ FROM (
 ) WHERE stage_name IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL GROUP BY stage_name"""
 
 TASK_FAILURES = f"""
-WITH {_LINES}, {_TASKS}
+WITH {LINES}, {_TASKS}
 SELECT host, reason, error_class, count(*) AS failures, count(DISTINCT log_dir) AS logs,
        coalesce(sum(finish - launch), 0)::BIGINT AS lost_ms, count(*) / any_value(on_host) AS share
 FROM (SELECT *, count(*) OVER (PARTITION BY host) AS on_host FROM tasks) WHERE reason <> 'Success'
 GROUP BY host, reason, error_class"""
 
 PLAN_NODES = f"""
-WITH RECURSIVE {_LINES}, {_NODES}
+WITH RECURSIVE {LINES}, {_NODES}
 SELECT a.log_dir, a.execution_id, a.node_path, a.depth, a.node ->> 'nodeName' AS node_name, count(*) AS subtree_nodes
 FROM nodes a JOIN nodes b
   ON b.log_dir = a.log_dir AND b.execution_id = a.execution_id AND starts_with(b.node_path || '.', a.node_path || '.')
 GROUP BY ALL"""
 
 OPERATOR_MEMORY = f"""
-WITH RECURSIVE {_LINES}, {_NODES}, {_TASKS},
+WITH RECURSIVE {LINES}, {_NODES}, {_TASKS},
 owners AS (
     SELECT log_dir, execution_id, try_cast(metric ->> 'accumulatorId' AS BIGINT) AS accumulator_id, min(node_name) AS node_name
     FROM (SELECT log_dir, execution_id, node ->> 'nodeName' AS node_name, unnest(node -> '$.metrics[*]') AS metric FROM nodes)
@@ -317,7 +320,7 @@ SELECT log_dir, execution_id, accumulator_id, node_name, count(*) AS tasks, sum(
 FROM owners JOIN updates USING (log_dir, accumulator_id) WHERE memory IS NOT NULL GROUP BY ALL"""
 
 CRITICAL_PATHS = f"""
-WITH RECURSIVE {_LINES}, {_JOB_STARTS}, {_STAGES},
+WITH RECURSIVE {LINES}, {_JOB_STARTS}, {STAGES},
 listed AS (
     SELECT log_dir, job_id, try_cast(info ->> 'Stage ID' AS BIGINT) AS stage_id,
            try_cast(info -> 'Parent IDs' AS BIGINT[]) AS parents
@@ -339,7 +342,7 @@ SELECT log_dir, job_id, count(DISTINCT stage_id)::INT AS stages, coalesce(max(de
 FROM job_starts LEFT JOIN chains USING (log_dir, job_id) GROUP BY log_dir, job_id"""
 
 LOG_PROGRESS = f"""
-WITH {_LINES}, {_JOB_STARTS}, {_JOB_ENDS}, {_TASKS}
+WITH {LINES}, {_JOB_STARTS}, {_JOB_ENDS}, {_TASKS}
 SELECT log_dir,
        (SELECT count(*) FROM job_starts WHERE log_dir = l.log_dir) AS jobs_started,
        (SELECT count(*) FROM job_starts ANTI JOIN job_ends USING (log_dir, job_id) WHERE log_dir = l.log_dir) AS jobs_open,

@@ -12,11 +12,10 @@ from eventfold.functions.text import as_text
 from eventfold.functions.times import period_of
 from eventfold.messages import audit, customers, readings
 from eventfold.operators.skew import Salting
-from eventfold.plans.workspace import backlog_options, work_table
+from eventfold.plans.workspace import backlog_options, follow_topics, stored_topic, subscribe, work_table
 from eventfold.sources.deliveries import Deliveries, replayed
 from eventfold.sources.files import scratch_folder, work_folder
-from eventfold.sources.tables import read_table, table_path
-from eventfold.sources.topics import on_topic, subscribe_files
+from eventfold.sources.tables import read_table
 from eventfold.streaming.archive import TopicArchive, archive_volume
 from eventfold.streaming.customers import CurrentCustomers, CustomerSpending, CustomerTransactions
 from eventfold.streaming.monitor import TriggerLog, watched
@@ -24,63 +23,42 @@ from eventfold.streaming.readings import JsonRunningLists, ReadingSessions, Read
 
 MESSAGE_TABLES = ("reading_messages", "customer_messages", "transaction_messages")
 
-_TABLE_OF_TOPIC = {
-    "readings": "reading_messages",
-    "readings-json": "reading_messages",
-    "customers": "customer_messages",
-    "transactions": "transaction_messages",
-}
-_TRIGGER_BYTES_PER_CORE = 1024**3
-
-
-def _stored(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    return on_topic(read_table(spark, data_dir, _TABLE_OF_TOPIC[topic]), topic)
-
-
-def _follow(spark: SparkSession, data_dir: str, table: str, *topics: str) -> DataFrame:
-    limit = _TRIGGER_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return subscribe_files(spark, table_path(data_dir, table), *topics, max_bytes_per_trigger=limit)
-
-
-def _subscribe(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    return _follow(spark, data_dir, _TABLE_OF_TOPIC[topic], topic)
-
 
 def _pairing_job(spark: SparkSession, data_dir: str, within: timedelta | None = None) -> CustomerTransactions:
     options = backlog_options(spark, data_dir, "customer_messages", "transaction_messages")
-    salting = Salting.measure(_stored(spark, data_dir, "transactions"), "msg_key", options.partitions(spark))
+    salting = Salting.measure(stored_topic(spark, data_dir, "transactions"), "msg_key", options.partitions(spark))
     table = work_table(spark, "customer_transactions")
     return CustomerTransactions(table, work_folder(spark, "customer-transactions"), options, salting, within)
 
 
 def decode_delimited_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode and store the comma-separated readings, quarantining the incomplete ones."""
-    return readings.store_readings(_stored(spark, data_dir, "readings"), work_folder(spark, "readings"))
+    return readings.store_readings(stored_topic(spark, data_dir, "readings"), work_folder(spark, "readings"))
 
 
 def decode_keyed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode and store the JSON transactions, quarantining the bad ones with their problem."""
-    return customers.store_transactions(_stored(spark, data_dir, "transactions"), work_folder(spark, "transactions"))
+    return customers.store_transactions(stored_topic(spark, data_dir, "transactions"), work_folder(spark, "transactions"))
 
 
 def custom_aggregate_struct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's value statistics, from an aggregate with a struct as state and result."""
-    return readings.sensor_statistics(readings.delimited_readings(_stored(spark, data_dir, "readings")))
+    return readings.sensor_statistics(readings.delimited_readings(stored_topic(spark, data_dir, "readings")))
 
 
 def custom_aggregate_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's three largest values with their counts, from an aggregate with a free-form merge."""
-    return readings.peak_values(readings.delimited_readings(_stored(spark, data_dir, "readings")))
+    return readings.peak_values(readings.delimited_readings(stored_topic(spark, data_dir, "readings")))
 
 
 def customer_spend_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's transactions under their current name, removed and unknown ones included."""
-    return customers.spend_totals(_stored(spark, data_dir, "customers"), _stored(spark, data_dir, "transactions"))
+    return customers.spend_totals(stored_topic(spark, data_dir, "customers"), stored_topic(spark, data_dir, "transactions"))
 
 
 def transaction_name_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with the name that its customer had at the time."""
-    return customers.names_at_time(_stored(spark, data_dir, "customers"), _stored(spark, data_dir, "transactions"))
+    return customers.names_at_time(stored_topic(spark, data_dir, "customers"), stored_topic(spark, data_dir, "transactions"))
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,20 +80,20 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_running_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the lists of all values and seconds of each sensor from the topic of delimited readings."""
     job = RunningLists(spark, work_folder(spark, "running-lists"), backlog_options(spark, data_dir, "reading_messages"))
-    return job.drain(_subscribe(spark, data_dir, "readings"))
+    return job.drain(subscribe(spark, data_dir, "readings"))
 
 
 def stream_json_running_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the same lists from the topic of JSON readings."""
     job = JsonRunningLists(spark, work_folder(spark, "json-lists"), backlog_options(spark, data_dir, "reading_messages"))
-    return job.drain(_subscribe(spark, data_dir, "readings-json"))
+    return job.drain(subscribe(spark, data_dir, "readings-json"))
 
 
 def stream_running_lists_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the running lists emit for each batch: the touched sensors with their whole lists."""
     options = backlog_options(spark, data_dir, "reading_messages")
     job = RunningLists(spark, work_folder(spark, "list-changes"), options, chunk_seconds=None)
-    with replayed({"readings": _stored(spark, data_dir, "readings")}) as deliveries:
+    with replayed({"readings": stored_topic(spark, data_dir, "readings")}) as deliveries:
         job.drain(deliveries.stream("readings"))
     batch_of_trigger = F.get(F.lit(deliveries.numbers).cast("array<int>"), F.col("trigger").cast("int"))
     return job.changelog().select(batch_of_trigger.alias("batch_no"), "id", "vs", "seconds")
@@ -127,7 +105,7 @@ def stream_live_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     job = RunningLists(spark, folder, backlog_options(spark, data_dir, "reading_messages"))
     log = TriggerLog(spark, f"{folder}/triggers")
     with scratch_folder(spark, "growing-topic") as scratch:
-        topic = Deliveries(scratch, {"readings": _stored(spark, data_dir, "readings")})
+        topic = Deliveries(scratch, {"readings": stored_topic(spark, data_dir, "readings")})
         query = job.start(watched(topic.stream("readings"), "_metadata.file_modification_time"))["lists"]
         try:
             for _ in topic.numbers:
@@ -145,19 +123,19 @@ def stream_live_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_reading_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each sensor's readings per minute, closing minutes by a 10-second watermark."""
     job = ReadingWindows(spark, work_folder(spark, "reading-windows"), backlog_options(spark, data_dir, "reading_messages"))
-    with replayed({"readings": _stored(spark, data_dir, "readings")}) as deliveries:
+    with replayed({"readings": stored_topic(spark, data_dir, "readings")}) as deliveries:
         return job.drain(deliveries.stream("readings"))
 
 
 def stream_reading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each sensor's readings into bursts that end after more than 10 seconds of silence."""
     job = ReadingSessions(spark, work_folder(spark, "reading-sessions"), backlog_options(spark, data_dir, "reading_messages"))
-    return job.drain(_subscribe(spark, data_dir, "readings"))
+    return job.drain(subscribe(spark, data_dir, "readings"))
 
 
 def stream_customer_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the transaction topic to the customer topic by key, however far apart the messages are."""
-    streams = (_subscribe(spark, data_dir, topic) for topic in ("customers", "transactions"))
+    streams = (subscribe(spark, data_dir, topic) for topic in ("customers", "transactions"))
     return _pairing_job(spark, data_dir).drain(*streams)
 
 
@@ -167,7 +145,7 @@ def stream_customer_transactions_bounded(spark: SparkSession, data_dir: str) ->
     The topics are replayed in order of broker time, as a broker would hand them out, so no
     message is late.
     """
-    topics = {topic: _stored(spark, data_dir, topic) for topic in ("customers", "transactions")}
+    topics = {topic: stored_topic(spark, data_dir, topic) for topic in ("customers", "transactions")}
     with replayed(topics, number=period_of("broker_ts", timedelta(days=4))) as deliveries:
         return _pairing_job(spark, data_dir, within=timedelta(hours=24)).drain(*map(deliveries.stream, topics))
 
@@ -175,16 +153,16 @@ def stream_customer_transactions_bounded(spark: SparkSession, data_dir: str) ->
 def stream_custom_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running spend figures per customer, with an aggregate that also serves stored tables."""
     job = CustomerSpending(spark, work_folder(spark, "spending"), backlog_options(spark, data_dir, "transaction_messages"))
-    return job.drain(_subscribe(spark, data_dir, "transactions"))
+    return job.drain(subscribe(spark, data_dir, "transactions"))
 
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of current customers, applying renames and removals."""
     job = CurrentCustomers(spark, work_folder(spark, "customers"), backlog_options(spark, data_dir, "customer_messages"))
-    return job.drain(_subscribe(spark, data_dir, "customers"))
+    return job.drain(subscribe(spark, data_dir, "customers"))
 
 
 def stream_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all topics in one raw archive table, and report its volume per topic and day."""
     job = TopicArchive(work_table(spark, "message_archive"), work_folder(spark, "archive"))
-    return archive_volume(job.drain(*(_follow(spark, data_dir, table) for table in MESSAGE_TABLES)))
+    return archive_volume(job.drain(*(follow_topics(spark, data_dir, table) for table in MESSAGE_TABLES)))

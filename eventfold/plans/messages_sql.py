@@ -1,55 +1,59 @@
 """The results of `eventfold.plans.messages` in DuckDB's SQL, over views named after the tables."""
 
 
-def _text(payload: str) -> str:
+def text(payload: str) -> str:
     """Bytes as text. DuckDB puts '?' for an invalid byte, so this holds while such payloads have no real one."""
     return f"coalesce(try(decode({payload})), replace(decode({payload}, 'replace'), '?', chr(65533)))"
 
 
-def _number(token: str, data_type: str) -> str:
+def number(token: str, data_type: str) -> str:
     return rf"try_cast(regexp_extract({token}, '^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$', 1) AS {data_type})"
 
 
-def _json_integer(field: str, data_type: str) -> str:
+def json_integer(field: str, data_type: str) -> str:
     return (
         f"CASE WHEN json_type(object, '$.{field}') IN ('BIGINT', 'UBIGINT') "
         f"THEN try_cast(object ->> '{field}' AS {data_type}) END"
     )
 
 
-def _objects(table: str, topic: str) -> str:
+def objects(table: str, topic: str) -> str:
     return f"""(
         SELECT *, CASE WHEN json_valid(text) THEN CASE WHEN json_type(text) = 'OBJECT' THEN text::JSON END END AS object
-        FROM (SELECT *, {_text("msg_value")} AS text FROM {table} WHERE topic = '{topic}')
+        FROM (SELECT *, {text("msg_value")} AS text FROM {table} WHERE topic = '{topic}')
     )"""
 
 
-def _lists(per: str) -> str:
+def lists(per: str) -> str:
     in_order = "ORDER BY second NULLS FIRST, v NULLS FIRST"
     return f"""{per},
         coalesce(list(v {in_order}) FILTER (v IS NOT NULL), []) AS vs,
         coalesce(list(second {in_order}) FILTER (second IS NOT NULL), []) AS seconds"""
 
 
-_READINGS = f"""
+def delimited(topic: str) -> str:
+    return f"""
 readings AS (
     SELECT partition_no, msg_offset, batch_no, tokens[1] AS id,
-           {_number("tokens[2]", "INT")} AS v, {_number("tokens[3]", "BIGINT")} AS second
-    FROM (SELECT *, string_split({_text("msg_value")}, ',') AS tokens FROM reading_messages WHERE topic = 'readings')
+           {number("tokens[2]", "INT")} AS v, {number("tokens[3]", "BIGINT")} AS second
+    FROM (SELECT *, string_split({text("msg_value")}, ',') AS tokens FROM reading_messages WHERE topic = '{topic}')
 )"""
 
-_TRANSACTIONS = f"""
+
+READINGS = delimited("readings")
+
+TRANSACTIONS = f"""
 transactions AS (
-    SELECT partition_no, msg_offset, broker_ts, msg_key, {_text("msg_key")} AS customer_key, object IS NULL AS bad_json,
-           {_json_integer("customer_id", "BIGINT")} AS customer_id,
+    SELECT partition_no, msg_offset, broker_ts, batch_no, msg_key, {text("msg_key")} AS customer_key, object IS NULL AS bad_json,
+           {json_integer("customer_id", "BIGINT")} AS customer_id,
            CASE WHEN json_type(object, '$.total') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR')
                 THEN try_cast(object ->> 'total' AS DECIMAL(18, 2)) END AS total
-    FROM {_objects("transaction_messages", "transactions")}
+    FROM {objects("transaction_messages", "transactions")}
 )"""
 
 _CUSTOMERS = f"""
 customers AS (
-    SELECT *, {_text("msg_key")} AS customer_key, {_text("msg_value")} AS customer_name
+    SELECT *, {text("msg_key")} AS customer_key, {text("msg_value")} AS customer_name
     FROM customer_messages WHERE topic = 'customers' AND msg_key IS NOT NULL
 ),
 last_customers AS (
@@ -64,49 +68,50 @@ messages AS (
     UNION ALL SELECT 'transaction_messages', * FROM transaction_messages
 )"""
 
-TYPED_READINGS = f"""
-WITH {_READINGS}
+WITH_EVENT_TIME = """
 SELECT partition_no, msg_offset, id, v, second,
        CASE WHEN second BETWEEN -62135596800 AND 253402300799 THEN make_timestamp(second * 1000000) END AS event_time
 FROM readings"""
 
+TYPED_READINGS = f"WITH {READINGS} {WITH_EVENT_TIME}"
+
 TYPED_TRANSACTIONS = f"""
-WITH {_TRANSACTIONS}
+WITH {TRANSACTIONS}
 SELECT partition_no, msg_offset, customer_key, customer_id, total,
        CASE WHEN bad_json THEN 'bad_json' WHEN total IS NULL THEN 'bad_total'
             WHEN (customer_key = customer_id::VARCHAR) IS NOT TRUE THEN 'key_mismatch' END AS problem
 FROM transactions"""
 
 SENSOR_STATISTICS = f"""
-WITH {_READINGS}
+WITH {READINGS}
 SELECT id, count(v) AS n, coalesce(sum(v), 0)::BIGINT AS total, min(v) AS low, max(v) AS high, avg(v) AS mean,
        (count(v) * sum(v::HUGEINT * v) - sum(v) * sum(v)) / (count(v) * count(v)) AS variance
 FROM readings WHERE id IS NOT NULL GROUP BY id"""
 
 PEAK_VALUES = f"""
-WITH {_READINGS}
+WITH {READINGS}
 SELECT id, coalesce(list(v ORDER BY v DESC) FILTER (v IS NOT NULL), [])[:3] AS top_values,
        coalesce(list(copies ORDER BY v DESC) FILTER (v IS NOT NULL), [])[:3] AS top_counts
 FROM (SELECT id, v, count(*) AS copies FROM readings WHERE id IS NOT NULL GROUP BY ALL) GROUP BY id"""
 
-RUNNING_LISTS = f"WITH {_READINGS} SELECT {_lists('id')} FROM readings GROUP BY id"
+RUNNING_LISTS = f"WITH {READINGS} SELECT {lists('id')} FROM readings GROUP BY id"
 
 RUNNING_LISTS_PER_BATCH = f"""
-WITH {_READINGS}
-SELECT {_lists("touched.batch_no, touched.id")}
+WITH {READINGS}
+SELECT {lists("touched.batch_no, touched.id")}
 FROM (SELECT DISTINCT batch_no, id FROM readings) touched
 JOIN readings r ON r.id IS NOT DISTINCT FROM touched.id AND r.batch_no <= touched.batch_no
 GROUP BY touched.batch_no, touched.id"""
 
 JSON_RUNNING_LISTS = f"""
 WITH readings AS (
-    SELECT object ->> 'id' AS id, {_json_integer("v", "INT")} AS v, {_json_integer("second", "BIGINT")} AS second
-    FROM {_objects("reading_messages", "readings-json")} WHERE json_type(object, '$.id') = 'VARCHAR'
+    SELECT object ->> 'id' AS id, {json_integer("v", "INT")} AS v, {json_integer("second", "BIGINT")} AS second
+    FROM {objects("reading_messages", "readings-json")} WHERE json_type(object, '$.id') = 'VARCHAR'
 )
-SELECT {_lists("id")} FROM readings GROUP BY id"""
+SELECT {lists("id")} FROM readings GROUP BY id"""
 
 READING_WINDOWS = f"""
-WITH {_READINGS},
+WITH {READINGS},
 kept AS (SELECT *, second // 60 * 60 AS minute FROM readings WHERE v IS NOT NULL AND second BETWEEN 0 AND 253402300799),
 watermarks AS (
     SELECT batch_no, (SELECT max(second) FROM kept WHERE kept.batch_no < x.batch_no) - 10 AS watermark
@@ -117,7 +122,7 @@ SELECT id, make_timestamp(minute * 1000000) AS window_start, count(*) AS reading
 FROM kept JOIN watermarks USING (batch_no) WHERE watermark IS NULL OR minute + 60 > watermark GROUP BY id, minute"""
 
 READING_SESSIONS = f"""
-WITH {_READINGS},
+WITH {READINGS},
 marked AS (
     SELECT *, coalesce(second - lag(second) OVER (PARTITION BY id ORDER BY second) > 10, false)::INT AS opens
     FROM readings WHERE second BETWEEN 0 AND 253402300799
@@ -126,7 +131,7 @@ SELECT id, min(second) AS first_second, max(second) AS last_second, count(*) AS
 FROM (SELECT *, sum(opens) OVER (PARTITION BY id ORDER BY second) AS session FROM marked) GROUP BY id, session"""
 
 SPEND_TOTALS = f"""
-WITH {_TRANSACTIONS}, {_CUSTOMERS}
+WITH {TRANSACTIONS}, {_CUSTOMERS}
 SELECT t.customer_key, customer_name,
        CASE WHEN c.msg_key IS NULL THEN 'unknown' WHEN customer_name IS NULL THEN 'removed' ELSE 'active' END AS standing,
        count(*) AS transactions, sum(total)::DECIMAL(28, 2) AS spent
@@ -134,13 +139,13 @@ FROM transactions t LEFT JOIN last_customers c ON c.msg_key = t.msg_key
 WHERE t.msg_key IS NOT NULL AND total IS NOT NULL GROUP BY ALL"""
 
 SPENDING = f"""
-WITH {_TRANSACTIONS}
+WITH {TRANSACTIONS}
 SELECT customer_key, count(*) AS transactions, coalesce(sum(total) FILTER (total > 0), 0)::DECIMAL(28, 2) AS spent,
        coalesce(-sum(total) FILTER (total < 0), 0)::DECIMAL(28, 2) AS refunded, max(total) AS largest
 FROM transactions WHERE msg_key IS NOT NULL AND total IS NOT NULL GROUP BY customer_key"""
 
 NAMES_AT_TIME = f"""
-WITH {_TRANSACTIONS}, {_CUSTOMERS}
+WITH {TRANSACTIONS}, {_CUSTOMERS}
 SELECT t.partition_no, t.msg_offset, t.customer_key, total, customer_name,
        CASE WHEN customer_name IS NOT NULL THEN c.broker_ts END AS known_since
 FROM transactions t LEFT JOIN customers c ON c.msg_key = t.msg_key AND c.broker_ts <= t.broker_ts
@@ -153,7 +158,7 @@ WITH {_CUSTOMERS}
 SELECT customer_key, customer_name, broker_ts AS updated_at FROM last_customers WHERE customer_name IS NOT NULL"""
 
 CUSTOMER_PAIRS = f"""
-WITH {_TRANSACTIONS}, {_CUSTOMERS}
+WITH {TRANSACTIONS}, {_CUSTOMERS}
 SELECT t.partition_no AS txn_partition, t.msg_offset AS txn_offset, c.partition_no AS customer_partition,
        c.msg_offset AS customer_offset, t.customer_key, customer_name, total
 FROM transactions t JOIN customers c ON c.msg_key = t.msg_key
@@ -181,6 +186,6 @@ EXACT_KEY_COUNTS = f"""
 SELECT feed, key, count(*) AS key_rows, (sum(count(*)) OVER (PARTITION BY feed))::BIGINT AS feed_rows
 FROM (
     SELECT 'parcel' AS feed, mpok_id::VARCHAR AS key FROM parcel_events
-    UNION ALL SELECT 'reading', {_text("msg_key")} FROM reading_messages
-    UNION ALL SELECT 'transaction', {_text("msg_key")} FROM transaction_messages
+    UNION ALL SELECT 'reading', {text("msg_key")} FROM reading_messages
+    UNION ALL SELECT 'transaction', {text("msg_key")} FROM transaction_messages
 ) WHERE key IS NOT NULL GROUP BY feed, key"""

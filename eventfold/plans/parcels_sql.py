@@ -1,6 +1,6 @@
 """The results of `eventfold.plans.parcels` in DuckDB's SQL, over views named after the tables."""
 
-_ELEMENTS = """
+ELEMENTS = """
 elements AS (
     SELECT code, batch_no, (entry_no - 1)::INT AS entry_no, entry.status AS status, entry.status_date AS status_date
     FROM (
@@ -9,13 +9,13 @@ elements AS (
     )
 )"""
 
-_VALID_DATE = "coalesce(strftime(try_strptime(status_date, '%Y-%m-%d %H:%M'), '%Y-%m-%d %H:%M') = status_date, false)"
+VALID_DATE = "coalesce(strftime(try_strptime(status_date, '%Y-%m-%d %H:%M'), '%Y-%m-%d %H:%M') = status_date, false)"
 
-_ENTRIES = f"""{_ELEMENTS},
+ENTRIES = f"""{ELEMENTS},
 entries AS (
     SELECT DISTINCT code, status, status_date, try_strptime(status_date, '%Y-%m-%d %H:%M') AS t
     FROM elements
-    WHERE code IS NOT NULL AND status IS NOT NULL AND {_VALID_DATE}
+    WHERE code IS NOT NULL AND status IS NOT NULL AND {VALID_DATE}
 ),
 milestones AS (
     SELECT code, min(t) FILTER (status = 'PDD') AS first_pdd, min(t) FILTER (status = 'DOR') AS first_dor,
@@ -33,7 +33,7 @@ handovers AS (
 )"""
 
 
-def _states(initial: str, batch: str = "batch_no") -> str:
+def states(initial: str, batch: str = "batch_no") -> str:
     """CTEs ending in `states`: the whole state table after every `step`, by applying batches in turn."""
     return f"""
 batches AS (SELECT *, row_number() OVER (ORDER BY batch) AS step FROM (SELECT DISTINCT {batch} AS batch FROM parcel_updates)),
@@ -68,20 +68,21 @@ states AS (SELECT * EXCLUDE (present) FROM steps WHERE present),
 final_state AS (SELECT * EXCLUDE (step) FROM states WHERE step = (SELECT count(*) FROM batches))"""
 
 
-STATE_FROM_EMPTY = f"WITH RECURSIVE {_ELEMENTS}, {_states('false')} SELECT * FROM final_state"
+STATE_FROM_EMPTY = f"WITH RECURSIVE {ELEMENTS}, {states('false')} SELECT * FROM final_state"
 
-STATE_FROM_STORED = f"WITH RECURSIVE {_ELEMENTS}, {_states('true')} SELECT * FROM final_state"
+STATE_FROM_STORED = f"WITH RECURSIVE {ELEMENTS}, {states('true')} SELECT * FROM final_state"
 
-STATE_AFTER_ONE_MERGE = f"WITH RECURSIVE {_ELEMENTS}, {_states('true', batch='0')} SELECT * FROM final_state"
+STATE_AFTER_ONE_MERGE = f"WITH RECURSIVE {ELEMENTS}, {states('true', batch='0')} SELECT * FROM final_state"
 
-STATE_SUMMARY = f"""
-WITH RECURSIVE {_ELEMENTS}, {_states('false')}
+SUMMARY_OF_STATES = """
 SELECT code, arg_max(pdd, step) AS pdd, arg_max(currently_pdd, step) AS currently_pdd,
        coalesce(bool_or(dor), false) AS ever_dor
 FROM states GROUP BY code"""
 
+STATE_SUMMARY = f"WITH RECURSIVE {ELEMENTS}, {states('false')} {SUMMARY_OF_STATES}"
+
 STATE_CHANGES = f"""
-WITH RECURSIVE {_ELEMENTS}, {_states('true')}
+WITH RECURSIVE {ELEMENTS}, {states('true')}
 SELECT batch AS batch_no, a.code,
        CASE WHEN NOT b.present THEN 'insert' WHEN NOT a.present THEN 'delete' ELSE 'update' END AS change_kind,
        a.status_date, a.pdd, a.currently_pdd, a.dor
@@ -90,7 +91,7 @@ WHERE (a.present, a.status_date, a.pdd, a.currently_pdd, a.dor)
       IS DISTINCT FROM (b.present, b.status_date, b.pdd, b.currently_pdd, b.dor)"""
 
 STATE_AUDIT = f"""
-WITH RECURSIVE {_ENTRIES}, {_states('false')}
+WITH RECURSIVE {ENTRIES}, {states('false')}
 SELECT * FROM (
     SELECT code,
            coalesce(f.pdd, false) AS folded_pdd, coalesce(f.currently_pdd, false) AS folded_currently_pdd,
@@ -102,7 +103,7 @@ SELECT * FROM (
 WHERE folded_pdd <> history_pdd OR folded_currently_pdd <> history_currently_pdd OR folded_dor <> history_dor"""
 
 ENTRY_PREVIEWS = f"""
-WITH {_ELEMENTS}
+WITH {ELEMENTS}
 SELECT e.code, batch_no, status, e.status_date, s.code IS NOT NULL AS known,
        CASE WHEN status = 'PDD' THEN true ELSE coalesce(pdd, false) END AS pdd,
        CASE status WHEN 'PDD' THEN true WHEN 'DOR' THEN false ELSE coalesce(currently_pdd, false) END AS currently_pdd,
@@ -115,7 +116,7 @@ SELECT * FROM parcel_states s
 WHERE dor IS NOT TRUE AND NOT EXISTS (SELECT 1 FROM parcel_updates u WHERE u.code = s.code)"""
 
 UPDATE_FAULTS = f"""
-WITH {_ELEMENTS}
+WITH {ELEMENTS}
 SELECT batch_no, updates, updates - different AS repeated, null_codes, no_history, coalesce(entries, 0) AS entries,
        coalesce(null_statuses, 0) AS null_statuses, coalesce(bad_dates, 0) AS bad_dates
 FROM (
@@ -124,19 +125,19 @@ FROM (
     FROM parcel_updates GROUP BY batch_no
 ) LEFT JOIN (
     SELECT batch_no, count(*) AS entries, count(*) FILTER (status IS NULL) AS null_statuses,
-           count(*) FILTER (NOT {_VALID_DATE}) AS bad_dates
+           count(*) FILTER (NOT {VALID_DATE}) AS bad_dates
     FROM elements GROUP BY batch_no
 ) USING (batch_no)"""
 
-FLAT_ENTRIES = f"WITH {_ELEMENTS} SELECT * FROM elements"
+FLAT_ENTRIES = f"WITH {ELEMENTS} SELECT * FROM elements"
 
 SORTED_ENTRIES = f"""
-WITH {_ELEMENTS}
+WITH {ELEMENTS}
 SELECT row_number() OVER (ORDER BY code NULLS FIRST, status_date NULLS FIRST, status NULLS FIRST) AS row_no, *
 FROM (SELECT DISTINCT code, status_date, status FROM elements)"""
 
 STATUS_SETS = f"""
-WITH {_ELEMENTS},
+WITH {ELEMENTS},
 last_elements AS (
     SELECT code, status AS last_status, status_date AS last_date FROM elements
     QUALIFY row_number() OVER (
@@ -148,16 +149,16 @@ SELECT * FROM (
     FROM elements GROUP BY code
 ) JOIN last_elements USING (code)"""
 
-FLAGS_FROM_HISTORY = f"WITH {_ENTRIES} SELECT * FROM history_flags"
+FLAGS_FROM_HISTORY = f"WITH {ENTRIES} SELECT * FROM history_flags"
 
 COMPACT_HISTORIES = f"""
-WITH {_ENTRIES}
+WITH {ENTRIES}
 SELECT code, list({{'status': status, 'status_date': status_date}} ORDER BY t, status DESC) AS statuses,
        count(*)::INT AS entries
 FROM entries GROUP BY code"""
 
 STATUS_PERIODS = f"""
-WITH {_ENTRIES},
+WITH {ENTRIES},
 starts AS (
     SELECT * FROM entries QUALIFY status IS DISTINCT FROM lag(status) OVER (PARTITION BY code ORDER BY t, status DESC)
 )
@@ -165,18 +166,18 @@ SELECT code, (row_number() OVER in_order)::INT AS period_no, status, t AS valid_
 FROM starts WINDOW in_order AS (PARTITION BY code ORDER BY t, status DESC)"""
 
 RESURRECTIONS = f"""
-WITH {_ENTRIES}
+WITH {ENTRIES}
 SELECT code, first_dor AS delivered_at, min(t) AS revived_at, count(*) AS revivals
 FROM entries JOIN milestones USING (code) WHERE status = 'PDD' AND t > first_dor GROUP BY ALL"""
 
 DELIVERY_TIMES = f"""
-WITH {_ENTRIES}
+WITH {ENTRIES}
 SELECT first_pdd::DATE AS handover_date, count(*) AS parcels, count(minutes) AS delivered, avg(minutes) AS mean_minutes,
        quantile_cont(minutes, 0.5) AS p50_minutes, quantile_cont(minutes, 0.9) AS p90_minutes
 FROM (SELECT *, date_diff('minute', first_pdd, delivery) AS minutes FROM handovers) GROUP BY ALL"""
 
 DAILY_BACKLOG = f"""
-WITH {_ENTRIES},
+WITH {ENTRIES},
 stays AS (
     SELECT first_pdd::DATE AS entered_on, first_dor::DATE AS left_on FROM milestones
     WHERE first_pdd <= coalesce(first_dor, first_pdd)
@@ -192,17 +193,17 @@ SELECT day AS backlog_date,
 FROM days"""
 
 STATUS_TRANSITIONS = f"""
-WITH {_ENTRIES}
+WITH {ENTRIES}
 SELECT status, next_status, count(*) AS steps
 FROM (SELECT status, lead(status) OVER (PARTITION BY code ORDER BY t, status DESC) AS next_status FROM entries)
 GROUP BY ALL"""
 
 HELD_OUT_HANDOVERS = f"""
-WITH {_ENTRIES}, clock AS (SELECT max(t) AS now FROM entries)
+WITH {ENTRIES}, clock AS (SELECT max(t) AS now FROM entries)
 SELECT code, first_pdd AS handed_over_at, coalesce(delivery <= first_pdd + INTERVAL 24 HOURS, false) AS on_time
 FROM handovers, clock WHERE first_pdd BETWEEN now - INTERVAL 4 DAYS AND now - INTERVAL 1 DAY"""
 
 OVERDUE_PARCELS = f"""
-WITH {_ENTRIES}, clock AS (SELECT max(t) AS now FROM entries)
+WITH {ENTRIES}, clock AS (SELECT max(t) AS now FROM entries)
 SELECT code, first_pdd AS handed_over_at, date_diff('minute', first_pdd, now) AS waiting_minutes
 FROM milestones, clock WHERE first_dor IS NULL AND first_pdd < now - INTERVAL 48 HOURS"""

@@ -3,12 +3,12 @@
 _MATCHES = """p.was_in_mpok AND p.mpok_id = m.aggregate_id
     AND p.parcel_origin_timestamp BETWEEN m.mpok_origin_timestamp AND m.mpok_origin_timestamp + INTERVAL 24 HOURS"""
 
-_PAIR = """m.id AS mpok_event_id, m.mpok_origin_timestamp, m.aggregate_id,
+PAIR = """m.id AS mpok_event_id, m.mpok_origin_timestamp, m.aggregate_id,
     p.id AS parcel_id, p.was_in_mpok, p.mpok_id, p.parcel_origin_timestamp"""
 
-_SIGHTINGS = "sightings AS (SELECT * FROM parcel_events WHERE was_in_mpok AND mpok_id IS NOT NULL)"
+SIGHTINGS = "sightings AS (SELECT * FROM parcel_events WHERE was_in_mpok AND mpok_id IS NOT NULL)"
 
-_FEEDS = f"""{_SIGHTINGS},
+_FEEDS = f"""{SIGHTINGS},
 feeds AS (
     SELECT * FROM (
         SELECT 'mpok' AS feed, batch_no, mpok_origin_timestamp AS t FROM mpok_events
@@ -34,15 +34,15 @@ points AS (
 parcels AS (
     SELECT *, coalesce(parcel_origin_timestamp <= watermark, false) AS late FROM sightings JOIN watermarks USING (batch_no)
 ),
-pairs_in_time AS (SELECT {_PAIR} FROM points m JOIN parcels p ON {_MATCHES} WHERE NOT m.late AND NOT p.late)"""
+pairs_in_time AS (SELECT {PAIR} FROM points m JOIN parcels p ON {_MATCHES} WHERE NOT m.late AND NOT p.late)"""
 
-ALL_PAIRS = f"SELECT {_PAIR} FROM mpok_events m JOIN parcel_events p ON {_MATCHES}"
+ALL_PAIRS = f"SELECT {PAIR} FROM mpok_events m JOIN parcel_events p ON {_MATCHES}"
 
 PAIRS_IN_TIME = f"WITH {_JUDGED} SELECT * FROM pairs_in_time"
 
 LOST_PAIRS = f"""
 WITH {_JUDGED}
-SELECT {_PAIR}, CASE WHEN m.late AND p.late THEN 'both' WHEN m.late THEN 'mpok' ELSE 'parcel' END AS late_side
+SELECT {PAIR}, CASE WHEN m.late AND p.late THEN 'both' WHEN m.late THEN 'mpok' ELSE 'parcel' END AS late_side
 FROM points m JOIN parcels p ON {_MATCHES} WHERE m.late OR p.late"""
 
 HOURLY_PAIRS = f"""
@@ -81,7 +81,7 @@ SELECT m.id AS mpok_event_id, aggregate_id, mpok_origin_timestamp, count(p.id) A
 FROM points m LEFT JOIN parcels p ON {_MATCHES} GROUP BY ALL"""
 
 ATTRIBUTED_SIGHTINGS = f"""
-WITH {_SIGHTINGS}
+WITH {SIGHTINGS}
 SELECT p.id AS parcel_id, mpok_id, parcel_origin_timestamp, m.id AS mpok_event_id, mpok_origin_timestamp
 FROM sightings p LEFT JOIN mpok_events m ON {_MATCHES}
 WHERE parcel_origin_timestamp IS NOT NULL
@@ -90,7 +90,7 @@ QUALIFY row_number() OVER (
 ) = 1"""
 
 ACTIVE_HOURS = f"""
-WITH {_SIGHTINGS}
+WITH {SIGHTINGS}
 SELECT mpok_id, coalesce(sum(DISTINCT 1::BIGINT << hour), 0)::BIGINT AS hour_mask, count(DISTINCT hour)::INT AS active_hours
 FROM (SELECT mpok_id, hour(make_timestamp(epoch_us(parcel_origin_timestamp))) AS hour FROM sightings) GROUP BY mpok_id"""
 
@@ -99,7 +99,7 @@ SELECT i % 2 AS gid, sum(i)::BIGINT AS id_sum, {'total': sum(i)::BIGINT, 'n': co
 FROM (SELECT row_number() OVER () - 1 AS i FROM parcel_events) GROUP BY gid"""
 
 EXACT_PARCELS_PER_POINT = f"""
-WITH {_SIGHTINGS}
+WITH {SIGHTINGS}
 SELECT mpok_id, count(DISTINCT make_timestamp(epoch_us(parcel_origin_timestamp))::DATE) AS active_days,
        count(DISTINCT id) AS parcels
 FROM sightings WHERE parcel_origin_timestamp IS NOT NULL GROUP BY mpok_id"""
@@ -116,5 +116,5 @@ WHERE parcel_origin_timestamp IS NOT NULL AND (watermark IS NULL OR parcel_origi
 GROUP BY ALL"""
 
 POINT_TOTALS = f"""
-WITH {_SIGHTINGS}
+WITH {SIGHTINGS}
 SELECT mpok_id, count(*) AS sightings, max(parcel_origin_timestamp) AS last_seen FROM sightings GROUP BY mpok_id"""

@@ -1,0 +1,148 @@
+"""Rehearsals of the streaming machinery on stored tables.
+
+Each exercises one thing that the continuous jobs rely on, such as resuming or a timed trigger, and
+has a result that is known in advance. Run them to check a new cluster or storage system.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventfold.functions.times import delay_text
+from eventfold.messages.customers import pair_with_customers, spending_per_customer
+from eventfold.operators.skew import Salting
+from eventfold.plans.workspace import backlog_options, follow_topics, stored_topic, subscribe, work_table
+from eventfold.points.matching import PARCEL_TIME, POINT_TIME, MatchRules, busy_points, sightings
+from eventfold.sources.deliveries import Deliveries, replayed
+from eventfold.sources.files import scratch_folder, work_folder
+from eventfold.sources.schemas import PARCEL_EVENT, POINT_EVENT
+from eventfold.sources.tables import read_table, stream_files, table_path
+from eventfold.streaming.customers import CurrentCustomers, CustomerSpending
+from eventfold.streaming.job import StreamJob
+from eventfold.streaming.parcels import ParcelStatus
+from eventfold.streaming.points import PointParcelJoin, PointTotals
+from eventfold.streaming.sinks import Changelog, TableAppender
+
+
+def _per_batch(spark: SparkSession, data_dir: str, table: str, query: Callable[[DataFrame], DataFrame], mode: str) -> DataFrame:
+    job = Changelog(spark, work_folder(spark, "changelog"), backlog_options(spark, data_dir, table), mode)
+    with replayed({table: read_table(spark, data_dir, table)}) as deliveries:
+        return job.drain(query(deliveries.stream(table)))
+
+
+def _in_two_runs(rows: DataFrame, make_job: Callable[[], StreamJob]) -> DataFrame:
+    with scratch_folder(rows.sparkSession, "deliveries") as folder:
+        deliveries = Deliveries(folder, {"rows": rows})
+        deliveries.publish(len(deliveries.numbers) // 2)
+        make_job().drain(deliveries.stream("rows"))
+        deliveries.publish()
+        return make_job().drain(deliveries.stream("rows"))
+
+
+def _parcel_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_files(spark, table_path(data_dir, "parcel_events"), PARCEL_EVENT)
+
+
+def subscribed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw messages that a subscription to the topic of readings yields."""
+    job = TableAppender(work_table(spark, "readings"), work_folder(spark, "subscription"))
+    return job.drain(subscribe(spark, data_dir, "readings"))
+
+
+def drained_topic_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages per sensor topic that a stream has counted when it has taken all there is."""
+    job = Changelog(spark, work_folder(spark, "topic-sizes"), backlog_options(spark, data_dir, "reading_messages"), "update")
+    counted = job.drain(follow_topics(spark, data_dir, "reading_messages").groupBy("topic").count())
+    return counted.groupBy("topic").agg(F.max("count").alias("messages"))
+
+
+def point_events_per_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service-point events with the trigger that brought each when batches are replayed one by one."""
+    return _per_batch(spark, data_dir, "mpok_events", lambda events: events, "append")
+
+
+def closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events in time per service point and hour, for the hours that the watermark has closed."""
+
+    def per_hour(events: DataFrame) -> DataFrame:
+        timed = events.withWatermark(POINT_TIME, delay_text(MatchRules().point_delay))
+        hours = timed.groupBy("aggregate_id", F.window(POINT_TIME, "1 hour")).count()
+        return hours.select("aggregate_id", F.col("window.start").alias("hour_start"), F.col("count").alias("events"))
+
+    return _per_batch(spark, data_dir, "mpok_events", per_hour, "append").drop("trigger")
+
+
+def running_point_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What update mode emits: per trigger, only the service points that it touched, with their totals."""
+
+    def totals(events: DataFrame) -> DataFrame:
+        return sightings(events).groupBy("mpok_id").agg(F.count("*").alias("sightings"))
+
+    return _per_batch(spark, data_dir, "parcel_events", totals, "update")
+
+
+def spending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored changelog of the customers' spend figures, trigger by trigger."""
+
+    def spending(messages: DataFrame) -> DataFrame:
+        return spending_per_customer(messages.where(F.col("topic") == "transactions"))
+
+    return _per_batch(spark, data_dir, "transaction_messages", spending, "update")
+
+
+def appended_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sightings of the parcel stream, appended to a named table and read from it."""
+    job = TableAppender(work_table(spark, "sightings"), work_folder(spark, "sightings"))
+    return job.drain(sightings(_parcel_stream(spark, data_dir)).select("id", "mpok_id", PARCEL_TIME))
+
+
+def pairs_of_a_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streaming interval join when all rows come in one trigger, so that none is late."""
+    options = backlog_options(spark, data_dir, "mpok_events", "parcel_events")
+    salting = busy_points(read_table(spark, data_dir, "parcel_events"), options.partitions(spark))
+    job = PointParcelJoin(work_table(spark, "pairs"), work_folder(spark, "point-join"), options, salting)
+    return job.drain(stream_files(spark, table_path(data_dir, "mpok_events"), POINT_EVENT), _parcel_stream(spark, data_dir))
+
+
+def customer_pairs_across_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streaming join of customers and transactions when they arrive batch by batch."""
+    topics = {topic: stored_topic(spark, data_dir, topic) for topic in ("customers", "transactions")}
+    options = backlog_options(spark, data_dir, "customer_messages", "transaction_messages")
+    job = TableAppender(work_table(spark, "pairs"), work_folder(spark, "customer-join"), options)
+    salting = job.pinned(Salting.measure(topics["transactions"], "msg_key", options.partitions(spark)))
+    with replayed(topics) as deliveries:
+        return job.drain(pair_with_customers(*map(deliveries.stream, topics), salting))
+
+
+def spending_on_a_clock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spend figures from a named query that triggers every second until it is stopped."""
+    job = CustomerSpending(spark, work_folder(spark, "spending"), backlog_options(spark, data_dir, "transaction_messages"))
+    try:
+        job.start(subscribe(spark, data_dir, "transactions"))["spending"].processAllAvailable()
+    finally:
+        job.stop()
+    return job.result()
+
+
+def customers_after_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current customers when the job is stopped halfway and resumed from its checkpoint."""
+    folder, options = work_folder(spark, "customers"), backlog_options(spark, data_dir, "customer_messages")
+    return _in_two_runs(stored_topic(spark, data_dir, "customers"), lambda: CurrentCustomers(spark, folder, options))
+
+
+def parcel_state_after_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parcel state that a stream builds from nothing when it is stopped halfway and resumed."""
+    folder, options = work_folder(spark, "parcel-status"), backlog_options(spark, data_dir, "parcel_updates")
+    return _in_two_runs(read_table(spark, data_dir, "parcel_updates"), lambda: ParcelStatus(spark, folder, options))
+
+
+def state_per_partition(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
+    """How the service points and their sightings spread over a chosen number of state partitions."""
+    options = backlog_options(spark, data_dir, "parcel_events")
+    job = PointTotals(spark, work_folder(spark, "point-totals"), replace(options, state_partitions=partitions or options.state_partitions))
+    job.drain(_parcel_stream(spark, data_dir))
+    return job.state().groupBy("partition_id").agg(F.count("*").alias("points"), F.sum("value.count").alias("sightings"))

@@ -1,0 +1,43 @@
+"""The results of `eventfold.plans.rehearsals` in DuckDB's SQL, over views named after the tables."""
+
+from eventfold.plans import messages_sql as messages
+from eventfold.plans import points_sql as points
+
+
+def _triggers(table: str) -> str:
+    return f"triggers AS (SELECT batch_no, row_number() OVER (ORDER BY batch_no) - 1 AS trigger FROM {table} GROUP BY batch_no)"
+
+
+READING_MESSAGES = "SELECT * EXCLUDE (batch_no) FROM reading_messages WHERE topic = 'readings'"
+
+TOPIC_SIZES = "SELECT topic, count(*) AS messages FROM reading_messages GROUP BY topic"
+
+POINT_EVENTS_PER_TRIGGER = f"WITH {_triggers('mpok_events')} SELECT * FROM mpok_events JOIN triggers USING (batch_no)"
+
+CLOSED_HOURS = """
+WITH timed AS (
+    SELECT *, epoch(mpok_origin_timestamp) AS second, floor(second / 3600)::BIGINT * 3600 AS hour FROM mpok_events
+),
+watermarks AS (
+    SELECT batch_no, (SELECT max(second) FROM timed WHERE timed.batch_no < x.batch_no) - 180 AS watermark
+    FROM (SELECT DISTINCT batch_no FROM timed) x
+)
+SELECT aggregate_id, make_timestamp(hour * 1000000) AS hour_start, count(*) AS events
+FROM timed JOIN watermarks USING (batch_no)
+WHERE (watermark IS NULL OR hour + 3600 > watermark) AND hour + 3600 <= (SELECT max(second) - 180 FROM timed)
+GROUP BY aggregate_id, hour"""
+
+RUNNING_POINT_TOTALS = f"""
+WITH {points.SIGHTINGS}, {_triggers("parcel_events")}
+SELECT mpok_id, (sum(count(*)) OVER (PARTITION BY mpok_id ORDER BY trigger))::BIGINT AS sightings, trigger
+FROM sightings JOIN triggers USING (batch_no) GROUP BY mpok_id, trigger"""
+
+SPENDING_CHANGES = f"""
+WITH {messages.TRANSACTIONS}, {_triggers("transaction_messages")}
+SELECT DISTINCT customer_key, count(*) OVER so_far AS transactions,
+       (sum(greatest(total, 0)) OVER so_far)::DECIMAL(28, 2) AS spent,
+       (sum(greatest(-total, 0)) OVER so_far)::DECIMAL(28, 2) AS refunded, max(total) OVER so_far AS largest, trigger
+FROM transactions JOIN triggers USING (batch_no) WHERE msg_key IS NOT NULL AND total IS NOT NULL
+WINDOW so_far AS (PARTITION BY customer_key ORDER BY trigger)"""
+
+SIGHTINGS = f"WITH {points.SIGHTINGS} SELECT id, mpok_id, parcel_origin_timestamp FROM sightings"

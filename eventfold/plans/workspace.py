@@ -1,16 +1,40 @@
-"""Where ready-made jobs put their tables, and how they size their streams."""
+"""Where ready-made jobs find their topics and put their tables, and how they size their streams."""
 
 from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from eventfold.sources.catalog import Namespace, Table
 from eventfold.sources.files import work_folder
-from eventfold.sources.tables import table_bytes
+from eventfold.sources.tables import read_table, table_bytes, table_path
+from eventfold.sources.topics import on_topic, subscribe_files
 from eventfold.streaming.job import RunOptions
 
+_TABLE_OF_TOPIC = {
+    "readings": "reading_messages",
+    "readings-json": "reading_messages",
+    "heartbeats": "reading_messages",
+    "customers": "customer_messages",
+    "transactions": "transaction_messages",
+}
+_TRIGGER_BYTES_PER_CORE = 1024**3
+
+
+def stored_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
+    return on_topic(read_table(spark, data_dir, _TABLE_OF_TOPIC[topic]), topic)
+
+
+def follow_topics(spark: SparkSession, data_dir: str, table: str, *topics: str) -> DataFrame:
+    """A table of messages as a stream whose triggers are limited to what the cluster can take at once."""
+    limit = _TRIGGER_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return subscribe_files(spark, table_path(data_dir, table), *topics, max_bytes_per_trigger=limit)
+
+
+def subscribe(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
+    return follow_topics(spark, data_dir, _TABLE_OF_TOPIC[topic], topic)
+
 
 def work_table(spark: SparkSession, name: str) -> Table:
     """A table in a new namespace that is located under the shared folder."""

@@ -6,14 +6,11 @@ zone nor on ANSI mode, and a setting that a job needs is put back once the job h
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_SETTINGS_LOCK = threading.RLock()
-
 
 def build_session(
     app_name: str = "eventfold", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -32,18 +29,17 @@ def build_session(
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply settings for the duration of a block, then restore what the session had."""
-    with _SETTINGS_LOCK:
-        earlier = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
                 spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in earlier.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

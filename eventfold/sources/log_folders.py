@@ -13,13 +13,14 @@ from dataclasses import dataclass
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from eventfold.operators.slices import over_slices, row_number
+from eventfold.operators.skew import broadcast_if_small
 from eventfold.session import session_settings
 from eventfold.sources.files import Storage
 from eventfold.sources.tables import KEEP_OLD_FILES
+from eventfold.sources.versions import store
 
 logger = logging.getLogger(__name__)
 
@@ -42,30 +43,22 @@ def file_order() -> Column:
 class LogScan:
     """The lines of all log files, and the folders in which there was none.
 
-    `blocks` has `log_dir`, `file_name`, `line`, and two columns that order a file's lines: the
-    `block` that one task read, and a number that rises `within` it.
+    `lines` has `log_dir`, `seq_no` from 1 across the log's files in their order, `file_name`,
+    `line_no` from 1 within the file, and `line`.
     """
 
-    blocks: DataFrame
+    lines: DataFrame
     folders_without_logs: list[str]
 
-    def lines(self) -> DataFrame:
-        """`log_dir`, `file_name`, `line_no` from 1 within the file, and `line`."""
-        numbered = over_slices(self.blocks, ["log_dir", "file_name"], F.col("block"), ["within"], line_no=row_number())
-        return numbered.select("log_dir", "file_name", "line_no", "line")
 
-    def ordered_lines(self) -> DataFrame:
-        """`log_dir`, `seq_no` from 1 across the log's files, `file_name` and `line`."""
-        block = F.struct(file_order().alias("file"), "block")
-        numbered = over_slices(self.blocks, ["log_dir"], block, ["within"], seq_no=row_number())
-        return numbered.select("log_dir", "seq_no", "file_name", "line")
-
-
-def scan_log_folders(spark: SparkSession, root: str, pattern: str = LOG_FILES, line_end: str | None = None) -> LogScan:
+def scan_log_folders(
+    spark: SparkSession, root: str, copy_folder: str, pattern: str = LOG_FILES, line_end: str | None = None
+) -> LogScan:
     """Read the files below `root` whose name matches `pattern`. Raises if there is none at all.
 
     Compressed files are recognised by their extension. Lines end in LF, CR or both unless
-    `line_end` says otherwise.
+    `line_end` says otherwise. The files are read once, into Parquet in `copy_folder`, so the
+    result is cheap to use many times and stays the same while live files grow.
     """
     storage = Storage(spark, root)
     if not storage.exists(root):
@@ -89,7 +82,30 @@ def scan_log_folders(spark: SparkSession, root: str, pattern: str = LOG_FILES, l
         F.monotonically_increasing_id().alias("within"),
         F.make_valid_utf8("value").alias("line"),
     )
-    return LogScan(blocks, without_logs)
+    return LogScan(_numbered(store(blocks, copy_folder)), without_logs)
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    # `within` counts up without gaps in each block of a file that one task read. Adding the lines
+    # of all earlier blocks numbers the lines without sorting or, usually, shuffling them.
+    block = ["log_dir", "file_name", "block"]
+    blocks = lines.groupBy(*block).agg(F.count("*").alias("lines"), F.max("within").alias("last"))
+
+    def offset(window: WindowSpec) -> Column:
+        return F.sum("lines").over(window) - F.col("last")
+
+    offsets = blocks.select(
+        *block,
+        offset(Window.partitionBy("log_dir").orderBy(file_order(), "block")).alias("in_log"),
+        offset(Window.partitionBy("log_dir", "file_name").orderBy("block")).alias("in_file"),
+    )
+    return lines.join(broadcast_if_small(offsets), block).select(
+        "log_dir",
+        (F.col("within") + F.col("in_log")).alias("seq_no"),
+        "file_name",
+        (F.col("within") + F.col("in_file")).alias("line_no"),
+        "line",
+    )
 
 
 def follow_log_folders(

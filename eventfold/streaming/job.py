@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
@@ -29,6 +30,9 @@ _LOCAL_CHECKPOINTS = {
     )
 }
 
+# A query copies the session's settings when it starts, so jobs start one at a time.
+_STARTING = threading.Lock()
+
 _MIN_BYTES_PER_PARTITION = 512 * 1024
 _MAX_BYTES_PER_CORE = 64 * 1024 * 1024
 # Heap that must be there for each byte of Parquet input before state is kept on it.
@@ -103,7 +107,7 @@ class StreamJob(ABC):
 
     name: ClassVar[str]
     # Whether the job emits rows when the watermark alone has moved, which takes extra triggers.
-    emits_on_watermark: ClassVar[bool] = False
+    emits_on_watermark = False
 
     def __init__(self, spark: SparkSession, folder: str, options: RunOptions = RunOptions()):
         self.spark = spark
@@ -171,7 +175,7 @@ class StreamJob(ABC):
         self.queries = {}
         instance = f"{zlib.crc32(self.folder.encode()):08x}"
         try:
-            with session_settings(self.spark, self.settings()):
+            with _STARTING, session_settings(self.spark, self.settings()):
                 for name, output in self.outputs(*streams).items():
                     writer = output.rows.writeStream.queryName(f"{self.name}_{name}_{instance}").trigger(**trigger)
                     self.queries[name] = output.begin(writer.option("checkpointLocation", self.checkpoint(name)))
