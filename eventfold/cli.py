@@ -2,23 +2,36 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventfold.eventlog.replay import replay_folders
+from eventfold.operators.skew import Salting
+from eventfold.parcels.loading import load_entries
+from eventfold.parcels.store import ParcelStore
 from eventfold.plans import eventlogs, lookups, messages, parcels, points, rehearsals, tables
+from eventfold.points.matching import busy_points
 from eventfold.session import build_session
-from eventfold.sources.log_folders import LOG_FILES
-from eventfold.sources.tables import dry_run
-from eventfold.sources.topics import subscribe_files, subscribe_kafka
-from eventfold.streaming.job import RunOptions
+from eventfold.sources import catalog
+from eventfold.sources.log_folders import LOG_FILES, follow_log_folders
+from eventfold.sources.schemas import MESSAGE, PARCEL_EVENT, POINT_EVENT
+from eventfold.sources.tables import dry_run, stream_files
+from eventfold.sources.topics import on_topic, subscribe_files, subscribe_kafka
+from eventfold.streaming.customers import CustomerTransactions
+from eventfold.streaming.job import RunOptions, StreamJob
+from eventfold.streaming.logs import LogProgress
+from eventfold.streaming.points import PointParcelJoin
 from eventfold.streaming.readings import JsonRunningLists, RunningLists
 
+Command = Callable[[SparkSession, Namespace], int | None]
+
 _SHOWN_ROWS = 20
+_PATTERN_HELP = "names of log files; 'events_*' for Spark's rolling logs"
 
 
 def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -33,83 +46,172 @@ def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
+    if options.name == "list":
+        for name, job in ready_made_jobs().items():
+            print(f"{name:38} {inspect.getdoc(job).splitlines()[0]}")
+        return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("eventfold").setLevel(logging.INFO)
-    return options.command(options)
+    return options.command(build_session(f"eventfold {options.name}", options.master), options) or 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="eventfold", description="Batch and streaming jobs on keyed event data.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="eventfold", description="Batch and streaming jobs on keyed event data.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(dest="name", required=True)
+    commands.add_parser("list", help="List the ready-made jobs.")
 
-    commands.add_parser("list", help="list the ready-made jobs").set_defaults(command=_list)
+    def add(name: str, command: Command) -> ArgumentParser:
+        added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        added.set_defaults(command=command)
+        return added
 
-    run = commands.add_parser("run", help="run a ready-made job on a data folder")
+    run = add("run", _run)
     run.add_argument("job", choices=ready_made_jobs(), metavar="JOB")
     run.add_argument("data_dir")
     outcome = run.add_mutually_exclusive_group()
     outcome.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     outcome.add_argument("--dry-run", action="store_true", help="compute the result and print only its row count")
-    run.set_defaults(command=_run)
 
-    logs = commands.add_parser("replay-logs", help="replay event-log folders into tables; exits with 1 on damaged logs")
+    histories = add("load-histories", _load_histories)
+    histories.add_argument("json_lines")
+    histories.add_argument("output")
+
+    state = add("parcel-state", _parcel_state)
+    state.add_argument("updates", help="Parquet updates, numbered by batch_no")
+    state.add_argument("folder", help="where the states are kept")
+    state.add_argument("--initial", help="Parquet state before the first batch")
+
+    logs = add("replay-logs", _replay_logs)
     logs.add_argument("root", help="one log folder, or a folder of them")
     logs.add_argument("output")
-    logs.add_argument("--pattern", default=LOG_FILES, help="names of log files; 'events_*' for Spark's rolling logs")
+    logs.add_argument("--pattern", default=LOG_FILES, help=_PATTERN_HELP)
     logs.add_argument("--kinds", help="Parquet table of the known kinds and their properties")
-    logs.set_defaults(command=_replay_logs)
 
-    lists = commands.add_parser("running-lists", help="keep each sensor's lists from a topic; resumes from FOLDER")
+    tail = add("follow-logs", _follow_logs)
+    tail.add_argument("root", help="one log folder, or a folder of them")
+    tail.add_argument("--pattern", default=LOG_FILES, help=_PATTERN_HELP)
+    _add_stream_arguments(tail)
+
+    lists = add("running-lists", _running_lists)
     lists.add_argument("topic")
-    lists.add_argument("folder", help="where the checkpoint and the lists are kept")
-    source = lists.add_mutually_exclusive_group(required=True)
-    source.add_argument("--kafka", metavar="SERVERS")
-    source.add_argument("--files", metavar="PATH", help="Parquet messages to follow instead of a broker")
     lists.add_argument("--json", action="store_true", help="payloads are JSON, not comma-separated")
-    lists.add_argument("--interval", default=RunOptions.interval)
-    lists.add_argument("--state-partitions", type=int)
-    lists.add_argument("--drain", action="store_true", help="stop when the topic is drained, and show the lists")
-    lists.set_defaults(command=_running_lists)
+    _add_topic_arguments(lists)
+    _add_stream_arguments(lists)
+
+    payments = add("join-customers", _join_customers)
+    payments.add_argument("table", metavar="NAMESPACE.TABLE")
+    payments.add_argument("--topics", nargs=2, default=["customers", "transactions"], metavar="TOPIC")
+    payments.add_argument("--within-hours", type=float, help="pair only this soon after a customer message")
+    payments.add_argument("--sample", help="Parquet messages in which to look for hot keys; by default --files")
+    _add_topic_arguments(payments)
+    _add_stream_arguments(payments)
+
+    sightings = add("join-points", _join_points)
+    sightings.add_argument("point_events", help="folder in which Parquet service-point events land")
+    sightings.add_argument("parcel_events", help="folder in which Parquet parcel events land")
+    sightings.add_argument("table", metavar="NAMESPACE.TABLE")
+    _add_stream_arguments(sightings)
     return parser
 
 
-def _list(options: argparse.Namespace) -> int:
-    for name, job in ready_made_jobs().items():
-        print(f"{name:38} {inspect.getdoc(job).splitlines()[0]}")
-    return 0
+def _add_topic_arguments(parser: ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--kafka", metavar="SERVERS")
+    source.add_argument("--files", metavar="PATH", help="Parquet messages to follow instead of a broker")
+
+
+def _add_stream_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("folder", help="where checkpoints and results are kept; give it again to resume")
+    parser.add_argument("--interval", default=RunOptions.interval, help="time between triggers")
+    parser.add_argument("--state-partitions", type=int)
+    parser.add_argument("--drain", action="store_true", help="stop when all input is taken, and show the result")
 
 
-def _run(options: argparse.Namespace) -> int:
-    result = ready_made_jobs()[options.job](build_session(options.job, options.master), options.data_dir)
+def _run(spark: SparkSession, options: Namespace) -> None:
+    """Run a ready-made job on a data folder."""
+    result = ready_made_jobs()[options.job](spark, options.data_dir)
     if options.output:
         result.write.parquet(options.output)
     elif options.dry_run:
         print(f"{dry_run(result)} rows")
     else:
         result.show(_SHOWN_ROWS)
-    return 0
 
 
-def _replay_logs(options: argparse.Namespace) -> int:
-    spark = build_session("replay-logs", options.master)
+def _load_histories(spark: SparkSession, options: Namespace) -> None:
+    """Load nested status histories from JSON lines and store one row per entry."""
+    print(f"{load_entries(spark, options.json_lines, options.output).count()} entries")
+
+
+def _parcel_state(spark: SparkSession, options: Namespace) -> None:
+    """Apply to the parcel state table the batches that it has not seen yet."""
+    initial = spark.read.parquet(options.initial) if options.initial else None
+    state = ParcelStore(spark, options.folder, initial).replay(spark.read.parquet(options.updates))
+    print(f"{state.count()} parcels")
+
+
+def _replay_logs(spark: SparkSession, options: Namespace) -> int:
+    """Replay event-log folders into tables. Exits with 1 if a log is damaged or missing."""
     known = spark.read.parquet(options.kinds) if options.kinds else None
     replay = replay_folders(spark, options.root, options.output, known, options.pattern)
     replay.summary.groupBy("outcome").count().show()
     return 0 if replay.errors().isEmpty() else 1
 
 
-def _running_lists(options: argparse.Namespace) -> int:
-    spark = build_session("running-lists", options.master)
-    if options.kafka:
-        stream = subscribe_kafka(spark, options.kafka, options.topic)
-    else:
-        stream = subscribe_files(spark, options.files, options.topic)
+def _follow_logs(spark: SparkSession, options: Namespace) -> None:
+    """Keep each application's progress current as its log files arrive."""
+    job = LogProgress(spark, options.folder, _run_options(options))
+    _stream(job, options, follow_log_folders(spark, options.root, options.pattern))
+
+
+def _running_lists(spark: SparkSession, options: Namespace) -> None:
+    """Keep each sensor's lists of values and seconds from a topic."""
     job_class = JsonRunningLists if options.json else RunningLists
-    job = job_class(spark, options.folder, RunOptions(options.interval, options.state_partitions))
+    _stream(job_class(spark, options.folder, _run_options(options)), options, _topic(spark, options, options.topic))
+
+
+def _join_customers(spark: SparkSession, options: Namespace) -> None:
+    """Append to a table each transaction paired with the messages that name its customer."""
+    run_options, salting, sample = _run_options(options), Salting(), options.sample or options.files
+    if sample:
+        transactions = on_topic(spark.read.schema(MESSAGE).parquet(sample), options.topics[1])
+        salting = Salting.measure(transactions, "msg_key", run_options.partitions(spark))
+    within = None if options.within_hours is None else timedelta(hours=options.within_hours)
+    job = CustomerTransactions(_table(spark, options), options.folder, run_options, salting, within)
+    _stream(job, options, *(_topic(spark, options, topic) for topic in options.topics))
+
+
+def _join_points(spark: SparkSession, options: Namespace) -> None:
+    """Append to a table each service-point event paired with the parcels seen there within a day."""
+    run_options = _run_options(options)
+    salting = busy_points(spark.read.schema(PARCEL_EVENT).parquet(options.parcel_events), run_options.partitions(spark))
+    _stream(
+        PointParcelJoin(_table(spark, options), options.folder, run_options, salting),
+        options,
+        stream_files(spark, options.point_events, POINT_EVENT),
+        stream_files(spark, options.parcel_events, PARCEL_EVENT),
+    )
+
+
+def _run_options(options: Namespace) -> RunOptions:
+    return RunOptions(options.interval, options.state_partitions)
+
+
+def _topic(spark: SparkSession, options: Namespace, topic: str) -> DataFrame:
+    if options.kafka:
+        return subscribe_kafka(spark, options.kafka, topic)
+    return subscribe_files(spark, options.files, topic)
+
+
+def _table(spark: SparkSession, options: Namespace) -> catalog.Table:
+    namespace, _, name = options.table.rpartition(".")
+    return catalog.Namespace(spark, namespace or "default").table(name, location=f"{options.folder}/table")
+
+
+def _stream(job: StreamJob, options: Namespace, *streams: DataFrame) -> None:
     if options.drain:
-        job.drain(stream).show(_SHOWN_ROWS)
+        job.drain(*streams).show(_SHOWN_ROWS)
     else:
-        job.start(stream)
+        job.start(*streams)
         job.wait()
-    return 0

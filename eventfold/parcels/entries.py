@@ -70,11 +70,8 @@ def first_and_others(entries: DataFrame, first_status: str, other_status: str) -
     with null.
     """
     relevant = entries.where(F.col("status").isin(first_status, other_status))
-    # Both branches filter on aggregates, so they share one scan and one shuffle.
-    moments = relevant.groupBy("code", "status_time").agg(
-        first_time_of(first_status).alias("first_time"), first_time_of(other_status).alias("other_time")
-    )
-    times = moments.select("code", F.explode(F.array(F.struct("first_time", "other_time"))).alias("times"))
-    firsts = times.groupBy("code").agg(F.min("times.first_time").alias("first_time")).dropna()
-    others = times.select("code", "times.other_time").dropna()
-    return firsts.join(others, "code", "left")
+    times = record(first_time=first_time_of(first_status), other_time=first_time_of(other_status))
+    # The generator keeps both aggregates in both branches, which then share one scan and one shuffle.
+    moments = relevant.groupBy("code", "status_time").agg(F.array(times).alias("times")).select("code", F.inline("times"))
+    firsts = moments.groupBy("code").agg(F.min("first_time").alias("first_time")).dropna()
+    return firsts.join(moments.select("code", "other_time").dropna(), "code", "left")

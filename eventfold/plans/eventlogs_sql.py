@@ -142,8 +142,6 @@ nodes AS (
     ) WHERE json_type(child) = 'OBJECT'
 )"""
 
-ORDERED_LINES = f"WITH {LINES} SELECT log_dir, seq_no, file_name, line FROM lines"
-
 MALFORMED_LINES = f"""
 WITH {LINES} SELECT log_dir, file_name, line_no, seq_no = log_length AS tolerated, line FROM lines WHERE kind IS NULL"""
 
@@ -340,14 +338,3 @@ chains AS (
 SELECT log_dir, job_id, count(DISTINCT stage_id)::INT AS stages, coalesce(max(depth), 0) AS depth,
        coalesce(max(ms), 0)::BIGINT AS critical_ms
 FROM job_starts LEFT JOIN chains USING (log_dir, job_id) GROUP BY log_dir, job_id"""
-
-LOG_PROGRESS = f"""
-WITH {LINES}, {_JOB_STARTS}, {_JOB_ENDS}, {_TASKS}
-SELECT log_dir,
-       (SELECT count(*) FROM job_starts WHERE log_dir = l.log_dir) AS jobs_started,
-       (SELECT count(*) FROM job_starts ANTI JOIN job_ends USING (log_dir, job_id) WHERE log_dir = l.log_dir) AS jobs_open,
-       (SELECT count(*) FROM tasks WHERE log_dir = l.log_dir) AS tasks_ended,
-       finished
-FROM (
-    SELECT log_dir, bool_or(kind = 'SparkListenerApplicationEnd') AS finished FROM lines WHERE kind IS NOT NULL GROUP BY log_dir
-) l"""

@@ -23,10 +23,9 @@ from eventfold.plans.workspace import stored_topic, work_table
 from eventfold.points import lateness, matching
 from eventfold.points.matching import PARCEL_COLUMNS, PARCEL_TIME, POINT_COLUMNS, POINT_TIME, MatchRules
 from eventfold.session import shuffle_partitions
-from eventfold.sources.files import scratch_folder, work_folder
-from eventfold.sources.log_folders import file_order, restore_log_folders, scan_log_folders
+from eventfold.sources.log_folders import file_order
 from eventfold.sources.schemas import PARCEL_STATE
-from eventfold.sources.tables import dry_run, empty_table, read_json_lines, read_table
+from eventfold.sources.tables import dry_run, empty_table, read_table
 
 _HOUR = timedelta(hours=1)
 _SHARDS = 16
@@ -67,13 +66,6 @@ def unmentioned_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "parcel_states").join(mentioned, "code", "left_anti")
 
 
-def updates_through_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nested updates, exported as JSON lines and loaded again with their schema."""
-    updates, folder = read_table(spark, data_dir, "parcel_updates"), work_folder(spark, "parcel-json")
-    updates.write.json(folder)
-    return read_json_lines(spark, folder, updates.schema)
-
-
 def opening_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first listed status of each update, which tells a whole history from a partial one."""
     opening = F.get("statuses", 0)["status"].alias("opening_status")
@@ -332,16 +324,6 @@ def decoding_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.range(1).select(F.inline(F.array(*counts)))
 
 
-def log_file_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the log folders and count the lines and bytes that each log file gives back."""
-    with scratch_folder(spark, "log-folders") as scratch:
-        restore_log_folders(read_table(spark, data_dir, "eventlog_lines"), f"{scratch}/logs")
-        scan = scan_log_folders(spark, f"{scratch}/logs", work_folder(spark, "log-lines"), line_end="\n")
-    return scan.lines.groupBy("log_dir", "file_name").agg(
-        F.max("line_no").alias("lines"), F.sum(F.octet_length("line")).alias("text_bytes")
-    )
-
-
 def log_files_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files of each log, numbered in the order in which they are replayed."""
     files = log_lines(read_table(spark, data_dir, "eventlog_lines")).select("log_dir", "file_name").distinct()

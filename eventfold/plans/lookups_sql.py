@@ -20,8 +20,6 @@ STORED_STATES = "SELECT * FROM parcel_states"
 
 UNMENTIONED_STATES = "SELECT * FROM parcel_states ANTI JOIN parcel_updates USING (code)"
 
-ALL_UPDATES = "SELECT * FROM parcel_updates"
-
 OPENING_STATUSES = "SELECT code, batch_no, statuses[1].status AS opening_status FROM parcel_updates"
 
 LAST_ENTRIES = """
@@ -162,13 +160,9 @@ SELECT 'readings' AS topic, count(*) AS decoded FROM reading_messages WHERE topi
 UNION ALL SELECT 'readings-json', count(*) FROM reading_messages WHERE topic = 'readings-json'
 UNION ALL SELECT 'transactions', count(*) FROM transaction_messages WHERE topic = 'transactions'"""
 
-LOG_FILE_SIZES = """
-SELECT log_dir, file_name, count(*) AS lines, sum(strlen(line))::BIGINT AS text_bytes
-FROM eventlog_lines WHERE starts_with(file_name, 'eventlog') GROUP BY ALL"""
-
-LOG_FILES_IN_ORDER = f"""
+LOG_FILES_IN_ORDER = """
 SELECT log_dir, file_name, row_number() OVER (PARTITION BY log_dir ORDER BY file_name = 'eventlog', file_name) AS file_no
-FROM ({LOG_FILE_SIZES})"""
+FROM (SELECT DISTINCT log_dir, file_name FROM eventlog_lines WHERE starts_with(file_name, 'eventlog'))"""
 
 LOG_DAMAGE = f"""
 SELECT log_dir, bool_or(tolerated) AS truncated, count(*) FILTER (NOT tolerated) AS damaged_lines

@@ -10,9 +10,9 @@ from eventfold.parcels.store import ParcelStore, extend_change_feed
 from eventfold.plans.workspace import backlog_options
 from eventfold.sources.deliveries import replayed
 from eventfold.sources.exports import export_sorted
-from eventfold.sources.files import scratch_folder, work_folder
+from eventfold.sources.files import work_folder
 from eventfold.sources.schemas import HISTORY
-from eventfold.sources.tables import read_checked_table, read_json_lines, read_table, stream_files, table_path
+from eventfold.sources.tables import read_checked_table, read_table, stream_files, table_path
 from eventfold.sources.versions import store
 from eventfold.streaming.parcels import OverdueParcels, ParcelStatus
 
@@ -70,15 +70,6 @@ def parcel_update_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.validate(updates, work_folder(spark, "parcel-validation"))
 
 
-def parcel_history_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the histories through JSON lines, the senders' format, to a flat table of entries."""
-    updates = _updates(spark, data_dir)
-    with scratch_folder(spark, "parcel-json") as scratch:
-        updates.write.json(f"{scratch}/updates")
-        loaded = read_json_lines(spark, f"{scratch}/updates", updates.schema)
-        return store(flatten(loaded), work_folder(spark, "parcel-entries"))
-
-
 def parcel_status_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the distinct entries as files in one global order by parcel, date and status."""
     order = ["code", "status_date", "status"]

@@ -129,8 +129,6 @@ FROM (
     FROM elements GROUP BY batch_no
 ) USING (batch_no)"""
 
-FLAT_ENTRIES = f"WITH {ELEMENTS} SELECT * FROM elements"
-
 SORTED_ENTRIES = f"""
 WITH {ELEMENTS}
 SELECT row_number() OVER (ORDER BY code NULLS FIRST, status_date NULLS FIRST, status NULLS FIRST) AS row_no, *

@@ -5,9 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from eventfold.functions.aggregates import integer_sum, sum_and_count
 from eventfold.operators.skew import Salting
 from eventfold.plans.workspace import backlog_options, work_table
 from eventfold.points import activity, lateness, matching
@@ -83,18 +81,6 @@ def custom_aggregate_scalar(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.active_hours(read_table(spark, data_dir, "parcel_events"))
 
 
-def range_custom_aggregate(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
-    """Run a scalar and a struct aggregate over the even and the odd row numbers of the parcel events.
-
-    The answers are known in closed form, which makes this a check of a cluster at the data's size.
-    Pass the result to `eventfold.sources.tables.dry_run` to compute it without keeping it.
-    """
-    numbers = spark.range(0, read_table(spark, data_dir, "parcel_events").count(), 1, partitions)
-    return numbers.groupBy((F.col("id") % 2).alias("gid")).agg(
-        integer_sum()("id").alias("id_sum"), sum_and_count()("id").alias("stats")
-    )
-
-
 def approx_parcels_per_mpok(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each service point's distinct parcels from stored daily sketches."""
     sketches = activity.daily_sketches(read_table(spark, data_dir, "parcel_events"))

@@ -94,10 +94,6 @@ WITH {SIGHTINGS}
 SELECT mpok_id, coalesce(sum(DISTINCT 1::BIGINT << hour), 0)::BIGINT AS hour_mask, count(DISTINCT hour)::INT AS active_hours
 FROM (SELECT mpok_id, hour(make_timestamp(epoch_us(parcel_origin_timestamp))) AS hour FROM sightings) GROUP BY mpok_id"""
 
-ROW_NUMBER_SUMS = """
-SELECT i % 2 AS gid, sum(i)::BIGINT AS id_sum, {'total': sum(i)::BIGINT, 'n': count(*)} AS stats
-FROM (SELECT row_number() OVER () - 1 AS i FROM parcel_events) GROUP BY gid"""
-
 EXACT_PARCELS_PER_POINT = f"""
 WITH {SIGHTINGS}
 SELECT mpok_id, count(DISTINCT make_timestamp(epoch_us(parcel_origin_timestamp))::DATE) AS active_days,

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventfold.plans.workspace import work_table
 from eventfold.points.loading import events_per_day, load_deliveries, with_event_date
@@ -18,16 +17,6 @@ def table_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.publish(events, partition_by=["event_date"], properties={"source": "parcel_events"})
 
 
-def table_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the first batch without `was_in_mpok`, then add that column with the later batches."""
-    events = read_table(spark, data_dir, "parcel_events")
-    is_first = F.col("batch_no") == F.lit(events.agg(F.min("batch_no")).first()[0])
-    table = work_table(spark, "parcel_events")
-    table.publish(events.where(is_first).drop("was_in_mpok"))
-    table.append(events.where(~is_first), add_columns=True)
-    return table.read()
-
-
 def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the service-point events, then swap in a version without batches and repeats."""
     table = work_table(spark, "mpok_events")

@@ -2,11 +2,6 @@
 
 EVENTS_WITH_DATE = "SELECT *, make_timestamp(epoch_us(parcel_origin_timestamp))::DATE AS event_date FROM parcel_events"
 
-EVENTS_WITH_ADDED_FLAG = """
-SELECT id, mpok_id, parcel_origin_timestamp, batch_no,
-       CASE WHEN batch_no > (SELECT min(batch_no) FROM parcel_events) THEN was_in_mpok END AS was_in_mpok
-FROM parcel_events"""
-
 DISTINCT_POINT_EVENTS = "SELECT DISTINCT id, mpok_origin_timestamp, aggregate_id AS mpok_id FROM mpok_events"
 
 LOADED_EVENTS_PER_DAY = f"""

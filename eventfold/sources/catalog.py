@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from eventfold.operators.keyed import join_null_safe
+from eventfold.sources.files import Storage
 from eventfold.sources.schemas import SchemaError
 
 
@@ -47,8 +48,8 @@ class Namespace:
             statement += f" WITH PROPERTIES ({_properties(properties)})"
         spark.sql(statement)
 
-    def table(self, name: str) -> Table:
-        return Table(self, name)
+    def table(self, name: str, location: str | None = None) -> Table:
+        return Table(self, name, location)
 
     def table_names(self) -> list[str]:
         listed = self.spark.sql(f"SHOW TABLES IN {_identifier(self.name)}").collect()
@@ -56,12 +57,17 @@ class Namespace:
 
 
 class Table:
-    """A named table, which need not exist yet."""
+    """A named table, which need not exist yet.
 
-    def __init__(self, namespace: Namespace, name: str):
+    With a `location`, `create` defines it over that folder and whatever is there already. A job
+    can then go on appending although the catalog lasts only as long as its session.
+    """
+
+    def __init__(self, namespace: Namespace, name: str, location: str | None = None):
         self.spark = namespace.spark
         self.namespace = namespace
         self.short_name = name
+        self.location = location
         self.name = _identifier(namespace.name, name)
 
     def exists(self) -> bool:
@@ -85,9 +91,15 @@ class Table:
         statement = f"CREATE TABLE IF NOT EXISTS {self.name} ({_columns(schema.fields)}) USING parquet"
         if partition_by:
             statement += f" PARTITIONED BY ({', '.join(map(_identifier, partition_by))})"
+        if self.location:
+            storage = Storage(self.spark, self.location)
+            storage.make_folder(self.location)
+            statement += f" LOCATION {_literal(storage.qualified(self.location))}"
         if properties:
             statement += f" TBLPROPERTIES ({_properties(properties)})"
         self.spark.sql(statement)
+        if self.location and partition_by:
+            self.adopt_partitions()
 
     def publish(
         self, rows: DataFrame, partition_by: Sequence[str] = (), properties: Mapping[str, str] | None = None
@@ -159,6 +171,12 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_columns(new)})")
         rows.to(self.spark.table(self.name).schema).write.insertInto(self.name)
 
+    def replace_partition(self, rows: DataFrame, column: str, value: int) -> None:
+        """Make `rows`, which have the table's other columns, the content of one numbered partition."""
+        columns = ", ".join(map(_identifier, rows.columns))
+        statement = f"INSERT OVERWRITE {self.name} PARTITION ({_identifier(column)} = {value:d}) ({columns})"
+        rows.sparkSession.sql(statement.replace("{", "{{").replace("}", "}}") + " SELECT * FROM {rows}", rows=rows)
+
     def insert_new(self, rows: DataFrame, keys: Sequence[str], day: str) -> None:
         """Append those of `rows`, which have distinct keys, that a table partitioned by `day` lacks.
 

@@ -34,6 +34,10 @@ class Storage:
     def is_local(self) -> bool:
         return self._fs.getUri().getScheme() == "file"
 
+    def qualified(self, path: str) -> str:
+        """The absolute path with its scheme and host."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def uri(self, path: str) -> str:
         return self._fs.makeQualified(self._path(path)).toUri().toString()
 

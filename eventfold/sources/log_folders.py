@@ -1,4 +1,4 @@
-"""Event-log folders as a table of lines, and back.
+"""Event-log folders as a table of lines.
 
 A log folder holds one application's rolled archives, usually gzipped, and its live file. `log_dir`
 is the folder's path below a root; '.' if the files lie in the root itself.
@@ -8,11 +8,9 @@ from __future__ import annotations
 
 import logging
 import posixpath
-from collections.abc import Iterator
 from dataclasses import dataclass
 from urllib.parse import unquote, urlsplit
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -50,6 +48,12 @@ class LogScan:
     lines: DataFrame
     folders_without_logs: list[str]
 
+    def file_sizes(self) -> DataFrame:
+        """The lines of each log file, and their bytes once unpacked."""
+        return self.lines.groupBy("log_dir", "file_name").agg(
+            F.max("line_no").alias("lines"), F.sum(F.octet_length("line")).alias("text_bytes")
+        )
+
 
 def scan_log_folders(
     spark: SparkSession, root: str, copy_folder: str, pattern: str = LOG_FILES, line_end: str | None = None
@@ -136,48 +140,3 @@ def _origin(base: str) -> list[Column]:
     below = F.substr(path, F.length(F.lit(base.rstrip("/"))) + 2)
     folder = F.when(below.contains("/"), F.regexp_replace(below, r"/[^/]*\z", "")).otherwise(".")
     return [folder.alias("log_dir"), F.substring_index(path, "/", -1).alias("file_name")]
-
-
-def restore_log_folders(lines: DataFrame, root: str) -> None:
-    """Write a table of lines as log folders below a new `root`, gzipped where a name ends in .gz.
-
-    Executors stream each file out under a hidden name and then move it into place, so a retried
-    task does no harm.
-    """
-    storage = Storage(lines.sparkSession, root)
-    if storage.exists(root):
-        raise FileExistsError(f"{root} exists already")
-    storage.make_folder(root)
-    root_uri = storage.uri(root)
-
-    # Defined here so that it travels to the executors whether or not they have this package.
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from itertools import groupby
-        from uuid import uuid4
-
-        from pyarrow.fs import FileSystem
-
-        file_system, base = FileSystem.from_uri(root_uri)
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for (log_dir, name), file_rows in groupby(rows, key=lambda row: row[:2]):
-            if "/" in name or {"", ".."} & {name, *log_dir.split("/")}:
-                raise ValueError(f"Not a path below the root: {log_dir}/{name}")
-            folder = f"{base}/{log_dir}"
-            file_system.create_dir(folder)
-            pending = f"{folder}/.{uuid4().hex}"
-            compression = "gzip" if name.endswith(".gz") else None
-            with file_system.open_output_stream(pending, compression, buffer_size=1 << 16) as file:
-                for row in file_rows:
-                    file.write(row[2])
-            file_system.move(pending, f"{folder}/{name}")
-        yield from ()
-
-    (
-        lines.repartition("log_dir", "file_name")
-        .sortWithinPartitions("log_dir", "file_name", "line_no")
-        .select("log_dir", "file_name", F.concat("line", F.lit("\n")).cast("binary").alias("text"))
-        .mapInArrow(write_files, "nothing int")
-        .write.format("noop")
-        .mode("overwrite")
-        .save()
-    )

@@ -12,6 +12,7 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from eventfold.operators.skew import Salting
 from eventfold.session import executor_heap_bytes, session_settings, shuffle_partitions
@@ -90,7 +91,20 @@ def to_folder(rows: DataFrame, path: str) -> Output:
 
 def to_table(rows: DataFrame, table: Table, partition_by: Sequence[str] = ()) -> Output:
     """Append to a named table, every row exactly once. The table is created on first use."""
-    return Output(rows, lambda writer: writer.toTable(table.name, format="parquet", partitionBy=list(partition_by) or None))
+    if table.location:
+        table.create(rows.schema, partition_by)
+    partitions = list(partition_by) or None
+    return Output(rows, lambda writer: writer.toTable(table.name, format="parquet", partitionBy=partitions))
+
+
+def to_trigger_partitions(rows: DataFrame, table: Table) -> Output:
+    """Append to a named table with one partition per `trigger`, which a retry of that trigger replaces.
+
+    Unlike `to_table`, a retried trigger is always computed again. Only then does it move the
+    watermark, so use this where the watermark decides which rows count.
+    """
+    table.create(StructType([*rows.schema, StructField("trigger", LongType())]), partition_by=["trigger"])
+    return to_batches(rows, lambda batch, trigger: table.replace_partition(batch, "trigger", trigger))
 
 
 def to_format(rows: DataFrame, sink: str, mode: str = "append", **options: str) -> Output:

@@ -30,7 +30,7 @@ from eventfold.points.matching import (
 from eventfold.sources.catalog import Table
 from eventfold.sources.schemas import PARCEL_EVENT
 from eventfold.sources.versions import VersionedFolder
-from eventfold.streaming.job import Output, RunOptions, StreamJob, to_batches, to_folder, to_format, to_table
+from eventfold.streaming.job import Output, RunOptions, StreamJob, to_batches, to_folder, to_format, to_trigger_partitions
 from eventfold.streaming.live_table import LiveTable
 
 
@@ -68,10 +68,10 @@ class PointParcelJoin(_MatchingJob):
         self.table = table
 
     def outputs(self, point_events: DataFrame, parcel_events: DataFrame) -> Mapping[str, Output]:
-        return {"pairs": to_table(self._pairs(point_events, parcel_events), self.table)}
+        return {"pairs": to_trigger_partitions(self._pairs(point_events, parcel_events), self.table)}
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("trigger")
 
 
 class HourlyMatches(_MatchingJob):

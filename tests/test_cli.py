@@ -1,9 +1,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventfold import cli
-from eventfold.sources.tables import table_path
+from eventfold.parcels.store import ParcelStore
+from eventfold.plans import messages_sql, parcels_sql, points_sql
+from eventfold.sources.tables import read_table, table_path
+from tests.comparison import assert_same_rows, duckdb_over
+from tests.rows import sorted_rows
 
 
 @pytest.fixture(autouse=True)
@@ -11,6 +16,23 @@ def shared_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda *arguments: spark)
 
 
+@pytest.fixture
+def land(spark, awkward_dir, tmp_path):
+    """Append the rows of a table that meet a condition to a landing folder, and return that folder."""
+
+    def append(table: str, condition: str, name: str | None = None) -> str:
+        landing = str(tmp_path / (name or table))
+        read_table(spark, awkward_dir, table).where(condition).write.mode("append").parquet(landing)
+        return landing
+
+    return append
+
+
+@pytest.fixture
+def expected(awkward_dir):
+    return lambda sql: duckdb_over(awkward_dir).sql(sql).to_arrow_table()
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert cli.main(["list"]) == 0
     listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
@@ -23,6 +45,28 @@ def test_a_job_can_be_stored_or_only_counted(spark, awkward_dir, folder, capsys)
     assert capsys.readouterr().out == f"{spark.read.parquet(folder).count()} rows\n"
 
 
+def test_histories_are_loaded_from_json_lines(spark, tmp_path, folder):
+    lines = [
+        '{"code": "007", "batch_no": 1, "statuses": [{"status": " pdd", "status_date": ""}, null]}',
+        '{"code": "008", "batch_no": 1, "statuses": []}',
+        '{"batch_no": 2, "statuses": [{"status": "DOR"}]}',
+    ]
+    (tmp_path / "updates.json").write_text("\n".join(lines))
+    assert cli.main(["load-histories", str(tmp_path / "updates.json"), folder]) == 0
+    assert sorted_rows(spark.read.parquet(folder).drop("version")) == [
+        (None, 2, 0, "DOR", None),
+        ("007", 1, 0, " pdd", ""),
+        ("007", 1, 1, None, None),
+    ]
+
+
+def test_the_parcel_state_catches_up_with_new_batches(spark, awkward_dir, folder, land, expected):
+    initial = table_path(awkward_dir, "parcel_states")
+    for batches in ("batch_no < 2", "batch_no >= 2"):
+        assert cli.main(["parcel-state", land("parcel_updates", batches), folder, "--initial", initial]) == 0
+    assert_same_rows(ParcelStore(spark, folder).current(), expected(parcels_sql.STATE_FROM_STORED))
+
+
 def test_a_damaged_log_sets_the_exit_status(tmp_path, folder):
     (tmp_path / "logs").mkdir()
     # A made-up log whose first line is damaged.
@@ -30,7 +74,38 @@ def test_a_damaged_log_sets_the_exit_status(tmp_path, folder):
     assert cli.main(["replay-logs", str(tmp_path / "logs"), folder]) == 1
 
 
+def test_logs_are_followed(tmp_path, folder, capsys):
+    (tmp_path / "logs/nightly").mkdir(parents=True)
+    # A made-up log.
+    (tmp_path / "logs/nightly/eventlog").write_text('{"Event": "SparkListenerJobStart", "Job ID": 0}\n')
+    assert cli.main(["follow-logs", str(tmp_path / "logs"), folder, "--drain"]) == 0
+    assert "|nightly|1|1|0|false|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_running_lists_from_files(awkward_dir, folder, capsys):
-    source = table_path(awkward_dir, "reading_messages")
-    assert cli.main(["running-lists", "readings", folder, "--files", source, "--state-partitions", "2", "--drain"]) == 0
+    source = ["--files", table_path(awkward_dir, "reading_messages")]
+    assert cli.main(["running-lists", "readings", folder, *source, "--state-partitions", "2", "--drain"]) == 0
     assert "lonely" in capsys.readouterr().out
+
+
+def test_the_customer_join_resumes_although_the_catalog_forgot_its_table(spark, namespace, folder, land, expected):
+    table = f"{namespace.name}.pairs"
+    for batches in ("batch_no < 2", "batch_no >= 2"):
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        land("customer_messages", batches, "topics")
+        source = ["--files", land("transaction_messages", batches, "topics")]
+        assert cli.main(["join-customers", table, folder, *source, "--state-partitions", "2", "--drain"]) == 0
+    assert_same_rows(spark.table(table), expected(messages_sql.CUSTOMER_PAIRS))
+
+
+def test_the_point_join_resumes_although_the_catalog_forgot_its_table(
+    spark, awkward_dir, namespace, folder, land, expected
+):
+    table = f"{namespace.name}.pairs"
+    numbers = read_table(spark, awkward_dir, "parcel_events").select("batch_no")
+    numbers = numbers.union(read_table(spark, awkward_dir, "mpok_events").select("batch_no"))
+    for number in numbers.agg(F.sort_array(F.collect_set("batch_no"))).first()[0]:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        feeds = [land(name, f"batch_no = {number}") for name in ("mpok_events", "parcel_events")]
+        assert cli.main(["join-points", *feeds, table, folder, "--state-partitions", "2", "--drain"]) == 0
+    assert_same_rows(spark.table(table).drop("trigger"), expected(points_sql.PAIRS_IN_TIME))

@@ -134,7 +134,7 @@ def test_the_model_sees_nothing_after_the_handover(spark, folder):
 
 
 def test_failure_causes_cover_all_failures(spark, tables):
-    failures = duckdb_over(tables).sql(f"SELECT sum(failures) FROM ({eventlogs_sql.TASK_FAILURES})").fetchone()[0]
+    [(failures,)] = duckdb_over(tables).sql(f"SELECT sum(failures) FROM ({eventlogs_sql.TASK_FAILURES})").fetchall()
     causes = rows_of(eventlogs.eventlog_failure_causes(spark, tables), "failures", "share", "example")
     assert len(causes) <= 12
     assert sum(count for count, _, _ in causes) == failures

@@ -16,7 +16,7 @@ from eventfold.eventlog.kinds import JOB_END, JOB_START, SQL_START
 from eventfold.eventlog.replay import ReplayError, replay_folders
 from eventfold.eventlog.screening import report_unknown_events, report_unknown_properties
 from eventfold.session import session_settings
-from eventfold.sources.log_folders import restore_log_folders, scan_log_folders
+from eventfold.sources.log_folders import scan_log_folders
 from eventfold.sources.schemas import LOG_LINE, TABLES
 from tests.rows import frame, rows_of, sorted_rows
 
@@ -72,16 +72,6 @@ def test_finding_no_log_file_is_an_error(spark, tmp_path, folder):
         scan_log_folders(spark, str(tmp_path / "elsewhere"), folder)
 
 
-def test_restoring_stays_inside_a_new_root(spark, tmp_path):
-    restore_log_folders(frame(spark, LOG_LINE, [("a", OLDER, 2, "y"), ("a", OLDER, 1, "x")]), str(tmp_path / "new root"))
-    assert gzip.decompress((tmp_path / "new root/a" / OLDER).read_bytes()) == b"x\ny\n"
-    escaping = frame(spark, LOG_LINE, [("../outside", "eventlog", 1, "x")])
-    with pytest.raises(FileExistsError):
-        restore_log_folders(escaping, str(tmp_path / "new root"))
-    with pytest.raises(Exception, match="Not a path below the root"):
-        restore_log_folders(escaping, str(tmp_path / "other root"))
-
-
 def test_replay(spark, tmp_path, folder, known):
     strange, cut_off = '{"Event": "com.example.Strange"}', _job_end(9)[:-3]
     files = {
@@ -144,7 +134,7 @@ from eventfold.session import build_session
 
 spark = build_session("logged", "local[2]", {"spark.eventLog.enabled": "true", "spark.eventLog.dir": sys.argv[1]})
 spark.sparkContext.setJobDescription("counting")
-spark.range(0, 100, 1, 2).groupBy("id").count().collect()
+spark.range(0, 100, 1, 2).selectExpr("id % 2 AS parity").groupBy("parity").count().collect()
 spark.stop()
 """
 

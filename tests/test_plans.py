@@ -32,7 +32,6 @@ JOBS = {
     parcels.parcel_status_transitions: parcels_sql.ENTRY_PREVIEWS,
     parcels.parcel_stale_states: parcels_sql.STALE_STATES,
     parcels.parcel_update_validation: parcels_sql.UPDATE_FAULTS,
-    parcels.parcel_history_flatten: parcels_sql.FLAT_ENTRIES,
     parcels.parcel_status_sorted_export: parcels_sql.SORTED_ENTRIES,
     parcels.parcel_status_sets: parcels_sql.STATUS_SETS,
     parcels.parcel_status_from_history: parcels_sql.FLAGS_FROM_HISTORY,
@@ -50,7 +49,6 @@ JOBS = {
     points.mpok_join_repair: points_sql.LOST_PAIRS,
     points.watermark_delay_profile: points_sql.DELAY_PROFILE,
     points.custom_aggregate_scalar: points_sql.ACTIVE_HOURS,
-    points.range_custom_aggregate: points_sql.ROW_NUMBER_SUMS,
     points.stream_mpok_parcel_join: points_sql.PAIRS_IN_TIME,
     points.stream_mpok_hourly_matches: points_sql.HOURLY_PAIRS,
     points.stream_idle_mpok_alerts: points_sql.IDLE_EVENTS,
@@ -58,7 +56,6 @@ JOBS = {
     points.stream_parcel_dedup: points_sql.DISTINCT_EVENTS_IN_TIME,
     points.stream_state_export: points_sql.POINT_TOTALS,
     tables.table_publish: tables_sql.EVENTS_WITH_DATE,
-    tables.table_evolve: tables_sql.EVENTS_WITH_ADDED_FLAG,
     tables.table_replace: tables_sql.DISTINCT_POINT_EVENTS,
     tables.table_incremental_load: tables_sql.LOADED_EVENTS_PER_DAY,
     messages.decode_delimited_readings: messages_sql.TYPED_READINGS,
@@ -79,7 +76,6 @@ JOBS = {
     messages.stream_customer_upsert: messages_sql.CURRENT_CUSTOMERS,
     messages.stream_topic_archive: messages_sql.ARCHIVE_VOLUME,
     eventlogs.eventlog_replay: eventlogs_sql.REPLAY_OUTCOMES,
-    eventlogs.eventlog_ordered_lines: eventlogs_sql.ORDERED_LINES,
     eventlogs.eventlog_malformed_lines: eventlogs_sql.MALFORMED_LINES,
     eventlogs.eventlog_unknown_events: eventlogs_sql.UNKNOWN_EVENTS,
     eventlogs.eventlog_unknown_properties: eventlogs_sql.UNKNOWN_PROPERTIES,
@@ -99,13 +95,11 @@ JOBS = {
     eventlogs.eventlog_plan_nodes: eventlogs_sql.PLAN_NODES,
     eventlogs.eventlog_operator_memory: eventlogs_sql.OPERATOR_MEMORY,
     eventlogs.eventlog_critical_path: eventlogs_sql.CRITICAL_PATHS,
-    eventlogs.stream_eventlog_tail: eventlogs_sql.LOG_PROGRESS,
 }
 SMALL_JOBS = {
     rehearsals.subscribed_messages: rehearsals_sql.READING_MESSAGES,
     rehearsals.point_events_per_trigger: rehearsals_sql.POINT_EVENTS_PER_TRIGGER,
     lookups.point_events_per_hour: lookups_sql.POINT_EVENTS_PER_HOUR,
-    lookups.updates_through_json: lookups_sql.ALL_UPDATES,
     lookups.first_state: lookups_sql.FIRST_STATE,
     lookups.states_by_name: lookups_sql.STORED_STATES,
     rehearsals.spending_changes: rehearsals_sql.SPENDING_CHANGES,
@@ -160,7 +154,6 @@ SMALL_JOBS = {
     lookups.summary_since_stored_state: lookups_sql.SUMMARY_SINCE_STORED_STATE,
     lookups.parcel_milestones: lookups_sql.PARCEL_MILESTONES,
     rehearsals.parcel_state_after_restart: parcels_sql.STATE_FROM_EMPTY,
-    lookups.log_file_sizes: lookups_sql.LOG_FILE_SIZES,
     lookups.log_files_in_order: lookups_sql.LOG_FILES_IN_ORDER,
     lookups.completed_stages: lookups_sql.COMPLETED_STAGES,
     lookups.unknown_properties_per_log: lookups_sql.UNKNOWN_PROPERTIES_PER_LOG,
