@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
+from operator import add, sub
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from eventfold.functions.columns import ColumnOrName, to_column
@@ -13,7 +15,9 @@ from eventfold.functions.columns import ColumnOrName, to_column
 FIRST_SECOND = -62_135_596_800
 LAST_SECOND = 253_402_300_799
 
-_MICROSECOND = timedelta(microseconds=1)
+MICROSECOND = timedelta(microseconds=1)
+
+_LONGEST_EXACT_STEP = timedelta(hours=23)
 _MINUTE_STAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}\z"
 
 
@@ -45,13 +49,13 @@ def format_minute(instant: ColumnOrName) -> Column:
 
 def period_of(instant: ColumnOrName, length: timedelta) -> Column:
     """The number of the period of a given length that holds an instant, counted from the epoch."""
-    micros, step = F.unix_micros(instant), F.lit(length // _MICROSECOND)
+    micros, step = F.unix_micros(instant), F.lit(length // MICROSECOND)
     return F.call_function("div", micros - F.pmod(micros, step), step)
 
 
 def period_start(instant: ColumnOrName, length: timedelta) -> Column:
     """An instant cut down to the start of its period."""
-    return F.timestamp_micros(period_of(instant, length) * (length // _MICROSECOND))
+    return F.timestamp_micros(period_of(instant, length) * (length // MICROSECOND))
 
 
 def utc_date(instant: ColumnOrName) -> Column:
@@ -63,15 +67,20 @@ def utc_hour(instant: ColumnOrName) -> Column:
 
 
 def shifted(instant: ColumnOrName, by: timedelta) -> Column:
-    """An instant moved by an exact duration, in a form that stream joins derive watermarks from.
+    """An instant moved by an exact duration."""
+    return F.timestamp_micros(F.unix_micros(instant) + by // MICROSECOND)
+
+
+def shifted_by_intervals(instant: ColumnOrName, by: timedelta) -> Column:
+    """Like `shifted`, in the form from which a join of streams can tell when to let go of a row.
 
-    `INTERVAL 24 HOURS` would follow the session's wall clock across a change to summer time. The
-    microseconds of a calendar interval do not.
+    The whole days of an interval follow the session's wall clock across a change to summer time,
+    so the duration is added in shorter steps.
     """
-    if not by:
-        return to_column(instant)
-    calendar_interval = getattr(SparkSession.active()._jvm, "org.apache.spark.unsafe.types.CalendarInterval")
-    return to_column(instant) + F.lit(calendar_interval(0, 0, by // _MICROSECOND))
+    whole_steps, rest = divmod(abs(by), _LONGEST_EXACT_STEP)
+    steps = [step for step in [*[_LONGEST_EXACT_STEP] * whole_steps, rest] if step]
+    intervals = (F.expr(f"INTERVAL {step // MICROSECOND} MICROSECONDS") for step in steps)
+    return reduce(sub if by < timedelta(0) else add, intervals, to_column(instant))
 
 
 def minutes_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventfold.functions.times import delay_text, period_of, shifted
+from eventfold.functions.times import delay_text, period_of, shifted, shifted_by_intervals
 from eventfold.operators.keyed import union_all
 from eventfold.operators.skew import Salting
 from eventfold.operators.slices import last_known, over_slices
@@ -73,7 +73,8 @@ def interval_join(
         raise ValueError(f"Unsupported interval join: {how!r}; 'left' needs two streams")
 
     left, right = _salted(*_told_apart(_matchable(left), _matchable(right)), salting)
-    earliest, latest = shifted(left.time, since), shifted(left.time, until)
+    shift = shifted_by_intervals if streaming else shifted
+    earliest, latest = shift(left.time, since), shift(left.time, until)
     conditions = [
         F.col(left.key) == F.col(right.key),
         F.col(SALT) == F.col("_right_salt"),

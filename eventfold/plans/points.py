@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventfold.operators.skew import Salting
 from eventfold.plans.workspace import backlog_options, work_table
-from eventfold.points import activity, lateness, matching
+from eventfold.points import activity, counting, lateness, matching
 from eventfold.points.matching import PARCEL_COLUMNS, POINT_COLUMNS
 from eventfold.session import shuffle_partitions
 from eventfold.sources.deliveries import replayed
@@ -57,7 +57,7 @@ def mpok_parcel_join_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def mpok_event_parcel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parcels seen within a day of each service-point event, events with none included."""
     points, parcels = _feeds(spark, data_dir)
-    return matching.parcels_per_event(points, parcels, salting=_busy_points(parcels))
+    return counting.parcels_per_event(points, parcels, salting=_busy_points(parcels))
 
 
 def mpok_parcel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

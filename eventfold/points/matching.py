@@ -12,9 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventfold.functions.columns import sum_or_zero
 from eventfold.operators.joins import Side, asof_join, interval_join
-from eventfold.operators.keyed import union_all
 from eventfold.operators.skew import Salting
 
 POINT_TIME = "mpok_origin_timestamp"
@@ -57,33 +55,6 @@ def match(
     return interval_join(*_sides(point_events, sightings(parcel_events), rules), rules.window, salting=salting, how=how)
 
 
-def parcels_per_event(
-    point_events: DataFrame, parcel_events: DataFrame, rules: MatchRules = MatchRules(), salting: Salting = Salting()
-) -> DataFrame:
-    """For each distinct event: its distinct matching `sightings` and `parcels`, and the earliest time.
-
-    Events without a match stay, with zeros. Pairs are reduced per parcel first, which spreads
-    the count of a busy event over many tasks.
-    """
-    events = point_events.select(*POINT_COLUMNS).distinct()
-    seen = sightings(parcel_events).select(*PARCEL_COLUMNS).distinct()
-    event_key = ["mpok_event_id", "aggregate_id", POINT_TIME]
-    per_parcel = (
-        match(events, seen, rules, salting)
-        .groupBy(*event_key, "parcel_id")
-        .agg(F.count("*").alias("sightings"), F.min(PARCEL_TIME).alias("first_seen"))
-    )
-    return (
-        union_all(per_parcel, events.withColumnRenamed("id", "mpok_event_id"))
-        .groupBy(*event_key)
-        .agg(
-            sum_or_zero("sightings").alias("sightings"),
-            F.count("sightings").alias("parcels"),
-            F.min("first_seen").alias("first_seen"),
-        )
-    )
-
-
 def attribute_sightings(point_events: DataFrame, parcel_events: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
     """Each distinct, timed sighting with its latest matching event, or nulls. The greater id wins a tie."""
     seen = sightings(parcel_events).select("id", "mpok_id", PARCEL_TIME).where(F.col(PARCEL_TIME).isNotNull())

@@ -6,23 +6,29 @@ zone nor on ANSI mode, and a setting that a job needs is put back once the job h
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Batches and triggers repeat their plans, so generated code is kept and shared between queries.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "eventfold", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without `master`, spark-submit's choice stands."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -47,9 +53,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def executor_heap_bytes(spark: SparkSession) -> int:
-    if is_local(spark):
-        return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
-    return spark.sparkContext._jsc.sc().executorMemory() * 1024 * 1024
+    setting = "spark.driver.memory" if is_local(spark) else "spark.executor.memory"
+    number, unit = re.fullmatch(r"([0-9]+)([kmgt]?)b?", spark.conf.get(setting, "1g").strip().lower()).groups()
+    return int(number) * 1024 ** (1 + "kmgt".index(unit or "m"))
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -67,7 +67,7 @@ def scan_log_folders(
     storage = Storage(spark, root)
     if not storage.exists(root):
         raise FileNotFoundError(f"No such folder: {root}")
-    with session_settings(spark, listing_settings(spark)):
+    with session_settings(spark, small_file_settings(spark)):
         text = spark.read.text(root, lineSep=line_end, pathGlobFilter=pattern, recursiveFileLookup=True)
     files = storage.strings(text._jdf.inputFiles())
     if not files:
@@ -86,7 +86,9 @@ def scan_log_folders(
         F.monotonically_increasing_id().alias("within"),
         F.make_valid_utf8("value").alias("line"),
     )
-    return LogScan(_numbered(store(blocks, copy_folder)), without_logs)
+    with session_settings(spark, small_file_settings(spark)):
+        copied = store(blocks, copy_folder)
+    return LogScan(_numbered(copied), without_logs)
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
@@ -123,14 +125,17 @@ def follow_log_folders(
     reader = spark.readStream.option("maxFileAge", KEEP_OLD_FILES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    with session_settings(spark, listing_settings(spark)):
+    with session_settings(spark, small_file_settings(spark)):
         text = reader.text(root, pathGlobFilter=pattern, recursiveFileLookup=True)
     return text.select(*_origin(Storage(spark, root).uri_path(root)), F.make_valid_utf8("value").alias("line"))
 
 
-def listing_settings(spark: SparkSession) -> dict[str, int]:
-    """List many small folders with a few tasks per core; Spark's default is one task per folder."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * spark.sparkContext.defaultParallelism}
+def small_file_settings(spark: SparkSession) -> dict[str, int]:
+    """Settings for very many small files. By default Spark lists one folder and reads 32 files per task."""
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": 256 * 1024,
+    }
 
 
 def _origin(base: str) -> list[Column]:

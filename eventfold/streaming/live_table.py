@@ -40,16 +40,23 @@ class LiveTable:
 
     def read(self, where: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The table after the last complete trigger. `where` may narrow it to some keys before the merge."""
-        base = self.snapshots.newest()
-        later = [version for version in self.changes.versions() if base is None or version > base]
-        bases = [] if base is None else [base]
-        rows = self.snapshots.read_many(bases).unionByName(self.changes.read_many(later))
+        rows, versions = self._stored()
         if where is not None:
             rows = where(rows)
-        return (self._merge(rows) if len(bases + later) > 1 else rows).select(*self.changes.schema.names)
+        return (self._merge(rows) if versions > 1 else rows).select(*self.changes.schema.names)
+
+    def unmerged(self) -> DataFrame:
+        """The rows that `read` would merge, for aggregates such as a maximum that need no merge."""
+        return self._stored()[0]
 
     def superseded(self) -> list[str]:
         """The folders that the newest snapshot has made unnecessary, for a retention job to expire."""
         base = self.snapshots.newest()
         folders = (self.changes, self.snapshots) if base is not None else ()
         return [folder.path_of(version) for folder in folders for version in folder.versions() if version < base]
+
+    def _stored(self) -> tuple[DataFrame, int]:
+        base = self.snapshots.newest()
+        later = [version for version in self.changes.versions() if base is None or version > base]
+        bases = [] if base is None else [base]
+        return self.snapshots.read_many(bases).unionByName(self.changes.read_many(later)), len(bases + later)

@@ -11,7 +11,7 @@ from eventfold.eventlog.events import is_kind, parse_lines
 from eventfold.eventlog.kinds import APP_END, JOB_END, JOB_START, TASK_END
 from eventfold.functions.columns import bitset_bit, bitset_word, ever
 from eventfold.session import session_settings
-from eventfold.sources.log_folders import listing_settings
+from eventfold.sources.log_folders import small_file_settings
 from eventfold.sources.versions import VersionedFolder
 from eventfold.streaming.job import Output, RunOptions, StreamJob, to_batches
 from eventfold.streaming.live_table import LiveTable, newest_wins
@@ -45,9 +45,12 @@ class LogProgress(StreamJob):
         )
         self.quarantine = VersionedFolder(spark, f"{folder}/quarantine", "log_dir string, file_name string, line string")
 
+    def settings(self) -> dict[str, object]:
+        return super().settings() | small_file_settings(self.spark)
+
     def drain(self, *streams: DataFrame) -> DataFrame:
         # A file stream lists folders with the session's current settings, not those it started with.
-        with session_settings(self.spark, listing_settings(self.spark)):
+        with session_settings(self.spark, small_file_settings(self.spark)):
             return super().drain(*streams)
 
     def outputs(self, lines: DataFrame) -> Mapping[str, Output]:

@@ -73,9 +73,9 @@ class OverdueParcels(StreamJob):
 
     def _take(self, entries: DataFrame, trigger: int) -> None:
         self.milestones.apply(milestones(entries, self.codes), trigger)
-        parcels = self.milestones.read()
-        clock = parcels.agg(F.max("last_time")).scalar()
-        overdue = parcels.where(F.col("delivered_at").isNull() & (shifted("handed_over_at", self.limit) < clock))
+        clock = self.milestones.unmerged().agg(F.max("last_time")).scalar()
+        waiting = self.milestones.read().where(F.col("delivered_at").isNull())
+        overdue = waiting.where(shifted("handed_over_at", self.limit) < clock)
         self.overdue.write(overdue.withColumn("waiting_minutes", minutes_between("handed_over_at", clock)), trigger)
 
 
