@@ -11,7 +11,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from eventfold.eventlog.replay import replay_folders
-from eventfold.operators.skew import Salting
+from eventfold.messages.customers import busy_customers
+from eventfold.operators.skew import Salting, with_row_index
 from eventfold.parcels.loading import load_entries
 from eventfold.parcels.store import ParcelStore
 from eventfold.plans import eventlogs, lookups, messages, parcels, points, rehearsals, tables
@@ -175,8 +176,8 @@ def _join_customers(spark: SparkSession, options: Namespace) -> None:
     """Append to a table each transaction paired with the messages that name its customer."""
     run_options, salting, sample = _run_options(options), Salting(), options.sample or options.files
     if sample:
-        transactions = on_topic(spark.read.schema(MESSAGE).parquet(sample), options.topics[1])
-        salting = Salting.measure(transactions, "msg_key", run_options.partitions(spark))
+        stored = spark.read.schema(MESSAGE).parquet(sample)
+        salting = busy_customers(*(on_topic(stored, topic) for topic in options.topics), run_options.partitions(spark))
     within = None if options.within_hours is None else timedelta(hours=options.within_hours)
     job = CustomerTransactions(_table(spark, options), options.folder, run_options, salting, within)
     _stream(job, options, *(_topic(spark, options, topic) for topic in options.topics))
@@ -185,13 +186,11 @@ def _join_customers(spark: SparkSession, options: Namespace) -> None:
 def _join_points(spark: SparkSession, options: Namespace) -> None:
     """Append to a table each service-point event paired with the parcels seen there within a day."""
     run_options = _run_options(options)
-    salting = busy_points(spark.read.schema(PARCEL_EVENT).parquet(options.parcel_events), run_options.partitions(spark))
-    _stream(
-        PointParcelJoin(_table(spark, options), options.folder, run_options, salting),
-        options,
-        stream_files(spark, options.point_events, POINT_EVENT),
-        stream_files(spark, options.parcel_events, PARCEL_EVENT),
-    )
+    feeds = [(options.point_events, POINT_EVENT), (options.parcel_events, PARCEL_EVENT)]
+    stored = (spark.read.schema(schema).parquet(path) for path, schema in feeds)
+    salting = busy_points(*stored, run_options.partitions(spark))
+    job = PointParcelJoin(_table(spark, options), options.folder, run_options, salting)
+    _stream(job, options, *(with_row_index(stream_files(spark, path, schema)) for path, schema in feeds))
 
 
 def _run_options(options: Namespace) -> RunOptions:

@@ -92,8 +92,8 @@ def _replay(lines: DataFrame, other_folders: DataFrame, output: str, known: Data
     lie: order is a comparison of positions, so no log is ever sorted or gathered in one task.
     """
     extents = store(_extents(lines), f"{output}/extents")
-    stops = broadcast_if_small(extents.where(F.col("stop").isNotNull()).select("log_dir", "stop"))
-    screened = screen_lines(lines, known, *ALL_KINDS).withColumn("position", log_position()).join(stops, "log_dir", "left")
+    early_stops = broadcast_if_small(extents.where(F.col("stop") < F.col("last")).select("log_dir", "stop"))
+    screened = screen_lines(lines.join(early_stops, "log_dir", "left"), known, *ALL_KINDS)
     stored = store(_sections(screened), f"{output}/lines", partition_by=["section"])
 
     result = Replay(
@@ -130,7 +130,8 @@ def _sections(screened: DataFrame) -> DataFrame:
 
     # Kinds that are known but have no schema here keep their text, as dropped lines do.
     return (
-        screened.withColumn("fault", fault)
+        screened.withColumn("position", log_position())
+        .withColumn("fault", fault)
         .withColumn("section", section.otherwise(_OTHER))
         .select(
             *_PLACE,

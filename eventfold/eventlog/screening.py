@@ -12,7 +12,9 @@ from eventfold.eventlog.events import is_kind, log_position, parse_lines
 from eventfold.eventlog.kinds import EventKind
 from eventfold.functions.columns import first_reason
 from eventfold.operators.decode import compute_once
+from eventfold.operators.keyed import latest_per_key
 from eventfold.operators.skew import broadcast_if_small
+from eventfold.sources.log_folders import file_order
 from eventfold.sources.versions import store
 
 MALFORMED, UNKNOWN_EVENT, UNKNOWN_PROPERTY = "malformed", "unknown_event", "unknown_property"
@@ -45,12 +47,14 @@ def screen_lines(lines: DataFrame, known: DataFrame | None, *kinds: EventKind) -
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Every malformed line. Only a log's very last line is `tolerated`: its writer may have been cut off."""
     ends = lines.groupBy("log_dir", "file_name").agg(F.max("line_no").alias("line_no"))
-    last = ends.groupBy("log_dir").agg(F.max(log_position()).alias("last"))
+    last = latest_per_key(ends, ["log_dir"], [file_order()]).withColumn("is_last", F.lit(True))
+    # Joining on the whole place of a line, not on its log, spreads a log full of junk over all tasks.
+    place = ["log_dir", "file_name", "line_no"]
     return (
         parse_lines(lines)
         .where(F.col("event_kind").isNull())
-        .join(last, "log_dir")
-        .select("log_dir", "file_name", "line_no", (log_position() == F.col("last")).alias("tolerated"), "line")
+        .join(last, place, "left")
+        .select(*place, F.col("is_last").isNotNull().alias("tolerated"), "line")
     )
 
 

@@ -128,15 +128,25 @@ def spend_totals(customer_messages: DataFrame, transaction_messages: DataFrame)
     )
 
 
-def names_at_time(customer_messages: DataFrame, transaction_messages: DataFrame) -> DataFrame:
+def busy_customers(
+    customer_messages: DataFrame, transaction_messages: DataFrame, partitions: int | None = None
+) -> Salting:
+    """How to split the customers that hold much of two stored topics."""
+    return Salting.measure(customer_messages.select("msg_key"), transaction_messages.select("msg_key"), partitions)
+
+
+def names_at_time(
+    customer_messages: DataFrame, transaction_messages: DataFrame, salting: Salting = Salting()
+) -> DataFrame:
     """Every transaction with the name that its customer had when the broker took it, and since when."""
     named = asof_join(
-        Side(transaction_messages.select("msg_key", "msg_value", *MESSAGE_ORDER), "msg_key", "broker_ts"),
+        Side(with_total(transaction_messages).select("msg_key", "total", *MESSAGE_ORDER), "msg_key", "broker_ts"),
         Side(customer_messages.select("msg_key", "msg_value", *MESSAGE_ORDER), "msg_key", "broker_ts", "customer_"),
         tie_break=["partition_no", "msg_offset"],
+        salting=salting.swapped(),
     )
-    name = F.col("customer_msg_value")
-    return with_total(named).select(
+    name = F.col("msg_value")
+    return named.select(
         "partition_no",
         "msg_offset",
         as_text("msg_key").alias("customer_key"),

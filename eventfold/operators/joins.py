@@ -6,12 +6,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventfold.functions.times import delay_text, period_of, shifted, shifted_by_intervals
 from eventfold.operators.keyed import union_all
-from eventfold.operators.skew import Salting
+from eventfold.operators.skew import ROW_INDEX, Salting
 from eventfold.operators.slices import last_known, over_slices
 
 SALT = "_salt"
@@ -39,11 +39,11 @@ class Side:
 
 
 def keyed_join(left: Side, right: Side, salting: Salting = Salting()) -> DataFrame:
-    """All pairs with equal keys. `salting` splits the right side's hot keys.
+    """All pairs with equal keys. `salting` splits hot keys.
 
     Between two streams nothing bounds this join: every row stays in the state for good.
     """
-    left, right = _salted(*_told_apart(left, right), salting)
+    left, right = _told_apart(*_salted(left, right, salting))
     equal = [F.col(left.key) == F.col(right.key), F.col(SALT) == F.col("_right_salt")]
     return left.rows.join(right.rows, equal).drop(SALT, "_right_salt")
 
@@ -58,7 +58,7 @@ def interval_join(
 ) -> DataFrame:
     """All pairs with equal keys whose right time is `since` to `until` after the left time.
 
-    Both bounds are inclusive and nulls match nothing. `salting` splits the right side's hot keys.
+    Both bounds are inclusive and nulls match nothing. `salting` splits hot keys.
 
     Stored rows are also keyed by time bucket, so a row is compared only with its neighbours in
     time. Streams need no buckets: the watermark drops late rows and lets go of old ones.
@@ -72,7 +72,7 @@ def interval_join(
     if how != "inner" and not (how == "left" and streaming):
         raise ValueError(f"Unsupported interval join: {how!r}; 'left' needs two streams")
 
-    left, right = _salted(*_told_apart(_matchable(left), _matchable(right)), salting)
+    left, right = _told_apart(*_salted(_matchable(left), _matchable(right), salting))
     shift = shifted_by_intervals if streaming else shifted
     earliest, latest = shift(left.time, since), shift(left.time, until)
     conditions = [
@@ -97,15 +97,17 @@ def asof_join(
     right: Side,
     tie_break: Sequence[str] = (),
     within: timedelta | None = None,
-    slice_length: timedelta = timedelta(hours=12),
+    salting: Salting = Salting(),
+    slice_length: timedelta = timedelta(minutes=10),
 ) -> DataFrame:
     """Every left row, with the latest right row of its key at or before its time.
 
     Among right rows of one instant the greatest by `tie_break` wins. The right columns are null
     if there is no such row or it is more than `within` old. The right key is left out.
 
-    No pairs are formed. Both sides shrink to one row per key and instant, the right rows are
-    carried forward along each key's timeline slice by slice, and the answers are joined back.
+    No pairs are formed: both sides are sorted into one timeline per key, along which the right
+    rows are carried forward. A key that is hot on the left gets several timelines that share its
+    left rows; one that is hot on the right has its timeline cut into slices of time.
     """
     left, renamed = _told_apart(left, _matchable(right))
     new_name = dict(zip(right.rows.columns, renamed.rows.columns))
@@ -113,25 +115,35 @@ def asof_join(
     values = [name for name in renamed.rows.columns if name != renamed.key]
     ordered_values = F.struct(*leading, *(name for name in values if name not in leading))
 
-    def instants(side: Side) -> list[Column]:
-        return [F.col(side.key).alias("_key"), F.col(side.time).alias("_time")]
-
-    known = renamed.rows.groupBy(*instants(renamed)).agg(F.max(ordered_values).alias("_row"))
-    asked = _matchable(left).rows.select(*instants(left)).distinct()
-    timeline = union_all(known.withColumn("_asks", F.lit(False)), asked.withColumn("_asks", F.lit(True)))
-    answers = over_slices(
-        timeline, ["_key"], period_of("_time", slice_length), ["_time", "_asks"], _match=last_known("_row")
-    ).where(F.col("_asks") & F.col("_match").isNotNull())
-    if within is not None:
-        answers = answers.where(F.col("_time") <= shifted(F.col("_match")[renamed.time], within))
-    same_instant = [F.col(left.key) == F.col("_key"), F.col(left.time) == F.col("_time")]
-    return left.rows.join(answers.select("_key", "_time", "_match"), same_instant, "left").select(
-        *left.rows.columns, *(F.col("_match")[name].alias(name) for name in values)
+    shared = Salting(left={key: parts for key, parts in salting.left.items() if key not in salting.right})
+    known = renamed.rows.groupBy(F.col(renamed.key).alias(left.key), F.col(renamed.time).alias(left.time)).agg(
+        F.max(ordered_values).alias("_row")
+    )
+    # Left rows that can match nothing may go to any task.
+    salt = F.when(_can_match(left), shared.left_salts(left.rows, left.key)).otherwise(F.xxhash64(*left.rows.columns))
+    timeline = union_all(
+        left.rows.select("*", salt.alias(SALT)), known.withColumn(SALT, shared.right_salts(known, left.key))
     )
+    keys, order, carried = [left.key, SALT], [left.time, F.col("_row").isNull()], last_known("_row")
+    if salting.right:
+        slice_by = F.when(salting.right_parts(left.key) > 1, period_of(left.time, slice_length))
+        timeline = over_slices(timeline, keys, slice_by, order, _match=carried)
+    else:
+        timeline = timeline.withColumn("_match", carried.local(Window.partitionBy(*keys).orderBy(*order)))
+
+    match = F.col("_match")
+    if within is not None:
+        match = F.when(F.col(left.time) <= shifted(match[renamed.time], within), match)
+    matched = (match[name].alias(name) for name in values)
+    return timeline.where(F.col("_row").isNull()).select(*left.rows.columns, *matched).drop(ROW_INDEX)
+
+
+def _can_match(side: Side) -> Column:
+    return F.col(side.key).isNotNull() & F.col(side.time).isNotNull()
 
 
 def _matchable(side: Side) -> Side:
-    return replace(side, rows=side.rows.where(F.col(side.key).isNotNull() & F.col(side.time).isNotNull()))
+    return replace(side, rows=side.rows.where(_can_match(side)))
 
 
 def _told_apart(left: Side, right: Side) -> tuple[Side, Side]:
@@ -152,7 +164,6 @@ def _told_apart(left: Side, right: Side) -> tuple[Side, Side]:
 
 
 def _salted(left: Side, right: Side, salting: Salting) -> tuple[Side, Side]:
-    return (
-        replace(left, rows=left.rows.withColumn(SALT, salting.replicate(left.key))),
-        replace(right, rows=right.rows.withColumn("_right_salt", salting.scatter(right.key, right.rows.columns))),
-    )
+    left_rows = left.rows.withColumn(SALT, salting.left_salts(left.rows, left.key))
+    right_rows = right.rows.withColumn("_right_salt", salting.right_salts(right.rows, right.key))
+    return replace(left, rows=left_rows.drop(ROW_INDEX)), replace(right, rows=right_rows.drop(ROW_INDEX))

@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventfold.functions.columns import ColumnOrName, to_column
+from eventfold.session import shuffle_partitions
+
+ROW_INDEX = "_row_index"
 
 _SKETCH_SHARDS = 16
 _MAX_SKETCH_SIZE = 1_000_000
@@ -42,50 +45,89 @@ def frequent_keys(rows: DataFrame, groups: Sequence[str], key: str, share: float
 
 @dataclass(frozen=True)
 class Salting:
-    """Into how many parts each hot key is split for a join. Other keys stay whole.
+    """Into how many parts the hot keys of each side of a join are split. Other keys stay whole.
 
-    The large side gives each row one salt with `scatter`; the other side repeats a row for all
-    salts of its key with `replicate`. Any salting gives the same join result.
+    A key's parts form a grid. A row takes one place along its own side and is repeated along the
+    other, so each pair meets in exactly one cell and any salting gives the same join result.
+    Keys are known by a fingerprint, whatever their type.
     """
 
-    parts: Mapping[int, int] = field(default_factory=dict)
+    left: Mapping[int, int] = field(default_factory=dict)
+    right: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
-    def measure(cls, rows: DataFrame, key: str, partitions: int) -> Salting:
-        """Split the keys of stored `rows` so that none fills over half of an average partition.
+    def measure(cls, left_keys: DataFrame, right_keys: DataFrame, partitions: int | None = None) -> Salting:
+        """Split keys so that none fills over half of an average partition, given a column of each side's.
 
-        At most about twice as many keys as there are partitions can be that large.
+        `partitions` is the session's by default. At most about twice as many keys can be that large.
         """
-        share = 1 / (2 * partitions)
-        hot = frequent_keys(rows.select(_fingerprint(key).alias("key")), [], "key", share).collect()
+        share = 1 / (2 * (partitions or shuffle_partitions(left_keys.sparkSession)))
+        # A fingerprint is even, which leaves its lowest bit to tell the sides apart.
+        left, right = (
+            keys.toDF("key").select((_fingerprint("key") + side).alias("key"))
+            for side, keys in enumerate([left_keys, right_keys])
+        )
+        hot = frequent_keys(left.union(right), [], "key", share).collect()
         needed = {row.key: 2 * row.estimated_rows / (share * row.total_rows) for row in hot}
-        return cls({key: 2 ** math.ceil(math.log2(parts)) for key, parts in needed.items()})
+        # The two sides of a grid multiply, so a key that is hot on both needs fewer parts on each.
+        needed = {key: math.sqrt(parts) if key ^ 1 in needed else parts for key, parts in needed.items()}
+        parts = {key: 2 ** math.ceil(math.log2(count)) for key, count in needed.items()}
+        return cls(*({key - side: count for key, count in parts.items() if key & 1 == side} for side in (0, 1)))
 
     @classmethod
     def from_json(cls, text: str) -> Salting:
-        return cls({int(key): parts for key, parts in json.loads(text).items()})
+        return cls(*({int(key): parts for key, parts in side.items()} for side in json.loads(text)))
 
     def to_json(self) -> str:
-        return json.dumps(dict(self.parts))
+        return json.dumps([dict(self.left), dict(self.right)])
+
+    def swapped(self) -> Salting:
+        """The salting for the same join with its sides exchanged."""
+        return Salting(self.right, self.left)
+
+    def left_parts(self, key: ColumnOrName) -> Column:
+        return _parts_of(key, self.left)
+
+    def right_parts(self, key: ColumnOrName) -> Column:
+        return _parts_of(key, self.right)
+
+    def left_salts(self, rows: DataFrame, key: str) -> Column:
+        """The cells of a left row, which is repeated once for each. They follow each other."""
+        width = self.right_parts(key)
+        first = _place(rows, self.left_parts(key)) * width if self.left else F.lit(0)
+        return F.explode(F.sequence(first, first + width - 1)) if self.right else first
+
+    def right_salts(self, rows: DataFrame, key: str) -> Column:
+        """The cells of a right row, which is repeated once for each."""
+        width = self.right_parts(key)
+        first = _place(rows, width) if self.right else F.lit(0)
+        return F.explode(F.sequence(first, self.left_parts(key) * width - 1, width)) if self.left else first
+
+
+def with_row_index(from_files: DataFrame) -> DataFrame:
+    """Mark rows that come straight from Parquet files, so that a salted join can spread copies of one row.
+
+    The join drops the mark. Without it, equal rows share a salt.
+    """
+    return from_files.withColumn(ROW_INDEX, F.col("_metadata.row_index"))
+
 
-    def parts_of(self, key: ColumnOrName) -> Column:
-        parts = F.lit(1)
-        for count in set(self.parts.values()):
-            keys = [fingerprint for fingerprint, its_count in self.parts.items() if its_count == count]
-            parts = F.when(_fingerprint(key).isin(keys), count).otherwise(parts)
-        return parts
+def _place(rows: DataFrame, parts: Column) -> Column:
+    # The place follows from the row's content, so a retried task finds the same one.
+    return F.when(parts > 1, F.pmod(F.xxhash64(*rows.columns), parts).cast("int")).otherwise(0)
 
-    def scatter(self, key: ColumnOrName, row_identity: Sequence[ColumnOrName]) -> Column:
-        """A row's salt. It follows from the row's content, so a retried task finds the same one."""
-        return F.pmod(F.xxhash64(*row_identity), self.parts_of(key)).cast("int")
 
-    def replicate(self, key: ColumnOrName) -> Column:
-        return F.explode(F.sequence(F.lit(0), self.parts_of(key) - 1))
+def _parts_of(key: ColumnOrName, parts: Mapping[int, int]) -> Column:
+    found = F.lit(1)
+    for count in sorted(set(parts.values())):
+        keys = [fingerprint for fingerprint, its_count in parts.items() if its_count == count]
+        found = F.when(_fingerprint(key).isin(keys), count).otherwise(found)
+    return found
 
 
 def _fingerprint(key: ColumnOrName) -> Column:
     key = to_column(key)
-    return F.when(key.isNotNull(), F.xxhash64(key.cast("string")))
+    return F.when(key.isNotNull(), F.xxhash64(key.cast("string")).bitwiseAND(-2))
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = 200_000) -> DataFrame:

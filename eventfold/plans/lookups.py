@@ -22,7 +22,6 @@ from eventfold.parcels.entries import StatusCodes, dated_entries, last_entry
 from eventfold.plans.workspace import stored_topic, work_table
 from eventfold.points import lateness, matching
 from eventfold.points.matching import PARCEL_COLUMNS, PARCEL_TIME, POINT_COLUMNS, POINT_TIME, MatchRules
-from eventfold.session import shuffle_partitions
 from eventfold.sources.log_folders import file_order
 from eventfold.sources.schemas import PARCEL_STATE
 from eventfold.sources.tables import dry_run, empty_table, read_table
@@ -201,13 +200,13 @@ def timed_rows_of_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sightings from an hour to a second before an event of their point: pairs that a wrong clock may have cost."""
-    parcels = read_table(spark, data_dir, "parcel_events")
+    points, parcels = read_table(spark, data_dir, "mpok_events"), read_table(spark, data_dir, "parcel_events")
     return interval_join(
-        Side(read_table(spark, data_dir, "mpok_events").select(*POINT_COLUMNS), "aggregate_id", POINT_TIME, "mpok_event_"),
+        Side(points.select(*POINT_COLUMNS), "aggregate_id", POINT_TIME, "mpok_event_"),
         Side(matching.sightings(parcels).select(*PARCEL_COLUMNS), "mpok_id", PARCEL_TIME, "parcel_"),
         since=-_HOUR,
         until=-timedelta(seconds=1),
-        salting=matching.busy_points(parcels, shuffle_partitions(spark)),
+        salting=matching.busy_points(points, parcels),
     )
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from eventfold.functions.text import as_text
 from eventfold.functions.times import period_of
 from eventfold.messages import audit, customers, readings
-from eventfold.operators.skew import Salting
 from eventfold.plans.workspace import backlog_options, follow_topics, stored_topic, subscribe, work_table
 from eventfold.sources.deliveries import Deliveries, replayed
 from eventfold.sources.files import scratch_folder, work_folder
@@ -24,9 +23,13 @@ from eventfold.streaming.readings import JsonRunningLists, ReadingSessions, Read
 MESSAGE_TABLES = ("reading_messages", "customer_messages", "transaction_messages")
 
 
+def _customer_topics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return stored_topic(spark, data_dir, "customers"), stored_topic(spark, data_dir, "transactions")
+
+
 def _pairing_job(spark: SparkSession, data_dir: str, within: timedelta | None = None) -> CustomerTransactions:
     options = backlog_options(spark, data_dir, "customer_messages", "transaction_messages")
-    salting = Salting.measure(stored_topic(spark, data_dir, "transactions"), "msg_key", options.partitions(spark))
+    salting = customers.busy_customers(*_customer_topics(spark, data_dir), options.partitions(spark))
     table = work_table(spark, "customer_transactions")
     return CustomerTransactions(table, work_folder(spark, "customer-transactions"), options, salting, within)
 
@@ -53,12 +56,13 @@ def custom_aggregate_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_spend_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's transactions under their current name, removed and unknown ones included."""
-    return customers.spend_totals(stored_topic(spark, data_dir, "customers"), stored_topic(spark, data_dir, "transactions"))
+    return customers.spend_totals(*_customer_topics(spark, data_dir))
 
 
 def transaction_name_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with the name that its customer had at the time."""
-    return customers.names_at_time(stored_topic(spark, data_dir, "customers"), stored_topic(spark, data_dir, "transactions"))
+    topics = _customer_topics(spark, data_dir)
+    return customers.names_at_time(*topics, customers.busy_customers(*topics))
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:

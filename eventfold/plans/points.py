@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventfold.operators.skew import Salting
+from eventfold.operators.skew import Salting, with_row_index
 from eventfold.plans.workspace import backlog_options, work_table
 from eventfold.points import activity, counting, lateness, matching
-from eventfold.points.matching import PARCEL_COLUMNS, POINT_COLUMNS
-from eventfold.session import shuffle_partitions
+from eventfold.points.matching import busy_points
 from eventfold.sources.deliveries import replayed
 from eventfold.sources.files import work_folder
 from eventfold.sources.schemas import PARCEL_EVENT
@@ -26,49 +27,50 @@ from eventfold.streaming.points import (
     PointTotals,
 )
 
+_MakeJoin = Callable[[str, RunOptions, Salting], StreamJob]
+
 
 def _feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "mpok_events"), read_table(spark, data_dir, "parcel_events")
 
 
-def _busy_points(parcel_events: DataFrame) -> Salting:
-    return matching.busy_points(parcel_events, shuffle_partitions(parcel_events.sparkSession))
-
-
-def _drain_both(job: StreamJob, data_dir: str) -> DataFrame:
-    points, parcels = _feeds(job.spark, data_dir)
-    with replayed({"points": points, "parcels": parcels}) as deliveries:
-        return job.drain(deliveries.stream("points"), deliveries.stream("parcels"))
+@contextmanager
+def _streams(spark: SparkSession, data_dir: str) -> Iterator[list[DataFrame]]:
+    feeds = dict(zip(["points", "parcels"], _feeds(spark, data_dir)))
+    with replayed(feeds) as deliveries:
+        yield [deliveries.stream(name) for name in feeds]
 
 
-def _drain_join(spark: SparkSession, data_dir: str, make_job: Callable[[str, RunOptions, Salting], StreamJob]) -> DataFrame:
+def _drain_join(spark: SparkSession, data_dir: str, make_job: _MakeJoin) -> DataFrame:
     options = backlog_options(spark, data_dir, "mpok_events", "parcel_events")
-    salting = matching.busy_points(read_table(spark, data_dir, "parcel_events"), options.partitions(spark))
-    return _drain_both(make_job(work_folder(spark, "point-join"), options, salting), data_dir)
+    salting = busy_points(*_feeds(spark, data_dir), options.partitions(spark))
+    with _streams(spark, data_dir) as streams:
+        return make_job(work_folder(spark, "point-join"), options, salting).drain(*map(with_row_index, streams))
 
 
 def mpok_parcel_join_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every pair of a service-point event and a parcel seen there within a day, over all history."""
-    points, parcels = _feeds(spark, data_dir)
-    pairs = matching.match(points.select(*POINT_COLUMNS), parcels.select(*PARCEL_COLUMNS), salting=_busy_points(parcels))
+    feeds = _feeds(spark, data_dir)
+    pairs = matching.match_events(*map(with_row_index, feeds), salting=busy_points(*feeds))
     return store(pairs, work_folder(spark, "point-pairs"))
 
 
 def mpok_event_parcel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parcels seen within a day of each service-point event, events with none included."""
     points, parcels = _feeds(spark, data_dir)
-    return counting.parcels_per_event(points, parcels, salting=_busy_points(parcels))
+    return counting.parcels_per_event(points, parcels, salting=busy_points(points, parcels))
 
 
 def mpok_parcel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute each sighting to the latest event of its service point in the day before."""
-    return matching.attribute_sightings(*_feeds(spark, data_dir))
+    points, parcels = _feeds(spark, data_dir)
+    return matching.attribute_sightings(points, parcels, salting=busy_points(points, parcels))
 
 
 def mpok_join_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the pairs that the streaming join loses to late rows, to complete its table."""
     points, parcels = _feeds(spark, data_dir)
-    return lateness.repair(points, parcels, work_folder(spark, "point-repair"), salting=_busy_points(parcels))
+    return lateness.repair(points, parcels, work_folder(spark, "point-repair"), salting=busy_points(points, parcels))
 
 
 def watermark_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,24 +91,24 @@ def approx_parcels_per_mpok(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_mpok_parcel_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the two streams within a day into a named table, dropping late rows."""
-    table = work_table(spark, "point_parcel_pairs")
-    return _drain_join(spark, data_dir, lambda *settings: PointParcelJoin(table, *settings))
+    return _drain_join(spark, data_dir, partial(PointParcelJoin, work_table(spark, "point_parcel_pairs")))
 
 
 def stream_mpok_hourly_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the two streams and keep the number of pairs per service point and hour."""
-    return _drain_join(spark, data_dir, lambda *settings: HourlyMatches(spark, *settings))
+    return _drain_join(spark, data_dir, partial(HourlyMatches, spark))
 
 
 def stream_idle_mpok_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on each service-point event whose day has closed without a parcel."""
-    return _drain_join(spark, data_dir, lambda *settings: IdlePointAlerts(spark, *settings))
+    return _drain_join(spark, data_dir, partial(IdlePointAlerts, spark))
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streaming join's watermark at each batch, and the rows that it drops."""
     options = backlog_options(spark, data_dir, "mpok_events", "parcel_events")
-    return _drain_both(LateRows(spark, work_folder(spark, "late-rows"), options), data_dir)
+    with _streams(spark, data_dir) as streams:
+        return LateRows(spark, work_folder(spark, "late-rows"), options).drain(*streams)
 
 
 def stream_parcel_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventfold.functions.times import delay_text
-from eventfold.messages.customers import pair_with_customers, spending_per_customer
-from eventfold.operators.skew import Salting
+from eventfold.messages.customers import busy_customers, pair_with_customers, spending_per_customer
 from eventfold.plans.workspace import backlog_options, follow_topics, stored_topic, subscribe, work_table
 from eventfold.points.matching import PARCEL_TIME, POINT_TIME, MatchRules, busy_points, sightings
 from eventfold.sources.deliveries import Deliveries, replayed
@@ -103,7 +102,8 @@ def appended_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
 def pairs_of_a_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streaming interval join when all rows come in one trigger, so that none is late."""
     options = backlog_options(spark, data_dir, "mpok_events", "parcel_events")
-    salting = busy_points(read_table(spark, data_dir, "parcel_events"), options.partitions(spark))
+    feeds = (read_table(spark, data_dir, table) for table in ("mpok_events", "parcel_events"))
+    salting = busy_points(*feeds, options.partitions(spark))
     job = PointParcelJoin(work_table(spark, "pairs"), work_folder(spark, "point-join"), options, salting)
     return job.drain(stream_files(spark, table_path(data_dir, "mpok_events"), POINT_EVENT), _parcel_stream(spark, data_dir))
 
@@ -113,7 +113,7 @@ def customer_pairs_across_batches(spark: SparkSession, data_dir: str) -> DataFra
     topics = {topic: stored_topic(spark, data_dir, topic) for topic in ("customers", "transactions")}
     options = backlog_options(spark, data_dir, "customer_messages", "transaction_messages")
     job = TableAppender(work_table(spark, "pairs"), work_folder(spark, "customer-join"), options)
-    salting = job.pinned(Salting.measure(topics["transactions"], "msg_key", options.partitions(spark)))
+    salting = job.pinned(busy_customers(*topics.values(), options.partitions(spark)))
     with replayed(topics) as deliveries:
         return job.drain(pair_with_customers(*map(deliveries.stream, topics), salting))
 

@@ -6,6 +6,7 @@ event, both ends included.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventfold.operators.joins import Side, asof_join, interval_join
-from eventfold.operators.skew import Salting
+from eventfold.operators.skew import ROW_INDEX, Salting
 
 POINT_TIME = "mpok_origin_timestamp"
 PARCEL_TIME = "parcel_origin_timestamp"
@@ -35,9 +36,9 @@ def sightings(parcel_events: DataFrame) -> DataFrame:
     return parcel_events.where(F.col("was_in_mpok") & F.col("mpok_id").isNotNull())
 
 
-def busy_points(parcel_events: DataFrame, partitions: int) -> Salting:
-    """How to split the service points that hold much of the stored `parcel_events`."""
-    return Salting.measure(sightings(parcel_events), "mpok_id", partitions)
+def busy_points(point_events: DataFrame, parcel_events: DataFrame, partitions: int | None = None) -> Salting:
+    """How to split the service points that hold much of two stored feeds."""
+    return Salting.measure(point_events.select("aggregate_id"), sightings(parcel_events).select("mpok_id"), partitions)
 
 
 def match(
@@ -55,11 +56,28 @@ def match(
     return interval_join(*_sides(point_events, sightings(parcel_events), rules), rules.window, salting=salting, how=how)
 
 
-def attribute_sightings(point_events: DataFrame, parcel_events: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
+def match_events(
+    point_events: DataFrame,
+    parcel_events: DataFrame,
+    rules: MatchRules = MatchRules(),
+    salting: Salting = Salting(),
+    how: str = "inner",
+) -> DataFrame:
+    """Like `match`, but with the events' own columns only."""
+
+    def own(events: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return events.select(*columns, *({ROW_INDEX} & set(events.columns)))
+
+    return match(own(point_events, POINT_COLUMNS), own(parcel_events, PARCEL_COLUMNS), rules, salting, how)
+
+
+def attribute_sightings(
+    point_events: DataFrame, parcel_events: DataFrame, rules: MatchRules = MatchRules(), salting: Salting = Salting()
+) -> DataFrame:
     """Each distinct, timed sighting with its latest matching event, or nulls. The greater id wins a tie."""
     seen = sightings(parcel_events).select("id", "mpok_id", PARCEL_TIME).where(F.col(PARCEL_TIME).isNotNull())
     points, parcels = _sides(point_events.select(*POINT_COLUMNS), seen.distinct(), rules)
-    return asof_join(parcels, points, tie_break=["id"], within=rules.window).select(
+    return asof_join(parcels, points, tie_break=["id"], within=rules.window, salting=salting.swapped()).select(
         "parcel_id", "mpok_id", PARCEL_TIME, "mpok_event_id", POINT_TIME
     )
 

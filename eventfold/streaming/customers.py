@@ -24,7 +24,7 @@ class CustomerTransactions(StreamJob):
     """Append to a table each pair of a payment and a message that names its customer.
 
     Takes the customer stream and the transaction stream. Messages that cannot pair are
-    quarantined. `salting` splits customers with very many transactions.
+    quarantined. `salting` splits customers that hold much of either topic.
 
     By default messages pair however far apart they are, and the state grows for good. With
     `within`, a payment must follow the customer message by at most that long, and messages are

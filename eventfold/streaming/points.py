@@ -2,7 +2,7 @@
 
 The joins take the service-point stream first and the parcel stream second. Their watermark is the
 earlier of the two streams'; rows at or before it are dropped, and buffered rows are let go once
-they can no longer match. `salting` splits the service points that see very many parcels.
+they can no longer match. `salting` splits the service points that hold much of either stream.
 """
 
 from __future__ import annotations
@@ -18,15 +18,7 @@ from eventfold.functions.times import delay_text, period_start
 from eventfold.operators.joins import SALT
 from eventfold.operators.skew import Salting
 from eventfold.points.lateness import both_feeds, join_watermark
-from eventfold.points.matching import (
-    PARCEL_COLUMNS,
-    PARCEL_TIME,
-    POINT_COLUMNS,
-    POINT_TIME,
-    MatchRules,
-    match,
-    sightings,
-)
+from eventfold.points.matching import PARCEL_COLUMNS, PARCEL_TIME, POINT_TIME, MatchRules, match_events, sightings
 from eventfold.sources.catalog import Table
 from eventfold.sources.schemas import PARCEL_EVENT
 from eventfold.sources.versions import VersionedFolder
@@ -47,8 +39,7 @@ class _MatchingJob(StreamJob):
         self.salting, self.rules = self.pinned(salting), rules
 
     def _pairs(self, point_events: DataFrame, parcel_events: DataFrame, how: str = "inner") -> DataFrame:
-        points, parcels = point_events.select(*POINT_COLUMNS), parcel_events.select(*PARCEL_COLUMNS)
-        return match(points, parcels, self.rules, self.salting, how)
+        return match_events(point_events, parcel_events, self.rules, self.salting, how)
 
 
 class PointParcelJoin(_MatchingJob):
@@ -125,10 +116,10 @@ class IdlePointAlerts(_MatchingJob):
         # An event of a split service point was joined once per salt. All of its copies expire in
         # the same trigger, and it was idle only if none of them found a parcel.
         event = self.alerts.schema.names
-        parts = self.salting.parts_of("aggregate_id")
+        parts = self.salting.right_parts("aggregate_id")
         idle = (
             unmatched.groupBy(*event)
-            .agg(F.count_if(F.col(SALT) == 0).alias("repeats"), F.count("*").alias("copies"))
+            .agg(F.count_if(F.col(SALT) % parts == 0).alias("repeats"), F.count("*").alias("copies"))
             .where((F.col("repeats") > 0) & (F.col("copies") == F.col("repeats") * parts))
         )
         self.alerts.write(idle.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats"))), trigger)

@@ -14,7 +14,7 @@ from eventfold.operators.joins import Side, asof_join, interval_join, keyed_join
 from eventfold.operators.keyed import latest_per_key, upsert
 from eventfold.operators.quantiles import exact_quantiles
 from eventfold.operators.sessions import Sessions
-from eventfold.operators.skew import Salting, broadcast_if_small
+from eventfold.operators.skew import Salting, broadcast_if_small, with_row_index
 from eventfold.operators.slices import following, group_sum, last_known, over_slices, previous, row_number, running_sum
 from tests.rows import at, frame, in_order, rows_of, sorted_rows
 
@@ -91,6 +91,13 @@ def _sides(spark, left_rows, right_rows) -> tuple[Side, Side]:
     return Side(frame(spark, schema, left_rows), "k", "t", "left_"), Side(frame(spark, schema, right_rows), "k", "t", "right_")
 
 
+def _saltings(left: Side, right: Side) -> list[Salting]:
+    """No salting, and one that splits every key on the left, on the right, and on both sides."""
+    both = Salting.measure(left.rows.select("k"), right.rows.select("k"), partitions=128)
+    assert both.left.keys() == both.right.keys() and len(both.left) == 3
+    return [Salting(), Salting(left=both.left), Salting(right=both.right), both]
+
+
 @pytest.mark.parametrize("since, until", [(0, 24), (-6, 6), (0, 0), (-30, -12)])
 def test_interval_join_against_brute_force(spark, since, until):
     since, until = timedelta(hours=since), timedelta(hours=until)
@@ -100,7 +107,7 @@ def test_interval_join_against_brute_force(spark, since, until):
         a + b for a in left_rows for b in right_rows if None not in a + b and a[1] == b[1] and since <= b[2] - a[2] <= until
     )
     assert expected
-    for salting in (Salting(), Salting.measure(right.rows, "k", partitions=4)):
+    for salting in _saltings(left, right):
         pairs = interval_join(left, right, until, since, salting)
         assert pairs.columns == ["left_id", "left_k", "left_t", "right_id", "right_k", "right_t"]
         assert sorted_rows(pairs) == expected
@@ -124,16 +131,24 @@ def test_asof_join_against_brute_force(spark, within):
         earlier = [(t, n) for n, k, t in right_rows if None not in (k, t, time) and k == key and t <= time]
         return max((row for row in earlier if within is None or time - row[0] <= within), default=(None, None))[::-1]
 
-    joined = asof_join(*_sides(spark, left_rows, right_rows), tie_break=["id"], within=within, slice_length=timedelta(hours=4))
-    assert sorted_rows(joined) == in_order(row + match(*row[1:]) for row in left_rows)
-
-
-def test_salting_evens_out_a_key_with_a_third_of_the_rows(spark):
-    rows = spark.range(30_000).withColumn("k", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
-    salting = Salting.measure(rows, "k", partitions=16)
-    assert len(salting.parts) == 1
+    sides = _sides(spark, left_rows, right_rows)
+    for salting in _saltings(*sides):
+        joined = asof_join(*sides, ["id"], within, salting, slice_length=timedelta(hours=4))
+        assert sorted_rows(joined) == in_order(row + match(*row[1:]) for row in left_rows)
+
+
+@pytest.mark.parametrize("copies", [False, True], ids=["different rows", "copies of one row"])
+@pytest.mark.parametrize("hot_side", ["left", "right"])
+def test_salting_evens_out_a_key_with_a_third_of_the_rows(spark, folder, hot_side, copies):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
+    spark.range(30_000).select(key.alias("k"), (key if copies else F.col("id")).alias("v")).write.parquet(folder)
+    rows, few = with_row_index(spark.read.parquet(folder)), spark.range(-1, 10)
+    sides = (rows.select("k"), few) if hot_side == "left" else (few, rows.select("k"))
+    salting = Salting.measure(*sides, partitions=16)
+    assert (len(salting.left), len(salting.right)) == ((1, 0) if hot_side == "left" else (0, 1))
     assert Salting.from_json(salting.to_json()) == salting
-    largest = rows.groupBy("k", salting.scatter("k", ["id"])).count().agg(F.max("count")).first()[0]
+    salts = (salting.left_salts if hot_side == "left" else salting.right_salts)(rows, "k")
+    largest = rows.select("k", salts.alias("salt")).groupBy("k", "salt").count().agg(F.max("count")).first()[0]
     assert largest < 30_000 / 16 / 2
 
 

@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from eventfold.functions.times import period_of
+from eventfold.messages.customers import busy_customers
 from eventfold.operators.skew import Salting
 from eventfold.plans import messages, messages_sql, parcels_sql, points_sql, rehearsals
 from eventfold.plans.workspace import stored_topic
@@ -123,7 +124,7 @@ def test_current_customers(spark, folder, check, topic):
 
 
 def test_customer_transactions_keep_the_salting_of_their_first_run(namespace, folder, check, topic):
-    saltings = iter([Salting.measure(topic("transactions"), "msg_key", 4), Salting()])
+    saltings = iter([busy_customers(topic("customers"), topic("transactions"), 100), Salting()])
     job = check(
         lambda: CustomerTransactions(namespace.table("pairs"), folder, ROCKSDB, next(saltings)),
         [topic("customers"), topic("transactions")],
@@ -160,7 +161,7 @@ def test_overdue_parcels(spark, folder, check, table):
 
 
 def test_point_parcel_join(namespace, folder, check, feeds):
-    salting = busy_points(feeds[1], 4)
+    salting = busy_points(*feeds, 100)
     job = check(lambda: PointParcelJoin(namespace.table("pairs"), folder, ROCKSDB, salting), feeds, points_sql.PAIRS_IN_TIME)
     assert _rows_let_go(job, "pairs") > 0
 
@@ -170,7 +171,8 @@ def test_hourly_matches(spark, folder, check, feeds):
 
 
 def test_idle_point_alerts_when_every_point_is_split(spark, folder, check, feeds):
-    salting = Salting(dict.fromkeys(busy_points(feeds[1], 1_000).parts, 3))
+    points = busy_points(*feeds, 1_000)
+    salting = Salting(dict.fromkeys(points.left, 2), dict.fromkeys(points.right, 3))
     check(lambda: IdlePointAlerts(spark, folder, ROCKSDB, salting), feeds, points_sql.IDLE_EVENTS)
 
 
