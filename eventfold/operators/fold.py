@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventfold.functions.aggregates import record, unchanged
-from eventfold.functions.columns import ColumnOrName, to_column
+from eventfold.functions.columns import ColumnOrName, array_sum, to_column
 
 
 @dataclass(frozen=True)
@@ -20,6 +20,8 @@ class Fold:
     update: the state after one more value. Null values are skipped.
     merge:  one state from two. It must be associative and commutative, with `start` as identity.
     finish: the result for a final state.
+    repeat: optionally, the state of a group that holds one value so many times. It saves deriving
+            that state from `update` and `merge`.
 
     Prefer `eventfold.functions.aggregates.Aggregate` where its merge suffices: it needs one
     shuffle instead of three and also runs on streams.
@@ -29,6 +31,7 @@ class Fold:
     update: Callable[[Column, Column], Column]
     merge: Callable[[Column, Column], Column]
     finish: Callable[[Column], Column] = unchanged
+    repeat: Callable[[Column, Column], Column] | None = None
 
     def per_group(
         self, rows: DataFrame, keys: Sequence[str], value: ColumnOrName, name: str, parts: int = 65_536
@@ -54,14 +57,16 @@ class Fold:
 
     def _take_item(self, state: Column, item: Column) -> Column:
         value, copies = item["_value"], item["_copies"]
+        repeated = (self.repeat or self._by_doubling)(value, copies)
+        return F.when(copies == 1, self.update(state, value)).otherwise(self.merge(state, repeated))
 
+    def _by_doubling(self, value: Column, copies: Column) -> Column:
         # Doubling once per binary digit reaches the state of n copies in log n steps.
         def take_digit(so_far: Column, digit: Column) -> Column:
             doubled = self.merge(so_far, so_far)
             return F.when(digit == "1", self.update(doubled, value)).otherwise(doubled)
 
-        of_copies = F.aggregate(F.split(F.bin(copies), ""), self.start, take_digit)
-        return F.when(copies == 1, self.update(state, value)).otherwise(self.merge(state, of_copies))
+        return F.aggregate(F.split(F.bin(copies), ""), self.start, take_digit)
 
 
 def largest_values(count: int, value_type: str = "int") -> Fold:
@@ -70,22 +75,23 @@ def largest_values(count: int, value_type: str = "int") -> Fold:
     The state never holds more than `count` values.
     """
 
+    def repeat(value: Column, copies: Column) -> Column:
+        return F.array(record(value=value, copies=copies.cast("bigint")))
+
     def merge(left: Column, right: Column) -> Column:
         both = F.concat(left, right)
 
         def with_copies(value: Column) -> Column:
-            copies = F.aggregate(
-                both,
-                F.lit(0).cast("bigint"),
-                lambda total, item: F.when(item["value"] == value, total + item["copies"]).otherwise(total),
-            )
-            return record(value=value, copies=copies)
+            equal = F.filter(both, lambda item: item["value"] == value)
+            return record(value=value, copies=array_sum(equal["copies"]))
 
         kept = F.slice(F.sort_array(F.array_distinct(both["value"]), asc=False), 1, count)
-        return F.transform(kept, with_copies)
+        too_small = F.get(right, 0)["value"] < F.get(left, count - 1)["value"]
+        return F.when(F.array_size(left) == 0, right).when(too_small, left).otherwise(F.transform(kept, with_copies))
 
     return Fold(
         start=F.array().cast(f"array<struct<value:{value_type},copies:bigint>>"),
-        update=lambda state, value: merge(state, F.array(record(value=value, copies=F.lit(1).cast("bigint")))),
+        update=lambda state, value: merge(state, repeat(value, F.lit(1))),
         merge=merge,
+        repeat=repeat,
     )
