@@ -46,7 +46,13 @@ def applications(lines: DataFrame) -> DataFrame:
     return (
         of_kind(events, APP_START, *identity, "start_ms")
         .join(per_log, "log_dir")
-        .select("log_dir", *identity, from_epoch_millis("start_ms").alias("started_at"), elapsed_ms().alias("duration_ms"), *figures)
+        .select(
+            "log_dir",
+            *identity,
+            from_epoch_millis("start_ms").alias("started_at"),
+            elapsed_ms().alias("duration_ms"),
+            *figures,
+        )
     )
 
 
@@ -75,7 +81,10 @@ def run_regressions(lines: DataFrame, baseline_runs: int = 5) -> DataFrame:
     return (
         numbered.withColumn("for_run", F.explode(F.sequence("run_no", F.col("run_no") + baseline_runs)))
         .groupBy("app_name", "for_run")
-        .agg(F.max(F.when(is_own, F.struct("log_dir", "started_at", "run_ms"))).alias("run"), baseline.alias("baseline_ms"))
+        .agg(
+            F.max(F.when(is_own, F.struct("log_dir", "started_at", "run_ms"))).alias("run"),
+            baseline.alias("baseline_ms"),
+        )
         .where(F.col("run").isNotNull())
         .select("run.log_dir", "app_name", "run.started_at", "run.run_ms", "baseline_ms")
         .withColumn("ratio", F.try_divide("run_ms", "baseline_ms"))
@@ -88,7 +97,11 @@ def executors(lines: DataFrame) -> DataFrame:
     An executor lives until it is removed or, failing that, until its application ends.
     """
     events = latest_events(
-        lines, EXECUTOR_ADDED, EXECUTOR_REMOVED.only("end_ms"), APP_END, TASK_END.only("executor_id", "start_ms", "end_ms")
+        lines,
+        EXECUTOR_ADDED,
+        EXECUTOR_REMOVED.only("end_ms"),
+        APP_END,
+        TASK_END.only("executor_id", "start_ms", "end_ms"),
     )
     key = ["log_dir", "executor_id"]
     work = events.groupBy(*key).agg(
@@ -130,7 +143,9 @@ def jobs(lines: DataFrame) -> DataFrame:
 def sql_executions(lines: DataFrame) -> DataFrame:
     """Each started SQL execution's description, duration and outcome: running, failed or completed."""
     events = latest_events(lines, SQL_START.only("description", "start_ms"), SQL_END)
-    ends = of_kind(events, SQL_END, "end_ms", F.when(F.col("error") != "", "failed").otherwise("completed").alias("outcome"))
+    ends = of_kind(
+        events, SQL_END, "end_ms", F.when(F.col("error") != "", "failed").otherwise("completed").alias("outcome")
+    )
     return (
         of_kind(events, SQL_START, "description", "start_ms")
         .join(ends, ["log_dir", "execution_id"], "left")

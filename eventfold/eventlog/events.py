@@ -53,7 +53,9 @@ def decode_events(lines: DataFrame, *kinds: EventKind) -> DataFrame:
     # A text search spares most lines the parser. Only an escape could hide a kind's name from it.
     may_match = reduce(or_, (F.col("line").contains(text) for text in [*(kind.name for kind in kinds), "\\u00"]))
     fields = {
-        name: F.coalesce(*(F.when(is_kind(kind), kind.fields[name].read("event")) for kind in kinds if name in kind.fields))
+        name: F.coalesce(
+            *(F.when(is_kind(kind), kind.fields[name].read("event")) for kind in kinds if name in kind.fields)
+        )
         for name in dict.fromkeys(name for kind in kinds for name in kind.fields)
     }
     events = parse_lines(lines.where(may_match), *kinds).where(is_kind(*kinds))
@@ -69,7 +71,9 @@ def latest_events(lines: DataFrame, *kinds: EventKind) -> DataFrame:
     events = decode_events(lines.where(F.col("log_dir").isNotNull()), *kinds)
     id_names = list(dict.fromkeys(name for kind in kinds for name in kind.ids))
     owners = {name: is_kind(*(kind for kind in kinds if name in kind.ids)) for name in id_names}
-    identified = events.where(~reduce(or_, (owns & F.col(name).isNull() for name, owns in owners.items()), F.lit(False)))
+    identified = events.where(
+        ~reduce(or_, (owns & F.col(name).isNull() for name, owns in owners.items()), F.lit(False))
+    )
     # The kind and ids are returned from inside the aggregate. Were they taken from its keys, later
     # filters on them would be pushed below the shuffle, and every branch would scan the logs again.
     fields = dict.fromkeys(name for kind in kinds for name in kind.fields)

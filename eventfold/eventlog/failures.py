@@ -38,7 +38,9 @@ def failures_by_host(lines: DataFrame) -> DataFrame:
     )
     per_host = ended.groupBy("host").agg(F.count("*").alias("tasks"))
     return (
-        join_null_safe(failures, per_host, ["host"]).withColumn("share", F.col("failures") / F.col("tasks")).drop("tasks")
+        join_null_safe(failures, per_host, ["host"])
+        .withColumn("share", F.col("failures") / F.col("tasks"))
+        .drop("tasks")
     )
 
 
@@ -57,7 +59,9 @@ def failure_causes(lines: DataFrame) -> DataFrame:
     """
     error = F.col("error")
     innermost = F.substring_index(F.substring_index(error, _CAUSED_BY, -1), "\n", 1)
-    wrapped_class = F.when(error.contains(_CAUSED_BY), F.nullif(F.regexp_extract(innermost, _CLASS_PREFIX, 1), F.lit("")))
+    wrapped_class = F.when(
+        error.contains(_CAUSED_BY), F.nullif(F.regexp_extract(innermost, _CLASS_PREFIX, 1), F.lit(""))
+    )
     failed = task_ends(lines, "host", "reason", "error_class", "error", "start_ms", "end_ms").where(~succeeded())
     causes = (
         failed.withColumns(

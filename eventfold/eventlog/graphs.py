@@ -37,7 +37,8 @@ def _operators(executions: DataFrame) -> DataFrame:
 
     def descend(walk: Column, _: Column) -> Column:
         level = F.transform(
-            walk.level, lambda item: record(node_path=item.path, node_name=item.node.nodeName, metrics=item.node.metrics)
+            walk.level,
+            lambda item: record(node_path=item.path, node_name=item.node.nodeName, metrics=item.node.metrics),
         )
         deeper = record(level=F.flatten(F.transform(walk.level, children)), found=F.concat(walk.found, level))
         return F.when(F.array_size(walk.level) == 0, walk).otherwise(deeper)

@@ -96,7 +96,12 @@ ENVIRONMENT = EventKind(
 APP_START = EventKind(
     "SparkListenerApplicationStart",
     "application_start",
-    {"app_id": _text("App ID"), "app_name": _text("App Name"), "app_user": _text("User"), "start_ms": _long("Timestamp")},
+    {
+        "app_id": _text("App ID"),
+        "app_name": _text("App Name"),
+        "app_user": _text("User"),
+        "start_ms": _long("Timestamp"),
+    },
 )
 APP_END = EventKind("SparkListenerApplicationEnd", "application_end", {"end_ms": _long("Timestamp")})
 EXECUTOR_ADDED = EventKind(

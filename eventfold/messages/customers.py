@@ -176,7 +176,11 @@ def pair_with_customers(
         as_text("msg_value").alias("customer_name"),
     )
     paid = payments(transaction_messages).select(
-        "msg_key", "broker_ts", F.col("partition_no").alias("txn_partition"), F.col("msg_offset").alias("txn_offset"), "total"
+        "msg_key",
+        "broker_ts",
+        F.col("partition_no").alias("txn_partition"),
+        F.col("msg_offset").alias("txn_offset"),
+        "total",
     )
     sides = Side(named, "msg_key", "broker_ts", "customer_", delay), Side(paid, "msg_key", "broker_ts", "txn_", delay)
     pairs = keyed_join(*sides, salting) if within is None else interval_join(*sides, within, salting=salting)

@@ -72,6 +72,10 @@ def first_and_others(entries: DataFrame, first_status: str, other_status: str) -
     relevant = entries.where(F.col("status").isin(first_status, other_status))
     times = record(first_time=first_time_of(first_status), other_time=first_time_of(other_status))
     # The generator keeps both aggregates in both branches, which then share one scan and one shuffle.
-    moments = relevant.groupBy("code", "status_time").agg(F.array(times).alias("times")).select("code", F.inline("times"))
+    moments = (
+        relevant.groupBy("code", "status_time")
+        .agg(F.array(times).alias("times"))
+        .select("code", F.inline("times"))
+    )
     firsts = moments.groupBy("code").agg(F.min("first_time").alias("first_time")).dropna()
     return firsts.join(moments.select("code", "other_time").dropna(), "code", "left")

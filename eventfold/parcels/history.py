@@ -96,7 +96,9 @@ def timeline(entries: DataFrame) -> DataFrame:
     )
     periods = newest_first(starts, valid_to=previous("status_time"), from_end=row_number(), count=group_sum(F.lit(1)))
     period_no = (F.col("count") - F.col("from_end") + 1).cast("int")
-    return periods.select("code", period_no.alias("period_no"), "status", F.col("status_time").alias("valid_from"), "valid_to")
+    return periods.select(
+        "code", period_no.alias("period_no"), "status", F.col("status_time").alias("valid_from"), "valid_to"
+    )
 
 
 def resurrections(entries: DataFrame, codes: StatusCodes = StatusCodes()) -> DataFrame:

@@ -44,7 +44,11 @@ def deciding_entries(updates: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     `entry` is null for a code that came only with null or empty lists. Lists shrink to one entry
     within their row and codes to one row within each task, before anything is shuffled.
     """
-    return updates.select(*per, "code", last_entry().alias("entry")).groupBy(*per, "code").agg(F.max("entry").alias("entry"))
+    return (
+        updates.select(*per, "code", last_entry().alias("entry"))
+        .groupBy(*per, "code")
+        .agg(F.max("entry").alias("entry"))
+    )
 
 
 def apply_entries(
@@ -62,7 +66,9 @@ def apply_entries(
     return (
         state.join(sent, "code", "full")
         .where(F.col("sent").isNull() | entry.isNotNull())
-        .select("code", *(F.when(F.col("sent"), changed[name]).otherwise(F.col(name)).alias(name) for name in STATE_FIELDS))
+        .select(
+            "code", *(F.when(F.col("sent"), changed[name]).otherwise(F.col(name)).alias(name) for name in STATE_FIELDS)
+        )
     )
 
 

@@ -11,7 +11,9 @@ from eventfold.sources.schemas import HISTORY, PARCEL_STATE, TABLES, require_sch
 from eventfold.sources.tables import empty_table, split_by_batch
 from eventfold.sources.versions import VersionedFolder
 
-_CHANGE = "batch_no int, code string, change_kind string, status_date string, pdd boolean, currently_pdd boolean, dor boolean"
+_CHANGE = (
+    "batch_no int, code string, change_kind string, status_date string, pdd boolean, currently_pdd boolean, dor boolean"
+)
 
 
 class ParcelStore:

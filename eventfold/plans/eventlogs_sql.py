@@ -124,7 +124,11 @@ _EXECUTORS_REMOVED = _events(
 _REPORTS = _events(
     "reports",
     "org.apache.spark.sql.streaming.StreamingQueryListener$QueryProgressEvent",
-    {"query_id": _text("progress", "id"), "run_id": _text("progress", "runId"), "batch_id": _long("progress", "batchId")},
+    {
+        "query_id": _text("progress", "id"),
+        "run_id": _text("progress", "runId"),
+        "batch_id": _long("progress", "batchId"),
+    },
     batch_ms=_long("progress", "batchDuration"),
     input_rows="list_sum((event ->> '$.progress.sources[*].numInputRows')::BIGINT[])",
     dropped_rows="list_sum((event ->> '$.progress.stateOperators[*].numRowsDroppedByWatermark')::BIGINT[])",
@@ -171,7 +175,8 @@ SELECT log_dir,
        stop_file, stop_line
 FROM (
     SELECT *, seq_no < coalesce(stop_at, log_length + 1) AS reached
-    FROM (SELECT DISTINCT log_dir FROM eventlog_lines) LEFT JOIN screened USING (log_dir) LEFT JOIN stops USING (log_dir)
+    FROM (SELECT DISTINCT log_dir FROM eventlog_lines) LEFT JOIN screened USING (log_dir)
+    LEFT JOIN stops USING (log_dir)
 ) GROUP BY log_dir, at_end, stop_file, stop_line"""
 
 APPLICATIONS = f"""
@@ -191,7 +196,8 @@ runs AS (
     FROM app_starts a JOIN app_ends USING (log_dir) WHERE app_name IS NOT NULL AND app_start IS NOT NULL
 )
 SELECT *, median(run_ms) OVER earlier AS baseline_ms, run_ms / nullif(median(run_ms) OVER earlier, 0) AS ratio
-FROM runs WINDOW earlier AS (PARTITION BY app_name ORDER BY started_at, log_dir ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)"""
+FROM runs
+WINDOW earlier AS (PARTITION BY app_name ORDER BY started_at, log_dir ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)"""
 
 EXECUTORS = f"""
 WITH {LINES}, {_EXECUTORS_ADDED}, {_EXECUTORS_REMOVED}, {_APP_ENDS}, {_TASKS}
@@ -234,7 +240,8 @@ SELECT * FROM (SELECT log_dir, query_id, count(DISTINCT run_id) AS runs FROM rep
     SELECT log_dir, query_id, count(*) AS batches, coalesce(sum(input_rows), 0)::BIGINT AS input_rows,
            coalesce(sum(dropped_rows), 0)::BIGINT AS dropped_rows, coalesce(sum(batch_ms), 0)::BIGINT AS busy_ms,
            max(coalesce(state_rows, 0))::BIGINT AS peak_state_rows
-    FROM (SELECT * FROM reports QUALIFY row_number() OVER (PARTITION BY log_dir, query_id, batch_id ORDER BY seq_no DESC) = 1)
+    FROM (SELECT * FROM reports
+        QUALIFY row_number() OVER (PARTITION BY log_dir, query_id, batch_id ORDER BY seq_no DESC) = 1)
     GROUP BY log_dir, query_id
 ) USING (log_dir, query_id)"""
 
@@ -251,7 +258,8 @@ SELECT log_dir, stage_id, stage_attempt, count(*) AS tasks, count(*) FILTER (rea
        sum(memory)::BIGINT AS memory_total, min(memory) AS memory_min, median(memory) AS memory_median,
        max(memory) AS memory_max
 FROM (
-    SELECT *, CASE WHEN reason = 'Success' THEN run_ms END AS run, CASE WHEN reason = 'Success' THEN peak_memory END AS memory
+    SELECT *, CASE WHEN reason = 'Success' THEN run_ms END AS run,
+           CASE WHEN reason = 'Success' THEN peak_memory END AS memory
     FROM tasks
 ) GROUP BY log_dir, stage_id, stage_attempt"""
 
@@ -305,8 +313,10 @@ GROUP BY ALL"""
 OPERATOR_MEMORY = f"""
 WITH RECURSIVE {LINES}, {_NODES}, {_TASKS},
 owners AS (
-    SELECT log_dir, execution_id, try_cast(metric ->> 'accumulatorId' AS BIGINT) AS accumulator_id, min(node_name) AS node_name
-    FROM (SELECT log_dir, execution_id, node ->> 'nodeName' AS node_name, unnest(node -> '$.metrics[*]') AS metric FROM nodes)
+    SELECT log_dir, execution_id, try_cast(metric ->> 'accumulatorId' AS BIGINT) AS accumulator_id,
+           min(node_name) AS node_name
+    FROM (SELECT log_dir, execution_id, node ->> 'nodeName' AS node_name, unnest(node -> '$.metrics[*]') AS metric
+        FROM nodes)
     WHERE (metric ->> 'name') = 'peak memory' GROUP BY ALL
 ),
 updates AS (
@@ -322,18 +332,21 @@ WITH RECURSIVE {LINES}, {_JOB_STARTS}, {STAGES},
 listed AS (
     SELECT log_dir, job_id, try_cast(info ->> 'Stage ID' AS BIGINT) AS stage_id,
            try_cast(info -> 'Parent IDs' AS BIGINT[]) AS parents
-    FROM (SELECT log_dir, job_id, unnest(event -> '$."Stage Infos"[*]') AS info FROM job_starts) WHERE stage_id IS NOT NULL
+    FROM (SELECT log_dir, job_id, unnest(event -> '$."Stage Infos"[*]') AS info FROM job_starts)
+    WHERE stage_id IS NOT NULL
 ),
 timed AS (
     SELECT listed.*, coalesce(ms, 0) AS ms
-    FROM listed LEFT JOIN (SELECT log_dir, stage_id, sum(stage_ms) AS ms FROM stages GROUP BY ALL) USING (log_dir, stage_id)
+    FROM listed
+    LEFT JOIN (SELECT log_dir, stage_id, sum(stage_ms) AS ms FROM stages GROUP BY ALL) USING (log_dir, stage_id)
 ),
 chains AS (
     SELECT log_dir, job_id, stage_id, 1 AS depth, ms FROM timed
     UNION
     SELECT s.log_dir, s.job_id, s.stage_id, depth + 1, c.ms + s.ms
     FROM chains c JOIN timed s
-      ON s.log_dir = c.log_dir AND s.job_id = c.job_id AND c.stage_id < s.stage_id AND list_contains(parents, c.stage_id)
+      ON s.log_dir = c.log_dir AND s.job_id = c.job_id AND c.stage_id < s.stage_id
+          AND list_contains(parents, c.stage_id)
 )
 SELECT log_dir, job_id, count(DISTINCT stage_id)::INT AS stages, coalesce(max(depth), 0) AS depth,
        coalesce(max(ms), 0)::BIGINT AS critical_ms

@@ -98,7 +98,9 @@ def stored_and_sent_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored date of each updated parcel beside the latest date sent for it."""
     sent = state.deciding_entries(read_table(spark, data_dir, "parcel_updates")).select("code", "entry.status_date")
     both = read_table(spark, data_dir, "parcel_states").alias("stored").join(sent.alias("sent"), "code")
-    return both.select("code", F.col("stored.status_date").alias("stored_date"), F.col("sent.status_date").alias("sent_date"))
+    return both.select(
+        "code", F.col("stored.status_date").alias("stored_date"), F.col("sent.status_date").alias("sent_date")
+    )
 
 
 def flags_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,12 +124,16 @@ def merged_without_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_after_all_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored state after every batch in turn, computed in one pass."""
-    return state.final_state(read_table(spark, data_dir, "parcel_updates"), read_table(spark, data_dir, "parcel_states"))
+    return state.final_state(
+        read_table(spark, data_dir, "parcel_updates"), read_table(spark, data_dir, "parcel_states")
+    )
 
 
 def summary_since_stored_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parcel's last flags and whether it was ever delivered, the stored state included."""
-    steps = state.state_steps(read_table(spark, data_dir, "parcel_updates"), read_table(spark, data_dir, "parcel_states"))
+    steps = state.state_steps(
+        read_table(spark, data_dir, "parcel_updates"), read_table(spark, data_dir, "parcel_states")
+    )
     present = steps.where(F.col("after").isNotNull())
     return state.summarize(present.select("code", "after.*", F.struct("batch_no").alias("version")))
 
@@ -174,7 +180,10 @@ def point_events_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matching_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service-point event with the last instant at which a sighting matches it."""
-    return read_table(spark, data_dir, "mpok_events").withColumn("matches_until", shifted(POINT_TIME, MatchRules().window))
+    return (
+        read_table(spark, data_dir, "mpok_events")
+        .withColumn("matches_until", shifted(POINT_TIME, MatchRules().window))
+    )
 
 
 def events_inside_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +199,10 @@ def events_naming_a_point(spark: SparkSession, data_dir: str) -> DataFrame:
 def contradictory_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parcel events whose flag and service point disagree. An unknown flag contradicts nothing."""
     flagged, point = F.col("was_in_mpok"), F.col("mpok_id")
-    return read_table(spark, data_dir, "parcel_events").where((~flagged & (point >= 1)) | (flagged & (point.isNull() | (point <= 0))))
+    return (
+        read_table(spark, data_dir, "parcel_events")
+        .where((~flagged & (point >= 1)) | (flagged & (point.isNull() | (point <= 0))))
+    )
 
 
 def timed_rows_of_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,7 +254,10 @@ def parcels_ever_inside(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_messages_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer messages with readable keys and names."""
     return stored_topic(spark, data_dir, "customers").select(
-        "partition_no", "msg_offset", as_text("msg_key").alias("customer_key"), as_text("msg_value").alias("customer_name")
+        "partition_no",
+        "msg_offset",
+        as_text("msg_key").alias("customer_key"),
+        as_text("msg_value").alias("customer_name"),
     )
 
 
@@ -260,7 +275,11 @@ def customer_spending(spark: SparkSession, data_dir: str) -> DataFrame:
 def partitions_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partitions in which each transaction key occurs. In more than one, its messages have no order."""
     partitions = F.sort_array(F.collect_set("partition_no")).alias("partitions")
-    return stored_topic(spark, data_dir, "transactions").groupBy(as_text("msg_key").alias("customer_key")).agg(partitions)
+    return (
+        stored_topic(spark, data_dir, "transactions")
+        .groupBy(as_text("msg_key").alias("customer_key"))
+        .agg(partitions)
+    )
 
 
 def resume_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,13 +311,17 @@ def typed_heartbeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_json_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON readings as typed rows, beside their message keys."""
     decoded = readings.json_readings(stored_topic(spark, data_dir, "readings-json"))
-    return decoded.select("partition_no", "msg_offset", as_text("msg_key").alias("sensor_key"), "valid_json", "id", "v", "second")
+    return decoded.select(
+        "partition_no", "msg_offset", as_text("msg_key").alias("sensor_key"), "valid_json", "id", "v", "second"
+    )
 
 
 def hourly_sensor_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's values and seconds per hour of event time."""
     timed = readings.with_plausible_time(readings.delimited_readings(stored_topic(spark, data_dir, "readings")))
-    return readings.running_lists(timed, ["id", F.timestamp_seconds(period_of("event_time", _HOUR) * 3600).alias("hour_start")])
+    return readings.running_lists(
+        timed, ["id", F.timestamp_seconds(period_of("event_time", _HOUR) * 3600).alias("hour_start")]
+    )
 
 
 def sensor_totals(spark: SparkSession, data_dir: str) -> DataFrame:

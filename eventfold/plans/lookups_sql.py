@@ -6,12 +6,13 @@ from eventfold.plans import parcels_sql as parcels
 from eventfold.plans import points_sql as points
 
 PARCEL_SERVICES = f"""
-SELECT *, code[:2] AS service, CASE WHEN {parcels.VALID_DATE} THEN try_strptime(status_date, '%Y-%m-%d %H:%M') END AS status_time
+SELECT *, code[:2] AS service,
+       CASE WHEN {parcels.VALID_DATE} THEN try_strptime(status_date, '%Y-%m-%d %H:%M') END AS status_time
 FROM parcel_states"""
 
 PARCEL_STAGES = """
-SELECT code, CASE WHEN dor THEN 'delivered' WHEN currently_pdd THEN 'out for delivery' WHEN pdd THEN 'handed over before'
-                  ELSE 'on its way' END AS stage
+SELECT code, CASE WHEN dor THEN 'delivered' WHEN currently_pdd THEN 'out for delivery'
+                  WHEN pdd THEN 'handed over before' ELSE 'on its way' END AS stage
 FROM parcel_states"""
 
 STATES_WITH_DEFINITE_FLAGS = "SELECT * REPLACE (coalesce(dor, false) AS dor) FROM parcel_states"
@@ -60,7 +61,8 @@ SUMMARY_SINCE_STORED_STATE = f"WITH RECURSIVE {parcels.ELEMENTS}, {parcels.state
 
 PARCEL_MILESTONES = f"""
 WITH {parcels.ENTRIES}
-SELECT code, first_pdd AS handed_over_at, first_dor AS delivered_at, strptime(status_date, '%Y-%m-%d %H:%M') AS last_time
+SELECT code, first_pdd AS handed_over_at, first_dor AS delivered_at,
+       strptime(status_date, '%Y-%m-%d %H:%M') AS last_time
 FROM milestones"""
 
 STATES_CORRECTED_BY_HISTORY = f"""
@@ -69,16 +71,19 @@ SELECT * FROM history_flags UNION ALL SELECT * FROM parcel_states ANTI JOIN hist
 
 DELETED_STATES = f"""
 WITH RECURSIVE {parcels.ELEMENTS}, {parcels.states('true')}
-SELECT s.* EXCLUDE (step) FROM states s JOIN steps next ON next.code = s.code AND next.step = s.step + 1 WHERE NOT present"""
+SELECT s.* EXCLUDE (step) FROM states s JOIN steps next ON next.code = s.code AND next.step = s.step + 1
+WHERE NOT present"""
 
 POINT_EVENTS_BY_POINT = "SELECT aggregate_id AS mpok_id, id AS mpok_event_id, mpok_origin_timestamp FROM mpok_events"
 
-POINT_EVENTS_IN_ORDER = "SELECT * FROM mpok_events ORDER BY aggregate_id, mpok_origin_timestamp NULLS FIRST, id, batch_no"
+POINT_EVENTS_IN_ORDER = """
+SELECT * FROM mpok_events ORDER BY aggregate_id, mpok_origin_timestamp NULLS FIRST, id, batch_no"""
 
 POINT_EVENTS_PER_HOUR = """
 WITH timed AS (SELECT floor(epoch(mpok_origin_timestamp) / 3600)::BIGINT AS hour FROM mpok_events)
 SELECT make_timestamp(hour * 3600000000) AS hour_start, count(timed.hour) AS events
-FROM (SELECT unnest(generate_series(min(hour), max(hour))) AS hour FROM timed) LEFT JOIN timed USING (hour) GROUP BY ALL"""
+FROM (SELECT unnest(generate_series(min(hour), max(hour))) AS hour FROM timed) LEFT JOIN timed USING (hour)
+GROUP BY ALL"""
 
 MATCHING_WINDOWS = "SELECT *, mpok_origin_timestamp + INTERVAL 24 HOURS AS matches_until FROM mpok_events"
 
@@ -97,7 +102,8 @@ SELECT * FROM (
 
 NEAR_MISSES = f"""
 SELECT {points.PAIR} FROM mpok_events m JOIN parcel_events p ON was_in_mpok AND mpok_id = aggregate_id
-WHERE parcel_origin_timestamp BETWEEN mpok_origin_timestamp - INTERVAL 1 HOUR AND mpok_origin_timestamp - INTERVAL 1 SECOND"""
+WHERE parcel_origin_timestamp BETWEEN mpok_origin_timestamp - INTERVAL 1 HOUR
+    AND mpok_origin_timestamp - INTERVAL 1 SECOND"""
 
 SIGHTINGS_PER_DAY = f"""
 WITH {points.SIGHTINGS}
@@ -117,7 +123,8 @@ LAST_KNOWN_POINTS = f"SELECT id, mpok_id FROM ({LAST_PARCEL_EVENTS})"
 PARCELS_EVER_INSIDE = "SELECT id, coalesce(bool_or(was_in_mpok), false) AS ever_in_mpok FROM parcel_events GROUP BY id"
 
 CUSTOMER_MESSAGES_AS_TEXT = f"""
-SELECT partition_no, msg_offset, {messages.text("msg_key")} AS customer_key, {messages.text("msg_value")} AS customer_name
+SELECT partition_no, msg_offset, {messages.text("msg_key")} AS customer_key,
+       {messages.text("msg_value")} AS customer_name
 FROM customer_messages WHERE topic = 'customers'"""
 
 SPELLINGS_OF_CUSTOMER_IDS = f"""
@@ -161,7 +168,8 @@ UNION ALL SELECT 'readings-json', count(*) FROM reading_messages WHERE topic = '
 UNION ALL SELECT 'transactions', count(*) FROM transaction_messages WHERE topic = 'transactions'"""
 
 LOG_FILES_IN_ORDER = """
-SELECT log_dir, file_name, row_number() OVER (PARTITION BY log_dir ORDER BY file_name = 'eventlog', file_name) AS file_no
+SELECT log_dir, file_name,
+       row_number() OVER (PARTITION BY log_dir ORDER BY file_name = 'eventlog', file_name) AS file_no
 FROM (SELECT DISTINCT log_dir, file_name FROM eventlog_lines WHERE starts_with(file_name, 'eventlog'))"""
 
 LOG_DAMAGE = f"""
@@ -170,11 +178,13 @@ FROM ({logs.MALFORMED_LINES}) GROUP BY log_dir"""
 
 UNKNOWN_PROPERTIES_PER_LOG = f"""
 WITH {logs.SCREENED}
-SELECT *, count(*) AS lines FROM (SELECT log_dir, kind AS event_kind, unnest(unknown) AS property FROM screened WHERE is_known)
+SELECT *, count(*) AS lines
+FROM (SELECT log_dir, kind AS event_kind, unnest(unknown) AS property FROM screened WHERE is_known)
 GROUP BY ALL"""
 
 COMPLETED_STAGES = f"""
 WITH {logs.LINES}, {logs.STAGES}
-SELECT log_dir, stage_id, stage_attempt::INT AS stage_attempt, stage_name, planned_tasks, epoch_ms(submitted) AS submitted_at,
+SELECT log_dir, stage_id, stage_attempt::INT AS stage_attempt, stage_name, planned_tasks,
+       epoch_ms(submitted) AS submitted_at,
        stage_ms AS duration_ms, error
 FROM stages"""

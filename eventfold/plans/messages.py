@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from eventfold.functions.text import as_text
 from eventfold.functions.times import period_of
 from eventfold.messages import audit, customers, readings
-from eventfold.plans.workspace import backlog_options, follow_topics, stored_topic, subscribe, work_table
+from eventfold.plans.workspace import backlog_job, backlog_options, follow_topics, stored_topic, subscribe, work_table
 from eventfold.sources.deliveries import Deliveries, replayed
 from eventfold.sources.files import scratch_folder, work_folder
 from eventfold.sources.tables import read_table
@@ -41,7 +41,9 @@ def decode_delimited_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_keyed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode and store the JSON transactions, quarantining the bad ones with their problem."""
-    return customers.store_transactions(stored_topic(spark, data_dir, "transactions"), work_folder(spark, "transactions"))
+    return customers.store_transactions(
+        stored_topic(spark, data_dir, "transactions"), work_folder(spark, "transactions")
+    )
 
 
 def custom_aggregate_struct(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,20 +85,19 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_running_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the lists of all values and seconds of each sensor from the topic of delimited readings."""
-    job = RunningLists(spark, work_folder(spark, "running-lists"), backlog_options(spark, data_dir, "reading_messages"))
+    job = backlog_job(RunningLists, spark, data_dir, "reading_messages")
     return job.drain(subscribe(spark, data_dir, "readings"))
 
 
 def stream_json_running_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the same lists from the topic of JSON readings."""
-    job = JsonRunningLists(spark, work_folder(spark, "json-lists"), backlog_options(spark, data_dir, "reading_messages"))
+    job = backlog_job(JsonRunningLists, spark, data_dir, "reading_messages")
     return job.drain(subscribe(spark, data_dir, "readings-json"))
 
 
 def stream_running_lists_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the running lists emit for each batch: the touched sensors with their whole lists."""
-    options = backlog_options(spark, data_dir, "reading_messages")
-    job = RunningLists(spark, work_folder(spark, "list-changes"), options, chunk_seconds=None)
+    job = backlog_job(RunningLists, spark, data_dir, "reading_messages", chunk_seconds=None)
     with replayed({"readings": stored_topic(spark, data_dir, "readings")}) as deliveries:
         job.drain(deliveries.stream("readings"))
     batch_of_trigger = F.get(F.lit(deliveries.numbers).cast("array<int>"), F.col("trigger").cast("int"))
@@ -105,9 +106,8 @@ def stream_running_lists_changelog(spark: SparkSession, data_dir: str) -> DataFr
 
 def stream_live_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the running lists every second while a batch arrives every second, and record each trigger."""
-    folder = work_folder(spark, "live-monitor")
-    job = RunningLists(spark, folder, backlog_options(spark, data_dir, "reading_messages"))
-    log = TriggerLog(spark, f"{folder}/triggers")
+    job = backlog_job(RunningLists, spark, data_dir, "reading_messages")
+    log = TriggerLog(spark, f"{job.folder}/triggers")
     with scratch_folder(spark, "growing-topic") as scratch:
         topic = Deliveries(scratch, {"readings": stored_topic(spark, data_dir, "readings")})
         query = job.start(watched(topic.stream("readings"), "_metadata.file_modification_time"))["lists"]
@@ -126,14 +126,14 @@ def stream_live_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_reading_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each sensor's readings per minute, closing minutes by a 10-second watermark."""
-    job = ReadingWindows(spark, work_folder(spark, "reading-windows"), backlog_options(spark, data_dir, "reading_messages"))
+    job = backlog_job(ReadingWindows, spark, data_dir, "reading_messages")
     with replayed({"readings": stored_topic(spark, data_dir, "readings")}) as deliveries:
         return job.drain(deliveries.stream("readings"))
 
 
 def stream_reading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each sensor's readings into bursts that end after more than 10 seconds of silence."""
-    job = ReadingSessions(spark, work_folder(spark, "reading-sessions"), backlog_options(spark, data_dir, "reading_messages"))
+    job = backlog_job(ReadingSessions, spark, data_dir, "reading_messages")
     return job.drain(subscribe(spark, data_dir, "readings"))
 
 
@@ -156,13 +156,13 @@ def stream_customer_transactions_bounded(spark: SparkSession, data_dir: str) ->
 
 def stream_custom_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running spend figures per customer, with an aggregate that also serves stored tables."""
-    job = CustomerSpending(spark, work_folder(spark, "spending"), backlog_options(spark, data_dir, "transaction_messages"))
+    job = backlog_job(CustomerSpending, spark, data_dir, "transaction_messages")
     return job.drain(subscribe(spark, data_dir, "transactions"))
 
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of current customers, applying renames and removals."""
-    job = CurrentCustomers(spark, work_folder(spark, "customers"), backlog_options(spark, data_dir, "customer_messages"))
+    job = backlog_job(CurrentCustomers, spark, data_dir, "customer_messages")
     return job.drain(subscribe(spark, data_dir, "customers"))
 
 

@@ -44,7 +44,8 @@ READINGS = delimited("readings")
 
 TRANSACTIONS = f"""
 transactions AS (
-    SELECT partition_no, msg_offset, broker_ts, batch_no, msg_key, {text("msg_key")} AS customer_key, object IS NULL AS bad_json,
+    SELECT partition_no, msg_offset, broker_ts, batch_no, msg_key, {text("msg_key")} AS customer_key,
+           object IS NULL AS bad_json,
            {json_integer("customer_id", "BIGINT")} AS customer_id,
            CASE WHEN json_type(object, '$.total') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR')
                 THEN try_cast(object ->> 'total' AS DECIMAL(18, 2)) END AS total
@@ -133,7 +134,8 @@ FROM (SELECT *, sum(opens) OVER (PARTITION BY id ORDER BY second) AS session FRO
 SPEND_TOTALS = f"""
 WITH {TRANSACTIONS}, {_CUSTOMERS}
 SELECT t.customer_key, customer_name,
-       CASE WHEN c.msg_key IS NULL THEN 'unknown' WHEN customer_name IS NULL THEN 'removed' ELSE 'active' END AS standing,
+       CASE WHEN c.msg_key IS NULL THEN 'unknown'
+           WHEN customer_name IS NULL THEN 'removed' ELSE 'active' END AS standing,
        count(*) AS transactions, sum(total)::DECIMAL(28, 2) AS spent
 FROM transactions t LEFT JOIN last_customers c ON c.msg_key = t.msg_key
 WHERE t.msg_key IS NOT NULL AND total IS NOT NULL GROUP BY ALL"""
@@ -164,7 +166,8 @@ SELECT t.partition_no AS txn_partition, t.msg_offset AS txn_offset, c.partition_
 FROM transactions t JOIN customers c ON c.msg_key = t.msg_key
 WHERE total IS NOT NULL AND customer_name IS NOT NULL"""
 
-CUSTOMER_PAIRS_WITHIN_A_DAY = f"{CUSTOMER_PAIRS} AND t.broker_ts BETWEEN c.broker_ts AND c.broker_ts + INTERVAL 24 HOURS"
+CUSTOMER_PAIRS_WITHIN_A_DAY = f"""
+{CUSTOMER_PAIRS} AND t.broker_ts BETWEEN c.broker_ts AND c.broker_ts + INTERVAL 24 HOURS"""
 
 OFFSET_AUDIT = f"""
 WITH {_MESSAGES}
@@ -172,14 +175,16 @@ SELECT source_table, topic, partition_no, count(*) AS messages, min(msg_offset)
        max(msg_offset) + 1 AS next_offset, count(*) FILTER (step > 1) AS gaps,
        coalesce(sum(step - 1), 0)::BIGINT AS missing, count(*) - count(DISTINCT (msg_key, msg_value)) AS repeated
 FROM (
-    SELECT *, msg_offset - lag(msg_offset) OVER (PARTITION BY source_table, topic, partition_no ORDER BY msg_offset) AS step
+    SELECT *,
+           msg_offset - lag(msg_offset) OVER (PARTITION BY source_table, topic, partition_no ORDER BY msg_offset) AS step
     FROM messages
 ) GROUP BY source_table, topic, partition_no"""
 
 ARCHIVE_VOLUME = f"""
 WITH {_MESSAGES}
 SELECT topic, make_timestamp(epoch_us(broker_ts))::DATE AS broker_date, count(*) AS messages,
-       count(*) FILTER (msg_value IS NULL) AS null_values, coalesce(sum(octet_length(msg_value)), 0)::BIGINT AS value_bytes
+       count(*) FILTER (msg_value IS NULL) AS null_values,
+       coalesce(sum(octet_length(msg_value)), 0)::BIGINT AS value_bytes
 FROM messages GROUP BY ALL"""
 
 EXACT_KEY_COUNTS = f"""

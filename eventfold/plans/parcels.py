@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventfold.parcels import chances, delivery, history, model, state, validation
 from eventfold.parcels.entries import dated_entries, flatten
 from eventfold.parcels.store import ParcelStore, extend_change_feed
-from eventfold.plans.workspace import backlog_options
+from eventfold.plans.workspace import backlog_job
 from eventfold.sources.deliveries import replayed
 from eventfold.sources.exports import export_sorted
 from eventfold.sources.files import work_folder
@@ -129,13 +129,12 @@ def parcel_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_parcel_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the stored state current from a stream that brings one batch per trigger."""
-    options = backlog_options(spark, data_dir, "parcel_updates")
-    job = ParcelStatus(spark, work_folder(spark, "parcel-status"), options, initial=_states(spark, data_dir))
+    job = backlog_job(ParcelStatus, spark, data_dir, "parcel_updates", initial=_states(spark, data_dir))
     with replayed({"updates": _updates(spark, data_dir)}) as deliveries:
         return job.drain(deliveries.stream("updates"))
 
 
 def stream_overdue_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live list of the parcels that have waited over 48 hours since their handover."""
-    job = OverdueParcels(spark, work_folder(spark, "overdue"), backlog_options(spark, data_dir, "parcel_updates"))
+    job = backlog_job(OverdueParcels, spark, data_dir, "parcel_updates")
     return job.drain(stream_files(spark, table_path(data_dir, "parcel_updates"), HISTORY))

@@ -36,7 +36,8 @@ handovers AS (
 def states(initial: str, batch: str = "batch_no") -> str:
     """CTEs ending in `states`: the whole state table after every `step`, by applying batches in turn."""
     return f"""
-batches AS (SELECT *, row_number() OVER (ORDER BY batch) AS step FROM (SELECT DISTINCT {batch} AS batch FROM parcel_updates)),
+batches AS (SELECT *, row_number() OVER (ORDER BY batch) AS step
+    FROM (SELECT DISTINCT {batch} AS batch FROM parcel_updates)),
 deciding AS (
     SELECT code, {batch} AS batch, status, status_date FROM elements
     QUALIFY row_number() OVER (
@@ -143,7 +144,8 @@ last_elements AS (
     ) = 1
 )
 SELECT * FROM (
-    SELECT code, list_sort(list_distinct(list(status))) AS statuses, coalesce(bool_or(status = 'DOR'), false) AS ever_dor
+    SELECT code, list_sort(list_distinct(list(status))) AS statuses,
+           coalesce(bool_or(status = 'DOR'), false) AS ever_dor
     FROM elements GROUP BY code
 ) JOIN last_elements USING (code)"""
 

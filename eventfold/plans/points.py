@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from eventfold.operators.skew import Salting, with_row_index
-from eventfold.plans.workspace import backlog_options, work_table
+from eventfold.plans.workspace import backlog_job, backlog_options, work_table
 from eventfold.points import activity, counting, lateness, matching
 from eventfold.points.matching import busy_points
 from eventfold.sources.deliveries import replayed
@@ -106,19 +106,18 @@ def stream_idle_mpok_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streaming join's watermark at each batch, and the rows that it drops."""
-    options = backlog_options(spark, data_dir, "mpok_events", "parcel_events")
     with _streams(spark, data_dir) as streams:
-        return LateRows(spark, work_folder(spark, "late-rows"), options).drain(*streams)
+        return backlog_job(LateRows, spark, data_dir, "mpok_events", "parcel_events").drain(*streams)
 
 
 def stream_parcel_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove redelivered parcel events from the stream, remembering them for one day."""
-    job = DistinctParcelEvents(spark, work_folder(spark, "distinct-events"), backlog_options(spark, data_dir, "parcel_events"))
+    job = backlog_job(DistinctParcelEvents, spark, data_dir, "parcel_events")
     with replayed({"parcels": read_table(spark, data_dir, "parcel_events")}) as deliveries:
         return job.drain(deliveries.stream("parcels"))
 
 
 def stream_state_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the sightings per service point in a stream's state, and read that back from the checkpoint."""
-    job = PointTotals(spark, work_folder(spark, "point-totals"), backlog_options(spark, data_dir, "parcel_events"))
+    job = backlog_job(PointTotals, spark, data_dir, "parcel_events")
     return job.drain(stream_files(spark, table_path(data_dir, "parcel_events"), PARCEL_EVENT))

@@ -29,10 +29,12 @@ watermarks AS (
     )
 ),
 points AS (
-    SELECT *, coalesce(mpok_origin_timestamp <= watermark, false) AS late FROM mpok_events JOIN watermarks USING (batch_no)
+    SELECT *, coalesce(mpok_origin_timestamp <= watermark, false) AS late
+    FROM mpok_events JOIN watermarks USING (batch_no)
 ),
 parcels AS (
-    SELECT *, coalesce(parcel_origin_timestamp <= watermark, false) AS late FROM sightings JOIN watermarks USING (batch_no)
+    SELECT *, coalesce(parcel_origin_timestamp <= watermark, false) AS late
+    FROM sightings JOIN watermarks USING (batch_no)
 ),
 pairs_in_time AS (SELECT {PAIR} FROM points m JOIN parcels p ON {_MATCHES} WHERE NOT m.late AND NOT p.late)"""
 
@@ -69,7 +71,8 @@ newest AS (
     SELECT feed, batch_no, (SELECT max(t) FROM feeds f WHERE f.feed = x.feed AND f.batch_no < x.batch_no) AS newest
     FROM (SELECT DISTINCT feed, batch_no FROM feeds) x
 )
-SELECT feed, delay_seconds, count(*) AS total_rows, count(*) FILTER (t <= newest - to_seconds(delay_seconds)) AS late_rows
+SELECT feed, delay_seconds, count(*) AS total_rows,
+       count(*) FILTER (t <= newest - to_seconds(delay_seconds)) AS late_rows
 FROM feeds JOIN newest USING (feed, batch_no), (VALUES (10), (180), (3600), (86400), (259200)) d(delay_seconds)
 GROUP BY ALL"""
 
@@ -91,8 +94,10 @@ QUALIFY row_number() OVER (
 
 ACTIVE_HOURS = f"""
 WITH {SIGHTINGS}
-SELECT mpok_id, coalesce(sum(DISTINCT 1::BIGINT << hour), 0)::BIGINT AS hour_mask, count(DISTINCT hour)::INT AS active_hours
-FROM (SELECT mpok_id, hour(make_timestamp(epoch_us(parcel_origin_timestamp))) AS hour FROM sightings) GROUP BY mpok_id"""
+SELECT mpok_id, coalesce(sum(DISTINCT 1::BIGINT << hour), 0)::BIGINT AS hour_mask,
+       count(DISTINCT hour)::INT AS active_hours
+FROM (SELECT mpok_id, hour(make_timestamp(epoch_us(parcel_origin_timestamp))) AS hour FROM sightings)
+GROUP BY mpok_id"""
 
 EXACT_PARCELS_PER_POINT = f"""
 WITH {SIGHTINGS}
@@ -103,7 +108,8 @@ FROM sightings WHERE parcel_origin_timestamp IS NOT NULL GROUP BY mpok_id"""
 DISTINCT_EVENTS_IN_TIME = """
 WITH watermarks AS (
     SELECT batch_no,
-        (SELECT max(parcel_origin_timestamp) FROM parcel_events e WHERE e.batch_no < x.batch_no) - INTERVAL 24 HOURS AS watermark
+        (SELECT max(parcel_origin_timestamp) FROM parcel_events e WHERE e.batch_no < x.batch_no)
+        - INTERVAL 24 HOURS AS watermark
     FROM (SELECT DISTINCT batch_no FROM parcel_events) x
 )
 SELECT id, was_in_mpok, mpok_id, parcel_origin_timestamp, min(batch_no) AS batch_no

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventfold.functions.times import delay_text
 from eventfold.messages.customers import busy_customers, pair_with_customers, spending_per_customer
-from eventfold.plans.workspace import backlog_options, follow_topics, stored_topic, subscribe, work_table
+from eventfold.plans.workspace import backlog_job, backlog_options, follow_topics, stored_topic, subscribe, work_table
 from eventfold.points.matching import PARCEL_TIME, POINT_TIME, MatchRules, busy_points, sightings
 from eventfold.sources.deliveries import Deliveries, replayed
 from eventfold.sources.files import scratch_folder, work_folder
@@ -27,8 +27,10 @@ from eventfold.streaming.points import PointParcelJoin, PointTotals
 from eventfold.streaming.sinks import Changelog, TableAppender
 
 
-def _per_batch(spark: SparkSession, data_dir: str, table: str, query: Callable[[DataFrame], DataFrame], mode: str) -> DataFrame:
-    job = Changelog(spark, work_folder(spark, "changelog"), backlog_options(spark, data_dir, table), mode)
+def _per_batch(
+    spark: SparkSession, data_dir: str, table: str, query: Callable[[DataFrame], DataFrame], mode: str
+) -> DataFrame:
+    job = backlog_job(Changelog, spark, data_dir, table, mode=mode)
     with replayed({table: read_table(spark, data_dir, table)}) as deliveries:
         return job.drain(query(deliveries.stream(table)))
 
@@ -54,7 +56,7 @@ def subscribed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drained_topic_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages per sensor topic that a stream has counted when it has taken all there is."""
-    job = Changelog(spark, work_folder(spark, "topic-sizes"), backlog_options(spark, data_dir, "reading_messages"), "update")
+    job = backlog_job(Changelog, spark, data_dir, "reading_messages", mode="update")
     counted = job.drain(follow_topics(spark, data_dir, "reading_messages").groupBy("topic").count())
     return counted.groupBy("topic").agg(F.max("count").alias("messages"))
 
@@ -105,7 +107,9 @@ def pairs_of_a_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = (read_table(spark, data_dir, table) for table in ("mpok_events", "parcel_events"))
     salting = busy_points(*feeds, options.partitions(spark))
     job = PointParcelJoin(work_table(spark, "pairs"), work_folder(spark, "point-join"), options, salting)
-    return job.drain(stream_files(spark, table_path(data_dir, "mpok_events"), POINT_EVENT), _parcel_stream(spark, data_dir))
+    return job.drain(
+        stream_files(spark, table_path(data_dir, "mpok_events"), POINT_EVENT), _parcel_stream(spark, data_dir)
+    )
 
 
 def customer_pairs_across_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +124,7 @@ def customer_pairs_across_batches(spark: SparkSession, data_dir: str) -> DataFra
 
 def spending_on_a_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spend figures from a named query that triggers every second until it is stopped."""
-    job = CustomerSpending(spark, work_folder(spark, "spending"), backlog_options(spark, data_dir, "transaction_messages"))
+    job = backlog_job(CustomerSpending, spark, data_dir, "transaction_messages")
     try:
         job.start(subscribe(spark, data_dir, "transactions"))["spending"].processAllAvailable()
     finally:
@@ -143,6 +147,14 @@ def parcel_state_after_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_per_partition(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """How the service points and their sightings spread over a chosen number of state partitions."""
     options = backlog_options(spark, data_dir, "parcel_events")
-    job = PointTotals(spark, work_folder(spark, "point-totals"), replace(options, state_partitions=partitions or options.state_partitions))
+    job = PointTotals(
+        spark,
+        work_folder(spark, "point-totals"),
+        replace(options, state_partitions=partitions or options.state_partitions),
+    )
     job.drain(_parcel_stream(spark, data_dir))
-    return job.state().groupBy("partition_id").agg(F.count("*").alias("points"), F.sum("value.count").alias("sightings"))
+    return (
+        job.state()
+        .groupBy("partition_id")
+        .agg(F.count("*").alias("points"), F.sum("value.count").alias("sightings"))
+    )

@@ -5,7 +5,8 @@ from eventfold.plans import points_sql as points
 
 
 def _triggers(table: str) -> str:
-    return f"triggers AS (SELECT batch_no, row_number() OVER (ORDER BY batch_no) - 1 AS trigger FROM {table} GROUP BY batch_no)"
+    return f"""
+triggers AS (SELECT batch_no, row_number() OVER (ORDER BY batch_no) - 1 AS trigger FROM {table} GROUP BY batch_no)"""
 
 
 READING_MESSAGES = "SELECT * EXCLUDE (batch_no) FROM reading_messages WHERE topic = 'readings'"

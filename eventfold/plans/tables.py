@@ -27,4 +27,6 @@ def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each delivery's new parcel events into a table partitioned by day, and count them per day."""
     events = read_table(spark, data_dir, "parcel_events")
-    return events_per_day(load_deliveries(events, work_table(spark, "parcel_events"), work_folder(spark, "timeless-events")))
+    return events_per_day(
+        load_deliveries(events, work_table(spark, "parcel_events"), work_folder(spark, "timeless-events"))
+    )

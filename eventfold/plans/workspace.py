@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,9 @@ from eventfold.sources.catalog import Namespace, Table
 from eventfold.sources.files import work_folder
 from eventfold.sources.tables import read_table, table_bytes, table_path
 from eventfold.sources.topics import on_topic, subscribe_files
-from eventfold.streaming.job import RunOptions
+from eventfold.streaming.job import RunOptions, StreamJob
+
+Job = TypeVar("Job", bound=StreamJob)
 
 _TABLE_OF_TOPIC = {
     "readings": "reading_messages",
@@ -45,3 +48,8 @@ def work_table(spark: SparkSession, name: str) -> Table:
 def backlog_options(spark: SparkSession, data_dir: str, *tables: str) -> RunOptions:
     """Run options for a stream that takes the named tables and then ends."""
     return RunOptions.for_backlog(spark, table_bytes(spark, data_dir, *tables))
+
+
+def backlog_job(job_class: type[Job], spark: SparkSession, data_dir: str, *tables: str, **settings: object) -> Job:
+    """A job in a new folder under the shared one, sized to take the named tables and then end."""
+    return job_class(spark, work_folder(spark, job_class.name), backlog_options(spark, data_dir, *tables), **settings)

@@ -84,7 +84,10 @@ def lost_pairs(
         return rows.join(watermarks, "batch_no").select(*columns, late.alias("late"))
 
     pairs = match(
-        judged(point_events, POINT_COLUMNS, POINT_TIME), judged(parcel_events, PARCEL_COLUMNS, PARCEL_TIME), rules, salting
+        judged(point_events, POINT_COLUMNS, POINT_TIME),
+        judged(parcel_events, PARCEL_COLUMNS, PARCEL_TIME),
+        rules,
+        salting,
     )
     point_late, parcel_late = F.col("mpok_event_late"), F.col("parcel_late")
     side = F.when(point_late & parcel_late, "both").when(point_late, "mpok").otherwise("parcel")

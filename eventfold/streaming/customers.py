@@ -68,7 +68,10 @@ class CustomerSpending(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, options: RunOptions = RunOptions()):
         super().__init__(spark, folder, options)
-        schema = "customer_key string, transactions bigint, spent decimal(28,2), refunded decimal(28,2), largest decimal(18,2)"
+        schema = (
+            "customer_key string, transactions bigint, spent decimal(28,2), refunded decimal(28,2), "
+            "largest decimal(18,2)"
+        )
         self.table = LiveTable(spark, f"{folder}/spending", schema, newest_wins("customer_key"))
 
     def outputs(self, transactions: DataFrame) -> Mapping[str, Output]:

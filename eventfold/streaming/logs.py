@@ -43,7 +43,9 @@ class LogProgress(StreamJob):
             "log_dir string, jobs_started bigint, jobs_open bigint, tasks_ended bigint, finished boolean",
             newest_wins("log_dir"),
         )
-        self.quarantine = VersionedFolder(spark, f"{folder}/quarantine", "log_dir string, file_name string, line string")
+        self.quarantine = VersionedFolder(
+            spark, f"{folder}/quarantine", "log_dir string, file_name string, line string"
+        )
 
     def settings(self) -> dict[str, object]:
         return super().settings() | small_file_settings(self.spark)
@@ -54,7 +56,9 @@ class LogProgress(StreamJob):
             return super().drain(*streams)
 
     def outputs(self, lines: DataFrame) -> Mapping[str, Output]:
-        event_id = F.coalesce(*(F.when(is_kind(kind), kind.fields[kind.ids[0]].read("event")) for kind in _ID_SETS.values()))
+        event_id = F.coalesce(
+            *(F.when(is_kind(kind), kind.fields[kind.ids[0]].read("event")) for kind in _ID_SETS.values())
+        )
         marks = (
             parse_lines(lines, *(kind.only() for kind in _ID_SETS.values()))
             .withColumn("event_id", event_id)
@@ -63,7 +67,10 @@ class LogProgress(StreamJob):
                 "file_name",
                 F.when(F.col("event_kind").isNull(), F.col("line")).alias("line"),
                 F.coalesce(bitset_word("event_id"), F.lit(0)).alias("word"),
-                *(_or_zero(F.when(is_kind(kind), bitset_bit("event_id"))).alias(name) for name, kind in _ID_SETS.items()),
+                *(
+                    _or_zero(F.when(is_kind(kind), bitset_bit("event_id"))).alias(name)
+                    for name, kind in _ID_SETS.items()
+                ),
                 is_kind(APP_END).alias("finished"),
             )
         )
@@ -99,4 +106,7 @@ def _or_zero(bits: Column) -> Column:
 
 
 def _unite_sets(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("log_dir", "word").agg(*(F.bit_or(name).alias(name) for name in _ID_SETS), ever("finished").alias("finished"))
+    return (
+        rows.groupBy("log_dir", "word")
+        .agg(*(F.bit_or(name).alias(name) for name in _ID_SETS), ever("finished").alias("finished"))
+    )

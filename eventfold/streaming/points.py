@@ -22,7 +22,15 @@ from eventfold.points.matching import PARCEL_COLUMNS, PARCEL_TIME, POINT_TIME, M
 from eventfold.sources.catalog import Table
 from eventfold.sources.schemas import PARCEL_EVENT
 from eventfold.sources.versions import VersionedFolder
-from eventfold.streaming.job import Output, RunOptions, StreamJob, to_batches, to_folder, to_format, to_trigger_partitions
+from eventfold.streaming.job import (
+    Output,
+    RunOptions,
+    StreamJob,
+    to_batches,
+    to_folder,
+    to_format,
+    to_trigger_partitions,
+)
 from eventfold.streaming.live_table import LiveTable
 
 
@@ -134,7 +142,9 @@ class LateRows(StreamJob):
 
     name = "late_rows"
 
-    def __init__(self, spark: SparkSession, folder: str, options: RunOptions = RunOptions(), rules: MatchRules = MatchRules()):
+    def __init__(
+        self, spark: SparkSession, folder: str, options: RunOptions = RunOptions(), rules: MatchRules = MatchRules()
+    ):
         super().__init__(spark, folder, options)
         self.rules = rules
         self.dropped = VersionedFolder(
@@ -143,7 +153,8 @@ class LateRows(StreamJob):
         self.accounts = VersionedFolder(
             spark,
             f"{folder}/accounts",
-            "batch_no int, feed string, watermark_ts timestamp, arrived bigint, dropped bigint, newest map<string,bigint>",
+            "batch_no int, feed string, watermark_ts timestamp, arrived bigint, dropped bigint, "
+            "newest map<string,bigint>",
         )
 
     def outputs(self, point_events: DataFrame, parcel_events: DataFrame) -> Mapping[str, Output]:
@@ -191,7 +202,11 @@ class DistinctParcelEvents(StreamJob):
     name = "distinct_parcel_events"
 
     def __init__(
-        self, spark: SparkSession, folder: str, options: RunOptions = RunOptions(), delay: timedelta = MatchRules.parcel_delay
+        self,
+        spark: SparkSession,
+        folder: str,
+        options: RunOptions = RunOptions(),
+        delay: timedelta = MatchRules.parcel_delay,
     ):
         super().__init__(spark, folder, options)
         self.delay = delay
@@ -235,4 +250,7 @@ class PointTotals(StreamJob):
         return self.spark.read.format("statestore").load(self.checkpoint("totals"))
 
     def result(self) -> DataFrame:
-        return self.state().select("key.mpok_id", F.col("value.count").alias("sightings"), F.col("value.max").alias("last_seen"))
+        return (
+            self.state()
+            .select("key.mpok_id", F.col("value.count").alias("sightings"), F.col("value.max").alias("last_seen"))
+        )

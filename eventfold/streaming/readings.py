@@ -104,7 +104,12 @@ class ReadingWindows(StreamJob):
             .where(F.col("v").isNotNull())
             .withWatermark("event_time", delay_text(self.delay))
             .groupBy("id", F.window("event_time", delay_text(self.window)))
-            .agg(F.count("*").alias("readings"), F.sum("v").alias("total"), F.min("v").alias("low"), F.max("v").alias("high"))
+            .agg(
+                F.count("*").alias("readings"),
+                F.sum("v").alias("total"),
+                F.min("v").alias("low"),
+                F.max("v").alias("high"),
+            )
             .withColumn("window_start", F.col("window.start"))
         )
         return {"windows": to_batches(windows, self.table.apply, "update")}

@@ -41,7 +41,12 @@ _COLUMNS = {
         "currently_pdd": pa.bool_(),
         "dor": pa.bool_(),
     },
-    "mpok_events": {"id": pa.int64(), "mpok_origin_timestamp": _TIME, "aggregate_id": pa.int64(), "batch_no": pa.int32()},
+    "mpok_events": {
+        "id": pa.int64(),
+        "mpok_origin_timestamp": _TIME,
+        "aggregate_id": pa.int64(),
+        "batch_no": pa.int32(),
+    },
     "parcel_events": {
         "id": pa.int64(),
         "was_in_mpok": pa.bool_(),
@@ -73,14 +78,26 @@ def _parcels(rng: random.Random) -> dict[str, list[tuple]]:
     codes = [f"0{n}" for n in range(60)] + ["", " 01", "01 "]
     statuses = ["PDD"] * 5 + ["DOR"] * 3 + ["TRN", "TRN", "RET", "LST", "pdd", "DOR ", "", "￮", "\U0001f4e6", None]
     good_dates = [f"2025-03-{day:02} {time}" for day in (1, 5, 6, 7, 9, 13) for time in ("00:00", "02:30", "23:59")]
-    bad_dates = ["2025-02-30 10:00", "2025-03-09T10:00", "2025-3-9 10:00", "2025-03-09 24:00", "2025-03-09 10:00\n", "", None]
+    bad_dates = [
+        "2025-02-30 10:00",
+        "2025-03-09T10:00",
+        "2025-3-9 10:00",
+        "2025-03-09 24:00",
+        "2025-03-09 10:00\n",
+        "",
+        None,
+    ]
 
     def entry() -> dict | None:
         date = rng.choice(good_dates * 2 + bad_dates)
         return None if rng.random() < 0.05 else {"status": rng.choice(statuses), "status_date": date}
 
     updates = [
-        (rng.choice([*codes, None, *["00"] * 20]), rng.choice([None, [], *[[entry() for _ in range(n)] for n in range(1, 6)]]), rng.choice(BATCHES))
+        (
+            rng.choice([*codes, None, *["00"] * 20]),
+            rng.choice([None, [], *[[entry() for _ in range(n)] for n in range(1, 6)]]),
+            rng.choice(BATCHES),
+        )
         for _ in range(260)
     ]
     flags = [True, False]
@@ -101,7 +118,13 @@ def _events(rng: random.Random) -> dict[str, list[tuple]]:
     point_batches = [rng.choice([-1, 2, 7]) for _ in range(110)]
     points = [(rng.randrange(40), time(batch), rng.choice([0, 1, 1, *range(2, 30)]), batch) for batch in point_batches]
     parcels = [
-        (rng.randrange(25), rng.choice([True] * 6 + [False, None]), rng.choice([None, *[1] * 9, *range(18)]), time(batch), batch)
+        (
+            rng.randrange(25),
+            rng.choice([True] * 6 + [False, None]),
+            rng.choice([None, *[1] * 9, *range(18)]),
+            time(batch),
+            batch,
+        )
         for batch in rng.choices(BATCHES, k=320)
     ]
 
@@ -125,10 +148,14 @@ def _messages(rng: random.Random) -> dict[str, list[tuple]]:
     hour = int(START.timestamp())
 
     def second(batch_no: int) -> int:
-        return hour + 3600 * (BATCHES.index(batch_no) - rng.choice([0, 0, 0, 1, 2])) + rng.choice([-71, -21, -11, -10, -1, 0, 9, 10, 21, 70])
+        return hour + 3600 * (
+            BATCHES.index(batch_no) - rng.choice([0, 0, 0, 1, 2])
+        ) + rng.choice([-71, -21, -11, -10, -1, 0, 9, 10, 21, 70])
 
     def reading(batch_no: int) -> str | bytes | None:
-        v = rng.choice([1, 2, 2, 3, 4, -5, 2147483647, 2147483646, 2147483648, " +07 ", "12.7", "-0.9", "1e2", "", "x", "١"])
+        v = rng.choice(
+            [1, 2, 2, 3, 4, -5, 2147483647, 2147483646, 2147483648, " +07 ", "12.7", "-0.9", "1e2", "", "x", "١"]
+        )
         when = rng.choice([second(batch_no)] * 25 + [-3, 0, 5, 253402300800, 10**19, hour * 1000, f"{hour}.9\r\n", ""])
         whole = f"{rng.choice(sensors)},{v},{when}"
         return rng.choice([whole] * 20 + [f"{whole},more", "lonely", "a,1", "", None, b"b\xffd,1,2", "id,v,second"])
@@ -140,26 +167,49 @@ def _messages(rng: random.Random) -> dict[str, list[tuple]]:
             "second": rng.choice([second(batch_no)] * 4 + [2**63, "5", None]),
             "extra": {"v": 9},
         }
-        whole = json.dumps(dict(rng.sample(sorted(fields.items()), rng.choice([2, 4, 4]))), indent=rng.choice([None, 2]))
-        return rng.choice([whole] * 12 + [whole[:-2], whole + whole, f"{whole} x", f"[{whole}]", whole.replace('"', "'"), "", None])
+        whole = json.dumps(
+            dict(rng.sample(sorted(fields.items()), rng.choice([2, 4, 4]))), indent=rng.choice([None, 2])
+        )
+        return rng.choice(
+            [whole] * 12 + [whole[:-2], whole + whole, f"{whole} x", f"[{whole}]", whole.replace('"', "'"), "", None]
+        )
 
     customer_keys = ["1"] * 4 + ["2", "3", "4", "5", "6", "01", " 1", "", None]
 
     def transaction(batch_no: int) -> str | None:
         total = rng.choice(
-            ["12.34", "80.0", "61", "-7.005", "0.005", "0.004", "2.5e2", '"14.20"', '"1e1"', '"1,5"', '"n/a"', "null", "true"]
+            [
+                "12.34",
+                "80.0",
+                "61",
+                "-7.005",
+                "0.005",
+                "0.004",
+                "2.5e2",
+                '"14.20"',
+                '"1e1"',
+                '"1,5"',
+                '"n/a"',
+                "null",
+                "true",
+            ]
             + ["9999999999999999", "10000000000000000", "1e400", "[1]", '""', "0"]
         )
-        whole = f'{{\n  "customer_id": {rng.choice(["1", "1", "2", "1.0", chr(34) + "1" + chr(34), "null", str(2**63)])},\n  "total": {total}\n}}'
+        customer_id = rng.choice(["1", "1", "2", "1.0", '"1"', "null", str(2**63)])
+        whole = f'{{\n  "customer_id": {customer_id},\n  "total": {total}\n}}'
         return rng.choice([whole] * 15 + [whole[:-1], whole + "}", '{"total": 3}', "{}", "[]", "7", "null", "", None])
 
     return {
         "reading_messages": messages("readings", 420, lambda: rng.choice([*sensors, None]), reading)
         + messages("readings-json", 160, lambda: None, json_reading)
         + messages("heartbeats", 12, lambda: "a", reading),
-        "customer_messages": messages("customers", 45, lambda: rng.choice(customer_keys), lambda _: rng.choice(["Ann", "Bo", " Żo ", "", None]))
+        "customer_messages": messages(
+            "customers", 45, lambda: rng.choice(customer_keys), lambda _: rng.choice(["Ann", "Bo", " Żo ", "", None])
+        )
         + messages("other", 3, lambda: "1", lambda _: "Nobody"),
-        "transaction_messages": messages("transactions", 220, lambda: rng.choice([*customer_keys, "guest"]), transaction),
+        "transaction_messages": messages(
+            "transactions", 220, lambda: rng.choice([*customer_keys, "guest"]), transaction
+        ),
     }
 
 
@@ -173,16 +223,37 @@ def _logs(rng: random.Random) -> dict[str, list[tuple]]:
     def stage(**more) -> dict:
         parents = rng.sample(range(7), rng.randrange(4))
         name = rng.choice(["scan", "join"])
-        return some({"Stage ID": rng.randrange(6), "Stage Attempt ID": rng.choice([0, 0, 1]), "Stage Name": name, "Parent IDs": parents} | more)
+        return some(
+            {
+                "Stage ID": rng.randrange(6),
+                "Stage Attempt ID": rng.choice([0, 0, 1]),
+                "Stage Name": name,
+                "Parent IDs": parents,
+            } | more
+        )
 
     def plan(depth: int) -> dict:
-        metrics = [{"name": rng.choice(["peak memory", "rows"]), "accumulatorId": rng.randrange(4)} for _ in range(rng.randrange(3))]
+        metrics = [
+            {"name": rng.choice(["peak memory", "rows"]), "accumulatorId": rng.randrange(4)}
+            for _ in range(rng.randrange(3))
+        ]
         children = [plan(depth - 1) for _ in range(rng.choice([0, 1, 1, 2, 12 if depth == 1 else 1]))] if depth else []
-        return some({"nodeName": rng.choice(["Sort", "HashAggregate", 'Scan "children"']), "children": children, "metrics": metrics})
+        return some(
+            {
+                "nodeName": rng.choice(["Sort", "HashAggregate", 'Scan "children"']),
+                "children": children,
+                "metrics": metrics,
+            }
+        )
 
     def task_end() -> dict:
         updates = [{"ID": rng.randrange(4), "Update": rng.choice(["1", "300000", "999999", "n/a"])} for _ in range(2)]
-        info = {"Task ID": rng.choice([rng.randrange(70), -1, 2**40]), "Launch Time": ms(), "Finish Time": ms(), "Accumulables": updates}
+        info = {
+            "Task ID": rng.choice([rng.randrange(70), -1, 2**40]),
+            "Launch Time": ms(),
+            "Finish Time": ms(),
+            "Accumulables": updates,
+        }
         metrics = {
             "Executor Run Time": rng.choice([0, 10, 11, 20, 21, 300_000, 900_000]),
             "Peak Execution Memory": rng.choice([0, 2**18, 2**30]),
@@ -192,7 +263,12 @@ def _logs(rng: random.Random) -> dict[str, list[tuple]]:
             "Shuffle Write Metrics": {"Shuffle Bytes Written": 4},
             "Input Metrics": {"Bytes Read": rng.choice([0, 2**22])},
         }
-        reason = rng.choice([{"Reason": "Success"}] * 5 + [{"Reason": "Resubmitted"}, {"Reason": "ExceptionFailure", "Class Name": "a.B"}])
+        reason = rng.choice(
+            [{"Reason": "Success"}] * 5 + [
+                {"Reason": "Resubmitted"},
+                {"Reason": "ExceptionFailure", "Class Name": "a.B"},
+            ]
+        )
         return {
             "Stage ID": rng.randrange(3),
             "Stage Attempt ID": rng.choice([0, 0, 1]),
@@ -202,30 +278,76 @@ def _logs(rng: random.Random) -> dict[str, list[tuple]]:
         }
 
     def progress() -> dict:
-        operators = [some({"numRowsTotal": rng.randrange(9), "numRowsDroppedByWatermark": 1}) for _ in range(rng.randrange(3))]
+        operators = [
+            some({"numRowsTotal": rng.randrange(9), "numRowsDroppedByWatermark": 1}) for _ in range(rng.randrange(3))
+        ]
         ids = {"id": rng.choice("pq"), "runId": rng.choice("xy"), "batchId": rng.randrange(3)}
-        return {"progress": some(ids | {"batchDuration": rng.randrange(99), "stateOperators": operators, "sources": [{"numInputRows": 5}, {}]})}
+        return {
+            "progress": some(
+                ids | {
+                    "batchDuration": rng.randrange(99),
+                    "stateOperators": operators,
+                    "sources": [{"numInputRows": 5}, {}],
+                }
+            )
+        }
 
     def job_start() -> dict:
         stages = [stage() for _ in range(rng.randrange(7))]
         properties = some({"spark.job.description": " é\n", "spark.sql.execution.id": rng.choice(["0", "1", "x"])})
         ids = [info.get("Stage ID", 0) for info in stages]
-        return {"Job ID": rng.randrange(5), "Submission Time": ms(), "Stage Infos": stages, "Stage IDs": ids, "Properties": properties}
+        return {
+            "Job ID": rng.randrange(5),
+            "Submission Time": ms(),
+            "Stage Infos": stages,
+            "Stage IDs": ids,
+            "Properties": properties,
+        }
 
     makers = {
-        "SparkListenerApplicationStart": lambda: {"App Name": rng.choice(["etl"] * 4 + ["ETL"]), "App ID": "i", "Timestamp": ms(), "User": "u"},
+        "SparkListenerApplicationStart": lambda: {
+            "App Name": rng.choice(["etl"] * 4 + ["ETL"]),
+            "App ID": "i",
+            "Timestamp": ms(),
+            "User": "u",
+        },
         "SparkListenerApplicationEnd": lambda: {"Timestamp": ms()},
-        "SparkListenerExecutorAdded": lambda: {"Timestamp": ms(), "Executor ID": rng.choice("123"), "Executor Info": some({"Host": "h1", "Total Cores": rng.randrange(3)})},
+        "SparkListenerExecutorAdded": lambda: {
+            "Timestamp": ms(),
+            "Executor ID": rng.choice("123"),
+            "Executor Info": some({"Host": "h1", "Total Cores": rng.randrange(3)}),
+        },
         "SparkListenerExecutorRemoved": lambda: {"Timestamp": ms(), "Executor ID": rng.choice("124")},
         "SparkListenerJobStart": job_start,
-        "SparkListenerJobEnd": lambda: {"Job ID": rng.randrange(6), "Completion Time": ms(), "Job Result": {"Result": rng.choice(["JobSucceeded", "JobFailed"])}},
-        "SparkListenerStageCompleted": lambda: {"Stage Info": stage(**{"Submission Time": ms(), "Completion Time": ms()})},
+        "SparkListenerJobEnd": lambda: {
+            "Job ID": rng.randrange(6),
+            "Completion Time": ms(),
+            "Job Result": {"Result": rng.choice(["JobSucceeded", "JobFailed"])},
+        },
+        "SparkListenerStageCompleted": lambda: {
+            "Stage Info": stage(**{"Submission Time": ms(), "Completion Time": ms()})
+        },
         "SparkListenerTaskEnd": task_end,
-        SQL_START.name: lambda: {"executionId": rng.randrange(3), "description": "d", "sparkPlanInfo": plan(4), "time": ms()},
-        SQL_END.name: lambda: {"executionId": rng.randrange(4), "time": ms(), "errorMessage": rng.choice(["", None, "oops"])},
+        SQL_START.name: lambda: {
+            "executionId": rng.randrange(3),
+            "description": "d",
+            "sparkPlanInfo": plan(4),
+            "time": ms(),
+        },
+        SQL_END.name: lambda: {
+            "executionId": rng.randrange(4),
+            "time": ms(),
+            "errorMessage": rng.choice(["", None, "oops"]),
+        },
         STREAM_PROGRESS.name: progress,
     }
-    kinds = [*makers, *["SparkListenerTaskEnd"] * 7, "SparkListenerJobStart", "SparkListenerStageCompleted", STREAM_PROGRESS.name]
+    kinds = [
+        *makers,
+        *["SparkListenerTaskEnd"] * 7,
+        "SparkListenerJobStart",
+        "SparkListenerStageCompleted",
+        STREAM_PROGRESS.name,
+    ]
 
     def line(damage: float) -> str:
         kind = rng.choice(kinds)
@@ -233,15 +355,25 @@ def _logs(rng: random.Random) -> dict[str, list[tuple]]:
         name = rng.choice([kind] * 25 + [kind.lower(), f"{kind} ", "com.example.Other"])
         text = json.dumps({"Event": name} | some(makers[kind]()) | extra, ensure_ascii=False)
         if rng.random() < damage:
-            return rng.choice(["", text[:-1], text + text, f"{text} x", f"[{text}]", '{"Event": 5}', '{"level": "WARN"}', "### é"])
+            return rng.choice(
+                ["", text[:-1], text + text, f"{text} x", f"[{text}]", '{"Event": 5}', '{"level": "WARN"}', "### é"]
+            )
         return rng.choice([text] * 20 + [f" {text} ", text.replace('"Event": "S', '"Event": "\\u0053')])
 
     lines = [("no logs", "stdout", 1, line(0)), ("no logs", "EventLog.bak", 1, line(0))]
-    names = ["eventlog", "eventlog-2025-03-08--10-00.gz", "eventlog-2025-03-08--09-00", "eventlog.1", "copy-of-eventlog"]
+    names = [
+        "eventlog",
+        "eventlog-2025-03-08--10-00.gz",
+        "eventlog-2025-03-08--09-00",
+        "eventlog.1",
+        "copy-of-eventlog",
+    ]
     for number, log_dir in enumerate(["big", "a b+c%20", "é=1", *(f"log-{n}" for n in range(11))]):
         for file_name in rng.sample(names, rng.randrange(2, 5)):
             count, damage = rng.randrange(1, 120 if log_dir == "big" else 30), [0, 0, 0.04][number % 3]
-            texts = [line(damage) for _ in range(count)] + ([line(1)] if number % 3 == 1 and file_name == "eventlog" else [])
+            texts = [line(damage) for _ in range(count)] + (
+                [line(1)] if number % 3 == 1 and file_name == "eventlog" else []
+            )
             lines += [(log_dir, file_name, line_no, text) for line_no, text in enumerate(texts, 1)]
     rng.shuffle(lines)
     known = [(kind.name, ["Event", *makers.get(kind.name, dict)()]) for kind in ALL_KINDS]

@@ -18,7 +18,9 @@ def at(text: str) -> datetime:
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     arrow_schema = to_arrow_schema(to_struct_type(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema))
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema)
+    )
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:

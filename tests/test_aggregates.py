@@ -28,7 +28,9 @@ def test_scalar_and_struct_state(spark, partitions):
 
 def test_the_final_step_decides_the_result(spark):
     scalar = Aggregate(F.lit(0), lambda state, value: F.lit(1), F.max, finish=lambda state: F.lit(3))
-    struct = Aggregate(record(id=F.lit(0)), lambda state, value: state, {"id": F.max}, lambda state: record(id=F.lit(3)))
+    struct = Aggregate(
+        record(id=F.lit(0)), lambda state, value: state, {"id": F.max}, lambda state: record(id=F.lit(3))
+    )
     result = _by_parity(spark, 2).agg(scalar("id").alias("scalar"), struct("id").alias("struct"))
     assert sorted_rows(result) == [(0, 3, {"id": 3}), (1, 3, {"id": 3})]
 
@@ -47,7 +49,14 @@ def test_statistics_are_accurate_at_the_limits_of_int(spark):
     result = dict(rows_of(frame(spark, "g string, v int", rows).groupBy("g").agg(integer_statistics()("v").alias("s"))))
     assert result.pop("none") == {"n": 0, "total": 0, "low": None, "high": None, "mean": None, "variance": None}
     for name, values in groups.items():
-        exact = [len(values), sum(values), min(values), max(values), statistics.mean(values), statistics.pvariance(values)]
+        exact = [
+            len(values),
+            sum(values),
+            min(values),
+            max(values),
+            statistics.mean(values),
+            statistics.pvariance(values),
+        ]
         assert list(result[name].values()) == pytest.approx(exact, rel=1e-12)
     assert result["equal"]["variance"] == 0
 
@@ -60,7 +69,9 @@ def test_largest_values_against_brute_force(spark, parts):
     result = largest_values(3).per_group(frame(spark, "k string, v int", rows).repartition(5), ["k"], "v", "top", parts)
     counts = {key: Counter(v for k, v in rows if k == key and v is not None) for key, _ in rows}
     assert dict(rows_of(result)) == {
-        key: [{"value": v, "copies": n} for v, n in sorted(counted.items(), reverse=True)[:3]] for key, counted in counts.items()
+        key: [
+            {"value": v, "copies": n} for v, n in sorted(counted.items(), reverse=True)[:3]
+        ] for key, counted in counts.items()
     }
 
 
@@ -73,4 +84,6 @@ def test_a_fold_counts_every_copy(spark):
         finish=lambda state: -state,
     )
     values = spark.range(100_001).select(F.lit("k").alias("k"), F.when(F.col("id") < 5, 2).otherwise(3).alias("v"))
-    assert rows_of(product.per_group(values, ["k"], "v", "product")) == [("k", -(2**5 * pow(3, 99_996, modulus) % modulus))]
+    assert rows_of(product.per_group(values, ["k"], "v", "product")) == [
+        ("k", -(2**5 * pow(3, 99_996, modulus) % modulus))
+    ]

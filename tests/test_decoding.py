@@ -50,8 +50,18 @@ def test_epoch_seconds_outside_the_calendar_are_null(session):
 
 def test_only_exact_minute_stamps_parse(session):
     good = ["2024-02-29 23:59", "2025-03-09 02:30", "1969-12-31 23:59"]
-    bad = ["2025-02-29 10:00", "2025-03-09 24:00", "2025-03-09T10:00", "2025-3-09 10:00", "2025-03-09 10:00\n", "", None]
-    assert _applied(session, "string", good + bad, parse_minute) == {text: at(text) for text in good} | dict.fromkeys(bad)
+    bad = [
+        "2025-02-29 10:00",
+        "2025-03-09 24:00",
+        "2025-03-09T10:00",
+        "2025-3-09 10:00",
+        "2025-03-09 10:00\n",
+        "",
+        None,
+    ]
+    assert _applied(
+        session, "string", good + bad, parse_minute
+    ) == {text: at(text) for text in good} | dict.fromkeys(bad)
     assert _applied(session, "string", good, lambda x: format_minute(parse_minute(x))) == dict(zip(good, good))
 
 
@@ -71,8 +81,25 @@ def test_delimited_text_takes_any_schema_and_separator(session):
 
 def test_json_must_be_exactly_one_object(session):
     valid = ['{"n": 1}', ' {\n"n":1 }\r\n', '{"n": 0, "n": 1}', '{"N": 2, "other": {"n": 3}, "n": 1}']
-    invalid = ['{"n": 1', '{"n": 1}{"n": 1}', '{"n": 1},{"n": 1}', '{"n": 1}]} x', '[{"n": 1}]', "{'n': 1}", '{"n": 1,}']
-    invalid += ['{"x": {"y": tru}, "n": 1}', '{"x": NaN, "n": 1}', '{"x": "a\tb", "n": 1}', "1", '"text"', "null", "", None]
+    invalid = [
+        '{"n": 1',
+        '{"n": 1}{"n": 1}',
+        '{"n": 1},{"n": 1}',
+        '{"n": 1}]} x',
+        '[{"n": 1}]',
+        "{'n': 1}",
+        '{"n": 1,}',
+    ]
+    invalid += [
+        '{"x": {"y": tru}, "n": 1}',
+        '{"x": NaN, "n": 1}',
+        '{"x": "a\tb", "n": 1}',
+        "1",
+        '"text"',
+        "null",
+        "",
+        None,
+    ]
     decoded = decode_json(frame(session, "text string", [(text,) for text in valid + invalid]), F.col("text"), "n int")
     assert rows_of(decoded) == [(text, True, 1) for text in valid] + [(text, False, None) for text in invalid]
 
@@ -119,7 +146,9 @@ def test_bad_transactions_are_quarantined_with_their_problem(spark, folder):
 
 
 def test_kafka_records_become_messages(spark):
-    record = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    record = (
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    )
     messages = from_kafka(frame(spark, record, [(b"k", b"v", "t", 0, 0, at("2025-03-03"), 1)]))
     assert messages.schema == _messages(spark).schema
     assert rows_of(messages) == rows_of(_messages(spark, (b"k", b"v")))

@@ -62,8 +62,15 @@ def test_hot_keys(spark, tables):
 
 def test_hot_keys_among_more_keys_than_a_sketch_holds(spark):
     slot = F.col("id") % 1000
-    key = F.when(slot < 333, "third").when(slot < 343, "one percent").when(slot < 347, "less").otherwise(F.col("id").cast("string"))
-    reported = dict(rows_of(hot_keys({"feed": spark.range(0, 1_000_000, 1, 4).select(key)}), "hot_key", "estimated_rows"))
+    key = (
+        F.when(slot < 333, "third")
+        .when(slot < 343, "one percent")
+        .when(slot < 347, "less")
+        .otherwise(F.col("id").cast("string"))
+    )
+    reported = dict(
+        rows_of(hot_keys({"feed": spark.range(0, 1_000_000, 1, 4).select(key)}), "hot_key", "estimated_rows")
+    )
     assert reported == {"third": pytest.approx(333_000, abs=5_000), "one percent": pytest.approx(10_000, abs=5_000)}
 
 
@@ -122,15 +129,22 @@ def test_the_delivery_model_beats_the_baseline_on_held_out_days(spark, folder):
 
 def test_the_model_sees_nothing_after_the_handover(spark, folder):
     shared = [("REG", "2025-03-03 08:00"), ("PDD", "2025-03-04 08:00")]
-    histories = {"01a": [("DOR", "2025-03-05 08:00")], "01b": [("HLD", "2025-03-04 08:01"), ("DOR", "2025-03-05 08:01")]}
+    histories = {
+        "01a": [("DOR", "2025-03-05 08:00")],
+        "01b": [("HLD", "2025-03-04 08:01"), ("DOR", "2025-03-05 08:01")],
+    }
     histories["01c"] = [("DOR", "2025-03-04 07:00")]
-    entries = frame(spark, ENTRY, [(code, status, at(time)) for code, own in histories.items() for status, time in shared + own])
+    entries = frame(
+        spark, ENTRY, [(code, status, at(time)) for code, own in histories.items() for status, time in shared + own]
+    )
     examples = model.examples(entries, timedelta(hours=24))
     assert sorted_rows(examples, "code", "on_time") == [("01a", True), ("01b", False), ("01c", False)]
     assert examples.select("traits").distinct().count() == 1
 
     model.train(examples.where(F.lit(False)), folder)
-    assert [probability for (probability,) in rows_of(model.score(examples, folder), "probability")] == pytest.approx([0.5] * 3)
+    assert [
+        probability for (probability,) in rows_of(model.score(examples, folder), "probability")
+    ] == pytest.approx([0.5] * 3)
 
 
 def test_failure_causes_cover_all_failures(spark, tables):
@@ -147,7 +161,10 @@ def test_messages_are_grouped_by_their_innermost_cause(spark):
     errors = [
         ("java.io.IOException", "Cannot open /lake/a/part-1.parquet on node-01.example:7077"),
         ("java.io.IOException", "Cannot open s3a://bucket/b on  node-22.example"),
-        ("org.apache.spark.SparkException", "Task 7 failed\nCaused by: java.io.IOException: Cannot open /c on n1.example\n\tat X"),
+        (
+            "org.apache.spark.SparkException",
+            "Task 7 failed\nCaused by: java.io.IOException: Cannot open /c on n1.example\n\tat X",
+        ),
         ("java.io.IOException", "Disk full after 1.5 s"),
         ("java.lang.NumberFormatException", 'Cannot read "12x"'),
         ("java.lang.NumberFormatException", 'Cannot read "/ or n/a"'),
@@ -157,7 +174,11 @@ def test_messages_are_grouped_by_their_innermost_cause(spark):
         {
             "Event": "SparkListenerTaskEnd",
             "Task Info": {"Task ID": n},
-            "Task End Reason": {"Reason": "ExceptionFailure" if name else "TaskKilled", "Class Name": name, "Description": text},
+            "Task End Reason": {
+                "Reason": "ExceptionFailure" if name else "TaskKilled",
+                "Class Name": name,
+                "Description": text,
+            },
         }
         for n, (name, text) in enumerate(errors)
     ]

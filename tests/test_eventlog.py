@@ -38,7 +38,9 @@ def _job_end(job_id: int, **more) -> str:
 
 @pytest.fixture
 def known(spark):
-    return frame(spark, TABLES["eventlog_kinds"], [(JOB_END.name, ["Event", "Job ID"]), ("com.example.Known", ["Event"])])
+    return frame(
+        spark, TABLES["eventlog_kinds"], [(JOB_END.name, ["Event", "Job ID"]), ("com.example.Known", ["Event"])]
+    )
 
 
 def test_archives_come_by_name_and_the_live_file_last(spark, tmp_path, folder):
@@ -90,7 +92,11 @@ def test_replay(spark, tmp_path, folder, known):
         ("truncated", "truncated", 1, 0, 0, "eventlog", 2),
     ]
     in_log_order = replay.events(JOB_END).where("log_dir = 'complete'").orderBy("position")
-    assert rows_of(in_log_order, "file_name", "line_no", "job_id") == [(OLDER, 1, 1), ("eventlog", 1, 3), ("eventlog", 2, 3)]
+    assert rows_of(in_log_order, "file_name", "line_no", "job_id") == [
+        (OLDER, 1, 1),
+        ("eventlog", 1, 3),
+        ("eventlog", 2, 3),
+    ]
     assert sorted_rows(replay.quarantine(), "log_dir", "fault", "line") == [
         ("complete", "unknown_event", strange),
         ("complete", "unknown_event", strange),
@@ -99,7 +105,10 @@ def test_replay(spark, tmp_path, folder, known):
         ("failed", "malformed", cut_off),
         ("truncated", "malformed", cut_off),
     ]
-    assert sorted_rows(replay.unknown) == [("complete", JOB_END.name, "Zone", 1), ("complete", "com.example.Strange", None, 2)]
+    assert sorted_rows(replay.unknown) == [
+        ("complete", JOB_END.name, "Zone", 1),
+        ("complete", "com.example.Strange", None, 2),
+    ]
     with pytest.raises(ReplayError, match="2 folders"):
         replay.raise_for_errors()
 
@@ -124,7 +133,9 @@ def test_deep_plans_and_long_chains(spark):
         {"Event": JOB_START.name, "Job ID": 0, "Stage Infos": stages},
     ]
     lines = frame(spark, LOG_LINE, [("a", "eventlog", n, json.dumps(event)) for n, event in enumerate(events, 1)])
-    assert sorted_rows(graphs.plan_nodes(lines), "depth", "subtree_nodes") == [(n, depth + 1 - n) for n in range(depth + 1)]
+    assert sorted_rows(
+        graphs.plan_nodes(lines), "depth", "subtree_nodes"
+    ) == [(n, depth + 1 - n) for n in range(depth + 1)]
     assert rows_of(graphs.critical_paths(lines), "stages", "depth") == [(depth, depth)]
 
 
@@ -143,14 +154,18 @@ def test_a_log_that_spark_wrote(spark, tmp_path, folder):
     root = tmp_path / "logs"
     root.mkdir()
     environment = os.environ | {"PYTHONPATH": str(Path(__file__).parents[1])}
-    subprocess.run([sys.executable, "-c", _LOGGED_APPLICATION, str(root)], check=True, cwd=tmp_path, env=environment, timeout=300)
+    subprocess.run(
+        [sys.executable, "-c", _LOGGED_APPLICATION, str(root)], check=True, cwd=tmp_path, env=environment, timeout=300
+    )
 
     replay = replay_folders(spark, str(root), folder, pattern="events_*")
     assert rows_of(replay.summary, "outcome") == [("complete",)]
     assert set(rows_of(replay.events(JOB_START), "description")) == {("counting",)}
 
     lines = scan_log_folders(spark, str(root), f"{folder}/again", pattern="events_*").lines
-    assert rows_of(applications.applications(lines), "app_name", "jobs", "failed_jobs", "tasks") == [("logged", 2, 0, 3)]
+    assert rows_of(
+        applications.applications(lines), "app_name", "jobs", "failed_jobs", "tasks"
+    ) == [("logged", 2, 0, 3)]
     assert rows_of(applications.sql_executions(lines), "outcome") == [("completed",)]
     assert sorted_rows(tasks.stage_metrics(lines), "tasks", "succeeded") == [(1, 1), (2, 2)]
     assert ("HashAggregate", 2) in rows_of(graphs.operator_memory(lines), "node_name", "tasks")

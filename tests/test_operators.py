@@ -57,7 +57,10 @@ def test_exact_quantiles(spark):
     rows = [(rng.choice(KEYS), rng.choice([None, 7, 7, rng.randrange(-(2**21), 2**21)])) for _ in range(500)]
     rows += [("one", 5), ("none", None)]
     fractions = {"low": 0, "p10": 0.1, "median": 0.5, "high": 1}
-    result = {key: rest for key, *rest in rows_of(exact_quantiles(frame(spark, "k string, v bigint", rows), ["k"], "v", **fractions))}
+    result = {
+        key: rest
+        for key, *rest in rows_of(exact_quantiles(frame(spark, "k string, v bigint", rows), ["k"], "v", **fractions))
+    }
     assert result.pop("none") == [None] * 4
     for key in {*KEYS, "one"}:
         values = [v for k, v in rows if k == key and v is not None]
@@ -88,7 +91,9 @@ def _timed_rows(seed: int, count: int) -> list[tuple]:
 
 def _sides(spark, left_rows, right_rows) -> tuple[Side, Side]:
     schema = "id int, k string, t timestamp"
-    return Side(frame(spark, schema, left_rows), "k", "t", "left_"), Side(frame(spark, schema, right_rows), "k", "t", "right_")
+    return Side(frame(spark, schema, left_rows), "k", "t", "left_"), Side(
+        frame(spark, schema, right_rows), "k", "t", "right_"
+    )
 
 
 def _saltings(left: Side, right: Side) -> list[Salting]:
@@ -104,7 +109,9 @@ def test_interval_join_against_brute_force(spark, since, until):
     left_rows, right_rows = _timed_rows(1, 40), _timed_rows(2, 150)
     left, right = _sides(spark, left_rows, right_rows)
     expected = in_order(
-        a + b for a in left_rows for b in right_rows if None not in a + b and a[1] == b[1] and since <= b[2] - a[2] <= until
+        a + b for a in left_rows for b in right_rows if None not in a + b and a[
+            1
+        ] == b[1] and since <= b[2] - a[2] <= until
     )
     assert expected
     for salting in _saltings(left, right):
@@ -164,7 +171,9 @@ def test_sessions_from_fragments_of_several_deliveries(spark, slice_seconds):
     rng = random.Random(slice_seconds)
     events = [(rng.choice(KEYS), rng.randrange(-300, 600), 1) for _ in range(250)]
     sessions = Sessions(["k"], ["n"], gap=10, slice_seconds=slice_seconds)
-    first, second = (sessions.fragments(frame(spark, "k string, second bigint, n int", events[i::2]), "second") for i in (0, 1))
+    first, second = (
+        sessions.fragments(frame(spark, "k string, second bigint, n int", events[i::2]), "second") for i in (0, 1)
+    )
 
     expected = []
     for key, second_of_event, _ in in_order(events):

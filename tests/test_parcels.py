@@ -26,7 +26,9 @@ def _updates(spark, *updates: tuple):
         status, time = text.split()
         return {"status": status, "status_date": f"2022-12-06 {time}"}
 
-    return frame(spark, TABLES["parcel_updates"], [(code, list(map(entry, texts)), batch) for batch, code, *texts in updates])
+    return frame(
+        spark, TABLES["parcel_updates"], [(code, list(map(entry, texts)), batch) for batch, code, *texts in updates]
+    )
 
 
 def _state(result) -> list[tuple]:
@@ -35,7 +37,9 @@ def _state(result) -> list[tuple]:
 
 def test_three_batches(spark, folder):
     store = ParcelStore(spark, folder)
-    store.replay(_updates(spark, (1, "001", "PDD 12:00"), (2, "001", "PDD 12:00", "DOR 13:00"), (3, "002", "PDD 12:00")))
+    store.replay(
+        _updates(spark, (1, "001", "PDD 12:00"), (2, "001", "PDD 12:00", "DOR 13:00"), (3, "002", "PDD 12:00"))
+    )
     assert _state(store.states.read(1)) == [("001", "12:00", T, T, N)]
     assert _state(store.states.read(2)) == [("001", "13:00", T, N, T)]
     assert _state(store.current()) == [("001", "13:00", T, N, T), ("002", "12:00", T, T, N)]
@@ -83,7 +87,9 @@ def test_status_codes_and_deleting_are_choices(spark):
         ("b", "12:00", T, N, T),
         ("c", "12:00", T, T, N),
     ]
-    assert _state(flags_from_history(dated_entries(updates), codes)) == [("b", "12:00", N, N, T), ("c", "12:00", T, T, N)]
+    assert _state(
+        flags_from_history(dated_entries(updates), codes)
+    ) == [("b", "12:00", N, N, T), ("c", "12:00", T, T, N)]
 
 
 def test_replay_continues_from_the_last_complete_state(spark, awkward_dir, folder):

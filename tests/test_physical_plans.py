@@ -11,7 +11,9 @@ from eventfold.session import session_settings
 
 
 def _executed_plan(spark, job, folder: str) -> str:
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 1_000}):
+    with session_settings(
+        spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 1_000}
+    ):
         result = job(spark, folder)
         result.collect()
         return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
@@ -57,7 +59,9 @@ def test_no_python_no_pairing_of_all_rows_and_no_single_task(spark, awkward_dir,
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop|Broadcast|SinglePartition", plan)
 
 
-@pytest.mark.parametrize("job", [messages.custom_aggregate_struct, points.custom_aggregate_scalar], ids=["struct", "scalar"])
+@pytest.mark.parametrize(
+    "job", [messages.custom_aggregate_struct, points.custom_aggregate_scalar], ids=["struct", "scalar"]
+)
 def test_user_defined_aggregates_hash_and_combine_before_one_shuffle(spark, awkward_dir, job):
     plan = _executed_plan(spark, job, awkward_dir)
     assert (plan.count(" HashAggregate"), plan.count("Exchange"), plan.count("Sort")) == (2, 1, 0)

@@ -35,7 +35,9 @@ def test_counts_against_brute_force(spark, hours, max_events_per_window):
         return None if rng.random() < 0.05 else at("1970-01-01") + offset
 
     events = [(n % 70, time(), rng.choice([1, 1, 2, 3])) for n in range(80)]
-    seen = [(rng.randrange(12), rng.choice([True, True, False, None]), rng.choice([1, 2, None]), time()) for _ in range(600)]
+    seen = [
+        (rng.randrange(12), rng.choice([True, True, False, None]), rng.choice([1, 2, None]), time()) for _ in range(600)
+    ]
 
     def counts(start, point) -> tuple:
         inside = [(parcel, t) for parcel, flag, place, t in set(seen) if flag and place == point and t and start]

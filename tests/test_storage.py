@@ -56,7 +56,9 @@ def test_exported_files_are_in_order_by_name(spark, folder):
         exported = export_sorted(frame(spark, "k string, n int", rows), ["k", "n"], folder)
     paths = sorted(_data_files(folder))
     assert len(paths) > 8
-    assert [tuple(row.values()) for path in paths for row in pq.read_table(path, partitioning=None).to_pylist()] == in_order(rows)
+    assert [
+        tuple(row.values()) for path in paths for row in pq.read_table(path, partitioning=None).to_pylist()
+    ] == in_order(rows)
     assert sorted_rows(exported) == [(n, *row) for n, row in enumerate(in_order(rows), 1)]
 
 
@@ -106,7 +108,9 @@ def test_rebuilding_keeps_the_old_table_until_the_new_one_is_complete(spark, nam
     assert rows_of(table.read()) == [(1, 2, "x")]
 
     assert rows_of(table.rebuild(lambda rows: rows.drop("old"))) == [(1, "x")]
-    assert (table.partition_columns(), table.properties(), namespace.table_names()) == (["p"], {"team": "a"}, ["events"])
+    assert (
+        table.partition_columns(), table.properties(), namespace.table_names()
+    ) == (["p"], {"team": "a"}, ["events"])
 
 
 @pytest.mark.parametrize(

@@ -97,11 +97,15 @@ def _quarantined(job: StreamJob):
 
 
 def test_running_lists(spark, folder, check, topic):
-    check(lambda: RunningLists(spark, folder, ROCKSDB, chunk_seconds=60), [topic("readings")], messages_sql.RUNNING_LISTS)
+    check(
+        lambda: RunningLists(spark, folder, ROCKSDB, chunk_seconds=60), [topic("readings")], messages_sql.RUNNING_LISTS
+    )
 
 
 def test_json_running_lists(spark, folder, check, topic):
-    job = check(lambda: JsonRunningLists(spark, folder, ROCKSDB), [topic("readings-json")], messages_sql.JSON_RUNNING_LISTS)
+    job = check(
+        lambda: JsonRunningLists(spark, folder, ROCKSDB), [topic("readings-json")], messages_sql.JSON_RUNNING_LISTS
+    )
     assert set(rows_of(_quarantined(job), "problem")) == {("bad_json",), ("no_id",)}
 
 
@@ -145,13 +149,20 @@ def test_customer_transactions_within_a_day(namespace, folder, check, topic):
 
 def test_topic_archive(namespace, folder, check, table):
     stored = [table(name) for name in messages.MESSAGE_TABLES]
-    job = check(lambda: TopicArchive(namespace.table("archive"), folder), stored, messages_sql.ARCHIVE_VOLUME, view=archive_volume)
+    job = check(
+        lambda: TopicArchive(namespace.table("archive"), folder),
+        stored,
+        messages_sql.ARCHIVE_VOLUME,
+        view=archive_volume,
+    )
     assert job.table.partition_columns() == ["topic", "broker_date"]
 
 
 def test_parcel_status(spark, folder, check, table):
     updates = table("parcel_updates")
-    job = check(lambda: ParcelStatus(spark, folder, initial=table("parcel_states")), [updates], parcels_sql.STATE_FROM_STORED)
+    job = check(
+        lambda: ParcelStatus(spark, folder, initial=table("parcel_states")), [updates], parcels_sql.STATE_FROM_STORED
+    )
     assert job.store.quarantine.read_many().count() == updates.where("code IS NULL").count() > 0
 
 
@@ -162,7 +173,9 @@ def test_overdue_parcels(spark, folder, check, table):
 
 def test_point_parcel_join(namespace, folder, check, feeds):
     salting = busy_points(*feeds, 100)
-    job = check(lambda: PointParcelJoin(namespace.table("pairs"), folder, ROCKSDB, salting), feeds, points_sql.PAIRS_IN_TIME)
+    job = check(
+        lambda: PointParcelJoin(namespace.table("pairs"), folder, ROCKSDB, salting), feeds, points_sql.PAIRS_IN_TIME
+    )
     assert _rows_let_go(job, "pairs") > 0
 
 
@@ -202,7 +215,10 @@ def test_state_per_partition_accounts_for_all_sightings(spark, awkward_dir, feed
 
 def _messages(spark, topic: str, *deliveries: list[tuple]):
     keyed = [(batch_no, *message) for batch_no, delivery in enumerate(deliveries) for message in delivery]
-    rows = [(key, value, topic, 0, offset, at("2025-03-03"), 1, batch_no) for offset, (batch_no, key, value) in enumerate(keyed)]
+    rows = [
+        (key, value, topic, 0, offset, at("2025-03-03"), 1, batch_no)
+        for offset, (batch_no, key, value) in enumerate(keyed)
+    ]
     return frame(spark, TABLES["reading_messages"], rows)
 
 
@@ -233,7 +249,10 @@ def test_a_customer_meets_later_transactions(spark, namespace, folder, tmp_path)
     transactions = _messages(spark, "transactions", [], *([(b"1", payload)] for payload in payloads))
     job = CustomerTransactions(namespace.table("pairs"), folder, ROCKSDB)
     pairs = job.drain(*_published(tmp_path, customers=customers, transactions=transactions))
-    assert sorted_rows(pairs, "customer_key", "customer_name", "total") == [("1", "Ann", Decimal(105)), ("1", "Ann", Decimal(200))]
+    assert sorted_rows(pairs, "customer_key", "customer_name", "total") == [
+        ("1", "Ann", Decimal(105)),
+        ("1", "Ann", Decimal(200)),
+    ]
 
 
 def test_both_ends_of_the_day_match_and_rejected_events_move_no_watermark(spark, namespace, folder, tmp_path):
@@ -241,8 +260,15 @@ def test_both_ends_of_the_day_match_and_rejected_events_move_no_watermark(spark,
     far_ahead = start + 30 * day
     points = [(0, start, 0, 0), (1, far_ahead, 5, 0)]
     parcels = [(9, False, 0, far_ahead, 0), (8, True, None, far_ahead, 0), (2, True, 0, start - second, 0)]
-    parcels += [(0, True, 0, start, 1), (1, True, 0, start + day, 1), (3, True, 0, start + day + second, 1), (4, True, 9, start, 1)]
-    streams = _published(tmp_path, a=frame(spark, TABLES["mpok_events"], points), b=frame(spark, TABLES["parcel_events"], parcels))
+    parcels += [
+        (0, True, 0, start, 1),
+        (1, True, 0, start + day, 1),
+        (3, True, 0, start + day + second, 1),
+        (4, True, 9, start, 1),
+    ]
+    streams = _published(
+        tmp_path, a=frame(spark, TABLES["mpok_events"], points), b=frame(spark, TABLES["parcel_events"], parcels)
+    )
     pairs = PointParcelJoin(namespace.table("pairs"), folder, ROCKSDB).drain(*streams)
     assert sorted_rows(pairs) == [(0, start, 0, 0, True, 0, start), (0, start, 0, 1, True, 0, start + day)]
 
@@ -276,7 +302,9 @@ def test_log_progress_reads_each_file_once(spark, folder, tmp_path):
 
 def test_the_monitor_records_every_trigger(spark, awkward_dir, topic):
     triggers = messages.stream_live_monitor(spark, awkward_dir).orderBy("trigger_id").collect()
-    assert [row.input_rows for row in triggers] == [count for _, count in sorted_rows(topic("readings").groupBy("batch_no").count())]
+    assert [row.input_rows for row in triggers] == [
+        count for _, count in sorted_rows(topic("readings").groupBy("batch_no").count())
+    ]
     assert all(0 < row.duration_ms and 0 < row.lag_ms and 0 < row.state_bytes for row in triggers)
     assert 0 < triggers[0].state_rows < triggers[-1].state_rows
 
