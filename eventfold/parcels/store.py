@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from eventfold.parcels.entries import StatusCodes
 from eventfold.parcels.state import apply_batch, apply_entries, change_feed, deciding_entries
+from eventfold.session import shuffle_partitions
+from eventfold.sources.buckets import bucketed_by
 from eventfold.sources.schemas import HISTORY, PARCEL_STATE, TABLES, require_schema
-from eventfold.sources.tables import empty_table, split_by_batch
+from eventfold.sources.tables import empty_table
 from eventfold.sources.versions import VersionedFolder
 
 _CHANGE = (
@@ -59,18 +61,27 @@ class ParcelStore:
             self.states.write(merged, batch_no)
         return self.states.read(batch_no)
 
-    def replay(self, updates: DataFrame) -> DataFrame:
-        """Apply the batches after the newest complete state in `batch_no` order; return the last state."""
+    def replay(self, updates: DataFrame, buckets: int | None = None) -> DataFrame:
+        """Apply the batches after the newest complete state in `batch_no` order; return the last state.
+
+        The updates are read and shuffled once, into `buckets` by code; by default one per shuffle
+        partition. Each state is written in the same buckets, so a batch is one stage without a shuffle.
+        """
+        spark = updates.sparkSession
         updates = require_schema(updates, TABLES["parcel_updates"], "updates")
-        with split_by_batch(deciding_entries(_after(updates, self.states.newest()), per=["batch_no"])) as batches:
-            if batches and not self.quarantine.has(max(batches)):
+        due = deciding_entries(_after(updates, self.states.newest()), per=["batch_no"])
+        with bucketed_by(spark, "code", buckets or shuffle_partitions(spark)) as layout:
+            deciding = layout.park(due, partition_by="batch_no")
+            numbers = sorted(row.batch_no for row in deciding.select("batch_no").distinct().collect())
+            if numbers and not self.quarantine.has(numbers[-1]):
                 unseen = _after(updates, self.quarantine.newest())
-                self.quarantine.write(unseen.where(F.col("code").isNull()), max(batches))
+                self.quarantine.write(unseen.where(F.col("code").isNull()), numbers[-1])
             state = self.current()
-            for batch_no, deciding in batches.items():
-                self.states.write(apply_entries(state, deciding, self.codes, self.delete_emptied), batch_no)
-                state = self.states.read(batch_no)
-        return state
+            for number in numbers:
+                batch = deciding.where(F.col("batch_no") == number)
+                merged = apply_entries(state, batch, self.codes, self.delete_emptied)
+                state = layout.save(self.states.writer(merged), self.states.path_of(number))
+        return self.current()
 
     def _state_before(self, batch_no: int | None) -> DataFrame:
         version = self.states.newest(below=batch_no)

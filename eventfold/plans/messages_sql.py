@@ -175,9 +175,8 @@ SELECT source_table, topic, partition_no, count(*) AS messages, min(msg_offset)
        max(msg_offset) + 1 AS next_offset, count(*) FILTER (step > 1) AS gaps,
        coalesce(sum(step - 1), 0)::BIGINT AS missing, count(*) - count(DISTINCT (msg_key, msg_value)) AS repeated
 FROM (
-    SELECT *,
-           msg_offset - lag(msg_offset) OVER (PARTITION BY source_table, topic, partition_no ORDER BY msg_offset) AS step
-    FROM messages
+    SELECT *, msg_offset - lag(msg_offset) OVER in_partition AS step
+    FROM messages WINDOW in_partition AS (PARTITION BY source_table, topic, partition_no ORDER BY msg_offset)
 ) GROUP BY source_table, topic, partition_no"""
 
 ARCHIVE_VOLUME = f"""

@@ -8,11 +8,12 @@ from eventfold.parcels import chances, delivery, history, model, state, validati
 from eventfold.parcels.entries import dated_entries, flatten
 from eventfold.parcels.store import ParcelStore, extend_change_feed
 from eventfold.plans.workspace import backlog_job
+from eventfold.session import partitions_for
 from eventfold.sources.deliveries import replayed
 from eventfold.sources.exports import export_sorted
 from eventfold.sources.files import work_folder
 from eventfold.sources.schemas import HISTORY
-from eventfold.sources.tables import read_checked_table, read_table, stream_files, table_path
+from eventfold.sources.tables import read_checked_table, read_table, stream_files, table_bytes, table_path
 from eventfold.sources.versions import store
 from eventfold.streaming.parcels import OverdueParcels, ParcelStatus
 
@@ -29,9 +30,15 @@ def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return dated_entries(_updates(spark, data_dir))
 
 
+def _replayed(spark: SparkSession, data_dir: str, folder: str) -> ParcelStore:
+    parcels = ParcelStore(spark, folder)
+    parcels.replay(_updates(spark, data_dir), partitions_for(spark, table_bytes(spark, data_dir, "parcel_updates")))
+    return parcels
+
+
 def parcel_status_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the parcel state table from nothing, batch by batch, storing the state after each."""
-    return ParcelStore(spark, work_folder(spark, "parcel-replay")).replay(_updates(spark, data_dir))
+    return _replayed(spark, data_dir, work_folder(spark, "parcel-replay")).current()
 
 
 def parcel_status_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +51,8 @@ def parcel_status_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def parcel_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parcel's last flags and whether any batch left it delivered."""
     folder = work_folder(spark, "parcel-summary")
-    parcels = ParcelStore(spark, folder)
-    parcels.replay(_updates(spark, data_dir))
-    return store(state.summarize(parcels.states.read_many()), f"{folder}/summary")
+    states = _replayed(spark, data_dir, folder).states.read_many()
+    return store(state.summarize(states), f"{folder}/summary")
 
 
 def parcel_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:

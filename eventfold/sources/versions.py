@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -48,14 +48,16 @@ class VersionedFolder:
 
     def write(self, rows: DataFrame, version: int, partition_by: Sequence[str] = ()) -> None:
         """Write a version, in place of whatever an earlier attempt left of it."""
+        self.writer(rows).partitionBy(*partition_by).parquet(self.path_of(version))
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer for `path_of` a version, which marks that version as complete when it is done."""
         self.schema = self.schema or rows.schema
-        (
+        return (
             rows.select(*self.schema.names)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(*partition_by)
-            .parquet(self.path_of(version))
         )
 
     def add(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import threading
 import zlib
 from abc import ABC, abstractmethod
@@ -15,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from eventfold.operators.skew import Salting
-from eventfold.session import executor_heap_bytes, session_settings, shuffle_partitions
+from eventfold.session import executor_heap_bytes, partitions_for, session_settings, shuffle_partitions
 from eventfold.sources.catalog import Table
 from eventfold.sources.files import Storage
 
@@ -34,8 +33,6 @@ _LOCAL_CHECKPOINTS = {
 # A query copies the session's settings when it starts, so jobs start one at a time.
 _STARTING = threading.Lock()
 
-_MIN_BYTES_PER_PARTITION = 512 * 1024
-_MAX_BYTES_PER_CORE = 64 * 1024 * 1024
 # Heap that must be there for each byte of Parquet input before state is kept on it.
 _HEAP_PER_BYTE = 200
 
@@ -55,17 +52,9 @@ class RunOptions:
 
     @classmethod
     def for_backlog(cls, spark: SparkSession, backlog_bytes: int) -> RunOptions:
-        """Options for a job that takes a backlog of known size and then ends.
-
-        Every partition costs a checkpoint file per trigger, so a small backlog gets few.
-        """
-        cores = spark.sparkContext.defaultParallelism
-        if backlog_bytes > cores * _MAX_BYTES_PER_CORE:
-            partitions = max(cores, shuffle_partitions(spark))
-        else:
-            partitions = min(cores, max(2, math.ceil(backlog_bytes / _MIN_BYTES_PER_PARTITION)))
+        """Options for a job that takes a backlog of known size and then ends."""
         fits = backlog_bytes * _HEAP_PER_BYTE <= executor_heap_bytes(spark)
-        return cls(state_partitions=partitions, state_on_heap=fits)
+        return cls(state_partitions=partitions_for(spark, backlog_bytes), state_on_heap=fits)
 
     def partitions(self, spark: SparkSession) -> int:
         return self.state_partitions or shuffle_partitions(spark)

@@ -32,6 +32,11 @@ class LiveTable:
         self._merge = merge
         self._compact_every = compact_every
 
+    def start_from(self, rows: DataFrame) -> None:
+        """Store the table as it is before the first trigger, unless it has a snapshot already."""
+        if self.snapshots.newest() is None:
+            self.snapshots.write(rows, -1)
+
     def apply(self, changed: DataFrame, trigger: int) -> None:
         """Add a trigger's rows, which must be at the table's grain already."""
         self.changes.write(changed, trigger)

@@ -9,16 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventfold.functions.times import minutes_between, shifted
+from eventfold.parcels.changes import CHANGE, changes_as_state, changes_of_batch, combine_changes, state_as_changes
 from eventfold.parcels.entries import StatusCodes, dated_entries
 from eventfold.parcels.history import milestones
-from eventfold.parcels.store import ParcelStore
+from eventfold.sources.schemas import HISTORY, PARCEL_STATE, require_schema
 from eventfold.sources.versions import VersionedFolder
 from eventfold.streaming.job import Output, RunOptions, StreamJob, to_batches
 from eventfold.streaming.live_table import LiveTable
 
 
 class ParcelStatus(StreamJob):
-    """Keep the parcel state table current. Each trigger is one batch, applied to the state before it."""
+    """Keep the parcel state table current, starting from `initial`. Each trigger is one batch.
+
+    A trigger stores its inserts, updates and deletes and nothing else, so its cost does not depend
+    on the size of the table. Readers see whole triggers only. Updates without a code are quarantined.
+    """
 
     name = "parcel_status"
 
@@ -31,13 +36,21 @@ class ParcelStatus(StreamJob):
         codes: StatusCodes = StatusCodes(),
     ):
         super().__init__(spark, folder, options)
-        self.store = ParcelStore(spark, folder, initial, codes)
+        self.codes = codes
+        self.table = LiveTable(spark, f"{folder}/states", CHANGE, combine_changes)
+        self.quarantine = VersionedFolder(spark, f"{folder}/quarantine", HISTORY)
+        if initial is not None:
+            self.table.start_from(state_as_changes(require_schema(initial, PARCEL_STATE, "state")))
 
     def outputs(self, updates: DataFrame) -> Mapping[str, Output]:
-        return {"states": to_batches(updates, self.store.merge)}
+        return {"states": to_batches(require_schema(updates, HISTORY, "updates"), self._take)}
 
     def result(self) -> DataFrame:
-        return self.store.current()
+        return changes_as_state(self.table.read())
+
+    def _take(self, updates: DataFrame, trigger: int) -> None:
+        self.quarantine.write(updates.where(F.col("code").isNull()), trigger)
+        self.table.apply(changes_of_batch(updates, self.codes), trigger)
 
 
 class OverdueParcels(StreamJob):

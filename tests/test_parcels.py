@@ -87,9 +87,8 @@ def test_status_codes_and_deleting_are_choices(spark):
         ("b", "12:00", T, N, T),
         ("c", "12:00", T, T, N),
     ]
-    assert _state(
-        flags_from_history(dated_entries(updates), codes)
-    ) == [("b", "12:00", N, N, T), ("c", "12:00", T, T, N)]
+    from_history = flags_from_history(dated_entries(updates), codes)
+    assert _state(from_history) == [("b", "12:00", N, N, T), ("c", "12:00", T, T, N)]
 
 
 def test_replay_continues_from_the_last_complete_state(spark, awkward_dir, folder):

@@ -6,8 +6,11 @@ import re
 
 import pytest
 
+from eventfold.parcels.state import apply_entries, deciding_entries
 from eventfold.plans import eventlogs, lookups, messages, parcels, points
 from eventfold.session import session_settings
+from eventfold.sources.buckets import bucketed_by
+from eventfold.sources.tables import read_table
 
 
 def _executed_plan(spark, job, folder: str) -> str:
@@ -73,3 +76,15 @@ def test_filters_and_columns_reach_the_scan_and_payloads_are_parsed_once(spark,
     assert "EqualTo(topic,transactions)" in plan
     assert "ReadSchema: struct<msg_key:binary,msg_value:binary,topic:string>" in plan
     assert plan.count("from_json") == 1
+
+
+def test_a_batch_meets_the_state_without_a_shuffle(spark, awkward_dir, folder):
+    namespaces = spark.catalog.listDatabases()
+    with bucketed_by(spark, "code", 3) as layout:
+        updates = read_table(spark, awkward_dir, "parcel_updates")
+        batch = layout.park(deciding_entries(updates, per=["batch_no"]), "batch_no").where("batch_no = 2")
+        first = apply_entries(read_table(spark, awkward_dir, "parcel_states"), batch)
+        second = apply_entries(layout.save(first.write, folder), batch)
+        assert "Exchange" not in _executed_plan(spark, lambda *_: second, awkward_dir)
+    assert len(spark.read.parquet(folder).inputFiles()) == 3
+    assert spark.catalog.listDatabases() == namespaces

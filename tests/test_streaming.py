@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from eventfold.functions.times import period_of
 from eventfold.messages.customers import busy_customers
 from eventfold.operators.skew import Salting
+from eventfold.parcels.changes import CHANGE, changes_as_state, changes_of_batch, combine_changes, state_as_changes
 from eventfold.plans import messages, messages_sql, parcels_sql, points_sql, rehearsals
 from eventfold.plans.workspace import stored_topic
 from eventfold.points.matching import busy_points
@@ -26,6 +27,7 @@ from eventfold.sources.tables import read_table
 from eventfold.streaming.archive import TopicArchive, archive_volume
 from eventfold.streaming.customers import CurrentCustomers, CustomerSpending, CustomerTransactions
 from eventfold.streaming.job import RunOptions, StreamJob
+from eventfold.streaming.live_table import LiveTable
 from eventfold.streaming.logs import LogProgress
 from eventfold.streaming.parcels import OverdueParcels, ParcelStatus
 from eventfold.streaming.points import (
@@ -163,7 +165,17 @@ def test_parcel_status(spark, folder, check, table):
     job = check(
         lambda: ParcelStatus(spark, folder, initial=table("parcel_states")), [updates], parcels_sql.STATE_FROM_STORED
     )
-    assert job.store.quarantine.read_many().count() == updates.where("code IS NULL").count() > 0
+    assert job.quarantine.read_many().count() == updates.where("code IS NULL").count() > 0
+
+
+@pytest.mark.parametrize("compact_every", [1, 2, 3])
+def test_parcel_changes_combine_across_compactions(spark, awkward_dir, folder, table, compact_every):
+    updates, live = table("parcel_updates"), LiveTable(spark, folder, CHANGE, combine_changes, compact_every)
+    live.start_from(state_as_changes(table("parcel_states")))
+    for trigger, (batch_no,) in enumerate(sorted_rows(updates.select("batch_no").distinct())):
+        live.apply(changes_of_batch(updates.where(F.col("batch_no") == batch_no)), trigger)
+    expected = duckdb_over(awkward_dir).sql(parcels_sql.STATE_FROM_STORED).to_arrow_table()
+    assert_same_rows(changes_as_state(live.read()), expected)
 
 
 def test_overdue_parcels(spark, folder, check, table):
