@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from eventfold.operators.keyed import latest_per_key
+from eventfold.operators.skew import broadcast_if_small
 from eventfold.sources.versions import VersionedFolder
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -43,12 +44,15 @@ class LiveTable:
         if (trigger + 1) % self._compact_every == 0 and not self.snapshots.has(trigger):
             self.snapshots.write(self.read(), trigger)
 
-    def read(self, where: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The table after the last complete trigger. `where` may narrow it to some keys before the merge."""
+    def read(self) -> DataFrame:
+        """The table after the last complete trigger."""
+        return self._merged(*self._stored())
+
+    def read_touched(self, trigger: int, key: str) -> DataFrame:
+        """Like `read`, for the values of `key` that a trigger changed. If they are few, no others are shuffled."""
         rows, versions = self._stored()
-        if where is not None:
-            rows = where(rows)
-        return (self._merge(rows) if versions > 1 else rows).select(*self.changes.schema.names)
+        touched = broadcast_if_small(self.changes.read(trigger).select(key).distinct())
+        return self._merged(rows.join(touched, key, "left_semi"), versions)
 
     def unmerged(self) -> DataFrame:
         """The rows that `read` would merge, for aggregates such as a maximum that need no merge."""
@@ -65,3 +69,6 @@ class LiveTable:
         later = [version for version in self.changes.versions() if base is None or version > base]
         bases = [] if base is None else [base]
         return self.snapshots.read_many(bases).unionByName(self.changes.read_many(later)), len(bases + later)
+
+    def _merged(self, rows: DataFrame, versions: int) -> DataFrame:
+        return (self._merge(rows) if versions > 1 else rows).select(*self.changes.schema.names)

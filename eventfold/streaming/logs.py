@@ -87,9 +87,8 @@ class LogProgress(StreamJob):
             self.seen.apply(_unite_sets(marks.where(~malformed)), trigger)
         finally:
             marks.unpersist()
-        touched = self.seen.changes.read(trigger).select("log_dir").distinct()
         progress = (
-            self.seen.read(where=lambda rows: rows.join(touched, "log_dir", "left_semi"))
+            self.seen.read_touched(trigger, "log_dir")
             .groupBy("log_dir")
             .agg(
                 F.sum(F.bit_count("started")).alias("jobs_started"),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventfold.functions.times import minutes_between, shifted
+from eventfold.operators.keyed import union_all
 from eventfold.parcels.changes import CHANGE, changes_as_state, changes_of_batch, combine_changes, state_as_changes
 from eventfold.parcels.entries import StatusCodes, dated_entries
 from eventfold.parcels.history import milestones
@@ -57,7 +58,8 @@ class OverdueParcels(StreamJob):
     """Keep a list of the undelivered parcels that were handed over more than `limit` ago.
 
     The clock is the latest status date seen so far, so a parcel becomes overdue without sending
-    anything. A delivery takes it off the list however late it is reported.
+    anything. A delivery takes it off the list however late it is reported. A trigger merges the
+    histories of only those parcels that it mentions, and rewrites only those that are waiting.
     """
 
     name = "overdue_parcels"
@@ -74,6 +76,7 @@ class OverdueParcels(StreamJob):
         self.limit, self.codes = limit, codes
         schema = "code string, handed_over_at timestamp, delivered_at timestamp, last_time timestamp"
         self.milestones = LiveTable(spark, f"{folder}/milestones", schema, _merge_milestones)
+        self.waiting = VersionedFolder(spark, f"{folder}/waiting", "code string, handed_over_at timestamp")
         self.overdue = VersionedFolder(
             spark, f"{folder}/overdue", "code string, handed_over_at timestamp, waiting_minutes bigint"
         )
@@ -86,9 +89,16 @@ class OverdueParcels(StreamJob):
 
     def _take(self, entries: DataFrame, trigger: int) -> None:
         self.milestones.apply(milestones(entries, self.codes), trigger)
+        earlier = self.waiting.newest(below=trigger)
+        if earlier is None:
+            parcels = self.milestones.read()
+        else:
+            untouched = self.waiting.read(earlier).join(self.milestones.changes.read(trigger), "code", "left_anti")
+            parcels = union_all(self.milestones.read_touched(trigger, "code"), untouched)
+        self.waiting.write(parcels.where(F.col("handed_over_at").isNotNull() & F.col("delivered_at").isNull()), trigger)
+
         clock = self.milestones.unmerged().agg(F.max("last_time")).scalar()
-        waiting = self.milestones.read().where(F.col("delivered_at").isNull())
-        overdue = waiting.where(shifted("handed_over_at", self.limit) < clock)
+        overdue = self.waiting.read(trigger).where(shifted("handed_over_at", self.limit) < clock)
         self.overdue.write(overdue.withColumn("waiting_minutes", minutes_between("handed_over_at", clock)), trigger)
 
 

@@ -46,6 +46,7 @@ def test_a_live_table_reads_the_same_across_compaction_and_retries(spark, folder
         for _ in range(2):
             table.apply(frame(spark, "k string, v int", changes.items()), trigger)
         assert sorted_rows(table.read()) == sorted(expected.items())
+        assert sorted_rows(table.read_touched(trigger, "k")) == sorted(changes.items())
     assert table.snapshots.versions() == [1, 3]
     assert table.superseded() == [*map(table.changes.path_of, range(3)), table.snapshots.path_of(1)]
 
