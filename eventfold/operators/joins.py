@@ -15,6 +15,7 @@ from eventfold.operators.skew import ROW_INDEX, Salting
 from eventfold.operators.slices import last_known, over_slices
 
 SALT = "_salt"
+_RIGHT_SALT = "_right_salt"
 
 
 @dataclass(frozen=True)
@@ -44,8 +45,16 @@ def keyed_join(left: Side, right: Side, salting: Salting = Salting()) -> DataFra
     Between two streams nothing bounds this join: every row stays in the state for good.
     """
     left, right = _told_apart(*_salted(left, right, salting))
-    equal = [F.col(left.key) == F.col(right.key), F.col(SALT) == F.col("_right_salt")]
-    return left.rows.join(right.rows, equal).drop(SALT, "_right_salt")
+    return left.rows.join(right.rows, _same_cell(left, right)).drop(SALT, _RIGHT_SALT)
+
+
+def lookup_join(left: Side, right: Side, salting: Salting = Salting()) -> DataFrame:
+    """Every left row beside the one right row of its key, or nulls. `salting` splits the left side's hot keys.
+
+    Adaptive execution finds skew by compressed size, and so misses a key whose rows are copies.
+    """
+    left, right = _told_apart(*_salted(left, right, Salting(left=salting.left)))
+    return left.rows.join(right.rows, _same_cell(left, right), "left").drop(right.key, SALT, _RIGHT_SALT)
 
 
 def interval_join(
@@ -75,12 +84,7 @@ def interval_join(
     left, right = _told_apart(*_salted(_matchable(left), _matchable(right), salting))
     shift = shifted_by_intervals if streaming else shifted
     earliest, latest = shift(left.time, since), shift(left.time, until)
-    conditions = [
-        F.col(left.key) == F.col(right.key),
-        F.col(SALT) == F.col("_right_salt"),
-        F.col(right.time) >= earliest,
-        F.col(right.time) <= latest,
-    ]
+    conditions = [*_same_cell(left, right), F.col(right.time) >= earliest, F.col(right.time) <= latest]
     left_rows, right_rows = left.watermarked(), right.watermarked()
     if not streaming:
         width = max(until - since, timedelta(seconds=1))
@@ -88,7 +92,7 @@ def interval_join(
         left_rows = left_rows.withColumn("_bucket", F.explode(covered))
         right_rows = right_rows.withColumn("_right_bucket", period_of(right.time, width))
         conditions.append(F.col("_bucket") == F.col("_right_bucket"))
-    joined = left_rows.join(right_rows, conditions, how).drop("_bucket", "_right_bucket", "_right_salt")
+    joined = left_rows.join(right_rows, conditions, how).drop("_bucket", "_right_bucket", _RIGHT_SALT)
     return joined.drop(SALT) if how == "inner" else joined
 
 
@@ -138,6 +142,10 @@ def asof_join(
     return timeline.where(F.col("_row").isNull()).select(*left.rows.columns, *matched).drop(ROW_INDEX)
 
 
+def _same_cell(left: Side, right: Side) -> list[Column]:
+    return [F.col(left.key) == F.col(right.key), F.col(SALT) == F.col(_RIGHT_SALT)]
+
+
 def _can_match(side: Side) -> Column:
     return F.col(side.key).isNotNull() & F.col(side.time).isNotNull()
 
@@ -165,5 +173,5 @@ def _told_apart(left: Side, right: Side) -> tuple[Side, Side]:
 
 def _salted(left: Side, right: Side, salting: Salting) -> tuple[Side, Side]:
     left_rows = left.rows.withColumn(SALT, salting.left_salts(left.rows, left.key))
-    right_rows = right.rows.withColumn("_right_salt", salting.right_salts(right.rows, right.key))
+    right_rows = right.rows.withColumn(_RIGHT_SALT, salting.right_salts(right.rows, right.key))
     return replace(left, rows=left_rows.drop(ROW_INDEX)), replace(right, rows=right_rows.drop(ROW_INDEX))

@@ -112,6 +112,11 @@ def with_row_index(from_files: DataFrame) -> DataFrame:
     return from_files.withColumn(ROW_INDEX, F.col("_metadata.row_index"))
 
 
+def keeping_row_index(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """Select columns, and the mark of `with_row_index` if the rows have it."""
+    return rows.select(*columns, *({ROW_INDEX} & set(rows.columns)))
+
+
 def _place(rows: DataFrame, parts: Column) -> Column:
     # The place follows from the row's content, so a retried task finds the same one.
     return F.when(parts > 1, F.pmod(F.xxhash64(*rows.columns), parts).cast("int")).otherwise(0)

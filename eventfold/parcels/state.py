@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from eventfold.functions.aggregates import record
 from eventfold.functions.columns import ever
+from eventfold.operators.joins import Side, lookup_join
 from eventfold.operators.keyed import union_all
+from eventfold.operators.skew import Salting
 from eventfold.parcels.entries import StatusCodes, flatten, last_entry
 
 STATE_FIELDS = ("status_date", "pdd", "currently_pdd", "dor")
@@ -144,14 +146,21 @@ def summarize(states: DataFrame) -> DataFrame:
     )
 
 
-def preview_entries(updates: DataFrame, state: DataFrame, codes: StatusCodes = StatusCodes()) -> DataFrame:
+def busy_codes(updates: DataFrame, state: DataFrame) -> Salting:
+    """How to split the codes that hold much of the stored `updates`, such as that of unreadable labels."""
+    return Salting.measure(updates.select("code"), state.select("code"))
+
+
+def preview_entries(
+    updates: DataFrame, state: DataFrame, codes: StatusCodes = StatusCodes(), salting: Salting = Salting()
+) -> DataFrame:
     """The flags that each entry on its own would give its parcel; `known` tells if the state has it.
 
-    Lists are joined while still nested, which moves each code once per update instead of once
-    per entry. Adaptive execution splits the join's partitions where a code is hot.
+    Lists are joined while still nested, which moves each code once per update instead of once per entry.
     """
     stored = state.select("code", "pdd", "currently_pdd", F.lit(True).alias("known"))
-    joined = updates.where(F.col("code").isNotNull()).join(stored, "code", "left")
+    coded = updates.where(F.col("code").isNotNull())
+    joined = lookup_join(Side(coded, "code"), Side(stored, "code", prefix="stored_"), salting)
     flags = next_flags(F.col("status"), F.col("pdd"), F.col("currently_pdd"), codes)
     return flatten(joined).select(
         "code",

@@ -14,11 +14,13 @@ from eventfold.functions.columns import ever
 from eventfold.functions.text import as_text, lenient_integer
 from eventfold.functions.times import parse_minute, period_of, shifted, utc_date
 from eventfold.messages import customers, readings
-from eventfold.operators.joins import Side, interval_join
+from eventfold.operators.joins import Side, interval_join, lookup_join
 from eventfold.operators.keyed import latest_per_key, upsert
+from eventfold.operators.skew import with_row_index
 from eventfold.operators.slices import over_slices, row_number
 from eventfold.parcels import history, state
 from eventfold.parcels.entries import StatusCodes, dated_entries, last_entry
+from eventfold.plans.parcels import parcel_status_transitions
 from eventfold.plans.workspace import stored_topic, work_table
 from eventfold.points import lateness, matching
 from eventfold.points.matching import PARCEL_COLUMNS, PARCEL_TIME, POINT_COLUMNS, POINT_TIME, MatchRules
@@ -91,7 +93,9 @@ def distinct_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def updates_with_stored_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each update beside its parcel's stored flags; nulls for a new parcel."""
     updates = read_table(spark, data_dir, "parcel_updates").select("code", "batch_no")
-    return updates.join(read_table(spark, data_dir, "parcel_states").drop("status_date"), "code", "left")
+    stored = read_table(spark, data_dir, "parcel_states").drop("status_date")
+    sides = Side(with_row_index(updates), "code"), Side(stored, "code", prefix="stored_")
+    return lookup_join(*sides, state.busy_codes(updates, stored))
 
 
 def stored_and_sent_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +109,7 @@ def stored_and_sent_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flags_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many incoming entries of each status would lead to each combination of flags."""
-    previews = state.preview_entries(
-        read_table(spark, data_dir, "parcel_updates"), read_table(spark, data_dir, "parcel_states")
-    )
+    previews = parcel_status_transitions(spark, data_dir)
     return previews.groupBy("status", "pdd", "currently_pdd", "dor").agg(F.count("*").alias("entries"))
 
 
@@ -215,7 +217,7 @@ def near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     points, parcels = read_table(spark, data_dir, "mpok_events"), read_table(spark, data_dir, "parcel_events")
     return interval_join(
         Side(points.select(*POINT_COLUMNS), "aggregate_id", POINT_TIME, "mpok_event_"),
-        Side(matching.sightings(parcels).select(*PARCEL_COLUMNS), "mpok_id", PARCEL_TIME, "parcel_"),
+        Side(with_row_index(matching.sightings(parcels).select(*PARCEL_COLUMNS)), "mpok_id", PARCEL_TIME, "parcel_"),
         since=-_HOUR,
         until=-timedelta(seconds=1),
         salting=matching.busy_points(points, parcels),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventfold.operators.skew import with_row_index
 from eventfold.parcels import chances, delivery, history, model, state, validation
 from eventfold.parcels.entries import dated_entries, flatten
 from eventfold.parcels.store import ParcelStore, extend_change_feed
@@ -62,7 +63,8 @@ def parcel_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parcel_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the flags that each incoming entry would give its parcel."""
-    return state.preview_entries(_updates(spark, data_dir), _states(spark, data_dir))
+    updates, stored = _updates(spark, data_dir), _states(spark, data_dir)
+    return state.preview_entries(with_row_index(updates), stored, salting=state.busy_codes(updates, stored))
 
 
 def parcel_stale_states(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,8 +69,8 @@ def mpok_parcel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mpok_join_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the pairs that the streaming join loses to late rows, to complete its table."""
-    points, parcels = _feeds(spark, data_dir)
-    return lateness.repair(points, parcels, work_folder(spark, "point-repair"), salting=busy_points(points, parcels))
+    feeds = _feeds(spark, data_dir)
+    return lateness.repair(*map(with_row_index, feeds), work_folder(spark, "point-repair"), salting=busy_points(*feeds))
 
 
 def watermark_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:

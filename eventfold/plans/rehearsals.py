@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventfold.functions.times import delay_text
 from eventfold.messages.customers import busy_customers, pair_with_customers, spending_per_customer
+from eventfold.operators.skew import with_row_index
 from eventfold.plans.workspace import backlog_job, backlog_options, follow_topics, stored_topic, subscribe, work_table
 from eventfold.points.matching import PARCEL_TIME, POINT_TIME, MatchRules, busy_points, sightings
 from eventfold.sources.deliveries import Deliveries, replayed
@@ -107,9 +108,8 @@ def pairs_of_a_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = (read_table(spark, data_dir, table) for table in ("mpok_events", "parcel_events"))
     salting = busy_points(*feeds, options.partitions(spark))
     job = PointParcelJoin(work_table(spark, "pairs"), work_folder(spark, "point-join"), options, salting)
-    return job.drain(
-        stream_files(spark, table_path(data_dir, "mpok_events"), POINT_EVENT), _parcel_stream(spark, data_dir)
-    )
+    point_stream = stream_files(spark, table_path(data_dir, "mpok_events"), POINT_EVENT)
+    return job.drain(with_row_index(point_stream), with_row_index(_parcel_stream(spark, data_dir)))
 
 
 def customer_pairs_across_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventfold.functions.aggregates import record
 from eventfold.functions.times import shifted
 from eventfold.operators.keyed import union_all
-from eventfold.operators.skew import Salting, broadcast_if_small
+from eventfold.operators.skew import Salting, broadcast_if_small, keeping_row_index
 from eventfold.points.matching import (
     PARCEL_COLUMNS,
     PARCEL_TIME,
@@ -81,7 +81,7 @@ def lost_pairs(
 
     def judged(rows: DataFrame, columns: Sequence[str], time: str) -> DataFrame:
         late = F.coalesce(F.col(time) <= F.col("watermark"), F.lit(False))
-        return rows.join(watermarks, "batch_no").select(*columns, late.alias("late"))
+        return keeping_row_index(rows.join(watermarks, "batch_no"), *columns, late.alias("late"))
 
     pairs = match(
         judged(point_events, POINT_COLUMNS, POINT_TIME),

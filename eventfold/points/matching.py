@@ -6,7 +6,6 @@ event, both ends included.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventfold.operators.joins import Side, asof_join, interval_join
-from eventfold.operators.skew import ROW_INDEX, Salting
+from eventfold.operators.skew import Salting, keeping_row_index
 
 POINT_TIME = "mpok_origin_timestamp"
 PARCEL_TIME = "parcel_origin_timestamp"
@@ -64,11 +63,8 @@ def match_events(
     how: str = "inner",
 ) -> DataFrame:
     """Like `match`, but with the events' own columns only."""
-
-    def own(events: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return events.select(*columns, *({ROW_INDEX} & set(events.columns)))
-
-    return match(own(point_events, POINT_COLUMNS), own(parcel_events, PARCEL_COLUMNS), rules, salting, how)
+    points, parcels = keeping_row_index(point_events, *POINT_COLUMNS), keeping_row_index(parcel_events, *PARCEL_COLUMNS)
+    return match(points, parcels, rules, salting, how)
 
 
 def attribute_sightings(

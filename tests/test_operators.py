@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from eventfold.operators.joins import Side, asof_join, interval_join, keyed_join
+from eventfold.operators.joins import Side, asof_join, interval_join, keyed_join, lookup_join
 from eventfold.operators.keyed import latest_per_key, upsert
 from eventfold.operators.quantiles import exact_quantiles
 from eventfold.operators.sessions import Sessions
@@ -120,6 +120,18 @@ def test_interval_join_against_brute_force(spark, since, until):
         assert sorted_rows(pairs) == expected
 
 
+def test_keyed_and_lookup_joins_against_brute_force(spark):
+    left_rows, right_rows = _timed_rows(5, 60), _timed_rows(6, 30)
+    one_per_key = {row[1]: row for row in right_rows if row[1] != "b"}
+    left, right = _sides(spark, left_rows, right_rows)
+    pairs = in_order(a + b for a in left_rows for b in right_rows if a[1] is not None and a[1] == b[1])
+    found = {key: (n, t) for n, key, t in one_per_key.values() if key is not None}
+    looked_up = in_order(row + found.get(row[1], (None, None)) for row in left_rows)
+    for salting in _saltings(left, right):
+        assert sorted_rows(keyed_join(left, right, salting)) == pairs
+        assert sorted_rows(lookup_join(*_sides(spark, left_rows, one_per_key.values()), salting)) == looked_up
+
+
 def test_joins_reject_what_they_cannot_do(spark):
     left, right = _sides(spark, [], [])
     with pytest.raises(ValueError, match="before it begins"):
