@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from eventfold.llm.arrays import owners, ranges, run_heads
 
-_LEVELS = 12
+_LEVELS = 63
 _QUERIES_AT_ONCE = 128
 _RESCORED_AT_ONCE = 1 << 20
 # Going on is dearer than rescoring once at most so many vectors are left for each one wanted.
@@ -72,8 +72,9 @@ class ImpactIndex:
         for number, (segments, left) in enumerate(self.levels):
             for impact, dimension, rows in segments:
                 scores[rows] += np.float32(impact) * weights[dimension]
-            # While most of the vectors' length is still to come, the bounds prove nothing.
-            if len(scores) > k and (left.sum() < 0.3 * self.norms.sum() or number == len(self.levels) - 1):
+            # Bounds wider than the usual spread of scores prove nothing and are not worth computing.
+            is_narrow = left.sum() * math.sqrt(self.vectors.shape[1]) < 0.8 * self.norms.sum()
+            if len(scores) > k and (is_narrow or number == len(self.levels) - 1):
                 doubt = np.outer((left + rounding).astype(np.float32), lengths)
                 certain = np.partition(np.ascontiguousarray((scores - doubt).T), -k, axis=1)[:, -k]
                 possible &= scores + doubt >= certain

@@ -24,9 +24,9 @@ GROUP BY doc_id
 
 NEAREST_VECTORS = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(64 * x::DOUBLE)) AS vector
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scored AS (
     SELECT query.vec_id AS query_id, found.vec_id, list_dot_product(query.vector, found.vector)::BIGINT AS score
     FROM vectors AS query JOIN vectors AS found ON query.vec_id <> found.vec_id
