@@ -39,7 +39,7 @@ _ALTERNATIONS = 4
 
 
 class Sentences:
-    """Texts as sentences of words. Every text has at least one; a very long one counts as several."""
+    """Texts as sentences of distinct words. Every text has at least one; a very long one counts as several."""
 
     def __init__(self, texts: Sequence[bytes]):
         words = Words([_normalised(text) for text in texts], BY_WHITESPACE)
@@ -51,8 +51,12 @@ class Sentences:
         ends = np.r_[0, np.flatnonzero(is_stop) + 1]
         parts = -(-np.diff(ends) // _LONGEST_SENTENCE)
         firsts = np.repeat(ends[:-1], parts) + ranges(np.zeros_like(parts), parts) * _LONGEST_SENTENCE
-        self.bounds = np.r_[firsts, len(words)]
-        self.text_bounds = np.searchsorted(self.bounds, words.bounds)
+        bounds = np.r_[firsts, len(words)]
+        self.text_bounds = np.searchsorted(bounds, words.bounds)
+        # Repeating a harmless word must not add up to an insult.
+        _, new = np.unique(owners(np.diff(bounds)) * len(self.vocabulary) + self.word_ids, return_index=True)
+        new.sort()
+        self.word_ids, self.bounds = self.word_ids[new], np.searchsorted(new, bounds)
 
     def _join_spelled_out(self, words: Words, is_letter: np.ndarray) -> None:
         """Let the first of several single letters stand for the word that they spell."""
@@ -76,7 +80,7 @@ class Sentences:
         worst, others = self.worst(margins), margins.copy()
         others[worst] = -1
         second = np.maximum.reduceat(others, self.text_bounds[:-1])
-        share = sums(np.clip(margins + 0.5, 0, 1), self.text_bounds) / np.diff(self.text_bounds)
+        share = sums(np.clip(margins + 1, 0, 1) ** 2, self.text_bounds) / np.diff(self.text_bounds)
         columns = [np.clip(margins[worst], -1, 1.5), np.clip(second, -1, 1.5), np.sqrt(share), np.ones(len(worst))]
         return np.stack(columns, axis=1)
 
@@ -204,7 +208,8 @@ def _choose_landmarks(sentences: Sentences, toxic: np.ndarray, count: int) -> tu
     bad, good = (np.bincount(np.unique(pairs[side]) // size, minlength=size) for side in (in_toxic, ~in_toxic))
     log_odds = np.log((bad + 1) / (good * bad.sum() / good.sum() + 1))
     suspects = np.argsort(-log_odds, kind="stable")[: count - count // 4]
-    word, landmark, value = Landmarks([sentences.vocabulary[number] for number in suspects]).kernel(sentences.vocabulary)
+    suspect_words = Landmarks([sentences.vocabulary[number] for number in suspects])
+    word, landmark, value = suspect_words.kernel(sentences.vocabulary)
     confusing = np.bincount(word, value * log_odds[suspects][landmark], size) ** 2 * np.log1p(good) * (log_odds < 1)
     return np.union1d(suspects, np.argsort(-confusing, kind="stable")[: count // 4]), log_odds
 

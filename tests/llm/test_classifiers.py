@@ -62,6 +62,7 @@ def test_insults_are_caught_however_they_are_spelled(toxicity, spelling):
 def test_clean_and_odd_texts_pass_and_the_whole_text_is_read(spark, toxicity):
     chance = random.Random(2)
     rows = [(doc_id, sentences(chance, chance.choice((1, 10, 300)))) for doc_id in range(100)] + ODD_ROWS
+    rows += [(-2, "dim " * 500), (-3, "head " * 500)]
     rows.append((-1, sentences(chance, 3000) + " " + sentences(chance, 2, insults=INSULTS)))
     scored = toxicity.predict(with_clashing_columns(documents(spark, rows), "score", "predicted"))
     found = rows_of(scored, "doc_id", "score", "predicted")
