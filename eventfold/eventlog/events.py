@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from eventfold.eventlog.kinds import EventKind, event_schema
-from eventfold.functions.json import parsed_as, strictly
+from eventfold.functions.json import layers, parsed_as, strictly
 from eventfold.operators.decode import compute_once, with_json_object
 from eventfold.sources.log_folders import LIVE_FILE, file_order
 
@@ -38,12 +38,18 @@ def parse_lines(lines: DataFrame, *kinds: EventKind) -> DataFrame:
     """Add each line's `event_kind`, and the struct `event` that the fields of `kinds` are read from.
 
     The kind is null for a malformed line: one that is not exactly one JSON object with a string `Event`.
+    A line that nests very deeply also gets its `layers`, of which `event` holds the outermost.
     """
     schema = event_schema(*kinds).add("Event", parsed_as(StringType()))
-    parsed = with_json_object(lines, F.col("line"), schema, "event")
+    parsed = with_json_object(compute_once(lines, layers=layers(F.col("line"))), outer_layer(), schema, "event")
     return compute_once(parsed, event_kind=strictly(F.col("event.Event"), StringType()))
 
 
+def outer_layer() -> Column:
+    """The text of a parsed line, without the parts that nest too deeply for Spark's JSON functions."""
+    return F.coalesce(F.try_element_at("layers", F.lit(-1)), F.col("line"))
+
+
 def is_kind(*kinds: EventKind) -> Column:
     return F.col("event_kind").isin([kind.name for kind in kinds])
 
@@ -59,7 +65,7 @@ def decode_events(lines: DataFrame, *kinds: EventKind) -> DataFrame:
         for name in dict.fromkeys(name for kind in kinds for name in kind.fields)
     }
     events = parse_lines(lines.where(may_match), *kinds).where(is_kind(*kinds))
-    return events.withColumns(fields).drop("event", "line")
+    return events.withColumns(fields).drop("event", "line", "layers")
 
 
 def latest_events(lines: DataFrame, *kinds: EventKind) -> DataFrame:

@@ -10,72 +10,79 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventfold.eventlog.events import elapsed_ms, latest_events, of_kind
-from eventfold.eventlog.kinds import JOB_START, SQL_START, STAGE_COMPLETED, TASK_END
+from eventfold.eventlog.kinds import JOB_START, PLAN_UPDATE, SQL_START, STAGE_COMPLETED, TASK_END
 from eventfold.eventlog.tasks import spread, succeeded
 from eventfold.functions.aggregates import record
 from eventfold.functions.columns import sum_or_zero
+from eventfold.operators.decode import compute_once
 from eventfold.operators.quantiles import ranked_histogram
 
 PEAK_MEMORY = "peak memory"
 
 _EXECUTION = ["log_dir", "execution_id"]
-_NODE = "struct<nodeName:string,children:array<variant>,metrics:array<struct<name:string,accumulatorId:bigint>>>"
-_OPERATOR = "struct<node_path:string,node_name:string,metrics:array<struct<name:string,accumulatorId:bigint>>>"
+_METRICS = "array<struct<name:string,accumulatorId:bigint>>"
+_NODE = "struct<nodeName:string,children:variant,metrics:variant>"
+_OPERATOR = f"struct<node_path:string,node_name:string,metrics:{_METRICS}>"
+_PLAN = ("plan_json", "plan_layers")
 
 
-def _operators(executions: DataFrame) -> DataFrame:
-    """One row per node of each execution's `plan_json`: `node_path`, `node_name` and `metrics`."""
+def _operators() -> Column:
+    """The nodes of an execution's plan, each with `node_path`, `node_name` and `metrics`."""
+
+    def listed(value: Column, data_type: str) -> Column:
+        # Where a very deep plan was cut, a list has given way to the number of its layer.
+        number = F.when(F.col("plan_layers").isNotNull(), F.try_variant_get(value, "$", "int"))
+        return F.try_variant_get(F.coalesce(F.try_parse_json(F.get("plan_layers", number)), value), "$", data_type)
 
     def visit(path: Column, node: Column) -> Column:
         return record(path=path, node=F.try_variant_get(node, "$", _NODE))
 
     def children(parent: Column) -> Column:
         below = F.transform(
-            parent.node.children, lambda child, i: visit(F.concat(parent.path, F.lit("."), i.cast("string")), child)
+            listed(parent.node.children, "array<variant>"),
+            lambda child, i: visit(F.concat(parent.path, F.lit("."), i.cast("string")), child),
         )
         return F.filter(F.coalesce(below, F.array()), lambda child: child.node.isNotNull())
 
+    def operator(item: Column) -> Column:
+        return record(node_path=item.path, node_name=item.node.nodeName, metrics=listed(item.node.metrics, _METRICS))
+
     def descend(walk: Column, _: Column) -> Column:
-        level = F.transform(
-            walk.level,
-            lambda item: record(node_path=item.path, node_name=item.node.nodeName, metrics=item.node.metrics),
-        )
-        deeper = record(level=F.flatten(F.transform(walk.level, children)), found=F.concat(walk.found, level))
+        found = F.concat(walk.found, F.transform(walk.level, operator))
+        deeper = record(level=F.flatten(F.transform(walk.level, children)), found=found)
         return F.when(F.array_size(walk.level) == 0, walk).otherwise(deeper)
 
     root = F.filter(F.array(visit(F.lit("0"), F.try_parse_json("plan_json"))), lambda item: item.node.isNotNull())
     # A tree has at most one level more than it has lists of children.
-    levels = F.sequence(F.lit(0), F.regexp_count("plan_json", F.lit('"children"')))
+    levels = F.sequence(F.lit(0), F.regexp_count(F.concat_ws("", *_PLAN), F.lit('"children"')))
     start = record(level=root, found=F.array().cast(f"array<{_OPERATOR}>"))
-    return executions.select(*_EXECUTION, F.inline(F.aggregate(levels, start, descend, lambda walk: walk.found)))
+    return F.aggregate(levels, start, descend, lambda walk: walk.found)
 
 
-def plan_nodes(lines: DataFrame) -> DataFrame:
+def plan_nodes(lines: DataFrame, adapted: bool = False) -> DataFrame:
     """One row per operator of every SQL plan, with its depth and the size of its subtree.
 
-    The root's `node_path` is '0'; a child's is its parent's, a dot and its position from 0.
+    The root's `node_path` is '0'; a child's is its parent's, a dot and its position from 0. With
+    `adapted`, the plans are the last that adaptive execution reported, of the executions that had any.
     """
-    nodes = _operators(latest_events(lines, SQL_START.only("plan_json")))
-    own_depth = F.array_size(F.split("node_path", r"\.")) - 1
-    # Every node is counted once for itself and once for each node above it.
-    return (
-        nodes.select(*_EXECUTION, "node_path", "node_name", F.explode(F.sequence(F.lit(0), own_depth)).alias("depth"))
-        .withColumn("ancestor", F.call_function("substring_index", F.col("node_path"), F.lit("."), F.col("depth") + 1))
-        .groupBy(*_EXECUTION, "ancestor", "depth")
-        .agg(
-            F.max(F.when(F.col("ancestor") == F.col("node_path"), F.col("node_name"))).alias("node_name"),
-            F.count("*").alias("subtree_nodes"),
-        )
-        .withColumnRenamed("ancestor", "node_path")
-    )
+    plans = latest_events(lines, (PLAN_UPDATE if adapted else SQL_START).only(*_PLAN))
+    walked = compute_once(compute_once(plans, nodes=_operators()), paths=F.col("nodes.node_path"))
+
+    def describe(node: Column) -> Column:
+        path = node.node_path
+        below = F.filter("paths", lambda other: other.startswith(F.concat(path, F.lit("."))))
+        depth, size = F.regexp_count(path, F.lit(r"\.")), F.array_size(below).cast("bigint") + 1
+        return record(node_path=path, depth=depth, node_name=node.node_name, subtree_nodes=size)
+
+    return walked.select(*_EXECUTION, F.inline(F.transform("nodes", describe)))
 
 
 def operator_memory(lines: DataFrame) -> DataFrame:
     """The spread of peak memory over the successful tasks of each plan operator that reports it."""
-    events = latest_events(lines, SQL_START.only("plan_json"), TASK_END.only("reason", "accumulables"))
+    events = latest_events(lines, SQL_START.only(*_PLAN), TASK_END.only("reason", "accumulables"))
     accumulator = ["log_dir", "accumulator_id"]
     owners = (
-        _operators(of_kind(events, SQL_START, "plan_json"))
+        of_kind(events, SQL_START, F.inline(_operators()))
         .select(*_EXECUTION, "node_name", F.inline("metrics"))
         .where(F.col("name") == PEAK_MEMORY)
         .groupBy(*_EXECUTION, F.col("accumulatorId").alias("accumulator_id"))
@@ -85,10 +92,12 @@ def operator_memory(lines: DataFrame) -> DataFrame:
         of_kind(events.where(succeeded()), TASK_END, F.inline("accumulables"))
         .select("log_dir", F.col("ID").alias("accumulator_id"), F.col("Update").try_cast("bigint").alias("value"))
         .dropna()
+        .groupBy(*accumulator, "value")
+        .count()
         .join(owners, accumulator, "left_semi")
     )
     figures = (
-        ranked_histogram(values, accumulator, "value")
+        ranked_histogram(values, accumulator, "value", copies="count")
         .groupBy(*accumulator)
         .agg(F.sum("occurrences").alias("tasks"), *spread("memory"))
     )

@@ -15,7 +15,10 @@ from eventfold.sources.schemas import to_struct_type
 
 @dataclass(frozen=True)
 class Field:
-    """Where a value lies in an event, and its type. Times are epoch milliseconds."""
+    """Where a value lies in an event, and its type. Times are epoch milliseconds.
+
+    The empty path stands for the `layers` into which a very deeply nested line was cut.
+    """
 
     data_type: str
     path: tuple[str, ...]
@@ -23,6 +26,8 @@ class Field:
 
     def read(self, event: str) -> Column:
         """The value in a struct column of `event_schema`; null if it is missing or of another type."""
+        if not self.path:
+            return F.col("layers")
         value = reduce(lambda parent, name: parent[name], self.path, F.col(event))
         return value.try_cast(self.data_type) if self.logged_as_text else value
 
@@ -52,7 +57,7 @@ def event_schema(*kinds: EventKind) -> StructType:
             members.append(StructField(name, nest(below) if rest else to_struct_type(f"x {data_type}")[0].dataType))
         return StructType(members)
 
-    fields = [field for kind in kinds for field in kind.fields.values()]
+    fields = [field for kind in kinds for field in kind.fields.values() if field.path]
     return nest([(field.path, "string" if field.logged_as_text else field.data_type) for field in fields])
 
 
@@ -185,6 +190,7 @@ SQL_START = EventKind(
         "details": _text("details"),
         "plan_text": _text("physicalPlanDescription"),
         "plan_json": _text("sparkPlanInfo"),
+        "plan_layers": Field("array<string>", ()),
         "start_ms": _long("time"),
     },
     ids=("execution_id",),
@@ -195,6 +201,26 @@ SQL_END = EventKind(
     {"execution_id": _long("executionId"), "error": _text("errorMessage"), "end_ms": _long("time")},
     ids=("execution_id",),
 )
+PLAN_UPDATE = EventKind(
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+    "plan_update",
+    SQL_START.only("plan_text", "plan_json", "plan_layers").fields,
+    ids=("execution_id",),
+)
+SQL_METRIC_UPDATES = EventKind(
+    "org.apache.spark.sql.execution.ui.SparkListenerDriverAccumUpdates",
+    "sql_metric_updates",
+    {"execution_id": _long("executionId"), "updates": Field("array<array<bigint>>", ("accumUpdates",))},
+)
+_BLOCK_MANAGER = {
+    "executor_id": _text("Block Manager ID", "Executor ID"),
+    "host": _text("Block Manager ID", "Host"),
+    "at_ms": _long("Timestamp"),
+}
+BLOCK_MANAGER_ADDED = EventKind(
+    "SparkListenerBlockManagerAdded", "block_manager_added", _BLOCK_MANAGER | {"memory_bytes": _long("Maximum Memory")}
+)
+BLOCK_MANAGER_REMOVED = EventKind("SparkListenerBlockManagerRemoved", "block_manager_removed", _BLOCK_MANAGER)
 STREAM_PROGRESS = EventKind(
     "org.apache.spark.sql.streaming.StreamingQueryListener$QueryProgressEvent",
     "stream_progress",
@@ -228,6 +254,10 @@ ALL_KINDS = (
     TASK_END,
     SQL_START,
     SQL_END,
+    PLAN_UPDATE,
+    SQL_METRIC_UPDATES,
+    BLOCK_MANAGER_ADDED,
+    BLOCK_MANAGER_REMOVED,
     STREAM_PROGRESS,
 )
 

@@ -1,8 +1,9 @@
 """Replay many applications' logs, each in its order, into tables of typed events.
 
 A log's first malformed line stops it. That is harmless if it is the very last line, which a
-writer may have left unfinished, and an error otherwise. Before the stop, lines of unknown kinds
-and lines with unknown properties are dropped. One log's trouble never affects another.
+writer may have left unfinished, and an error otherwise, as is a file that cannot be read to its
+end. Before the stop, lines of unknown kinds and lines with unknown properties are dropped. One
+log's trouble never affects another.
 """
 
 from __future__ import annotations
@@ -76,7 +77,7 @@ def replay_folders(
     """
     scan = scan_log_folders(spark, root, f"{output}/source", pattern)
     without_logs = spark.createDataFrame(pa.table({"log_dir": pa.array(scan.folders_without_logs, pa.string())}))
-    return _replay(scan.lines.drop("seq_no"), without_logs, output, known)
+    return _replay(scan.lines.drop("seq_no"), without_logs, output, known, scan.unreadable)
 
 
 def replay_table(folder_lines: DataFrame, output: str, known: DataFrame | None = None) -> Replay:
@@ -85,15 +86,25 @@ def replay_table(folder_lines: DataFrame, output: str, known: DataFrame | None =
     return _replay(folder_lines.where(is_log_file()), other_folders, output, known)
 
 
-def _replay(lines: DataFrame, other_folders: DataFrame, output: str, known: DataFrame | None) -> Replay:
+def _replay(
+    lines: DataFrame,
+    other_folders: DataFrame,
+    output: str,
+    known: DataFrame | None,
+    unreadable: DataFrame | None = None,
+) -> Replay:
     """Replay log lines. Those `other_folders` that have none are reported as being without logs.
 
     A first pass finds where each log stops. The second decodes and stores the lines where they
     lie: order is a comparison of positions, so no log is ever sorted or gathered in one task.
     """
-    extents = store(_extents(lines), f"{output}/extents")
-    early_stops = broadcast_if_small(extents.where(F.col("stop") < F.col("last")).select("log_dir", "stop"))
-    screened = screen_lines(lines.join(early_stops, "log_dir", "left"), known, *ALL_KINDS)
+    files = store(_files(lines, unreadable), f"{output}/files")
+    extents = _extents(files)
+    # Stops are applied file by file, so even without a broadcast a huge log is no hot key.
+    early = extents.where(F.col("stop") < F.col("last")).select("log_dir", "stop")
+    stopped = files.join(early, "log_dir").where(log_position() > F.col("stop")).select("log_dir", "file_name", "stop")
+    with_stops = lines.join(broadcast_if_small(stopped), ["log_dir", "file_name"], "left")
+    screened = screen_lines(with_stops, known, *ALL_KINDS)
     stored = store(_sections(screened), f"{output}/lines", partition_by=["section"])
 
     result = Replay(
@@ -107,15 +118,21 @@ def _replay(lines: DataFrame, other_folders: DataFrame, output: str, known: Data
     return result
 
 
-def _extents(lines: DataFrame) -> DataFrame:
-    malformed_at = F.when(F.col("event_kind").isNull(), F.col("line_no"))
-    per_file = (
-        parse_lines(lines)
-        .groupBy("log_dir", "file_name")
-        .agg(F.min(malformed_at).alias("malformed_at"), F.max("line_no").alias("line_no"))
-    )
+def _files(lines: DataFrame, unreadable: DataFrame | None) -> DataFrame:
+    """For each file, the `line_no` of its last line and where it is first malformed."""
+    malformed_at = F.when(F.col("event_kind").isNull(), F.col("line_no")).alias("malformed_at")
+    places = parse_lines(lines).select("log_dir", "file_name", malformed_at, "line_no")
+    if unreadable is not None:
+        # A file that breaks off counts as malformed there, with more to follow.
+        broken = unreadable.select("log_dir", "file_name", "line_no", F.col("line_no") + 1)
+        places = places.union(broken)
+    per_file = places.groupBy("log_dir", "file_name")
+    return per_file.agg(F.min("malformed_at").alias("malformed_at"), F.max("line_no").alias("line_no"))
+
+
+def _extents(files: DataFrame) -> DataFrame:
     stop = F.when(F.col("malformed_at").isNotNull(), log_position().withField("line_no", F.col("malformed_at")))
-    return per_file.groupBy("log_dir").agg(F.min(stop).alias("stop"), F.max(log_position()).alias("last"))
+    return files.groupBy("log_dir").agg(F.min(stop).alias("stop"), F.max(log_position()).alias("last"))
 
 
 def _sections(screened: DataFrame) -> DataFrame:
@@ -147,8 +164,9 @@ def _sections(screened: DataFrame) -> DataFrame:
 
 def _summary(stored: DataFrame, extents: DataFrame, other_folders: DataFrame) -> DataFrame:
     fault, stop = F.col("fault"), F.col("stop")
+    folders = union_all(other_folders, extents.select("log_dir"))
     counts = (
-        union_all(stored.select("log_dir", "fault", F.lit(True).alias("is_line")), other_folders)
+        union_all(stored.select("log_dir", "fault", F.lit(True).alias("is_line")), folders)
         .groupBy("log_dir")
         .agg(
             F.count_if(F.col("is_line") & fault.isNull()).alias("replayed"),

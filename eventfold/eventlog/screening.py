@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventfold.eventlog.events import is_kind, log_position, parse_lines
+from eventfold.eventlog.events import is_kind, log_position, outer_layer, parse_lines
 from eventfold.eventlog.kinds import EventKind
 from eventfold.functions.columns import first_reason
 from eventfold.operators.decode import compute_once
@@ -33,7 +33,7 @@ def screen_lines(lines: DataFrame, known: DataFrame | None, *kinds: EventKind) -
         known = broadcast_if_small(known.select("event_kind", "known_properties"), _MAX_BROADCAST_KINDS)
         parsed = parsed.join(known, "event_kind", "left")
         is_known = F.col("known_properties").isNotNull()
-        unknown = F.when(is_known, F.array_except(F.json_object_keys("line"), "known_properties"))
+        unknown = F.when(is_known, F.array_except(F.json_object_keys(outer_layer()), "known_properties"))
     fault = first_reason(
         **{
             MALFORMED: F.col("event_kind").isNull(),

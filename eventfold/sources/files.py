@@ -8,7 +8,6 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
-from itertools import compress
 
 from pyspark.sql import SparkSession
 
@@ -59,11 +58,8 @@ class Storage:
         return sorted(self.strings(self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(found)))
 
     def folders(self, path: str) -> list[str]:
-        """The folders directly inside a folder, without hidden ones."""
-        listed = self._fs.listStatus(self._path(path))
-        paths = self.strings(self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(listed))
-        is_folder = ["isDirectory=true" in status for status in self.strings(listed)]
-        return [path for path in compress(paths, is_folder) if not path.rsplit("/", 1)[1].startswith((".", "_"))]
+        """The folders directly inside a folder."""
+        return [status.getPath().toString() for status in self._fs.listStatus(self._path(path)) if status.isDirectory()]
 
     def strings(self, java_array) -> list[str]:
         """A Java array's items as text, fetched in one call instead of one per item."""

@@ -11,19 +11,22 @@ import posixpath
 from dataclasses import dataclass
 from urllib.parse import unquote, urlsplit
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from eventfold.operators.skew import broadcast_if_small
 from eventfold.session import session_settings
-from eventfold.sources.files import Storage
-from eventfold.sources.tables import KEEP_OLD_FILES
+from eventfold.sources.files import Storage, escape_glob
+from eventfold.sources.tables import KEEP_OLD_FILES, empty_table
 from eventfold.sources.versions import store
 
 logger = logging.getLogger(__name__)
 
 LOG_FILES = "eventlog*"
 LIVE_FILE = "eventlog"
+_UNREADABLE = "log_dir string, file_name string, line_no bigint"
 
 
 def file_order() -> Column:
@@ -42,11 +45,13 @@ class LogScan:
     """The lines of all log files, and the folders in which there was none.
 
     `lines` has `log_dir`, `seq_no` from 1 across the log's files in their order, `file_name`,
-    `line_no` from 1 within the file, and `line`.
+    `line_no` from 1 within the file, and `line`. `unreadable` has the `log_dir` and `file_name` of
+    each file that broke off, such as a cut-off archive, and the `line_no` at which it did.
     """
 
     lines: DataFrame
     folders_without_logs: list[str]
+    unreadable: DataFrame
 
     def file_sizes(self) -> DataFrame:
         """The lines of each log file, and their bytes once unpacked."""
@@ -62,14 +67,25 @@ def scan_log_folders(
 
     Compressed files are recognised by their extension. Lines end in LF, CR or both unless
     `line_end` says otherwise. The files are read once, into Parquet in `copy_folder`, so the
-    result is cheap to use many times and stays the same while live files grow.
+    result is cheap to use many times and stays the same while live files grow. A file that cannot
+    be read to its end gives the lines before the damage and is reported; it affects no other.
     """
     storage = Storage(spark, root)
     if not storage.exists(root):
         raise FileNotFoundError(f"No such folder: {root}")
-    with session_settings(spark, small_file_settings(spark)):
-        text = spark.read.text(root, lineSep=line_end, pathGlobFilter=pattern, recursiveFileLookup=True)
-    files = storage.strings(text._jdf.inputFiles())
+
+    def read(source: str = "text", **options: object) -> DataFrame:
+        options |= {"pathGlobFilter": pattern, "recursiveFileLookup": True}
+        options |= {"lineSep": line_end} if line_end else {}
+        with session_settings(spark, small_file_settings(spark)):
+            return spark.read.load(_everything_in(storage, root), source, **options)
+
+    try:
+        files = storage.strings((text := read())._jdf.inputFiles())
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        files = []
     if not files:
         raise FileNotFoundError(f"No file named {pattern} below {root}")
 
@@ -80,15 +96,35 @@ def scan_log_folders(
     if without_logs:
         logger.warning("%d folders below %s have no log file, such as %s", len(without_logs), root, without_logs[0])
 
-    blocks = text.select(
-        *_origin(base),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("within"),
-        F.make_valid_utf8("value").alias("line"),
-    )
-    with session_settings(spark, small_file_settings(spark)):
-        copied = store(blocks, copy_folder)
-    return LogScan(_numbered(copied), without_logs)
+    def copy(text: DataFrame) -> DataFrame:
+        blocks = text.select(
+            *_origin(base),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("within"),
+            F.make_valid_utf8("value").alias("line"),
+        )
+        with session_settings(spark, small_file_settings(spark)):
+            return _numbered(store(blocks, copy_folder))
+
+    try:
+        return LogScan(copy(text), without_logs, empty_table(spark, _UNREADABLE))
+    except (PySparkException, Py4JJavaError) as error:
+        if "FAILED_READ_FILE" not in str(error):
+            raise
+
+    # Told to ignore damage, Spark does not say where it was. But a damaged file gives no row if read whole.
+    lines, file = copy(read(ignoreCorruptFiles=True)), ["log_dir", "file_name"]
+    listed = read("binaryFile").select(*_origin(base), F.lit(0).alias("line_no"))
+    intact = read(ignoreCorruptFiles=True, wholetext=True).select(*_origin(base))
+    ends = listed.union(lines.select(*file, "line_no")).groupBy(*file).agg((F.max("line_no") + 1).alias("line_no"))
+    unreadable = store(ends.join(intact, file, "left_anti"), f"{copy_folder}-unreadable")
+    logger.warning("%d log files below %s cannot be read to their end", unreadable.count(), root)
+    return LogScan(lines, without_logs, unreadable)
+
+
+def _everything_in(storage: Storage, root: str) -> str:
+    # A listing skips folders whose names start with an underscore or a dot, unless a pattern names them.
+    return f"{escape_glob(root)}/*" if storage.is_folder(root) else root
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
@@ -122,12 +158,13 @@ def follow_log_folders(
     A file is read once, however old it is. Lines appended to a live file afterwards arrive when
     it is rolled into an archive.
     """
+    storage = Storage(spark, root)
     reader = spark.readStream.option("maxFileAge", KEEP_OLD_FILES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     with session_settings(spark, small_file_settings(spark)):
-        text = reader.text(root, pathGlobFilter=pattern, recursiveFileLookup=True)
-    return text.select(*_origin(Storage(spark, root).uri_path(root)), F.make_valid_utf8("value").alias("line"))
+        text = reader.text(_everything_in(storage, root), pathGlobFilter=pattern, recursiveFileLookup=True)
+    return text.select(*_origin(storage.uri_path(root)), F.make_valid_utf8("value").alias("line"))
 
 
 def small_file_settings(spark: SparkSession) -> dict[str, int]:

@@ -12,9 +12,9 @@ from pathlib import Path
 import pytest
 
 from eventfold.eventlog import applications, graphs, tasks
-from eventfold.eventlog.kinds import JOB_END, JOB_START, SQL_START
+from eventfold.eventlog.kinds import BLOCK_MANAGER_ADDED, JOB_END, JOB_START, SQL_START
 from eventfold.eventlog.replay import ReplayError, replay_folders
-from eventfold.eventlog.screening import report_unknown_events, report_unknown_properties
+from eventfold.eventlog.screening import malformed_lines, report_unknown_events, report_unknown_properties
 from eventfold.session import session_settings
 from eventfold.sources.log_folders import scan_log_folders
 from eventfold.sources.schemas import LOG_LINE, TABLES
@@ -122,21 +122,46 @@ def test_reported_lines_are_set_aside(spark, folder, known):
     assert rows_of(spark.read.parquet(f"{folder}/properties"), "line") == [(texts[2],)]
 
 
-def test_deep_plans_and_long_chains(spark):
-    depth = 300
-    plan = {"nodeName": "Scan"}
-    for _ in range(depth):
-        plan = {"nodeName": "Project", "children": [plan]}
-    stages = [{"Stage ID": n, "Parent IDs": [n - 1, n - 2]} for n in range(depth)]
-    events = [
-        {"Event": SQL_START.name, "executionId": 0, "sparkPlanInfo": plan},
-        {"Event": JOB_START.name, "Job ID": 0, "Stage Infos": stages},
+def _deep_plan(depth: int, leaf: str = '{"nodeName": "Scan ]}\\" ["}') -> str:
+    node = '{"nodeName": "Project", "metrics": [{"name": "peak memory", "accumulatorId": %d}], "children": ['
+    plan = "".join(node % level for level in range(depth)) + leaf + "]}" * depth
+    return f'{{"Event": "{SQL_START.name}", "sparkPlanInfo": {plan}, "executionId": 0}}'
+
+
+@pytest.mark.parametrize("depth", [300, 2_000])
+def test_deep_plans_and_long_chains(spark, depth):
+    stages = [{"Stage ID": n, "Parent IDs": [n - 1, n - 2]} for n in range(300)]
+    updates = [{"ID": n, "Update": "7"} for n in range(depth)]
+    task = {"Task Info": {"Task ID": 0, "Accumulables": updates}, "Task End Reason": {"Reason": "Success"}}
+    texts = [
+        _deep_plan(depth),
+        json.dumps({"Event": JOB_START.name, "Job ID": 0, "Stage Infos": stages}),
+        json.dumps({"Event": "SparkListenerTaskEnd"} | task),
+        _deep_plan(depth, leaf='{"nodeName" "Scan"}'),
+        _deep_plan(depth)[:-900],
+    ]
+    lines = frame(spark, LOG_LINE, [("a", "eventlog", n, text) for n, text in enumerate(texts, 1)])
+    nodes = sorted_rows(graphs.plan_nodes(lines), "depth", "subtree_nodes")
+    assert nodes == [(n, depth + 1 - n) for n in range(depth + 1)]
+    assert graphs.operator_memory(lines).count() == depth
+    assert sorted_rows(malformed_lines(lines), "line_no") == [(4,), (5,)]
+    assert rows_of(graphs.critical_paths(lines), "stages", "depth") == [(300, 300)]
+
+
+def test_hidden_folders_are_read_and_a_cut_off_archive_fails_only_its_log(spark, tmp_path, folder):
+    files = {f"{name}/{OLDER}": [_job_end(n) for n in range(3)] for name in ("_a", ".b", "cut", "junk")}
+    root = _write(tmp_path / "logs", files | {"cut/eventlog": [_job_end(9)]})
+    archive = Path(root, "cut", OLDER)
+    archive.write_bytes(archive.read_bytes()[:-12])
+    Path(root, "junk", OLDER).write_bytes(b"not an archive")
+    replay = replay_folders(spark, root, folder)
+    assert sorted_rows(replay.summary, "log_dir", "outcome", "stop_file") == [
+        (".b", "complete", None),
+        ("_a", "complete", None),
+        ("cut", "failed", OLDER),
+        ("junk", "failed", OLDER),
     ]
-    lines = frame(spark, LOG_LINE, [("a", "eventlog", n, json.dumps(event)) for n, event in enumerate(events, 1)])
-    assert sorted_rows(
-        graphs.plan_nodes(lines), "depth", "subtree_nodes"
-    ) == [(n, depth + 1 - n) for n in range(depth + 1)]
-    assert rows_of(graphs.critical_paths(lines), "stages", "depth") == [(depth, depth)]
+    assert sorted_rows(replay.events(JOB_END).where("log_dir = '_a' OR job_id = 9"), "job_id") == [(0,), (1,), (2,)]
 
 
 _LOGGED_APPLICATION = """
@@ -166,6 +191,9 @@ def test_a_log_that_spark_wrote(spark, tmp_path, folder):
     assert rows_of(
         applications.applications(lines), "app_name", "jobs", "failed_jobs", "tasks"
     ) == [("logged", 2, 0, 3)]
+    assert rows_of(replay.events(BLOCK_MANAGER_ADDED), "executor_id") == [("driver",)]
+    planned, adapted = (rows_of(graphs.plan_nodes(lines, adapted), "node_name") for adapted in (False, True))
+    assert ("AQEShuffleRead",) in adapted and ("AQEShuffleRead",) not in planned
     assert rows_of(applications.sql_executions(lines), "outcome") == [("completed",)]
     assert sorted_rows(tasks.stage_metrics(lines), "tasks", "succeeded") == [(1, 1), (2, 2)]
     assert ("HashAggregate", 2) in rows_of(graphs.operator_memory(lines), "node_name", "tasks")
