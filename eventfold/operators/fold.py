@@ -34,26 +34,38 @@ class Fold:
     repeat: Callable[[Column, Column], Column] | None = None
 
     def per_group(
-        self, rows: DataFrame, keys: Sequence[str], value: ColumnOrName, name: str, parts: int = 65_536
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        value: ColumnOrName,
+        name: str,
+        fan_in: int = 65_536,
+        levels: int = 2,
     ) -> DataFrame:
         """One row per group, with the result in column `name`.
 
-        Equal values are first counted, so copies cost nothing. A group's distinct values are
-        then hashed into `parts` partial states, which are merged. With the default, no list is
-        longer than about 65,536 even if a group holds every 32-bit integer.
+        Equal values are first counted, so copies cost nothing. Each partition's values of a group
+        are folded into one state, or one for every `fan_in` of them, and the states are merged in a
+        tree. No list outgrows `fan_in` by much while a group has under `fan_in ** levels` distinct
+        values, of whatever type; each further level costs one more shuffle of states.
         """
+        states = self.partial_states(rows, keys, value, fan_in)
+        for level in range(levels - 2, 0, -1):
+            branch = F.pmod("_leaf", F.lit(fan_in**level)).alias("_leaf")
+            states = states.groupBy(*keys, branch).agg(self._merged().alias("_state"))
+        return states.groupBy(*keys).agg(self._merged(self.finish).alias(name))
+
+    def partial_states(self, rows: DataFrame, keys: Sequence[str], value: ColumnOrName, fan_in: int) -> DataFrame:
+        """The leaves of the tree: the keys, a number `_leaf` and a `_state`."""
         counted = rows.groupBy(*keys, to_column(value).alias("_value")).agg(F.count("*").alias("_copies"))
+        # Sorting brings a group's values together, and lets a retried task cut the same stretches.
+        stretch = F.call_function("div", F.monotonically_increasing_id(), F.lit(fan_in))
+        stretches = counted.sortWithinPartitions(*keys, "_value").withColumn("_leaf", F.xxhash64(stretch))
         items = F.collect_list(F.when(F.col("_value").isNotNull(), F.struct("_value", "_copies")))
-        partial_states = (
-            counted.groupBy(*keys, F.pmod(F.xxhash64("_value"), F.lit(parts)))
-            .agg(items.alias("_items"))
-            .select(*keys, F.aggregate("_items", self.start, self._take_item).alias("_state"))
-        )
-        return (
-            partial_states.groupBy(*keys)
-            .agg(F.collect_list("_state").alias("_states"))
-            .select(*keys, F.aggregate("_states", self.start, self.merge, self.finish).alias(name))
-        )
+        return stretches.groupBy(*keys, "_leaf").agg(F.aggregate(items, self.start, self._take_item).alias("_state"))
+
+    def _merged(self, finish: Callable[[Column], Column] = unchanged) -> Column:
+        return F.aggregate(F.collect_list("_state"), self.start, self.merge, finish)
 
     def _take_item(self, state: Column, item: Column) -> Column:
         value, copies = item["_value"], item["_copies"]

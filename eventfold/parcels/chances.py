@@ -2,24 +2,26 @@
 
 The observed steps from one status to the next form a Markov chain that ends in delivery, or in a
 status from which there is none. A status's chance is its probability of ending in delivery.
+
+The chain is solved by elimination: every move into a status is replaced by the moves out of it, until
+all moves lead straight to an end. This is exact however slowly the chain mixes, and it never subtracts.
+Statuses that are not neighbours go at the same time, so a long cycle takes a logarithmic number of passes.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventfold.functions.columns import sum_or_zero
+from eventfold.operators.keyed import union_all
 from eventfold.operators.slices import previous
 from eventfold.parcels.entries import StatusCodes
 from eventfold.parcels.history import newest_first
 from eventfold.sources.versions import VersionedFolder, store
 
-_TOLERANCE = 1e-13
-
 
 def transition_counts(entries: DataFrame) -> DataFrame:
     """How often each `status` was followed by each `next_status`; null for a history's end."""
@@ -27,24 +29,15 @@ def transition_counts(entries: DataFrame) -> DataFrame:
     return steps.groupBy("status", "next_status").agg(F.count("*").alias("steps"))
 
 
-def delivery_chances(
-    entries: DataFrame, folder: str, codes: StatusCodes = StatusCodes(), max_direct_steps: int = 2_000
-) -> DataFrame:
-    """One row per status with its number of `transitions` and its `chance`.
-
-    The transition counts are stored in `folder`. They are few unless statuses are badly garbled:
-    up to `max_direct_steps` distinct steps are solved as a linear system, more by iterating joins.
-    """
+def delivery_chances(entries: DataFrame, folder: str, codes: StatusCodes = StatusCodes()) -> DataFrame:
+    """One row per status with its number of `transitions` and its `chance`. Steps are stored in `folder`."""
     counts = store(transition_counts(entries), f"{folder}/transitions")
     status, next_status = F.col("status"), F.col("next_status")
     # Staying in a status only delays the outcome, so such steps are left out.
     moves = counts.where(~status.isin(codes.delivered, *codes.undeliverable) & (next_status != status))
-    few = moves.limit(max_direct_steps + 1).toArrow()
-    if few.num_rows <= max_direct_steps:
-        solved = _solve(few.to_pandas(), codes.delivered)
-        chances = entries.sparkSession.createDataFrame(pa.Table.from_pandas(solved), "status string, chance double")
-    else:
-        chances = _iterate(moves, codes.delivered, f"{folder}/estimates")
+    weighted = moves.select("status", "next_status", F.col("steps").cast("double").alias("weight"))
+    delivering = sum_or_zero(F.when(next_status == codes.delivered, F.col("weight"))) / F.sum("weight")
+    chances = moves_to_ends(weighted, f"{folder}/moves").groupBy("status").agg(delivering.alias("chance"))
     chance = F.when(status == codes.delivered, 1.0).otherwise(F.coalesce("chance", F.lit(0.0)))
     return (
         counts.groupBy("status")
@@ -54,34 +47,37 @@ def delivery_chances(
     )
 
 
-def _solve(moves: pd.DataFrame, delivered: str) -> pd.DataFrame:
-    # Among the statuses that can reach delivery the system has one solution; all others have 0.
-    reaching, frontier = set(), {delivered}
-    while frontier:
-        frontier = set(moves.status[moves.next_status.isin(frontier)]) - reaching
-        reaching |= frontier
-    statuses = sorted(reaching)
-    shares = (
-        moves.assign(share=moves.steps / moves.groupby("status").steps.transform("sum"))
-        .pivot(index="status", columns="next_status", values="share")
-        .reindex(index=statuses, columns=[*statuses, delivered])
-        .to_numpy(dtype=float, na_value=0.0)
-    )
-    chances = np.linalg.solve(np.eye(len(statuses)) - shares[:, :-1], shares[:, -1])
-    return pd.DataFrame({"status": pd.Series(statuses, dtype="string"), "chance": chances.clip(0, 1)})
+def moves_to_ends(moves: DataFrame, folder: str) -> DataFrame:
+    """From weighted moves between different statuses, those with the same outcomes that all lead to an end.
 
-
-def _iterate(moves: DataFrame, delivered: str, folder: str) -> DataFrame:
-    # Starting from 0, the estimates rise to the smallest solution. Each is stored, which cuts lineage.
-    estimates = VersionedFolder(moves.sparkSession, folder, "status string, chance double")
-    current, total = estimates.read().limit(0), 0.0
-    while True:
-        onward = F.when(F.col("next_status") == delivered, 1.0).otherwise(F.coalesce("chance", F.lit(0.0)))
-        current = estimates.add(
-            moves.join(current.withColumnRenamed("status", "next_status"), "next_status", "left")
-            .groupBy("status")
-            .agg((F.sum(F.col("steps") * onward) / F.sum("steps")).alias("chance"))
+    An end is a status without moves. A loop without exit shrinks to one such status.
+    """
+    passes = VersionedFolder(moves.sparkSession, f"{folder}/passes", moves.schema)
+    choices = VersionedFolder(moves.sparkSession, f"{folder}/pivots", "via string, total double")
+    for number in count():
+        pivots = choices.add(_pivots(moves, number))
+        if pivots.isEmpty():
+            break
+        onward = moves.toDF("via", "to", "part").join(pivots, "via")
+        routed = moves.join(onward, F.col("next_status") == F.col("via"), "left").select(
+            "status",
+            F.coalesce("to", "next_status").alias("next_status"),
+            (F.col("weight") * F.coalesce(F.col("part") / F.col("total"), F.lit(1.0))).alias("weight"),
         )
-        earlier, total = total, current.agg(sum_or_zero("chance")).first()[0]
-        if total - earlier <= _TOLERANCE * max(total, 1.0):
-            return current
+        leaving = routed.where((F.col("status") != F.col("next_status")) & (F.col("weight") > 0))
+        moves = passes.add(leaving.groupBy("status", "next_status").agg(F.sum("weight").alias("weight")))
+    return moves
+
+
+def _pivots(moves: DataFrame, seed: int) -> DataFrame:
+    """Statuses to eliminate, with the `total` weight of their moves: those cheaper than all their neighbours."""
+    ends = union_all(moves.select("status", "weight"), moves.select(F.col("next_status").alias("status")))
+    # The cost is the number of moves that eliminating a status makes. Ties fall anew in every pass.
+    cost = F.count("weight") * F.count_if(F.col("weight").isNull())
+    order = F.struct(cost.alias("cost"), F.xxhash64("status", F.lit(seed)), "status")
+    pending = ends.groupBy("status").agg(order.alias("order"), F.sum("weight").alias("total")).where("order.cost > 0")
+    rivals = moves.join(pending.select("status", F.col("order").alias("own")), "status").join(
+        pending.select(F.col("status").alias("next_status"), F.col("order").alias("other")), "next_status"
+    )
+    outranked = rivals.select(F.greatest("own", "other")["status"].alias("status"))
+    return pending.join(outranked.distinct(), "status", "left_anti").select(F.col("status").alias("via"), "total")

@@ -25,9 +25,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _data_folder(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def larger_data_dir() -> str:
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

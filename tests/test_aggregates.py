@@ -87,3 +87,11 @@ def test_a_fold_counts_every_copy(spark):
     assert rows_of(product.per_group(values, ["k"], "v", "product")) == [
         ("k", -(2**5 * pow(3, 99_996, modulus) % modulus))
     ]
+
+
+def test_a_fold_has_few_partial_states_and_merges_them_in_a_tree(spark):
+    length = Fold(start=F.lit(0), update=lambda state, text: state + F.length(text), merge=lambda a, b: a + b)
+    values = spark.range(20_000).select((F.col("id") % 5).alias("k"), F.col("id").cast("string").alias("v"))
+    assert length.partial_states(values, ["k"], "v", fan_in=65_536).count() <= 5 * 8
+    expected = sorted(rows_of(values.groupBy("k").agg(F.sum(F.length("v")))))
+    assert sorted(rows_of(length.per_group(values, ["k"], "v", "length", fan_in=16, levels=3))) == expected

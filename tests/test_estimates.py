@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventfold.eventlog.failures import failure_causes
 from eventfold.messages.audit import hot_keys
 from eventfold.parcels import model
-from eventfold.parcels.chances import delivery_chances
+from eventfold.parcels.chances import delivery_chances, moves_to_ends
 from eventfold.parcels.entries import dated_entries
 from eventfold.plans import eventlogs, eventlogs_sql, messages, messages_sql, parcels, parcels_sql, points, points_sql
 from eventfold.points.activity import daily_sketches, distinct_parcels
@@ -100,21 +100,29 @@ def test_delivery_chances_against_plain_iteration(spark, tables):
     assert dict(rows_of(result, "status", "chance")) == pytest.approx(chances, abs=1e-9)
 
 
-@pytest.mark.parametrize("max_direct_steps", [100, 0], ids=["solved", "iterated"])
-def test_a_loop_without_exit_has_no_chance(spark, folder, max_direct_steps):
+def test_a_loop_without_exit_has_no_chance(spark, folder):
     histories = ["A A B DOR", "A B RET DOR", "A X Y X", "DOR A"]
     entries = [
         (str(code), status, at("2025-03-03") + timedelta(days=5 * n))
         for code, history in enumerate(histories)
         for n, status in enumerate(history.split())
     ]
-    result = delivery_chances(frame(spark, ENTRY, entries), folder, max_direct_steps=max_direct_steps)
+    result = delivery_chances(frame(spark, ENTRY, entries), folder)
     expected = {"A": 1 / 3, "B": 0.5, "DOR": 1, "RET": 0, "X": 0, "Y": 0}
     assert dict(rows_of(result, "status", "chance")) == pytest.approx(expected)
 
 
-def test_the_delivery_model_beats_the_baseline_on_held_out_days(spark, folder):
-    larger = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def test_a_slow_cycle_of_many_statuses_takes_few_passes(spark, folder):
+    size, leak = 2_500, 1e-9
+    moves = [(f"S{n}", f"S{(n + 1) % size}", 1.0) for n in range(size)] + [("S0", "DOR", leak), ("S9", "RET", 3 * leak)]
+    ends = moves_to_ends(frame(spark, "status string, next_status string, weight double", moves), folder)
+    shares = ends.groupBy("status").agg(F.expr("sum(if(next_status = 'DOR', weight, 0)) / sum(weight)").alias("share"))
+    assert [share for (share,) in rows_of(shares, "share")] == pytest.approx([0.25] * size)
+    assert len(os.listdir(f"{folder}/passes")) < 30
+
+
+def test_the_delivery_model_beats_the_baseline_on_held_out_days(spark, folder, larger_data_dir):
+    larger = larger_data_dir
     result = model.backtest(dated_entries(read_table(spark, larger, "parcel_updates")), folder)
     expected = duckdb_over(larger).sql(parcels_sql.HELD_OUT_HANDOVERS).to_arrow_table()
     assert_same_rows(result.predictions.drop("probability"), expected)
