@@ -6,6 +6,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +16,15 @@ from eventfold.messages.customers import busy_customers
 from eventfold.operators.skew import Salting, with_row_index
 from eventfold.parcels.loading import load_entries
 from eventfold.parcels.store import ParcelStore
-from eventfold.plans import eventlogs, lookups, messages, parcels, points, rehearsals, tables
+from eventfold.plans import eventlogs, lookups, messages, parcels, points, streams, tables
 from eventfold.points.matching import busy_points
 from eventfold.session import build_session
 from eventfold.sources import catalog
 from eventfold.sources.log_folders import LOG_FILES, follow_log_folders
 from eventfold.sources.schemas import MESSAGE, PARCEL_EVENT, POINT_EVENT
-from eventfold.sources.tables import dry_run, stream_files
+from eventfold.sources.tables import dry_run, stream_files, trigger_bytes
 from eventfold.sources.topics import on_topic, subscribe_files, subscribe_kafka
-from eventfold.streaming.customers import CustomerTransactions
+from eventfold.streaming.customers import CustomerTransactions, RecentCustomerTransactions
 from eventfold.streaming.job import RunOptions, StreamJob
 from eventfold.streaming.logs import LogProgress
 from eventfold.streaming.points import PointParcelJoin
@@ -33,13 +34,15 @@ Command = Callable[[SparkSession, Namespace], int | None]
 
 _SHOWN_ROWS = 20
 _PATTERN_HELP = "names of log files; 'events_*' for Spark's rolling logs"
+_SPREAD_HELP = "over how many tasks any key is split, should it turn hot"
+_BYTES_HELP = "bytes of files per trigger, by default 256 MB for each core; the rest wait for the next"
 
 
 def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the modules in `eventfold.plans`, by name."""
     return {
         name: function
-        for module in (parcels, points, tables, messages, eventlogs, lookups, rehearsals)
+        for module in (parcels, points, tables, messages, eventlogs, lookups, streams)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -92,11 +95,13 @@ def _parser() -> ArgumentParser:
     tail = add("follow-logs", _follow_logs)
     tail.add_argument("root", help="one log folder, or a folder of them")
     tail.add_argument("--pattern", default=LOG_FILES, help=_PATTERN_HELP)
+    tail.add_argument("--max-files", type=int, default=10_000, help="files per trigger; the rest wait for the next")
     _add_stream_arguments(tail)
 
     lists = add("running-lists", _running_lists)
     lists.add_argument("topic")
     lists.add_argument("--json", action="store_true", help="payloads are JSON, not comma-separated")
+    lists.add_argument("--watch", action="store_true", help="print each trigger's sensors with their whole lists")
     _add_topic_arguments(lists)
     _add_stream_arguments(lists)
 
@@ -105,6 +110,7 @@ def _parser() -> ArgumentParser:
     payments.add_argument("--topics", nargs=2, default=["customers", "transactions"], metavar="TOPIC")
     payments.add_argument("--within-hours", type=float, help="pair only this soon after a customer message")
     payments.add_argument("--sample", help="Parquet messages in which to look for hot keys; by default --files")
+    payments.add_argument("--spread", type=int, default=8, help=_SPREAD_HELP)
     _add_topic_arguments(payments)
     _add_stream_arguments(payments)
 
@@ -112,6 +118,8 @@ def _parser() -> ArgumentParser:
     sightings.add_argument("point_events", help="folder in which Parquet service-point events land")
     sightings.add_argument("parcel_events", help="folder in which Parquet parcel events land")
     sightings.add_argument("table", metavar="NAMESPACE.TABLE")
+    sightings.add_argument("--spread", type=int, default=8, help=_SPREAD_HELP)
+    sightings.add_argument("--max-bytes", type=int, help=_BYTES_HELP)
     _add_stream_arguments(sightings)
     return parser
 
@@ -120,6 +128,8 @@ def _add_topic_arguments(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--kafka", metavar="SERVERS")
     source.add_argument("--files", metavar="PATH", help="Parquet messages to follow instead of a broker")
+    parser.add_argument("--max-bytes", type=int, help=_BYTES_HELP)
+    parser.add_argument("--max-messages", type=int, default=10_000_000, help="Kafka messages per trigger")
 
 
 def _add_stream_arguments(parser: ArgumentParser) -> None:
@@ -163,24 +173,35 @@ def _replay_logs(spark: SparkSession, options: Namespace) -> int:
 def _follow_logs(spark: SparkSession, options: Namespace) -> None:
     """Keep each application's progress current as its log files arrive."""
     job = LogProgress(spark, options.folder, _run_options(options))
-    _stream(job, options, follow_log_folders(spark, options.root, options.pattern))
+    _stream(job, options, follow_log_folders(spark, options.root, options.pattern, options.max_files))
 
 
 def _running_lists(spark: SparkSession, options: Namespace) -> None:
     """Keep each sensor's lists of values and seconds from a topic."""
     job_class = JsonRunningLists if options.json else RunningLists
-    _stream(job_class(spark, options.folder, _run_options(options)), options, _topic(spark, options, options.topic))
+    watching = {"chunk_seconds": None, "watch": _show_lists} if options.watch else {}
+    job = job_class(spark, options.folder, _run_options(options), **watching)
+    _stream(job, options, _topic(spark, options, options.topic))
+
+
+def _show_lists(touched: DataFrame, trigger: int) -> None:
+    print(f"Trigger {trigger}")
+    touched.drop("chunk").show(_SHOWN_ROWS, truncate=False)
 
 
 def _join_customers(spark: SparkSession, options: Namespace) -> None:
     """Append to a table each transaction paired with the messages that name its customer."""
     run_options, salting, sample = _run_options(options), Salting(), options.sample or options.files
+    topics = [_topic(spark, options, topic) for topic in options.topics]
+    if options.within_hours is not None:
+        table, within = _table(spark, options), timedelta(hours=options.within_hours)
+        _stream(RecentCustomerTransactions(table, options.folder, run_options, within), options, *topics)
+        return
     if sample:
         stored = spark.read.schema(MESSAGE).parquet(sample)
         salting = busy_customers(*(on_topic(stored, topic) for topic in options.topics), run_options.partitions(spark))
-    within = None if options.within_hours is None else timedelta(hours=options.within_hours)
-    job = CustomerTransactions(_table(spark, options), options.folder, run_options, salting, within)
-    _stream(job, options, *(_topic(spark, options, topic) for topic in options.topics))
+    salting = replace(salting, spread=options.spread)
+    _stream(CustomerTransactions(_table(spark, options), options.folder, run_options, salting), options, *topics)
 
 
 def _join_points(spark: SparkSession, options: Namespace) -> None:
@@ -188,9 +209,11 @@ def _join_points(spark: SparkSession, options: Namespace) -> None:
     run_options = _run_options(options)
     feeds = [(options.point_events, POINT_EVENT), (options.parcel_events, PARCEL_EVENT)]
     stored = (spark.read.schema(schema).parquet(path) for path, schema in feeds)
-    salting = busy_points(*stored, run_options.partitions(spark))
+    salting = replace(busy_points(*stored, run_options.partitions(spark)), spread=options.spread)
     job = PointParcelJoin(_table(spark, options), options.folder, run_options, salting)
-    _stream(job, options, *(with_row_index(stream_files(spark, path, schema)) for path, schema in feeds))
+    limit = options.max_bytes or trigger_bytes(spark)
+    inputs = (stream_files(spark, path, schema, max_bytes_per_trigger=limit) for path, schema in feeds)
+    _stream(job, options, *map(with_row_index, inputs))
 
 
 def _run_options(options: Namespace) -> RunOptions:
@@ -199,8 +222,8 @@ def _run_options(options: Namespace) -> RunOptions:
 
 def _topic(spark: SparkSession, options: Namespace, topic: str) -> DataFrame:
     if options.kafka:
-        return subscribe_kafka(spark, options.kafka, topic)
-    return subscribe_files(spark, options.files, topic)
+        return subscribe_kafka(spark, options.kafka, topic, max_messages_per_trigger=options.max_messages)
+    return subscribe_files(spark, options.files, topic, max_bytes_per_trigger=options.max_bytes or trigger_bytes(spark))
 
 
 def _table(spark: SparkSession, options: Namespace) -> catalog.Table:
@@ -208,9 +231,9 @@ def _table(spark: SparkSession, options: Namespace) -> catalog.Table:
     return catalog.Namespace(spark, namespace or "default").table(name, location=f"{options.folder}/table")
 
 
-def _stream(job: StreamJob, options: Namespace, *streams: DataFrame) -> None:
+def _stream(job: StreamJob, options: Namespace, *inputs: DataFrame) -> None:
     if options.drain:
-        job.drain(*streams).show(_SHOWN_ROWS)
+        job.drain(*inputs).show(_SHOWN_ROWS)
     else:
-        job.start(*streams)
+        job.start(*inputs)
         job.wait()

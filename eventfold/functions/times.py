@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import reduce
-from operator import add, sub
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,7 +15,9 @@ LAST_SECOND = 253_402_300_799
 
 MICROSECOND = timedelta(microseconds=1)
 
-_LONGEST_EXACT_STEP = timedelta(hours=23)
+# How much faster than real time the `stretched` clock runs, and where it stops.
+STRETCH = 1000
+_LAST_TICK = 9 * 10**15
 _MINUTE_STAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}\z"
 
 
@@ -71,16 +71,14 @@ def shifted(instant: ColumnOrName, by: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + by // MICROSECOND)
 
 
-def shifted_by_intervals(instant: ColumnOrName, by: timedelta) -> Column:
-    """Like `shifted`, in the form from which a join of streams can tell when to let go of a row.
+def stretched(instant: ColumnOrName) -> Column:
+    """An instant on a clock that runs a thousand times too fast, for use with `withWatermark`.
 
-    The whole days of an interval follow the session's wall clock across a change to summer time,
-    so the duration is added in shorter steps.
+    Spark keeps watermarks in milliseconds. On this clock each stands for a microsecond, so lateness is
+    judged as finely as timestamps are. Instants beyond about the year 2255 share the clock's last tick.
     """
-    whole_steps, rest = divmod(abs(by), _LONGEST_EXACT_STEP)
-    steps = [step for step in [*[_LONGEST_EXACT_STEP] * whole_steps, rest] if step]
-    intervals = (F.expr(f"INTERVAL {step // MICROSECOND} MICROSECONDS") for step in steps)
-    return reduce(sub if by < timedelta(0) else add, intervals, to_column(instant))
+    micros = F.unix_micros(instant)
+    return F.timestamp_millis(F.when(micros > _LAST_TICK, _LAST_TICK).when(micros < 0, 0).otherwise(micros))
 
 
 def minutes_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:

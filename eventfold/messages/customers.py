@@ -157,32 +157,35 @@ def names_at_time(
 
 
 def pair_with_customers(
-    customer_messages: DataFrame,
-    transaction_messages: DataFrame,
-    salting: Salting = Salting(),
-    within: timedelta | None = None,
-    delay: timedelta | None = None,
+    customer_messages: DataFrame, transaction_messages: DataFrame, salting: Salting = Salting()
+) -> DataFrame:
+    """Pair each payment with each message that names its customer. Streams keep every message for good."""
+    named = customer_messages.where(F.col("msg_key").isNotNull() & F.col("msg_value").isNotNull())
+    return pair_screened(named, payments(transaction_messages), salting)
+
+
+def pair_screened(
+    named: DataFrame, paid: DataFrame, salting: Salting = Salting(), within: timedelta | None = None
 ) -> DataFrame:
-    """Pair each payment with each message that names its customer, in a batch or on two streams.
+    """The pairs of customer messages that have a key and a name, and `payments`.
 
-    With `within`, a payment must follow the message by at most that long; streams then let go of
-    messages that are `delay` behind. Without it, streams keep every message for good.
+    With `within`, which is for stored rows, a payment must follow the message by at most that long.
     """
-    named = customer_messages.where(F.col("msg_key").isNotNull() & F.col("msg_value").isNotNull()).select(
+    named = named.select(
         "msg_key",
         "broker_ts",
         F.col("partition_no").alias("customer_partition"),
         F.col("msg_offset").alias("customer_offset"),
         as_text("msg_value").alias("customer_name"),
     )
-    paid = payments(transaction_messages).select(
+    paid = paid.select(
         "msg_key",
         "broker_ts",
         F.col("partition_no").alias("txn_partition"),
         F.col("msg_offset").alias("txn_offset"),
         "total",
     )
-    sides = Side(named, "msg_key", "broker_ts", "customer_", delay), Side(paid, "msg_key", "broker_ts", "txn_", delay)
+    sides = Side(named, "msg_key", "broker_ts", "customer_"), Side(paid, "msg_key", "broker_ts", "txn_")
     pairs = keyed_join(*sides, salting) if within is None else interval_join(*sides, within, salting=salting)
     return pairs.select(
         "txn_partition",

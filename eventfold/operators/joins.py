@@ -9,13 +9,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventfold.functions.times import delay_text, period_of, shifted, shifted_by_intervals
+from eventfold.functions.times import STRETCH, delay_text, period_of, shifted, stretched
 from eventfold.operators.keyed import union_all
 from eventfold.operators.skew import ROW_INDEX, Salting
 from eventfold.operators.slices import last_known, over_slices
+from eventfold.session import session_settings
 
 SALT = "_salt"
 _RIGHT_SALT = "_right_salt"
+_HALF = timedelta(microseconds=500)
 
 
 @dataclass(frozen=True)
@@ -33,10 +35,10 @@ class Side:
     prefix: str = ""
     delay: timedelta | None = None
 
-    def watermarked(self) -> DataFrame:
-        if self.delay is None or not self.rows.isStreaming:
-            return self.rows
-        return self.rows.withWatermark(self.time, delay_text(self.delay))
+    def with_clock(self, name: str) -> DataFrame:
+        """The rows with their `stretched` time as a column, which carries the watermark if there is a delay."""
+        rows = self.rows.withColumn(name, stretched(self.time))
+        return rows if self.delay is None else rows.withWatermark(name, delay_text(self.delay * STRETCH))
 
 
 def keyed_join(left: Side, right: Side, salting: Salting = Salting()) -> DataFrame:
@@ -70,7 +72,8 @@ def interval_join(
     Both bounds are inclusive and nulls match nothing. `salting` splits hot keys.
 
     Stored rows are also keyed by time bucket, so a row is compared only with its neighbours in
-    time. Streams need no buckets: the watermark drops late rows and lets go of old ones.
+    time. Streams need no buckets: the watermark drops late rows, to the microsecond, and
+    lets go of old ones.
 
     `how="left"` is for streams. It keeps the column `SALT`, since each copy of a salted left row
     is reported as unmatched on its own.
@@ -82,17 +85,22 @@ def interval_join(
         raise ValueError(f"Unsupported interval join: {how!r}; 'left' needs two streams")
 
     left, right = _told_apart(*_salted(_matchable(left), _matchable(right), salting))
-    shift = shifted_by_intervals if streaming else shifted
-    earliest, latest = shift(left.time, since), shift(left.time, until)
+    earliest, latest = shifted(left.time, since), shifted(left.time, until)
     conditions = [*_same_cell(left, right), F.col(right.time) >= earliest, F.col(right.time) <= latest]
-    left_rows, right_rows = left.watermarked(), right.watermarked()
-    if not streaming:
+    if streaming:
+        left_rows, right_rows = left.with_clock("_when"), right.with_clock("_right_when")
+        # From these bounds Spark tells when to let go of a row. Half a tick absorbs its rounding.
+        low, high = (F.col("_when") + F.lit(by * STRETCH + slack) for by, slack in ((since, -_HALF), (until, _HALF)))
+        conditions += [F.col("_right_when") > low, F.col("_right_when") < high]
+    else:
         width = max(until - since, timedelta(seconds=1))
         covered = F.sequence(period_of(earliest, width), period_of(latest, width))
-        left_rows = left_rows.withColumn("_bucket", F.explode(covered))
-        right_rows = right_rows.withColumn("_right_bucket", period_of(right.time, width))
-        conditions.append(F.col("_bucket") == F.col("_right_bucket"))
-    joined = left_rows.join(right_rows, conditions, how).drop("_bucket", "_right_bucket", _RIGHT_SALT)
+        left_rows = left.rows.withColumn("_when", F.explode(covered))
+        right_rows = right.rows.withColumn("_right_when", period_of(right.time, width))
+        conditions.append(F.col("_when") == F.col("_right_when"))
+    # The days of an interval follow the session's wall clock, which must not change to summer time here.
+    with session_settings(left_rows.sparkSession, {"spark.sql.session.timeZone": "UTC"}):
+        joined = left_rows.join(right_rows, conditions, how).drop("_when", "_right_when", _RIGHT_SALT)
     return joined.drop(SALT) if how == "inner" else joined
 
 

@@ -50,10 +50,14 @@ class Salting:
     A key's parts form a grid. A row takes one place along its own side and is repeated along the
     other, so each pair meets in exactly one cell and any salting gives the same join result.
     Keys are known by a fingerprint, whatever their type.
+
+    `spread` splits the right side of all other keys too, at the price of so many copies of the left
+    side. It is for joins of streams, where any key may turn hot after the job has started.
     """
 
     left: Mapping[int, int] = field(default_factory=dict)
     right: Mapping[int, int] = field(default_factory=dict)
+    spread: int = 1
 
     @classmethod
     def measure(cls, left_keys: DataFrame, right_keys: DataFrame, partitions: int | None = None) -> Salting:
@@ -76,31 +80,36 @@ class Salting:
 
     @classmethod
     def from_json(cls, text: str) -> Salting:
-        return cls(*({int(key): parts for key, parts in side.items()} for side in json.loads(text)))
+        left, right, *spread = json.loads(text)
+        return cls(*({int(key): parts for key, parts in side.items()} for side in (left, right)), *spread)
 
     def to_json(self) -> str:
-        return json.dumps([dict(self.left), dict(self.right)])
+        return json.dumps([dict(self.left), dict(self.right), self.spread])
 
     def swapped(self) -> Salting:
-        """The salting for the same join with its sides exchanged."""
+        """The salting for the same join with its sides exchanged, without the `spread`."""
         return Salting(self.right, self.left)
 
+    @property
+    def _splits_right(self) -> bool:
+        return bool(self.right) or self.spread > 1
+
     def left_parts(self, key: ColumnOrName) -> Column:
         return _parts_of(key, self.left)
 
     def right_parts(self, key: ColumnOrName) -> Column:
-        return _parts_of(key, self.right)
+        return _parts_of(key, self.right, self.spread)
 
     def left_salts(self, rows: DataFrame, key: str) -> Column:
         """The cells of a left row, which is repeated once for each. They follow each other."""
         width = self.right_parts(key)
         first = _place(rows, self.left_parts(key)) * width if self.left else F.lit(0)
-        return F.explode(F.sequence(first, first + width - 1)) if self.right else first
+        return F.explode(F.sequence(first, first + width - 1)) if self._splits_right else first
 
     def right_salts(self, rows: DataFrame, key: str) -> Column:
         """The cells of a right row, which is repeated once for each."""
         width = self.right_parts(key)
-        first = _place(rows, width) if self.right else F.lit(0)
+        first = _place(rows, width) if self._splits_right else F.lit(0)
         return F.explode(F.sequence(first, self.left_parts(key) * width - 1, width)) if self.left else first
 
 
@@ -122,11 +131,11 @@ def _place(rows: DataFrame, parts: Column) -> Column:
     return F.when(parts > 1, F.pmod(F.xxhash64(*rows.columns), parts).cast("int")).otherwise(0)
 
 
-def _parts_of(key: ColumnOrName, parts: Mapping[int, int]) -> Column:
-    found = F.lit(1)
+def _parts_of(key: ColumnOrName, parts: Mapping[int, int], least: int = 1) -> Column:
+    found = F.lit(least)
     for count in sorted(set(parts.values())):
         keys = [fingerprint for fingerprint, its_count in parts.items() if its_count == count]
-        found = F.when(_fingerprint(key).isin(keys), count).otherwise(found)
+        found = F.when(_fingerprint(key).isin(keys), max(count, least)).otherwise(found)
     return found
 
 

@@ -36,7 +36,7 @@ def state_as_changes(state: DataFrame) -> DataFrame:
 
 
 def combine_changes(changes: DataFrame) -> DataFrame:
-    """From all changes so far, numbered by `version`: one for each parcel that exists after them."""
+    """From consecutive changes, numbered by `version`: one for each parcel, which may be a delete."""
 
     def last(name: str) -> Column:
         return F.max_by(name, "version").alias(name)
@@ -44,10 +44,8 @@ def combine_changes(changes: DataFrame) -> DataFrame:
     def last_set(name: str) -> Column:
         return F.max_by(name, F.when(F.col(name).isNotNull(), F.col("version"))).alias(name)
 
-    return (
-        changes.groupBy("code")
-        .agg(last("status_date"), last_set("pdd"), last_set("currently_pdd"), last("dor"), last("deleted"))
-        .where(~F.col("deleted"))
+    return changes.groupBy("code").agg(
+        last("status_date"), last_set("pdd"), last_set("currently_pdd"), last("dor"), last("deleted")
     )
 
 

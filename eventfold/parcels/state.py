@@ -146,6 +146,12 @@ def summarize(states: DataFrame) -> DataFrame:
     )
 
 
+def summarize_steps(steps: DataFrame) -> DataFrame:
+    """The same summary from `state_steps`, without any stored state."""
+    present = steps.where(F.col("after").isNotNull())
+    return summarize(present.select("code", "after.*", F.struct("batch_no").alias("version")))
+
+
 def busy_codes(updates: DataFrame, state: DataFrame) -> Salting:
     """How to split the codes that hold much of the stored `updates`, such as that of unreadable labels."""
     return Salting.measure(updates.select("code"), state.select("code"))

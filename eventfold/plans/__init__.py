@@ -4,5 +4,6 @@ A data folder holds the tables of `eventfold.sources.schemas.TABLES`, each as `<
 that store something use a new folder under `spark.checkpoint.dir` on every call. To keep state from
 run to run, call the functions and classes that they are built from with a folder of your own.
 
-Beside each module, a `_sql` module states the same results in DuckDB's SQL. The tests compare the two.
+Beside each module, a `_sql` module states in DuckDB's SQL what its jobs, and the streaming jobs on the same
+tables, must return. The tests compare the two.
 """

@@ -27,6 +27,9 @@ from eventfold.points.matching import PARCEL_COLUMNS, PARCEL_TIME, POINT_COLUMNS
 from eventfold.sources.log_folders import file_order
 from eventfold.sources.schemas import PARCEL_STATE
 from eventfold.sources.tables import dry_run, empty_table, read_table
+from eventfold.sources.topics import on_topic
+
+DELIMITED_TOPICS = ("readings", "heartbeats")
 
 _HOUR = timedelta(hours=1)
 _SHARDS = 16
@@ -136,8 +139,7 @@ def summary_since_stored_state(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = state.state_steps(
         read_table(spark, data_dir, "parcel_updates"), read_table(spark, data_dir, "parcel_states")
     )
-    present = steps.where(F.col("after").isNotNull())
-    return state.summarize(present.select("code", "after.*", F.struct("batch_no").alias("version")))
+    return state.summarize_steps(steps)
 
 
 def parcel_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,10 +306,10 @@ def reading_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("partition_no", "msg_offset", "event_time", delay)
 
 
-def typed_heartbeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The heartbeats, which are delimited like readings, as typed rows."""
-    decoded = readings.delimited_readings(stored_topic(spark, data_dir, "heartbeats"))
-    return decoded.select("partition_no", "msg_offset", "id", "v", "second", "event_time")
+def typed_delimited_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages of both delimited topics, readings and heartbeats, as typed rows."""
+    decoded = readings.delimited_readings(on_topic(read_table(spark, data_dir, "reading_messages"), *DELIMITED_TOPICS))
+    return decoded.select("topic", "partition_no", "msg_offset", "id", "v", "second", "event_time")
 
 
 def typed_json_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,7 +147,10 @@ READING_DELAYS = f"""
 SELECT partition_no, msg_offset, event_time, (floor(epoch(broker_ts)) - epoch(event_time))::BIGINT AS delay_seconds
 FROM ({messages.TYPED_READINGS}) JOIN reading_messages USING (partition_no, msg_offset) WHERE topic = 'readings'"""
 
-TYPED_HEARTBEATS = f"WITH {messages.delimited('heartbeats')} {messages.WITH_EVENT_TIME}"
+TYPED_DELIMITED_MESSAGES = " UNION ALL ".join(
+    f"SELECT '{topic}' AS topic, * FROM (WITH {messages.delimited(topic)} {messages.WITH_EVENT_TIME})"
+    for topic in ("readings", "heartbeats")
+)
 
 TYPED_JSON_READINGS = f"""
 SELECT partition_no, msg_offset, {messages.text("msg_key")} AS sensor_key, object IS NOT NULL AS valid_json,

@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
-import time
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventfold.functions.text import as_text
-from eventfold.functions.times import period_of
 from eventfold.messages import audit, customers, readings
 from eventfold.plans.workspace import backlog_job, backlog_options, follow_topics, stored_topic, subscribe, work_table
-from eventfold.sources.deliveries import Deliveries, replayed
-from eventfold.sources.files import scratch_folder, work_folder
+from eventfold.sources.files import work_folder
 from eventfold.sources.tables import read_table
 from eventfold.streaming.archive import TopicArchive, archive_volume
 from eventfold.streaming.customers import CurrentCustomers, CustomerSpending, CustomerTransactions
-from eventfold.streaming.monitor import TriggerLog, watched
-from eventfold.streaming.readings import JsonRunningLists, ReadingSessions, ReadingWindows, RunningLists
+from eventfold.streaming.readings import JsonRunningLists, ReadingSessions, RunningLists
 
 MESSAGE_TABLES = ("reading_messages", "customer_messages", "transaction_messages")
 
@@ -27,13 +21,6 @@ def _customer_topics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     return stored_topic(spark, data_dir, "customers"), stored_topic(spark, data_dir, "transactions")
 
 
-def _pairing_job(spark: SparkSession, data_dir: str, within: timedelta | None = None) -> CustomerTransactions:
-    options = backlog_options(spark, data_dir, "customer_messages", "transaction_messages")
-    salting = customers.busy_customers(*_customer_topics(spark, data_dir), options.partitions(spark))
-    table = work_table(spark, "customer_transactions")
-    return CustomerTransactions(table, work_folder(spark, "customer-transactions"), options, salting, within)
-
-
 def decode_delimited_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode and store the comma-separated readings, quarantining the incomplete ones."""
     return readings.store_readings(stored_topic(spark, data_dir, "readings"), work_folder(spark, "readings"))
@@ -95,42 +82,6 @@ def stream_json_running_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.drain(subscribe(spark, data_dir, "readings-json"))
 
 
-def stream_running_lists_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the running lists emit for each batch: the touched sensors with their whole lists."""
-    job = backlog_job(RunningLists, spark, data_dir, "reading_messages", chunk_seconds=None)
-    with replayed({"readings": stored_topic(spark, data_dir, "readings")}) as deliveries:
-        job.drain(deliveries.stream("readings"))
-    batch_of_trigger = F.get(F.lit(deliveries.numbers).cast("array<int>"), F.col("trigger").cast("int"))
-    return job.changelog().select(batch_of_trigger.alias("batch_no"), "id", "vs", "seconds")
-
-
-def stream_live_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the running lists every second while a batch arrives every second, and record each trigger."""
-    job = backlog_job(RunningLists, spark, data_dir, "reading_messages")
-    log = TriggerLog(spark, f"{job.folder}/triggers")
-    with scratch_folder(spark, "growing-topic") as scratch:
-        topic = Deliveries(scratch, {"readings": stored_topic(spark, data_dir, "readings")})
-        query = job.start(watched(topic.stream("readings"), "_metadata.file_modification_time"))["lists"]
-        try:
-            for _ in topic.numbers:
-                next_arrival = time.monotonic() + 1
-                topic.publish(1)
-                log.record(query)
-                time.sleep(max(0.0, next_arrival - time.monotonic()))
-            query.processAllAvailable()
-        finally:
-            job.stop()
-    log.record(query)
-    return log.read()
-
-
-def stream_reading_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize each sensor's readings per minute, closing minutes by a 10-second watermark."""
-    job = backlog_job(ReadingWindows, spark, data_dir, "reading_messages")
-    with replayed({"readings": stored_topic(spark, data_dir, "readings")}) as deliveries:
-        return job.drain(deliveries.stream("readings"))
-
-
 def stream_reading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each sensor's readings into bursts that end after more than 10 seconds of silence."""
     job = backlog_job(ReadingSessions, spark, data_dir, "reading_messages")
@@ -139,19 +90,11 @@ def stream_reading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_customer_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the transaction topic to the customer topic by key, however far apart the messages are."""
+    options = backlog_options(spark, data_dir, "customer_messages", "transaction_messages")
+    salting = customers.busy_customers(*_customer_topics(spark, data_dir), options.partitions(spark))
+    table, folder = work_table(spark, "customer_transactions"), work_folder(spark, "customer-transactions")
     streams = (subscribe(spark, data_dir, topic) for topic in ("customers", "transactions"))
-    return _pairing_job(spark, data_dir).drain(*streams)
-
-
-def stream_customer_transactions_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join transactions to the customer messages of the day before, in bounded state.
-
-    The topics are replayed in order of broker time, as a broker would hand them out, so no
-    message is late.
-    """
-    topics = {topic: stored_topic(spark, data_dir, topic) for topic in ("customers", "transactions")}
-    with replayed(topics, number=period_of("broker_ts", timedelta(days=4))) as deliveries:
-        return _pairing_job(spark, data_dir, within=timedelta(hours=24)).drain(*map(deliveries.stream, topics))
+    return CustomerTransactions(table, folder, options, salting).drain(*streams)
 
 
 def stream_custom_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,15 +8,11 @@ from eventfold.operators.skew import with_row_index
 from eventfold.parcels import chances, delivery, history, model, state, validation
 from eventfold.parcels.entries import dated_entries, flatten
 from eventfold.parcels.store import ParcelStore, extend_change_feed
-from eventfold.plans.workspace import backlog_job
 from eventfold.session import partitions_for
-from eventfold.sources.deliveries import replayed
 from eventfold.sources.exports import export_sorted
 from eventfold.sources.files import work_folder
-from eventfold.sources.schemas import HISTORY
-from eventfold.sources.tables import read_checked_table, read_table, stream_files, table_bytes, table_path
+from eventfold.sources.tables import read_checked_table, read_table, table_bytes
 from eventfold.sources.versions import store
-from eventfold.streaming.parcels import OverdueParcels, ParcelStatus
 
 
 def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +48,9 @@ def parcel_status_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def parcel_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parcel's last flags and whether any batch left it delivered."""
     folder = work_folder(spark, "parcel-summary")
-    states = _replayed(spark, data_dir, folder).states.read_many()
-    return store(state.summarize(states), f"{folder}/summary")
+    _replayed(spark, data_dir, folder)
+    # Reading the kept states back would cost batches times parcels; the steps are as many as the updates.
+    return store(state.summarize_steps(state.state_steps(_updates(spark, data_dir))), f"{folder}/summary")
 
 
 def parcel_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,16 +130,3 @@ def parcel_delivery_chances(spark: SparkSession, data_dir: str) -> DataFrame:
 def parcel_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a model of delivery within 24 hours, and score the most recent handovers with it."""
     return model.backtest(_entries(spark, data_dir), work_folder(spark, "parcel-model")).predictions
-
-
-def stream_parcel_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the stored state current from a stream that brings one batch per trigger."""
-    job = backlog_job(ParcelStatus, spark, data_dir, "parcel_updates", initial=_states(spark, data_dir))
-    with replayed({"updates": _updates(spark, data_dir)}) as deliveries:
-        return job.drain(deliveries.stream("updates"))
-
-
-def stream_overdue_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A live list of the parcels that have waited over 48 hours since their handover."""
-    job = backlog_job(OverdueParcels, spark, data_dir, "parcel_updates")
-    return job.drain(stream_files(spark, table_path(data_dir, "parcel_updates"), HISTORY))

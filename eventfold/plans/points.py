@@ -2,52 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from eventfold.operators.skew import Salting, with_row_index
-from eventfold.plans.workspace import backlog_job, backlog_options, work_table
+from eventfold.operators.skew import with_row_index
+from eventfold.plans.workspace import backlog_job, follow_table
 from eventfold.points import activity, counting, lateness, matching
 from eventfold.points.matching import busy_points
-from eventfold.sources.deliveries import replayed
 from eventfold.sources.files import work_folder
 from eventfold.sources.schemas import PARCEL_EVENT
-from eventfold.sources.tables import read_table, stream_files, table_path
+from eventfold.sources.tables import read_table
 from eventfold.sources.versions import store
-from eventfold.streaming.job import RunOptions, StreamJob
-from eventfold.streaming.points import (
-    DistinctParcelEvents,
-    HourlyMatches,
-    IdlePointAlerts,
-    LateRows,
-    PointParcelJoin,
-    PointTotals,
-)
-
-_MakeJoin = Callable[[str, RunOptions, Salting], StreamJob]
+from eventfold.streaming.points import PointTotals
 
 
 def _feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "mpok_events"), read_table(spark, data_dir, "parcel_events")
 
 
-@contextmanager
-def _streams(spark: SparkSession, data_dir: str) -> Iterator[list[DataFrame]]:
-    feeds = dict(zip(["points", "parcels"], _feeds(spark, data_dir)))
-    with replayed(feeds) as deliveries:
-        yield [deliveries.stream(name) for name in feeds]
-
-
-def _drain_join(spark: SparkSession, data_dir: str, make_job: _MakeJoin) -> DataFrame:
-    options = backlog_options(spark, data_dir, "mpok_events", "parcel_events")
-    salting = busy_points(*_feeds(spark, data_dir), options.partitions(spark))
-    with _streams(spark, data_dir) as streams:
-        return make_job(work_folder(spark, "point-join"), options, salting).drain(*map(with_row_index, streams))
-
-
 def mpok_parcel_join_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every pair of a service-point event and a parcel seen there within a day, over all history."""
     feeds = _feeds(spark, data_dir)
@@ -57,8 +28,7 @@ def mpok_parcel_join_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mpok_event_parcel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parcels seen within a day of each service-point event, events with none included."""
-    points, parcels = _feeds(spark, data_dir)
-    return counting.parcels_per_event(points, parcels, salting=busy_points(points, parcels))
+    return counting.parcels_per_event(*_feeds(spark, data_dir))
 
 
 def mpok_parcel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,35 +59,7 @@ def approx_parcels_per_mpok(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.distinct_parcels(store(sketches, work_folder(spark, "point-sketches")))
 
 
-def stream_mpok_parcel_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the two streams within a day into a named table, dropping late rows."""
-    return _drain_join(spark, data_dir, partial(PointParcelJoin, work_table(spark, "point_parcel_pairs")))
-
-
-def stream_mpok_hourly_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the two streams and keep the number of pairs per service point and hour."""
-    return _drain_join(spark, data_dir, partial(HourlyMatches, spark))
-
-
-def stream_idle_mpok_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert on each service-point event whose day has closed without a parcel."""
-    return _drain_join(spark, data_dir, partial(IdlePointAlerts, spark))
-
-
-def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streaming join's watermark at each batch, and the rows that it drops."""
-    with _streams(spark, data_dir) as streams:
-        return backlog_job(LateRows, spark, data_dir, "mpok_events", "parcel_events").drain(*streams)
-
-
-def stream_parcel_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove redelivered parcel events from the stream, remembering them for one day."""
-    job = backlog_job(DistinctParcelEvents, spark, data_dir, "parcel_events")
-    with replayed({"parcels": read_table(spark, data_dir, "parcel_events")}) as deliveries:
-        return job.drain(deliveries.stream("parcels"))
-
-
 def stream_state_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the sightings per service point in a stream's state, and read that back from the checkpoint."""
     job = backlog_job(PointTotals, spark, data_dir, "parcel_events")
-    return job.drain(stream_files(spark, table_path(data_dir, "parcel_events"), PARCEL_EVENT))
+    return job.drain(follow_table(spark, data_dir, "parcel_events", PARCEL_EVENT))

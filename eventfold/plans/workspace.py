@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventfold.sources.catalog import Namespace, Table
 from eventfold.sources.files import work_folder
-from eventfold.sources.tables import read_table, table_bytes, table_path
+from eventfold.sources.tables import read_table, stream_files, table_bytes, table_path, trigger_bytes
 from eventfold.sources.topics import on_topic, subscribe_files
 from eventfold.streaming.job import RunOptions, StreamJob
 
@@ -22,7 +22,6 @@ _TABLE_OF_TOPIC = {
     "customers": "customer_messages",
     "transactions": "transaction_messages",
 }
-_TRIGGER_BYTES_PER_CORE = 1024**3
 
 
 def stored_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
@@ -31,8 +30,12 @@ def stored_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
 
 def follow_topics(spark: SparkSession, data_dir: str, table: str, *topics: str) -> DataFrame:
     """A table of messages as a stream whose triggers are limited to what the cluster can take at once."""
-    limit = _TRIGGER_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return subscribe_files(spark, table_path(data_dir, table), *topics, max_bytes_per_trigger=limit)
+    return subscribe_files(spark, table_path(data_dir, table), *topics, max_bytes_per_trigger=trigger_bytes(spark))
+
+
+def follow_table(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
+    """Any table as a stream with the same limit."""
+    return stream_files(spark, table_path(data_dir, table), schema, max_bytes_per_trigger=trigger_bytes(spark))
 
 
 def subscribe(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:

@@ -11,17 +11,8 @@ from eventfold.functions.aggregates import record
 from eventfold.functions.columns import sum_or_zero
 from eventfold.functions.times import MICROSECOND, period_of
 from eventfold.operators.keyed import union_all
-from eventfold.operators.skew import Salting
 from eventfold.operators.slices import last_known, over_slices, running_sum
-from eventfold.points.matching import (
-    PARCEL_COLUMNS,
-    PARCEL_TIME,
-    POINT_COLUMNS,
-    POINT_TIME,
-    MatchRules,
-    match,
-    sightings,
-)
+from eventfold.points.matching import PARCEL_COLUMNS, PARCEL_TIME, POINT_COLUMNS, POINT_TIME, MatchRules, sightings
 
 _EVENT = ["mpok_event_id", "aggregate_id", POINT_TIME]
 # Slices of 2^29 microseconds, about nine minutes.
@@ -29,48 +20,21 @@ _SWEEP_SLICE_BITS = 29
 
 
 def parcels_per_event(
-    point_events: DataFrame,
-    parcel_events: DataFrame,
-    rules: MatchRules = MatchRules(),
-    salting: Salting = Salting(),
-    max_events_per_window: int = 32,
+    point_events: DataFrame, parcel_events: DataFrame, rules: MatchRules = MatchRules()
 ) -> DataFrame:
     """For each distinct event: its distinct matching `sightings` and `parcels`, and `first_seen`.
 
-    Events without a match stay, with zeros. While no point has more than `max_events_per_window`
-    events in one window, a sighting has few matches and joining them is the cheaper way. Beyond
-    that the same counts come from a sweep along each point's timeline, which forms no pairs.
+    Events without a match stay, with zeros. The counts come from a sweep along each point's
+    timeline, which forms no pairs and cuts a busy point into slices of time.
     """
     events = point_events.select(*POINT_COLUMNS).distinct()
-    seen = sightings(parcel_events).select(*PARCEL_COLUMNS).distinct()
-    per_window = events.dropna().groupBy("aggregate_id", _period(POINT_TIME, rules.window)).count()
-    if per_window.where(F.col("count") > max_events_per_window).isEmpty():
-        return _by_joining(events, seen, rules, salting)
-    return _by_sweeping(events, seen, rules.window)
+    return _by_sweeping(events, sightings(parcel_events).select(*PARCEL_COLUMNS).distinct(), rules.window)
 
 
 def _period(instant: str, window: timedelta) -> Column:
     return period_of(instant, max(window, MICROSECOND))
 
 
-def _by_joining(events: DataFrame, seen: DataFrame, rules: MatchRules, salting: Salting) -> DataFrame:
-    # Reducing per parcel first spreads the count of a busy event over many tasks.
-    per_parcel = (
-        match(events, seen, rules, salting)
-        .groupBy(*_EVENT, "parcel_id")
-        .agg(F.count("*").alias("sightings"), F.min(PARCEL_TIME).alias("first_seen"))
-    )
-    return (
-        union_all(per_parcel, events.withColumnRenamed("id", "mpok_event_id"))
-        .groupBy(*_EVENT)
-        .agg(
-            sum_or_zero("sightings").alias("sightings"),
-            F.count("sightings").alias("parcels"),
-            F.min("first_seen").alias("first_seen"),
-        )
-    )
-
-
 def _by_sweeping(events: DataFrame, seen: DataFrame, window: timedelta) -> DataFrame:
     # Going back in time, a sighting counts from its own instant until it is a window ahead. A parcel
     # counts while any of its sightings does, and those within one period form one unbroken stay.

@@ -7,7 +7,6 @@ zone nor on ANSI mode, and a setting that a job needs is put back once the job h
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -24,7 +23,7 @@ _DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 _MIN_BYTES_PER_PARTITION = 512 * 1024
-_MAX_BYTES_PER_CORE = 64 * 1024 * 1024
+_MAX_BYTES_PER_PARTITION = 64 * 1024 * 1024
 
 
 def build_session(
@@ -57,16 +56,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def partitions_for(spark: SparkSession, input_bytes: int) -> int:
     """A number of partitions for work on so much input, where each costs a file in every step."""
-    cores = spark.sparkContext.defaultParallelism
-    if input_bytes > cores * _MAX_BYTES_PER_CORE:
-        return max(cores, shuffle_partitions(spark))
-    return min(cores, max(2, math.ceil(input_bytes / _MIN_BYTES_PER_PARTITION)))
-
-
-def executor_heap_bytes(spark: SparkSession) -> int:
-    setting = "spark.driver.memory" if is_local(spark) else "spark.executor.memory"
-    number, unit = re.fullmatch(r"([0-9]+)([kmgt]?)b?", spark.conf.get(setting, "1g").strip().lower()).groups()
-    return int(number) * 1024 ** (1 + "kmgt".index(unit or "m"))
+    to_use_cores = min(spark.sparkContext.defaultParallelism, math.ceil(input_bytes / _MIN_BYTES_PER_PARTITION))
+    return max(2, to_use_cores, math.ceil(input_bytes / _MAX_BYTES_PER_PARTITION))
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -14,6 +14,7 @@ from eventfold.sources.schemas import TABLES, require_schema, to_struct_type
 
 # By default a file stream skips files that are a week older than the newest it has seen.
 KEEP_OLD_FILES = "36500d"
+_TRIGGER_BYTES_PER_CORE = 256 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -35,6 +36,11 @@ def table_bytes(spark: SparkSession, data_dir: str, *names: str) -> int:
     return sum(storage.size(table_path(data_dir, name)) for name in names)
 
 
+def trigger_bytes(spark: SparkSession) -> int:
+    """How much of a backlog the cluster should take in one trigger. The rest waits for the next."""
+    return _TRIGGER_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def stream_files(
     spark: SparkSession,
     path: str,

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from eventfold.operators.skew import Salting
-from eventfold.session import executor_heap_bytes, partitions_for, session_settings, shuffle_partitions
+from eventfold.session import partitions_for, session_settings, shuffle_partitions
 from eventfold.sources.catalog import Table
 from eventfold.sources.files import Storage
 
@@ -33,9 +33,6 @@ _LOCAL_CHECKPOINTS = {
 # A query copies the session's settings when it starts, so jobs start one at a time.
 _STARTING = threading.Lock()
 
-# Heap that must be there for each byte of Parquet input before state is kept on it.
-_HEAP_PER_BYTE = 200
-
 
 @dataclass(frozen=True)
 class RunOptions:
@@ -53,8 +50,7 @@ class RunOptions:
     @classmethod
     def for_backlog(cls, spark: SparkSession, backlog_bytes: int) -> RunOptions:
         """Options for a job that takes a backlog of known size and then ends."""
-        fits = backlog_bytes * _HEAP_PER_BYTE <= executor_heap_bytes(spark)
-        return cls(state_partitions=partitions_for(spark, backlog_bytes), state_on_heap=fits)
+        return cls(state_partitions=partitions_for(spark, backlog_bytes))
 
     def partitions(self, spark: SparkSession) -> int:
         return self.state_partitions or shuffle_partitions(spark)
@@ -148,6 +144,9 @@ class StreamJob(ABC):
         for query in self.queries.values():
             query.stop()
 
+    def query_name(self, output: str) -> str:
+        return f"{self.name}_{output}_{zlib.crc32(self.folder.encode()):08x}"
+
     def checkpoint(self, output: str) -> str:
         return f"{self.folder}/checkpoints/{output}"
 
@@ -176,11 +175,10 @@ class StreamJob(ABC):
 
     def _launch(self, streams: Sequence[DataFrame], **trigger: object) -> dict[str, StreamingQuery]:
         self.queries = {}
-        instance = f"{zlib.crc32(self.folder.encode()):08x}"
         try:
             with _STARTING, session_settings(self.spark, self.settings()):
                 for name, output in self.outputs(*streams).items():
-                    writer = output.rows.writeStream.queryName(f"{self.name}_{name}_{instance}").trigger(**trigger)
+                    writer = output.rows.writeStream.queryName(self.query_name(name)).trigger(**trigger)
                     self.queries[name] = output.begin(writer.option("checkpointLocation", self.checkpoint(name)))
         except BaseException:
             self.stop()

@@ -1,74 +1,159 @@
-"""A table that a stream keeps current without rewriting it on every trigger."""
+"""A table that a stream keeps current at a cost that follows each trigger's input, not the table's size."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+import math
+import posixpath
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventfold.operators.keyed import latest_per_key
+from eventfold.operators.keyed import latest_per_key, union_all
 from eventfold.operators.skew import broadcast_if_small
+from eventfold.sources.files import Storage, escape_glob
 from eventfold.sources.versions import VersionedFolder
 
 Merge = Callable[[DataFrame], DataFrame]
 
+_BUCKET = "bucket_no"
+
 
 def newest_wins(*keys: str) -> Merge:
     """The merge for a stream in update mode, where each changed row replaces that of its key."""
     return lambda rows: latest_per_key(rows, keys, ["version"])
 
 
+class _Part(NamedTuple):
+    """A trigger's own changes if `buckets` is 0; otherwise several merged, in so many buckets."""
+
+    version: int
+    size: int
+    buckets: int = 0
+
+
 class LiveTable:
-    """Each trigger's rows in `changes`, folded into `snapshots` every `compact_every` triggers.
+    """Each trigger's rows in `changes`, and a small manifest per trigger that lists the parts in use.
+
+    `merge` reduces rows of consecutive versions, told apart by the column `version`, to the table's
+    grain. Once `compact_every` recent parts have gathered they are merged into one in `snapshots`. An
+    older part joins in only when the newer ones reach half its size, so a row is rewritten a logarithmic
+    number of times. Rows that meet `obsolete`, such as deletes, are dropped when the oldest part joins.
 
-    `merge` reduces rows of several versions, told apart by the column `version`, to the table's
-    grain. Reading merges the newest snapshot with the changes after it. A trigger writes only
-    its own version, so one that is retried takes effect once.
+    With `lookup_key`, merged parts are hashed into buckets of about `bucket_bytes`, of which
+    `read_touched` opens only those that it needs. A trigger that is retried takes effect once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, merge: Merge, compact_every: int = 20):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        merge: Merge,
+        compact_every: int = 20,
+        lookup_key: str | None = None,
+        obsolete: Column | None = None,
+        bucket_bytes: int = 32 << 20,
+    ):
         self.changes = VersionedFolder(spark, f"{path}/changes", schema)
-        self.snapshots = VersionedFolder(spark, f"{path}/snapshots", schema)
-        self._merge = merge
-        self._compact_every = compact_every
+        self.snapshots = VersionedFolder(spark, f"{path}/snapshots", self._with_bucket(self.changes.schema))
+        self._manifests, self._storage = f"{path}/manifests", Storage(spark, path)
+        self._merge, self._compact_every, self._obsolete = merge, compact_every, obsolete
+        self._key, self._bucket_bytes = lookup_key, bucket_bytes
+        self._last_seen: int | None = None
 
     def start_from(self, rows: DataFrame) -> None:
-        """Store the table as it is before the first trigger, unless it has a snapshot already."""
-        if self.snapshots.newest() is None:
-            self.snapshots.write(rows, -1)
+        """Store the table as it is before the first trigger, unless it has been started already."""
+        if self._newest() is None:
+            self.apply(rows, -1)
 
     def apply(self, changed: DataFrame, trigger: int) -> None:
         """Add a trigger's rows, which must be at the table's grain already."""
         self.changes.write(changed, trigger)
-        if (trigger + 1) % self._compact_every == 0 and not self.snapshots.has(trigger):
-            self.snapshots.write(self.read(), trigger)
+        if not self._storage.exists(self._manifest(trigger)):
+            parts = [*self._parts(), _Part(trigger, self._storage.size(self.changes.path_of(trigger)))]
+            self._storage.write_text(self._manifest(trigger), json.dumps(self._compacted(parts)))
+            self._last_seen = trigger
 
     def read(self) -> DataFrame:
         """The table after the last complete trigger."""
-        return self._merged(*self._stored())
-
-    def read_touched(self, trigger: int, key: str) -> DataFrame:
-        """Like `read`, for the values of `key` that a trigger changed. If they are few, no others are shuffled."""
-        rows, versions = self._stored()
-        touched = broadcast_if_small(self.changes.read(trigger).select(key).distinct())
-        return self._merged(rows.join(touched, key, "left_semi"), versions)
+        parts = self._parts()
+        return self._merged(self._rows(parts), parts)
 
-    def unmerged(self) -> DataFrame:
-        """The rows that `read` would merge, for aggregates such as a maximum that need no merge."""
-        return self._stored()[0]
+    def read_touched(self, trigger: int) -> DataFrame:
+        """Like `read`, for the values of the lookup key that a trigger changed."""
+        parts, keys = self._parts(), self.changes.read(trigger).select(self._key).distinct()
+        most = max(part.buckets for part in parts)
+        touched = [row[0] for row in keys.select(self._bucket_of(most)).distinct().collect()] if most > 1 else [0]
+        return self._merged(self._rows(parts, touched).join(broadcast_if_small(keys), self._key, "left_semi"), parts)
 
     def superseded(self) -> list[str]:
-        """The folders that the newest snapshot has made unnecessary, for a retention job to expire."""
-        base = self.snapshots.newest()
-        folders = (self.changes, self.snapshots) if base is not None else ()
-        return [folder.path_of(version) for folder in folders for version in folder.versions() if version < base]
-
-    def _stored(self) -> tuple[DataFrame, int]:
-        base = self.snapshots.newest()
-        later = [version for version in self.changes.versions() if base is None or version > base]
-        bases = [] if base is None else [base]
-        return self.snapshots.read_many(bases).unionByName(self.changes.read_many(later)), len(bases + later)
-
-    def _merged(self, rows: DataFrame, versions: int) -> DataFrame:
-        return (self._merge(rows) if versions > 1 else rows).select(*self.changes.schema.names)
+        """The folders that reading the table no longer needs, for a retention job to expire."""
+        parts = self._parts()
+        in_use, newest = set(map(self._path_of, parts)), parts[-1].version if parts else -1
+        folders = (self.changes, self.snapshots)
+        older = [folder.path_of(version) for folder in folders for version in folder.versions() if version < newest]
+        return [path for path in older if path not in in_use]
+
+    def _compacted(self, parts: list[_Part]) -> list[_Part]:
+        first, size, version = len(parts) - 1, parts[-1].size, parts[-1].version
+        needs_buckets = self._key is not None and size > self._bucket_bytes
+        while first and parts[first - 1].size <= 2 * size:
+            first -= 1
+            size += parts[first].size
+        if len(parts) - first < self._compact_every and not needs_buckets:
+            return parts
+        rows = self._merged(self._rows(parts[first:]), parts[first:])
+        if first == 0 and self._obsolete is not None:
+            rows = rows.where(~self._obsolete)
+        # Powers of two, so that a key's bucket in one part follows from that in a larger one.
+        buckets = 1 << (math.ceil(size / self._bucket_bytes) - 1).bit_length() if self._key else 1
+        rows = rows.withColumn(_BUCKET, self._bucket_of(buckets))
+        self.snapshots.write(rows.hint("rebalance", _BUCKET) if buckets > 1 else rows, version, [_BUCKET])
+        return [*parts[:first], _Part(version, self._storage.size(self.snapshots.path_of(version)), buckets)]
+
+    def _rows(self, parts: Sequence[_Part], touched: Sequence[int] | None = None) -> DataFrame:
+        spark, schema = self.changes.spark, self.changes.schema
+        rows = [self.changes.read_many([part.version for part in parts if not part.buckets])]
+        for part in filter(lambda part: part.buckets, parts):
+            paths = [self._path_of(part)]
+            if touched is not None:
+                wanted = sorted({f"{paths[0]}/{_BUCKET}={bucket % part.buckets}" for bucket in touched})
+                paths = list(filter(self._storage.exists, wanted))
+            if paths:
+                stored = spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+                rows.append(stored.withColumn("version", F.lit(part.version).cast("bigint")))
+        return union_all(*rows)
+
+    def _merged(self, rows: DataFrame, parts: Sequence[_Part]) -> DataFrame:
+        return (self._merge(rows) if len(parts) > 1 else rows).select(*self.changes.schema.names)
+
+    def _parts(self) -> list[_Part]:
+        newest = self._newest()
+        listed = [] if newest is None else json.loads(self._storage.read_text(self._manifest(newest)))
+        return [_Part(*part) for part in listed]
+
+    def _newest(self) -> int | None:
+        """The last complete trigger. The manifests are listed once; after that only the next is looked for."""
+        if self._last_seen is None:
+            names = map(posixpath.basename, self._storage.glob(f"{escape_glob(self._manifests)}/*.json"))
+            self._last_seen = max((int(name.removesuffix(".json")) for name in names), default=None)
+        while self._last_seen is not None and self._storage.exists(self._manifest(self._last_seen + 1)):
+            self._last_seen += 1
+        return self._last_seen
+
+    def _manifest(self, trigger: int) -> str:
+        return f"{self._manifests}/{trigger}.json"
+
+    def _path_of(self, part: _Part) -> str:
+        return (self.snapshots if part.buckets else self.changes).path_of(part.version)
+
+    def _bucket_of(self, buckets: int) -> Column:
+        return F.pmod(F.hash(self._key), F.lit(buckets)) if buckets > 1 else F.lit(0)
+
+    @staticmethod
+    def _with_bucket(schema: StructType) -> StructType:
+        return StructType(list(schema.fields)).add(_BUCKET, "integer")

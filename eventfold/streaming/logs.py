@@ -36,6 +36,7 @@ class LogProgress(StreamJob):
             f"{folder}/seen",
             "log_dir string, word bigint, started bigint, ended bigint, tasks bigint, finished boolean",
             _unite_sets,
+            lookup_key="log_dir",
         )
         self.progress = LiveTable(
             spark,
@@ -88,7 +89,7 @@ class LogProgress(StreamJob):
         finally:
             marks.unpersist()
         progress = (
-            self.seen.read_touched(trigger, "log_dir")
+            self.seen.read_touched(trigger)
             .groupBy("log_dir")
             .agg(
                 F.sum(F.bit_count("started")).alias("jobs_started"),

@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 import json
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQueryListener
 
 from eventfold.functions.columns import ColumnOrName
 from eventfold.sources.versions import VersionedFolder
+from eventfold.streaming.job import StreamJob
 
 _ARRIVALS = "arrivals"
+_TRIGGERS_PER_FILE = 60
+_PATIENCE_SECONDS = 120
 _TRIGGER = (
     "trigger_id bigint, started_at timestamp, input_rows bigint, duration_ms bigint, lag_ms bigint, "
     "state_rows bigint, state_bytes bigint"
@@ -36,23 +42,67 @@ class TriggerLog:
         self.spark = spark
         self._folder = VersionedFolder(spark, folder, _TRIGGER)
 
-    def record(self, query: StreamingQuery) -> None:
-        """Store the triggers since the last call. Spark remembers the last 100, so call it that often."""
-        recorded = self._folder.newest()
-        reports = (json.loads(progress.json) for progress in query.recentProgress)
-        rows = [
-            _describe(report)
-            for report in reports
-            if "addBatch" in report["durationMs"] and (recorded is None or report["batchId"] > recorded)
-        ]
-        if rows:
-            table = pa.Table.from_pylist(rows, to_arrow_schema(self._folder.schema))
-            self._folder.write(self.spark.createDataFrame(table).coalesce(1), rows[-1]["trigger_id"])
+    @contextmanager
+    def recording(self, job: StreamJob, output: str) -> Iterator[None]:
+        """Store the triggers of one of a job's outputs, which must be started and stopped within the block."""
+        listener = _Recorder(job.query_name(output), self._store)
+        self.spark.streams.addListener(listener)
+        try:
+            yield
+            # Reports arrive in order, so none is outstanding once the query's end has been reported.
+            if not listener.ended.wait(_PATIENCE_SECONDS):
+                raise TimeoutError("The query was not stopped, or its last reports are missing")
+        finally:
+            self.spark.streams.removeListener(listener)
+            listener.flush()
+
+    def _store(self, rows: list[dict]) -> None:
+        table = pa.Table.from_pylist(rows, to_arrow_schema(self._folder.schema))
+        self._folder.write(self.spark.createDataFrame(table).coalesce(1), rows[-1]["trigger_id"])
 
     def read(self) -> DataFrame:
         return self._folder.read_many().drop("version")
 
 
+@contextmanager
+def monitored(job: StreamJob, output: str, messages: DataFrame) -> Iterator[TriggerLog]:
+    """Run a job on a topic until the block ends, logging one output's triggers and their lag behind the broker."""
+    log = TriggerLog(job.spark, f"{job.folder}/triggers")
+    with log.recording(job, output):
+        job.start(watched(messages, "broker_ts"))
+        try:
+            yield log
+        finally:
+            job.stop()
+
+
+class _Recorder(StreamingQueryListener):
+    """Hands one query's triggers to `store`, a few at a time."""
+
+    def __init__(self, query_name: str, store: Callable[[list[dict]], None]):
+        self.ended = threading.Event()
+        self._query_name, self._store, self._run_id, self._rows = query_name, store, None, []
+
+    def onQueryStarted(self, event) -> None:
+        if event.name == self._query_name:
+            self._run_id = event.runId
+
+    def onQueryProgress(self, event) -> None:
+        if event.progress.runId == self._run_id and "addBatch" in event.progress.durationMs:
+            self._rows.append(_describe(json.loads(event.progress.json)))
+            if len(self._rows) >= _TRIGGERS_PER_FILE:
+                self.flush()
+
+    def onQueryTerminated(self, event) -> None:
+        if event.runId == self._run_id:
+            self.ended.set()
+
+    def flush(self) -> None:
+        if self._rows:
+            self._store(self._rows)
+            self._rows = []
+
+
 def _describe(report: dict) -> dict:
     started_at = datetime.fromisoformat(report["timestamp"])
     duration_ms = report["durationMs"]["triggerExecution"]

@@ -38,7 +38,7 @@ class ParcelStatus(StreamJob):
     ):
         super().__init__(spark, folder, options)
         self.codes = codes
-        self.table = LiveTable(spark, f"{folder}/states", CHANGE, combine_changes)
+        self.table = LiveTable(spark, f"{folder}/states", CHANGE, combine_changes, obsolete=F.col("deleted"))
         self.quarantine = VersionedFolder(spark, f"{folder}/quarantine", HISTORY)
         if initial is not None:
             self.table.start_from(state_as_changes(require_schema(initial, PARCEL_STATE, "state")))
@@ -75,7 +75,8 @@ class OverdueParcels(StreamJob):
         super().__init__(spark, folder, options)
         self.limit, self.codes = limit, codes
         schema = "code string, handed_over_at timestamp, delivered_at timestamp, last_time timestamp"
-        self.milestones = LiveTable(spark, f"{folder}/milestones", schema, _merge_milestones)
+        self.milestones = LiveTable(spark, f"{folder}/milestones", schema, _merge_milestones, lookup_key="code")
+        self.clock = VersionedFolder(spark, f"{folder}/clock", "last_time timestamp")
         self.waiting = VersionedFolder(spark, f"{folder}/waiting", "code string, handed_over_at timestamp")
         self.overdue = VersionedFolder(
             spark, f"{folder}/overdue", "code string, handed_over_at timestamp, waiting_minutes bigint"
@@ -91,13 +92,15 @@ class OverdueParcels(StreamJob):
         self.milestones.apply(milestones(entries, self.codes), trigger)
         earlier = self.waiting.newest(below=trigger)
         if earlier is None:
-            parcels = self.milestones.read()
+            parcels = times = self.milestones.read()
         else:
+            times = union_all(self.milestones.changes.read(trigger).select("last_time"), self.clock.read(earlier))
             untouched = self.waiting.read(earlier).join(self.milestones.changes.read(trigger), "code", "left_anti")
-            parcels = union_all(self.milestones.read_touched(trigger, "code"), untouched)
+            parcels = union_all(self.milestones.read_touched(trigger), untouched)
+        self.clock.write(times.agg(F.max("last_time").alias("last_time")), trigger)
         self.waiting.write(parcels.where(F.col("handed_over_at").isNotNull() & F.col("delivered_at").isNull()), trigger)
 
-        clock = self.milestones.unmerged().agg(F.max("last_time")).scalar()
+        clock = self.clock.read(trigger).scalar()
         overdue = self.waiting.read(trigger).where(shifted("handed_over_at", self.limit) < clock)
         self.overdue.write(overdue.withColumn("waiting_minutes", minutes_between("handed_over_at", clock)), trigger)
 

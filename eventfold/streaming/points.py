@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfold.functions.times import delay_text, period_start
+from eventfold.functions.times import STRETCH, delay_text, period_start, stretched
 from eventfold.operators.joins import SALT
 from eventfold.operators.skew import Salting
 from eventfold.points.lateness import both_feeds, join_watermark
@@ -217,9 +217,10 @@ class DistinctParcelEvents(StreamJob):
         # On a stream, the current time is that of the trigger, and a retry sees the same one.
         new = (
             parcel_events.where(timed)
-            .withWatermark(PARCEL_TIME, delay_text(self.delay))
+            .withColumn("clock", stretched(PARCEL_TIME))
+            .withWatermark("clock", delay_text(self.delay * STRETCH))
             .withColumn("seen_at", F.current_timestamp())
-            .groupBy(*PARCEL_COLUMNS)
+            .groupBy(*PARCEL_COLUMNS, "clock")
             .agg(F.min("batch_no").alias("batch_no"), (F.min("seen_at") == F.max("seen_at")).alias("is_new"))
             .where("is_new")
         )

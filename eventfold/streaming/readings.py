@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,7 @@ class RunningLists(StreamJob):
     A sensor's lists are kept in chunks of `chunk_seconds` of event time. A trigger rewrites only
     the chunks that it touches, and a busy sensor spreads over many partitions; whole lists exist
     only in the result. With `chunk_seconds=None` each trigger emits the touched sensors' whole lists.
+    `watch` is called with what each trigger has emitted, and its number.
 
     Nothing is ever dropped or forgotten, so the state grows with the topic. The declared delay
     only makes the event-time watermark show in the query's progress.
@@ -32,10 +33,15 @@ class RunningLists(StreamJob):
     name = "running_lists"
 
     def __init__(
-        self, spark: SparkSession, folder: str, options: RunOptions = RunOptions(), chunk_seconds: int | None = 3600
+        self,
+        spark: SparkSession,
+        folder: str,
+        options: RunOptions = RunOptions(),
+        chunk_seconds: int | None = 3600,
+        watch: Callable[[DataFrame, int], None] | None = None,
     ):
         super().__init__(spark, folder, options)
-        self.chunk_seconds = chunk_seconds
+        self.chunk_seconds, self.watch = chunk_seconds, watch
         schema = "id string, chunk bigint, vs array<int>, seconds array<bigint>"
         self.table = LiveTable(spark, f"{folder}/lists", schema, newest_wins("id", "chunk"))
 
@@ -59,7 +65,12 @@ class RunningLists(StreamJob):
         whole = self.chunk_seconds is None
         chunk = F.lit(0) if whole else F.call_function("div", F.col("second"), F.lit(self.chunk_seconds))
         timed = readings.withWatermark("event_time", delay_text(READING_DELAY))
-        return to_batches(running_lists(timed, ["id", chunk.cast("bigint").alias("chunk")]), self.table.apply, "update")
+        return to_batches(running_lists(timed, ["id", chunk.cast("bigint").alias("chunk")]), self._take, "update")
+
+    def _take(self, touched: DataFrame, trigger: int) -> None:
+        self.table.apply(touched, trigger)
+        if self.watch:
+            self.watch(self.table.changes.read(trigger), trigger)
 
 
 class JsonRunningLists(RunningLists):

@@ -2,11 +2,13 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from eventfold import cli
 from eventfold.parcels.store import ParcelStore
 from eventfold.plans import messages_sql, parcels_sql, points_sql
-from eventfold.sources.tables import read_table, table_path
+from eventfold.sources.tables import read_table, table_path, trigger_bytes
+from eventfold.streaming.readings import RunningLists
 from tests.comparison import assert_same_rows, duckdb_over
 from tests.rows import sorted_rows
 
@@ -109,3 +111,29 @@ def test_the_point_join_resumes_although_the_catalog_forgot_its_table(
         feeds = [land(name, f"batch_no = {number}") for name in ("mpok_events", "parcel_events")]
         assert cli.main(["join-points", *feeds, table, folder, "--state-partitions", "2", "--drain"]) == 0
     assert_same_rows(spark.table(table).drop("trigger"), expected(points_sql.PAIRS_IN_TIME))
+
+
+def test_a_limit_defers_rows_and_watching_shows_whole_lists(spark, folder, land, expected, capsys):
+    for condition in ("batch_no < 2", "batch_no >= 2"):
+        source = ["--files", land("reading_messages", condition), "--max-bytes", "1"]
+    options = ["--state-partitions", "2", "--watch", "--drain"]
+    assert cli.main(["running-lists", "readings", folder, *source, *options]) == 0
+    assert "Trigger 1" in capsys.readouterr().out
+    assert_same_rows(RunningLists(spark, folder).result(), expected(messages_sql.RUNNING_LISTS))
+
+
+def test_every_stream_command_limits_its_triggers(spark, tmp_path, namespace, monkeypatch):
+    limits = []
+    set_option = DataStreamReader.option
+
+    def record_limit(reader, name, value):
+        limits.extend([value] * name.endswith("PerTrigger"))
+        return set_option(reader, name, value)
+
+    monkeypatch.setattr(DataStreamReader, "option", record_limit)
+    monkeypatch.setattr(cli, "_stream", lambda *arguments: None)
+    empty, table = str(tmp_path), f"{namespace.name}.pairs"
+    cli.main(["follow-logs", empty, f"{empty}/_logs", "--max-files", "3"])
+    cli.main(["join-customers", table, f"{empty}/_customers", "--files", empty, "--max-bytes", "5"])
+    cli.main(["join-points", empty, empty, table, f"{empty}/_points"])
+    assert limits == [3, 5, 5, *[trigger_bytes(spark)] * 2]

@@ -15,8 +15,8 @@ from eventfold.plans import (
     parcels_sql,
     points,
     points_sql,
-    rehearsals,
-    rehearsals_sql,
+    streams,
+    streams_sql,
     tables,
     tables_sql,
 )
@@ -41,19 +41,12 @@ JOBS = {
     parcels.parcel_resurrections: parcels_sql.RESURRECTIONS,
     parcels.parcel_delivery_times: parcels_sql.DELIVERY_TIMES,
     parcels.parcel_daily_backlog: parcels_sql.DAILY_BACKLOG,
-    parcels.stream_parcel_status: parcels_sql.STATE_FROM_STORED,
-    parcels.stream_overdue_parcels: parcels_sql.OVERDUE_PARCELS,
     points.mpok_parcel_join_backfill: points_sql.ALL_PAIRS,
     points.mpok_event_parcel_counts: points_sql.PARCELS_PER_EVENT,
     points.mpok_parcel_attribution: points_sql.ATTRIBUTED_SIGHTINGS,
     points.mpok_join_repair: points_sql.LOST_PAIRS,
     points.watermark_delay_profile: points_sql.DELAY_PROFILE,
     points.custom_aggregate_scalar: points_sql.ACTIVE_HOURS,
-    points.stream_mpok_parcel_join: points_sql.PAIRS_IN_TIME,
-    points.stream_mpok_hourly_matches: points_sql.HOURLY_PAIRS,
-    points.stream_idle_mpok_alerts: points_sql.IDLE_EVENTS,
-    points.stream_late_rows: points_sql.LATE_ROWS,
-    points.stream_parcel_dedup: points_sql.DISTINCT_EVENTS_IN_TIME,
     points.stream_state_export: points_sql.POINT_TOTALS,
     tables.table_publish: tables_sql.EVENTS_WITH_DATE,
     tables.table_replace: tables_sql.DISTINCT_POINT_EVENTS,
@@ -67,11 +60,8 @@ JOBS = {
     messages.topic_offset_audit: messages_sql.OFFSET_AUDIT,
     messages.stream_running_lists: messages_sql.RUNNING_LISTS,
     messages.stream_json_running_lists: messages_sql.JSON_RUNNING_LISTS,
-    messages.stream_running_lists_changelog: messages_sql.RUNNING_LISTS_PER_BATCH,
-    messages.stream_reading_windows: messages_sql.READING_WINDOWS,
     messages.stream_reading_sessions: messages_sql.READING_SESSIONS,
     messages.stream_customer_transactions: messages_sql.CUSTOMER_PAIRS,
-    messages.stream_customer_transactions_bounded: messages_sql.CUSTOMER_PAIRS_WITHIN_A_DAY,
     messages.stream_custom_aggregate: messages_sql.SPENDING,
     messages.stream_customer_upsert: messages_sql.CURRENT_CUSTOMERS,
     messages.stream_topic_archive: messages_sql.ARCHIVE_VOLUME,
@@ -97,13 +87,11 @@ JOBS = {
     eventlogs.eventlog_critical_path: eventlogs_sql.CRITICAL_PATHS,
 }
 SMALL_JOBS = {
-    rehearsals.subscribed_messages: rehearsals_sql.READING_MESSAGES,
-    rehearsals.point_events_per_trigger: rehearsals_sql.POINT_EVENTS_PER_TRIGGER,
+    streams.subscribed_messages: streams_sql.READING_MESSAGES,
     lookups.point_events_per_hour: lookups_sql.POINT_EVENTS_PER_HOUR,
     lookups.first_state: lookups_sql.FIRST_STATE,
     lookups.states_by_name: lookups_sql.STORED_STATES,
-    rehearsals.spending_changes: rehearsals_sql.SPENDING_CHANGES,
-    rehearsals.appended_sightings: rehearsals_sql.SIGHTINGS,
+    streams.appended_sightings: streams_sql.SIGHTINGS,
     lookups.decoding_dry_run: lookups_sql.DECODED_COUNTS,
     lookups.point_events_by_point: lookups_sql.POINT_EVENTS_BY_POINT,
     lookups.parcel_services: lookups_sql.PARCEL_SERVICES,
@@ -117,9 +105,8 @@ SMALL_JOBS = {
     lookups.states_with_definite_flags: lookups_sql.STATES_WITH_DEFINITE_FLAGS,
     lookups.updates_with_stored_flags: lookups_sql.UPDATES_WITH_STORED_FLAGS,
     lookups.unmentioned_states: lookups_sql.UNMENTIONED_STATES,
-    rehearsals.pairs_of_a_backlog: points_sql.ALL_PAIRS,
+    streams.pairs_of_a_backlog: points_sql.ALL_PAIRS,
     lookups.near_misses: lookups_sql.NEAR_MISSES,
-    rehearsals.customer_pairs_across_batches: messages_sql.CUSTOMER_PAIRS,
     lookups.sightings_per_day: lookups_sql.SIGHTINGS_PER_DAY,
     lookups.hourly_sensor_lists: lookups_sql.HOURLY_SENSOR_LISTS,
     lookups.partitions_per_key: lookups_sql.PARTITIONS_PER_KEY,
@@ -139,13 +126,10 @@ SMALL_JOBS = {
     lookups.resume_positions: lookups_sql.RESUME_POSITIONS,
     lookups.updates_with_delivery: lookups_sql.UPDATES_WITH_DELIVERY,
     lookups.typed_json_readings: lookups_sql.TYPED_JSON_READINGS,
-    lookups.typed_heartbeats: lookups_sql.TYPED_HEARTBEATS,
+    lookups.typed_delimited_messages: lookups_sql.TYPED_DELIMITED_MESSAGES,
     lookups.distinct_entries: lookups_sql.DISTINCT_ENTRIES,
-    rehearsals.closed_hours: rehearsals_sql.CLOSED_HOURS,
-    rehearsals.running_point_totals: rehearsals_sql.RUNNING_POINT_TOTALS,
-    rehearsals.spending_on_a_clock: messages_sql.SPENDING,
-    rehearsals.drained_topic_sizes: rehearsals_sql.TOPIC_SIZES,
-    rehearsals.customers_after_restart: messages_sql.CURRENT_CUSTOMERS,
+    streams.spending_on_a_clock: messages_sql.SPENDING,
+    streams.drained_topic_sizes: streams_sql.TOPIC_SIZES,
     lookups.sensor_totals: lookups_sql.SENSOR_TOTALS,
     lookups.customer_spending: messages_sql.SPENDING,
     lookups.flags_by_status: lookups_sql.FLAGS_BY_STATUS,
@@ -153,7 +137,6 @@ SMALL_JOBS = {
     lookups.state_after_all_batches: parcels_sql.STATE_FROM_STORED,
     lookups.summary_since_stored_state: lookups_sql.SUMMARY_SINCE_STORED_STATE,
     lookups.parcel_milestones: lookups_sql.PARCEL_MILESTONES,
-    rehearsals.parcel_state_after_restart: parcels_sql.STATE_FROM_EMPTY,
     lookups.log_files_in_order: lookups_sql.LOG_FILES_IN_ORDER,
     lookups.completed_stages: lookups_sql.COMPLETED_STAGES,
     lookups.unknown_properties_per_log: lookups_sql.UNKNOWN_PROPERTIES_PER_LOG,
@@ -187,11 +170,8 @@ def test_on_awkward_tables(spark, awkward_dir, job):
         parcels.parcel_status_summary,
         parcels.parcel_state_changes,
         parcels.parcel_status_sorted_export,
-        parcels.stream_parcel_status,
         points.mpok_join_repair,
-        points.stream_mpok_parcel_join,
         tables.table_incremental_load,
-        messages.stream_running_lists_changelog,
         eventlogs.eventlog_replay,
     ],
     ids=_name,

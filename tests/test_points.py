@@ -1,4 +1,4 @@
-"""Counting the parcels after service-point events, with and without forming pairs."""
+"""Counting the parcels after service-point events without forming pairs."""
 
 from __future__ import annotations
 
@@ -22,12 +22,11 @@ def test_the_sweep_against_sql(spark, request, folder_name):
     tables = request.getfixturevalue(folder_name)
     feeds = read_table(spark, tables, "mpok_events"), read_table(spark, tables, "parcel_events")
     expected = duckdb_over(tables).sql(points_sql.PARCELS_PER_EVENT).to_arrow_table()
-    assert_same_rows(parcels_per_event(*feeds, max_events_per_window=0), expected)
+    assert_same_rows(parcels_per_event(*feeds), expected)
 
 
-@pytest.mark.parametrize("max_events_per_window", [0, 1_000], ids=["swept", "joined"])
 @pytest.mark.parametrize("hours", [0, 6, 24])
-def test_counts_against_brute_force(spark, hours, max_events_per_window):
+def test_counts_against_brute_force(spark, hours):
     rng, window = random.Random(hours), timedelta(hours=hours)
 
     def time():
@@ -48,7 +47,6 @@ def test_counts_against_brute_force(spark, hours, max_events_per_window):
         frame(spark, POINT_EVENT, events * 2),
         frame(spark, PARCEL_EVENT, seen * 2),
         MatchRules(window=window),
-        max_events_per_window=max_events_per_window,
     )
     assert sorted_rows(result) == in_order((n, point, t, *counts(t, point)) for n, t, point in set(events))
 

@@ -15,6 +15,7 @@ from eventfold.points.loading import load_deliveries
 from eventfold.session import session_settings
 from eventfold.sources import files
 from eventfold.sources.exports import export_sorted
+from eventfold.sources.files import Storage
 from eventfold.sources.schemas import TABLES, SchemaError
 from eventfold.sources.tables import read_table
 from eventfold.sources.versions import VersionedFolder
@@ -39,16 +40,33 @@ def test_only_complete_versions_count(spark, folder):
 
 
 def test_a_live_table_reads_the_same_across_compaction_and_retries(spark, folder):
-    table = LiveTable(spark, folder, "k string, v int", newest_wins("k"), compact_every=2)
+    table = LiveTable(spark, folder, "k string, v int", newest_wins("k"), compact_every=2, lookup_key="k")
     expected = {}
     for trigger, changes in enumerate([{"a": 1, "b": 1}, {"a": 2}, {}, {"c": 3, "b": None}, {"a": 4}]):
         expected |= changes
         for _ in range(2):
             table.apply(frame(spark, "k string, v int", changes.items()), trigger)
         assert sorted_rows(table.read()) == sorted(expected.items())
-        assert sorted_rows(table.read_touched(trigger, "k")) == sorted(changes.items())
-    assert table.snapshots.versions() == [1, 3]
-    assert table.superseded() == [*map(table.changes.path_of, range(3)), table.snapshots.path_of(1)]
+        assert sorted_rows(table.read_touched(trigger)) == sorted(changes.items())
+    assert table.snapshots.versions() and table.changes.path_of(0) in table.superseded()
+    assert not any(f"{path}/" in file for path in table.superseded() for file in table.read().inputFiles())
+    assert sorted_rows(LiveTable(spark, folder, "k string, v int", newest_wins("k")).read()) == sorted(expected.items())
+
+
+def test_small_triggers_on_a_large_live_table_stay_small(spark, folder, monkeypatch):
+    table = LiveTable(spark, folder, "k long, v long", newest_wins("k"), 4, lookup_key="k", bucket_bytes=100_000)
+    table.start_from(spark.range(150_000).select(F.col("id").alias("k"), F.xxhash64("id").alias("v")))
+    storage = Storage(spark, folder)
+    large = storage.size(table.snapshots.path_of(-1))
+    monkeypatch.setattr(Storage, "glob", lambda *_: pytest.fail("A trigger listed the table's history"))
+    for trigger in range(12):
+        before = storage.size(folder)
+        table.apply(frame(spark, "k long, v long", [(trigger, -1)]).coalesce(1), trigger)
+        files = table.read_touched(trigger).inputFiles()
+        assert storage.size(folder) - before < large / 100
+        assert len(files) <= 8 and sum(map(storage.size, files)) < large / 8
+    assert rows_of(table.read_touched(11)) == [(11, -1)]
+    assert rows_of(table.read().agg(F.count("*"), F.count_if(F.col("v") == -1))) == [(150_000, 12)]
 
 
 def test_exported_files_are_in_order_by_name(spark, folder):

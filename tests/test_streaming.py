@@ -13,22 +13,29 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from eventfold.functions.times import period_of
 from eventfold.messages.customers import busy_customers
 from eventfold.operators.skew import Salting
 from eventfold.parcels.changes import CHANGE, changes_as_state, changes_of_batch, combine_changes, state_as_changes
-from eventfold.plans import messages, messages_sql, parcels_sql, points_sql, rehearsals
+from eventfold.plans import messages, messages_sql, parcels_sql, points_sql
+from eventfold.plans.streams import state_per_partition
 from eventfold.plans.workspace import stored_topic
-from eventfold.points.matching import busy_points
-from eventfold.sources.deliveries import Deliveries
+from eventfold.points.lateness import lost_pairs
+from eventfold.points.matching import busy_points, match_events
+from eventfold.session import session_settings
 from eventfold.sources.log_folders import follow_log_folders
 from eventfold.sources.schemas import TABLES
 from eventfold.sources.tables import read_table
 from eventfold.streaming.archive import TopicArchive, archive_volume
-from eventfold.streaming.customers import CurrentCustomers, CustomerSpending, CustomerTransactions
-from eventfold.streaming.job import RunOptions, StreamJob
+from eventfold.streaming.customers import (
+    CurrentCustomers,
+    CustomerSpending,
+    CustomerTransactions,
+    RecentCustomerTransactions,
+)
+from eventfold.streaming.job import RunOptions, StreamJob, to_format
 from eventfold.streaming.live_table import LiveTable
 from eventfold.streaming.logs import LogProgress
+from eventfold.streaming.monitor import monitored
 from eventfold.streaming.parcels import OverdueParcels, ParcelStatus
 from eventfold.streaming.points import (
     DistinctParcelEvents,
@@ -41,6 +48,7 @@ from eventfold.streaming.points import (
 from eventfold.streaming.readings import JsonRunningLists, ReadingSessions, ReadingWindows, RunningLists
 from eventfold.streaming.sinks import Changelog
 from tests.comparison import assert_same_rows, duckdb_over
+from tests.landing import Landing
 from tests.rows import at, frame, rows_of, sorted_rows
 
 ROCKSDB = RunOptions(state_partitions=2)
@@ -59,14 +67,12 @@ def _forget_last_commit(job: StreamJob) -> None:
 def check(awkward_dir, tmp_path):
     """Run a job on half of the deliveries, crash it, let a new one take the rest, and compare with SQL."""
 
-    def run(make_job, tables, sql: str, number="batch_no", view=lambda result: result) -> StreamJob:
-        deliveries = Deliveries(str(tmp_path / "deliveries"), {str(n): rows for n, rows in enumerate(tables)}, number)
-        streams = [deliveries.stream(str(n)) for n in range(len(tables))]
-        deliveries.publish(2)
+    def run(make_job, tables, sql: str, view=lambda result: result) -> StreamJob:
+        landing = Landing(tmp_path / "landing", tables)
         crashed = make_job()
-        crashed.drain(*streams)
+        crashed.drain(*landing.land(2))
         _forget_last_commit(crashed)
-        deliveries.publish()
+        streams = landing.land()
         resumed = make_job()
         assert_same_rows(view(resumed.drain(*streams)), duckdb_over(awkward_dir).sql(sql).to_arrow_table())
         return resumed
@@ -141,12 +147,53 @@ def test_customer_transactions_keep_the_salting_of_their_first_run(namespace, fo
 
 def test_customer_transactions_within_a_day(namespace, folder, check, topic):
     job = check(
-        lambda: CustomerTransactions(namespace.table("pairs"), folder, ROCKSDB, within=timedelta(days=1)),
+        lambda: RecentCustomerTransactions(namespace.table("pairs"), folder),
         [topic("customers"), topic("transactions")],
         messages_sql.CUSTOMER_PAIRS_WITHIN_A_DAY,
-        number=period_of("broker_ts", timedelta(days=3)),
     )
-    assert _rows_let_go(job, "pairs") > 0
+    assert set(rows_of(job.quarantine.read_many(), "problem")) == {("no_key",), ("no_name",), ("bad_total",)}
+
+
+def test_messages_that_are_days_out_of_order_still_pair_and_other_days_are_not_read(spark, namespace, folder, tmp_path):
+    def topic(name: str, payload: bytes, days_by_batch: list[list[int]]):
+        days = [(day, batch_no) for batch_no, days in enumerate(days_by_batch) for day in days]
+        rows = [(b"1", payload, name, 0, day, at("2025-03-01") + timedelta(days=day), 1, batch) for day, batch in days]
+        return frame(spark, TABLES["customer_messages"], rows)
+
+    customers = topic("customers", b"Ann", [[0, 20], [], [9]])
+    payments = topic("transactions", b'{"total": 1}', [[10, 21], [1, 5], [20]])
+    job = RecentCustomerTransactions(namespace.table("pairs"), folder)
+    pairs = job.drain(*_published(tmp_path, customers=customers, payments=payments))
+    assert sorted_rows(pairs, "customer_offset", "txn_offset") == [(0, 1), (9, 10), (20, 20), (20, 21)]
+    day = at("2025-03-10").toordinal() - at("1970-01-01").toordinal()
+    read = {path.split("/")[-3] for path in job.messages_near([day], 2).inputFiles()}
+    assert read == {f"day={day}", f"day={day + 1}"}
+
+
+def test_a_key_that_turns_hot_after_the_start_is_spread(spark, namespace, folder, tmp_path):
+    customers = _messages(spark, "customers", [(b"1", b"Ann")])
+    payments = _messages(spark, "transactions", [], [(b"1", b'{"total": 1}')] * 400)
+    job = CustomerTransactions(namespace.table("pairs"), folder, RunOptions(state_partitions=4), Salting(spread=16))
+    assert job.drain(*_published(tmp_path, customers=customers, payments=payments)).count() == 400
+    state = spark.read.format("statestore").option("joinSide", "right").load(job.checkpoint("pairs"))
+    assert max(count for _, count in rows_of(state.groupBy("partition_id").count())) < 200
+
+
+def test_lateness_is_judged_to_the_microsecond(spark, namespace, folder, tmp_path):
+    tick, day = timedelta(microseconds=1), timedelta(days=1)
+    watermark = at("2025-03-05") + 500 * tick
+    points = [(0, watermark - day, 1, 0), (1, watermark - day - tick, 2, 0), (2, watermark - day, 3, 0)]
+    points += [(3, watermark - tick, 4, 0), (4, watermark + 30 * day, 9, 0)]
+    parcels = [(0, True, 8, watermark + day, 0), *((n + 2, True, 4, watermark + n * tick, 1) for n in (-1, 0, 1))]
+    feeds = [frame(spark, TABLES["mpok_events"], points), frame(spark, TABLES["parcel_events"], parcels)]
+    streams = Landing(tmp_path / "landing", feeds).land()
+
+    joined = PointParcelJoin(namespace.table("pairs"), f"{folder}/join", ROCKSDB).drain(*streams)
+    assert rows_of(joined, "parcel_id") == [(3,)]
+    assert sorted_rows(joined.union(lost_pairs(*feeds).select(*joined.columns))) == sorted_rows(match_events(*feeds))
+    distinct = DistinctParcelEvents(spark, f"{folder}/distinct", ROCKSDB).drain(streams[1])
+    assert sorted_rows(distinct, "id") == [(0,), (3,)]
+    assert rows_of(IdlePointAlerts(spark, f"{folder}/idle", ROCKSDB).drain(*streams), "mpok_event_id") == [(1,)]
 
 
 def test_topic_archive(namespace, folder, check, table):
@@ -170,7 +217,8 @@ def test_parcel_status(spark, folder, check, table):
 
 @pytest.mark.parametrize("compact_every", [1, 2, 3])
 def test_parcel_changes_combine_across_compactions(spark, awkward_dir, folder, table, compact_every):
-    updates, live = table("parcel_updates"), LiveTable(spark, folder, CHANGE, combine_changes, compact_every)
+    updates = table("parcel_updates")
+    live = LiveTable(spark, folder, CHANGE, combine_changes, compact_every, obsolete=F.col("deleted"))
     live.start_from(state_as_changes(table("parcel_states")))
     for trigger, (batch_no,) in enumerate(sorted_rows(updates.select("batch_no").distinct())):
         live.apply(changes_of_batch(updates.where(F.col("batch_no") == batch_no)), trigger)
@@ -221,7 +269,7 @@ def test_point_totals_in_any_number_of_partitions(spark, folder, check, feeds, p
 
 def test_state_per_partition_accounts_for_all_sightings(spark, awkward_dir, feeds):
     expected = feeds[1].where("was_in_mpok AND mpok_id IS NOT NULL").groupBy(F.pmod(F.hash("mpok_id"), F.lit(3)))
-    spread = rehearsals.state_per_partition(spark, awkward_dir, partitions=3)
+    spread = state_per_partition(spark, awkward_dir, partitions=3)
     assert sorted_rows(spread) == sorted_rows(expected.agg(F.count_distinct("mpok_id"), F.count("*")))
 
 
@@ -235,9 +283,7 @@ def _messages(spark, topic: str, *deliveries: list[tuple]):
 
 
 def _published(tmp_path, **tables) -> list:
-    deliveries = Deliveries(str(tmp_path / "deliveries"), tables)
-    deliveries.publish()
-    return [deliveries.stream(name) for name in tables]
+    return Landing(tmp_path / "landing", list(tables.values())).land()
 
 
 def test_each_trigger_emits_only_the_sensors_it_touched(spark, folder, tmp_path):
@@ -301,24 +347,37 @@ def test_log_progress_reads_each_file_once(spark, folder, tmp_path):
 
     task = {"Event": "SparkListenerTaskEnd", "Task Info": {"Task ID": 63}}
     write("a/eventlog-2", job_event("End", 0), job_event("Start", 64), task, "junk")
-    write("b/eventlog", {"Event": "SparkListenerLogStart"})
-    assert sorted_rows(drain().result()) == [("a", 1, 1, 1, False), ("b", 0, 0, 0, False)]
+    write("_b/eventlog", {"Event": "SparkListenerLogStart"})
+    assert sorted_rows(drain().result()) == [("_b", 0, 0, 0, False), ("a", 1, 1, 1, False)]
 
     write("a/eventlog-1", job_event("Start", 0), task, {"Event": "SparkListenerApplicationEnd"})
     write("a/stdout", job_event("Start", 1))
     job = drain()
-    assert sorted_rows(job.result()) == [("a", 2, 1, 1, True), ("b", 0, 0, 0, False)]
+    assert sorted_rows(job.result()) == [("_b", 0, 0, 0, False), ("a", 2, 1, 1, True)]
     assert rows_of(job.progress.changes.read(), "log_dir") == [("a",)]
     assert rows_of(job.quarantine.read_many(), "log_dir", "file_name", "line") == [("a", "eventlog-2", '"junk"')]
 
 
-def test_the_monitor_records_every_trigger(spark, awkward_dir, topic):
-    triggers = messages.stream_live_monitor(spark, awkward_dir).orderBy("trigger_id").collect()
-    assert [row.input_rows for row in triggers] == [
-        count for _, count in sorted_rows(topic("readings").groupBy("batch_no").count())
-    ]
-    assert all(0 < row.duration_ms and 0 < row.lag_ms and 0 < row.state_bytes for row in triggers)
-    assert 0 < triggers[0].state_rows < triggers[-1].state_rows
+class _Discard(StreamJob):
+    name = "discard"
+
+    def outputs(self, rows):
+        return {"rows": to_format(rows, "noop")}
+
+    def result(self):
+        raise NotImplementedError
+
+
+def test_the_monitor_records_more_triggers_than_spark_remembers(spark, folder, tmp_path):
+    [topic] = _published(tmp_path, readings=_messages(spark, "readings", *([(None, b"a")] * n for n in range(1, 8))))
+    job = _Discard(spark, folder, RunOptions(interval="0 seconds"))
+    with session_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": 3}):
+        with monitored(job, "rows", topic) as log:
+            job.queries["rows"].processAllAvailable()
+    triggers = log.read().orderBy("trigger_id").collect()
+    assert len(job.queries["rows"].recentProgress) <= 3
+    assert [row.input_rows for row in triggers] == list(range(1, 8))
+    assert all(row.lag_ms >= row.duration_ms > 0 for row in triggers)
 
 
 def test_a_failing_job_raises_and_leaves_the_session_as_it_was(spark, folder, tmp_path, feeds):
@@ -330,8 +389,7 @@ def test_a_failing_job_raises_and_leaves_the_session_as_it_was(spark, folder, tm
     assert spark.conf.getAll == settings
 
 
-def test_only_a_small_backlog_is_kept_on_the_heap(spark):
-    assert RunOptions.for_backlog(spark, 1_000).state_on_heap
-    large = RunOptions.for_backlog(spark, 10**14)
-    assert not large.state_on_heap
-    assert large.state_partitions >= 8
+def test_the_size_of_a_backlog_sets_the_partitions_but_not_the_store(spark):
+    small, large = (RunOptions.for_backlog(spark, size) for size in (1_000, 10**14))
+    assert not small.state_on_heap and not large.state_on_heap
+    assert small.state_partitions == 2 and large.state_partitions > 1_000_000
