@@ -46,7 +46,7 @@ def minimiser_runs(symbols: np.ndarray, bounds: np.ndarray, window: int, gram: i
     """
     places, winners, hashes = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
     for low in range(0, len(symbols) - window + 1, _TILE):
-        grams = _sliding(symbols[low : low + _TILE + window - 1].astype(np.uint64), gram, combine)
+        grams = sliding_hashes(symbols[low : low + _TILE + window - 1], gram)
         grams = combine(grams, grams)
         ranked = (grams >> _POSITION_BITS << _POSITION_BITS) | np.arange(len(grams), dtype=np.uint64)
         least = _sliding(ranked, window - gram + 1, np.minimum)
@@ -67,6 +67,11 @@ def minimiser_runs(symbols: np.ndarray, bounds: np.ndarray, window: int, gram: i
     return {"text": text, "start": starts - bounds[text], "count": counts, "minimiser": minimisers}
 
 
+def sliding_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every `width` consecutive symbols."""
+    return _sliding(symbols.astype(np.uint64), width, combine)
+
+
 def _sliding(values: np.ndarray, width: int, merge) -> np.ndarray:
     """Merge every `width` consecutive values in about log2(width) passes; parts may overlap."""
     covered = 1

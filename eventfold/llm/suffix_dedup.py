@@ -5,9 +5,11 @@ on) and ranks again, so that each sort about doubles the length that a rank stan
 as soon as it is unique, and the last sort is at the threshold. A rank is the place of the earliest
 suffix with that prefix, so a suffix is repeated if it ends with a rank other than its own place.
 
-Sorting a row for every byte of a corpus would move some fifty times its size. Two reductions that lose
-nothing come first: stretches with a unique minimiser cannot repeat (`minimisers`), and stretches that
-are equal byte for byte are represented by the earliest, which also keeps copies from making hot keys.
+Sorting a row for every byte of a corpus would move some fifty times its size, so the input is reduced
+first, in two ways that lose nothing. Suffixes that cannot repeat are left out: those with a unique
+minimiser (`minimisers`), then those with a unique hash among the suffixes of their minimiser. And of
+stretches that are equal byte for byte only the earliest is sorted, which keeps copies from making hot
+keys. Hashes only ever rule a repeat out; bytes and ranks establish one.
 """
 
 from __future__ import annotations
@@ -21,14 +23,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventfold.llm.arrays import bounds_of, flat_structs, struct_lists, sums
-from eventfold.llm.batches import annotate, stored, text_bytes
+from eventfold.llm.arrays import bounds_of, flat_structs, owners, ranges, run_heads, struct_lists, sums
+from eventfold.llm.batches import annotate, chunks, stored, text_bytes
 from eventfold.llm.minimisers import (
     DOCUMENT,
     covered_spans,
     keyed_texts,
     runs_of_chunk,
     shared_runs,
+    sliding_hashes,
     with_spans,
     without_spans,
 )
@@ -37,6 +40,7 @@ from eventfold.sources.files import scratch_folder
 # A place is a segment's number followed by so many bits of offset, and so is ordered like the corpus.
 _OFFSET_BITS = 12
 _OFFSET_MASK = (1 << _OFFSET_BITS) - 1
+_BLOCK_BYTES = 2 << 20
 
 
 def remove_repeated_bytes(
@@ -60,9 +64,14 @@ def remove_repeated_bytes(
     shared = shared_runs(texts, _symbols, min_length, minimiser)
     with scratch_folder(documents.sparkSession, "doubling") as scratch:
         segments = stored(_segments(texts.join(shared, DOCUMENT), min_length, minimiser), f"{scratch}/segments")
-        repeated = _repeated_suffixes(_rivals(segments, scratch), min_length, first_prefix, scratch)
-        representatives = segments.select(*DOCUMENT, "start", "count", F.lit(-1).alias("sign"))
-        spans = covered_spans(shared, representatives.unionByName(repeated), min_length)
+        first_segments = stored(_earliest(segments), f"{scratch}/first-segments")
+        trimmed = stored(_trimmed(first_segments, min_length), f"{scratch}/trimmed")
+        first_trimmed = stored(_earliest(trimmed), f"{scratch}/first-trimmed")
+        repeated = _repeated_suffixes(_rivals(first_trimmed, scratch), min_length, first_prefix, scratch)
+        # At either stage all segments count as repeated but the earliest, which the next stage judges.
+        for rows, sign in ((first_segments, -1), (trimmed, 1), (first_trimmed, -1)):
+            repeated = repeated.unionByName(rows.select(*DOCUMENT, "start", "count", F.lit(sign).alias("sign")))
+        spans = covered_spans(shared, repeated, min_length)
     marked = with_spans(documents, spans, "removed_spans")
     fields = "n_bytes long, n_removed long, kept_bytes binary"
     return annotate(marked, fields, _cut_bytes, text_bytes(), F.col("removed_spans"))
@@ -73,7 +82,7 @@ def _symbols(chunk: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _segments(texts: DataFrame, window: int, gram: int) -> DataFrame:
-    """The distinct byte strings under shared runs, each at its earliest `start` with `count` suffixes."""
+    """The `content` under each shared run, which begins at `start` and has `count` suffixes to judge."""
 
     def cut(chunk: list[bytes], listed: pa.ListArray):
         runs = runs_of_chunk(listed, *_symbols(chunk), window, gram)
@@ -84,8 +93,44 @@ def _segments(texts: DataFrame, window: int, gram: int) -> DataFrame:
 
     fields = "found array<struct<minimiser: long, content: binary, start: int>>"
     found = annotate(texts, fields, cut, F.col("bytes"), F.col("runs")).select(*DOCUMENT, F.inline("found"))
-    distinct = found.groupBy("minimiser", "content").agg(F.min(F.struct(*DOCUMENT, "start")).alias("earliest"))
-    return distinct.select("minimiser", "content", "earliest.*", (F.length("content") - window + 1).alias("count"))
+    return found.withColumn("count", F.length("content") - window + 1)
+
+
+def _earliest(segments: DataFrame) -> DataFrame:
+    earliest = F.min(F.struct(*DOCUMENT, "start", "count")).alias("earliest")
+    return segments.groupBy("minimiser", "content").agg(earliest).select("minimiser", "content", "earliest.*")
+
+
+def _trimmed(segments: DataFrame, window: int) -> DataFrame:
+    """The parts of the segments whose suffixes may have a twin. Minimisers are read in bounded blocks."""
+
+    def trim(block: pa.RecordBatch) -> pa.RecordBatch:
+        contents = block["content"].to_pylist()
+        symbols, bounds = _symbols(contents)
+        counts, minimisers = block["count"].to_numpy(), block["minimiser"].to_numpy()
+        segment, places = owners(counts), ranges(bounds[:-1], counts)
+        hashes = sliding_hashes(symbols, window)[places]
+        _, which, times = np.unique(hashes, return_inverse=True, return_counts=True)
+        # The block's first and last minimiser may go on in other blocks, so they are kept whole.
+        keep = (times[which] > 1) | np.isin(minimisers, minimisers[[0, -1]])[segment]
+        segment, places = segment[keep], places[keep]
+        opens = np.flatnonzero(run_heads(segment) | run_heads(places - np.arange(len(places))))
+        segment, counts = segment[opens], np.diff(np.r_[opens, len(places)])
+        offsets = places[opens] - bounds[segment]
+        cuts = zip(segment.tolist(), offsets.tolist(), (offsets + counts + window - 1).tolist())
+        changed = {
+            "content": pa.array([contents[number][low:high] for number, low, high in cuts], pa.binary()),
+            "start": pa.array(block["start"].to_numpy()[segment] + offsets, pa.int32()),
+            "count": pa.array(counts, pa.int32()),
+        }
+        return pa.record_batch({name: block[name].take(segment) for name in block.schema.names} | changed)
+
+    def trim_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (trim(batch[part]) for part in chunks(batch["content"], _BLOCK_BYTES))
+
+    in_order = segments.repartitionByRange("minimiser", *DOCUMENT).sortWithinPartitions("minimiser")
+    return in_order.mapInArrow(trim_blocks, segments.schema)
 
 
 def _rivals(segments: DataFrame, scratch: str) -> DataFrame:
