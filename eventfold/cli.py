@@ -20,7 +20,7 @@ from eventfold.plans import eventlogs, lookups, messages, parcels, points, strea
 from eventfold.points.matching import busy_points
 from eventfold.session import build_session
 from eventfold.sources import catalog
-from eventfold.sources.log_folders import LOG_FILES, follow_log_folders
+from eventfold.sources.log_folders import LOG_FILES, follow_log_folders, read_live_files
 from eventfold.sources.schemas import MESSAGE, PARCEL_EVENT, POINT_EVENT
 from eventfold.sources.tables import dry_run, stream_files, trigger_bytes
 from eventfold.sources.topics import on_topic, subscribe_files, subscribe_kafka
@@ -173,7 +173,12 @@ def _replay_logs(spark: SparkSession, options: Namespace) -> int:
 def _follow_logs(spark: SparkSession, options: Namespace) -> None:
     """Keep each application's progress current as its log files arrive."""
     job = LogProgress(spark, options.folder, _run_options(options))
-    _stream(job, options, follow_log_folders(spark, options.root, options.pattern, options.max_files))
+    lines = follow_log_folders(spark, options.root, options.pattern, options.max_files)
+    if options.drain:
+        job.drain(lines)
+        job.result_with(read_live_files(spark, options.root)).show(_SHOWN_ROWS)
+    else:
+        _stream(job, options, lines)
 
 
 def _running_lists(spark: SparkSession, options: Namespace) -> None:

@@ -57,9 +57,10 @@ class Storage:
             return []
         return sorted(self.strings(self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(found)))
 
-    def folders(self, path: str) -> list[str]:
-        """The folders directly inside a folder."""
-        return [status.getPath().toString() for status in self._fs.listStatus(self._path(path)) if status.isDirectory()]
+    def children(self, path: str) -> list[str]:
+        """The files and folders directly inside a folder."""
+        listed = self._fs.listStatus(self._path(path))
+        return self.strings(self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(listed))
 
     def strings(self, java_array) -> list[str]:
         """A Java array's items as text, fetched in one call instead of one per item."""

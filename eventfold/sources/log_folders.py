@@ -9,10 +9,9 @@ from __future__ import annotations
 import logging
 import posixpath
 from dataclasses import dataclass
-from urllib.parse import unquote, urlsplit
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -73,53 +72,61 @@ def scan_log_folders(
     storage = Storage(spark, root)
     if not storage.exists(root):
         raise FileNotFoundError(f"No such folder: {root}")
-
-    def read(source: str = "text", **options: object) -> DataFrame:
-        options |= {"pathGlobFilter": pattern, "recursiveFileLookup": True}
-        options |= {"lineSep": line_end} if line_end else {}
-        with session_settings(spark, small_file_settings(spark)):
-            return spark.read.load(_everything_in(storage, root), source, **options)
-
-    try:
-        files = storage.strings((text := read())._jdf.inputFiles())
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        files = []
-    if not files:
+    children = storage.children(root)
+    if not children:
         raise FileNotFoundError(f"No file named {pattern} below {root}")
+    copied, unreadable = _copy_lines(spark, storage, root, copy_folder, pattern, line_end)
 
-    base = storage.uri_path(root)
-    with_logs = {posixpath.relpath(unquote(urlsplit(file).path), base).split("/")[0] for file in files}
-    folders = {posixpath.basename(path) for path in storage.folders(root)}
-    without_logs = sorted(folders - with_logs)
+    def has_log_file(folder: str) -> bool:
+        return bool(storage.glob(f"{escape_glob(folder)}/{pattern}"))
+
+    # Only the folders that gave no line are looked into from here.
+    tops = copied.select(F.substring_index("log_dir", "/", 1)).distinct()
+    with_lines = set(tops.toArrow()[0].to_pylist())
+    quiet = [path for path in children if posixpath.basename(path) not in with_lines and storage.is_folder(path)]
+    without_logs = sorted(posixpath.basename(path) for path in quiet if not has_log_file(path))
+    if not with_lines and len(without_logs) == len(quiet) and not has_log_file(root):
+        raise FileNotFoundError(f"No file named {pattern} below {root}")
     if without_logs:
         logger.warning("%d folders below %s have no log file, such as %s", len(without_logs), root, without_logs[0])
+    return LogScan(_numbered(copied), without_logs, unreadable)
+
+
+def _copy_lines(
+    spark: SparkSession, storage: Storage, root: str, copy_folder: str, pattern: str, line_end: str | None
+) -> tuple[DataFrame, DataFrame]:
+    """The stored lines with their places in blocks of files, and the files that broke off."""
+    origin, file = _origin(storage.uri_path(root)), ["log_dir", "file_name"]
+    always = {"pathGlobFilter": pattern, "recursiveFileLookup": True} | ({"lineSep": line_end} if line_end else {})
+
+    def read(source: str = "text", **options: object) -> DataFrame:
+        return spark.read.load(_everything_in(storage, root), source, **always, **options)
 
     def copy(text: DataFrame) -> DataFrame:
         blocks = text.select(
-            *_origin(base),
+            *origin,
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("within"),
             F.make_valid_utf8("value").alias("line"),
         )
-        with session_settings(spark, small_file_settings(spark)):
-            return _numbered(store(blocks, copy_folder))
-
-    try:
-        return LogScan(copy(text), without_logs, empty_table(spark, _UNREADABLE))
-    except (PySparkException, Py4JJavaError) as error:
-        if "FAILED_READ_FILE" not in str(error):
-            raise
-
-    # Told to ignore damage, Spark does not say where it was. But a damaged file gives no row if read whole.
-    lines, file = copy(read(ignoreCorruptFiles=True)), ["log_dir", "file_name"]
-    listed = read("binaryFile").select(*_origin(base), F.lit(0).alias("line_no"))
-    intact = read(ignoreCorruptFiles=True, wholetext=True).select(*_origin(base))
-    ends = listed.union(lines.select(*file, "line_no")).groupBy(*file).agg((F.max("line_no") + 1).alias("line_no"))
-    unreadable = store(ends.join(intact, file, "left_anti"), f"{copy_folder}-unreadable")
+        return store(blocks, copy_folder)
+
+    with session_settings(spark, small_file_settings(spark)):
+        try:
+            return copy(read()), empty_table(spark, _UNREADABLE)
+        except (PySparkException, Py4JJavaError) as error:
+            if "FAILED_READ_FILE" not in str(error):
+                raise
+
+        # Told to ignore damage, Spark does not say where it was. But a damaged file gives no row if read whole.
+        copied = copy(read(ignoreCorruptFiles=True))
+        intact = read(ignoreCorruptFiles=True, wholetext=True).select(*origin)
+        broken = read("binaryFile").select(*origin).subtract(intact)
+        sizes = broken.join(copied.groupBy(*file).count(), file, "left")
+        places = sizes.select(*file, (F.coalesce("count", F.lit(0)) + 1).alias("line_no"))
+        unreadable = store(places, f"{copy_folder}-unreadable")
     logger.warning("%d log files below %s cannot be read to their end", unreadable.count(), root)
-    return LogScan(lines, without_logs, unreadable)
+    return copied, unreadable
 
 
 def _everything_in(storage: Storage, root: str) -> str:
@@ -156,7 +163,7 @@ def follow_log_folders(
     """`log_dir`, `file_name` and `line` of each log file that appears below `root`, as a stream.
 
     A file is read once, however old it is. Lines appended to a live file afterwards arrive when
-    it is rolled into an archive.
+    it is rolled into an archive; until then `read_live_files` has them.
     """
     storage = Storage(spark, root)
     reader = spark.readStream.option("maxFileAge", KEEP_OLD_FILES)
@@ -167,6 +174,16 @@ def follow_log_folders(
     return text.select(*_origin(storage.uri_path(root)), F.make_valid_utf8("value").alias("line"))
 
 
+def read_live_files(spark: SparkSession, root: str, pattern: str = LIVE_FILE) -> DataFrame:
+    """The columns of `follow_log_folders` for the live files below `root`, as they are now."""
+    storage = Storage(spark, root)
+    if not storage.children(root):
+        return empty_table(spark, "log_dir string, file_name string, line string")
+    with session_settings(spark, small_file_settings(spark)):
+        text = spark.read.text(_everything_in(storage, root), pathGlobFilter=pattern, recursiveFileLookup=True)
+    return text.select(*_origin(storage.uri_path(root)), F.make_valid_utf8("value").alias("line"))
+
+
 def small_file_settings(spark: SparkSession) -> dict[str, int]:
     """Settings for very many small files. By default Spark lists one folder and reads 32 files per task."""
     return {

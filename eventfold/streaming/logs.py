@@ -57,29 +57,19 @@ class LogProgress(StreamJob):
             return super().drain(*streams)
 
     def outputs(self, lines: DataFrame) -> Mapping[str, Output]:
-        event_id = F.coalesce(
-            *(F.when(is_kind(kind), kind.fields[kind.ids[0]].read("event")) for kind in _ID_SETS.values())
-        )
-        marks = (
-            parse_lines(lines, *(kind.only() for kind in _ID_SETS.values()))
-            .withColumn("event_id", event_id)
-            .select(
-                "log_dir",
-                "file_name",
-                F.when(F.col("event_kind").isNull(), F.col("line")).alias("line"),
-                F.coalesce(bitset_word("event_id"), F.lit(0)).alias("word"),
-                *(
-                    _or_zero(F.when(is_kind(kind), bitset_bit("event_id"))).alias(name)
-                    for name, kind in _ID_SETS.items()
-                ),
-                is_kind(APP_END).alias("finished"),
-            )
-        )
-        return {"progress": to_batches(marks, self._take)}
+        return {"progress": to_batches(_marks(lines), self._take)}
 
     def result(self) -> DataFrame:
         return self.progress.read()
 
+    def result_with(self, live_lines: DataFrame) -> DataFrame:
+        """The progress with what live files hold by now, which a stream sees only once they are rolled.
+
+        Lines that the stream has had already count once, and a line that is still being written not yet.
+        """
+        marks = _marks(live_lines).where(F.col("line").isNull())
+        return _progress(_unite_sets(self.seen.read().unionByName(marks.drop("file_name", "line"))))
+
     def _take(self, marks: DataFrame, trigger: int) -> None:
         malformed = F.col("line").isNotNull()
         marks.persist()
@@ -88,17 +78,35 @@ class LogProgress(StreamJob):
             self.seen.apply(_unite_sets(marks.where(~malformed)), trigger)
         finally:
             marks.unpersist()
-        progress = (
-            self.seen.read_touched(trigger)
-            .groupBy("log_dir")
-            .agg(
-                F.sum(F.bit_count("started")).alias("jobs_started"),
-                F.sum(F.bit_count(F.col("started").bitwiseAND(F.bitwise_not("ended")))).alias("jobs_open"),
-                F.sum(F.bit_count("tasks")).alias("tasks_ended"),
-                ever("finished").alias("finished"),
-            )
+        self.progress.apply(_progress(self.seen.read_touched(trigger)), trigger)
+
+
+def _marks(lines: DataFrame) -> DataFrame:
+    """Each line's bit in the sets of ids, or its text if it is malformed."""
+    event_id = F.coalesce(
+        *(F.when(is_kind(kind), kind.fields[kind.ids[0]].read("event")) for kind in _ID_SETS.values())
+    )
+    return (
+        parse_lines(lines, *(kind.only() for kind in _ID_SETS.values()))
+        .withColumn("event_id", event_id)
+        .select(
+            "log_dir",
+            "file_name",
+            F.when(F.col("event_kind").isNull(), F.col("line")).alias("line"),
+            F.coalesce(bitset_word("event_id"), F.lit(0)).alias("word"),
+            *(_or_zero(F.when(is_kind(kind), bitset_bit("event_id"))).alias(name) for name, kind in _ID_SETS.items()),
+            is_kind(APP_END).alias("finished"),
         )
-        self.progress.apply(progress, trigger)
+    )
+
+
+def _progress(seen: DataFrame) -> DataFrame:
+    return seen.groupBy("log_dir").agg(
+        F.sum(F.bit_count("started")).alias("jobs_started"),
+        F.sum(F.bit_count(F.col("started").bitwiseAND(F.bitwise_not("ended")))).alias("jobs_open"),
+        F.sum(F.bit_count("tasks")).alias("tasks_ended"),
+        ever("finished").alias("finished"),
+    )
 
 
 def _or_zero(bits: Column) -> Column:

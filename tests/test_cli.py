@@ -82,6 +82,10 @@ def test_logs_are_followed(tmp_path, folder, capsys):
     (tmp_path / "logs/nightly/eventlog").write_text('{"Event": "SparkListenerJobStart", "Job ID": 0}\n')
     assert cli.main(["follow-logs", str(tmp_path / "logs"), folder, "--drain"]) == 0
     assert "|nightly|1|1|0|false|" in capsys.readouterr().out.replace(" ", "")
+    with (tmp_path / "logs/nightly/eventlog").open("a") as live_file:
+        live_file.write('{"Event": "SparkListenerJobEnd", "Job ID": 0}\n{"Event": "SparkListenerApplicationEnd"}\n')
+    assert cli.main(["follow-logs", str(tmp_path / "logs"), folder, "--drain"]) == 0
+    assert "|nightly|1|0|0|true|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_running_lists_from_files(awkward_dir, folder, capsys):
