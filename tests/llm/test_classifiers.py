@@ -33,7 +33,7 @@ def toxicity(spark):
     chance = random.Random(0)
     labels = [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(600)]
     rows = [
-        (doc_id, sentences(chance, chance.randint(1, 12), insults=chance.choices(INSULTS, k=toxic * chance.randint(1, 3))))
+        (doc_id, sentences(chance, chance.randint(1, 12), insults=chance.choices(INSULTS, k=toxic * (1 + doc_id % 3))))
         for doc_id, toxic in labels
     ]
     labels += [(0, 0), (1, None), (None, 1), (9001, 0), (9004, 0), (77777, 1)]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import random
 import zlib
 from collections import Counter
@@ -53,6 +52,21 @@ def test_secret_digests(spark, data_dir, texts):
     assert sorted_rows(queries.secret_findings(spark, data_dir).drop("spans")) == expected
 
 
+def test_digests_of_the_bytes_that_stay(spark, data_dir, texts):
+    seen, expected = set(), []
+    for doc_id, text in texts:
+        data = text.encode()
+        removed = bytearray(len(data))
+        for start in range(len(data) - 99):
+            if data[start : start + 100] in seen:
+                removed[start : start + 100] = b"\1" * 100
+            seen.add(data[start : start + 100])
+        kept = bytes(byte for byte, gone in zip(data, removed) if not gone)
+        spans = (b"\0" + removed).count(b"\0\1")
+        expected.append((doc_id, len(data), sum(removed), spans, hashlib.sha256(kept).hexdigest()))
+    assert sorted_rows(queries.repeated_bytes_removed(spark, data_dir)) == expected
+
+
 def test_benchmark_digests(spark, data_dir, texts):
     truth = brute_force(texts, rows_of(queries.read(spark, data_dir, "benchmark"), "item_id", "text"))
     expected = [(*row[:3], len(row[3]), sha256(",".join(row[3])), row[4]) for row in truth]
@@ -70,14 +84,16 @@ def test_token_counts_before_redaction(spark, data_dir, texts):
     assert all(row[1] == row[2] for row in found if not row[3]) and any(row[1] > row[2] for row in found)
 
 
-def test_held_out_accuracy(spark):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    scored = queries.toxicity_scores(spark, data_dir).join(queries.read(spark, data_dir, "labels"), "doc_id")
+def test_toxicity_on_held_out_labels(spark, larger_data_dir):
+    labels = queries.read(spark, larger_data_dir, "labels")
+    scored = queries.toxicity_scores(spark, larger_data_dir).join(labels, "doc_id")
     rows = rows_of(scored, "doc_id", "held_out", "toxic", "predicted")
     assert all(held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, held_out, _, _ in rows)
     outcomes = Counter((toxic, predicted) for _, held_out, toxic, predicted in rows if held_out)
     assert outcomes[1, 1] >= 0.75 * (outcomes[1, 1] + outcomes[1, 0]) and outcomes[0, 1] <= 0.01 * outcomes[0, 0]
 
+
+def test_languages_of_held_out_documents(spark, data_dir):
     predicted = queries.predicted_languages(spark, data_dir).join(queries.read(spark, data_dir), "doc_id")
     right = [guess == lang for guess, lang in rows_of(predicted.where("held_out"), "lang_pred", "lang")]
     assert sum(right) >= 0.97 * len(right)
@@ -89,7 +105,8 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, folder):
     toxic = range(0, 300, 5)
     rows = [(doc_id, sentences(chance, 6, insults=INSULTS[: 2 * (doc_id in toxic)])) for doc_id in range(300)]
     item, secret = prose(chance, 30), sentences(chance, 4)
-    rows += [(400, rows[1][1].upper()), (401, f"{sentences(chance, 3)} {item}"), (402, f"{secret} password=madeupmadeup1")]
+    rows += [(400, rows[1][1].upper()), (401, f"{sentences(chance, 3)} {item}")]
+    rows += [(402, f"{secret} password=madeupmadeup1")]
     source = frame(spark, "doc_id long, text string", rows + ODD_ROWS).selectExpr("*", "length(text) AS n_chars")
     source = with_clashing_columns(source, "score", "predicted", "contaminated", "n_secrets", "document")
     source.write.parquet(f"{folder}/documents.parquet")
@@ -113,6 +130,7 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, folder):
     masked = f"{secret} [REDACTED]"
     assert rows_of(docs.where("doc_id = 402"), "text", "n_chars", "score") == [(masked, len(masked), "extra")]
 
-    sizes = [(doc_id, len(whole(queries.PACKING_VOCABULARY, text)) + 1) for doc_id, text in rows_of(docs, "doc_id", "text")]
+    left = rows_of(docs, "doc_id", "text")
+    sizes = [(doc_id, len(whole(queries.PACKING_VOCABULARY, text)) + 1) for doc_id, text in left]
     pieces = corpus_pipeline.run(spark, folder)
     assert Counter(rows_of(pieces.where("start = 0"), "doc_id", "doc_tokens")) == Counter(sizes)

@@ -16,7 +16,10 @@ from tests.llm.corpus import ODD_ROWS, documents, overlapping_texts, prose, with
 from tests.rows import in_order, rows_of, sorted_rows
 
 # Several partitions and tiny batches, so that groups straddle every kind of border.
-SCATTERED = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": 97}
+SCATTERED = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 97,
+}
 
 
 def removed_symbols(rows, symbols_of, window: int, within_document: bool) -> dict:
