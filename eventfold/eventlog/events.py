@@ -41,7 +41,7 @@ def parse_lines(lines: DataFrame, *kinds: EventKind) -> DataFrame:
     A line that nests very deeply also gets its `layers`, of which `event` holds the outermost.
     """
     schema = event_schema(*kinds).add("Event", parsed_as(StringType()))
-    parsed = with_json_object(compute_once(lines, layers=layers(F.col("line"))), outer_layer(), schema, "event")
+    parsed = with_json_object(lines.withColumn("layers", layers("line")), outer_layer(), schema, "event")
     return compute_once(parsed, event_kind=strictly(F.col("event.Event"), StringType()))
 
 

@@ -15,12 +15,10 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from eventfold.functions.aggregates import record
-
 # Spark's parser refuses more than 1,000 levels. Layers are an even number deep, so that where objects
 # and lists alternate, every cut is at a list.
 _DEEPEST, _LAYER_DEPTH = 900, 500
-_BRACKET_OR_BETWEEN = r'''(?s)(?:"(?:[^"\\]++|\\.)*+"|[^"\[\]{}]++)++|.'''
+_BRACKET_OR_BETWEEN = r"""r'(?s)(?:"(?:[^"\\]++|\\.)*+"|[^"\[\]{}]++)++|.'"""
 _END_MARK = "end_of_json_text_7c1e5b"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 _DECIMAL_TEXT = r"\A\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]{1,4})?)\s*\z"
@@ -66,43 +64,36 @@ def strictly(value: Column, data_type: DataType) -> Column:
     return value
 
 
-def layers(text: Column) -> Column:
+def layers(column: str) -> Column:
     """JSON that nests too deeply for Spark's parser, cut into texts that it can read; null for other text.
 
     A list or object that opens a new layer is replaced by its index in the result, whose last item
     is the outermost layer. If any part of the text is not valid, that item is not either.
     """
-    tokens = F.regexp_extract_all(text, F.lit(_BRACKET_OR_BETWEEN), 0)
-
-    def step(token: Column) -> Column:
-        return F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
-
-    def descend(depth: Column, token: Column) -> Column:
-        return F.array(depth[0] + step(token), F.greatest(depth[1], depth[0] + step(token)))
-
-    def take(state: Column, token: Column) -> Column:
-        depth, current, waiting, done = (state[name] for name in ("depth", "current", "waiting", "done"))
-        inner = F.greatest(depth, depth + step(token))
-        is_edge = (inner > 1) & (inner % _LAYER_DEPTH == 1)
-
-        def then(current: Column, waiting: Column, done: Column) -> Column:
-            return record(depth=depth + step(token), current=current, waiting=waiting, done=done)
-
-        resumed = F.concat_ws(" ", F.get(waiting, 0), F.array_size(done), F.lit(""))
-        closed = then(resumed, F.slice(waiting, 2, F.size(waiting)), F.array_append(done, F.concat(current, token)))
-        return (
-            F.when(is_edge & (step(token) > 0), then(token, F.array_prepend(waiting, current), done))
-            .when(is_edge & (step(token) < 0), closed)
-            .otherwise(then(F.concat(current, token), waiting, done))
-        )
-
-    def finish(state: Column) -> Column:
-        valid = (state["depth"] == 0) & F.forall(state["done"], lambda layer: F.try_parse_json(layer).isNotNull())
-        return F.array_append(state["done"], F.when(valid, state["current"]).otherwise(""))
-
-    nothing = F.array().cast("array<string>")
-    cut = F.aggregate(tokens, record(depth=F.lit(0), current=F.lit(""), waiting=nothing, done=nothing), take, finish)
+    text = f"`{column}`"
+    tokens = f"regexp_extract_all({text}, {_BRACKET_OR_BETWEEN}, 0)"
+    step = "CASE WHEN token IN ('[', '{') THEN 1 WHEN token IN (']', '}') THEN -1 ELSE 0 END"
+    opening = f"octet_length({text}) - octet_length(replace(replace({text}, '['), '{{'))"
+    deepest = f"aggregate({tokens}, array(0, 0), (at, token) -> array(at[0] + {step}, greatest(at[1], at[0])))[1]"
+    nothing = "CAST(array() AS array<string>)"
     # Each test is dearer than the one before it, and hardly any text passes the first two.
-    opening = F.octet_length(text) - F.octet_length(F.replace(F.replace(text, F.lit("[")), F.lit("{")))
-    deepest = F.aggregate(tokens, F.array(F.lit(0), F.lit(0)), descend)[1]
-    return F.when((F.octet_length(text) > _DEEPEST) & (opening > _DEEPEST) & (deepest > _DEEPEST), cut)
+    return F.expr(f"""
+        CASE WHEN octet_length({text}) > {_DEEPEST} AND {opening} > {_DEEPEST} AND {deepest} > {_DEEPEST}
+        THEN aggregate(
+            {tokens},
+            named_struct('depth', 0, 'part', '', 'waiting', {nothing}, 'done', {nothing}),
+            (cut, token) -> CASE
+                WHEN token IN ('[', '{{') AND cut.depth > 0 AND cut.depth % {_LAYER_DEPTH} = 0 THEN named_struct(
+                    'depth', cut.depth + 1, 'part', token,
+                    'waiting', array_prepend(cut.waiting, cut.part), 'done', cut.done)
+                WHEN token IN (']', '}}') AND cut.depth > 1 AND cut.depth % {_LAYER_DEPTH} = 1 THEN named_struct(
+                    'depth', cut.depth - 1, 'part', concat(cut.waiting[0], ' ', size(cut.done), ' '),
+                    'waiting', slice(cut.waiting, 2, size(cut.waiting)),
+                    'done', array_append(cut.done, concat(cut.part, token)))
+                ELSE named_struct(
+                    'depth', cut.depth + {step}, 'part', concat(cut.part, token),
+                    'waiting', cut.waiting, 'done', cut.done)
+            END,
+            cut -> array_append(
+                cut.done, if(cut.depth = 0 AND forall(cut.done, it -> try_parse_json(it) IS NOT NULL), cut.part, ''))
+        ) END""")
