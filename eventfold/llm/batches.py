@@ -81,6 +81,11 @@ def other_columns(rows: DataFrame, names) -> list[Column]:
     return [rows[f"`{name.replace('`', '``')}`"] for name in rows.columns if name.lower() not in taken]
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join that grows with the corpus: it is hashed per partition at every size."""
+    return rows.hint("shuffle_hash")
+
+
 def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write a step to the shared folder and read it back, which cuts its lineage and outlives executors."""
     spark = rows.sparkSession

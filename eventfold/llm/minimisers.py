@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventfold.llm.arrays import bounds_of, combine, flat_structs, merge_spans, mix, run_heads, struct_lists
-from eventfold.llm.batches import annotate, stored, text_bytes
+from eventfold.llm.batches import annotate, never_broadcast, stored, text_bytes
 
 DOCUMENT = ["doc", "variant"]
 SPANS = "array<struct<start: long, end: long>>"
@@ -137,7 +137,7 @@ def covered_spans(shared: DataFrame, corrections: DataFrame, window: int) -> Dat
 
 def with_spans(documents: DataFrame, spans: DataFrame, name: str) -> DataFrame:
     """The documents with their spans as column `name`; a document without any gets an empty list."""
-    documents = documents.drop(name)
+    documents, spans = documents.drop(name), never_broadcast(spans)
     doc, variant = document_key(documents)
     joined = documents.join(spans, (doc == spans["doc"]) & (variant == spans["variant"]), "left")
     return joined.select(documents["*"], F.coalesce(spans["spans"], F.array().cast(SPANS)).alias(name))

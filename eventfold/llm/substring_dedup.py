@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventfold.llm.arrays import bounds_of, flat_structs, owners, ranges, run_heads, sums
-from eventfold.llm.batches import annotate, chunks, text_bytes
+from eventfold.llm.batches import annotate, chunks, never_broadcast, text_bytes
 from eventfold.llm.minimisers import (
     DOCUMENT,
     covered_spans,
@@ -52,7 +52,8 @@ def remove_repeated_passages(
     texts = keyed_texts(documents)
     minimiser = min(minimiser, window)
     shared = shared_runs(texts, lambda chunk: _symbols(Words(chunk, BY_WHITESPACE)), window, minimiser)
-    firsts = _first_windows(_super_kmers(texts.join(shared, DOCUMENT), window, minimiser), window, block_bytes)
+    strings = _super_kmers(texts.join(never_broadcast(shared), DOCUMENT), window, minimiser)
+    firsts = _first_windows(strings, window, block_bytes)
     marked = with_spans(documents, covered_spans(shared, firsts, window), "removed_spans")
     fields = "n_words long, n_removed long, kept_text string"
     return annotate(marked, fields, _cut_words, text_bytes(), F.col("removed_spans"))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventfold.llm.arrays import bounds_of, flat_structs, owners, ranges, run_heads, struct_lists, sums
-from eventfold.llm.batches import annotate, chunks, stored, text_bytes
+from eventfold.llm.batches import annotate, chunks, never_broadcast, stored, text_bytes
 from eventfold.llm.minimisers import (
     DOCUMENT,
     covered_spans,
@@ -63,7 +63,8 @@ def remove_repeated_bytes(
     minimiser = min(minimiser, min_length)
     shared = shared_runs(texts, _symbols, min_length, minimiser)
     with scratch_folder(documents.sparkSession, "doubling") as scratch:
-        segments = stored(_segments(texts.join(shared, DOCUMENT), min_length, minimiser), f"{scratch}/segments")
+        with_runs = texts.join(never_broadcast(shared), DOCUMENT)
+        segments = stored(_segments(with_runs, min_length, minimiser), f"{scratch}/segments")
         first_segments = stored(_earliest(segments), f"{scratch}/first-segments")
         trimmed = stored(_trimmed(first_segments, min_length), f"{scratch}/trimmed")
         first_trimmed = stored(_earliest(trimmed), f"{scratch}/first-trimmed")
