@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventfold.llm.arrays import bounds_of, mix, owners
-from eventfold.llm.batches import annotate, stored, text_bytes
+from eventfold.llm.batches import annotate, never_broadcast, stored, text_bytes
 from eventfold.llm.tokens import Encoder, shipped_encoder
 
 _HASHED_WIDTH = 256
@@ -83,10 +83,11 @@ def pack_documents(
         rows = zip(chunk, sizes.to_pylist(), places.to_pylist())
         return {"pieces": [_pieces(packed, size, place, sequence_length) for packed, size, place in rows]}
 
-    fields, encoder = "curve_key long, size long, packed binary", shipped_encoder(documents.sparkSession, tokenizer_path)
-    encoded = annotate(documents.select("doc_id", "text"), fields, encode, text_bytes(), per_task=encoder)
+    texts, encoder = documents.select("doc_id", "text"), shipped_encoder(documents.sparkSession, tokenizer_path)
+    fields = "curve_key long, size long, packed binary"
+    encoded = annotate(texts, fields, encode, text_bytes(), per_task=encoder, chunk_bytes=4 << 20)
     encoded = stored(encoded.drop("text").withColumn("row", F.monotonically_increasing_id()))
-    placed = encoded.join(_places_along_curve(encoded), "row")
+    placed = encoded.join(never_broadcast(_places_along_curve(encoded)), "row")
     pieces = annotate(placed, f"pieces array<struct<{_PIECE}>>", cut, F.col("packed"), F.col("size"), F.col("place"))
     return pieces.select("doc_id", "curve_key", F.inline("pieces"))
 

@@ -7,19 +7,21 @@ places that are certain to lie between pre-tokens, and the ids of the resulting
 from __future__ import annotations
 
 import os
+import re
 from array import array
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from eventfold.llm.arrays import bounds_of, ranges, sums
 from eventfold.llm.words import Memo, distinct_slices
 
-_PIECES_AT_ONCE = 4096
-_PROBE = "It's 12 o'clock,  naïve one.\n\n Go on...  now!".encode()
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PROBE = "It's 12 o'clock,  naïve one.\n\n Go on to Übersee...  now!"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -31,7 +33,7 @@ def pre_token_cuts(texts: Sequence[bytes]) -> tuple[bytes, np.ndarray, np.ndarra
     """The texts end to end, the offsets that cut them into pieces, and each text's bounds among the pieces.
 
     A cut lies before a space or line feed that follows a visible character, and before a comma or
-    full stop that follows an ASCII letter. It depends on these two characters and nothing else.
+    full stop that follows a Latin-1 letter. It depends on these two characters and nothing else.
     """
     data, edges = b"".join(texts), bounds_of([len(text) for text in texts])
     raw = np.frombuffer(data, np.uint8)
@@ -40,6 +42,7 @@ def pre_token_cuts(texts: Sequence[bytes]) -> tuple[bytes, np.ndarray, np.ndarra
     # No white space is written as two bytes of which the first is C3 or above.
     visible[1:] |= before[:-1] - np.uint8(0xC3) < 0x1D
     letter = (before | np.uint8(0x20)) - np.uint8(ord("a")) < 26
+    letter[1:] |= (before[:-1] == 0xC3) & (before[1:] | np.uint8(0x20) != 0xB7)
     is_cut = np.zeros(len(raw) + 1, bool)
     is_cut[1 : len(raw)] = visible & ((after == 0x20) | (after == 0x0A)) | letter & ((after == 0x2C) | (after == 0x2E))
     is_cut[edges] = True
@@ -55,9 +58,10 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._plain_word, self._spelling = self._plain_words()
         self._memo = Memo(self._encode_pieces)
         self.size = self._tokenizer.get_vocab_size()
-        if self.encode([_PROBE])[0].tobytes() != next(self._encode_pieces([_PROBE])):
+        if self.encode([_PROBE.encode()])[0].tobytes() != self._encode_whole(_PROBE):
             raise ValueError("This tokenizer joins text across words, so it cannot be applied word by word")
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -74,15 +78,40 @@ class Encoder:
 
     def _distinct_ids(self, data: bytes, cuts: np.ndarray):
         distinct, which = distinct_slices(data, cuts)
-        packed = self._memo.lookup(distinct.to_pylist())
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed))
-        return np.frombuffer(b"".join(packed), np.uint32), bounds_of(sizes // 4), which
-
-    def _encode_pieces(self, pieces: list[bytes]):
-        for start in range(0, len(pieces), _PIECES_AT_ONCE):
-            some = [piece.decode(errors="replace") for piece in pieces[start : start + _PIECES_AT_ONCE]]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield array("I", encoding.ids).tobytes()
+        packed = self._memo.lookup(distinct)
+        _, offsets, ids = pa.array(packed, pa.large_binary()).buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(packed) + 1) // 4
+        return np.frombuffer(ids, np.uint32, bounds[-1]), bounds, which
+
+    def _encode_pieces(self, pieces: list[bytes]) -> Iterator[bytes]:
+        """The packed ids of each piece. A plain word is one pre-token and goes straight to the BPE model."""
+        tokenize, is_plain, spelling = self._tokenizer.model.tokenize, self._plain_word.fullmatch, self._spelling
+        for piece in pieces:
+            text = piece.decode(errors="replace")
+            if is_plain(text):
+                yield array("I", [token.id for token in tokenize(text.translate(spelling))]).tobytes()
+            else:
+                yield self._encode_whole(text)
+
+    def _encode_whole(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _plain_words(self) -> tuple[re.Pattern, list[str]]:
+        """Which pieces are plain words, and for `str.translate` how the BPE model sees their characters."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if splitter is None or any(token.content.strip().isalpha() for token in added):
+            return re.compile("(?!)"), []
+
+        def pre_tokens(text: str) -> list[str]:
+            normalised = normalizer.normalize_str(text) if normalizer else text
+            return [part for part, _ in splitter.pre_tokenize_str(normalised)]
+
+        spelling = ["".join(pre_tokens(chr(code))) for code in range(256)]
+        leads = [lead for lead in " \n" if len(pre_tokens(f"{lead}a")) == 1]
+        for lead in leads:
+            spelling[ord(lead)] = pre_tokens(f"{lead}a")[0].removesuffix(spelling[ord("a")])
+        return re.compile(f"(?:{'|'.join(leads)})[{_LETTERS}]+"), spelling
 
 
 def shipped_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:

@@ -44,7 +44,7 @@ class Sentences:
     def __init__(self, texts: Sequence[bytes]):
         words = Words([_normalised(text) for text in texts], BY_WHITESPACE)
         distinct, self.word_ids = distinct_slices(words.data, words.starts)
-        self.vocabulary = [word[:-1] for word in distinct.to_pylist()]
+        self.vocabulary = [word[:-1] for word in distinct]
         first_bytes = np.frombuffer(words.data, np.uint8)[words.starts[:-1]]
         is_stop = (first_bytes == _STOP[0]) & (np.diff(words.starts) == 2)
         self._join_spelled_out(words, (np.diff(words.starts) == 2) & ~is_stop)

@@ -63,11 +63,11 @@ class Words:
         return combine(combine(head, tail), lengths.astype(np.uint64))
 
 
-def distinct_slices(data: bytes, cuts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+def distinct_slices(data: bytes, cuts: np.ndarray) -> tuple[list[bytes], np.ndarray]:
     """The distinct slices of `data` between consecutive cuts, and which of them each slice is."""
     buffers = [None, pa.py_buffer(np.ascontiguousarray(cuts, np.int64)), pa.py_buffer(data)]
     encoded = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-    return encoded.dictionary, encoded.indices.to_numpy()
+    return encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), encoded.indices.to_numpy()
 
 
 class Memo:

@@ -25,6 +25,7 @@ from tests.rows import frame, in_order, rows_of, sorted_rows
 
 FRAGMENTS = ["the", "It", "'s", "'", " ", "  ", "\n", "\t", ".", ",", "!", "12", "é", "é", "́", " "]
 FRAGMENTS += [" ", "\x85", "\x1c", "×", "Σ", "日本", "😀", "<|endoftext|>", " word", " more words, and more."]
+FRAGMENTS += [" Über", "ß", "÷", "ÿ", "µ"]
 texts = st.lists(st.sampled_from(FRAGMENTS), max_size=80).map("".join)
 
 
@@ -61,9 +62,10 @@ def test_a_tree_follows_any_series_of_edits(text, edits):
 def test_counts_follow_edits_from_a_stored_tree_and_encode_little(spark):
     path, long_text = tokenizer_file(COUNTING_VOCABULARY), ODD_ROWS[-1][1]
     odd_edits = [None, (None, 3, "x"), (4, 7, "2"), (5, 9, "lost"), (-5, None, "é "), (12, 99, None)]
-    rows = [(1, "one two three four", odd_edits), (2, long_text, [(1000, 1004, "new words")]), (3, None, [(0, 5, "a b")])]
-    rows += [(*row, None) for row in ODD_ROWS]
-    after = ["é one 2hre", long_text[:1000] + "new words" + long_text[1004:], "a b"] + [row[1] or "" for row in ODD_ROWS]
+    rows = [(1, "one two three four", odd_edits), (2, long_text, [(1000, 1004, "new words")])]
+    rows += [(3, None, [(0, 5, "a b")]), *((*row, None) for row in ODD_ROWS)]
+    after = ["é one 2hre", long_text[:1000] + "new words" + long_text[1004:], "a b"]
+    after += [row[1] or "" for row in ODD_ROWS]
     source = with_clashing_columns(frame(spark, f"{DOCUMENTS}, edits {EDITS}", rows), "n_tokens", "token_tree")
     edited = count_tokens(count_tokens(source, path), path, F.col("edits"), F.col("token_tree"))
     expected = [
