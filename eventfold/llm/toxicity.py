@@ -12,12 +12,15 @@ of a toxic document is labelled toxic; fitting and choosing these sentences alte
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from eventfold.llm.arrays import bounds_of, owners, ranges, run_heads, sums
 from eventfold.llm.batches import annotate, text_bytes
@@ -36,6 +39,8 @@ _DROPPED = bytes(code for code in range(128) if chr(code) not in _KEPT)
 _LONGEST_SENTENCE = 48
 _LEAST_SPELLED_OUT = 4
 _ALTERNATIONS = 4
+_SENTENCES_AT_ONCE = 1024
+_MODEL = "landmarks array<binary>, coefficients array<double>, bias double, calibration array<double>"
 
 
 class Sentences:
@@ -154,12 +159,28 @@ def train_toxicity_model(
     chosen = F.broadcast(documents.sparkSession.createDataFrame(ids, labelled.schema))
     drawn = documents.select("doc_id", text_bytes().alias("bytes")).join(chosen, "doc_id")
     drawn = drawn.where(F.length("bytes") <= max_bytes_per_class).groupBy("doc_id", "toxic")
-    drawn = drawn.agg(F.min("bytes").alias("bytes"))
-    size_so_far = F.sum(F.length("bytes")).over(Window.partitionBy("toxic").orderBy(draw))
-    sample = drawn.withColumn("size", size_so_far).where(F.col("size") <= max_bytes_per_class).toArrow()
-    examples = sorted(set(zip(sample["bytes"].to_pylist(), sample["toxic"].to_pylist())))
-    texts, toxic = [text for text, _ in examples], np.array([label == 1 for _, label in examples], bool)
-    return fit(texts, toxic, totals.get(1, 0) / (sum(totals.values()) + 1), landmarks, cost)
+    sample = drawn.agg(F.min("bytes").alias("bytes")).repartition(1).sortWithinPartitions(draw)
+    prevalence = totals.get(1, 0) / (sum(totals.values()) + 1)
+
+    def fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples, sizes = set(), [0, 0]
+        for batch in batches:
+            for text, label in zip(batch["bytes"].to_pylist(), batch["toxic"].to_pylist()):
+                sizes[label] += len(text)
+                if sizes[label] <= max_bytes_per_class:
+                    examples.add((text, label))
+        examples = sorted(examples)
+        toxic = np.array([label == 1 for _, label in examples], bool)
+        model = fit([text for text, _ in examples], toxic, prevalence, landmarks, cost)
+        yield pa.RecordBatch.from_pylist([vars(model)], arrow_schema)
+
+    # The sample is bounded, so one executor can fit on it, and only the model comes back.
+    arrow_schema = to_arrow_schema(StructType.fromDDL(_MODEL))
+    model = sample.mapInArrow(fit_in_task, _MODEL).first()
+    if model is None:
+        return fit([], np.empty(0, bool), prevalence, landmarks, cost)
+    words = list(map(bytes, model.landmarks))
+    return ToxicityModel(words, np.array(model.coefficients), model.bias, np.array(model.calibration))
 
 
 def fit(texts: list[bytes], toxic: np.ndarray, prevalence: float, landmarks: int, cost: float) -> ToxicityModel:
@@ -189,8 +210,10 @@ def fit(texts: list[bytes], toxic: np.ndarray, prevalence: float, landmarks: int
         worst = sentences.worst(margins)
         clean = np.union1d(clean, worst[~toxic])
         taught = np.r_[worst[toxic], clean]
-        counts = np.diff(sentences.bounds)[taught]
-        features = kernel_sums(sentences.word_ids[ranges(sentences.bounds[taught], counts)], counts) @ nystroem_map
+        features = np.ones((len(taught), len(words) + 1), np.float32)
+        for some in _blocks(len(taught)):
+            firsts, counts = sentences.bounds[taught[some]], np.diff(sentences.bounds)[taught[some]]
+            features[some, :-1] = kernel_sums(sentences.word_ids[ranges(firsts, counts)], counts) @ nystroem_map
         weights, bias = _linear_svm(features, np.where(np.arange(len(taught)) < toxic.sum(), 1.0, -1.0), cost)
         coefficients = nystroem_map @ weights
 
@@ -215,19 +238,29 @@ def _choose_landmarks(sentences: Sentences, toxic: np.ndarray, count: int) -> tu
 
 
 def _linear_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
-    """Weights and bias that minimise the squared hinge loss, by Newton steps on the support vectors."""
-    features = np.c_[features, np.ones(len(features))]
+    """Weights and bias that minimise the squared hinge loss, by Newton steps on the support vectors.
+
+    The last feature is the constant one.
+    """
     penalty = np.diag(np.r_[np.ones(features.shape[1] - 1), 1e-6]) / (2 * cost)
-    support = np.ones(len(features), bool)
+    support = np.arange(len(features))
     for _ in range(30):
-        active = features[support]
-        weights = np.linalg.solve(active.T @ active + penalty, active.T @ signs[support])
-        previous, support = support, signs * (features @ weights) < 1
-        if np.array_equal(previous, support) or not support.any():
+        curvature, pull = penalty.copy(), np.zeros(len(penalty))
+        for some in _blocks(len(support)):
+            active = features[support[some]].astype(np.float64)
+            curvature += active.T @ active
+            pull += active.T @ signs[support[some]]
+        weights = np.linalg.solve(curvature, pull)
+        previous, support = support, np.flatnonzero(signs * (features @ weights.astype(np.float32)) < 1)
+        if np.array_equal(previous, support) or not len(support):
             break
     return weights[:-1], float(weights[-1])
 
 
+def _blocks(count: int) -> Iterator[slice]:
+    return (slice(start, start + _SENTENCES_AT_ONCE) for start in range(0, count, _SENTENCES_AT_ONCE))
+
+
 def _logistic_fit(features: np.ndarray, positive: np.ndarray, importance: np.ndarray) -> np.ndarray:
     penalty = np.diag(np.r_[np.full(features.shape[1] - 1, 0.3), 0.01])
     weights = np.zeros(features.shape[1])
