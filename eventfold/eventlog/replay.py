@@ -15,20 +15,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfold.eventlog.events import is_kind, is_log_file, log_position, parse_lines
+from eventfold.eventlog.events import is_kind, is_log_file, log_position
 from eventfold.eventlog.kinds import ALL_KINDS, EventKind
 from eventfold.eventlog.screening import UNKNOWN_EVENT, UNKNOWN_PROPERTY, screen_lines
 from eventfold.functions.aggregates import record
 from eventfold.operators.keyed import union_all
 from eventfold.operators.skew import broadcast_if_small
 from eventfold.sources.log_folders import LOG_FILES, scan_log_folders
-from eventfold.sources.versions import store
+from eventfold.sources.versions import VersionedFolder, store
 
 logger = logging.getLogger(__name__)
 
 _QUARANTINE, _OTHER = "quarantine", "other"
 _AFTER_STOP = "after_stop"
-_PLACE = ["log_dir", "file_name", "line_no", "position"]
+_FILE = ["log_dir", "file_name"]
+_PLACE = [*_FILE, "line_no", "position"]
 
 
 class ReplayError(RuntimeError):
@@ -41,20 +42,23 @@ class Replay:
 
     summary: per folder its `outcome` (complete, truncated, failed or no_logs), counts and stop.
     unknown: each unknown kind and property, once per log.
-    lines:   every line, partitioned by `section`: the table of its kind, or the quarantine.
+    lines:   the lines up to each log's stop, by `section`: the table of their kind, or the quarantine.
+    skipped: the lines after a stop. They are taken from the input, and only when asked for.
     """
 
     summary: DataFrame
     unknown: DataFrame
     lines: DataFrame
+    skipped: DataFrame
 
     def events(self, kind: EventKind) -> DataFrame:
         """The replayed events of one kind. Sorting by `position` gives a log's order."""
-        return self.lines.where(F.col("section") == kind.table).select(*_PLACE, f"{kind.table}.*")
+        return _events(self.lines, kind)
 
     def quarantine(self) -> DataFrame:
         """The lines that were not replayed, with the reason in `fault`."""
-        return self.lines.where(F.col("section") == _QUARANTINE).select(*_PLACE, "fault", "line")
+        dropped = self.lines.where(F.col("section") == _QUARANTINE).select(*_PLACE, "fault", "line")
+        return union_all(dropped, self.skipped.select(*_PLACE, F.lit(_AFTER_STOP).alias("fault"), "line"))
 
     def errors(self) -> DataFrame:
         """The rows of the summary for failed logs and for folders without logs."""
@@ -86,6 +90,18 @@ def replay_table(folder_lines: DataFrame, output: str, known: DataFrame | None =
     return _replay(folder_lines.where(is_log_file()), other_folders, output, known)
 
 
+def replayed_events(spark: SparkSession, output: str, kind: EventKind) -> DataFrame:
+    """`Replay.events` of the newest complete replay into `output`.
+
+    Read events through this: the folder `decoded` also holds those that follow a log's stop.
+    """
+    decoded, stops = (VersionedFolder(spark, f"{output}/{name}") for name in ("decoded", "stops"))
+    version = stops.newest()
+    if version is None:
+        raise FileNotFoundError(f"No complete replay in {output}")
+    return _events(_up_to_stops(decoded.read(version), broadcast_if_small(stops.read(version))), kind)
+
+
 def _replay(
     lines: DataFrame,
     other_folders: DataFrame,
@@ -95,22 +111,29 @@ def _replay(
 ) -> Replay:
     """Replay log lines. Those `other_folders` that have none are reported as being without logs.
 
-    A first pass finds where each log stops. The second decodes and stores the lines where they
-    lie: order is a comparison of positions, so no log is ever sorted or gathered in one task.
+    Every line is parsed once and stored where it lies, and the stops follow from the stored places.
+    Order is a comparison of positions, so no log is ever sorted or gathered in one task.
     """
-    files = store(_files(lines, unreadable), f"{output}/files")
+    versions = VersionedFolder(lines.sparkSession, f"{output}/decoded")
+    decoded = versions.add(_sections(screen_lines(lines, known, *ALL_KINDS)), partition_by=["section"])
+    version = versions.newest()
+    files = store(_files(decoded, unreadable), f"{output}/files")
     extents = _extents(files)
+
     # Stops are applied file by file, so even without a broadcast a huge log is no hot key.
     early = extents.where(F.col("stop") < F.col("last")).select("log_dir", "stop")
-    stopped = files.join(early, "log_dir").where(log_position() > F.col("stop")).select("log_dir", "file_name", "stop")
-    with_stops = lines.join(broadcast_if_small(stopped), ["log_dir", "file_name"], "left")
-    screened = screen_lines(with_stops, known, *ALL_KINDS)
-    stored = store(_sections(screened), f"{output}/lines", partition_by=["section"])
+    stopped = files.join(early, "log_dir").where(log_position() > F.col("stop")).select(*_FILE, "stop")
+    # They take the number of the lines that they belong to, whatever an interrupted run has left.
+    stop_versions = VersionedFolder(lines.sparkSession, f"{output}/stops")
+    stop_versions.write(stopped, version)
+    stops = broadcast_if_small(stop_versions.read(version))
+    reached = _up_to_stops(decoded, stops)
 
     result = Replay(
-        summary=store(_summary(stored, extents, other_folders), f"{output}/summary"),
-        unknown=store(_unknown(stored), f"{output}/unknown"),
-        lines=stored,
+        summary=store(_summary(reached, extents, other_folders), f"{output}/summary"),
+        unknown=store(_unknown(reached), f"{output}/unknown"),
+        lines=reached,
+        skipped=lines.withColumn("position", log_position()).join(stops, _FILE).where("position > stop").drop("stop"),
     )
     errors = result.errors().count()
     if errors:
@@ -118,10 +141,18 @@ def _replay(
     return result
 
 
-def _files(lines: DataFrame, unreadable: DataFrame | None) -> DataFrame:
+def _up_to_stops(decoded: DataFrame, stops: DataFrame) -> DataFrame:
+    return decoded.join(stops, _FILE, "left").where("stop IS NULL OR position <= stop").drop("stop")
+
+
+def _events(lines: DataFrame, kind: EventKind) -> DataFrame:
+    return lines.where(F.col("section") == kind.table).select(*_PLACE, f"{kind.table}.*")
+
+
+def _files(decoded: DataFrame, unreadable: DataFrame | None) -> DataFrame:
     """For each file, the `line_no` of its last line and where it is first malformed."""
     malformed_at = F.when(F.col("event_kind").isNull(), F.col("line_no")).alias("malformed_at")
-    places = parse_lines(lines).select("log_dir", "file_name", malformed_at, "line_no")
+    places = decoded.select(*_FILE, malformed_at, "line_no")
     if unreadable is not None:
         # A file that breaks off counts as malformed there, with more to follow.
         broken = unreadable.select("log_dir", "file_name", "line_no", F.col("line_no") + 1)
@@ -136,7 +167,6 @@ def _extents(files: DataFrame) -> DataFrame:
 
 
 def _sections(screened: DataFrame) -> DataFrame:
-    fault = F.when(F.col("position") > F.col("stop"), _AFTER_STOP).otherwise(F.col("fault"))
     section = F.when(F.col("fault").isNotNull(), _QUARANTINE)
     for kind in ALL_KINDS:
         section = section.when(is_kind(kind), kind.table)
@@ -148,7 +178,6 @@ def _sections(screened: DataFrame) -> DataFrame:
     # Kinds that are known but have no schema here keep their text, as dropped lines do.
     return (
         screened.withColumn("position", log_position())
-        .withColumn("fault", fault)
         .withColumn("section", section.otherwise(_OTHER))
         .select(
             *_PLACE,

@@ -10,10 +10,11 @@ import sys
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from eventfold.eventlog import applications, graphs, tasks
 from eventfold.eventlog.kinds import BLOCK_MANAGER_ADDED, JOB_END, JOB_START, SQL_START
-from eventfold.eventlog.replay import ReplayError, replay_folders
+from eventfold.eventlog.replay import ReplayError, replay_folders, replayed_events
 from eventfold.eventlog.screening import malformed_lines, report_unknown_events, report_unknown_properties
 from eventfold.session import session_settings
 from eventfold.sources.log_folders import scan_log_folders
@@ -67,6 +68,26 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, folder)
     assert sorted_rows(lines, "log_dir", "seq_no", "line") == [(".", n, str(n)) for n in range(1, 5_000)]
 
 
+def test_a_replay_parses_in_one_pass_and_later_readers_see_its_stops(spark, tmp_path, folder, known, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    files = {f"a/{OLDER}": [_job_end(1), "{", _job_end(2)], "a/eventlog": [_job_end(3)], "b/eventlog": [_job_end(4)]}
+    replay = replay_folders(spark, _write(tmp_path / "logs", files), folder, known)
+    assert sum("from_json" in plan for plan in plans) == 1
+    assert sorted_rows(replay.quarantine(), "fault", "line") == [
+        ("after_stop", _job_end(2)),
+        ("after_stop", _job_end(3)),
+        ("malformed", "{"),
+    ]
+    for events in (replay.events(JOB_END), replayed_events(spark, folder, JOB_END)):
+        assert sorted_rows(events, "log_dir", "job_id") == [("a", 1), ("b", 4)]
+
+
 def test_finding_no_log_file_is_an_error(spark, tmp_path, folder):
     with pytest.raises(FileNotFoundError, match="No file named"):
         scan_log_folders(spark, _write(tmp_path / "logs", {"a/stdout": ["x"]}), folder)
