@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventfold.eventlog.events import elapsed_ms, latest_events, of_kind
-from eventfold.eventlog.kinds import JOB_START, PLAN_UPDATE, SQL_START, STAGE_COMPLETED, TASK_END
+from eventfold.eventlog.events import decode_events, elapsed_ms, is_kind, latest_events, log_position, of_kind
+from eventfold.eventlog.kinds import JOB_START, PLAN_UPDATE, SQL_METRIC_UPDATES, SQL_START, STAGE_COMPLETED, TASK_END
 from eventfold.eventlog.tasks import spread, succeeded
 from eventfold.functions.aggregates import record
 from eventfold.functions.columns import sum_or_zero
 from eventfold.operators.decode import compute_once
+from eventfold.operators.keyed import latest_per_key
 from eventfold.operators.quantiles import ranked_histogram
 
 PEAK_MEMORY = "peak memory"
@@ -77,6 +78,55 @@ def plan_nodes(lines: DataFrame, adapted: bool = False) -> DataFrame:
     return walked.select(*_EXECUTION, F.inline(F.transform("nodes", describe)))
 
 
+def final_plans(lines: DataFrame) -> DataFrame:
+    """One row per operator of every SQL plan as it last ran, with the `name` and `total` of its `metrics`.
+
+    The plan is the last that adaptive execution reported (`adapted`), or else the one that the execution
+    started with. A total adds the updates of the log's successful tasks to the last value that the
+    application's own process reported for the execution; it is null if there is neither.
+    """
+    events = latest_events(
+        lines, SQL_START.only(*_PLAN), PLAN_UPDATE.only(*_PLAN), TASK_END.only("reason", "accumulables")
+    )
+    plans = events.where(is_kind(SQL_START, PLAN_UPDATE)).withColumn("adapted", is_kind(PLAN_UPDATE))
+    plans = latest_per_key(plans.select(*_EXECUTION, "adapted", *_PLAN), _EXECUTION, ["adapted"])
+    node = [*_EXECUTION, "node_path", "adapted", "node_name"]
+    # Rows without an accumulator get a key that is their own and matches nothing, so they are no hot key.
+    own_key = F.concat_ws("/", "execution_id", "node_path")
+    accumulator = F.coalesce(F.col("metric.accumulatorId").cast("string"), own_key)
+    metrics = (
+        plans.select(*_EXECUTION, "adapted", F.inline(_operators()))
+        .select(*node, F.posexplode_outer("metrics").alias("place", "metric"))
+        .withColumn("accumulator", accumulator)
+    )
+    task_totals = (
+        of_kind(events.where(succeeded()), TASK_END, F.inline("accumulables"))
+        .groupBy("log_dir", "ID")
+        .agg(F.try_sum(F.col("Update").try_cast("bigint")).alias("of_tasks"))
+        .select("log_dir", F.col("ID").cast("string").alias("accumulator"), "of_tasks")
+    )
+    of_tasks, reported = F.col("of_tasks"), F.col("reported")
+    total = F.when(of_tasks.isNull(), reported).otherwise(F.try_add(of_tasks, F.coalesce(reported, F.lit(0))))
+    metric = F.when(F.col("place").isNotNull(), F.struct("place", "metric.name", total.alias("total")))
+    in_order = F.transform(F.sort_array(F.collect_list(metric)), lambda item: item.dropFields("place"))
+    return (
+        metrics.join(task_totals, ["log_dir", "accumulator"], "left")
+        .join(_reported_values(lines), [*_EXECUTION, "accumulator"], "left")
+        .groupBy(*node)
+        .agg(in_order.alias("metrics"))
+    )
+
+
+def _reported_values(lines: DataFrame) -> DataFrame:
+    """The last value of each execution's accumulators that were updated outside tasks."""
+    pairs = decode_events(lines, SQL_METRIC_UPDATES).select(
+        *_EXECUTION, log_position().alias("position"), F.posexplode("updates").alias("place", "pair")
+    )
+    values = pairs.withColumns({"accumulator": F.get("pair", 0).cast("string"), "reported": F.get("pair", 1)})
+    values = values.drop("pair").dropna(subset=["execution_id", "accumulator", "reported"])
+    return latest_per_key(values, [*_EXECUTION, "accumulator"], ["position", "place"]).drop("position", "place")
+
+
 def operator_memory(lines: DataFrame) -> DataFrame:
     """The spread of peak memory over the successful tasks of each plan operator that reports it."""
     events = latest_events(lines, SQL_START.only(*_PLAN), TASK_END.only("reason", "accumulables"))

@@ -31,6 +31,10 @@ class Field:
         value = reduce(lambda parent, name: parent[name], self.path, F.col(event))
         return value.try_cast(self.data_type) if self.logged_as_text else value
 
+    def read_variant(self, event: str) -> Column:
+        """The value in a variant column; null if it is missing or cannot be cast."""
+        return F.try_variant_get(event, "$" + "".join(f'["{name}"]' for name in self.path), self.data_type)
+
 
 @dataclass(frozen=True)
 class EventKind:

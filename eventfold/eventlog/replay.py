@@ -12,13 +12,13 @@ import logging
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfold.eventlog.events import is_kind, is_log_file, log_position
-from eventfold.eventlog.kinds import ALL_KINDS, EventKind
-from eventfold.eventlog.screening import UNKNOWN_EVENT, UNKNOWN_PROPERTY, screen_lines
-from eventfold.functions.aggregates import record
+from eventfold.eventlog.events import is_log_file, log_position
+from eventfold.eventlog.kinds import EventKind
+from eventfold.eventlog.screening import UNKNOWN_EVENT, UNKNOWN_PROPERTY
+from eventfold.eventlog.sections import PLACE, QUARANTINE, into_sections, typed_table
 from eventfold.operators.keyed import union_all
 from eventfold.operators.skew import broadcast_if_small
 from eventfold.sources.log_folders import LOG_FILES, scan_log_folders
@@ -26,10 +26,8 @@ from eventfold.sources.versions import VersionedFolder, store
 
 logger = logging.getLogger(__name__)
 
-_QUARANTINE, _OTHER = "quarantine", "other"
 _AFTER_STOP = "after_stop"
 _FILE = ["log_dir", "file_name"]
-_PLACE = [*_FILE, "line_no", "position"]
 
 
 class ReplayError(RuntimeError):
@@ -57,8 +55,8 @@ class Replay:
 
     def quarantine(self) -> DataFrame:
         """The lines that were not replayed, with the reason in `fault`."""
-        dropped = self.lines.where(F.col("section") == _QUARANTINE).select(*_PLACE, "fault", "line")
-        return union_all(dropped, self.skipped.select(*_PLACE, F.lit(_AFTER_STOP).alias("fault"), "line"))
+        dropped = self.lines.where(F.col("section") == QUARANTINE).select(*PLACE, "fault", "line")
+        return union_all(dropped, self.skipped.select(*PLACE, F.lit(_AFTER_STOP).alias("fault"), "line"))
 
     def errors(self) -> DataFrame:
         """The rows of the summary for failed logs and for folders without logs."""
@@ -76,7 +74,7 @@ def replay_folders(
 ) -> Replay:
     """Replay the log folders below `root` into `output`.
 
-    `known` lists the kinds and properties to accept; by default all kinds that have a schema, with
+    `known` lists the kinds and properties to accept; by default all kinds that Spark writes, with
     any properties.
     """
     scan = scan_log_folders(spark, root, f"{output}/source", pattern)
@@ -115,7 +113,7 @@ def _replay(
     Order is a comparison of positions, so no log is ever sorted or gathered in one task.
     """
     versions = VersionedFolder(lines.sparkSession, f"{output}/decoded")
-    decoded = versions.add(_sections(screen_lines(lines, known, *ALL_KINDS)), partition_by=["section"])
+    decoded = versions.add(into_sections(lines, known), partition_by=["section"])
     version = versions.newest()
     files = store(_files(decoded, unreadable), f"{output}/files")
     extents = _extents(files)
@@ -146,7 +144,7 @@ def _up_to_stops(decoded: DataFrame, stops: DataFrame) -> DataFrame:
 
 
 def _events(lines: DataFrame, kind: EventKind) -> DataFrame:
-    return lines.where(F.col("section") == kind.table).select(*_PLACE, f"{kind.table}.*")
+    return typed_table(lines, kind.table).where(F.col("event_kind") == kind.name).drop("event_kind")
 
 
 def _files(decoded: DataFrame, unreadable: DataFrame | None) -> DataFrame:
@@ -166,31 +164,6 @@ def _extents(files: DataFrame) -> DataFrame:
     return files.groupBy("log_dir").agg(F.min(stop).alias("stop"), F.max(log_position()).alias("last"))
 
 
-def _sections(screened: DataFrame) -> DataFrame:
-    section = F.when(F.col("fault").isNotNull(), _QUARANTINE)
-    for kind in ALL_KINDS:
-        section = section.when(is_kind(kind), kind.table)
-
-    def typed(kind: EventKind) -> Column:
-        fields = record(**{name: field.read("event") for name, field in kind.fields.items()})
-        return F.when(F.col("section") == kind.table, fields).alias(kind.table)
-
-    # Kinds that are known but have no schema here keep their text, as dropped lines do.
-    return (
-        screened.withColumn("position", log_position())
-        .withColumn("section", section.otherwise(_OTHER))
-        .select(
-            *_PLACE,
-            "event_kind",
-            "fault",
-            "unknown_properties",
-            F.when(F.col("section").isin(_QUARANTINE, _OTHER), F.col("line")).alias("line"),
-            *map(typed, ALL_KINDS),
-            "section",
-        )
-    )
-
-
 def _summary(stored: DataFrame, extents: DataFrame, other_folders: DataFrame) -> DataFrame:
     fault, stop = F.col("fault"), F.col("stop")
     folders = union_all(other_folders, extents.select("log_dir"))
@@ -220,7 +193,7 @@ def _summary(stored: DataFrame, extents: DataFrame, other_folders: DataFrame) ->
 
 def _unknown(stored: DataFrame) -> DataFrame:
     return (
-        stored.where((F.col("section") == _QUARANTINE) & F.col("fault").isin(UNKNOWN_EVENT, UNKNOWN_PROPERTY))
+        stored.where((F.col("section") == QUARANTINE) & F.col("fault").isin(UNKNOWN_EVENT, UNKNOWN_PROPERTY))
         .withColumn("property", F.explode_outer("unknown_properties"))
         .groupBy("log_dir", "event_kind", "property")
         .agg(F.count("*").alias("lines"))

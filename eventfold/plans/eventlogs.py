@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventfold.eventlog import applications, failures, graphs, screening, tasks
+from eventfold.eventlog import applications, failures, graphs, screening, sections, settings, tasks
 from eventfold.eventlog.events import log_lines
 from eventfold.eventlog.replay import replay_table
 from eventfold.sources.files import work_folder
@@ -131,3 +131,19 @@ def eventlog_operator_memory(spark: SparkSession, data_dir: str) -> DataFrame:
 def eventlog_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longest chain of dependent stages in each job, which is the floor on its run time."""
     return graphs.critical_paths(_lines(spark, data_dir))
+
+
+def eventlog_all_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every kind of event that Spark writes in a typed table, and list where each kind went."""
+    return sections.kind_inventory(sections.decode_all_kinds(_lines(spark, data_dir), work_folder(spark, "events")))
+
+
+def eventlog_final_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each SQL plan as it ran after adaptive re-planning, with every operator's metric totals."""
+    return store(graphs.final_plans(_lines(spark, data_dir)), work_folder(spark, "final-plans"))
+
+
+def eventlog_setting_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every application's settings, and show which changed since its previous run."""
+    stored = store(settings.application_settings(_lines(spark, data_dir)), work_folder(spark, "settings"))
+    return settings.setting_changes(stored)

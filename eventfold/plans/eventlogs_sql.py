@@ -134,10 +134,12 @@ _REPORTS = _events(
     dropped_rows="list_sum((event ->> '$.progress.stateOperators[*].numRowsDroppedByWatermark')::BIGINT[])",
     state_rows="list_sum((event ->> '$.progress.stateOperators[*].numRowsTotal')::BIGINT[])",
 )
-_NODES = f"""{_SQL_STARTS},
+
+def _nodes(plans: str) -> str:
+    return f"""
 nodes AS (
     SELECT log_dir, execution_id, '0' AS node_path, 0 AS depth, event -> 'sparkPlanInfo' AS node
-    FROM sql_starts WHERE json_type(event, '$.sparkPlanInfo') = 'OBJECT'
+    FROM {plans} WHERE json_type(event, '$.sparkPlanInfo') = 'OBJECT'
     UNION ALL
     SELECT log_dir, execution_id, node_path || '.' || (i - 1), depth + 1, child
     FROM (
@@ -146,6 +148,9 @@ nodes AS (
     ) WHERE json_type(child) = 'OBJECT'
 )"""
 
+
+_NODES = f"{_SQL_STARTS}, {_nodes('sql_starts')}"
+
 MALFORMED_LINES = f"""
 WITH {LINES} SELECT log_dir, file_name, line_no, seq_no = log_length AS tolerated, line FROM lines WHERE kind IS NULL"""
 
@@ -351,3 +356,71 @@ chains AS (
 SELECT log_dir, job_id, count(DISTINCT stage_id)::INT AS stages, coalesce(max(depth), 0) AS depth,
        coalesce(max(ms), 0)::BIGINT AS critical_ms
 FROM job_starts LEFT JOIN chains USING (log_dir, job_id) GROUP BY log_dir, job_id"""
+
+_PLAN_UPDATES = _events(
+    "plan_updates",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+    {"execution_id": _long("executionId")},
+)
+
+FINAL_PLANS = f"""
+WITH RECURSIVE {LINES}, {_SQL_STARTS}, {_PLAN_UPDATES}, {_TASKS},
+plans AS (
+    SELECT log_dir, execution_id, event, true AS adapted FROM plan_updates
+    UNION ALL
+    SELECT log_dir, execution_id, event, false FROM sql_starts ANTI JOIN plan_updates USING (log_dir, execution_id)
+), {_nodes("plans")},
+task_totals AS (
+    SELECT log_dir, try_cast(item ->> 'ID' AS BIGINT) AS id, sum(try_cast(item ->> 'Update' AS BIGINT)) AS of_tasks
+    FROM (SELECT log_dir, unnest(event -> '$."Task Info".Accumulables[*]') AS item FROM tasks WHERE reason = 'Success')
+    GROUP BY ALL
+),
+reports AS (
+    SELECT log_dir, execution_id, pair[1] AS id, arg_max(pair[2], [seq_no, place]) AS reported
+    FROM (
+        SELECT *, unnest(pairs) AS pair, generate_subscripts(pairs, 1) AS place
+        FROM (
+            SELECT log_dir, seq_no, {_long("executionId")} AS execution_id,
+                   try_cast(event -> 'accumUpdates' AS BIGINT[][]) AS pairs
+            FROM lines WHERE kind = 'org.apache.spark.sql.execution.ui.SparkListenerDriverAccumUpdates'
+        )
+    ) GROUP BY ALL
+),
+listed AS (
+    SELECT *, metric ->> 'name' AS name, try_cast(metric ->> 'accumulatorId' AS BIGINT) AS id
+    FROM (
+        SELECT log_dir, execution_id, node_path, unnest(metrics) AS metric, generate_subscripts(metrics, 1) AS place
+        FROM (SELECT *, node -> '$.metrics[*]' AS metrics FROM nodes)
+    )
+),
+totals AS (
+    SELECT log_dir, execution_id, node_path, list({{'name': name, 'total': total}} ORDER BY place) AS found
+    FROM (
+        SELECT *, coalesce(of_tasks + reported, of_tasks, reported)::BIGINT AS total
+        FROM listed LEFT JOIN task_totals USING (log_dir, id) LEFT JOIN reports USING (log_dir, execution_id, id)
+    ) GROUP BY ALL
+)
+SELECT log_dir, execution_id, node_path, adapted, node ->> 'nodeName' AS node_name, coalesce(found, []) AS metrics
+FROM nodes JOIN plans USING (log_dir, execution_id) LEFT JOIN totals USING (log_dir, execution_id, node_path)"""
+
+SETTING_CHANGES = f"""
+WITH {LINES}, {_APP_STARTS},
+{_events("environments", "SparkListenerEnvironmentUpdate", {}, properties="event -> 'Spark Properties'")},
+settings AS (
+    SELECT log_dir, entry.key AS setting, entry.value
+    FROM (
+        SELECT log_dir, unnest(map_entries(try_cast(properties AS MAP(VARCHAR, VARCHAR)))) AS entry FROM environments
+    ) WHERE entry.value IS NOT NULL
+),
+reruns AS (
+    SELECT log_dir, app_name, epoch_ms(app_start) AS started_at,
+           lag(log_dir) OVER (PARTITION BY app_name ORDER BY app_start, log_dir) AS previous_log_dir
+    FROM app_starts SEMI JOIN environments USING (log_dir) WHERE app_name IS NOT NULL AND app_start IS NOT NULL
+    QUALIFY previous_log_dir IS NOT NULL
+)
+SELECT log_dir, setting, app_name, started_at, previous_log_dir, old_value, new_value
+FROM (SELECT log_dir, setting, value AS new_value FROM settings)
+FULL JOIN (
+    SELECT reruns.log_dir, setting, value AS old_value FROM reruns JOIN settings ON settings.log_dir = previous_log_dir
+) USING (log_dir, setting)
+JOIN reruns USING (log_dir) WHERE old_value IS DISTINCT FROM new_value"""

@@ -13,7 +13,7 @@ from datetime import UTC, datetime, timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from eventfold.eventlog.kinds import ALL_KINDS, SQL_END, SQL_START, STREAM_PROGRESS
+from eventfold.eventlog.kinds import ALL_KINDS, PLAN_UPDATE, SQL_END, SQL_METRIC_UPDATES, SQL_START, STREAM_PROGRESS
 from eventfold.sources.tables import table_path
 
 # Numbered with gaps and from below zero. North America changes to summer time on the second day.
@@ -340,6 +340,14 @@ def _logs(rng: random.Random) -> dict[str, list[tuple]]:
             "errorMessage": rng.choice(["", None, "oops"]),
         },
         STREAM_PROGRESS.name: progress,
+        PLAN_UPDATE.name: lambda: {"executionId": rng.randrange(2, 5), "sparkPlanInfo": plan(2)},
+        SQL_METRIC_UPDATES.name: lambda: {
+            "executionId": rng.randrange(4),
+            "accumUpdates": [[rng.randrange(6), rng.randrange(99)] for _ in range(rng.randrange(4))],
+        },
+        "SparkListenerEnvironmentUpdate": lambda: {
+            "Spark Properties": some({name: rng.choice(["8g", "8G", "", None]) for name in ("a.b", "A.b", "é c")})
+        },
     }
     kinds = [
         *makers,
