@@ -12,17 +12,19 @@ from eventfold.operators.slices import group_sum, over_slices, running_sum
 _SLICE_BITS = 18
 
 
-def ranked_histogram(rows: DataFrame, keys: Sequence[str], value: str, copies: str | None = None) -> DataFrame:
+def ranked_histogram(
+    rows: DataFrame, keys: Sequence[str], value: str, copies: str | None = None, slice_bits: int = _SLICE_BITS
+) -> DataFrame:
     """One row per group and distinct value of an integer column, ready for `quantile`.
 
     `occurrences` counts the value's rows, `rank` the group's values up to and including it and
     `known` all of the group's non-null values. Null keeps its own row, so the histogram also
-    yields exact counts, sums and extremes. No task sees more than 2^18 values of a group.
+    yields exact counts, sums and extremes. No task sees more than 2^`slice_bits` values of a group.
     `copies` names a column that says for how many rows each stands.
     """
     histogram = rows.groupBy(*keys, value).agg((F.sum(copies) if copies else F.count("*")).alias("occurrences"))
     weight = F.when(F.col(value).isNotNull(), F.col("occurrences")).otherwise(0)
-    slice_by = F.shiftright(F.col(value).cast("bigint"), _SLICE_BITS)
+    slice_by = F.shiftright(F.col(value).cast("bigint"), slice_bits)
     return over_slices(histogram, keys, slice_by, [value], rank=running_sum(weight), known=group_sum(weight))
 
 

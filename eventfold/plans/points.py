@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventfold.operators.skew import with_row_index
 from eventfold.plans.workspace import backlog_job, follow_table
-from eventfold.points import activity, counting, lateness, matching
+from eventfold.points import activity, counting, flows, lateness, matching
 from eventfold.points.matching import busy_points
 from eventfold.sources.files import work_folder
 from eventfold.sources.schemas import PARCEL_EVENT
@@ -37,6 +37,12 @@ def mpok_parcel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.attribute_sightings(points, parcels, salting=busy_points(points, parcels))
 
 
+def mpok_parcel_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each parcel's moves between service points, and give every route's traffic and travel time."""
+    moves = flows.parcel_moves(read_table(spark, data_dir, "parcel_events"))
+    return flows.route_traffic(store(moves, work_folder(spark, "parcel-moves")))
+
+
 def mpok_join_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the pairs that the streaming join loses to late rows, to complete its table."""
     feeds = _feeds(spark, data_dir)

@@ -120,3 +120,14 @@ GROUP BY ALL"""
 POINT_TOTALS = f"""
 WITH {SIGHTINGS}
 SELECT mpok_id, count(*) AS sightings, max(parcel_origin_timestamp) AS last_seen FROM sightings GROUP BY mpok_id"""
+
+ROUTE_TRAFFIC = f"""
+WITH {SIGHTINGS},
+steps AS (
+    SELECT id, lag(mpok_id) OVER path AS from_mpok_id, mpok_id AS to_mpok_id, t - lag(t) OVER path AS micros
+    FROM (SELECT DISTINCT id, mpok_id, epoch_us(parcel_origin_timestamp) AS t FROM sightings) WHERE t IS NOT NULL
+    WINDOW path AS (PARTITION BY id ORDER BY t, mpok_id)
+)
+SELECT from_mpok_id, to_mpok_id, count(*) AS moves, count(DISTINCT id) AS parcels,
+       median(micros) / 1e6 AS median_seconds, count(*) / sum(count(*)) OVER (PARTITION BY from_mpok_id) AS share
+FROM steps WHERE from_mpok_id <> to_mpok_id GROUP BY from_mpok_id, to_mpok_id"""
