@@ -26,6 +26,7 @@ from eventfold.sources.tables import dry_run, stream_files, trigger_bytes
 from eventfold.sources.topics import on_topic, subscribe_files, subscribe_kafka
 from eventfold.streaming.customers import CustomerTransactions, RecentCustomerTransactions
 from eventfold.streaming.job import RunOptions, StreamJob
+from eventfold.streaming.ledger import TransactionLedger
 from eventfold.streaming.logs import LogProgress
 from eventfold.streaming.points import PointParcelJoin
 from eventfold.streaming.readings import JsonRunningLists, RunningLists
@@ -114,6 +115,12 @@ def _parser() -> ArgumentParser:
     _add_topic_arguments(payments)
     _add_stream_arguments(payments)
 
+    ledger = add("ledger", _ledger)
+    ledger.add_argument("topic")
+    ledger.add_argument("--retry-seconds", type=float, default=10, help="an equal message this soon after is a retry")
+    _add_topic_arguments(ledger)
+    _add_stream_arguments(ledger)
+
     sightings = add("join-points", _join_points)
     sightings.add_argument("point_events", help="folder in which Parquet service-point events land")
     sightings.add_argument("parcel_events", help="folder in which Parquet parcel events land")
@@ -209,6 +216,12 @@ def _join_customers(spark: SparkSession, options: Namespace) -> None:
     _stream(CustomerTransactions(_table(spark, options), options.folder, run_options, salting), options, *topics)
 
 
+def _ledger(spark: SparkSession, options: Namespace) -> None:
+    """Keep each customer's daily ledger and balance from a topic of transactions."""
+    job = TransactionLedger(spark, options.folder, _run_options(options), timedelta(seconds=options.retry_seconds))
+    _stream(job, options, _topic(spark, options, options.topic))
+
+
 def _join_points(spark: SparkSession, options: Namespace) -> None:
     """Append to a table each service-point event paired with the parcels seen there within a day."""
     run_options = _run_options(options)

@@ -12,6 +12,7 @@ from eventfold.sources.files import work_folder
 from eventfold.sources.tables import read_table
 from eventfold.streaming.archive import TopicArchive, archive_volume
 from eventfold.streaming.customers import CurrentCustomers, CustomerSpending, CustomerTransactions
+from eventfold.streaming.ledger import TransactionLedger
 from eventfold.streaming.readings import JsonRunningLists, ReadingSessions, RunningLists
 
 MESSAGE_TABLES = ("reading_messages", "customer_messages", "transaction_messages")
@@ -103,6 +104,12 @@ def stream_custom_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.drain(subscribe(spark, data_dir, "transactions"))
 
 
+def stream_transaction_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each customer's daily ledger and balance, booking a payment once however often it is retried."""
+    job = backlog_job(TransactionLedger, spark, data_dir, "transaction_messages")
+    return job.drain(subscribe(spark, data_dir, "transactions"))
+
+
 def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of current customers, applying renames and removals."""
     job = backlog_job(CurrentCustomers, spark, data_dir, "customer_messages")

@@ -44,7 +44,7 @@ READINGS = delimited("readings")
 
 TRANSACTIONS = f"""
 transactions AS (
-    SELECT partition_no, msg_offset, broker_ts, batch_no, msg_key, {text("msg_key")} AS customer_key,
+    SELECT partition_no, msg_offset, broker_ts, batch_no, msg_key, msg_value, {text("msg_key")} AS customer_key,
            object IS NULL AS bad_json,
            {json_integer("customer_id", "BIGINT")} AS customer_id,
            CASE WHEN json_type(object, '$.total') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR')
@@ -193,3 +193,18 @@ FROM (
     UNION ALL SELECT 'reading', {text("msg_key")} FROM reading_messages
     UNION ALL SELECT 'transaction', {text("msg_key")} FROM transaction_messages
 ) WHERE key IS NOT NULL GROUP BY feed, key"""
+
+DAILY_LEDGER = f"""
+WITH {TRANSACTIONS},
+judged AS (
+    SELECT *, coalesce(epoch_us(broker_ts) - lag(epoch_us(broker_ts)) OVER copies <= 10000000, false) AS is_retry
+    FROM transactions WHERE msg_key IS NOT NULL AND total IS NOT NULL AND broker_ts IS NOT NULL
+    WINDOW copies AS (PARTITION BY msg_key, msg_value ORDER BY broker_ts, partition_no, msg_offset)
+)
+SELECT *, (sum(amount) OVER (PARTITION BY customer_key ORDER BY ledger_date))::DECIMAL(28, 2) AS balance
+FROM (
+    SELECT customer_key, broker_ts::DATE AS ledger_date, count(*) FILTER (NOT is_retry) AS booked,
+           count(*) FILTER (is_retry) AS retries,
+           coalesce(sum(total) FILTER (NOT is_retry), 0)::DECIMAL(28, 2) AS amount
+    FROM judged GROUP BY ALL
+)"""

@@ -167,11 +167,19 @@ class StreamJob(ABC):
 
     def pinned(self, salting: Salting) -> Salting:
         """The salting of the job's first run. Buffered rows keep their salts, so it can never change."""
-        path = f"{self.folder}/checkpoints/salting.json"
+        return Salting.from_json(self._as_first_run("salting.json", salting.to_json()))
+
+    def require_unchanged(self, setting: str, value: str) -> None:
+        """Refuse to resume with another value of a setting that the stored state depends on."""
+        if (first := self._as_first_run(f"{setting}.txt", value)) != value:
+            raise ValueError(f"{self.folder} was started with {setting} {first}, not {value}")
+
+    def _as_first_run(self, file_name: str, text: str) -> str:
+        path = f"{self.folder}/checkpoints/{file_name}"
         storage = Storage(self.spark, path)
         if not storage.exists(path):
-            storage.write_text(path, salting.to_json())
-        return Salting.from_json(storage.read_text(path))
+            storage.write_text(path, text)
+        return storage.read_text(path)
 
     def _launch(self, streams: Sequence[DataFrame], **trigger: object) -> dict[str, StreamingQuery]:
         self.queries = {}

@@ -44,7 +44,7 @@ class LiveTable:
     number of times. Rows that meet `obsolete`, such as deletes, are dropped when the oldest part joins.
 
     With `lookup_key`, merged parts are hashed into buckets of about `bucket_bytes`, of which
-    `read_touched` opens only those that it needs. A trigger that is retried takes effect once.
+    `lookup` opens only those that it needs. A trigger that is retried takes effect once.
     """
 
     def __init__(
@@ -73,7 +73,7 @@ class LiveTable:
     def apply(self, changed: DataFrame, trigger: int) -> None:
         """Add a trigger's rows, which must be at the table's grain already."""
         self.changes.write(changed, trigger)
-        if not self._storage.exists(self._manifest(trigger)):
+        if not self.has(trigger):
             parts = [*self._parts(), _Part(trigger, self._storage.size(self.changes.path_of(trigger)))]
             self._storage.write_text(self._manifest(trigger), json.dumps(self._compacted(parts)))
             self._last_seen = trigger
@@ -85,7 +85,17 @@ class LiveTable:
 
     def read_touched(self, trigger: int) -> DataFrame:
         """Like `read`, for the values of the lookup key that a trigger changed."""
-        parts, keys = self._parts(), self.changes.read(trigger).select(self._key).distinct()
+        return self.lookup(self.changes.read(trigger))
+
+    def has(self, trigger: int) -> bool:
+        """Whether a trigger has taken effect."""
+        return self._storage.exists(self._manifest(trigger))
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """Like `read`, for the values of the lookup key that occur in `wanted`."""
+        parts, keys = self._parts(), wanted.select(self._key).distinct()
+        if not parts:
+            return self.read()
         most = max(part.buckets for part in parts)
         touched = [row[0] for row in keys.select(self._bucket_of(most)).distinct().collect()] if most > 1 else [0]
         return self._merged(self._rows(parts, touched).join(broadcast_if_small(keys), self._key, "left_semi"), parts)

@@ -44,6 +44,7 @@ JOBS = {
     points.mpok_parcel_join_backfill: points_sql.ALL_PAIRS,
     points.mpok_event_parcel_counts: points_sql.PARCELS_PER_EVENT,
     points.mpok_parcel_attribution: points_sql.ATTRIBUTED_SIGHTINGS,
+    points.mpok_parcel_flows: points_sql.ROUTE_TRAFFIC,
     points.mpok_join_repair: points_sql.LOST_PAIRS,
     points.watermark_delay_profile: points_sql.DELAY_PROFILE,
     points.custom_aggregate_scalar: points_sql.ACTIVE_HOURS,
@@ -63,6 +64,7 @@ JOBS = {
     messages.stream_reading_sessions: messages_sql.READING_SESSIONS,
     messages.stream_customer_transactions: messages_sql.CUSTOMER_PAIRS,
     messages.stream_custom_aggregate: messages_sql.SPENDING,
+    messages.stream_transaction_ledger: messages_sql.DAILY_LEDGER,
     messages.stream_customer_upsert: messages_sql.CURRENT_CUSTOMERS,
     messages.stream_topic_archive: messages_sql.ARCHIVE_VOLUME,
     eventlogs.eventlog_replay: eventlogs_sql.REPLAY_OUTCOMES,
@@ -71,6 +73,7 @@ JOBS = {
     eventlogs.eventlog_unknown_properties: eventlogs_sql.UNKNOWN_PROPERTIES,
     eventlogs.eventlog_applications: eventlogs_sql.APPLICATIONS,
     eventlogs.eventlog_run_regressions: eventlogs_sql.RUN_REGRESSIONS,
+    eventlogs.eventlog_setting_changes: eventlogs_sql.SETTING_CHANGES,
     eventlogs.eventlog_executors: eventlogs_sql.EXECUTORS,
     eventlogs.eventlog_jobs: eventlogs_sql.JOBS,
     eventlogs.eventlog_sql_executions: eventlogs_sql.SQL_EXECUTIONS,
@@ -83,6 +86,7 @@ JOBS = {
     eventlogs.eventlog_task_time_model: eventlogs_sql.RUN_TIME_LINES,
     eventlogs.eventlog_task_failures: eventlogs_sql.TASK_FAILURES,
     eventlogs.eventlog_plan_nodes: eventlogs_sql.PLAN_NODES,
+    eventlogs.eventlog_final_plans: eventlogs_sql.FINAL_PLANS,
     eventlogs.eventlog_operator_memory: eventlogs_sql.OPERATOR_MEMORY,
     eventlogs.eventlog_critical_path: eventlogs_sql.CRITICAL_PATHS,
 }
