@@ -1,6 +1,6 @@
 """Publish results as named Parquet tables, and change them safely afterwards.
 
-The name suffixes `__staging` and `__retired` are reserved for tables that are being replaced.
+The name suffixes `__staging`, `__retired` and `__saved` are reserved for tables that are being changed.
 Only one job at a time may change a given table.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from eventfold.operators.keyed import join_null_safe
+from eventfold.session import session_settings
 from eventfold.sources.files import Storage
 from eventfold.sources.schemas import SchemaError
 
@@ -29,6 +30,11 @@ def _properties(properties: Mapping[str, str]) -> str:
     return ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
 
 
+def _partition(values: Mapping[str, object]) -> str:
+    literals = {name: "NULL" if value is None else _literal(str(value)) for name, value in values.items()}
+    return ", ".join(f"{_identifier(name)} = {literal}" for name, literal in literals.items())
+
+
 def _columns(fields: Sequence[StructField]) -> str:
     return StructType([StructField(field.name, field.dataType) for field in fields]).toDDL()
 
@@ -73,6 +79,10 @@ class Table:
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
+    def is_managed(self) -> bool:
+        """Whether the catalog owns the table's files."""
+        return self.spark.catalog.getTable(self.name).tableType == "MANAGED"
+
     def read(self) -> DataFrame:
         """The table as it is now, including what other jobs have added."""
         self.spark.catalog.refreshTable(self.name)
@@ -111,13 +121,13 @@ class Table:
         between two renames; `recover` settles a swap that was interrupted.
         """
         self.recover()
-        staging, retired = self._sibling("staging"), self._sibling("retired")
+        staging, retired = self.sibling("staging"), self.sibling("retired")
         staging.create(rows.schema, partition_by, properties)
         staging.append(rows)
         if self.exists():
             self._rename_to(retired)
         staging._rename_to(self)
-        retired._drop()
+        retired.drop()
         return self.read()
 
     def rebuild(
@@ -135,7 +145,7 @@ class Table:
 
     def recover(self) -> str | None:
         """Settle an interrupted swap. Returns 'finished', 'undone', or None if there was none."""
-        staging, retired = self._sibling("staging"), self._sibling("retired")
+        staging, retired = self.sibling("staging"), self.sibling("retired")
         if retired.exists():
             # The old table is renamed only once the staged one is complete.
             if not self.exists() and not staging.exists():
@@ -143,10 +153,10 @@ class Table:
                 return "undone"
             if not self.exists():
                 staging._rename_to(self)
-            retired._drop()
+            retired.drop()
             return "finished"
         if staging.exists():
-            staging._drop()
+            staging.drop()
             return "undone"
         return None
 
@@ -177,6 +187,17 @@ class Table:
         statement = f"INSERT OVERWRITE {self.name} PARTITION ({_identifier(column)} = {value:d}) ({columns})"
         rows.sparkSession.sql(statement.replace("{", "{{").replace("}", "}}") + " SELECT * FROM {rows}", rows=rows)
 
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Make `rows` the content of the partitions that they fall in. The others are not touched."""
+        with session_settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+            rows.to(self.spark.table(self.name).schema).write.insertInto(self.name, overwrite=True)
+
+    def drop_partitions(self, partitions: Sequence[Mapping[str, object]]) -> None:
+        """Take partitions, each given by its values, out of the table. An external table keeps their files."""
+        clauses = [f"PARTITION ({_partition(values)})" for values in partitions]
+        if clauses:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(clauses)}")
+
     def insert_new(self, rows: DataFrame, keys: Sequence[str], day: str) -> None:
         """Append those of `rows`, which have distinct keys, that a table partitioned by `day` lacks.
 
@@ -191,11 +212,12 @@ class Table:
         """Register partition folders that a job wrote just before it was stopped."""
         self.spark.catalog.recoverPartitions(self.name)
 
-    def _sibling(self, role: str) -> Table:
+    def sibling(self, role: str) -> Table:
+        """The helper table of this one for a role."""
         return self.namespace.table(f"{self.short_name}__{role}")
 
+    def drop(self) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+
     def _rename_to(self, other: Table) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {other.name}")
-
-    def _drop(self) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
