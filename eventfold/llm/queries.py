@@ -14,8 +14,11 @@ from eventfold.llm.decontamination import find_contamination
 from eventfold.llm.impact_search import quantised, top_k_inner_products
 from eventfold.llm.language import train_language_model
 from eventfold.llm.packing import pack_documents
+from eventfold.llm.periodic_runs import collapse_periodic_runs
+from eventfold.llm.personal_data import DETECTORS, find_personal_data
 from eventfold.llm.secret_scan import GENERIC_RULES, MASK, find_secrets
 from eventfold.llm.simhash import near_duplicate_groups
+from eventfold.llm.source_divergence import profile_sources
 from eventfold.llm.substring_dedup import remove_repeated_passages
 from eventfold.llm.suffix_dedup import remove_repeated_bytes
 from eventfold.llm.token_trees import count_tokens
@@ -38,14 +41,11 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kind(*wanted: str) -> Column:
         return F.filter("secrets", lambda secret: secret.kind.isin(*wanted))
 
-    def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda it: F.concat_ws(":", it.kind, it.start, it.end)), ",")
-
     return find_secrets(read(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
-        F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
-        listed(F.col("secrets")).alias("spans"),
+        F.sha2(_listed(of_kind(*kinds)), 256).alias("base_sha256"),
+        _listed(F.col("secrets")).alias("spans"),
     )
 
 
@@ -129,6 +129,50 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document, with counts and a digest of what is written without disguise."""
+    plain = F.filter("personal_data", lambda finding: ~finding.disguised)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda finding: finding.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return find_personal_data(read(spark, data_dir)).select(
+        "doc_id",
+        *(count(detector.kind) for detector in DETECTORS),
+        F.sha2(_listed(plain), 256).alias("base_sha256"),
+        _listed(F.col("personal_data")).alias("spans"),
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from every other of its language, and the 200 terms that set it apart."""
+    profiles = profile_sources(read(spark, data_dir), min_documents=3, smoothing=1)
+
+    def part(name: str, rows: DataFrame, item: str) -> DataFrame:
+        return rows.select("lang", "source", F.lit(name).alias("part"), F.col(item).alias("item"), "value", "rank")
+
+    return part("pair", profiles.divergences(), "other").union(part("term", profiles.typical_terms(top=200), "term"))
+
+
+def periodic_run_report(documents: DataFrame) -> DataFrame:
+    """For each of some documents: its longest periodic run, and digests of all runs and of the collapsed text."""
+    runs = F.col("runs")
+    longest = F.get(runs, (F.array_position(runs.length, F.array_max(runs.length)) - 1).cast("int"))
+    lines = F.transform(runs, lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    return collapse_periodic_runs(documents, min_repeats=4, min_length=6).select(
+        "doc_id",
+        F.size(runs).cast("long").alias("n_runs"),
+        *(longest[name].alias(name) for name in ("start", "length", "period")),
+        F.call_function("div", 1000 * longest.length, longest.period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+    )
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda it: F.concat_ws(":", it.kind, it.start, it.end)), ",")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a document falls in one of several stable folds; one with a null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)

@@ -53,6 +53,10 @@ class Words:
         """The words from each of `firsts` up to its end, joined by single spaces. No run may be empty."""
         return map(self.data.__getitem__, map(slice, self.starts[firsts].tolist(), (self.starts[ends] - 1).tolist()))
 
+    def encoded(self) -> pa.DictionaryArray:
+        """The words as numbers into a dictionary of the distinct ones, each of which ends in its space."""
+        return _encoded_slices(self.data, self.starts)
+
     def signatures(self) -> np.ndarray:
         """A cheap hash of every word, from its length and outer bytes. Fit for filters, not for proof."""
         padded = self.data + bytes(8)
@@ -65,11 +69,15 @@ class Words:
 
 def distinct_slices(data: bytes, cuts: np.ndarray) -> tuple[list[bytes], np.ndarray]:
     """The distinct slices of `data` between consecutive cuts, and which of them each slice is."""
-    buffers = [None, pa.py_buffer(np.ascontiguousarray(cuts, np.int64)), pa.py_buffer(data)]
-    encoded = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+    encoded = _encoded_slices(data, cuts)
     return encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), encoded.indices.to_numpy()
 
 
+def _encoded_slices(data: bytes, cuts: np.ndarray) -> pa.DictionaryArray:
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(cuts, np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+
+
 class Memo:
     """What a costly function gave for the words seen lately. It starts afresh when it is full."""
 
