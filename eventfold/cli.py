@@ -6,28 +6,29 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventfold.eventlog.compaction import compact_log_folders
 from eventfold.eventlog.replay import replay_folders
-from eventfold.messages.customers import busy_customers
-from eventfold.operators.skew import Salting, with_row_index
 from eventfold.parcels.loading import load_entries
 from eventfold.parcels.store import ParcelStore
 from eventfold.plans import eventlogs, lookups, messages, parcels, points, streams, tables
-from eventfold.points.matching import busy_points
 from eventfold.session import build_session
 from eventfold.sources import catalog
-from eventfold.sources.log_folders import LOG_FILES, follow_log_folders, read_live_files
-from eventfold.sources.schemas import MESSAGE, PARCEL_EVENT, POINT_EVENT
+from eventfold.sources.expiry import Retention
+from eventfold.sources.log_folders import LOG_FILES
+from eventfold.sources.schemas import PARCEL_EVENT, POINT_EVENT
 from eventfold.sources.tables import dry_run, stream_files, trigger_bytes
-from eventfold.sources.topics import on_topic, subscribe_files, subscribe_kafka
-from eventfold.streaming.customers import CustomerTransactions, RecentCustomerTransactions
+from eventfold.sources.topics import subscribe_files, subscribe_kafka
+from eventfold.streaming.admission import InTimeOrder
+from eventfold.streaming.checkpoints import Checkpoints
+from eventfold.streaming.customers import CustomerTransactions
 from eventfold.streaming.job import RunOptions, StreamJob
 from eventfold.streaming.ledger import TransactionLedger
-from eventfold.streaming.logs import LogProgress
+from eventfold.streaming.live_table import superseded_below
+from eventfold.streaming.logs import LogTail
 from eventfold.streaming.points import PointParcelJoin
 from eventfold.streaming.readings import JsonRunningLists, RunningLists
 
@@ -35,7 +36,6 @@ Command = Callable[[SparkSession, Namespace], int | None]
 
 _SHOWN_ROWS = 20
 _PATTERN_HELP = "names of log files; 'events_*' for Spark's rolling logs"
-_SPREAD_HELP = "over how many tasks any key is split, should it turn hot"
 _BYTES_HELP = "bytes of files per trigger, by default 256 MB for each core; the rest wait for the next"
 
 
@@ -86,6 +86,7 @@ def _parser() -> ArgumentParser:
     state.add_argument("updates", help="Parquet updates, numbered by batch_no")
     state.add_argument("folder", help="where the states are kept")
     state.add_argument("--initial", help="Parquet state before the first batch")
+    _add_retention_arguments(state, versions=None)
 
     logs = add("replay-logs", _replay_logs)
     logs.add_argument("root", help="one log folder, or a folder of them")
@@ -93,6 +94,12 @@ def _parser() -> ArgumentParser:
     logs.add_argument("--pattern", default=LOG_FILES, help=_PATTERN_HELP)
     logs.add_argument("--kinds", help="Parquet table of the known kinds and their properties")
 
+    compact = add("compact-logs", _compact_logs)
+    compact.add_argument("root", help="one log folder, or a folder of them")
+    compact.add_argument("target", help="a new folder for the compacted logs")
+    compact.add_argument("output", help="where the report and the quarantine are stored")
+    compact.add_argument("--pattern", default=LOG_FILES, help=_PATTERN_HELP)
+
     tail = add("follow-logs", _follow_logs)
     tail.add_argument("root", help="one log folder, or a folder of them")
     tail.add_argument("--pattern", default=LOG_FILES, help=_PATTERN_HELP)
@@ -110,8 +117,6 @@ def _parser() -> ArgumentParser:
     payments.add_argument("table", metavar="NAMESPACE.TABLE")
     payments.add_argument("--topics", nargs=2, default=["customers", "transactions"], metavar="TOPIC")
     payments.add_argument("--within-hours", type=float, help="pair only this soon after a customer message")
-    payments.add_argument("--sample", help="Parquet messages in which to look for hot keys; by default --files")
-    payments.add_argument("--spread", type=int, default=8, help=_SPREAD_HELP)
     _add_topic_arguments(payments)
     _add_stream_arguments(payments)
 
@@ -125,9 +130,14 @@ def _parser() -> ArgumentParser:
     sightings.add_argument("point_events", help="folder in which Parquet service-point events land")
     sightings.add_argument("parcel_events", help="folder in which Parquet parcel events land")
     sightings.add_argument("table", metavar="NAMESPACE.TABLE")
-    sightings.add_argument("--spread", type=int, default=8, help=_SPREAD_HELP)
     sightings.add_argument("--max-bytes", type=int, help=_BYTES_HELP)
     _add_stream_arguments(sightings)
+
+    rescale = add("rescale", _rescale)
+    rescale.add_argument("folder", help="the folder of a stopped job")
+    rescale.add_argument("partitions", type=int)
+
+    add("superseded", _superseded).add_argument("folder", help="the folder of a job")
     return parser
 
 
@@ -144,6 +154,12 @@ def _add_stream_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--interval", default=RunOptions.interval, help="time between triggers")
     parser.add_argument("--state-partitions", type=int)
     parser.add_argument("--drain", action="store_true", help="stop when all input is taken, and show the result")
+    _add_retention_arguments(parser, Retention.versions)
+
+
+def _add_retention_arguments(parser: ArgumentParser, versions: int | None) -> None:
+    parser.add_argument("--keep-versions", type=int, default=versions, help=f"by default {versions or 'all'}")
+    parser.add_argument("--keep-minutes", type=float, default=0, help="how long readers can finish on an older version")
 
 
 def _run(spark: SparkSession, options: Namespace) -> None:
@@ -165,7 +181,8 @@ def _load_histories(spark: SparkSession, options: Namespace) -> None:
 def _parcel_state(spark: SparkSession, options: Namespace) -> None:
     """Apply to the parcel state table the batches that it has not seen yet."""
     initial = spark.read.parquet(options.initial) if options.initial else None
-    state = ParcelStore(spark, options.folder, initial).replay(spark.read.parquet(options.updates))
+    store = ParcelStore(spark, options.folder, initial, retention=_retention(options))
+    state = store.replay(spark.read.parquet(options.updates))
     print(f"{state.count()} parcels")
 
 
@@ -177,15 +194,16 @@ def _replay_logs(spark: SparkSession, options: Namespace) -> int:
     return 0 if replay.errors().isEmpty() else 1
 
 
+def _compact_logs(spark: SparkSession, options: Namespace) -> None:
+    """Write event-log folders anew with only their failed and unfinished work."""
+    report = compact_log_folders(spark, options.root, options.target, options.output, options.pattern).report
+    report.groupBy().sum().toDF(*report.columns[1:]).show()
+
+
 def _follow_logs(spark: SparkSession, options: Namespace) -> None:
-    """Keep each application's progress current as its log files arrive."""
-    job = LogProgress(spark, options.folder, _run_options(options))
-    lines = follow_log_folders(spark, options.root, options.pattern, options.max_files)
-    if options.drain:
-        job.drain(lines)
-        job.result_with(read_live_files(spark, options.root)).show(_SHOWN_ROWS)
-    else:
-        _stream(job, options, lines)
+    """Keep each application's progress current as its log files arrive and grow."""
+    source = {"root": options.root, "pattern": options.pattern, "max_files": options.max_files}
+    _stream(LogTail(spark, options.folder, _run_options(options), **source), options)
 
 
 def _running_lists(spark: SparkSession, options: Namespace) -> None:
@@ -203,17 +221,9 @@ def _show_lists(touched: DataFrame, trigger: int) -> None:
 
 def _join_customers(spark: SparkSession, options: Namespace) -> None:
     """Append to a table each transaction paired with the messages that name its customer."""
-    run_options, salting, sample = _run_options(options), Salting(), options.sample or options.files
-    topics = [_topic(spark, options, topic) for topic in options.topics]
-    if options.within_hours is not None:
-        table, within = _table(spark, options), timedelta(hours=options.within_hours)
-        _stream(RecentCustomerTransactions(table, options.folder, run_options, within), options, *topics)
-        return
-    if sample:
-        stored = spark.read.schema(MESSAGE).parquet(sample)
-        salting = busy_customers(*(on_topic(stored, topic) for topic in options.topics), run_options.partitions(spark))
-    salting = replace(salting, spread=options.spread)
-    _stream(CustomerTransactions(_table(spark, options), options.folder, run_options, salting), options, *topics)
+    within = None if options.within_hours is None else timedelta(hours=options.within_hours)
+    job = CustomerTransactions(_table(spark, options), options.folder, _run_options(options), within)
+    _stream(job, options, *(_topic(spark, options, topic) for topic in options.topics))
 
 
 def _ledger(spark: SparkSession, options: Namespace) -> None:
@@ -224,18 +234,33 @@ def _ledger(spark: SparkSession, options: Namespace) -> None:
 
 def _join_points(spark: SparkSession, options: Namespace) -> None:
     """Append to a table each service-point event paired with the parcels seen there within a day."""
-    run_options = _run_options(options)
+    job = PointParcelJoin(_table(spark, options), options.folder, _run_options(options))
     feeds = [(options.point_events, POINT_EVENT), (options.parcel_events, PARCEL_EVENT)]
-    stored = (spark.read.schema(schema).parquet(path) for path, schema in feeds)
-    salting = replace(busy_points(*stored, run_options.partitions(spark)), spread=options.spread)
-    job = PointParcelJoin(_table(spark, options), options.folder, run_options, salting)
     limit = options.max_bytes or trigger_bytes(spark)
-    inputs = (stream_files(spark, path, schema, max_bytes_per_trigger=limit) for path, schema in feeds)
-    _stream(job, options, *map(with_row_index, inputs))
+    _stream(InTimeOrder(job), options, *(stream_files(spark, *feed, max_bytes_per_trigger=limit) for feed in feeds))
+    print(f"{job.progress().dropped.total()} rows came too late")
+
+
+def _rescale(spark: SparkSession, options: Namespace) -> None:
+    """Move a stopped job's state store to another number of partitions."""
+    moved = Checkpoints(spark, options.folder).rescale(options.partitions)
+    print(f"Moved {', '.join(moved)}" if moved else "No state store here; just resume with other --state-partitions")
+
+
+def _superseded(spark: SparkSession, options: Namespace) -> None:
+    """List what a job's earlier runs wrote and no remaining version needs."""
+    for path in [*superseded_below(spark, options.folder), *ParcelStore(spark, options.folder).states.superseded()]:
+        print(path)
 
 
 def _run_options(options: Namespace) -> RunOptions:
-    return RunOptions(options.interval, options.state_partitions)
+    return RunOptions(options.interval, options.state_partitions, retention=_retention(options))
+
+
+def _retention(options: Namespace) -> Retention | None:
+    if options.keep_versions is None:
+        return None
+    return Retention(options.keep_versions, timedelta(minutes=options.keep_minutes))
 
 
 def _topic(spark: SparkSession, options: Namespace, topic: str) -> DataFrame:

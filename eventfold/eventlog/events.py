@@ -54,18 +54,22 @@ def is_kind(*kinds: EventKind) -> Column:
     return F.col("event_kind").isin([kind.name for kind in kinds])
 
 
-def decode_events(lines: DataFrame, *kinds: EventKind) -> DataFrame:
-    """Every event of the given kinds, with one column per field; null where its kind lacks the field."""
-    # A text search spares most lines the parser. Only an escape could hide a kind's name from it.
-    may_match = reduce(or_, (F.col("line").contains(text) for text in [*(kind.name for kind in kinds), "\\u00"]))
-    fields = {
+def read_fields(*kinds: EventKind) -> dict[str, Column]:
+    """For lines that `parse_lines` has parsed: every field of some kinds; null where a line's kind lacks it."""
+    return {
         name: F.coalesce(
             *(F.when(is_kind(kind), kind.fields[name].read("event")) for kind in kinds if name in kind.fields)
         )
         for name in dict.fromkeys(name for kind in kinds for name in kind.fields)
     }
+
+
+def decode_events(lines: DataFrame, *kinds: EventKind) -> DataFrame:
+    """Every event of the given kinds, with one column per field; null where its kind lacks the field."""
+    # A text search spares most lines the parser. Only an escape could hide a kind's name from it.
+    may_match = reduce(or_, (F.col("line").contains(text) for text in [*(kind.name for kind in kinds), "\\u00"]))
     events = parse_lines(lines.where(may_match), *kinds).where(is_kind(*kinds))
-    return events.withColumns(fields).drop("event", "line", "layers")
+    return events.withColumns(read_fields(*kinds)).drop("event", "line", "layers")
 
 
 def latest_events(lines: DataFrame, *kinds: EventKind) -> DataFrame:

@@ -267,4 +267,5 @@ ALL_KINDS = (
 
 # The `Reason` of a task that succeeded, and the `Result` of a job that failed.
 TASK_SUCCESS = "Success"
+JOB_SUCCEEDED = "JobSucceeded"
 JOB_FAILED = "JobFailed"

@@ -11,7 +11,6 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,8 +77,7 @@ def replay_folders(
     any properties.
     """
     scan = scan_log_folders(spark, root, f"{output}/source", pattern)
-    without_logs = spark.createDataFrame(pa.table({"log_dir": pa.array(scan.folders_without_logs, pa.string())}))
-    return _replay(scan.lines.drop("seq_no"), without_logs, output, known, scan.unreadable)
+    return _replay(scan.lines.drop("seq_no"), scan.folders_without_logs, output, known, scan.unreadable)
 
 
 def replay_table(folder_lines: DataFrame, output: str, known: DataFrame | None = None) -> Replay:

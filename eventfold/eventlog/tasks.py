@@ -18,6 +18,8 @@ _STAGE_ATTEMPT = ["log_dir", "stage_id", "stage_attempt"]
 _MIB = 1024 * 1024
 # Slices of 2^20 ms, about 17 minutes.
 _SWEEP_SLICE_BITS = 20
+# Slices of at most 65,536 tasks.
+_TASK_SLICE_BITS = 16
 
 
 def succeeded() -> Column:
@@ -90,6 +92,13 @@ def stage_metrics(lines: DataFrame) -> DataFrame:
     )
 
 
+def beside_stage(ended: DataFrame, per_attempt: DataFrame) -> DataFrame:
+    """Tasks beside the one row of their stage attempt. A giant attempt is joined in slices of task ids."""
+    sliced = ended.withColumn("slice", F.shiftright("task_id", _TASK_SLICE_BITS))
+    per_slice = join_null_safe(sliced.select(*_STAGE_ATTEMPT, "slice").distinct(), per_attempt, _STAGE_ATTEMPT)
+    return join_null_safe(sliced, per_slice, [*_STAGE_ATTEMPT, "slice"]).drop("slice")
+
+
 def stragglers(lines: DataFrame, factor: float = 2.0) -> DataFrame:
     """Successful tasks that ran over `factor` times as long as the exact median of their stage attempt."""
     timed = task_ends(lines, "stage_id", "stage_attempt", "host", "reason", "run_ms").where(
@@ -97,7 +106,7 @@ def stragglers(lines: DataFrame, factor: float = 2.0) -> DataFrame:
     )
     medians = exact_quantiles(timed, _STAGE_ATTEMPT, "run_ms", median_ms=0.5)
     return (
-        join_null_safe(timed, medians, _STAGE_ATTEMPT)
+        beside_stage(timed, medians)
         .where(F.col("run_ms") > factor * F.col("median_ms"))
         .select("log_dir", "task_id", "stage_id", "stage_attempt", "host", "run_ms", "median_ms")
     )
@@ -150,11 +159,8 @@ def run_time_model(lines: DataFrame) -> DataFrame:
     """Per stage name over all logs: the least-squares line of run time on the MiB that a task read."""
     stage, read = ["stage_id", "stage_attempt"], ["input_bytes", "remote_bytes", "local_bytes"]
     events = latest_events(lines, STAGE_COMPLETED.only("stage_name"), TASK_END.only(*stage, "reason", "run_ms", *read))
-    samples = (
-        of_kind(events.where(succeeded()), TASK_END, *stage, "run_ms", (sum(map(F.col, read)) / _MIB).alias("mib"))
-        .dropna()
-        .join(of_kind(events, STAGE_COMPLETED, "stage_name").dropna(), _STAGE_ATTEMPT)
-    )
+    timed = of_kind(events.where(succeeded()), TASK_END, *stage, "run_ms", (sum(map(F.col, read)) / _MIB).alias("mib"))
+    samples = beside_stage(timed.dropna(), of_kind(events, STAGE_COMPLETED, "stage_name").dropna())
     # Constant columns are told by their extremes; their floating-point variance need not be 0.
     mib_varies, time_varies = (F.min(name) < F.max(name) for name in ("mib", "run_ms"))
     explained = F.try_divide(F.pow(F.covar_pop("run_ms", "mib"), 2), F.var_pop("run_ms") * F.var_pop("mib"))

@@ -15,9 +15,6 @@ LAST_SECOND = 253_402_300_799
 
 MICROSECOND = timedelta(microseconds=1)
 
-# How much faster than real time the `stretched` clock runs, and where it stops.
-STRETCH = 1000
-_LAST_TICK = 9 * 10**15
 _MINUTE_STAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}\z"
 
 
@@ -71,16 +68,6 @@ def shifted(instant: ColumnOrName, by: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + by // MICROSECOND)
 
 
-def stretched(instant: ColumnOrName) -> Column:
-    """An instant on a clock that runs a thousand times too fast, for use with `withWatermark`.
-
-    Spark keeps watermarks in milliseconds. On this clock each stands for a microsecond, so lateness is
-    judged as finely as timestamps are. Instants beyond about the year 2255 share the clock's last tick.
-    """
-    micros = F.unix_micros(instant)
-    return F.timestamp_millis(F.when(micros > _LAST_TICK, _LAST_TICK).when(micros < 0, 0).otherwise(micros))
-
-
 def minutes_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """Whole minutes from one instant to another."""
     return F.call_function("div", F.unix_seconds(later) - F.unix_seconds(earlier), F.lit(60))

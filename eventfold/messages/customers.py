@@ -17,7 +17,7 @@ from eventfold.functions.text import as_text
 from eventfold.operators.decode import decode_json
 from eventfold.operators.joins import Side, asof_join, interval_join, keyed_join
 from eventfold.operators.keyed import latest_per_key
-from eventfold.operators.skew import Salting
+from eventfold.operators.skew import Salting, keeping_row_index
 from eventfold.sources.versions import store_screened
 
 TOTAL = "total decimal(18,2)"
@@ -156,29 +156,23 @@ def names_at_time(
     )
 
 
-def pair_with_customers(
-    customer_messages: DataFrame, transaction_messages: DataFrame, salting: Salting = Salting()
-) -> DataFrame:
-    """Pair each payment with each message that names its customer. Streams keep every message for good."""
-    named = customer_messages.where(F.col("msg_key").isNotNull() & F.col("msg_value").isNotNull())
-    return pair_screened(named, payments(transaction_messages), salting)
-
-
 def pair_screened(
     named: DataFrame, paid: DataFrame, salting: Salting = Salting(), within: timedelta | None = None
 ) -> DataFrame:
     """The pairs of customer messages that have a key and a name, and `payments`.
 
-    With `within`, which is for stored rows, a payment must follow the message by at most that long.
+    With `within`, a payment must follow the message by at most that long.
     """
-    named = named.select(
+    named = keeping_row_index(
+        named,
         "msg_key",
         "broker_ts",
         F.col("partition_no").alias("customer_partition"),
         F.col("msg_offset").alias("customer_offset"),
         as_text("msg_value").alias("customer_name"),
     )
-    paid = paid.select(
+    paid = keeping_row_index(
+        paid,
         "msg_key",
         "broker_ts",
         F.col("partition_no").alias("txn_partition"),

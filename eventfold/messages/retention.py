@@ -82,7 +82,7 @@ def maintain_archive(
         if not files:
             return archive
         # Removals are saved too: without them, a run that stops halfway could bring an older name back.
-        saved.publish(union_all(archive.where(~is_expired), lasts).where(_among(files)))
+        saved.create_from(union_all(archive.where(~is_expired), lasts).where(_among(files)))
 
     _rewrite(table, saved.read().where(~is_expired | F.col("msg_value").isNotNull()), files)
     table.drop_partitions([dict(zip(PARTITIONS, partition)) for partition, needed in files.items() if not needed])
@@ -92,7 +92,7 @@ def maintain_archive(
 
 def _restore(table: Table, saved: Table) -> None:
     """Put back the saved messages that an interrupted run has taken out of the table."""
-    saved.recover()
+    saved.sibling("staging").drop()
     if saved.exists():
         partitions = saved.read().select(*PARTITIONS).distinct().collect()
         table.append(join_null_safe(saved.read(), table.read().where(_among(partitions)), _IDENTITY, "left_anti"))

@@ -9,36 +9,23 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventfold.functions.times import STRETCH, delay_text, period_of, shifted, stretched
+from eventfold.functions.times import period_of, shifted
 from eventfold.operators.keyed import union_all
 from eventfold.operators.skew import ROW_INDEX, Salting
 from eventfold.operators.slices import last_known, over_slices
-from eventfold.session import session_settings
 
 SALT = "_salt"
 _RIGHT_SALT = "_right_salt"
-_HALF = timedelta(microseconds=500)
 
 
 @dataclass(frozen=True)
 class Side:
-    """One input of a join.
-
-    prefix: put before those of its column names that the other side has too.
-    delay:  for a stream, how late its rows may be. The join's watermark is the earlier of the
-            two sides' watermarks.
-    """
+    """One input of a join. `prefix` is put before those of its column names that the other side has too."""
 
     rows: DataFrame
     key: str
     time: str | None = None
     prefix: str = ""
-    delay: timedelta | None = None
-
-    def with_clock(self, name: str) -> DataFrame:
-        """The rows with their `stretched` time as a column, which carries the watermark if there is a delay."""
-        rows = self.rows.withColumn(name, stretched(self.time))
-        return rows if self.delay is None else rows.withWatermark(name, delay_text(self.delay * STRETCH))
 
 
 def keyed_join(left: Side, right: Side, salting: Salting = Salting()) -> DataFrame:
@@ -60,48 +47,27 @@ def lookup_join(left: Side, right: Side, salting: Salting = Salting()) -> DataFr
 
 
 def interval_join(
-    left: Side,
-    right: Side,
-    until: timedelta,
-    since: timedelta = timedelta(0),
-    salting: Salting = Salting(),
-    how: str = "inner",
+    left: Side, right: Side, until: timedelta, since: timedelta = timedelta(0), salting: Salting = Salting()
 ) -> DataFrame:
     """All pairs with equal keys whose right time is `since` to `until` after the left time.
 
-    Both bounds are inclusive and nulls match nothing. `salting` splits hot keys.
-
-    Stored rows are also keyed by time bucket, so a row is compared only with its neighbours in
-    time. Streams need no buckets: the watermark drops late rows, to the microsecond, and
-    lets go of old ones.
-
-    `how="left"` is for streams. It keeps the column `SALT`, since each copy of a salted left row
-    is reported as unmatched on its own.
+    Both bounds are inclusive and nulls match nothing. `salting` splits hot keys. Rows are also
+    keyed by time bucket, so each is compared only with its neighbours in time.
     """
     if until < since:
         raise ValueError(f"The interval ends ({until}) before it begins ({since})")
-    streaming = left.rows.isStreaming and right.rows.isStreaming
-    if how != "inner" and not (how == "left" and streaming):
-        raise ValueError(f"Unsupported interval join: {how!r}; 'left' needs two streams")
+    if left.rows.isStreaming and right.rows.isStreaming:
+        raise ValueError("This would keep two streams for good; join them with eventfold.streaming.joins.StreamJoin")
 
     left, right = _told_apart(*_salted(_matchable(left), _matchable(right), salting))
     earliest, latest = shifted(left.time, since), shifted(left.time, until)
-    conditions = [*_same_cell(left, right), F.col(right.time) >= earliest, F.col(right.time) <= latest]
-    if streaming:
-        left_rows, right_rows = left.with_clock("_when"), right.with_clock("_right_when")
-        # From these bounds Spark tells when to let go of a row. Half a tick absorbs its rounding.
-        low, high = (F.col("_when") + F.lit(by * STRETCH + slack) for by, slack in ((since, -_HALF), (until, _HALF)))
-        conditions += [F.col("_right_when") > low, F.col("_right_when") < high]
-    else:
-        width = max(until - since, timedelta(seconds=1))
-        covered = F.sequence(period_of(earliest, width), period_of(latest, width))
-        left_rows = left.rows.withColumn("_when", F.explode(covered))
-        right_rows = right.rows.withColumn("_right_when", period_of(right.time, width))
-        conditions.append(F.col("_when") == F.col("_right_when"))
-    # The days of an interval follow the session's wall clock, which must not change to summer time here.
-    with session_settings(left_rows.sparkSession, {"spark.sql.session.timeZone": "UTC"}):
-        joined = left_rows.join(right_rows, conditions, how).drop("_when", "_right_when", _RIGHT_SALT)
-    return joined.drop(SALT) if how == "inner" else joined
+    width = max(until - since, timedelta(seconds=1))
+    covered = F.sequence(period_of(earliest, width), period_of(latest, width))
+    left_rows = left.rows.withColumn("_when", F.explode(covered))
+    right_rows = right.rows.withColumn("_right_when", period_of(right.time, width))
+    in_reach = [F.col("_when") == F.col("_right_when"), F.col(right.time).between(earliest, latest)]
+    joined = left_rows.join(right_rows, [*_same_cell(left, right), *in_reach])
+    return joined.drop("_when", "_right_when", SALT, _RIGHT_SALT)
 
 
 def asof_join(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -19,6 +18,22 @@ _SKETCH_SHARDS = 16
 _MAX_SKETCH_SIZE = 1_000_000
 
 
+def frequent_items(key: str, share: float) -> Column:
+    """An aggregate that lists each `item` with about `share` or more of its group's rows, and its `count`."""
+    tracked = min(math.ceil(16 / share), _MAX_SKETCH_SIZE)
+    return F.call_function("approx_top_k", F.col(key), F.lit(min(math.ceil(2 / share), tracked)), F.lit(tracked))
+
+
+def sketch_shard(key: str) -> Column:
+    """Grouping by this as well keeps any one task from merging the `frequent_items` of all others."""
+    return F.pmod(F.xxhash64(key), F.lit(_SKETCH_SHARDS))
+
+
+def next_power_of_two(number: float) -> int:
+    """The least of 1, 2, 4 and so on that is not below a number."""
+    return 1 << max(math.ceil(number) - 1, 0).bit_length()
+
+
 def frequent_keys(rows: DataFrame, groups: Sequence[str], key: str, share: float) -> DataFrame:
     """The non-null keys that hold about `share` or more of their group's rows, in one pass.
 
@@ -27,13 +42,10 @@ def frequent_keys(rows: DataFrame, groups: Sequence[str], key: str, share: float
     every task keeps frequent-items sketches, and keys are sharded so that no single task has to
     merge them all.
     """
-    tracked = min(math.ceil(16 / share), _MAX_SKETCH_SIZE)
-    reported = min(math.ceil(2 / share), tracked)
-    top = F.call_function("approx_top_k", F.col(key), F.lit(reported), F.lit(tracked))
     shards = (
         rows.where(F.col(key).isNotNull())
-        .groupBy(*groups, F.pmod(F.xxhash64(key), F.lit(_SKETCH_SHARDS)))
-        .agg(top.alias("top"), F.count("*").alias("rows"))
+        .groupBy(*groups, sketch_shard(key))
+        .agg(frequent_items(key, share).alias("top"), F.count("*").alias("rows"))
     )
     return (
         shards.groupBy(*groups)
@@ -50,14 +62,10 @@ class Salting:
     A key's parts form a grid. A row takes one place along its own side and is repeated along the
     other, so each pair meets in exactly one cell and any salting gives the same join result.
     Keys are known by a fingerprint, whatever their type.
-
-    `spread` splits the right side of all other keys too, at the price of so many copies of the left
-    side. It is for joins of streams, where any key may turn hot after the job has started.
     """
 
     left: Mapping[int, int] = field(default_factory=dict)
     right: Mapping[int, int] = field(default_factory=dict)
-    spread: int = 1
 
     @classmethod
     def measure(cls, left_keys: DataFrame, right_keys: DataFrame, partitions: int | None = None) -> Salting:
@@ -68,7 +76,7 @@ class Salting:
         share = 1 / (2 * (partitions or shuffle_partitions(left_keys.sparkSession)))
         # A fingerprint is even, which leaves its lowest bit to tell the sides apart.
         left, right = (
-            keys.toDF("key").select((_fingerprint("key") + side).alias("key"))
+            keys.toDF("key").select((fingerprint("key") + side).alias("key"))
             for side, keys in enumerate([left_keys, right_keys])
         )
         hot = frequent_keys(left.union(right), [], "key", share).collect()
@@ -78,38 +86,26 @@ class Salting:
         parts = {key: 2 ** math.ceil(math.log2(count)) for key, count in needed.items()}
         return cls(*({key - side: count for key, count in parts.items() if key & 1 == side} for side in (0, 1)))
 
-    @classmethod
-    def from_json(cls, text: str) -> Salting:
-        left, right, *spread = json.loads(text)
-        return cls(*({int(key): parts for key, parts in side.items()} for side in (left, right)), *spread)
-
-    def to_json(self) -> str:
-        return json.dumps([dict(self.left), dict(self.right), self.spread])
-
     def swapped(self) -> Salting:
-        """The salting for the same join with its sides exchanged, without the `spread`."""
+        """The salting for the same join with its sides exchanged."""
         return Salting(self.right, self.left)
 
-    @property
-    def _splits_right(self) -> bool:
-        return bool(self.right) or self.spread > 1
-
     def left_parts(self, key: ColumnOrName) -> Column:
         return _parts_of(key, self.left)
 
     def right_parts(self, key: ColumnOrName) -> Column:
-        return _parts_of(key, self.right, self.spread)
+        return _parts_of(key, self.right)
 
     def left_salts(self, rows: DataFrame, key: str) -> Column:
         """The cells of a left row, which is repeated once for each. They follow each other."""
         width = self.right_parts(key)
         first = _place(rows, self.left_parts(key)) * width if self.left else F.lit(0)
-        return F.explode(F.sequence(first, first + width - 1)) if self._splits_right else first
+        return F.explode(F.sequence(first, first + width - 1)) if self.right else first
 
     def right_salts(self, rows: DataFrame, key: str) -> Column:
         """The cells of a right row, which is repeated once for each."""
         width = self.right_parts(key)
-        first = _place(rows, width) if self._splits_right else F.lit(0)
+        first = _place(rows, width) if self.right else F.lit(0)
         return F.explode(F.sequence(first, self.left_parts(key) * width - 1, width)) if self.left else first
 
 
@@ -131,26 +127,27 @@ def _place(rows: DataFrame, parts: Column) -> Column:
     return F.when(parts > 1, F.pmod(F.xxhash64(*rows.columns), parts).cast("int")).otherwise(0)
 
 
-def _parts_of(key: ColumnOrName, parts: Mapping[int, int], least: int = 1) -> Column:
-    found = F.lit(least)
+def _parts_of(key: ColumnOrName, parts: Mapping[int, int]) -> Column:
+    found = F.lit(1)
     for count in sorted(set(parts.values())):
-        keys = [fingerprint for fingerprint, its_count in parts.items() if its_count == count]
-        found = F.when(_fingerprint(key).isin(keys), max(count, least)).otherwise(found)
+        keys = [hot_key for hot_key, its_count in parts.items() if its_count == count]
+        found = F.when(fingerprint(key).isin(keys), count).otherwise(found)
     return found
 
 
-def _fingerprint(key: ColumnOrName) -> Column:
+def fingerprint(key: ColumnOrName) -> Column:
+    """An even number that stands for a key of any type; null for a null key."""
     key = to_column(key)
     return F.when(key.isNotNull(), F.xxhash64(key.cast("string")).bitwiseAND(-2))
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Evaluate narrow `rows` and mark them for broadcast if there are few; else leave them as they are.
+def broadcast_if_small(rows: DataFrame, max_rows: int = 200_000, max_bytes: int = 32 << 20) -> DataFrame:
+    """Evaluate narrow `rows` and mark them for broadcast if they are small; else leave them as they are.
 
     Spark cannot tell the size of an aggregate in advance and would shuffle the large side of the
     join before it finds out.
     """
     fetched = rows.limit(max_rows + 1).toArrow()
-    if fetched.num_rows > max_rows:
+    if fetched.num_rows > max_rows or fetched.nbytes > max_bytes:
         return rows
     return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema))

@@ -91,7 +91,14 @@ def state_steps(updates: DataFrame, initial: DataFrame | None = None, codes: Sta
     `batch_no`. This equals `apply_batch` run for each batch in turn, but reads the updates once
     and never rewrites untouched parcels. A window holds at most one row per batch.
     """
-    steps = deciding_entries(updates.where(F.col("code").isNotNull()), per=["batch_no"])
+    return steps_of_entries(deciding_entries(updates, per=["batch_no"]), initial, codes)
+
+
+def steps_of_entries(
+    deciding: DataFrame, initial: DataFrame | None = None, codes: StatusCodes = StatusCodes()
+) -> DataFrame:
+    """`state_steps` from the `deciding_entries` of every batch."""
+    steps = deciding.where(F.col("code").isNotNull())
     stored = F.lit(None).cast("struct<status_date:string,pdd:boolean,currently_pdd:boolean,dor:boolean>")
     steps = steps.withColumn("stored", stored)
     if initial is not None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,11 @@ from eventfold.parcels.entries import StatusCodes
 from eventfold.parcels.state import apply_batch, apply_entries, change_feed, deciding_entries
 from eventfold.session import shuffle_partitions
 from eventfold.sources.buckets import bucketed_by
+from eventfold.sources.expiry import ExpiringFolder, Retention
 from eventfold.sources.schemas import HISTORY, PARCEL_STATE, TABLES, require_schema
 from eventfold.sources.tables import empty_table
 from eventfold.sources.versions import VersionedFolder
+from eventfold.streaming.live_table import LiveTable
 
 _CHANGE = (
     "batch_no int, code string, change_kind string, status_date string, pdd boolean, currently_pdd boolean, dor boolean"
@@ -24,6 +28,9 @@ class ParcelStore:
     The version of a state is the number of the batch that produced it. A batch reads the newest
     complete state before it and writes its own, so a run can stop at any moment and be repeated.
     `initial` is the state before the first batch; by default there are no parcels.
+
+    All states are kept unless there is a `retention`, by which they then expire after every batch.
+    `states.hold` keeps one readable meanwhile, and `states.expire` applies a retention at any other time.
     """
 
     def __init__(
@@ -33,9 +40,11 @@ class ParcelStore:
         initial: DataFrame | None = None,
         codes: StatusCodes = StatusCodes(),
         delete_emptied: bool = True,
+        retention: Retention | None = None,
     ):
-        self.states = VersionedFolder(spark, f"{folder}/states", PARCEL_STATE)
-        self.quarantine = VersionedFolder(spark, f"{folder}/quarantine", HISTORY)
+        self.states = ExpiringFolder(spark, f"{folder}/states", PARCEL_STATE)
+        self.quarantine = LiveTable(spark, f"{folder}/quarantine", HISTORY, retention=retention)
+        self.retention = retention
         self.codes = codes
         self.delete_emptied = delete_emptied
         self._initial = (
@@ -49,23 +58,30 @@ class ParcelStore:
     def merge(self, updates: DataFrame, batch_no: int | None = None) -> DataFrame:
         """Apply all of `updates` as one batch, by default the next, and return the stored state.
 
-        A batch number that is complete already is not applied again.
+        A batch number that is complete already is not applied again. If its state has expired since, the
+        newest is returned instead.
         """
         updates = require_schema(updates, HISTORY, "updates")
         if batch_no is None:
             newest = self.states.newest()
             batch_no = 0 if newest is None else newest + 1
+        if self.states.has_expired(batch_no):
+            return self.current()
         if not self.states.has(batch_no):
-            self.quarantine.write(updates.where(F.col("code").isNull()), batch_no)
+            self.quarantine.apply(updates.where(F.col("code").isNull()), batch_no)
             merged = apply_batch(self._state_before(batch_no), updates, self.codes, self.delete_emptied)
             self.states.write(merged, batch_no)
+            self._expire()
         return self.states.read(batch_no)
 
-    def replay(self, updates: DataFrame, buckets: int | None = None) -> DataFrame:
+    def replay(
+        self, updates: DataFrame, buckets: int | None = None, with_entries: Callable[[DataFrame], object] | None = None
+    ) -> DataFrame:
         """Apply the batches after the newest complete state in `batch_no` order; return the last state.
 
         The updates are read and shuffled once, into `buckets` by code; by default one per shuffle
         partition. Each state is written in the same buckets, so a batch is one stage without a shuffle.
+        `with_entries` is called with the `deciding_entries` of these batches while they lie in those buckets.
         """
         spark = updates.sparkSession
         updates = require_schema(updates, TABLES["parcel_updates"], "updates")
@@ -75,14 +91,27 @@ class ParcelStore:
             numbers = sorted(row.batch_no for row in deciding.select("batch_no").distinct().collect())
             if numbers and not self.quarantine.has(numbers[-1]):
                 unseen = _after(updates, self.quarantine.newest())
-                self.quarantine.write(unseen.where(F.col("code").isNull()), numbers[-1])
+                self.quarantine.apply(unseen.where(F.col("code").isNull()), numbers[-1])
             state = self.current()
             for number in numbers:
                 batch = deciding.where(F.col("batch_no") == number)
                 merged = apply_entries(state, batch, self.codes, self.delete_emptied)
-                state = layout.save(self.states.writer(merged), self.states.path_of(number))
+                state = layout.save(self.states.writer(merged), self.states.new_path(number))
+                self._expire()
+            if with_entries:
+                with_entries(deciding)
+        # An earlier run may have stopped between its last batch and that batch's expiry.
+        self._expire()
         return self.current()
 
+    def kept_states(self) -> DataFrame:
+        """Every state that has not expired, with the `batch_no` that produced it."""
+        return self.states.read_many().select(F.col("version").cast("int").alias("batch_no"), *self.states.schema.names)
+
+    def _expire(self) -> None:
+        if self.retention:
+            self.states.expire(self.retention)
+
     def _state_before(self, batch_no: int | None) -> DataFrame:
         version = self.states.newest(below=batch_no)
         return self._initial if version is None else self.states.read(version)

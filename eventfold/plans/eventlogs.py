@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventfold.eventlog import applications, failures, graphs, screening, sections, settings, tasks
 from eventfold.eventlog.events import log_lines
 from eventfold.eventlog.replay import replay_table
+from eventfold.eventlog.stage_states import stage_states
 from eventfold.sources.files import work_folder
 from eventfold.sources.tables import read_table
 from eventfold.sources.versions import store
@@ -88,6 +89,11 @@ def eventlog_stage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(tasks.stage_metrics(_lines(spark, data_dir)), work_folder(spark, "stages"))
 
 
+def eventlog_stage_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each log ended: every stage's state, with its done and running tasks."""
+    return stage_states(_lines(spark, data_dir))
+
+
 def eventlog_stragglers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tasks that ran over twice as long as the median of their stage attempt."""
     return tasks.stragglers(_lines(spark, data_dir))

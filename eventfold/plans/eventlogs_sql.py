@@ -70,7 +70,7 @@ _APP_STARTS = _events(
     app_start=_long("Timestamp"),
 )
 _APP_ENDS = _events("app_ends", "SparkListenerApplicationEnd", {}, app_end=_long("Timestamp"))
-_JOB_STARTS = _events(
+JOB_STARTS = _events(
     "job_starts",
     "SparkListenerJobStart",
     {"job_id": _long("Job ID")},
@@ -79,7 +79,7 @@ _JOB_STARTS = _events(
     stage_ids="""try_cast(event -> '$."Stage IDs"' AS BIGINT[])""",
     submitted=_long("Submission Time"),
 )
-_JOB_ENDS = _events(
+JOB_ENDS = _events(
     "job_ends",
     "SparkListenerJobEnd",
     {"job_id": _long("Job ID")},
@@ -103,7 +103,7 @@ _SQL_STARTS = _events(
     description=_text("description"),
     started=_long("time"),
 )
-_SQL_ENDS = _events(
+SQL_ENDS = _events(
     "sql_ends",
     "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionEnd",
     {"execution_id": _long("executionId")},
@@ -185,7 +185,7 @@ FROM (
 ) GROUP BY log_dir, at_end, stop_file, stop_line"""
 
 APPLICATIONS = f"""
-WITH {LINES}, {_APP_STARTS}, {_APP_ENDS}, {_JOB_STARTS}, {_JOB_ENDS}, {_TASKS}
+WITH {LINES}, {_APP_STARTS}, {_APP_ENDS}, {JOB_STARTS}, {JOB_ENDS}, {_TASKS}
 SELECT a.log_dir, app_id, app_name, app_user, epoch_ms(app_start) AS started_at, app_end - app_start AS duration_ms,
        (SELECT count(*) FROM job_starts WHERE log_dir = a.log_dir) AS jobs,
        (SELECT count(*) FROM job_ends WHERE log_dir = a.log_dir AND job_result = 'JobFailed') AS failed_jobs,
@@ -215,19 +215,19 @@ FROM (
 )"""
 
 JOBS = f"""
-WITH {LINES}, {_JOB_STARTS}, {_JOB_ENDS}
+WITH {LINES}, {JOB_STARTS}, {JOB_ENDS}
 SELECT log_dir, job_id, description, execution_id, len(stage_ids)::INT AS stages, epoch_ms(submitted) AS submitted_at,
        job_result, completed - submitted AS duration_ms
 FROM job_starts LEFT JOIN job_ends USING (log_dir, job_id)"""
 
 SQL_EXECUTIONS = f"""
-WITH {LINES}, {_SQL_STARTS}, {_SQL_ENDS}
+WITH {LINES}, {_SQL_STARTS}, {SQL_ENDS}
 SELECT log_dir, execution_id, description, epoch_ms(started) AS started_at, ended - started AS duration_ms,
        CASE WHEN sql_ends.seq_no IS NULL THEN 'running' WHEN error <> '' THEN 'failed' ELSE 'completed' END AS outcome
 FROM sql_starts LEFT JOIN sql_ends USING (log_dir, execution_id)"""
 
 SQL_COSTS = f"""
-WITH {LINES}, {_JOB_STARTS}, {_TASKS},
+WITH {LINES}, {JOB_STARTS}, {_TASKS},
 owners AS (
     SELECT log_dir, stage_id, min(job_id) AS job_id
     FROM (SELECT log_dir, job_id, unnest(stage_ids) AS stage_id FROM job_starts) GROUP BY ALL
@@ -333,7 +333,7 @@ SELECT log_dir, execution_id, accumulator_id, node_name, count(*) AS tasks, sum(
 FROM owners JOIN updates USING (log_dir, accumulator_id) WHERE memory IS NOT NULL GROUP BY ALL"""
 
 CRITICAL_PATHS = f"""
-WITH RECURSIVE {LINES}, {_JOB_STARTS}, {STAGES},
+WITH RECURSIVE {LINES}, {JOB_STARTS}, {STAGES},
 listed AS (
     SELECT log_dir, job_id, try_cast(info ->> 'Stage ID' AS BIGINT) AS stage_id,
            try_cast(info -> 'Parent IDs' AS BIGINT[]) AS parents
@@ -424,3 +424,50 @@ FULL JOIN (
     SELECT reruns.log_dir, setting, value AS old_value FROM reruns JOIN settings ON settings.log_dir = previous_log_dir
 ) USING (log_dir, setting)
 JOIN reruns USING (log_dir) WHERE old_value IS DISTINCT FROM new_value"""
+
+_SUBMISSIONS = _events(
+    "submissions",
+    "SparkListenerStageSubmitted",
+    {"stage_id": _long("Stage Info", "Stage ID"), "stage_attempt": _long("Stage Info", "Stage Attempt ID")},
+    planned_tasks=_long("Stage Info", "Number of Tasks"),
+)
+_TASK_STARTS = _events(
+    "task_starts",
+    "SparkListenerTaskStart",
+    {"task_id": _long("Task Info", "Task ID")},
+    stage_id=_long("Stage ID"),
+    stage_attempt=_long("Stage Attempt ID"),
+)
+_ATTEMPT = "log_dir, stage_id, stage_attempt"
+
+STAGE_STATES = f"""
+WITH {LINES}, {STAGES}, {_SUBMISSIONS}, {_TASK_STARTS}, {_TASKS}, {JOB_STARTS}, {JOB_ENDS},
+named AS (
+    SELECT {_ATTEMPT} FROM stages UNION SELECT {_ATTEMPT} FROM submissions
+    UNION SELECT {_ATTEMPT} FROM task_starts UNION SELECT {_ATTEMPT} FROM tasks
+),
+done AS (
+    SELECT {_ATTEMPT}, count(DISTINCT {_long("Task Info", "Index")}) AS done_tasks
+    FROM tasks WHERE reason = 'Success' GROUP BY ALL
+),
+running AS (
+    SELECT {_ATTEMPT}, count(*) AS running_tasks FROM task_starts ANTI JOIN tasks USING (log_dir, task_id) GROUP BY ALL
+),
+attempts AS (
+    SELECT {_ATTEMPT}, error, done_tasks, running_tasks,
+           CASE WHEN stages.seq_no IS NULL THEN 'active' WHEN error IS NULL THEN 'complete' ELSE 'failed' END AS state,
+           coalesce(stages.planned_tasks, submissions.planned_tasks) AS planned
+    FROM named LEFT JOIN stages USING ({_ATTEMPT}) LEFT JOIN submissions USING ({_ATTEMPT})
+    LEFT JOIN done USING ({_ATTEMPT}) LEFT JOIN running USING ({_ATTEMPT})
+    WHERE stage_id IS NOT NULL AND stage_attempt IS NOT NULL
+),
+listed AS (
+    SELECT log_dir, stage_id, list_sort(list(DISTINCT job_id)) AS job_ids, bool_or(job_ends.seq_no IS NULL) AS is_awaited
+    FROM (SELECT log_dir, job_id, unnest(stage_ids) AS stage_id FROM job_starts)
+    LEFT JOIN job_ends USING (log_dir, job_id) WHERE stage_id IS NOT NULL GROUP BY ALL
+)
+SELECT log_dir, stage_id, coalesce(stage_attempt, 0)::INT AS stage_attempt,
+       coalesce(state, CASE WHEN is_awaited THEN 'pending' ELSE 'skipped' END) AS stage_state,
+       error AS failure_reason, coalesce(job_ids, []) AS job_ids, try_cast(planned AS INT) AS planned_tasks,
+       coalesce(done_tasks, 0) AS done_tasks, coalesce(running_tasks, 0) AS running_tasks
+FROM attempts FULL JOIN listed USING (log_dir, stage_id)"""

@@ -25,6 +25,7 @@ from eventfold.plans.workspace import stored_topic, work_table
 from eventfold.points import lateness, matching
 from eventfold.points.matching import PARCEL_COLUMNS, PARCEL_TIME, POINT_COLUMNS, POINT_TIME, MatchRules
 from eventfold.sources.log_folders import file_order
+from eventfold.sources.published import PublishedTable
 from eventfold.sources.schemas import PARCEL_STATE
 from eventfold.sources.tables import dry_run, empty_table, read_table
 from eventfold.sources.topics import on_topic
@@ -59,7 +60,7 @@ def states_with_definite_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def states_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored state as SQL users see it once it is published."""
-    table = work_table(spark, "parcel_states")
+    table = PublishedTable(work_table(spark, "parcel_states"))
     table.publish(read_table(spark, data_dir, "parcel_states"))
     return spark.table(table.name)
 

@@ -92,10 +92,9 @@ def stream_reading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_customer_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the transaction topic to the customer topic by key, however far apart the messages are."""
     options = backlog_options(spark, data_dir, "customer_messages", "transaction_messages")
-    salting = customers.busy_customers(*_customer_topics(spark, data_dir), options.partitions(spark))
     table, folder = work_table(spark, "customer_transactions"), work_folder(spark, "customer-transactions")
     streams = (subscribe(spark, data_dir, topic) for topic in ("customers", "transactions"))
-    return CustomerTransactions(table, folder, options, salting).drain(*streams)
+    return CustomerTransactions(table, folder, options).drain(*streams)
 
 
 def stream_custom_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventfold.operators.skew import with_row_index
 from eventfold.parcels import chances, delivery, history, model, state, validation
 from eventfold.parcels.entries import dated_entries, flatten
 from eventfold.parcels.store import ParcelStore, extend_change_feed
 from eventfold.session import partitions_for
+from eventfold.sources.expiry import Retention
 from eventfold.sources.exports import export_sorted
 from eventfold.sources.files import work_folder
 from eventfold.sources.tables import read_checked_table, read_table, table_bytes
-from eventfold.sources.versions import store
+from eventfold.sources.versions import VersionedFolder, store
 
 
 def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,15 +29,28 @@ def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return dated_entries(_updates(spark, data_dir))
 
 
-def _replayed(spark: SparkSession, data_dir: str, folder: str) -> ParcelStore:
-    parcels = ParcelStore(spark, folder)
-    parcels.replay(_updates(spark, data_dir), partitions_for(spark, table_bytes(spark, data_dir, "parcel_updates")))
-    return parcels
+def _buckets(spark: SparkSession, data_dir: str) -> int:
+    return partitions_for(spark, table_bytes(spark, data_dir, "parcel_updates"))
 
 
 def parcel_status_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the parcel state table from nothing, batch by batch, storing the state after each."""
-    return _replayed(spark, data_dir, work_folder(spark, "parcel-replay")).current()
+    parcels = ParcelStore(spark, work_folder(spark, "parcel-replay"))
+    return parcels.replay(_updates(spark, data_dir), _buckets(spark, data_dir))
+
+
+def parcel_state_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advance the stored state and keep only its last two versions, and the first, which a reader holds."""
+    updates, buckets = _updates(spark, data_dir), _buckets(spark, data_dir)
+    folder = work_folder(spark, "parcel-retention")
+    parcels = ParcelStore(spark, folder, initial=_states(spark, data_dir), retention=Retention(versions=2))
+    first = updates.agg(F.min("batch_no")).first()[0]
+    if first is not None:
+        parcels.merge(updates.where(F.col("batch_no") == first), first)
+        # The caller reads the result later, so this hold is left to its lease.
+        parcels.states.hold(first)
+        parcels.replay(updates, buckets)
+    return parcels.kept_states()
 
 
 def parcel_status_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +63,15 @@ def parcel_status_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def parcel_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parcel's last flags and whether any batch left it delivered."""
     folder = work_folder(spark, "parcel-summary")
-    _replayed(spark, data_dir, folder)
-    # Reading the kept states back would cost batches times parcels; the steps are as many as the updates.
-    return store(state.summarize_steps(state.state_steps(_updates(spark, data_dir))), f"{folder}/summary")
+    summary = VersionedFolder(spark, f"{folder}/summary")
+
+    # Reading the kept states back would cost batches times parcels. The replay's entries are as many as
+    # the updates, and lie in buckets by code already.
+    def summarize(entries: DataFrame) -> None:
+        summary.add(state.summarize_steps(state.steps_of_entries(entries)))
+
+    ParcelStore(spark, folder).replay(_updates(spark, data_dir), _buckets(spark, data_dir), summarize)
+    return summary.read()
 
 
 def parcel_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:

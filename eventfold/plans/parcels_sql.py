@@ -207,3 +207,8 @@ OVERDUE_PARCELS = f"""
 WITH {ENTRIES}, clock AS (SELECT max(t) AS now FROM entries)
 SELECT code, first_pdd AS handed_over_at, date_diff('minute', first_pdd, now) AS waiting_minutes
 FROM milestones, clock WHERE first_dor IS NULL AND first_pdd < now - INTERVAL 48 HOURS"""
+
+KEPT_STATES = f"""
+WITH RECURSIVE {ELEMENTS}, {states("true")}
+SELECT batch AS batch_no, code, status_date, pdd, currently_pdd, dor FROM states JOIN batches USING (step)
+WHERE step = 1 OR step > (SELECT max(step) - 2 FROM batches)"""

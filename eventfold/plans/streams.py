@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfold.operators.skew import with_row_index
 from eventfold.plans.workspace import (
     backlog_job,
     backlog_options,
@@ -14,15 +13,18 @@ from eventfold.plans.workspace import (
     subscribe,
     work_table,
 )
-from eventfold.points.matching import PARCEL_TIME, busy_points, sightings
+from eventfold.points.matching import PARCEL_TIME, sightings
 from eventfold.sources.files import work_folder
 from eventfold.sources.schemas import PARCEL_EVENT, POINT_EVENT
-from eventfold.sources.tables import read_table, stream_files, table_path
+from eventfold.sources.tables import table_bytes, trigger_bytes
+from eventfold.streaming.admission import InTimeOrder
 from eventfold.streaming.customers import CustomerSpending
 from eventfold.streaming.job import RunOptions
 from eventfold.streaming.points import PointParcelJoin, PointTotals
 from eventfold.streaming.sinks import Changelog, TableAppender
 
+_SHELF_OVERHEAD = 16 << 10
+
 
 def subscribed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw messages that a subscription to the topic of readings yields."""
@@ -45,15 +47,13 @@ def appended_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pairs_of_a_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streaming interval join when all rows come in one trigger, so that none is late."""
-    options = backlog_options(spark, data_dir, "mpok_events", "parcel_events")
-    feeds = (read_table(spark, data_dir, table) for table in ("mpok_events", "parcel_events"))
-    salting = busy_points(*feeds, options.partitions(spark))
-    job = PointParcelJoin(work_table(spark, "pairs"), work_folder(spark, "point-join"), options, salting)
-    # Files of a backlog are in no order of time, so a limit on the trigger would make rows late.
-    point_stream = stream_files(spark, table_path(data_dir, "mpok_events"), POINT_EVENT)
-    parcel_stream = stream_files(spark, table_path(data_dir, "parcel_events"), PARCEL_EVENT)
-    return job.drain(with_row_index(point_stream), with_row_index(parcel_stream))
+    """The streaming interval join of two unordered backlogs, admitted by event time so that no row is late."""
+    feeds = {"mpok_events": POINT_EVENT, "parcel_events": PARCEL_EVENT}
+    options = backlog_options(spark, data_dir, *feeds)
+    job = PointParcelJoin(work_table(spark, "pairs"), work_folder(spark, "point-join"), options)
+    # Whatever the backlog's size, a stop then costs no more than about a quarter of the work.
+    limit = min(trigger_bytes(spark), table_bytes(spark, data_dir, *feeds) // 4 + _SHELF_OVERHEAD)
+    return InTimeOrder(job, limit).drain(*(follow_table(spark, data_dir, *feed) for feed in feeds.items()))
 
 
 def spending_on_a_clock(spark: SparkSession, data_dir: str) -> DataFrame:

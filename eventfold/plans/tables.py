@@ -7,23 +7,35 @@ from pyspark.sql import DataFrame, SparkSession
 from eventfold.plans.workspace import work_table
 from eventfold.points.loading import events_per_day, load_deliveries, with_event_date
 from eventfold.sources.files import work_folder
+from eventfold.sources.published import PublishedTable
 from eventfold.sources.tables import read_table
 
 
 def table_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the parcel events as a table partitioned by UTC day, and read it by name."""
     events = with_event_date(read_table(spark, data_dir, "parcel_events"))
-    table = work_table(spark, "parcel_events")
+    table = PublishedTable(work_table(spark, "parcel_events"))
     return table.publish(events, partition_by=["event_date"], properties={"source": "parcel_events"})
 
 
 def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the service-point events, then swap in a version without batches and repeats."""
-    table = work_table(spark, "mpok_events")
+    table = PublishedTable(work_table(spark, "mpok_events"), keep=0)
     table.publish(read_table(spark, data_dir, "mpok_events"))
     return table.rebuild(lambda events: events.drop("batch_no").withColumnRenamed("aggregate_id", "mpok_id").distinct())
 
 
+def table_reshape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the parcel events, then rename, drop and reuse column names without rewriting a file."""
+    table = PublishedTable(work_table(spark, "parcel_events"))
+    table.publish(with_event_date(read_table(spark, data_dir, "parcel_events")), partition_by=["event_date"])
+    table.rename_column("id", "parcel_id")
+    table.rename_column("event_date", "seen_on")
+    table.drop_column("batch_no")
+    table.add_columns("batch_no string")
+    return table.read()
+
+
 def table_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each delivery's new parcel events into a table partitioned by day, and count them per day."""
     events = read_table(spark, data_dir, "parcel_events")

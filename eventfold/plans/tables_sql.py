@@ -10,3 +10,8 @@ FROM (
     SELECT id, was_in_mpok, mpok_id, parcel_origin_timestamp, event_date, min(batch_no) AS batch_no
     FROM ({EVENTS_WITH_DATE}) WHERE event_date IS NOT NULL GROUP BY ALL
 ) GROUP BY event_date"""
+
+RESHAPED_EVENTS = """
+SELECT id AS parcel_id, was_in_mpok, mpok_id, parcel_origin_timestamp, parcel_origin_timestamp::DATE AS seen_on,
+       NULL::VARCHAR AS batch_no
+FROM parcel_events"""

@@ -36,12 +36,12 @@ CANDIDATE_DELAYS = (
 )
 
 
-def both_feeds(point_events: DataFrame, parcel_events: DataFrame) -> DataFrame:
-    """The timed rows of both feeds in one shape: `feed`, `id`, `mpok_id`, `event_time`, `batch_no`."""
+def both_feeds(point_events: DataFrame, parcel_events: DataFrame, carried: Sequence[str] = ("batch_no",)) -> DataFrame:
+    """The timed rows of both feeds in one shape: `feed`, `id`, `mpok_id`, `event_time` and the `carried` columns."""
 
     def feed(name: str, rows: DataFrame, point: str, time: str) -> DataFrame:
         return rows.where(F.col(time).isNotNull()).select(
-            F.lit(name).alias("feed"), "id", F.col(point).alias("mpok_id"), F.col(time).alias("event_time"), "batch_no"
+            F.lit(name).alias("feed"), "id", F.col(point).alias("mpok_id"), F.col(time).alias("event_time"), *carried
         )
 
     return union_all(

@@ -41,30 +41,18 @@ def busy_points(point_events: DataFrame, parcel_events: DataFrame, partitions: i
 
 
 def match(
-    point_events: DataFrame,
-    parcel_events: DataFrame,
-    rules: MatchRules = MatchRules(),
-    salting: Salting = Salting(),
-    how: str = "inner",
+    point_events: DataFrame, parcel_events: DataFrame, rules: MatchRules = MatchRules(), salting: Salting = Salting()
 ) -> DataFrame:
-    """All matching pairs, of stored rows or of two streams.
-
-    Columns that both sides have get a prefix, so `id` becomes `mpok_event_id` and `parcel_id`.
-    Parcel events from outside a service point are dropped before they can move a watermark.
-    """
-    return interval_join(*_sides(point_events, sightings(parcel_events), rules), rules.window, salting=salting, how=how)
+    """All matching pairs. Columns that both sides have get a prefix: `id` becomes `mpok_event_id` and `parcel_id`."""
+    return interval_join(*_sides(point_events, sightings(parcel_events)), rules.window, salting=salting)
 
 
 def match_events(
-    point_events: DataFrame,
-    parcel_events: DataFrame,
-    rules: MatchRules = MatchRules(),
-    salting: Salting = Salting(),
-    how: str = "inner",
+    point_events: DataFrame, parcel_events: DataFrame, rules: MatchRules = MatchRules(), salting: Salting = Salting()
 ) -> DataFrame:
     """Like `match`, but with the events' own columns only."""
     points, parcels = keeping_row_index(point_events, *POINT_COLUMNS), keeping_row_index(parcel_events, *PARCEL_COLUMNS)
-    return match(points, parcels, rules, salting, how)
+    return match(points, parcels, rules, salting)
 
 
 def attribute_sightings(
@@ -72,14 +60,11 @@ def attribute_sightings(
 ) -> DataFrame:
     """Each distinct, timed sighting with its latest matching event, or nulls. The greater id wins a tie."""
     seen = sightings(parcel_events).select("id", "mpok_id", PARCEL_TIME).where(F.col(PARCEL_TIME).isNotNull())
-    points, parcels = _sides(point_events.select(*POINT_COLUMNS), seen.distinct(), rules)
+    points, parcels = _sides(point_events.select(*POINT_COLUMNS), seen.distinct())
     return asof_join(parcels, points, tie_break=["id"], within=rules.window, salting=salting.swapped()).select(
         "parcel_id", "mpok_id", PARCEL_TIME, "mpok_event_id", POINT_TIME
     )
 
 
-def _sides(point_events: DataFrame, seen: DataFrame, rules: MatchRules) -> tuple[Side, Side]:
-    return (
-        Side(point_events, "aggregate_id", POINT_TIME, "mpok_event_", rules.point_delay),
-        Side(seen, "mpok_id", PARCEL_TIME, "parcel_", rules.parcel_delay),
-    )
+def _sides(point_events: DataFrame, seen: DataFrame) -> tuple[Side, Side]:
+    return Side(point_events, "aggregate_id", POINT_TIME, "mpok_event_"), Side(seen, "mpok_id", PARCEL_TIME, "parcel_")

@@ -7,9 +7,12 @@ zone nor on ANSI mode, and a setting that a job needs is put back once the job h
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -24,6 +27,7 @@ _DEFAULTS = {
 }
 _MIN_BYTES_PER_PARTITION = 512 * 1024
 _MAX_BYTES_PER_PARTITION = 64 * 1024 * 1024
+_STARTING = threading.Lock()
 
 
 def build_session(
@@ -50,6 +54,22 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def starting_with(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Settings for the streaming queries that a block starts. They copy the session's, so blocks take turns."""
+    with _STARTING, session_settings(spark, settings):
+        yield
+
+
+def side_by_side(spark: SparkSession, first: Callable[[], object], *others: Callable[[], object]) -> None:
+    """Run independent steps at once, so that small Spark jobs share the cluster. Returns when all have ended."""
+    with ThreadPoolExecutor(len(others)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in others]
+        first()
+        for step in running:
+            step.result()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -1,12 +1,13 @@
-"""Publish results as named Parquet tables, and change them safely afterwards.
+"""Namespaces, Parquet tables and views in the session catalog.
 
-The name suffixes `__staging`, `__retired` and `__saved` are reserved for tables that are being changed.
+Names that contain two underscores in a row are reserved for the library's helper tables and namespaces.
 Only one job at a time may change a given table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,25 +19,45 @@ from eventfold.sources.files import Storage
 from eventfold.sources.schemas import SchemaError
 
 
-def _identifier(*parts: str) -> str:
+def identifier(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
-def _literal(text: str) -> str:
+def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _properties(properties: Mapping[str, str]) -> str:
-    return ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
+    return ", ".join(f"{literal(key)} = {literal(value)}" for key, value in properties.items())
 
 
 def _partition(values: Mapping[str, object]) -> str:
-    literals = {name: "NULL" if value is None else _literal(str(value)) for name, value in values.items()}
-    return ", ".join(f"{_identifier(name)} = {literal}" for name, literal in literals.items())
+    texts = {name: "NULL" if value is None else literal(str(value)) for name, value in values.items()}
+    return ", ".join(f"{identifier(name)} = {text}" for name, text in texts.items())
 
 
 def _columns(fields: Sequence[StructField]) -> str:
-    return StructType([StructField(field.name, field.dataType) for field in fields]).toDDL()
+    def declared(field: StructField) -> str:
+        comment = f" COMMENT {literal(field.metadata['comment'])}" if "comment" in field.metadata else ""
+        return StructType([StructField(field.name, field.dataType)]).toNullable().toDDL() + comment
+
+    return ", ".join(map(declared, fields))
+
+
+def require_appendable(name: str, schema: StructType, rows: DataFrame, add_columns: bool = False) -> list[StructField]:
+    """The columns of `rows` that a table lacks. Raises if there may be none, or if a type conflicts."""
+    stored = {field.name.lower(): field.dataType.simpleString() for field in schema}
+    conflicts = [
+        f"{column} is {stored[column.lower()]} in the table but {data_type} in the rows"
+        for column, data_type in rows.dtypes
+        if stored.get(column.lower(), data_type) != data_type
+    ]
+    new = [field for field in rows.schema if field.name.lower() not in stored]
+    if not add_columns:
+        conflicts += [f"{field.name} is not a column of the table" for field in new]
+    if conflicts:
+        raise SchemaError(f"Cannot append to {name}: {'; '.join(conflicts)}")
+    return new
 
 
 class Namespace:
@@ -47,9 +68,9 @@ class Namespace:
     ):
         self.spark = spark
         self.name = name
-        statement = f"CREATE NAMESPACE IF NOT EXISTS {_identifier(name)}"
+        statement = f"CREATE NAMESPACE IF NOT EXISTS {identifier(name)}"
         if location:
-            statement += f" LOCATION {_literal(location)}"
+            statement += f" LOCATION {literal(location)}"
         if properties:
             statement += f" WITH PROPERTIES ({_properties(properties)})"
         spark.sql(statement)
@@ -57,13 +78,20 @@ class Namespace:
     def table(self, name: str, location: str | None = None) -> Table:
         return Table(self, name, location)
 
+    def location(self) -> str:
+        return self.spark.catalog.getDatabase(identifier(self.name)).locationUri.rstrip("/")
+
+    def storage(self) -> Namespace:
+        """The namespace of the tables that this one's names point to."""
+        return Namespace(self.spark, f"{self.name}__storage", f"{self.location()}/{self.name}__storage")
+
     def table_names(self) -> list[str]:
-        listed = self.spark.sql(f"SHOW TABLES IN {_identifier(self.name)}").collect()
+        listed = self.spark.sql(f"SHOW TABLES IN {identifier(self.name)}").collect()
         return sorted(row.tableName for row in listed if not row.isTemporary)
 
 
 class Table:
-    """A named table, which need not exist yet.
+    """A named table or view, which need not exist yet.
 
     With a `location`, `create` defines it over that folder and whatever is there already. A job
     can then go on appending although the catalog lasts only as long as its session.
@@ -74,7 +102,7 @@ class Table:
         self.namespace = namespace
         self.short_name = name
         self.location = location
-        self.name = _identifier(namespace.name, name)
+        self.name = identifier(namespace.name, name)
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -88,104 +116,73 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
+    def description(self) -> dict:
+        """All that the catalog knows about the table, from one look."""
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
+
+    def folder(self) -> str:
+        return self.description()["location"]
+
+    def view_text(self) -> str | None:
+        return self.description().get("view_text")
+
     def properties(self) -> dict[str, str]:
         return {row.key: row.value for row in self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()}
 
     def partition_columns(self) -> list[str]:
-        return [column.name for column in self.spark.catalog.listColumns(self.name) if column.isPartition]
+        return self.description().get("partition_columns", [])
 
     def create(
-        self, schema: StructType, partition_by: Sequence[str] = (), properties: Mapping[str, str] | None = None
+        self,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        properties: Mapping[str, str] | None = None,
+        adopt: bool = True,
     ) -> None:
-        """Define the table unless it exists."""
+        """Define the table unless it exists. With `adopt`, it gets the partition folders in its location."""
         statement = f"CREATE TABLE IF NOT EXISTS {self.name} ({_columns(schema.fields)}) USING parquet"
         if partition_by:
-            statement += f" PARTITIONED BY ({', '.join(map(_identifier, partition_by))})"
+            statement += f" PARTITIONED BY ({', '.join(map(identifier, partition_by))})"
         if self.location:
             storage = Storage(self.spark, self.location)
             storage.make_folder(self.location)
-            statement += f" LOCATION {_literal(storage.qualified(self.location))}"
+            statement += f" LOCATION {literal(storage.qualified(self.location))}"
         if properties:
             statement += f" TBLPROPERTIES ({_properties(properties)})"
         self.spark.sql(statement)
-        if self.location and partition_by:
+        if self.location and partition_by and adopt:
             self.adopt_partitions()
 
-    def publish(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), properties: Mapping[str, str] | None = None
-    ) -> DataFrame:
-        """Make `rows` the table's whole content and return it as read by name.
-
-        The rows are written under a staging name and then renamed into place. A previous table
-        stays readable until they are complete and is dropped last. The name is missing only
-        between two renames; `recover` settles a swap that was interrupted.
-        """
-        self.recover()
-        staging, retired = self.sibling("staging"), self.sibling("retired")
-        staging.create(rows.schema, partition_by, properties)
+    def create_from(self, rows: DataFrame) -> None:
+        """Create the table with its rows. It appears only once they are complete."""
+        staging = self.sibling("staging")
+        staging.drop()
+        staging.create(rows.schema)
         staging.append(rows)
-        if self.exists():
-            self._rename_to(retired)
-        staging._rename_to(self)
-        retired.drop()
-        return self.read()
-
-    def rebuild(
-        self, change: Callable[[DataFrame], DataFrame], partition_by: Sequence[str] | None = None
-    ) -> DataFrame:
-        """Replace the table by a function of itself, for changes such as dropping or renaming columns.
-
-        Its properties carry over, and by default so does its partitioning.
-        """
-        self.recover()
-        rows = change(self.read())
-        if partition_by is None:
-            partition_by = [name for name in self.partition_columns() if name in rows.columns]
-        return self.publish(rows, partition_by, self.properties())
-
-    def recover(self) -> str | None:
-        """Settle an interrupted swap. Returns 'finished', 'undone', or None if there was none."""
-        staging, retired = self.sibling("staging"), self.sibling("retired")
-        if retired.exists():
-            # The old table is renamed only once the staged one is complete.
-            if not self.exists() and not staging.exists():
-                retired._rename_to(self)
-                return "undone"
-            if not self.exists():
-                staging._rename_to(self)
-            retired.drop()
-            return "finished"
-        if staging.exists():
-            staging.drop()
-            return "undone"
-        return None
-
-    def append(self, rows: DataFrame, add_columns: bool = False) -> None:
-        """Append rows, matching columns by name. Stored files are not rewritten.
-
-        Columns that `rows` lack are null. With `add_columns`, new columns join the table's
-        definition and read as null in older rows. Conflicting types are rejected before any change.
-        """
-        stored = {field.name.lower(): field.dataType.simpleString() for field in self.spark.table(self.name).schema}
-        conflicts = [
-            f"{name} is {stored[name.lower()]} in the table but {data_type} in the rows"
-            for name, data_type in rows.dtypes
-            if stored.get(name.lower(), data_type) != data_type
-        ]
-        new = [field for field in rows.schema if field.name.lower() not in stored]
-        if not add_columns:
-            conflicts += [f"{field.name} is not a column of the table" for field in new]
-        if conflicts:
-            raise SchemaError(f"Cannot append to {self.name}: {'; '.join(conflicts)}")
-        if new:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_columns(new)})")
-        rows.to(self.spark.table(self.name).schema).write.insertInto(self.name)
-
-    def replace_partition(self, rows: DataFrame, column: str, value: int) -> None:
-        """Make `rows`, which have the table's other columns, the content of one numbered partition."""
-        columns = ", ".join(map(_identifier, rows.columns))
-        statement = f"INSERT OVERWRITE {self.name} PARTITION ({_identifier(column)} = {value:d}) ({columns})"
-        rows.sparkSession.sql(statement.replace("{", "{{").replace("}", "}}") + " SELECT * FROM {rows}", rows=rows)
+        staging.rename_to(self)
+
+    def point_to(self, query: str) -> None:
+        """Make the name a view of a query. Unlike replacing a view, altering it never leaves the name missing."""
+        self.spark.sql(f"{'ALTER' if self.exists() else 'CREATE'} VIEW {self.name} AS {query}")
+
+    def append(self, rows: DataFrame) -> None:
+        """Append rows, matching columns by name. Those that they lack are null; other conflicts are rejected."""
+        schema = self.spark.table(self.name).schema
+        require_appendable(self.name, schema, rows)
+        rows.to(schema).write.insertInto(self.name)
+
+    def add_columns(self, fields: Sequence[StructField]) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_columns(fields)})")
+
+    def partition_values(self) -> list[str]:
+        """The partitions of a table that has one partition column."""
+        return [row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+
+    def add_partitions(self, column: str, folders: Mapping[str, str]) -> None:
+        """Give a table with one partition column a partition for each value and folder."""
+        clauses = [f"PARTITION ({_partition({column: it})}) LOCATION {literal(path)}" for it, path in folders.items()]
+        if clauses:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(clauses)}")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make `rows` the content of the partitions that they fall in. The others are not touched."""
@@ -219,5 +216,5 @@ class Table:
     def drop(self) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
-    def _rename_to(self, other: Table) -> None:
+    def rename_to(self, other: Table) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {other.name}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 import tempfile
 import uuid
@@ -15,6 +16,9 @@ from eventfold.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The paths that this process has made and may remove again. The library removes no others.
+_OWN_PATHS: set[str] = set()
+
 
 def escape_glob(path: str) -> str:
     """A path as a pattern that matches only itself."""
@@ -62,6 +66,10 @@ class Storage:
         listed = self._fs.listStatus(self._path(path))
         return self.strings(self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(listed))
 
+    def names(self, folder: str) -> list[str]:
+        """The names directly inside a folder, sorted; none if there is no such folder."""
+        return sorted(map(posixpath.basename, self.children(folder))) if self.exists(folder) else []
+
     def strings(self, java_array) -> list[str]:
         """A Java array's items as text, fetched in one call instead of one per item."""
         joined = self._class("scala.Predef").genericWrapArray(java_array).mkString("\0")
@@ -74,6 +82,28 @@ class Storage:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
+    def touch(self, path: str) -> None:
+        """Create an empty file."""
+        self._fs.createNewFile(self._path(path))
+
+    def claim(self, path: str) -> str:
+        """Return a path that is about to be made. If nothing is there yet, it becomes this run's own."""
+        if not self.exists(path):
+            _OWN_PATHS.add(self.qualified(path))
+        return path
+
+    def is_own(self, path: str) -> bool:
+        return self.qualified(path) in _OWN_PATHS
+
+    def remove_own(self, path: str) -> bool:
+        """Remove a file or folder if this run has made it, and tell whether it has."""
+        qualified = self.qualified(path)
+        if qualified not in _OWN_PATHS:
+            return False
+        self._fs.delete(self._path(qualified), True)
+        _OWN_PATHS.discard(qualified)
+        return True
+
     def rename(self, source: str, target: str) -> None:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not rename {source} to {target}")
@@ -108,7 +138,12 @@ class Storage:
         self.rename(pending, path)
 
     def _class(self, name: str):
-        return getattr(self._jvm, name)
+        return _java_class(self._jvm, name)
+
+
+@cache
+def _java_class(jvm, name: str):
+    return getattr(jvm, name)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -136,8 +171,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Make a new folder for intermediate files, and remove that folder when the block ends."""
     folder = work_folder(spark, purpose)
     storage = Storage(spark, folder)
-    storage.make_folder(folder)
+    storage.make_folder(storage.claim(folder))
     try:
         yield folder
     finally:
-        storage._fs.delete(storage._path(folder), True)
+        storage.remove_own(folder)

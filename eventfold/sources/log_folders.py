@@ -1,31 +1,35 @@
 """Event-log folders as a table of lines.
 
 A log folder holds one application's rolled archives, usually gzipped, and its live file. `log_dir`
-is the folder's path below a root; '.' if the files lie in the root itself.
+is the folder's path below a root; '.' if the files lie in the root itself. Folders may have any name and
+depth. Tasks list and read them, so the driver never holds the names of applications or files.
 """
 
 from __future__ import annotations
 
 import logging
-import posixpath
+import math
+import uuid
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from eventfold.operators.skew import broadcast_if_small
-from eventfold.session import session_settings
-from eventfold.sources.files import Storage, escape_glob
-from eventfold.sources.tables import KEEP_OLD_FILES, empty_table
-from eventfold.sources.versions import store
+from eventfold.sources.files import Storage
+from eventfold.sources.log_files import CODECS, ENTRY, in_tasks, read_blocks, write_files
+from eventfold.sources.versions import VersionedFolder, store
 
 logger = logging.getLogger(__name__)
 
 LOG_FILES = "eventlog*"
 LIVE_FILE = "eventlog"
-_UNREADABLE = "log_dir string, file_name string, line_no bigint"
+FILE = ["log_dir", "file_name"]
+BLOCK_BYTES = 64 << 20
+
+_TO_THE_END = 2**62
+# About how much smaller an event log gets when it is compressed.
+_PACKING_RATIO = 10
 
 
 def file_order() -> Column:
@@ -49,7 +53,7 @@ class LogScan:
     """
 
     lines: DataFrame
-    folders_without_logs: list[str]
+    folders_without_logs: DataFrame
     unreadable: DataFrame
 
     def file_sizes(self) -> DataFrame:
@@ -59,89 +63,118 @@ class LogScan:
         )
 
 
+def unpacked_name() -> Column:
+    """A file's name without the extension of its codec, if it has one."""
+    return F.regexp_replace("file_name", rf"\.({'|'.join(CODECS)})\z", "")
+
+
+def list_log_folders(spark: SparkSession, root: str, folder: str, pattern: str = LOG_FILES) -> DataFrame:
+    """`log_dir`, `file_name`, `size` and `modified` of the files below `root` whose name matches a shell pattern.
+
+    A folder that has neither such files nor subfolders, and lies in no log folder, gets a row without
+    a name. Tasks list the tree in passes, each of which is stored in `folder`.
+    """
+    storage = Storage(spark, root)
+    if not storage.exists(root) or not storage.is_folder(root):
+        raise FileNotFoundError(f"No such folder: {root}")
+    passes, made = VersionedFolder(spark, folder, ENTRY), []
+    unlisted = spark.sql("SELECT '.' AS log_dir, false AS in_log")
+    while waiting := unlisted.count() if made else 1:
+        dealt = unlisted.repartition(min(waiting, spark.sparkContext.defaultParallelism), "log_dir") if made else unlisted
+        found = in_tasks(dealt, storage.uri(root), ENTRY, lambda opened, row: opened.walk(**row, pattern=pattern))
+        unlisted = passes.add(found).where("unlisted").select("log_dir", "in_log")
+        made.append(passes.newest())
+    return passes.read_many(made).where(F.col("unlisted").isNull()).select(*FILE, "size", "modified")
+
+
+def spread_files(files: DataFrame, *more: str, tasks: int = 0) -> DataFrame:
+    """Deal rows that each stand for much work out to all cores. By their size, Spark would give them one."""
+    return files.repartition(max(tasks, files.sparkSession.sparkContext.defaultParallelism), *FILE, *more)
+
+
+def read_ranges(ranges: DataFrame, root: str, line_end: str | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The lines that begin between `start` and `end` of some files, placed by their `block` and `within` it.
+
+    Plain files are cut into blocks, so many tasks share a large one. A null `line` marks where a file breaks
+    off. A range whose end is not known needs a `weight`, the bytes that it is likely to have.
+    """
+    if line_end is not None and len(line_end.encode()) != 1:
+        raise ValueError("A line end must be one byte")
+    start, end, is_plain = F.col("start"), F.col("end"), F.col("file_name") == unpacked_name()
+    starts = F.explode(F.sequence(start, F.when(is_plain, end - 1).otherwise(start), F.lit(block_bytes)))
+    blocks = ranges.where(start < end).withColumn("start", starts)
+    blocks = blocks.withColumn("end", F.when(is_plain, F.least(end, start + block_bytes)).otherwise(end))
+    total = ranges.agg(F.sum(F.col("weight") if "weight" in ranges.columns else end - start)).first()[0] or 0
+    dealt = spread_files(blocks.drop("weight"), "start", tasks=math.ceil(total / (2 * max(block_bytes, BLOCK_BYTES))))
+    lines = read_blocks(dealt, Storage(ranges.sparkSession, root).uri(root), line_end and line_end.encode())
+    return lines.withColumn("line", F.make_valid_utf8(F.col("line").cast("string")))
+
+
 def scan_log_folders(
-    spark: SparkSession, root: str, copy_folder: str, pattern: str = LOG_FILES, line_end: str | None = None
+    spark: SparkSession,
+    root: str,
+    copy_folder: str,
+    pattern: str = LOG_FILES,
+    line_end: str | None = None,
+    block_bytes: int = BLOCK_BYTES,
 ) -> LogScan:
     """Read the files below `root` whose name matches `pattern`. Raises if there is none at all.
 
-    Compressed files are recognised by their extension. Lines end in LF, CR or both unless
+    Files in gzip, bzip2 and Zstandard are recognised by their extension. Lines end in LF, CR or both unless
     `line_end` says otherwise. The files are read once, into Parquet in `copy_folder`, so the
     result is cheap to use many times and stays the same while live files grow. A file that cannot
     be read to its end gives the lines before the damage and is reported; it affects no other.
     """
-    storage = Storage(spark, root)
-    if not storage.exists(root):
-        raise FileNotFoundError(f"No such folder: {root}")
-    children = storage.children(root)
-    if not children:
-        raise FileNotFoundError(f"No file named {pattern} below {root}")
-    copied, unreadable = _copy_lines(spark, storage, root, copy_folder, pattern, line_end)
-
-    def has_log_file(folder: str) -> bool:
-        return bool(storage.glob(f"{escape_glob(folder)}/{pattern}"))
-
-    # Only the folders that gave no line are looked into from here.
-    tops = copied.select(F.substring_index("log_dir", "/", 1)).distinct()
-    with_lines = set(tops.toArrow()[0].to_pylist())
-    quiet = [path for path in children if posixpath.basename(path) not in with_lines and storage.is_folder(path)]
-    without_logs = sorted(posixpath.basename(path) for path in quiet if not has_log_file(path))
-    if not with_lines and len(without_logs) == len(quiet) and not has_log_file(root):
+    listed = list_log_folders(spark, root, f"{copy_folder}/listing", pattern)
+    has_name = F.col("file_name").isNotNull()
+    files, without_logs = listed.agg(F.count_if(has_name), F.count_if(~has_name)).first()
+    if not files:
         raise FileNotFoundError(f"No file named {pattern} below {root}")
     if without_logs:
-        logger.warning("%d folders below %s have no log file, such as %s", len(without_logs), root, without_logs[0])
-    return LogScan(_numbered(copied), without_logs, unreadable)
-
-
-def _copy_lines(
-    spark: SparkSession, storage: Storage, root: str, copy_folder: str, pattern: str, line_end: str | None
-) -> tuple[DataFrame, DataFrame]:
-    """The stored lines with their places in blocks of files, and the files that broke off."""
-    origin, file = _origin(storage.uri_path(root)), ["log_dir", "file_name"]
-    always = {"pathGlobFilter": pattern, "recursiveFileLookup": True} | ({"lineSep": line_end} if line_end else {})
-
-    def read(source: str = "text", **options: object) -> DataFrame:
-        return spark.read.load(_everything_in(storage, root), source, **always, **options)
-
-    def copy(text: DataFrame) -> DataFrame:
-        blocks = text.select(
-            *origin,
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("within"),
-            F.make_valid_utf8("value").alias("line"),
-        )
-        return store(blocks, copy_folder)
-
-    with session_settings(spark, small_file_settings(spark)):
-        try:
-            return copy(read()), empty_table(spark, _UNREADABLE)
-        except (PySparkException, Py4JJavaError) as error:
-            if "FAILED_READ_FILE" not in str(error):
-                raise
+        logger.warning("%d folders below %s have no log file", without_logs, root)
+
+    is_plain, size = F.col("file_name") == unpacked_name(), F.col("size")
+    ranges = listed.where(has_name).select(
+        *FILE,
+        F.lit(0).cast("bigint").alias("start"),
+        F.when(is_plain, size).otherwise(_TO_THE_END).alias("end"),
+        F.when(is_plain, size).otherwise(size * _PACKING_RATIO).alias("weight"),
+    )
+    # With this flag, finding the breaks does not read the text again.
+    read = read_ranges(ranges, root, line_end, block_bytes).withColumn("is_line", F.col("line").isNotNull())
+    lines = _numbered(store(read, f"{copy_folder}/lines"))
+    unreadable = lines.where("NOT is_line").groupBy(*FILE).agg(F.min("line_no").alias("line_no"))
+    if damaged := unreadable.count():
+        logger.warning("%d log files below %s cannot be read to their end", damaged, root)
+    return LogScan(lines.where("is_line").drop("is_line"), listed.where(~has_name).select("log_dir"), unreadable)
 
-        # Told to ignore damage, Spark does not say where it was. But a damaged file gives no row if read whole.
-        copied = copy(read(ignoreCorruptFiles=True))
-        intact = read(ignoreCorruptFiles=True, wholetext=True).select(*origin)
-        broken = read("binaryFile").select(*origin).subtract(intact)
-        sizes = broken.join(copied.groupBy(*file).count(), file, "left")
-        places = sizes.select(*file, (F.coalesce("count", F.lit(0)) + 1).alias("line_no"))
-        unreadable = store(places, f"{copy_folder}-unreadable")
-    logger.warning("%d log files below %s cannot be read to their end", unreadable.count(), root)
-    return copied, unreadable
 
+def write_log_folders(lines: DataFrame, root: str) -> None:
+    """Write a table of lines as log folders below a new `root`, which appears once they are complete.
 
-def _everything_in(storage: Storage, root: str) -> str:
-    # A listing skips folders whose names start with an underscore or a dot, unless a pattern names them.
-    return f"{escape_glob(root)}/*" if storage.is_folder(root) else root
+    A file is compressed if its name asks for it.
+    """
+    storage = Storage(lines.sparkSession, root)
+    if storage.exists(root):
+        raise FileExistsError(f"{root} exists already")
+    pending = storage.claim(f"{root.rstrip('/')}.{uuid.uuid4().hex[:8]}.pending")
+    try:
+        storage.make_folder(pending)
+        in_order = lines.repartition(*FILE).sortWithinPartitions(*FILE, "line_no")
+        write_files(in_order.select(*FILE, F.col("line").cast("binary")), storage.uri(pending))
+        storage.rename(pending, root)
+    finally:
+        storage.remove_own(pending)
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
-    # `within` counts up without gaps in each block of a file that one task read. Adding the lines
-    # of all earlier blocks numbers the lines without sorting or, usually, shuffling them.
-    block = ["log_dir", "file_name", "block"]
-    blocks = lines.groupBy(*block).agg(F.count("*").alias("lines"), F.max("within").alias("last"))
+    # `within` counts from 0 in each block of a file. Adding the lines of all earlier blocks
+    # numbers the lines without sorting or, usually, shuffling them.
+    block = [*FILE, "block"]
+    blocks = lines.groupBy(*block).agg(F.count_if("is_line").alias("lines"))
 
     def offset(window: WindowSpec) -> Column:
-        return F.sum("lines").over(window) - F.col("last")
+        return F.sum("lines").over(window) - F.col("lines") + 1
 
     offsets = blocks.select(
         *block,
@@ -154,48 +187,5 @@ def _numbered(lines: DataFrame) -> DataFrame:
         "file_name",
         (F.col("within") + F.col("in_file")).alias("line_no"),
         "line",
+        "is_line",
     )
-
-
-def follow_log_folders(
-    spark: SparkSession, root: str, pattern: str = LOG_FILES, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """`log_dir`, `file_name` and `line` of each log file that appears below `root`, as a stream.
-
-    A file is read once, however old it is. Lines appended to a live file afterwards arrive when
-    it is rolled into an archive; until then `read_live_files` has them.
-    """
-    storage = Storage(spark, root)
-    reader = spark.readStream.option("maxFileAge", KEEP_OLD_FILES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    with session_settings(spark, small_file_settings(spark)):
-        text = reader.text(_everything_in(storage, root), pathGlobFilter=pattern, recursiveFileLookup=True)
-    return text.select(*_origin(storage.uri_path(root)), F.make_valid_utf8("value").alias("line"))
-
-
-def read_live_files(spark: SparkSession, root: str, pattern: str = LIVE_FILE) -> DataFrame:
-    """The columns of `follow_log_folders` for the live files below `root`, as they are now."""
-    storage = Storage(spark, root)
-    if not storage.children(root):
-        return empty_table(spark, "log_dir string, file_name string, line string")
-    with session_settings(spark, small_file_settings(spark)):
-        text = spark.read.text(_everything_in(storage, root), pathGlobFilter=pattern, recursiveFileLookup=True)
-    return text.select(*_origin(storage.uri_path(root)), F.make_valid_utf8("value").alias("line"))
-
-
-def small_file_settings(spark: SparkSession) -> dict[str, int]:
-    """Settings for very many small files. By default Spark lists one folder and reads 32 files per task."""
-    return {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * spark.sparkContext.defaultParallelism,
-        "spark.sql.files.openCostInBytes": 256 * 1024,
-    }
-
-
-def _origin(base: str) -> list[Column]:
-    # File paths are URIs, in which a plus sign stands for itself.
-    uri_path = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", "")
-    path = F.url_decode(F.replace(uri_path, F.lit("+"), F.lit("%2B")))
-    below = F.substr(path, F.length(F.lit(base.rstrip("/"))) + 2)
-    folder = F.when(below.contains("/"), F.regexp_replace(below, r"/[^/]*\z", "")).otherwise(".")
-    return [folder.alias("log_dir"), F.substring_index(path, "/", -1).alias("file_name")]

@@ -33,8 +33,16 @@ class VersionedFolder:
     def path_of(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
+    def new_path(self, version: int) -> str:
+        """`path_of` a version that is about to be written."""
+        return self._storage.claim(self.path_of(version))
+
+    def marker_of(self, version: int) -> str:
+        """The file that marks a version as complete."""
+        return f"{self.path_of(version)}/_SUCCESS"
+
     def has(self, version: int) -> bool:
-        return self._storage.exists(f"{self.path_of(version)}/_SUCCESS")
+        return self._storage.exists(self.marker_of(version))
 
     def versions(self) -> list[int]:
         """The complete versions, ascending."""
@@ -48,7 +56,7 @@ class VersionedFolder:
 
     def write(self, rows: DataFrame, version: int, partition_by: Sequence[str] = ()) -> None:
         """Write a version, in place of whatever an earlier attempt left of it."""
-        self.writer(rows).partitionBy(*partition_by).parquet(self.path_of(version))
+        self.writer(rows).partitionBy(*partition_by).parquet(self.new_path(version))
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer for `path_of` a version, which marks that version as complete when it is done."""

@@ -2,142 +2,69 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventfold.functions.columns import first_reason
 from eventfold.functions.text import as_text
-from eventfold.functions.times import period_of
-from eventfold.messages.customers import (
-    busy_customers,
-    last_messages,
-    pair_screened,
-    pair_with_customers,
-    spending_per_customer,
-    with_total,
-)
+from eventfold.messages.customers import TOTAL, last_messages, pair_screened, spending_per_customer, with_total
 from eventfold.operators.keyed import union_all
-from eventfold.operators.skew import Salting
 from eventfold.sources.catalog import Table
-from eventfold.sources.files import Storage
-from eventfold.sources.schemas import MESSAGE, to_struct_type
-from eventfold.sources.tables import empty_table
-from eventfold.sources.versions import VersionedFolder
-from eventfold.streaming.job import Output, RunOptions, StreamJob, to_batches, to_folder, to_table
-from eventfold.streaming.live_table import LiveTable, newest_wins
-
-_DAY = timedelta(days=1)
-_FILED = (
-    "is_payment boolean, msg_key binary, msg_value binary, total decimal(18,2), broker_ts timestamp, "
-    "partition_no int, msg_offset bigint, day bigint, trigger bigint"
+from eventfold.sources.schemas import MESSAGE
+from eventfold.streaming.feeds import FeedJob, Step
+from eventfold.streaming.job import Output, RunOptions, StreamJob, to_batches
+from eventfold.streaming.joins import StreamJoin
+from eventfold.streaming.live_table import newest_wins
+
+_PLACE = "msg_key binary, broker_ts timestamp, partition_no int, msg_offset bigint"
+_PAIR = (
+    "txn_partition int, txn_offset bigint, customer_partition int, customer_offset bigint, "
+    f"customer_key string, customer_name string, {TOTAL}"
 )
 
 
-def _screened(customers: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Both topics as one, with `is_payment`, a payment's `total`, and the `problem` of a message that cannot pair."""
-    no_key = F.col("msg_key").isNull()
-    no_name, bad_total = F.col("msg_value").isNull(), F.col("total").isNull()
-    return union_all(
-        customers.withColumns({"is_payment": F.lit(False), "problem": first_reason(no_key=no_key, no_name=no_name)}),
-        with_total(transactions).withColumns(
-            {"is_payment": F.lit(True), "problem": first_reason(no_key=no_key, bad_total=bad_total)}
-        ),
-    )
-
-
-class CustomerTransactions(StreamJob):
+class CustomerTransactions(FeedJob):
     """Append to a table each pair of a payment and a message that names its customer.
 
-    Takes the customer stream and the transaction stream. Messages pair however far apart they are,
-    so the state grows for good; those that cannot pair are quarantined. `salting` splits customers
-    that hold much of either topic, or with its `spread` all that may come to.
+    Takes the customer stream and the transaction stream. No message is too late, so all are kept, in
+    buckets by key, and a trigger opens only the buckets of its own keys. Messages that cannot pair are
+    quarantined. A customer is split as soon as they turn hot in either topic.
+
+    With `within`, a payment must follow the customer message by at most that long. Messages out of reach
+    of a trigger's times are then let go: they are not read again unless a straggler reaches back to them.
     """
 
     name = "customer_transactions"
+    schema, key, time = f"{MESSAGE}, {TOTAL}", "msg_key", "broker_ts"
+
+    def __init__(self, table: Table, folder: str, options: RunOptions = RunOptions(), within: timedelta | None = None):
+        super().__init__(table.spark, folder, options, delays={})
+        self.require_unchanged("period", str(within))
+        named, paid = self.buffer("named", f"{_PLACE}, msg_value binary"), self.buffer("paid", f"{_PLACE}, {TOTAL}")
+        self.join = StreamJoin("customers", named, "payments", paid, partial(pair_screened, within=within), within)
+        self.table, self.pairs = table, self.named_table(table, _PAIR)
+
+    def feeds(self, customers: DataFrame, transactions: DataFrame) -> DataFrame:
+        no_key, no_time = F.col("msg_key").isNull(), F.col("broker_ts").isNull() & (self.join.within is not None)
+        unnamed = first_reason(no_key=no_key, no_name=F.col("msg_value").isNull(), no_time=no_time)
+        unpaid = first_reason(no_key=no_key, bad_total=F.col("total").isNull(), no_time=no_time)
+        evidence = F.when(unpaid.isNotNull(), F.col("msg_value"))
+        return union_all(
+            customers.withColumns({"feed": F.lit("customers"), "problem": unnamed}),
+            with_total(transactions).withColumns({"feed": F.lit("payments"), "problem": unpaid, "msg_value": evidence}),
+        )
 
-    def __init__(self, table: Table, folder: str, options: RunOptions = RunOptions(), salting: Salting = Salting()):
-        super().__init__(table.spark, folder, options)
-        self.table, self.salting = table, salting
-
-    def outputs(self, customers: DataFrame, transactions: DataFrame) -> Mapping[str, Output]:
-        pairs = pair_with_customers(customers, transactions, self.pinned(self.salting))
-        set_aside = _screened(customers, transactions).where(F.col("problem").isNotNull()).drop("is_payment", "total")
-        return {"pairs": to_table(pairs, self.table), "quarantine": to_folder(set_aside, f"{self.folder}/quarantine")}
+    def process(self, step: Step) -> None:
+        self.pairs.apply(self.join.new_pairs(step), step.trigger)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
 
-class RecentCustomerTransactions(StreamJob):
-    """Like `CustomerTransactions`, for payments that follow the customer message by at most `within`.
-
-    No message is too late, and none is held in memory. Each trigger decodes its messages once and
-    files them by day, then pairs them with those of the days within reach. All other days are let
-    go: they are not read again unless a straggler reaches back to them. Hot customers are measured
-    for every trigger, so one is split whenever it turns hot.
-    """
-
-    name = "recent_customer_transactions"
-
-    def __init__(
-        self, table: Table, folder: str, options: RunOptions = RunOptions(), within: timedelta = timedelta(hours=24)
-    ):
-        super().__init__(table.spark, folder, options)
-        self.table, self.within = table, within
-        self.quarantine = VersionedFolder(self.spark, f"{folder}/quarantine", f"{MESSAGE}, problem string")
-        self._filed = f"{folder}/messages"
-
-    def outputs(self, customers: DataFrame, transactions: DataFrame) -> Mapping[str, Output]:
-        nothing = self.messages_near([], trigger=0)
-        schema = pair_screened(nothing, nothing).withColumn("trigger", F.lit(0).cast("bigint")).schema
-        self.table.create(schema, partition_by=["trigger"])
-        problem = F.coalesce("problem", first_reason(no_time=F.col("broker_ts").isNull()))
-        return {"pairs": to_batches(_screened(customers, transactions).withColumn("problem", problem), self._take)}
-
-    def result(self) -> DataFrame:
-        return self.table.read().drop("trigger")
-
-    def messages_near(self, days: Iterable[int], trigger: int) -> DataFrame:
-        """The messages filed up to a trigger that could pair with one of the given days since the epoch."""
-        reach, storage = math.ceil(self.within / _DAY), Storage(self.spark, self._filed)
-        near = {f"{self._filed}/day={day + offset}" for day in days for offset in range(-reach, reach + 1)}
-        paths = sorted(filter(storage.exists, near))
-        if not paths:
-            return empty_table(self.spark, _FILED)
-        filed = self.spark.read.schema(_FILED).option("basePath", self._filed).parquet(*paths)
-        return filed.where(F.col("trigger") <= trigger)
-
-    def _take(self, messages: DataFrame, trigger: int) -> None:
-        usable = messages.where(F.col("problem").isNull()).withColumns(
-            {
-                "msg_value": F.when(~F.col("is_payment"), F.col("msg_value")),
-                "day": period_of("broker_ts", _DAY),
-                "trigger": F.lit(trigger).cast("bigint"),
-            }
-        )
-        messages.persist()
-        try:
-            self.quarantine.write(messages.where(F.col("problem").isNotNull()), trigger)
-            filing = usable.select(*to_struct_type(_FILED).names).write.option("partitionOverwriteMode", "dynamic")
-            filing.parquet(self._filed, mode="overwrite", partitionBy=["day", "trigger"])
-            days = [row.day for row in usable.select("day").distinct().collect()]
-        finally:
-            messages.unpersist()
-
-        near, is_new = self.messages_near(days, trigger), F.col("trigger") == trigger
-        named, paid = near.where(~F.col("is_payment")), near.where("is_payment")
-        salting = busy_customers(named, paid)
-        pairs = union_all(
-            pair_screened(named, paid.where(is_new), salting, self.within),
-            pair_screened(named.where(is_new), paid.where(~is_new), salting, self.within),
-        )
-        self.table.replace_partition(pairs, "trigger", trigger)
-
-
 class CustomerSpending(StreamJob):
     """Keep running spend figures per customer from the transaction stream."""
 
@@ -149,7 +76,7 @@ class CustomerSpending(StreamJob):
             "customer_key string, transactions bigint, spent decimal(28,2), refunded decimal(28,2), "
             "largest decimal(18,2)"
         )
-        self.table = LiveTable(spark, f"{folder}/spending", schema, newest_wins("customer_key"))
+        self.table = self.live_table("spending", schema, newest_wins("customer_key"))
 
     def outputs(self, transactions: DataFrame) -> Mapping[str, Output]:
         return {"spending": to_batches(spending_per_customer(transactions), self.table.apply, "update")}
@@ -171,8 +98,8 @@ class CurrentCustomers(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, options: RunOptions = RunOptions()):
         super().__init__(spark, folder, options)
         schema = "msg_key binary, msg_value binary, broker_ts timestamp, partition_no int, msg_offset bigint"
-        self.table = LiveTable(spark, f"{folder}/customers", schema, last_messages)
-        self.quarantine = VersionedFolder(spark, f"{folder}/quarantine", MESSAGE)
+        self.table = self.live_table("customers", schema, last_messages)
+        self.quarantine = self.live_table("quarantine", MESSAGE)
 
     def outputs(self, customers: DataFrame) -> Mapping[str, Output]:
         return {"customers": to_batches(customers, self._take)}
@@ -189,5 +116,5 @@ class CurrentCustomers(StreamJob):
         )
 
     def _take(self, messages: DataFrame, trigger: int) -> None:
-        self.quarantine.write(messages.where(F.col("msg_key").isNull()), trigger)
+        self.quarantine.apply(messages.where(F.col("msg_key").isNull()), trigger)
         self.table.apply(last_messages(messages), trigger)

@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-import threading
 import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from eventfold.operators.skew import Salting
-from eventfold.session import partitions_for, session_settings, shuffle_partitions
+from eventfold.session import partitions_for, shuffle_partitions, starting_with
 from eventfold.sources.catalog import Table
+from eventfold.sources.expiry import Retention
 from eventfold.sources.files import Storage
+from eventfold.streaming.checkpoints import STATE_PROVIDER, Checkpoints
+from eventfold.streaming.live_table import BUCKET_BYTES, COMPACT_EVERY, LiveTable, Merge
+from eventfold.streaming.named_table import NamedLiveTable
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = {
-    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 # On a local disk, the default way to write checkpoint files starts a process for every rename.
@@ -30,22 +31,25 @@ _LOCAL_CHECKPOINTS = {
     )
 }
 
-# A query copies the session's settings when it starts, so jobs start one at a time.
-_STARTING = threading.Lock()
-
 
 @dataclass(frozen=True)
 class RunOptions:
-    """How a job runs. A checkpoint keeps the partitions and the store of its first run.
+    """How a job runs. A state store keeps the kind of its first run, and its partitions until it is rescaled.
 
     interval:         the time between triggers of a started job.
     state_partitions: over how many partitions keyed state is spread; by default the session's.
-    state_on_heap:    keep state in memory instead of RocksDB, which is faster while it fits.
+    state_on_heap:    keep a state store in memory instead of RocksDB, which is faster while it fits.
+    retention:        which versions of the job's tables stay readable; None keeps all.
+    compact_every:    how many triggers' files gather in a table before they are merged.
+    bucket_bytes:     how much of a merged part is read to look up one key.
     """
 
     interval: str = "1 second"
     state_partitions: int | None = None
     state_on_heap: bool = False
+    retention: Retention | None = Retention()
+    compact_every: int = COMPACT_EVERY
+    bucket_bytes: int = BUCKET_BYTES
 
     @classmethod
     def for_backlog(cls, spark: SparkSession, backlog_bytes: int) -> RunOptions:
@@ -55,6 +59,9 @@ class RunOptions:
     def partitions(self, spark: SparkSession) -> int:
         return self.state_partitions or shuffle_partitions(spark)
 
+    def table_settings(self) -> dict[str, object]:
+        return {"retention": self.retention, "compact_every": self.compact_every, "bucket_bytes": self.bucket_bytes}
+
 
 @dataclass(frozen=True)
 class Output:
@@ -69,11 +76,6 @@ def to_batches(rows: DataFrame, handle: Callable[[DataFrame, int], None], mode:
     return Output(rows, lambda writer: writer.outputMode(mode).foreachBatch(handle).start())
 
 
-def to_folder(rows: DataFrame, path: str) -> Output:
-    """Append to a Parquet folder, every row exactly once."""
-    return Output(rows, lambda writer: writer.format("parquet").start(path))
-
-
 def to_table(rows: DataFrame, table: Table, partition_by: Sequence[str] = ()) -> Output:
     """Append to a named table, every row exactly once. The table is created on first use."""
     if table.location:
@@ -82,16 +84,6 @@ def to_table(rows: DataFrame, table: Table, partition_by: Sequence[str] = ()) ->
     return Output(rows, lambda writer: writer.toTable(table.name, format="parquet", partitionBy=partitions))
 
 
-def to_trigger_partitions(rows: DataFrame, table: Table) -> Output:
-    """Append to a named table with one partition per `trigger`, which a retry of that trigger replaces.
-
-    Unlike `to_table`, a retried trigger is always computed again. Only then does it move the
-    watermark, so use this where the watermark decides which rows count.
-    """
-    table.create(StructType([*rows.schema, StructField("trigger", LongType())]), partition_by=["trigger"])
-    return to_batches(rows, lambda batch, trigger: table.replace_partition(batch, "trigger", trigger))
-
-
 def to_format(rows: DataFrame, sink: str, mode: str = "append", **options: str) -> Output:
     """Write to any of Spark's sinks by name, such as 'console', 'memory', 'kafka' or 'noop'."""
     return Output(rows, lambda writer: writer.start(format=sink, outputMode=mode, **options))
@@ -112,6 +104,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
         self.options = options
+        self.checkpoints = Checkpoints(spark, folder)
         self.queries: dict[str, StreamingQuery] = {}
 
     @abstractmethod
@@ -128,9 +121,18 @@ class StreamJob(ABC):
 
     def drain(self, *streams: DataFrame) -> DataFrame:
         """Process all input that is there, stop, and return the result."""
+        self.take_available(*streams)
+        return self.result()
+
+    def take_available(self, *streams: DataFrame) -> None:
+        """Process all input that is there, in as many triggers as the sources' limits ask for."""
         self._launch(streams, availableNow=True)
         self.wait()
-        return self.result()
+
+    def rescale(self, partitions: int) -> None:
+        """Move the stopped job's state to another number of partitions. It then resumes as if it had always had those."""
+        self.checkpoints.rescale(partitions)
+        self.options = replace(self.options, state_partitions=partitions)
 
     def wait(self) -> None:
         """Block until all queries have ended. If one fails, the others are stopped and its error raised."""
@@ -148,7 +150,15 @@ class StreamJob(ABC):
         return f"{self.name}_{output}_{zlib.crc32(self.folder.encode()):08x}"
 
     def checkpoint(self, output: str) -> str:
-        return f"{self.folder}/checkpoints/{output}"
+        return self.checkpoints.of(output)
+
+    def live_table(self, name: str, schema: StructType | str, merge: Merge | None = None, **more: object) -> LiveTable:
+        """One of the job's tables."""
+        return LiveTable(self.spark, f"{self.folder}/{name}", schema, merge, **self.options.table_settings() | more)
+
+    def named_table(self, table: Table, schema: StructType | str) -> NamedLiveTable:
+        """The table that the job appends to, in the table's location or else in the job's folder."""
+        return NamedLiveTable(table, table.location or f"{self.folder}/table", schema, **self.options.table_settings())
 
     def settings(self) -> dict[str, object]:
         """The session settings that the job's queries start with."""
@@ -159,32 +169,29 @@ class StreamJob(ABC):
             # made for chains of stateful operators, lags one trigger behind.
             "spark.sql.streaming.statefulOperator.allowMultiple": False,
         }
-        if not self.options.state_on_heap and self.spark.conf.get(_STATE_PROVIDER, None) is None:
+        if not self.options.state_on_heap and self.spark.conf.get(STATE_PROVIDER, None) is None:
             settings |= _ROCKSDB
         if Storage(self.spark, self.folder).is_local:
             settings |= _LOCAL_CHECKPOINTS
         return settings
 
-    def pinned(self, salting: Salting) -> Salting:
-        """The salting of the job's first run. Buffered rows keep their salts, so it can never change."""
-        return Salting.from_json(self._as_first_run("salting.json", salting.to_json()))
-
     def require_unchanged(self, setting: str, value: str) -> None:
         """Refuse to resume with another value of a setting that the stored state depends on."""
-        if (first := self._as_first_run(f"{setting}.txt", value)) != value:
+        if (first := self.first_run(setting, value)) != value:
             raise ValueError(f"{self.folder} was started with {setting} {first}, not {value}")
 
-    def _as_first_run(self, file_name: str, text: str) -> str:
-        path = f"{self.folder}/checkpoints/{file_name}"
+    def first_run(self, setting: str, value: str | None = None) -> str:
+        """The value that a setting had in the job's first run. If this is the first, `value` is stored."""
+        path = f"{self.checkpoints.path}/{setting}.txt"
         storage = Storage(self.spark, path)
-        if not storage.exists(path):
-            storage.write_text(path, text)
+        if value is not None and not storage.exists(path):
+            storage.write_text(path, value)
         return storage.read_text(path)
 
     def _launch(self, streams: Sequence[DataFrame], **trigger: object) -> dict[str, StreamingQuery]:
         self.queries = {}
         try:
-            with _STARTING, session_settings(self.spark, self.settings()):
+            with starting_with(self.spark, self.settings()):
                 for name, output in self.outputs(*streams).items():
                     writer = output.rows.writeStream.queryName(self.query_name(name)).trigger(**trigger)
                     self.queries[name] = output.begin(writer.option("checkpointLocation", self.checkpoint(name)))
@@ -192,3 +199,18 @@ class StreamJob(ABC):
             self.stop()
             raise
         return self.queries
+
+
+class PollingJob(StreamJob):
+    """A job that cuts its input into triggers itself. Once started, it catches up on the options' interval."""
+
+    @abstractmethod
+    def catch_up(self, *streams: DataFrame) -> None:
+        """Finish what an earlier run has begun, and process all input that is there."""
+
+    def outputs(self, *streams: DataFrame) -> Mapping[str, Output]:
+        clock = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        return {"clock": to_batches(clock, lambda tick, number: self.catch_up(*streams))}
+
+    def take_available(self, *streams: DataFrame) -> None:
+        self.catch_up(*streams)

@@ -12,9 +12,8 @@ from eventfold.functions.columns import first_reason
 from eventfold.messages import ledger
 from eventfold.messages.customers import with_total
 from eventfold.sources.schemas import MESSAGE
-from eventfold.sources.versions import VersionedFolder
 from eventfold.streaming.job import Output, RunOptions, StreamJob, to_batches
-from eventfold.streaming.live_table import LiveTable, newest_wins
+from eventfold.streaming.live_table import newest_wins
 
 
 class TransactionLedger(StreamJob):
@@ -39,9 +38,9 @@ class TransactionLedger(StreamJob):
         super().__init__(spark, folder, options)
         self.retry_period = retry_period
         newest = newest_wins("customer_key", "ledger_date")
-        self.table = LiveTable(spark, f"{folder}/ledger", ledger.LEDGER, newest, lookup_key="customer_key")
-        self.slots = LiveTable(spark, f"{folder}/slots", ledger.SLOTS, ledger.merge_slots, lookup_key="shelf")
-        self.quarantine = VersionedFolder(spark, f"{folder}/quarantine", f"{MESSAGE}, problem string")
+        self.table = self.live_table("ledger", ledger.LEDGER, newest, lookup_key="customer_key")
+        self.slots = self.live_table("slots", ledger.SLOTS, ledger.merge_slots, lookup_key="shelf")
+        self.quarantine = self.live_table("quarantine", f"{MESSAGE}, problem string")
 
     def outputs(self, transactions: DataFrame) -> Mapping[str, Output]:
         self.require_unchanged("retry_period", str(self.retry_period))
@@ -57,7 +56,7 @@ class TransactionLedger(StreamJob):
         payments = messages.persist().where(F.col("problem").isNull())
         new = ledger.payment_slots(payments, self.retry_period).persist()
         try:
-            self.quarantine.write(messages.where(F.col("problem").isNotNull()), trigger)
+            self.quarantine.apply(messages.where(F.col("problem").isNotNull()), trigger)
             # The slots are stored last, so a ledger that lacks this trigger never finds its messages there.
             if not self.table.has(trigger):
                 earlier = self.slots.lookup(ledger.shelves_near(new)).join(new, "payment", "left_semi")

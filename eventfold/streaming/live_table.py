@@ -1,25 +1,35 @@
-"""A table that a stream keeps current at a cost that follows each trigger's input, not the table's size."""
+"""A table that a stream keeps current at a cost that follows each trigger's input, not the table's history."""
 
 from __future__ import annotations
 
-import json
 import math
 import posixpath
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Sequence
+from datetime import timedelta
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventfold.operators.keyed import latest_per_key, union_all
-from eventfold.operators.skew import broadcast_if_small
+from eventfold.operators.skew import broadcast_if_small, fingerprint, next_power_of_two
+from eventfold.sources.expiry import LEASE, ExpiredError, Hold, Horizon, Retention
 from eventfold.sources.files import Storage, escape_glob
+from eventfold.sources.journal import Journal
 from eventfold.sources.versions import VersionedFolder
 
 Merge = Callable[[DataFrame], DataFrame]
 
+COMPACT_EVERY = 20
+BUCKET_BYTES = 32 << 20
+
 _BUCKET = "bucket_no"
+_FILE_BYTES = 128 << 20
+# Rewriting a part of this size gains nothing if its rows are neither merged nor looked up.
+_SETTLED_BYTES = 4 << 30
+# For more folders than this, one listing is cheaper than asking for each.
+_MOST_PROBES = 32
 
 
 def newest_wins(*keys: str) -> Merge:
@@ -27,24 +37,40 @@ def newest_wins(*keys: str) -> Merge:
     return lambda rows: latest_per_key(rows, keys, ["version"])
 
 
-class _Part(NamedTuple):
-    """A trigger's own changes if `buckets` is 0; otherwise several merged, in so many buckets."""
+class Part(NamedTuple):
+    """A trigger's own changes if `buckets` is 0; otherwise several merged, in so many buckets.
+
+    `splits` pairs the fingerprints of hot keys with their number of parts. Such a key lies outside the
+    hashed buckets, in several of its own. `notes` is whatever a subclass knows about the part.
+    """
 
     version: int
     size: int
     buckets: int = 0
+    splits: Sequence[Sequence[int]] = ()
+    notes: Any = None
+
+    def own_buckets(self) -> dict[int, range]:
+        """The buckets of each hot key."""
+        found, first = {}, self.buckets
+        for key, parts in self.splits if self.buckets > 1 else ():
+            found[key] = range(first, first + min(parts, self.buckets))
+            first = found[key].stop
+        return found
 
 
 class LiveTable:
-    """Each trigger's rows in `changes`, and a small manifest per trigger that lists the parts in use.
+    """Each trigger's rows in `changes`, and a small manifest per trigger that lists the parts of that version.
 
     `merge` reduces rows of consecutive versions, told apart by the column `version`, to the table's
-    grain. Once `compact_every` recent parts have gathered they are merged into one in `snapshots`. An
-    older part joins in only when the newer ones reach half its size, so a row is rewritten a logarithmic
-    number of times. Rows that meet `obsolete`, such as deletes, are dropped when the oldest part joins.
-
-    With `lookup_key`, merged parts are hashed into buckets of about `bucket_bytes`, of which
-    `lookup` opens only those that it needs. A trigger that is retried takes effect once.
+    grain; without it rows are only appended. Once `compact_every` recent parts have gathered they become
+    one in `snapshots`. An older part joins in only when the newer ones reach half its size, so a row is
+    rewritten a logarithmic number of times. Rows that meet `obsolete`, such as deletes, are dropped when
+    the oldest part joins.
+
+    With `lookup_key`, merged parts are hashed into buckets of about `bucket_bytes`, of which `lookup` opens
+    only those that it needs. After every trigger, the versions beyond `retention` expire unless a reader
+    holds them; None keeps all. A trigger that is retried takes effect once, even after it has expired.
     """
 
     def __init__(
@@ -52,66 +78,125 @@ class LiveTable:
         spark: SparkSession,
         path: str,
         schema: StructType | str,
-        merge: Merge,
-        compact_every: int = 20,
+        merge: Merge | None = None,
+        compact_every: int = COMPACT_EVERY,
         lookup_key: str | None = None,
         obsolete: Column | None = None,
-        bucket_bytes: int = 32 << 20,
+        bucket_bytes: int = BUCKET_BYTES,
+        retention: Retention | None = Retention(),
     ):
         self.changes = VersionedFolder(spark, f"{path}/changes", schema)
         self.snapshots = VersionedFolder(spark, f"{path}/snapshots", self._with_bucket(self.changes.schema))
-        self._manifests, self._storage = f"{path}/manifests", Storage(spark, path)
+        self.horizon = Horizon(spark, path)
+        self._manifests, self._storage = Journal(spark, f"{path}/manifests"), Storage(spark, path)
         self._merge, self._compact_every, self._obsolete = merge, compact_every, obsolete
-        self._key, self._bucket_bytes = lookup_key, bucket_bytes
-        self._last_seen: int | None = None
+        self._key, self._bucket_bytes, self._retention = lookup_key, bucket_bytes, retention
 
     def start_from(self, rows: DataFrame) -> None:
         """Store the table as it is before the first trigger, unless it has been started already."""
-        if self._newest() is None:
+        if self.newest() is None:
             self.apply(rows, -1)
 
     def apply(self, changed: DataFrame, trigger: int) -> None:
         """Add a trigger's rows, which must be at the table's grain already."""
-        self.changes.write(changed, trigger)
-        if not self.has(trigger):
-            parts = [*self._parts(), _Part(trigger, self._storage.size(self.changes.path_of(trigger)))]
-            self._storage.write_text(self._manifest(trigger), json.dumps(self._compacted(parts)))
-            self._last_seen = trigger
-
-    def read(self) -> DataFrame:
-        """The table after the last complete trigger."""
-        parts = self._parts()
+        if self.has(trigger):
+            # A stateful query stores the state of a trigger only if that trigger's rows are computed.
+            changed.write.format("noop").mode("overwrite").save()
+        else:
+            self.changes.write(changed, trigger)
+            self.commit(trigger)
+
+    def commit(self, trigger: int) -> None:
+        """Let a new trigger take effect whose rows have been written to `changes`."""
+        self._commit(self._compacted([*self.parts(), self._written(trigger)]), trigger)
+
+    def has(self, trigger: int) -> bool:
+        """Whether a trigger has taken effect."""
+        return self._manifests.has_reached(trigger)
+
+    def newest(self, below: int | None = None) -> int | None:
+        """The last trigger that has changed the table."""
+        return self._manifests.newest(below)
+
+    def versions(self) -> list[int]:
+        """The triggers after which the table can be read."""
+        return self.horizon.remaining(self._manifests.numbers())
+
+    def parts(self, version: int | None = None) -> list[Part]:
+        """The parts of a version, by default the newest, oldest first."""
+        if version is not None:
+            self.horizon.require(version)
+        return self._listed(self.newest() if version is None else version)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table after a trigger; by default after the last complete one."""
+        parts = self.parts(version)
         return self._merged(self._rows(parts), parts)
 
     def read_touched(self, trigger: int) -> DataFrame:
         """Like `read`, for the values of the lookup key that a trigger changed."""
         return self.lookup(self.changes.read(trigger))
 
-    def has(self, trigger: int) -> bool:
-        """Whether a trigger has taken effect."""
-        return self._storage.exists(self._manifest(trigger))
-
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """Like `read`, for the values of the lookup key that occur in `wanted`."""
-        parts, keys = self._parts(), wanted.select(self._key).distinct()
+        parts, keys = self.parts(), wanted.select(self._key).distinct()
         if not parts:
             return self.read()
-        most = max(part.buckets for part in parts)
-        touched = [row[0] for row in keys.select(self._bucket_of(most)).distinct().collect()] if most > 1 else [0]
-        return self._merged(self._rows(parts, touched).join(broadcast_if_small(keys), self._key, "left_semi"), parts)
+        # Hashes have one size, whatever that of the keys, so their number bounds the broadcast.
+        hashes = broadcast_if_small(keys.select(F.xxhash64(self._key).alias("_wanted")))
+        likely = self._rows(parts, keys).join(hashes, F.xxhash64(self._key) == F.col("_wanted"), "left_semi")
+        return self._merged(likely.join(keys, self._key, "left_semi"), parts)
+
+    def hold(self, version: int | None = None, reader: str | None = None, lease: timedelta = LEASE) -> Hold:
+        """Keep a version, by default the newest, from expiring while later triggers run."""
+        version = self.newest() if version is None else version
+        if version not in self._manifests.numbers():
+            raise ExpiredError(f"The table has no version {version}")
+        return self.horizon.hold(version, reader, lease)
+
+    def expire(self, retention: Retention) -> None:
+        """Expire all versions that neither `retention` keeps nor a reader holds."""
+        versions, manifest = self._manifests.numbers(), self._manifests.path_of
+        expired = self.horizon.advance(versions, retention, manifest)
+        if own := [version for version in expired if self._storage.is_own(manifest(version))]:
+            for path in [*self._folders(own) - self._folders(set(versions) - set(expired)), *map(manifest, own)]:
+                self._storage.remove_own(path)
 
     def superseded(self) -> list[str]:
-        """The folders that reading the table no longer needs, for a retention job to expire."""
-        parts = self._parts()
-        in_use, newest = set(map(self._path_of, parts)), parts[-1].version if parts else -1
-        folders = (self.changes, self.snapshots)
-        older = [folder.path_of(version) for folder in folders for version in folder.versions() if version < newest]
-        return [path for path in older if path not in in_use]
-
-    def _compacted(self, parts: list[_Part]) -> list[_Part]:
-        first, size, version = len(parts) - 1, parts[-1].size, parts[-1].version
+        """The folders and manifests that are still there although no remaining version needs them."""
+        remaining, folders = self.versions(), (self.changes, self.snapshots)
+        newest = max(remaining, default=-math.inf)
+        older = {folder.path_of(version) for folder in folders for version in folder.versions() if version < newest}
+        expired = [version for version in self._manifests.numbers() if version < newest and version not in remaining]
+        return [*sorted(older - self._folders(remaining)), *map(self._manifests.path_of, expired)]
+
+    def path_of(self, part: Part) -> str:
+        return (self.snapshots if part.buckets else self.changes).path_of(part.version)
+
+    def _written(self, trigger: int) -> Part:
+        return Part(trigger, self._storage.size(self.changes.path_of(trigger)))
+
+    def _listed(self, version: int | None) -> list[Part]:
+        return [Part(*part) for part in self._manifests.read(version) or ()]
+
+    def _folders(self, versions: Iterable[int]) -> set[str]:
+        """What some versions need: their parts, and the changes of their own triggers."""
+        return {self.path_of(part) for version in versions for part in (*self._listed(version), Part(version, 0))}
+
+    def _commit(self, parts: list[Part], trigger: int) -> None:
+        self._manifests.write(trigger, parts)
+        self._announce()
+        if self._retention:
+            self.expire(self._retention)
+
+    def _announce(self) -> None:
+        """Called when a version is complete, before any older one expires."""
+
+    def _compacted(self, parts: list[Part], still_needed: Column | None = None) -> list[Part]:
+        first, size = len(parts) - 1, parts[-1].size
         needs_buckets = self._key is not None and size > self._bucket_bytes
-        while first and parts[first - 1].size <= 2 * size:
+        settled = math.inf if self._merge or self._key else _SETTLED_BYTES
+        while first and parts[first - 1].size <= 2 * size and max(parts[first - 1].size, parts[-1].size) < settled:
             first -= 1
             size += parts[first].size
         if len(parts) - first < self._compact_every and not needs_buckets:
@@ -119,51 +204,67 @@ class LiveTable:
         rows = self._merged(self._rows(parts[first:]), parts[first:])
         if first == 0 and self._obsolete is not None:
             rows = rows.where(~self._obsolete)
+        if still_needed is not None:
+            rows = rows.where(still_needed)
         # Powers of two, so that a key's bucket in one part follows from that in a larger one.
-        buckets = 1 << (math.ceil(size / self._bucket_bytes) - 1).bit_length() if self._key else 1
-        rows = rows.withColumn(_BUCKET, self._bucket_of(buckets))
-        self.snapshots.write(rows.hint("rebalance", _BUCKET) if buckets > 1 else rows, version, [_BUCKET])
-        return [*parts[:first], _Part(version, self._storage.size(self.snapshots.path_of(version)), buckets)]
-
-    def _rows(self, parts: Sequence[_Part], touched: Sequence[int] | None = None) -> DataFrame:
+        merged = parts[-1]._replace(buckets=next_power_of_two(size / self._bucket_bytes) if self._key else 1)
+        rows = rows.withColumn(_BUCKET, self._bucket_in(merged))
+        rows = rows.hint("rebalance", _BUCKET) if merged.buckets > 1 else rows
+        rows = rows if merged.buckets > 1 or self._merge else rows.coalesce(math.ceil(size / _FILE_BYTES))
+        self.snapshots.write(self._in_file_order(rows, _BUCKET), merged.version, [_BUCKET] if self._key else [])
+        return [*parts[:first], merged._replace(size=self._storage.size(self.path_of(merged)))]
+
+    def _in_file_order(self, rows: DataFrame, bucket: str) -> DataFrame:
+        return rows
+
+    def _rows(self, parts: Sequence[Part], wanted: DataFrame | None = None) -> DataFrame:
+        """The rows of some parts; with `wanted`, only the buckets in which its keys can lie."""
         spark, schema = self.changes.spark, self.changes.schema
+        touched = self._touched(parts, wanted)
         rows = [self.changes.read_many([part.version for part in parts if not part.buckets])]
         for part in filter(lambda part: part.buckets, parts):
-            paths = [self._path_of(part)]
-            if touched is not None:
-                wanted = sorted({f"{paths[0]}/{_BUCKET}={bucket % part.buckets}" for bucket in touched})
-                paths = list(filter(self._storage.exists, wanted))
-            if paths:
+            if paths := [self.path_of(part)] if touched is None else self._bucket_paths(part, touched):
                 stored = spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
                 rows.append(stored.withColumn("version", F.lit(part.version).cast("bigint")))
         return union_all(*rows)
 
-    def _merged(self, rows: DataFrame, parts: Sequence[_Part]) -> DataFrame:
-        return (self._merge(rows) if len(parts) > 1 else rows).select(*self.changes.schema.names)
-
-    def _parts(self) -> list[_Part]:
-        newest = self._newest()
-        listed = [] if newest is None else json.loads(self._storage.read_text(self._manifest(newest)))
-        return [_Part(*part) for part in listed]
-
-    def _newest(self) -> int | None:
-        """The last complete trigger. The manifests are listed once; after that only the next is looked for."""
-        if self._last_seen is None:
-            names = map(posixpath.basename, self._storage.glob(f"{escape_glob(self._manifests)}/*.json"))
-            self._last_seen = max((int(name.removesuffix(".json")) for name in names), default=None)
-        while self._last_seen is not None and self._storage.exists(self._manifest(self._last_seen + 1)):
-            self._last_seen += 1
-        return self._last_seen
-
-    def _manifest(self, trigger: int) -> str:
-        return f"{self._manifests}/{trigger}.json"
-
-    def _path_of(self, part: _Part) -> str:
-        return (self.snapshots if part.buckets else self.changes).path_of(part.version)
-
-    def _bucket_of(self, buckets: int) -> Column:
+    def _touched(self, parts: Sequence[Part], wanted: DataFrame | None) -> list[tuple[int, int | None]] | None:
+        """The wanted keys' buckets in the largest part, each with the fingerprint if some part splits the key."""
+        most = max((part.buckets for part in parts), default=0)
+        if wanted is None or most <= 1:
+            return None
+        key, split = fingerprint(self._key), sorted({key for part in parts for key in part.own_buckets()})
+        return wanted.select(self._hashed(most), F.when(key.isin(split), key)).distinct().collect()
+
+    def _bucket_paths(self, part: Part, touched: Sequence[tuple[int, int | None]]) -> list[str]:
+        folder, own = self.path_of(part), part.own_buckets()
+        buckets = {number for bucket, key in touched for number in own.get(key, [bucket % part.buckets])}
+        names = {f"{_BUCKET}={bucket}" for bucket in buckets}
+        if len(names) > _MOST_PROBES:
+            return [f"{folder}/{name}" for name in self._storage.names(folder) if name in names]
+        return sorted(filter(self._storage.exists, (f"{folder}/{name}" for name in names)))
+
+    def _merged(self, rows: DataFrame, parts: Sequence[Part]) -> DataFrame:
+        return (self._merge(rows) if self._merge and len(parts) > 1 else rows).select(*self.changes.schema.names)
+
+    def _hashed(self, buckets: int) -> Column:
         return F.pmod(F.hash(self._key), F.lit(buckets)) if buckets > 1 else F.lit(0)
 
+    def _bucket_in(self, part: Part) -> Column:
+        own = part.own_buckets()
+        if not own:
+            return self._hashed(part.buckets)
+        key, spans = fingerprint(self._key), [[buckets.start, len(buckets)] for buckets in own.values()]
+        span = F.map_from_arrays(F.lit(list(own)).cast("array<bigint>"), F.lit(spans))[key]
+        salted = span[0] + F.pmod(F.hash(*self.changes.schema.names), span[1])
+        return F.when(key.isin(list(own)), salted).otherwise(self._hashed(part.buckets))
+
     @staticmethod
     def _with_bucket(schema: StructType) -> StructType:
         return StructType(list(schema.fields)).add(_BUCKET, "integer")
+
+
+def superseded_below(spark: SparkSession, job_folder: str) -> list[str]:
+    """`LiveTable.superseded` for all tables of a job: what its earlier runs wrote and nothing needs any more."""
+    tables = map(posixpath.dirname, Storage(spark, job_folder).glob(f"{escape_glob(job_folder)}/*/manifests"))
+    return [path for table in tables for path in LiveTable(spark, table, StructType()).superseded()]

@@ -1,4 +1,4 @@
-"""Follow event logs as their files arrive."""
+"""Follow event logs as their files arrive and grow."""
 
 from __future__ import annotations
 
@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from eventfold.eventlog.events import is_kind, parse_lines
 from eventfold.eventlog.kinds import APP_END, JOB_END, JOB_START, TASK_END
 from eventfold.functions.columns import bitset_bit, bitset_word, ever
-from eventfold.session import session_settings
-from eventfold.sources.log_folders import small_file_settings
-from eventfold.sources.versions import VersionedFolder
-from eventfold.streaming.job import Output, RunOptions, StreamJob, to_batches
-from eventfold.streaming.live_table import LiveTable, newest_wins
+from eventfold.sources import log_offsets
+from eventfold.sources.files import scratch_folder
+from eventfold.sources.log_folders import FILE, LOG_FILES, file_order, list_log_folders, read_ranges
+from eventfold.sources.versions import store
+from eventfold.streaming.job import Output, PollingJob, RunOptions, StreamJob, to_batches
+from eventfold.streaming.live_table import newest_wins
 
 _ID_SETS = {"started": JOB_START, "ended": JOB_END, "tasks": TASK_END}
 
@@ -31,56 +32,105 @@ class LogProgress(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, options: RunOptions = RunOptions()):
         super().__init__(spark, folder, options)
-        self.seen = LiveTable(
-            spark,
-            f"{folder}/seen",
+        self.seen = self.live_table(
+            "seen",
             "log_dir string, word bigint, started bigint, ended bigint, tasks bigint, finished boolean",
             _unite_sets,
             lookup_key="log_dir",
         )
-        self.progress = LiveTable(
-            spark,
-            f"{folder}/progress",
+        self.progress = self.live_table(
+            "progress",
             "log_dir string, jobs_started bigint, jobs_open bigint, tasks_ended bigint, finished boolean",
             newest_wins("log_dir"),
         )
-        self.quarantine = VersionedFolder(
-            spark, f"{folder}/quarantine", "log_dir string, file_name string, line string"
-        )
-
-    def settings(self) -> dict[str, object]:
-        return super().settings() | small_file_settings(self.spark)
-
-    def drain(self, *streams: DataFrame) -> DataFrame:
-        # A file stream lists folders with the session's current settings, not those it started with.
-        with session_settings(self.spark, small_file_settings(self.spark)):
-            return super().drain(*streams)
+        self.quarantine = self.live_table("quarantine", "log_dir string, file_name string, line string")
 
     def outputs(self, lines: DataFrame) -> Mapping[str, Output]:
-        return {"progress": to_batches(_marks(lines), self._take)}
+        return {"progress": to_batches(lines, self.take)}
 
     def result(self) -> DataFrame:
         return self.progress.read()
 
-    def result_with(self, live_lines: DataFrame) -> DataFrame:
-        """The progress with what live files hold by now, which a stream sees only once they are rolled.
-
-        Lines that the stream has had already count once, and a line that is still being written not yet.
-        """
-        marks = _marks(live_lines).where(F.col("line").isNull())
-        return _progress(_unite_sets(self.seen.read().unionByName(marks.drop("file_name", "line"))))
-
-    def _take(self, marks: DataFrame, trigger: int) -> None:
-        malformed = F.col("line").isNotNull()
-        marks.persist()
+    def take(self, lines: DataFrame, trigger: int) -> None:
+        marks, malformed = _marks(lines).persist(), F.col("line").isNotNull()
         try:
-            self.quarantine.write(marks.where(malformed), trigger)
+            self.quarantine.apply(marks.where(malformed), trigger)
             self.seen.apply(_unite_sets(marks.where(~malformed)), trigger)
         finally:
             marks.unpersist()
         self.progress.apply(_progress(self.seen.read_touched(trigger)), trigger)
 
 
+class LogTail(PollingJob):
+    """Follow the log folders below `root`: store every line once in `lines`, and keep `LogProgress` current.
+
+    The table `readings` says how far each file has been read, so a trigger takes only what has been added
+    since, to new files or to live ones. A line that is still being written waits, and a live file that is
+    renamed or compressed into an archive is not read again. A trigger takes at most `max_files` files and
+    leaves the rest to the next. The job takes no streams.
+    """
+
+    name = "log_tail"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        options: RunOptions = RunOptions(),
+        *,
+        root: str,
+        pattern: str = LOG_FILES,
+        max_files: int = 10_000,
+    ):
+        if max_files < 1:
+            raise ValueError("A trigger must take at least one file")
+        super().__init__(spark, folder, options)
+        self.root, self.pattern, self.max_files = root, pattern, max_files
+        self.applications = LogProgress(spark, folder, options)
+        self.lines = self.live_table("lines", "log_dir string, file_name string, block long, within long, line string")
+        self.readings = self.live_table("readings", log_offsets.READING, newest_wins(*log_offsets.READING_KEY))
+
+    def result(self) -> DataFrame:
+        return self.applications.result()
+
+    def catch_up(self) -> None:
+        last = self.lines.newest()
+        if last is not None and not self.readings.has(last):
+            self._complete(last)
+        trigger = 0 if last is None else last + 1
+        with scratch_folder(self.spark, "log-tail") as scratch:
+            listed = list_log_folders(self.spark, self.root, f"{scratch}/listing", self.pattern)
+            files = listed.where(F.col("file_name").isNotNull())
+            while True:
+                readings = self.readings.read()
+                changed = log_offsets.changed_files(files, readings).orderBy("modified", "log_dir", file_order())
+                due = store(changed.limit(self.max_files), f"{scratch}/due")
+                if due.isEmpty():
+                    return
+                steps = store(log_offsets.plan_steps(due, files, readings, self.root, trigger), f"{scratch}/steps")
+                self._read(steps, trigger, scratch)
+                self._complete(trigger)
+                trigger += 1
+
+    def _read(self, steps: DataFrame, trigger: int, scratch: str) -> None:
+        """Store a trigger's lines. Its readings are written first, so that any later run can complete it."""
+        written = self.lines.changes
+        written.write(read_ranges(log_offsets.ranges_of(steps), self.root), trigger)
+        failed = written.read(trigger).where(F.col("line").isNull()).select(*FILE)
+        if failed.isEmpty():
+            failed = failed.limit(0)
+        else:
+            # These files were rolled after the plan was made. Their archives will go on from the old offsets.
+            failed = store(failed, f"{scratch}/failed")
+            written.write(store(written.read(trigger).join(failed, FILE, "left_anti"), f"{scratch}/lines"), trigger)
+        self.readings.changes.write(log_offsets.readings_after(steps, failed), trigger)
+        self.lines.commit(trigger)
+
+    def _complete(self, trigger: int) -> None:
+        self.applications.take(self.lines.changes.read(trigger), trigger)
+        self.readings.commit(trigger)
+
+
 def _marks(lines: DataFrame) -> DataFrame:
     """Each line's bit in the sets of ids, or its text if it is malformed."""
     event_id = F.coalesce(

@@ -9,14 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventfold.functions.times import minutes_between, shifted
-from eventfold.operators.keyed import union_all
 from eventfold.parcels.changes import CHANGE, changes_as_state, changes_of_batch, combine_changes, state_as_changes
 from eventfold.parcels.entries import StatusCodes, dated_entries
 from eventfold.parcels.history import milestones
 from eventfold.sources.schemas import HISTORY, PARCEL_STATE, require_schema
-from eventfold.sources.versions import VersionedFolder
 from eventfold.streaming.job import Output, RunOptions, StreamJob, to_batches
-from eventfold.streaming.live_table import LiveTable
+from eventfold.streaming.live_table import newest_wins
 
 
 class ParcelStatus(StreamJob):
@@ -38,8 +36,8 @@ class ParcelStatus(StreamJob):
     ):
         super().__init__(spark, folder, options)
         self.codes = codes
-        self.table = LiveTable(spark, f"{folder}/states", CHANGE, combine_changes, obsolete=F.col("deleted"))
-        self.quarantine = VersionedFolder(spark, f"{folder}/quarantine", HISTORY)
+        self.table = self.live_table("states", CHANGE, combine_changes, obsolete=F.col("deleted"))
+        self.quarantine = self.live_table("quarantine", HISTORY)
         if initial is not None:
             self.table.start_from(state_as_changes(require_schema(initial, PARCEL_STATE, "state")))
 
@@ -50,7 +48,7 @@ class ParcelStatus(StreamJob):
         return changes_as_state(self.table.read())
 
     def _take(self, updates: DataFrame, trigger: int) -> None:
-        self.quarantine.write(updates.where(F.col("code").isNull()), trigger)
+        self.quarantine.apply(updates.where(F.col("code").isNull()), trigger)
         self.table.apply(changes_of_batch(updates, self.codes), trigger)
 
 
@@ -59,7 +57,8 @@ class OverdueParcels(StreamJob):
 
     The clock is the latest status date seen so far, so a parcel becomes overdue without sending
     anything. A delivery takes it off the list however late it is reported. A trigger merges the
-    histories of only those parcels that it mentions, and rewrites only those that are waiting.
+    histories of only those parcels that it mentions and stores only those; who is overdue, and for how
+    long, follows from the clock when the list is read.
     """
 
     name = "overdue_parcels"
@@ -75,34 +74,34 @@ class OverdueParcels(StreamJob):
         super().__init__(spark, folder, options)
         self.limit, self.codes = limit, codes
         schema = "code string, handed_over_at timestamp, delivered_at timestamp, last_time timestamp"
-        self.milestones = LiveTable(spark, f"{folder}/milestones", schema, _merge_milestones, lookup_key="code")
-        self.clock = VersionedFolder(spark, f"{folder}/clock", "last_time timestamp")
-        self.waiting = VersionedFolder(spark, f"{folder}/waiting", "code string, handed_over_at timestamp")
-        self.overdue = VersionedFolder(
-            spark, f"{folder}/overdue", "code string, handed_over_at timestamp, waiting_minutes bigint"
+        self.milestones = self.live_table("milestones", schema, _merge_milestones, lookup_key="code")
+        self.clock = self.live_table("clock", "last_time timestamp", _latest_time)
+        self.waiting = self.live_table(
+            "waiting",
+            "code string, handed_over_at timestamp, delivered_at timestamp",
+            newest_wins("code"),
+            obsolete=F.col("delivered_at").isNotNull(),
         )
 
     def outputs(self, updates: DataFrame) -> Mapping[str, Output]:
         return {"overdue": to_batches(dated_entries(updates), self._take)}
 
     def result(self) -> DataFrame:
-        return self.overdue.read()
+        # The clock is stored first, so it has every version that the list has.
+        version = self.waiting.newest()
+        clock = self.clock.read(version).scalar()
+        is_overdue = F.col("delivered_at").isNull() & (shifted("handed_over_at", self.limit) < clock)
+        waited = minutes_between("handed_over_at", clock).alias("waiting_minutes")
+        return self.waiting.read(version).where(is_overdue).select("code", "handed_over_at", waited)
 
     def _take(self, entries: DataFrame, trigger: int) -> None:
         self.milestones.apply(milestones(entries, self.codes), trigger)
-        earlier = self.waiting.newest(below=trigger)
-        if earlier is None:
-            parcels = times = self.milestones.read()
-        else:
-            times = union_all(self.milestones.changes.read(trigger).select("last_time"), self.clock.read(earlier))
-            untouched = self.waiting.read(earlier).join(self.milestones.changes.read(trigger), "code", "left_anti")
-            parcels = union_all(self.milestones.read_touched(trigger), untouched)
-        self.clock.write(times.agg(F.max("last_time").alias("last_time")), trigger)
-        self.waiting.write(parcels.where(F.col("handed_over_at").isNotNull() & F.col("delivered_at").isNull()), trigger)
-
-        clock = self.clock.read(trigger).scalar()
-        overdue = self.waiting.read(trigger).where(shifted("handed_over_at", self.limit) < clock)
-        self.overdue.write(overdue.withColumn("waiting_minutes", minutes_between("handed_over_at", clock)), trigger)
+        self.clock.apply(_latest_time(self.milestones.changes.read(trigger)), trigger)
+        self.waiting.apply(self.milestones.read_touched(trigger).where(F.col("handed_over_at").isNotNull()), trigger)
+
+
+def _latest_time(rows: DataFrame) -> DataFrame:
+    return rows.agg(F.max("last_time").alias("last_time"))
 
 
 def _merge_milestones(rows: DataFrame) -> DataFrame:

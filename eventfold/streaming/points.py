@@ -1,53 +1,63 @@
 """Continuous jobs on the streams of service-point events and parcel events.
 
-The joins take the service-point stream first and the parcel stream second. Their watermark is the
-earlier of the two streams'; rows at or before it are dropped, and buffered rows are let go once
-they can no longer match. `salting` splits the service points that hold much of either stream.
+Jobs on both take the service-point stream first and the parcel stream second. Their watermark is the
+earlier of the two feeds', and there is none until both have had a row. Rows at or before it are
+dropped, and buffered rows are let go once they can no longer match. Run a job `InTimeOrder` if its
+input can be a backlog that does not fit one trigger.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import timedelta
+from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfold.functions.times import STRETCH, delay_text, period_start, stretched
-from eventfold.operators.joins import SALT
+from eventfold.functions.columns import first_reason
+from eventfold.functions.times import MICROSECOND, period_start, shifted
+from eventfold.operators.joins import Side, asof_join
+from eventfold.operators.keyed import join_null_safe
 from eventfold.operators.skew import Salting
-from eventfold.points.lateness import both_feeds, join_watermark
+from eventfold.points.lateness import both_feeds
 from eventfold.points.matching import PARCEL_COLUMNS, PARCEL_TIME, POINT_TIME, MatchRules, match_events, sightings
 from eventfold.sources.catalog import Table
-from eventfold.sources.schemas import PARCEL_EVENT
-from eventfold.sources.versions import VersionedFolder
-from eventfold.streaming.job import (
-    Output,
-    RunOptions,
-    StreamJob,
-    to_batches,
-    to_folder,
-    to_format,
-    to_trigger_partitions,
-)
+from eventfold.sources.schemas import PARCEL_EVENT, POINT_EVENT
+from eventfold.streaming.feeds import LATE, FeedJob, Step
+from eventfold.streaming.job import Output, RunOptions, StreamJob, to_format
+from eventfold.streaming.joins import StreamJoin
 from eventfold.streaming.live_table import LiveTable
 
+_HOUR = timedelta(hours=1)
+_PAIR = (
+    f"mpok_event_id bigint, {POINT_TIME} timestamp, aggregate_id bigint, "
+    f"parcel_id bigint, was_in_mpok boolean, mpok_id bigint, {PARCEL_TIME} timestamp"
+)
+
+
+class _MatchingJob(FeedJob):
+    schema, key, time = "id bigint, mpok_id bigint, event_time timestamp", "mpok_id", "event_time"
 
-class _MatchingJob(StreamJob):
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        options: RunOptions = RunOptions(),
-        salting: Salting = Salting(),
-        rules: MatchRules = MatchRules(),
+        self, spark: SparkSession, folder: str, options: RunOptions = RunOptions(), rules: MatchRules = MatchRules()
     ):
-        super().__init__(spark, folder, options)
-        self.salting, self.rules = self.pinned(salting), rules
+        super().__init__(spark, folder, options, {"mpok": rules.point_delay, "parcel": rules.parcel_delay})
+        self.rules = rules
+        self.require_unchanged("window", str(rules.window))
+
+    def feeds(self, point_events: DataFrame, parcel_events: DataFrame) -> DataFrame:
+        return both_feeds(point_events, parcel_events, carried=())
 
-    def _pairs(self, point_events: DataFrame, parcel_events: DataFrame, how: str = "inner") -> DataFrame:
-        return match_events(point_events, parcel_events, self.rules, self.salting, how)
+    @cached_property
+    def join(self) -> StreamJoin:
+        points, seen = self.buffer("point_events", self.schema), self.buffer("sightings", self.schema)
+        return StreamJoin("mpok", points, "parcel", seen, self._pairs, self.rules.window)
+
+    def _pairs(self, points: DataFrame, seen: DataFrame, salting: Salting) -> DataFrame:
+        point_events = points.withColumnsRenamed({"mpok_id": "aggregate_id", "event_time": POINT_TIME})
+        parcel_events = seen.withColumns({PARCEL_TIME: F.col("event_time"), "was_in_mpok": F.lit(True)})
+        return match_events(point_events, parcel_events, self.rules, salting)
 
 
 class PointParcelJoin(_MatchingJob):
@@ -55,44 +65,33 @@ class PointParcelJoin(_MatchingJob):
 
     name = "point_parcel_join"
 
-    def __init__(
-        self,
-        table: Table,
-        folder: str,
-        options: RunOptions = RunOptions(),
-        salting: Salting = Salting(),
-        rules: MatchRules = MatchRules(),
-    ):
-        super().__init__(table.spark, folder, options, salting, rules)
-        self.table = table
+    def __init__(self, table: Table, folder: str, options: RunOptions = RunOptions(), rules: MatchRules = MatchRules()):
+        super().__init__(table.spark, folder, options, rules)
+        self.table, self.pairs = table, self.named_table(table, _PAIR)
 
-    def outputs(self, point_events: DataFrame, parcel_events: DataFrame) -> Mapping[str, Output]:
-        return {"pairs": to_trigger_partitions(self._pairs(point_events, parcel_events), self.table)}
+    def process(self, step: Step) -> None:
+        self.pairs.apply(self.join.new_pairs(step), step.trigger)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("trigger")
+        return self.table.read()
 
 
 class HourlyMatches(_MatchingJob):
     """Count the matching pairs per service point and UTC hour of the sighting.
 
     Each trigger adds its own counts to the table, so hours that are still open are current too.
-    An aggregation chained to the join could report an hour only a day after its end.
     """
 
     name = "hourly_matches"
 
-    @property
+    @cached_property
     def table(self) -> LiveTable:
-        schema = "mpok_id bigint, hour_start timestamp, pairs bigint"
-        return LiveTable(self.spark, f"{self.folder}/hours", schema, _sum_pairs)
+        return self.live_table("hours", "mpok_id bigint, hour_start timestamp, pairs bigint", _sum_pairs)
 
-    def outputs(self, point_events: DataFrame, parcel_events: DataFrame) -> Mapping[str, Output]:
-        table = self.table
-        pairs = self._pairs(point_events, parcel_events).select(
-            "mpok_id", period_start(PARCEL_TIME, timedelta(hours=1)).alias("hour_start"), F.lit(1).alias("pairs")
-        )
-        return {"hours": to_batches(pairs, lambda batch, trigger: table.apply(_sum_pairs(batch), trigger))}
+    def process(self, step: Step) -> None:
+        hour_start = period_start(PARCEL_TIME, _HOUR).alias("hour_start")
+        pairs = self.join.new_pairs(step).select("mpok_id", hour_start, F.lit(1).alias("pairs"))
+        self.table.apply(_sum_pairs(pairs), step.trigger)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -103,103 +102,73 @@ def _sum_pairs(rows: DataFrame) -> DataFrame:
 
 
 class IdlePointAlerts(_MatchingJob):
-    """Append an alert for each service-point event that saw no parcel, once its window has closed."""
+    """Append an alert for each service-point event that saw no parcel, once its window has closed.
 
-    name = "idle_point_alerts"
-    emits_on_watermark = True
+    No pairs are formed. When the watermark passes the end of an event's window, the event looks back
+    from there for the latest sighting of its point.
+    """
 
-    @property
-    def alerts(self) -> VersionedFolder:
-        schema = f"mpok_event_id bigint, aggregate_id bigint, {POINT_TIME} timestamp"
-        return VersionedFolder(self.spark, f"{self.folder}/alerts", schema)
+    name = "idle_point_alerts"
 
-    def outputs(self, point_events: DataFrame, parcel_events: DataFrame) -> Mapping[str, Output]:
-        unmatched = self._pairs(point_events, parcel_events, how="left").where(F.col("mpok_id").isNull())
-        return {"alerts": to_batches(unmatched.select(*self.alerts.schema.names, SALT), self._take)}
+    @cached_property
+    def alerts(self) -> LiveTable:
+        return self.live_table("alerts", f"mpok_event_id bigint, aggregate_id bigint, {POINT_TIME} timestamp")
 
-    def result(self) -> DataFrame:
-        return self.alerts.read_many().drop("version")
-
-    def _take(self, unmatched: DataFrame, trigger: int) -> None:
-        # An event of a split service point was joined once per salt. All of its copies expire in
-        # the same trigger, and it was idle only if none of them found a parcel.
-        event = self.alerts.schema.names
-        parts = self.salting.right_parts("aggregate_id")
-        idle = (
-            unmatched.groupBy(*event)
-            .agg(F.count_if(F.col(SALT) % parts == 0).alias("repeats"), F.count("*").alias("copies"))
-            .where((F.col("repeats") > 0) & (F.col("copies") == F.col("repeats") * parts))
+    def process(self, step: Step) -> None:
+        points, seen, window = self.join.left, self.join.right, self.rules.window
+        was_open_from, open_from = step.before.shifted(-window), step.after.shifted(-window)
+        for feed, buffer in (("mpok", points), ("parcel", seen)):
+            buffer.add(step.usable(feed), step.trigger, open_from, step.extent(feed))
+        if open_from == was_open_from:
+            return
+        closing = points.so_far(step.trigger, None, was_open_from, open_from - 1)
+        near = seen.so_far(step.trigger, closing, was_open_from, step.after.micros)
+        looked_back = asof_join(
+            Side(closing.withColumn("closed_at", shifted("event_time", window)), "mpok_id", "closed_at"),
+            Side(near.selectExpr("mpok_id AS seen_in", "event_time AS seen_at"), "seen_in", "seen_at"),
+            within=window,
+            salting=self.join.salting(),
         )
-        self.alerts.write(idle.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats"))), trigger)
+        names = {"id": "mpok_event_id", "mpok_id": "aggregate_id", "event_time": POINT_TIME}
+        self.alerts.apply(looked_back.where(F.col("seen_at").isNull()).withColumnsRenamed(names), step.trigger)
 
+    def result(self) -> DataFrame:
+        return self.alerts.read()
 
-class LateRows(StreamJob):
-    """Account for the rows that the joins drop: counts per batch and feed, and the rows themselves.
 
-    Spark reports only how many rows a watermark dropped. This job follows the same two streams
-    and keeps the greatest time of each with its accounts, so its watermark survives a restart.
-    """
+class LateRows(_MatchingJob):
+    """Account for the rows that the joins drop, per `batch_no` and feed. The rows themselves are in `dropped`."""
 
     name = "late_rows"
+    schema = f"{_MatchingJob.schema}, batch_no int"
 
-    def __init__(
-        self, spark: SparkSession, folder: str, options: RunOptions = RunOptions(), rules: MatchRules = MatchRules()
-    ):
-        super().__init__(spark, folder, options)
-        self.rules = rules
-        self.dropped = VersionedFolder(
-            spark, f"{folder}/dropped", "feed string, id bigint, mpok_id bigint, event_time timestamp, batch_no int"
-        )
-        self.accounts = VersionedFolder(
-            spark,
-            f"{folder}/accounts",
-            "batch_no int, feed string, watermark_ts timestamp, arrived bigint, dropped bigint, "
-            "newest map<string,bigint>",
-        )
+    @cached_property
+    def accounts(self) -> LiveTable:
+        schema = "batch_no int, feed string, watermark_ts timestamp, arrived bigint, dropped bigint"
+        return self.live_table("accounts", schema)
 
-    def outputs(self, point_events: DataFrame, parcel_events: DataFrame) -> Mapping[str, Output]:
-        return {"accounts": to_batches(both_feeds(point_events, parcel_events), self._take)}
+    def feeds(self, point_events: DataFrame, parcel_events: DataFrame) -> DataFrame:
+        return both_feeds(point_events, parcel_events)
 
-    def result(self) -> DataFrame:
-        return self.accounts.read_many().drop("newest", "version")
-
-    def _take(self, rows: DataFrame, trigger: int) -> None:
-        earlier = self.accounts.newest(below=trigger)
-        newest = {} if earlier is None else self.accounts.read(earlier).select("newest").first().newest
-
-        def newest_time(feed: str) -> Column:
-            return F.timestamp_micros(F.lit(newest.get(feed)).cast("bigint"))
-
-        watermark = join_watermark(newest_time("mpok"), newest_time("parcel"), self.rules)
-        late = F.col("event_time") <= watermark
-        counts = (
-            rows.groupBy("batch_no", "feed")
-            .agg(
-                F.count("*").alias("arrived"),
-                F.count_if(late).alias("dropped"),
-                F.max(F.unix_micros("event_time")).alias("micros"),
-            )
-            .toArrow()
+    def process(self, step: Step) -> None:
+        counts = step.rows.groupBy("batch_no", "feed").agg(
+            F.count("*").alias("arrived"), F.count_if(F.col("problem") == LATE).alias("dropped")
         )
-        if counts.num_rows == 0:
-            return
-        self.dropped.write(rows.where(late), trigger)
-        for feed, micros in zip(counts["feed"].to_pylist(), counts["micros"].to_pylist()):
-            newest[feed] = max(micros, newest.get(feed, micros))
-        carried = pa.array([newest] * counts.num_rows, pa.map_(pa.string(), pa.int64()))
-        accounts = self.spark.createDataFrame(counts.append_column("newest", carried))
-        self.accounts.write(accounts.withColumn("watermark_ts", watermark).coalesce(1), trigger)
+        self.accounts.apply(counts.withColumn("watermark_ts", step.before.instant()), step.trigger)
+
+    def result(self) -> DataFrame:
+        return self.accounts.read()
 
 
-class DistinctParcelEvents(StreamJob):
+class DistinctParcelEvents(FeedJob):
     """Append each parcel event once, with the batch that first brought it in time.
 
-    Events at or before the watermark are dropped and forgotten; those without a time are
-    quarantined. Copies are removed by an aggregation instead of `dropDuplicates`, which would
-    send every copy of an event to one task before it discards them.
+    Events at or before the watermark are dropped and forgotten; those without a time are quarantined.
+    Copies shrink to one row in every task before they are compared with the events seen earlier.
     """
 
     name = "distinct_parcel_events"
+    schema, key, time = f"{PARCEL_EVENT}, batch_no int", "id", PARCEL_TIME
 
     def __init__(
         self,
@@ -208,36 +177,74 @@ class DistinctParcelEvents(StreamJob):
         options: RunOptions = RunOptions(),
         delay: timedelta = MatchRules.parcel_delay,
     ):
-        super().__init__(spark, folder, options)
-        self.delay = delay
-        self.events = VersionedFolder(spark, f"{folder}/events", f"{PARCEL_EVENT}, batch_no int")
+        super().__init__(spark, folder, options, {"parcel": delay})
+        self.events = self.live_table("events", self.schema)
+        self.seen = self.buffer("seen", f"{PARCEL_EVENT}, digest bigint", key="digest")
+
+    def feeds(self, parcel_events: DataFrame) -> DataFrame:
+        return _timed_feed("parcel", parcel_events, PARCEL_TIME)
+
+    def process(self, step: Step) -> None:
+        digest, extent = F.xxhash64(*PARCEL_COLUMNS), step.extent("parcel")
+        arrived = step.usable("parcel")
+        known = self.seen.earlier(step.trigger, arrived.withColumn("digest", digest), extent.first, extent.last)
+        distinct = arrived.groupBy(*PARCEL_COLUMNS).agg(F.min("batch_no").alias("batch_no"))
+        new = join_null_safe(distinct, known.select(*PARCEL_COLUMNS), PARCEL_COLUMNS, "left_anti")
+        self.events.apply(new, step.trigger)
+        appended = self.events.changes.read(step.trigger)
+        self.seen.add(appended.withColumn("digest", digest), step.trigger, step.after.shifted(MICROSECOND))
 
-    def outputs(self, parcel_events: DataFrame) -> Mapping[str, Output]:
-        timed = F.col(PARCEL_TIME).isNotNull()
-        # On a stream, the current time is that of the trigger, and a retry sees the same one.
-        new = (
-            parcel_events.where(timed)
-            .withColumn("clock", stretched(PARCEL_TIME))
-            .withWatermark("clock", delay_text(self.delay * STRETCH))
-            .withColumn("seen_at", F.current_timestamp())
-            .groupBy(*PARCEL_COLUMNS, "clock")
-            .agg(F.min("batch_no").alias("batch_no"), (F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-            .where("is_new")
-        )
-        return {
-            "events": to_batches(new, self.events.write, "update"),
-            "quarantine": to_folder(parcel_events.where(~timed), f"{self.folder}/quarantine"),
-        }
+    def result(self) -> DataFrame:
+        return self.events.read()
+
+
+class ClosedHours(FeedJob):
+    """Append the number of events of each service point and UTC hour, once the watermark has reached its end.
+
+    An event is late if its hour has closed. Those without a time are quarantined.
+    """
+
+    name = "closed_hours"
+    schema, key, time = POINT_EVENT, "aggregate_id", POINT_TIME
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        options: RunOptions = RunOptions(),
+        delay: timedelta = MatchRules.point_delay,
+    ):
+        super().__init__(spark, folder, options, {"mpok": delay})
+        counts = "aggregate_id bigint, hour_start timestamp, events bigint"
+        self.open, self.closed = self.buffer("open", counts, time="hour_start"), self.live_table("closed", counts)
+
+    def feeds(self, point_events: DataFrame) -> DataFrame:
+        return _timed_feed("mpok", point_events, POINT_TIME)
+
+    def due_at(self) -> Column:
+        return shifted(period_start(POINT_TIME, _HOUR), _HOUR)
+
+    def process(self, step: Step) -> None:
+        was_open_from, open_from = (mark.shifted(MICROSECOND - _HOUR) for mark in (step.before, step.after))
+        hours = step.usable("mpok").groupBy("aggregate_id", period_start(POINT_TIME, _HOUR).alias("hour_start"))
+        self.open.add(hours.agg(F.count("*").alias("events")), step.trigger, open_from)
+        if open_from != was_open_from:
+            closing = self.open.so_far(step.trigger, None, was_open_from, open_from - 1)
+            totals = closing.groupBy("aggregate_id", "hour_start").agg(F.sum("events").alias("events"))
+            self.closed.apply(totals, step.trigger)
 
     def result(self) -> DataFrame:
-        return self.events.read_many().drop("version")
+        return self.closed.read()
+
+
+def _timed_feed(name: str, rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumns({"feed": F.lit(name), "problem": first_reason(no_time=F.col(time).isNull())})
 
 
 class PointTotals(StreamJob):
     """Count each service point's sightings and keep its latest, in the state store alone.
 
-    The job writes no output. Its result is the state, read from the checkpoint, which is also the
-    way to inspect a stopped job or to move it to another number of partitions.
+    The job writes no output. Its result is the state, read from the checkpoint.
     """
 
     name = "point_totals"

@@ -4,19 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from datetime import timedelta
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventfold.functions.columns import first_reason
 from eventfold.functions.times import delay_text
 from eventfold.messages.readings import delimited_readings, json_readings, running_lists, with_plausible_time
 from eventfold.operators.sessions import Sessions
-from eventfold.streaming.job import Output, RunOptions, StreamJob, to_batches, to_folder
+from eventfold.sources.schemas import MESSAGE
+from eventfold.sources.tables import empty_table
+from eventfold.streaming.checkpoints import last_commit
+from eventfold.streaming.job import Output, RunOptions, StreamJob, to_batches
 from eventfold.streaming.live_table import LiveTable, newest_wins
 
 READING_DELAY = timedelta(seconds=10)
 
+# A checkpoint holds a collected list in Spark's binary row format: its length at this byte, and last its items.
+_LENGTH_AT = 16
+_STORED_PAIR = np.dtype([("nulls", "<u8"), ("second", "<i8"), ("v", "<i4"), ("padding", "<i4")])
+
 
 class RunningLists(StreamJob):
     """Keep all values and seconds that each sensor has sent in delimited payloads.
@@ -43,23 +53,30 @@ class RunningLists(StreamJob):
         super().__init__(spark, folder, options)
         self.chunk_seconds, self.watch = chunk_seconds, watch
         schema = "id string, chunk bigint, vs array<int>, seconds array<bigint>"
-        self.table = LiveTable(spark, f"{folder}/lists", schema, newest_wins("id", "chunk"))
+        self.table = self.live_table("lists", schema, newest_wins("id", "chunk"))
 
     def outputs(self, messages: DataFrame) -> Mapping[str, Output]:
         return {"lists": self._lists(delimited_readings(messages))}
 
     def result(self) -> DataFrame:
-        chunks = F.sort_array(F.collect_list(F.struct("chunk", "vs", "seconds"))).alias("chunks")
-        return (
-            self.table.read()
-            .groupBy("id")
-            .agg(chunks)
-            .select("id", F.flatten("chunks.vs").alias("vs"), F.flatten("chunks.seconds").alias("seconds"))
-        )
-
-    def changelog(self) -> DataFrame:
-        """What each `trigger` has emitted."""
-        return self.table.changes.read_many().withColumnRenamed("version", "trigger")
+        return _whole_lists(self.table.read())
+
+    def state(self) -> DataFrame:
+        """The lists that the state store holds, in the shape of the result."""
+        checkpoint = self.checkpoint("lists")
+        if (trigger := last_commit(self.spark, checkpoint)) is None:
+            return _whole_lists(empty_table(self.spark, self.table.changes.schema))
+        pairs = F.sort_array(_stored_pairs("value.buf"))
+        stored = self.spark.read.load(checkpoint, "statestore", batchId=trigger).select("key.*", pairs.alias("pairs"))
+        lists = {"vs": F.array_compact("pairs.v"), "seconds": F.array_compact("pairs.second")}
+        return _whole_lists(stored.toDF("id", "chunk", "pairs").withColumns(lists))
+
+    def changelog(self, since: int = 0) -> DataFrame:
+        """What each `trigger` from `since` on has emitted. Raises if the options' retention does not reach back."""
+        newest = self.table.newest()
+        triggers = range(since, 0 if newest is None else newest + 1)
+        self.table.horizon.require(*triggers)
+        return self.table.changes.read_many(triggers).withColumnRenamed("version", "trigger")
 
     def _lists(self, readings: DataFrame) -> Output:
         whole = self.chunk_seconds is None
@@ -73,18 +90,43 @@ class RunningLists(StreamJob):
             self.watch(self.table.changes.read(trigger), trigger)
 
 
+def _stored_pairs(buffer: str) -> Column:
+    """The pairs of `second` and `v` in a state row's buffer."""
+
+    # Defined here so that it travels to the executors whether or not they have this package.
+    def decode(buffers: pa.Array) -> pa.Array:
+        rows = buffers.to_pylist()
+        lengths = [int.from_bytes(row[_LENGTH_AT : _LENGTH_AT + 8], "little") for row in rows]
+        items = b"".join(row[len(row) - length * _STORED_PAIR.itemsize :] for row, length in zip(rows, lengths))
+        pairs, names = np.frombuffer(items, _STORED_PAIR), ["second", "v"]
+        fields = [pa.array(pairs[name].copy(), mask=pairs["nulls"] >> bit & 1 == 1) for bit, name in enumerate(names)]
+        return pa.ListArray.from_arrays(np.cumsum([0, *lengths]), pa.StructArray.from_arrays(fields, names))
+
+    return F.arrow_udf(decode, "array<struct<second: bigint, v: int>>")(buffer)
+
+
+def _whole_lists(chunks: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("chunk", "vs", "seconds"))).alias("chunks")
+    whole = (F.flatten(f"chunks.{name}").alias(name) for name in ("vs", "seconds"))
+    return chunks.groupBy("id").agg(in_order).select("id", *whole)
+
+
 class JsonRunningLists(RunningLists):
     """Running lists from JSON payloads. Those that are not an object with a string id are quarantined."""
 
     name = "json_running_lists"
 
+    @cached_property
+    def quarantine(self) -> LiveTable:
+        return self.live_table("quarantine", f"{MESSAGE}, problem string")
+
     def outputs(self, messages: DataFrame) -> Mapping[str, Output]:
         problem = first_reason(bad_json=~F.col("valid_json"), no_id=F.col("id").isNull())
         readings = json_readings(messages).withColumn("problem", problem)
         rejected = readings.where(F.col("problem").isNotNull()).select(*messages.columns, "problem")
         return {
             "lists": self._lists(readings.where(F.col("problem").isNull())),
-            "quarantine": to_folder(rejected, f"{self.folder}/quarantine"),
+            "quarantine": to_batches(rejected, self.quarantine.apply),
         }
 
 
@@ -107,7 +149,7 @@ class ReadingWindows(StreamJob):
         super().__init__(spark, folder, options)
         self.window, self.delay = window, delay
         schema = "id string, window_start timestamp, readings bigint, total bigint, low int, high int"
-        self.table = LiveTable(spark, f"{folder}/windows", schema, newest_wins("id", "window_start"))
+        self.table = self.live_table("windows", schema, newest_wins("id", "window_start"))
 
     def outputs(self, messages: DataFrame) -> Mapping[str, Output]:
         windows = (
@@ -143,7 +185,7 @@ class ReadingSessions(StreamJob):
         super().__init__(spark, folder, options)
         self.sessions = Sessions(keys=["id"], sums=["readings", "total"], gap=gap_seconds)
         schema = "id string, first_second bigint, last_second bigint, readings bigint, total bigint"
-        self.table = LiveTable(spark, f"{folder}/sessions", schema, self.sessions.merge)
+        self.table = self.live_table("sessions", schema, self.sessions.merge)
 
     def outputs(self, messages: DataFrame) -> Mapping[str, Output]:
         events = with_plausible_time(delimited_readings(messages)).select(

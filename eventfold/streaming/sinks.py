@@ -1,18 +1,21 @@
-"""Jobs that store any streaming DataFrame as it is."""
+"""Jobs that store any streaming DataFrame as it is, in a number of files that does not follow its triggers."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventfold.sources.catalog import Table
-from eventfold.sources.versions import VersionedFolder
-from eventfold.streaming.job import Output, RunOptions, StreamJob, to_batches, to_table
+from eventfold.streaming.job import Output, RunOptions, StreamJob, to_batches
+from eventfold.streaming.live_table import LiveTable
 
 
 class Changelog(StreamJob):
-    """Keep what each trigger emits, in any output mode. A retried trigger replaces its own rows."""
+    """Keep what each trigger emits, in any output mode, with the number of that `trigger`."""
 
     name = "changelog"
 
@@ -20,14 +23,23 @@ class Changelog(StreamJob):
         super().__init__(spark, folder, options)
         self.mode = mode
         self.emits_on_watermark = mode == "append"
-        self._log = VersionedFolder(spark, f"{folder}/rows")
+
+    @property
+    def log(self) -> LiveTable:
+        schema = StructType.fromJson(json.loads(self.first_run("schema")))
+        return self.live_table("rows", schema.add("trigger", "long"))
 
     def outputs(self, rows: DataFrame) -> Mapping[str, Output]:
-        self._log.schema = rows.schema
-        return {"rows": to_batches(rows, self._log.write, self.mode)}
+        self.require_unchanged("schema", rows.schema.toNullable().json())
+        log = self.log
+
+        def take(emitted: DataFrame, trigger: int) -> None:
+            log.apply(emitted.withColumn("trigger", F.lit(trigger).cast("bigint")), trigger)
+
+        return {"rows": to_batches(rows, take, self.mode)}
 
     def result(self) -> DataFrame:
-        return self._log.read_many().withColumnRenamed("version", "trigger")
+        return self.log.read()
 
 
 class TableAppender(StreamJob):
@@ -36,12 +48,12 @@ class TableAppender(StreamJob):
     name = "table_appender"
     emits_on_watermark = True
 
-    def __init__(self, table: Table, folder: str, options: RunOptions = RunOptions(), partition_by: Sequence[str] = ()):
+    def __init__(self, table: Table, folder: str, options: RunOptions = RunOptions()):
         super().__init__(table.spark, folder, options)
-        self.table, self.partition_by = table, partition_by
+        self.table = table
 
     def outputs(self, rows: DataFrame) -> Mapping[str, Output]:
-        return {"rows": to_table(rows, self.table, self.partition_by)}
+        return {"rows": to_batches(rows, self.named_table(self.table, rows.schema).apply)}
 
     def result(self) -> DataFrame:
         return self.table.read()

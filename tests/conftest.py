@@ -6,6 +6,7 @@ import uuid
 import pytest
 
 from eventfold.session import build_session
+from eventfold.sources import files
 from eventfold.sources.catalog import Namespace
 from tests.awkward import write_awkward_tables
 
@@ -56,3 +57,9 @@ def folder(tmp_path) -> str:
 @pytest.fixture
 def namespace(spark, tmp_path) -> Namespace:
     return Namespace(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "namespace"))
+
+
+@pytest.fixture
+def new_run(monkeypatch):
+    """Calling this lets the library forget which files it has made, as if another process had taken over."""
+    return lambda: monkeypatch.setattr(files, "_OWN_PATHS", set())

@@ -1,15 +1,21 @@
-"""Landing folders that the tests fill one batch at a time."""
+"""Landing folders that the tests fill one batch at a time, and crashes of the jobs that read them."""
 
 from __future__ import annotations
 
+import glob
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
+from eventfold.streaming.job import StreamJob
+
 
 class Landing:
     """Small tables as streams that bring one `batch_no` per trigger, equal numbers together."""
@@ -32,3 +38,27 @@ class Landing:
                 # Streams order files by modification time.
                 os.utime(path / f"{number}.parquet", (1_700_000_000 + number,) * 2)
         return self.streams
+
+
+def forget_last_commit(job: StreamJob) -> None:
+    """Leave the checkpoints as after a crash between a trigger's output and its commit."""
+    for output in job.queries:
+        commits = f"{job.checkpoint(output)}/commits"
+        last = max(int(os.path.basename(path)) for path in glob.glob(f"{commits}/[0-9]*"))
+        for path in glob.glob(f"{commits}/{last}") + glob.glob(f"{commits}/.{last}.crc"):
+            os.remove(path)
+
+
+@contextmanager
+def crash_at(owner: object, name: str, call: int = 1, where=lambda *arguments: True) -> Iterator[None]:
+    """Expect a block to fail because the given call of a function does, counting those that `where` accepts."""
+    original, calls = getattr(owner, name), count(1)
+
+    def failing(*arguments, **options):
+        if where(*arguments) and next(calls) == call:
+            raise RuntimeError("staged crash")
+        return original(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="staged crash"):
+        patch.setattr(owner, name, failing)
+        yield

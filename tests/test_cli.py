@@ -35,6 +35,13 @@ def expected(awkward_dir):
     return lambda sql: duckdb_over(awkward_dir).sql(sql).to_arrow_table()
 
 
+def _forget(namespace, name: str) -> None:
+    """Leave the catalog as a new session would find it."""
+    namespace.spark.sql(f"DROP VIEW IF EXISTS {namespace.table(name).name}")
+    for stored in namespace.storage().table_names():
+        namespace.storage().table(stored).drop()
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert cli.main(["list"]) == 0
     listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
@@ -97,7 +104,7 @@ def test_running_lists_from_files(awkward_dir, folder, capsys):
 def test_the_customer_join_resumes_although_the_catalog_forgot_its_table(spark, namespace, folder, land, expected):
     table = f"{namespace.name}.pairs"
     for batches in ("batch_no < 2", "batch_no >= 2"):
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        _forget(namespace, "pairs")
         land("customer_messages", batches, "topics")
         source = ["--files", land("transaction_messages", batches, "topics")]
         assert cli.main(["join-customers", table, folder, *source, "--state-partitions", "2", "--drain"]) == 0
@@ -111,10 +118,10 @@ def test_the_point_join_resumes_although_the_catalog_forgot_its_table(
     numbers = read_table(spark, awkward_dir, "parcel_events").select("batch_no")
     numbers = numbers.union(read_table(spark, awkward_dir, "mpok_events").select("batch_no"))
     for number in numbers.agg(F.sort_array(F.collect_set("batch_no"))).first()[0]:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        _forget(namespace, "pairs")
         feeds = [land(name, f"batch_no = {number}") for name in ("mpok_events", "parcel_events")]
         assert cli.main(["join-points", *feeds, table, folder, "--state-partitions", "2", "--drain"]) == 0
-    assert_same_rows(spark.table(table).drop("trigger"), expected(points_sql.PAIRS_IN_TIME))
+    assert_same_rows(spark.table(table), expected(points_sql.PAIRS_IN_TIME))
 
 
 def test_a_limit_defers_rows_and_watching_shows_whole_lists(spark, folder, land, expected, capsys):
@@ -127,7 +134,7 @@ def test_a_limit_defers_rows_and_watching_shows_whole_lists(spark, folder, land,
 
 
 def test_every_stream_command_limits_its_triggers(spark, tmp_path, namespace, monkeypatch):
-    limits = []
+    limits, jobs = [], []
     set_option = DataStreamReader.option
 
     def record_limit(reader, name, value):
@@ -135,9 +142,43 @@ def test_every_stream_command_limits_its_triggers(spark, tmp_path, namespace, mo
         return set_option(reader, name, value)
 
     monkeypatch.setattr(DataStreamReader, "option", record_limit)
-    monkeypatch.setattr(cli, "_stream", lambda *arguments: None)
+    monkeypatch.setattr(cli, "_stream", lambda job, *arguments: jobs.append(job))
     empty, table = str(tmp_path), f"{namespace.name}.pairs"
     cli.main(["follow-logs", empty, f"{empty}/_logs", "--max-files", "3"])
     cli.main(["join-customers", table, f"{empty}/_customers", "--files", empty, "--max-bytes", "5"])
     cli.main(["join-points", empty, empty, table, f"{empty}/_points"])
-    assert limits == [3, 5, 5, *[trigger_bytes(spark)] * 2]
+    assert [jobs[0].max_files, *limits] == [3, 5, 5, *[trigger_bytes(spark)] * 2]
+
+
+def test_a_byte_limit_costs_the_point_join_no_pair(spark, namespace, folder, tmp_path, awkward_dir, expected, capsys):
+    feeds = {name: str(tmp_path / name) for name in ("mpok_events", "parcel_events")}
+    # The newest rows land first.
+    for batches in ("batch_no >= 2", "batch_no < 2"):
+        for name, landing in feeds.items():
+            read_table(spark, awkward_dir, name).where(batches).coalesce(1).write.mode("append").parquet(landing)
+    table = f"{namespace.name}.pairs"
+    assert cli.main(["join-points", *feeds.values(), table, folder, "--max-bytes", "1", "--drain"]) == 0
+    assert_same_rows(spark.table(table), expected(points_sql.ALL_PAIRS))
+    assert capsys.readouterr().out.endswith("\n0 rows came too late\n")
+
+
+def test_a_stopped_job_is_rescaled_and_resumed(spark, folder, land, expected):
+    def drain(batches: str) -> None:
+        source = ["--files", land("reading_messages", batches)]
+        assert cli.main(["running-lists", "readings", folder, *source, "--state-partitions", "1", "--drain"]) == 0
+
+    drain("batch_no < 2")
+    assert cli.main(["rescale", folder, "3"]) == 0
+    drain("batch_no >= 2")
+    job = RunningLists(spark, folder)
+    assert_same_rows(job.result(), expected(messages_sql.RUNNING_LISTS))
+    assert spark.read.load(job.checkpoint("lists"), "state-metadata").first().numPartitions == 3
+
+
+def test_what_an_earlier_run_wrote_is_listed_once_it_has_expired(folder, land, capsys, new_run):
+    assert cli.main(["parcel-state", land("parcel_updates", "batch_no = 0"), folder]) == 0
+    new_run()
+    assert cli.main(["parcel-state", land("parcel_updates", "batch_no > 0"), folder, "--keep-versions", "1"]) == 0
+    capsys.readouterr()
+    assert cli.main(["superseded", folder]) == 0
+    assert capsys.readouterr().out.split() == [f"{folder}/quarantine/manifests/0.json", f"{folder}/states/version=0"]

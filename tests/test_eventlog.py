@@ -16,7 +16,6 @@ from eventfold.eventlog import applications, graphs, tasks
 from eventfold.eventlog.kinds import BLOCK_MANAGER_ADDED, JOB_END, JOB_START, SQL_START
 from eventfold.eventlog.replay import ReplayError, replay_folders, replayed_events
 from eventfold.eventlog.screening import malformed_lines, report_unknown_events, report_unknown_properties
-from eventfold.session import session_settings
 from eventfold.sources.log_folders import scan_log_folders
 from eventfold.sources.schemas import LOG_LINE, TABLES
 from tests.rows import frame, rows_of, sorted_rows
@@ -58,13 +57,12 @@ def test_archives_come_by_name_and_the_live_file_last(spark, tmp_path, folder):
         ("b +%", 1, OLDER, 1, "1"),
         ("b +%", 2, NEWER, 1, "2"),
     ]
-    assert scan.folders_without_logs == ["c", "empty"]
+    assert sorted_rows(scan.folders_without_logs) == [("c",), ("empty",)]
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, folder):
     root = _write(tmp_path / "logs", {"events_10_app": [str(n) for n in range(3, 5_000)], "events_9_app": ["1", "2"]})
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 2_000}):
-        lines = scan_log_folders(spark, root, folder, pattern="events_*").lines
+    lines = scan_log_folders(spark, root, folder, pattern="events_*", block_bytes=2_000).lines
     assert sorted_rows(lines, "log_dir", "seq_no", "line") == [(".", n, str(n)) for n in range(1, 5_000)]
 
 

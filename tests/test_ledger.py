@@ -56,7 +56,7 @@ def test_a_late_message_takes_over_a_booking_and_corrects_later_balances(spark,
         ("a", date(2025, 3, 4), 0, 1, 0, Decimal("7.01")),
         ("a", date(2025, 3, 5), 1, 0, 7, Decimal("14.01")),
     ]
-    assert sorted_rows(job.quarantine.read_many(), "problem") == [("bad_total",), ("no_key",)]
+    assert sorted_rows(job.quarantine.read(), "problem") == [("bad_total",), ("no_key",)]
     with pytest.raises(ValueError, match="retry_period"):
         TransactionLedger(spark, folder, OPTIONS, timedelta(seconds=11)).drain(*landing.streams)
 

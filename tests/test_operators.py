@@ -136,8 +136,9 @@ def test_joins_reject_what_they_cannot_do(spark):
     left, right = _sides(spark, [], [])
     with pytest.raises(ValueError, match="before it begins"):
         interval_join(left, right, until=timedelta(0), since=timedelta(hours=1))
+    stream = spark.readStream.load(format="rate")
     with pytest.raises(ValueError, match="two streams"):
-        interval_join(left, right, until=timedelta(hours=1), how="left")
+        interval_join(*(Side(stream, "value", "timestamp", prefix) for prefix in "ab"), until=timedelta(hours=1))
     with pytest.raises(ValueError, match="prefixes"):
         keyed_join(left, left)
 
@@ -165,7 +166,6 @@ def test_salting_evens_out_a_key_with_a_third_of_the_rows(spark, folder, hot_sid
     sides = (rows.select("k"), few) if hot_side == "left" else (few, rows.select("k"))
     salting = Salting.measure(*sides, partitions=16)
     assert (len(salting.left), len(salting.right)) == ((1, 0) if hot_side == "left" else (0, 1))
-    assert Salting.from_json(salting.to_json()) == salting
     salts = (salting.left_salts if hot_side == "left" else salting.right_salts)(rows, "k")
     largest = rows.select("k", salts.alias("salt")).groupBy("k", "salt").count().agg(F.max("count")).first()[0]
     assert largest < 30_000 / 16 / 2
@@ -176,6 +176,7 @@ def test_only_small_tables_are_broadcast(spark):
     assert sorted_rows(small) == [(0,), (1,), (2,)]
     assert "broadcast" in small._jdf.queryExecution().analyzed().toString()
     assert broadcast_if_small(large, max_rows=3) is large
+    assert broadcast_if_small(large, max_bytes=16) is large
 
 
 @pytest.mark.parametrize("slice_seconds", [7, 60, 3600])

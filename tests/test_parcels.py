@@ -75,7 +75,7 @@ def test_where_batches_and_history_part_ways(spark, folder):
         ("tied", "12:00", T, N, T),
     ]
     assert dict(rows_of(summarize(store.states.read_many()), "code", "ever_dor"))["revived"]
-    assert store.quarantine.read_many().count() == 2
+    assert store.quarantine.read().count() == 2
 
 
 def test_status_codes_and_deleting_are_choices(spark):
@@ -105,7 +105,7 @@ def test_replay_continues_from_the_last_complete_state(spark, awkward_dir, folde
     for _ in range(2):
         assert sorted_rows(ParcelStore(spark, folder).replay(updates)) == expected
     assert os.path.getmtime(f"{store.states.path_of(2)}/_SUCCESS") == written_at
-    assert store.quarantine.read_many().count() == updates.where(F.col("code").isNull()).count() > 0
+    assert store.quarantine.read().count() == updates.where(F.col("code").isNull()).count() > 0
 
 
 def test_merging_again_changes_nothing_and_a_failure_keeps_the_state(spark, awkward_dir, folder):

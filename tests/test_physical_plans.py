@@ -30,6 +30,7 @@ def _executed_plan(spark, job, folder: str) -> str:
         eventlogs.eventlog_operator_memory,
         eventlogs.eventlog_run_regressions,
         eventlogs.eventlog_sql_costs,
+        eventlogs.eventlog_stage_states,
         eventlogs.eventlog_stragglers,
         eventlogs.eventlog_stream_progress,
         eventlogs.eventlog_task_concurrency,

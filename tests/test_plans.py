@@ -28,6 +28,7 @@ JOBS = {
     parcels.parcel_status_replay: parcels_sql.STATE_FROM_EMPTY,
     parcels.parcel_status_merge: parcels_sql.STATE_AFTER_ONE_MERGE,
     parcels.parcel_status_summary: parcels_sql.STATE_SUMMARY,
+    parcels.parcel_state_retention: parcels_sql.KEPT_STATES,
     parcels.parcel_state_changes: parcels_sql.STATE_CHANGES,
     parcels.parcel_status_transitions: parcels_sql.ENTRY_PREVIEWS,
     parcels.parcel_stale_states: parcels_sql.STALE_STATES,
@@ -51,6 +52,7 @@ JOBS = {
     points.stream_state_export: points_sql.POINT_TOTALS,
     tables.table_publish: tables_sql.EVENTS_WITH_DATE,
     tables.table_replace: tables_sql.DISTINCT_POINT_EVENTS,
+    tables.table_reshape: tables_sql.RESHAPED_EVENTS,
     tables.table_incremental_load: tables_sql.LOADED_EVENTS_PER_DAY,
     messages.decode_delimited_readings: messages_sql.TYPED_READINGS,
     messages.decode_keyed_transactions: messages_sql.TYPED_TRANSACTIONS,
@@ -81,6 +83,7 @@ JOBS = {
     eventlogs.eventlog_stream_progress: eventlogs_sql.STREAM_PROGRESS,
     eventlogs.eventlog_tasks: eventlogs_sql.TASKS,
     eventlogs.eventlog_stage_metrics: eventlogs_sql.STAGE_METRICS,
+    eventlogs.eventlog_stage_states: eventlogs_sql.STAGE_STATES,
     eventlogs.eventlog_stragglers: eventlogs_sql.STRAGGLERS,
     eventlogs.eventlog_task_concurrency: eventlogs_sql.TASK_CONCURRENCY,
     eventlogs.eventlog_task_time_model: eventlogs_sql.RUN_TIME_LINES,
@@ -173,10 +176,14 @@ def test_on_awkward_tables(spark, awkward_dir, job):
     [
         parcels.parcel_status_summary,
         parcels.parcel_state_changes,
+        parcels.parcel_state_retention,
         parcels.parcel_status_sorted_export,
         points.mpok_join_repair,
         tables.table_incremental_load,
+        tables.table_reshape,
+        streams.pairs_of_a_backlog,
         eventlogs.eventlog_replay,
+        eventlogs.eventlog_stage_states,
     ],
     ids=_name,
 )

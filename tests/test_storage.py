@@ -14,9 +14,10 @@ from eventfold.points.lateness import lost_pairs, repair
 from eventfold.points.loading import load_deliveries
 from eventfold.session import session_settings
 from eventfold.sources import files
+from eventfold.sources.expiry import Retention
 from eventfold.sources.exports import export_sorted
 from eventfold.sources.files import Storage
-from eventfold.sources.schemas import TABLES, SchemaError
+from eventfold.sources.schemas import TABLES
 from eventfold.sources.tables import read_table
 from eventfold.sources.versions import VersionedFolder
 from eventfold.streaming.live_table import LiveTable, newest_wins
@@ -39,7 +40,7 @@ def test_only_complete_versions_count(spark, folder):
     assert versions.add(spark.range(4)).count() == 4
 
 
-def test_a_live_table_reads_the_same_across_compaction_and_retries(spark, folder):
+def test_a_live_table_reads_the_same_across_compaction_and_retries(spark, folder, new_run):
     table = LiveTable(spark, folder, "k string, v int", newest_wins("k"), compact_every=2, lookup_key="k")
     expected = {}
     for trigger, changes in enumerate([{"a": 1, "b": 1}, {"a": 2}, {}, {"c": 3, "b": None}, {"a": 4}]):
@@ -48,6 +49,8 @@ def test_a_live_table_reads_the_same_across_compaction_and_retries(spark, folder
             table.apply(frame(spark, "k string, v int", changes.items()), trigger)
         assert sorted_rows(table.read()) == sorted(expected.items())
         assert sorted_rows(table.read_touched(trigger)) == sorted(changes.items())
+    new_run()
+    table.expire(Retention(versions=1))
     assert table.snapshots.versions() and table.changes.path_of(0) in table.superseded()
     assert not any(f"{path}/" in file for path in table.superseded() for file in table.read().inputFiles())
     assert sorted_rows(LiveTable(spark, folder, "k string, v int", newest_wins("k")).read()) == sorted(expected.items())
@@ -93,63 +96,6 @@ def test_work_happens_in_the_shared_folder(spark, monkeypatch):
         files.work_folder(spark, "test")
 
 
-def test_publishing_twice_keeps_one_copy(spark, namespace):
-    table, rows = namespace.table("events"), frame(spark, "p string, id bigint", [("x", 1), (None, 2), ("x", 1)])
-    for _ in range(2):
-        published = table.publish(rows, partition_by=["p"], properties={"team": "it's ours"})
-    assert sorted_rows(published) == [(1, "x"), (1, "x"), (2, None)]
-    assert (table.partition_columns(), table.properties()) == (["p"], {"team": "it's ours"})
-    assert namespace.table_names() == ["events"]
-
-
-def test_a_column_is_added_without_rewriting_old_rows(spark, namespace, tmp_path):
-    table = namespace.table("events")
-    table.publish(frame(spark, "id bigint, p string", [(1, "x")]), partition_by=["p"])
-    old_files = _data_files(tmp_path)
-    newer = frame(spark, "z int, p string, id bigint", [(5, "y", 2)])
-    with pytest.raises(SchemaError, match="z is not a column"):
-        table.append(newer)
-    with pytest.raises(SchemaError, match="id is bigint in the table but string"):
-        table.append(newer.withColumn("id", F.lit("2")), add_columns=True)
-    assert table.read().columns == ["id", "p"]
-
-    table.append(newer, add_columns=True)
-    table.append(frame(spark, "id bigint", [(3,)]))
-    assert sorted_rows(table.read(), "id", "z", "p") == [(1, None, "x"), (2, 5, "y"), (3, None, None)]
-    assert old_files.items() <= _data_files(tmp_path).items()
-
-
-def test_rebuilding_keeps_the_old_table_until_the_new_one_is_complete(spark, namespace):
-    table = namespace.table("events")
-    table.publish(frame(spark, "id bigint, old int, p string", [(1, 2, "x")]), ["p"], {"team": "a"})
-    with pytest.raises(Exception, match="lost"):
-        table.rebuild(lambda rows: rows.withColumn("old", F.raise_error("lost").cast("int")))
-    assert rows_of(table.read()) == [(1, 2, "x")]
-
-    assert rows_of(table.rebuild(lambda rows: rows.drop("old"))) == [(1, "x")]
-    assert (
-        table.partition_columns(), table.properties(), namespace.table_names()
-    ) == (["p"], {"team": "a"}, ["events"])
-
-
-@pytest.mark.parametrize(
-    "left_behind, verdict, survivor",
-    [
-        ({"t": "old"}, None, "old"),
-        ({"t": "old", "t__staging": "half"}, "undone", "old"),
-        ({"t__retired": "old", "t__staging": "new"}, "finished", "new"),
-        ({"t__retired": "old", "t": "new"}, "finished", "new"),
-        ({"t__retired": "old"}, "undone", "old"),
-    ],
-)
-def test_an_interrupted_swap_is_settled(spark, namespace, left_behind, verdict, survivor):
-    for name, content in left_behind.items():
-        frame(spark, "content string", [(content,)]).write.saveAsTable(namespace.table(name).name)
-    assert namespace.table("t").recover() == verdict
-    assert rows_of(namespace.table("t").read()) == [(survivor,)]
-    assert namespace.table_names() == ["t"]
-
-
 def test_loading_inserts_only_what_is_new(spark, namespace, folder, tmp_path):
     monday, tuesday, wednesday = (at(f"2025-03-0{day} 01:00") for day in (3, 4, 5))
     first = [(1, None, None, monday, 0), (1, None, None, monday, 0), (2, True, 7, tuesday, 0), (3, True, 7, None, 0)]

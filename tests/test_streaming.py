@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import glob
 import json
-import os
 from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
@@ -13,28 +11,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from eventfold.messages.customers import busy_customers
-from eventfold.operators.skew import Salting
 from eventfold.parcels.changes import CHANGE, changes_as_state, changes_of_batch, combine_changes, state_as_changes
 from eventfold.plans import messages, messages_sql, parcels_sql, points_sql
 from eventfold.plans.streams import state_per_partition
 from eventfold.plans.workspace import stored_topic
 from eventfold.points.lateness import lost_pairs
-from eventfold.points.matching import busy_points, match_events
+from eventfold.points.matching import match_events
 from eventfold.session import session_settings
-from eventfold.sources.log_folders import follow_log_folders
 from eventfold.sources.schemas import TABLES
 from eventfold.sources.tables import read_table
 from eventfold.streaming.archive import TopicArchive, archive_volume
-from eventfold.streaming.customers import (
-    CurrentCustomers,
-    CustomerSpending,
-    CustomerTransactions,
-    RecentCustomerTransactions,
-)
+from eventfold.streaming.customers import CurrentCustomers, CustomerSpending, CustomerTransactions
 from eventfold.streaming.job import RunOptions, StreamJob, to_format
 from eventfold.streaming.live_table import LiveTable
-from eventfold.streaming.logs import LogProgress
+from eventfold.streaming.logs import LogTail
 from eventfold.streaming.monitor import monitored
 from eventfold.streaming.parcels import OverdueParcels, ParcelStatus
 from eventfold.streaming.points import (
@@ -48,19 +38,12 @@ from eventfold.streaming.points import (
 from eventfold.streaming.readings import JsonRunningLists, ReadingSessions, ReadingWindows, RunningLists
 from eventfold.streaming.sinks import Changelog
 from tests.comparison import assert_same_rows, duckdb_over
-from tests.landing import Landing
+from tests.landing import Landing, forget_last_commit
 from tests.rows import at, frame, rows_of, sorted_rows
 
 ROCKSDB = RunOptions(state_partitions=2)
-
-
-def _forget_last_commit(job: StreamJob) -> None:
-    """Leave the checkpoints as after a crash between a trigger's output and its commit."""
-    for output in job.queries:
-        commits = f"{job.checkpoint(output)}/commits"
-        last = max(int(os.path.basename(path)) for path in glob.glob(f"{commits}/[0-9]*"))
-        for path in glob.glob(f"{commits}/{last}") + glob.glob(f"{commits}/.{last}.crc"):
-            os.remove(path)
+# As if the tables were large: every trigger's rows are merged into buckets, and any frequent key is split.
+FINE = RunOptions(state_partitions=100, bucket_bytes=4096)
 
 
 @pytest.fixture
@@ -71,7 +54,7 @@ def check(awkward_dir, tmp_path):
         landing = Landing(tmp_path / "landing", tables)
         crashed = make_job()
         crashed.drain(*landing.land(2))
-        _forget_last_commit(crashed)
+        forget_last_commit(crashed)
         streams = landing.land()
         resumed = make_job()
         assert_same_rows(view(resumed.drain(*streams)), duckdb_over(awkward_dir).sql(sql).to_arrow_table())
@@ -100,10 +83,6 @@ def _rows_let_go(job: StreamJob, output: str) -> int:
     return sum(operator.numRowsRemoved for report in reports for operator in report.stateOperators)
 
 
-def _quarantined(job: StreamJob):
-    return job.spark.read.parquet(f"{job.folder}/quarantine")
-
-
 def test_running_lists(spark, folder, check, topic):
     check(
         lambda: RunningLists(spark, folder, ROCKSDB, chunk_seconds=60), [topic("readings")], messages_sql.RUNNING_LISTS
@@ -114,7 +93,7 @@ def test_json_running_lists(spark, folder, check, topic):
     job = check(
         lambda: JsonRunningLists(spark, folder, ROCKSDB), [topic("readings-json")], messages_sql.JSON_RUNNING_LISTS
     )
-    assert set(rows_of(_quarantined(job), "problem")) == {("bad_json",), ("no_id",)}
+    assert set(rows_of(job.quarantine.read(), "problem")) == {("bad_json",), ("no_id",)}
 
 
 def test_reading_windows(spark, folder, check, topic):
@@ -132,26 +111,26 @@ def test_customer_spending(spark, folder, check, topic):
 
 def test_current_customers(spark, folder, check, topic):
     job = check(lambda: CurrentCustomers(spark, folder, ROCKSDB), [topic("customers")], messages_sql.CURRENT_CUSTOMERS)
-    assert job.quarantine.read_many().count() == topic("customers").where("msg_key IS NULL").count() > 0
+    assert job.quarantine.read().count() == topic("customers").where("msg_key IS NULL").count() > 0
 
 
-def test_customer_transactions_keep_the_salting_of_their_first_run(namespace, folder, check, topic):
-    saltings = iter([busy_customers(topic("customers"), topic("transactions"), 100), Salting()])
+def test_customer_transactions(namespace, folder, check, topic):
+    options = iter([FINE, ROCKSDB])
     job = check(
-        lambda: CustomerTransactions(namespace.table("pairs"), folder, ROCKSDB, next(saltings)),
+        lambda: CustomerTransactions(namespace.table("pairs"), folder, next(options)),
         [topic("customers"), topic("transactions")],
         messages_sql.CUSTOMER_PAIRS,
     )
-    assert set(rows_of(_quarantined(job), "problem")) == {("no_key",), ("no_name",), ("bad_total",)}
+    assert set(rows_of(job.quarantine.read(), "problem")) == {("no_key",), ("no_name",), ("bad_total",)}
 
 
 def test_customer_transactions_within_a_day(namespace, folder, check, topic):
     job = check(
-        lambda: RecentCustomerTransactions(namespace.table("pairs"), folder),
+        lambda: CustomerTransactions(namespace.table("pairs"), folder, within=timedelta(hours=24)),
         [topic("customers"), topic("transactions")],
         messages_sql.CUSTOMER_PAIRS_WITHIN_A_DAY,
     )
-    assert set(rows_of(job.quarantine.read_many(), "problem")) == {("no_key",), ("no_name",), ("bad_total",)}
+    assert set(rows_of(job.quarantine.read(), "problem")) == {("no_key",), ("no_name",), ("bad_total",)}
 
 
 def test_messages_that_are_days_out_of_order_still_pair_and_other_days_are_not_read(spark, namespace, folder, tmp_path):
@@ -162,21 +141,11 @@ def test_messages_that_are_days_out_of_order_still_pair_and_other_days_are_not_r
 
     customers = topic("customers", b"Ann", [[0, 20], [], [9]])
     payments = topic("transactions", b'{"total": 1}', [[10, 21], [1, 5], [20]])
-    job = RecentCustomerTransactions(namespace.table("pairs"), folder)
+    job = CustomerTransactions(namespace.table("pairs"), folder, within=timedelta(hours=24))
     pairs = job.drain(*_published(tmp_path, customers=customers, payments=payments))
     assert sorted_rows(pairs, "customer_offset", "txn_offset") == [(0, 1), (9, 10), (20, 20), (20, 21)]
-    day = at("2025-03-10").toordinal() - at("1970-01-01").toordinal()
-    read = {path.split("/")[-3] for path in job.messages_near([day], 2).inputFiles()}
-    assert read == {f"day={day}", f"day={day + 1}"}
-
-
-def test_a_key_that_turns_hot_after_the_start_is_spread(spark, namespace, folder, tmp_path):
-    customers = _messages(spark, "customers", [(b"1", b"Ann")])
-    payments = _messages(spark, "transactions", [], [(b"1", b'{"total": 1}')] * 400)
-    job = CustomerTransactions(namespace.table("pairs"), folder, RunOptions(state_partitions=4), Salting(spread=16))
-    assert job.drain(*_published(tmp_path, customers=customers, payments=payments)).count() == 400
-    state = spark.read.format("statestore").option("joinSide", "right").load(job.checkpoint("pairs"))
-    assert max(count for _, count in rows_of(state.groupBy("partition_id").count())) < 200
+    since, until = (round(at(day).timestamp() * 1e6) for day in ("2025-03-10", "2025-03-11"))
+    assert {path.split("/")[-2] for path in job.join.right.earlier(3, None, since, until).inputFiles()} == {"version=0"}
 
 
 def test_lateness_is_judged_to_the_microsecond(spark, namespace, folder, tmp_path):
@@ -212,7 +181,7 @@ def test_parcel_status(spark, folder, check, table):
     job = check(
         lambda: ParcelStatus(spark, folder, initial=table("parcel_states")), [updates], parcels_sql.STATE_FROM_STORED
     )
-    assert job.quarantine.read_many().count() == updates.where("code IS NULL").count() > 0
+    assert job.quarantine.read().count() == updates.where("code IS NULL").count() > 0
 
 
 @pytest.mark.parametrize("compact_every", [1, 2, 3])
@@ -228,36 +197,34 @@ def test_parcel_changes_combine_across_compactions(spark, awkward_dir, folder, t
 
 def test_overdue_parcels(spark, folder, check, table):
     job = check(lambda: OverdueParcels(spark, folder), [table("parcel_updates")], parcels_sql.OVERDUE_PARCELS)
-    assert job.overdue.versions() == [0, 1, 2, 3]
+    assert job.waiting.versions() == [0, 1, 2, 3]
 
 
 def test_point_parcel_join(namespace, folder, check, feeds):
-    salting = busy_points(*feeds, 100)
-    job = check(
-        lambda: PointParcelJoin(namespace.table("pairs"), folder, ROCKSDB, salting), feeds, points_sql.PAIRS_IN_TIME
-    )
-    assert _rows_let_go(job, "pairs") > 0
+    job = check(lambda: PointParcelJoin(namespace.table("pairs"), folder, FINE), feeds, points_sql.PAIRS_IN_TIME)
+    _, arrived, dropped = job.progress()
+    assert 0 < job.join.right.held_rows() < arrived["parcel"] - dropped["parcel"]
 
 
 def test_hourly_matches(spark, folder, check, feeds):
     check(lambda: HourlyMatches(spark, folder, ROCKSDB), feeds, points_sql.HOURLY_PAIRS)
 
 
-def test_idle_point_alerts_when_every_point_is_split(spark, folder, check, feeds):
-    points = busy_points(*feeds, 1_000)
-    salting = Salting(dict.fromkeys(points.left, 2), dict.fromkeys(points.right, 3))
-    check(lambda: IdlePointAlerts(spark, folder, ROCKSDB, salting), feeds, points_sql.IDLE_EVENTS)
+def test_idle_point_alerts_when_every_point_is_split(spark, folder, check, feeds, monkeypatch):
+    monkeypatch.setattr("eventfold.operators.splits._LEAST_ROWS", 2)
+    job = check(lambda: IdlePointAlerts(spark, folder, FINE), feeds, points_sql.IDLE_EVENTS)
+    assert job.join.salting().left and job.join.salting().right
 
 
 def test_late_rows(spark, folder, check, feeds):
     job = check(lambda: LateRows(spark, folder), feeds, points_sql.LATE_ROWS)
-    assert job.dropped.read_many().count() == job.result().agg(F.sum("dropped")).first()[0] > 0
+    assert job.dropped.read().count() == job.result().agg(F.sum("dropped")).first()[0] > 0
 
 
 def test_distinct_parcel_events(spark, folder, check, feeds):
-    job = check(lambda: DistinctParcelEvents(spark, folder, ROCKSDB), feeds[1:], points_sql.DISTINCT_EVENTS_IN_TIME)
-    assert _rows_let_go(job, "events") > 0
-    assert _quarantined(job).count() == feeds[1].where("parcel_origin_timestamp IS NULL").count() > 0
+    job = check(lambda: DistinctParcelEvents(spark, folder, FINE), feeds[1:], points_sql.DISTINCT_EVENTS_IN_TIME)
+    assert 0 < job.seen.held_rows() < job.result().count()
+    assert job.quarantine.read().count() == feeds[1].where("parcel_origin_timestamp IS NULL").count() > 0
 
 
 @pytest.mark.parametrize("partitions", [1, 5])
@@ -340,10 +307,10 @@ def test_log_progress_reads_each_file_once(spark, folder, tmp_path):
     def job_event(kind: str, job_id: int) -> dict:
         return {"Event": f"SparkListenerJob{kind}", "Job ID": job_id}
 
-    def drain() -> LogProgress:
-        job = LogProgress(spark, folder)
-        job.drain(follow_log_folders(spark, str(tmp_path / "logs"), max_files_per_trigger=1))
-        return job
+    def drain():
+        job = LogTail(spark, folder, root=str(tmp_path / "logs"), max_files=1)
+        job.drain()
+        return job.applications
 
     task = {"Event": "SparkListenerTaskEnd", "Task Info": {"Task ID": 63}}
     write("a/eventlog-2", job_event("End", 0), job_event("Start", 64), task, "junk")
@@ -355,7 +322,7 @@ def test_log_progress_reads_each_file_once(spark, folder, tmp_path):
     job = drain()
     assert sorted_rows(job.result()) == [("_b", 0, 0, 0, False), ("a", 2, 1, 1, True)]
     assert rows_of(job.progress.changes.read(), "log_dir") == [("a",)]
-    assert rows_of(job.quarantine.read_many(), "log_dir", "file_name", "line") == [("a", "eventlog-2", '"junk"')]
+    assert rows_of(job.quarantine.read(), "log_dir", "file_name", "line") == [("a", "eventlog-2", '"junk"')]
 
 
 class _Discard(StreamJob):
