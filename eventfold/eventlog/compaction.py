@@ -26,8 +26,11 @@ from eventfold.sources.versions import store
 # The kinds of event that go when the job, stage or execution with their id is settled.
 _SUBJECTS = {
     "job_id": (kinds.JOB_START.only("stage_ids", "execution_id"), kinds.JOB_END.only("job_result")),
-    "stage_id": tuple(
-        kind.only("stage_id") for kind in (kinds.STAGE_SUBMITTED, kinds.STAGE_COMPLETED, kinds.TASK_START, kinds.TASK_END)
+    "stage_id": (
+        kinds.STAGE_SUBMITTED.only(),
+        kinds.STAGE_COMPLETED.only(),
+        kinds.TASK_START.only("stage_id"),
+        kinds.TASK_END.only("stage_id"),
     ),
     "execution_id": (kinds.SQL_START.only(), kinds.SQL_END.only("error")),
 }

@@ -30,7 +30,9 @@ class Extent(NamedTuple):
         return (since is None or since <= self.last) and (until is None or self.first <= until)
 
 
-def measure(rows: DataFrame, groups: Sequence[str], key: Column, micros: Column, partitions: int) -> dict[tuple, Extent]:
+def measure(
+    rows: DataFrame, groups: Sequence[str], key: Column, micros: Column, partitions: int
+) -> dict[tuple, Extent]:
     """The extent of each of a few groups of rows, in one pass and in memory that follows `partitions` alone.
 
     A key is heavy if it would fill about a quarter of one of so many even partitions.

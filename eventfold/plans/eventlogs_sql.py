@@ -462,7 +462,8 @@ attempts AS (
     WHERE stage_id IS NOT NULL AND stage_attempt IS NOT NULL
 ),
 listed AS (
-    SELECT log_dir, stage_id, list_sort(list(DISTINCT job_id)) AS job_ids, bool_or(job_ends.seq_no IS NULL) AS is_awaited
+    SELECT log_dir, stage_id, list_sort(list(DISTINCT job_id)) AS job_ids,
+           bool_or(job_ends.seq_no IS NULL) AS is_awaited
     FROM (SELECT log_dir, job_id, unnest(stage_ids) AS stage_id FROM job_starts)
     LEFT JOIN job_ends USING (log_dir, job_id) WHERE stage_id IS NOT NULL GROUP BY ALL
 )

@@ -31,8 +31,9 @@ from pyspark.sql.types import StructType
 # This module travels with each job, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The codec of each file name extension. Arrow lacks the block formats of the last four.
-CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd", "zstd": "zstd"} | dict.fromkeys(("deflate", "lz4", "lzf", "snappy"))
+# The codec of each file name extension; none for Hadoop's and Spark's block formats, which Arrow lacks.
+CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd", "zstd": "zstd"}
+CODECS |= dict.fromkeys(("deflate", "lz4", "lzf", "snappy"))
 ENTRY = "log_dir string, file_name string, size bigint, modified bigint, unlisted boolean, in_log boolean"
 BLOCK_LINE = "log_dir string, file_name string, block bigint, within bigint, line binary"
 

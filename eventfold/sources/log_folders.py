@@ -79,8 +79,8 @@ def list_log_folders(spark: SparkSession, root: str, folder: str, pattern: str =
         raise FileNotFoundError(f"No such folder: {root}")
     passes, made = VersionedFolder(spark, folder, ENTRY), []
     unlisted = spark.sql("SELECT '.' AS log_dir, false AS in_log")
-    while waiting := unlisted.count() if made else 1:
-        dealt = unlisted.repartition(min(waiting, spark.sparkContext.defaultParallelism), "log_dir") if made else unlisted
+    while not made or not unlisted.isEmpty():
+        dealt = unlisted.repartition(spark.sparkContext.defaultParallelism, "log_dir") if made else unlisted
         found = in_tasks(dealt, storage.uri(root), ENTRY, lambda opened, row: opened.walk(**row, pattern=pattern))
         unlisted = passes.add(found).where("unlisted").select("log_dir", "in_log")
         made.append(passes.newest())

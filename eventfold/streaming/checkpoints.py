@@ -114,7 +114,8 @@ def _settings(storage: Storage, checkpoint: str, trigger: int) -> dict[str, str]
 
 
 def _operators(spark: SparkSession, storage: Storage, checkpoint: str, trigger: int) -> list[Row]:
-    operators, settings = spark.read.load(checkpoint, "state-metadata").collect(), _settings(storage, checkpoint, trigger)
+    operators = spark.read.load(checkpoint, "state-metadata").collect()
+    settings = _settings(storage, checkpoint, trigger)
     faults = sorted({operator.operatorName for operator in operators} - {_AGGREGATION, _DEDUPLICATION})
     faults += [f"{key}={settings[key]}" for key, value in _SUPPORTED.items() if settings.get(key, value) != value]
     if not storage.read_text(f"{checkpoint}/commits/{trigger}").startswith("v1\n"):
@@ -188,5 +189,5 @@ def _seed(
 
 def _by_place(state: DataFrame, name: str) -> Column:
     """A struct with its fields named by place: buffers may share a name, and a key must not bring its watermark."""
-    types = [field.dataType for field in state.schema[name].dataType]
-    return F.col(name).cast(StructType([StructField(f"{name}{place}", it) for place, it in enumerate(types)])).alias(name)
+    fields = [StructField(f"{name}{place}", it.dataType) for place, it in enumerate(state.schema[name].dataType)]
+    return F.col(name).cast(StructType(fields)).alias(name)

@@ -130,7 +130,7 @@ class StreamJob(ABC):
         self.wait()
 
     def rescale(self, partitions: int) -> None:
-        """Move the stopped job's state to another number of partitions. It then resumes as if it had always had those."""
+        """Move the stopped job's state to another number of partitions, with which it then resumes."""
         self.checkpoints.rescale(partitions)
         self.options = replace(self.options, state_partitions=partitions)
 

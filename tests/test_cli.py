@@ -146,7 +146,7 @@ def test_every_stream_command_limits_its_triggers(spark, tmp_path, namespace, mo
     empty, table = str(tmp_path), f"{namespace.name}.pairs"
     cli.main(["follow-logs", empty, f"{empty}/_logs", "--max-files", "3"])
     cli.main(["join-customers", table, f"{empty}/_customers", "--files", empty, "--max-bytes", "5"])
-    cli.main(["join-points", empty, empty, table, f"{empty}/_points"])
+    cli.main(["join-points", empty, empty, f"{table}_of_points", f"{empty}/_points"])
     assert [jobs[0].max_files, *limits] == [3, 5, 5, *[trigger_bytes(spark)] * 2]
 
 
@@ -175,10 +175,12 @@ def test_a_stopped_job_is_rescaled_and_resumed(spark, folder, land, expected):
     assert spark.read.load(job.checkpoint("lists"), "state-metadata").first().numPartitions == 3
 
 
-def test_what_an_earlier_run_wrote_is_listed_once_it_has_expired(folder, land, capsys, new_run):
-    assert cli.main(["parcel-state", land("parcel_updates", "batch_no = 0"), folder]) == 0
+def test_what_an_earlier_run_wrote_is_listed_once_it_has_expired(spark, folder, land, capsys, new_run):
+    assert cli.main(["parcel-state", land("parcel_updates", "batch_no < 2"), folder]) == 0
+    earlier = ParcelStore(spark, folder).states.versions()
     new_run()
-    assert cli.main(["parcel-state", land("parcel_updates", "batch_no > 0"), folder, "--keep-versions", "1"]) == 0
+    assert cli.main(["parcel-state", land("parcel_updates", "batch_no >= 2"), folder, "--keep-versions", "1"]) == 0
     capsys.readouterr()
     assert cli.main(["superseded", folder]) == 0
-    assert capsys.readouterr().out.split() == [f"{folder}/quarantine/manifests/0.json", f"{folder}/states/version=0"]
+    states = [f"{folder}/states/version={version}" for version in earlier]
+    assert capsys.readouterr().out.split() == [f"{folder}/quarantine/manifests/{earlier[-1]}.json", *states]

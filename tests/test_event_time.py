@@ -35,10 +35,9 @@ NO_DELAY = MatchRules(point_delay=timedelta(0), parcel_delay=timedelta(0))
 
 def _feeds(spark, points: list[tuple], parcels: list[tuple]):
     """Both tables from rows of time, service point and batch."""
-    return [
-        frame(spark, TABLES["mpok_events"], [(n, *row) for n, row in enumerate(points)]),
-        frame(spark, TABLES["parcel_events"], [(n, True, point, t, batch) for n, (t, point, batch) in enumerate(parcels)]),
-    ]
+    events = [(number, *row) for number, row in enumerate(points)]
+    seen = [(number, True, point, time, batch) for number, (time, point, batch) in enumerate(parcels)]
+    return [frame(spark, TABLES["mpok_events"], events), frame(spark, TABLES["parcel_events"], seen)]
 
 
 @pytest.fixture(scope="module")

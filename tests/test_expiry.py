@@ -138,14 +138,15 @@ def test_the_name_follows_the_manifest_after_a_crash_and_belongs_to_one_job(spar
 def test_the_sinks_merge_their_triggers_and_take_a_retry_once(spark, namespace, folder, tmp_path):
     options = RunOptions(retention=Retention(1), compact_every=3)
     landing = Landing(tmp_path / "landing", [frame(spark, "batch_no int", [(n,) for n in range(9)])])
-    jobs = [Changelog(spark, f"{folder}/log", options), TableAppender(namespace.table("rows"), f"{folder}/sink", options)]
+    appender = TableAppender(namespace.table("rows"), f"{folder}/sink", options)
+    jobs = [Changelog(spark, f"{folder}/log", options), appender]
     for batches in (5, None):
         streams = landing.land(batches)
         for job in jobs:
             job.drain(*streams)
             forget_last_commit(job)
     assert sorted_rows(Changelog(spark, f"{folder}/log").result()) == [(n, n) for n in range(9)]
-    assert sorted_rows(jobs[1].result()) == [(n,) for n in range(9)]
+    assert sorted_rows(appender.result()) == [(n,) for n in range(9)]
     assert _files(f"{folder}/log/rows") < 10 and _files(f"{folder}/sink/table") < 10
 
 

@@ -40,7 +40,8 @@ def _task(task: int, stage: int | None, index: int = 0, reason: str | None = Non
 
 
 def _sql(execution: int, error: str | None = None) -> str:
-    return _event(kinds.SQL_START if error is None else kinds.SQL_END, {"executionId": execution, "errorMessage": error})
+    kind = kinds.SQL_START if error is None else kinds.SQL_END
+    return _event(kind, {"executionId": execution, "errorMessage": error})
 
 
 def test_settled_work_goes_and_compacting_again_changes_nothing(spark, tmp_path, folder):

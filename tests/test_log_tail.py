@@ -62,8 +62,9 @@ def test_blocks_of_any_size_give_every_line_once(root, line_end, monkeypatch):
         expected = text.removesuffix(b"\n").split(b"\n") if line_end and text else text.splitlines()
         stored, size = chance.choice([b"", codecs.BOM_UTF8]) + text, chance.randint(1, 9)
         for extension, pack in packers.items():
-            (root / f"log{extension}").write_bytes(pack(stored))
-            blocks = [opened.lines(".", f"log{extension}", at, at + size, line_end) for at in range(0, len(stored), size)]
+            name = f"log{extension}"
+            (root / name).write_bytes(pack(stored))
+            blocks = [opened.lines(".", name, at, at + size, line_end) for at in range(0, len(stored), size)]
             assert [line for block in blocks for lines in block for line in lines] == expected
 
 

@@ -35,7 +35,7 @@ def test_publishing_twice_keeps_one_copy(spark, tmp_path):
     rows = frame(spark, "p string, id bigint", [("x", 1), (None, 2), ("x", 1)]).coalesce(1)
     for _ in range(2):
         read = table.publish(rows, partition_by=["p"], properties={"team": "it's ours"})
-    assert sorted_rows(read) == [(None, 2), ("x", 1), ("x", 1)]
+    assert sorted_rows(read) == [(1, "x"), (1, "x"), (2, None)]
     assert (table.partition_columns(), table.properties()) == (["p"], {"team": "it's ours"})
     assert (namespace.table_names(), namespace.storage().table_names()) == (["events"], ["events__v2"])
     assert len(_data_files(tmp_path)) == 2 and table.superseded() == []
@@ -63,7 +63,7 @@ def test_rebuilding_keeps_the_old_table_until_the_new_one_is_complete(spark, nam
         (Storage, "remove_own", "new", None, "new"),
     ],
 )
-def test_a_crash_at_any_step_leaves_the_old_table_or_the_new(spark, namespace, table, owner, step, found, verdict, survivor):
+def test_any_crash_leaves_the_old_table_or_the_new(spark, namespace, table, owner, step, found, verdict, survivor):
     def content() -> list:
         return [row.asDict() for row in spark.table(table.name).collect()]
 
@@ -159,7 +159,8 @@ def test_renaming_and_dropping_rewrite_nothing_and_a_reused_name_starts_empty(sp
 
 def test_changes_that_would_break_the_table_are_refused(spark, table):
     table.publish(frame(spark, "a int, p int", [(1, 0)]), partition_by=["p"])
-    for change, argument in [("add_columns", ["A int"]), ("rename_column", "aP"), *(("drop_column", it) for it in "apz")]:
+    drops = [(table.drop_column, name) for name in ("a", "p", "unknown")]
+    for change, *arguments in [(table.add_columns, "A int"), (table.rename_column, "a", "P"), *drops]:
         with pytest.raises(SchemaError):
-            getattr(table, change)(*argument)
+            change(*arguments)
     assert table.read().columns == ["a", "p"]

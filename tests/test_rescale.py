@@ -57,7 +57,7 @@ def test_stopped_at_4_and_resumed_at_16_equals_an_unbroken_run(spark, awkward_di
     ],
     ids=["watermark", "heap"],
 )
-def test_moves_up_and_down_around_a_crash(spark, awkward_dir, folder, tmp_path, expected, job_class, topic, sql, on_heap):
+def test_up_and_down_around_a_crash(spark, awkward_dir, folder, tmp_path, expected, job_class, topic, sql, on_heap):
     landing = Landing(tmp_path / "landing", [stored_topic(spark, awkward_dir, topic)])
     job = job_class(spark, folder, RunOptions(state_partitions=2, state_on_heap=on_heap))
     job.drain(*landing.land(1))

@@ -41,7 +41,8 @@ def test_a_key_that_turns_hot_after_a_restart_spreads_with_its_load(spark, names
     topics = [topic("customers", b"Ann", named), topic("transactions", b'{"total": 1}', paid)]
     landing, widths = Landing(tmp_path / "landing", topics), []
     for partitions in (4, 8, 16, 16):
-        job = CustomerTransactions(namespace.table("pairs"), folder, RunOptions("1 second", partitions, bucket_bytes=4096))
+        options = RunOptions(state_partitions=partitions, bucket_bytes=4096)
+        job = CustomerTransactions(namespace.table("pairs"), folder, options)
         pairs = job.drain(*landing.land(1))
         widths.append(list(job.join.right.splits().parts.values()))
     assert widths == [[], [4], [32], [32]] and job.join.right.splits().generation == 2
@@ -54,7 +55,8 @@ def test_a_key_that_turns_hot_after_a_restart_spreads_with_its_load(spark, names
 
 
 def test_parts_of_every_generation_stay_findable_and_quiet_keys_skip_the_hot_one(spark, folder):
-    buffer = Buffer(spark, folder, "k long, v long, t timestamp", "k", "t", RunOptions("1 second", 8, bucket_bytes=40_000))
+    options = RunOptions(state_partitions=8, bucket_bytes=40_000)
+    buffer = Buffer(spark, folder, "k long, v long, t timestamp", "k", "t", options)
     # Each part is too large to be merged with the next. Key 7 is calm in the first and ever hotter later.
     for trigger, (rows, hot) in enumerate([(80_000, 0), (24_000, 4_000), (8_000, 6_000)]):
         key = F.when(F.col("id") < hot, 7).otherwise(F.col("id"))
@@ -71,11 +73,12 @@ def test_parts_of_every_generation_stay_findable_and_quiet_keys_skip_the_hot_one
 
 
 def test_a_buffer_stays_small_although_stray_rows_pin_its_parts(spark, folder):
-    buffer, start = Buffer(spark, folder, "k long, t timestamp", "k", "t", RunOptions(compact_every=3)), at("2025-03-03")
+    buffer = Buffer(spark, folder, "k long, t timestamp", "k", "t", RunOptions(compact_every=3))
     for trigger in range(9):
-        now = start + timedelta(hours=trigger)
+        now = at("2025-03-03") + timedelta(hours=trigger)
         rows = frame(spark, "k long, t timestamp", [(key, now) for key in range(100)] + [(-1, at("9999-01-01"))])
         buffer.add(rows.coalesce(1), trigger, evict_before=round(now.timestamp() * 1e6))
         assert buffer.held_rows() < 320
     assert sorted_rows(buffer.read().where("k <= 0"), "k") == [(-1,)] * 9 + [(0,)]
-    assert rows_of(buffer.earlier(8, until=round(now.timestamp() * 1e6)).agg(F.max("t"))) == [(now - timedelta(hours=1),)]
+    just_let_go = buffer.earlier(8, until=round(now.timestamp() * 1e6))
+    assert rows_of(just_let_go.agg(F.max("t"))) == [(now - timedelta(hours=1),)]
