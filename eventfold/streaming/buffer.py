@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfold.operators.keyed import union_all
 from eventfold.operators.skew import ROW_INDEX
 from eventfold.operators.splits import Extent, Splits, measure
 from eventfold.sources.expiry import Retention
@@ -33,6 +32,10 @@ class Buffer(LiveTable):
         self._time, self._partitions = time, options.partitions(spark)
         self._nothing = empty_table(spark, self.changes.schema).drop(_MICROS)
 
+    def shaped(self, rows: DataFrame) -> DataFrame:
+        """New rows with the columns that buffered ones have."""
+        return rows.withColumn(ROW_INDEX, F.monotonically_increasing_id()).select(*self._nothing.columns)
+
     def add(self, rows: DataFrame, trigger: int, evict_before: int | None = None, extent: Extent | None = None) -> None:
         """Add a trigger's rows, and let go of those timed before `evict_before`, in microseconds.
 
@@ -40,44 +43,46 @@ class Buffer(LiveTable):
         """
         if self.has(trigger):
             return
-        splits = self.splits()
         parts = [part for part in self.parts() if _extent(part).overlaps(evict_before, None)]
         if extent is None or extent.rows:
-            marks = {ROW_INDEX: F.monotonically_increasing_id(), _MICROS: F.unix_micros(self._time)}
-            self.changes.write(rows.withColumns(marks), trigger)
+            self.changes.write(self.shaped(rows).withColumn(_MICROS, F.unix_micros(self._time)), trigger)
             new = self._written(trigger)
             extent = extent or self._measured(new)
-            splits = splits.learned(list(map(_extent, parts)), extent, self._partitions)
+            splits = self.splits_for(trigger, extent)
             new = new._replace(splits=sorted(splits.parts.items()), notes=(splits.generation, extent))
             parts = self._compacted([*parts, new], None if evict_before is None else F.col(_MICROS) >= evict_before)
             if parts[-1].buckets:
                 parts[-1] = parts[-1]._replace(notes=(splits.generation, self._measured(parts[-1])))
         self._commit(parts, trigger)
 
-    def added(self, trigger: int) -> DataFrame:
-        """The rows that the last trigger has added."""
-        is_listed = any(part.version == trigger for part in self._listed(trigger))
-        return self.changes.read(trigger).drop(_MICROS) if is_listed else self._nothing
-
     def earlier(
         self, trigger: int, wanted: DataFrame | None = None, since: int | None = None, until: int | None = None
     ) -> DataFrame:
         """The rows from before a trigger that lie between two times, both included.
 
-        With `wanted` these are at least all rows of its keys; others come along if they share a bucket.
+        With `wanted` these are at least all rows of its keys; some others may come along.
         """
         parts = [part for part in self._listed(self.newest(below=trigger)) if _extent(part).overlaps(since, until)]
-        return _between(self._rows(parts, wanted), since, until).drop("version") if parts else self._nothing
+        if not parts:
+            return self._nothing
+        rows = _between(self._rows(parts, wanted), since, until).drop("version")
+        # Large parts are thinned out before they can be shuffled.
+        return rows if wanted is None or all(part.buckets <= 1 for part in parts) else self._likely(rows, wanted)
 
     def so_far(self, trigger: int, wanted: DataFrame | None, since: int | None, until: int | None) -> DataFrame:
         """Like `earlier`, with the trigger's own rows."""
-        new = self.added(trigger).withColumn(_MICROS, F.unix_micros(self._time))
-        return union_all(self.earlier(trigger, wanted, since, until), _between(new, since, until))
+        rows = self.earlier(trigger, wanted, since, until)
+        has_added = any(part.version == trigger for part in self._listed(trigger))
+        return rows.union(_between(self.changes.read(trigger), since, until)) if has_added else rows
 
     def splits(self) -> Splits:
         """How hot keys are split since the last trigger."""
-        parts = self.parts()
-        return Splits(parts[-1].notes[0], dict(parts[-1].splits)) if parts else Splits(0, {})
+        return _splits(self.parts())
+
+    def splits_for(self, trigger: int, new: Extent) -> Splits:
+        """How they are split in a trigger that brings some rows, whether or not it has added them yet."""
+        held = self._listed(self.newest(below=trigger))
+        return _splits(held).learned(list(map(_extent, held)), new, self._partitions)
 
     def held_rows(self) -> int:
         return sum(_extent(part).rows for part in self.parts())
@@ -93,6 +98,10 @@ def _extent(part: Part) -> Extent:
     return Extent(*part.notes[1])
 
 
+def _splits(parts: list[Part]) -> Splits:
+    return Splits(parts[-1].notes[0], dict(parts[-1].splits)) if parts else Splits(0, {})
+
+
 def _between(rows: DataFrame, since: int | None, until: int | None) -> DataFrame:
     bounds = [f"{_MICROS} {test} {time}" for test, time in ((">=", since), ("<=", until)) if time is not None]
     return (rows.where(" AND ".join(bounds)) if bounds else rows).drop(_MICROS)

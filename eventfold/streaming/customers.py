@@ -59,7 +59,7 @@ class CustomerTransactions(FeedJob):
         )
 
     def process(self, step: Step) -> None:
-        self.pairs.apply(self.join.new_pairs(step), step.trigger)
+        self.join.take(step, self.pairs.apply)
 
     def result(self) -> DataFrame:
         return self.table.read()

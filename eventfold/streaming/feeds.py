@@ -75,7 +75,9 @@ class Step:
     after: Watermark
 
     def usable(self, feed: str) -> DataFrame:
-        return self.rows.where((F.col("feed") == feed) & F.col("problem").isNull())
+        """A feed's rows without a problem. If there are none, the optimizer knows it."""
+        rows = self.rows.where((F.col("feed") == feed) & F.col("problem").isNull())
+        return rows if self.extent(feed).rows else rows.limit(0)
 
     def extent(self, feed: str) -> Extent:
         """The extent of a feed's `usable` rows."""

@@ -36,17 +36,23 @@ class StreamJoin:
     def salting(self) -> Salting:
         return salting_for(self.left.splits(), self.right.splits())
 
-    def new_pairs(self, step: Step) -> DataFrame:
-        """Buffer a trigger's rows, and return the pairs in which at least one of them takes part."""
+    def take(self, step: Step, emit: Callable[[DataFrame, int], None]) -> None:
+        """Buffer a trigger's rows, and hand `emit` the trigger's number and the pairs that they take part in."""
         trigger, lefts, rights = step.trigger, step.extent(self.left_feed), step.extent(self.right_feed)
         left_from = None if self.within is None else step.after.shifted(MICROSECOND - self.within)
         right_from = None if self.within is None else step.after.shifted(MICROSECOND)
         side_by_side(
             step.rows.sparkSession,
+            lambda: emit(self._new_pairs(step, lefts, rights), trigger),
             lambda: self.left.add(step.usable(self.left_feed), trigger, left_from, lefts),
             lambda: self.right.add(step.usable(self.right_feed), trigger, right_from, rights),
         )
-        new_left, new_right, salting = self.left.added(trigger), self.right.added(trigger), self.salting()
+
+    def _new_pairs(self, step: Step, lefts: Extent, rights: Extent) -> DataFrame:
+        trigger = step.trigger
+        salting = salting_for(self.left.splits_for(trigger, lefts), self.right.splits_for(trigger, rights))
+        new_left = self.left.shaped(step.usable(self.left_feed))
+        new_right = self.right.shaped(step.usable(self.right_feed))
         old_right = self.right.earlier(trigger, new_left, *self._reach(lefts, ahead=True))
         old_left = self.left.earlier(trigger, new_right, *self._reach(rights, ahead=False))
         # Two joins, so that old rows never meet each other again.

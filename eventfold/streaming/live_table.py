@@ -102,6 +102,7 @@ class LiveTable:
         if self.has(trigger):
             # A stateful query stores the state of a trigger only if that trigger's rows are computed.
             changed.write.format("noop").mode("overwrite").save()
+            self._announce()
         else:
             self.changes.write(changed, trigger)
             self.commit(trigger)
@@ -142,10 +143,7 @@ class LiveTable:
         parts, keys = self.parts(), wanted.select(self._key).distinct()
         if not parts:
             return self.read()
-        # Hashes have one size, whatever that of the keys, so their number bounds the broadcast.
-        hashes = broadcast_if_small(keys.select(F.xxhash64(self._key).alias("_wanted")))
-        likely = self._rows(parts, keys).join(hashes, F.xxhash64(self._key) == F.col("_wanted"), "left_semi")
-        return self._merged(likely.join(keys, self._key, "left_semi"), parts)
+        return self._merged(self._likely(self._rows(parts, keys), keys).join(keys, self._key, "left_semi"), parts)
 
     def hold(self, version: int | None = None, reader: str | None = None, lease: timedelta = LEASE) -> Hold:
         """Keep a version, by default the newest, from expiring while later triggers run."""
@@ -190,7 +188,7 @@ class LiveTable:
             self.expire(self._retention)
 
     def _announce(self) -> None:
-        """Called when a version is complete, before any older one expires."""
+        """Called when a version is complete, before any older one expires, and again if its trigger is retried."""
 
     def _compacted(self, parts: list[Part], still_needed: Column | None = None) -> list[Part]:
         first, size = len(parts) - 1, parts[-1].size
@@ -228,6 +226,11 @@ class LiveTable:
                 rows.append(stored.withColumn("version", F.lit(part.version).cast("bigint")))
         return union_all(*rows)
 
+    def _likely(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        """The rows whose key hashes like a wanted one. Hashes have one size, so their number bounds the broadcast."""
+        hashes = broadcast_if_small(wanted.select(F.xxhash64(self._key).alias("_wanted")).distinct())
+        return rows.join(hashes, F.xxhash64(self._key) == F.col("_wanted"), "left_semi")
+
     def _touched(self, parts: Sequence[Part], wanted: DataFrame | None) -> list[tuple[int, int | None]] | None:
         """The wanted keys' buckets in the largest part, each with the fingerprint if some part splits the key."""
         most = max((part.buckets for part in parts), default=0)

@@ -18,7 +18,7 @@ class NamedLiveTable(LiveTable):
     Every part is a partition of an external table in the namespace's storage, and the name is a view of
     the current ones. A trigger or a merge redefines that view in one step, so a reader sees no row twice
     and misses none. Only the parts of remaining versions stay in the catalog. The manifests decide: a
-    catalog that has forgotten the table, or missed a trigger, is brought up to date when the job starts.
+    catalog that has forgotten the table learns it again, and one that missed a trigger gets it with the retry.
     """
 
     def __init__(self, table: Table, path: str, schema: StructType | str, **settings: object):
@@ -26,13 +26,16 @@ class NamedLiveTable(LiveTable):
         self.table = table
         name = f"{table.short_name}__{zlib.crc32(self._storage.qualified(path).encode()):08x}"
         self.catalogued = table.namespace.storage().table(name, location=f"{path}/catalog")
-        if table.exists() and self.catalogued.name not in (table.view_text() or ""):
+        self._in_catalog: set[str] | None = None
+        if not table.exists():
+            self._announce()
+        elif self.catalogued.name not in (table.view_text() or ""):
             raise ValueError(f"{table.name} exists and is not the table of the job in {path}")
-        self.catalogued.create(StructType(list(self.changes.schema)).add(_PART, "string"), [_PART], adopt=False)
-        self._in_catalog = set(self.catalogued.partition_values())
-        self._announce()
 
     def _announce(self) -> None:
+        if self._in_catalog is None:
+            self.catalogued.create(StructType(list(self.changes.schema)).add(_PART, "string"), [_PART], adopt=False)
+            self._in_catalog = set(self.catalogued.partition_values())
         needed = {_name_of(part): part for version in self.versions() for part in self._listed(version)}
         new = {name: self._storage.qualified(self.path_of(needed[name])) for name in needed.keys() - self._in_catalog}
         self.catalogued.add_partitions(_PART, new)

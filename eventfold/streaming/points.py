@@ -70,7 +70,7 @@ class PointParcelJoin(_MatchingJob):
         self.table, self.pairs = table, self.named_table(table, _PAIR)
 
     def process(self, step: Step) -> None:
-        self.pairs.apply(self.join.new_pairs(step), step.trigger)
+        self.join.take(step, self.pairs.apply)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -89,13 +89,15 @@ class HourlyMatches(_MatchingJob):
         return self.live_table("hours", "mpok_id bigint, hour_start timestamp, pairs bigint", _sum_pairs)
 
     def process(self, step: Step) -> None:
-        hour_start = period_start(PARCEL_TIME, _HOUR).alias("hour_start")
-        pairs = self.join.new_pairs(step).select("mpok_id", hour_start, F.lit(1).alias("pairs"))
-        self.table.apply(_sum_pairs(pairs), step.trigger)
+        self.join.take(step, self._count)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
+    def _count(self, pairs: DataFrame, trigger: int) -> None:
+        hour_start = period_start(PARCEL_TIME, _HOUR).alias("hour_start")
+        self.table.apply(_sum_pairs(pairs.select("mpok_id", hour_start, F.lit(1).alias("pairs"))), trigger)
+
 
 def _sum_pairs(rows: DataFrame) -> DataFrame:
     return rows.groupBy("mpok_id", "hour_start").agg(F.sum("pairs").alias("pairs"))

@@ -129,7 +129,7 @@ def test_the_name_follows_the_manifest_after_a_crash_and_belongs_to_one_job(spar
     with crash_at(type(name), "point_to"):
         _apply(table, 1, n=[1])
     assert rows_of(name.read()) == [(0,)]
-    NamedLiveTable(name, folder, "n bigint")
+    NamedLiveTable(name, folder, "n bigint").apply(spark.range(1, 2).toDF("n"), 1)
     assert sorted_rows(name.read()) == [(0,), (1,)]
     with pytest.raises(ValueError, match="not the table of the job"):
         NamedLiveTable(name, f"{folder}-other", "n bigint")
