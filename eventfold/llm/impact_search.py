@@ -1,7 +1,7 @@
 """Exact top-k inner-product search with an impact-ordered, score-at-a-time index.
 
-The vectors are dealt into shards and the queries into blocks, and each task takes one shard with one
-block. A shard's index has a posting list for every dimension, cut into segments of equal quantised
+The vectors are dealt into shards. A task builds the index of one shard, once, and lets all queries stream
+past it. That index has a posting list for every dimension, cut into segments of equal quantised
 impact. Segments are processed from the largest impact down. After each level, what is left of every
 vector bounds what its score can still gain or lose; processing stops once those bounds prove that only
 a few vectors can be among the best, and these are rescored exactly. Spark merges the shards' lists.
@@ -10,10 +10,11 @@ a few vectors can be among the best, and these are rescored exactly. Spark merge
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventfold.llm.arrays import owners, ranges, run_heads
@@ -23,39 +24,45 @@ _QUERIES_AT_ONCE = 128
 _RESCORED_AT_ONCE = 1 << 20
 # Going on is dearer than rescoring once at most so many vectors are left for each one wanted.
 _RESCORED_PER_RESULT = 8
+# Stands for every score that is too low for a 64-bit integer.
+_TOO_LOW = -(2**63)
+_OVERFLOW = "A score among the best does not fit a 64-bit integer"
 
 
 def quantised(vectors: DataFrame, scale: int = 64) -> DataFrame:
-    """(`vec_id`, `vector`), with floor(scale * x) for each component x of `embedding`.
+    """(`vec_id`, `vector`), with floor(scale * x) for each component x of `embedding`, as a double.
 
-    Rows are left out if the id or the vector is null, a component is null or not finite, or the
-    vector is so long that its product with itself would not fit a 64-bit integer.
+    Rows are left out if the id or the vector is null, or a component is null or not finite. All others
+    stay, however long they are.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    # A null or non-finite component makes the sum null, infinite or NaN, none of which is below the bound.
-    squares = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) * (F.abs(x) + 1))
-    usable = vectors.where(F.col("vec_id").isNotNull() & (squares < 9.2e18))
-    return usable.select(F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
+    components = F.col("embedding").cast("array<double>")
+    usable = vectors.where(F.col("vec_id").isNotNull() & F.forall(components, lambda x: F.abs(x) < math.inf))
+    scaled = F.transform(components, lambda x: x * scale)
+    # Larger doubles are whole numbers already, and `floor` would cut them down to a long.
+    floored = F.transform(scaled, lambda x: F.when(F.abs(x) < 2**53, F.floor(x)).otherwise(x))
+    return usable.select(F.col("vec_id").cast("long"), floored.alias("vector"))
 
 
 class ImpactIndex:
-    """Posting segments of integer vectors, grouped in levels by descending size of impact."""
+    """Posting segments of whole-numbered vectors, grouped in levels by descending size of impact.
+
+    Impacts and bounds count in steps of the quantisation, so they stay small for vectors of any length.
+    """
 
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
-        step = max(1, math.ceil(np.abs(vectors).max(initial=0) / _LEVELS))
-        impacts = np.rint(vectors / step).astype(np.int64)
-        self.norms = np.linalg.norm(vectors, axis=1)
+        left = vectors / max(1, np.ceil(np.abs(vectors).max(initial=0) / _LEVELS))
+        impacts = np.rint(left).astype(np.int64)
+        self.norms = np.linalg.norm(left, axis=1)
         self.levels = []
-        left = vectors.astype(np.float64)
         for size in np.unique(np.abs(impacts[impacts != 0]))[::-1].tolist():
             segments = []
             for impact in (size, -size):
                 dimensions, rows = np.nonzero(impacts.T == impact)
-                left[rows, dimensions] -= impact * step
+                left[rows, dimensions] -= impact
                 firsts = np.flatnonzero(run_heads(dimensions))
                 postings = zip(dimensions[firsts], np.split(rows, firsts[1:]))
-                segments += [(impact * step, dimension, members) for dimension, members in postings]
+                segments += [(impact, dimension, members) for dimension, members in postings]
             self.levels.append((segments, np.linalg.norm(left, axis=1)))
 
     def possible_members(self, queries: np.ndarray, k: int, barred: tuple[np.ndarray, np.ndarray]):
@@ -63,12 +70,13 @@ class ImpactIndex:
 
         The `barred` (row, query) pairs take no part.
         """
+        queries = queries / np.abs(queries).max(axis=1, keepdims=True, initial=1)
         weights, lengths = queries.T.astype(np.float32), np.linalg.norm(queries, axis=1).astype(np.float32)
         scores = np.zeros((len(self.vectors), len(queries)), np.float32)
         scores[barred] = -np.inf
         possible = scores == 0
-        # More than single precision can lose in all the additions.
-        rounding = self.norms * (self.vectors.shape[1] + 8) * 2.0**-21
+        # More than single precision can lose in all the additions, and by underflow.
+        rounding = self.norms * (self.vectors.shape[1] + 8) * 2.0**-21 + 2.0**-100
         for number, (segments, left) in enumerate(self.levels):
             for impact, dimension, rows in segments:
                 scores[rows] += np.float32(impact) * weights[dimension]
@@ -85,68 +93,76 @@ class ImpactIndex:
     def exact_scores(self, queries: np.ndarray, rows: np.ndarray, which: np.ndarray) -> np.ndarray:
         step = max(1, _RESCORED_AT_ONCE // max(1, queries.shape[1]))
         parts = (slice(start, start + step) for start in range(0, len(rows) + 1, step))
-        return np.concatenate([np.einsum("ij,ij->i", self.vectors[rows[at]], queries[which[at]]) for at in parts])
+        return np.concatenate([_inner_products(self.vectors[rows[at]], queries[which[at]]) for at in parts])
+
+
+def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Row by row and exactly: in 64 bits where no sum can exceed them, and else in Python's integers."""
+    fits = np.einsum("ij,ij->i", np.abs(left) + 1.0, np.abs(right) + 1.0) < 2.0**62
+    scores = np.zeros(len(left), np.int64)
+    scores[fits] = np.einsum("ij,ij->i", left[fits].astype(np.int64), right[fits].astype(np.int64))
+    for row in np.flatnonzero(~fits):
+        score = sum(int(one) * int(other) for one, other in zip(left[row], right[row]))
+        if score >= 2**63:
+            raise OverflowError(_OVERFLOW)
+        scores[row] = max(score, _TOO_LOW)
+    return scores
 
 
-def top_k_inner_products(
-    queries: DataFrame, vectors: DataFrame, k: int = 20, shard_size: int = 8192, block_size: int = 4096
-) -> DataFrame:
+def top_k_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 20, shard_size: int = 8192) -> DataFrame:
     """(`query_id`, `rank`, `vec_id`, `score`): each query's `k` highest inner products, or all if fewer.
 
     Both inputs are as `quantised` returns them. Ties go to the smaller vec_id, and a query never
     finds a row with its own id. Repeated candidate rows each take a rank; of queries that share an
     id, that with the smallest vector is asked. A shorter vector counts as padded with zeros. If
-    either side is empty, so is the result. `shard_size` and `block_size` bound a task's memory.
+    either side is empty, so is the result. It is an error if a score that would be returned does not
+    fit a long. `shard_size` bounds a task's memory.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    vectors = vectors.select("vec_id", "vector")
-    queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    shards, blocks = max(1, math.ceil(vectors.count() / shard_size)), max(1, math.ceil(queries.count() / block_size))
-
+    shards = max(1, math.ceil(vectors.count() / shard_size))
     # More than k copies of one row cannot be told apart in a result, so they are counted, not sent.
     copies = vectors.groupBy("vec_id", "vector").agg(F.least(F.count("*"), F.lit(k)).alias("copies"))
-    indexed = copies.withColumns({"shard": _dealt(shards), "block": _each_of(blocks)})
-    asked = queries.withColumns({"block": _dealt(blocks), "shard": _each_of(shards)})
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(shard, block, k)
+    indexed = copies.withColumn("shard", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(shards)).cast("int"))
+    asked = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"), F.lit(0).alias("copies"))
+    asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
 
-    tiles = indexed.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
-    found = tiles.applyInArrow(search, "query_id long, vec_id long, score long")
+    in_turn = indexed.unionByName(asked).repartitionById(shards, "shard").sortWithinPartitions(F.col("copies") == 0)
+    found = in_turn.mapInArrow(lambda rows: search_shard(rows, k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-def _dealt(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(parts)).cast("int")
-
-
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
-
-def _matrices(*tables: pa.Table) -> list[np.ndarray]:
-    """The tables' vectors as rows, all padded with zeros to the same width."""
-    columns = [table["vector"].combine_chunks() for table in tables]
-    sizes = [column.value_lengths().to_numpy() for column in columns]
-    matrices = [np.zeros((len(size), max(each.max(initial=0) for each in sizes)), np.int64) for size in sizes]
-    for matrix, column, size in zip(matrices, columns, sizes):
-        matrix[owners(size), ranges(np.zeros_like(size), size)] = column.flatten().to_numpy()
-    return matrices
-
-
-def _search_shard(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
-    ids, query_ids, copies = shard["vec_id"].to_numpy(), block["vec_id"].to_numpy(), shard["copies"].to_numpy()
-    vectors, queries = _matrices(shard, block)
-    index = ImpactIndex(vectors)
-    found = [np.empty((3, 0), np.int64)]
-    for start in range(0, len(queries), _QUERIES_AT_ONCE):
-        some, their_ids = queries[start : start + _QUERIES_AT_ONCE], query_ids[start : start + _QUERIES_AT_ONCE]
-        rows, which = index.possible_members(some, k, np.nonzero(ids[:, None] == their_ids))
-        scores = index.exact_scores(some, rows, which)
-        order = np.lexsort((ids[rows], -scores, which))
-        best = order[np.arange(len(order)) - np.searchsorted(which[order], which[order]) < k]
-        best = np.repeat(best, copies[rows[best]])
-        found.append(np.stack([their_ids[which[best]], ids[rows[best]], scores[best]]))
-    return pa.table(dict(zip(("query_id", "vec_id", "score"), np.concatenate(found, axis=1))))
+    best = found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return best.withColumn("score", F.when(best.score > _TOO_LOW, best.score).otherwise(F.raise_error(_OVERFLOW)))
+
+
+def search_shard(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Each query's best rows of one shard. The shard's rows come first, then the queries, whose `copies` is 0."""
+    held, index = [], None
+    for batch in batches:
+        split = np.count_nonzero(batch["copies"].to_numpy())
+        held += [batch[:split]] if split else []
+        for start in range(split, len(batch), _QUERIES_AT_ONCE) if held else ():
+            if index is None:
+                (shard,) = pa.Table.from_batches(held).combine_chunks().to_batches()
+                index = ImpactIndex(_matrix(shard["vector"]))
+            yield _best(index, shard, batch[start : start + _QUERIES_AT_ONCE], k)
+
+
+def _matrix(vectors: pa.ListArray, width: int | None = None) -> np.ndarray:
+    """Vectors as rows, padded with zeros or cut to a width; by default that of the longest."""
+    sizes = vectors.value_lengths().to_numpy()
+    matrix = np.zeros((len(sizes), max(sizes.max(), width or 0)))
+    matrix[owners(sizes), ranges(np.zeros_like(sizes), sizes)] = vectors.flatten().to_numpy()
+    if np.isinf(matrix).any():
+        raise OverflowError("A quantised component does not fit a double")
+    return matrix[:, :width]
+
+
+def _best(index: ImpactIndex, shard: pa.RecordBatch, asked: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    ids, query_ids, copies = shard["vec_id"].to_numpy(), asked["vec_id"].to_numpy(), shard["copies"].to_numpy()
+    queries = _matrix(asked["vector"], index.vectors.shape[1])
+    rows, which = index.possible_members(queries, k, np.nonzero(ids[:, None] == query_ids))
+    scores = index.exact_scores(queries, rows, which)
+    order = np.lexsort((ids[rows], ~scores, which))
+    best = order[np.arange(len(order)) - np.searchsorted(which[order], which[order]) < k]
+    best = np.repeat(best, copies[rows[best]])
+    return pa.record_batch({"query_id": query_ids[which[best]], "vec_id": ids[rows[best]], "score": scores[best]})

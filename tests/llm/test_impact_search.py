@@ -3,9 +3,10 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from eventfold.llm.impact_search import ImpactIndex, quantised, top_k_inner_products
+from eventfold.llm.impact_search import ImpactIndex, quantised, search_shard, top_k_inner_products
 from tests.llm.corpus import with_clashing_columns
 from tests.rows import frame, sorted_rows
 
@@ -27,13 +28,13 @@ def search(spark, rows, k: int, **sizes) -> list[tuple]:
     return sorted_rows(top_k_inner_products(vectors.where("vec_id % 5 = 0"), vectors, k, **sizes))
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_size": 70, "block_size": 30}])
+@pytest.mark.parametrize("sizes", [{}, {"shard_size": 70}])
 def test_results_match_brute_force(spark, sizes):
     normal = np.random.default_rng(0).normal(0, 0.15, (300, 12)).tolist()
     rows = list(enumerate(normal)) + [(number, normal[0]) for number in range(300, 400)]
     rows += [(400, [0.0] * 12), (405, []), (410, [0.5, -0.5]), (411, [3e6] * 12), (10, normal[10])]
     rows += [(415, normal[20])] * 9
-    unusable = [(500, None), (505, [1.0, None]), (510, [math.nan]), (515, [-math.inf]), (520, [1e30]), (None, [1.0])]
+    unusable = [(500, None), (505, [1.0, None]), (510, [math.nan]), (515, [-math.inf]), (None, [1.0])]
     assert search(spark, rows + unusable, 7, **sizes) == brute_force(rows, 7)
 
 
@@ -43,6 +44,23 @@ def test_fewer_candidates_than_wanted_are_all_returned(spark):
     assert search(spark, rows[:1], 20) == search(spark, rows[1:], 20) == search(spark, [], 20) == []
 
 
+def test_long_vectors_take_part_and_only_a_returned_score_must_fit(spark):
+    ordinary = [(number, [number % 7 - 3.0, number % 3, number % 3]) for number in range(11, 200) if number % 5]
+    rows = [(0, [1.0, 1.0, 1.0]), (1, [5e7, 0.0]), (2, [-3e38]), (3, [9.0, 1e200, -1e200]), *ordinary]
+    assert search(spark, rows, 5) == brute_force(rows, 5)
+    assert [vec_id for _, _, vec_id, _ in brute_force(rows, 2)] == [1, 3]
+    for overflowing in (1e30, -1e30):
+        with pytest.raises(Exception, match="does not fit a 64-bit integer"):
+            search(spark, [(0, [1.0]), (1, [overflowing])], 5)
+
+
+def test_a_shard_is_indexed_once_for_any_number_of_queries(monkeypatch):
+    builds, build = [], ImpactIndex.__init__
+    monkeypatch.setattr(ImpactIndex, "__init__", lambda index, vectors: builds.append(build(index, vectors)))
+    rows = pa.table({"vec_id": range(1000), "vector": [[1.0]] * 1000, "copies": [1] * 150 + [0] * 850})
+    assert sum(map(len, search_shard(rows.to_batches(100), 2))) == 2 * 850 and len(builds) == 1
+
+
 def test_the_bounds_rule_out_most_vectors_and_none_of_the_best():
     vectors = np.floor(np.random.default_rng(1).normal(0, 8, (4000, 64))).astype(np.int64)
     nothing = np.empty(0, int)
