@@ -1,26 +1,30 @@
 """Find benchmark passages in documents with Wu-Manber multi-pattern search over words.
 
-The benchmark's windows are the patterns. A shift table says, for the block of words under the cursor,
+The benchmark's distinct windows are the patterns. A shift table says, for the block of words under the cursor,
 how far it may jump without passing the end of any pattern. Where it may not jump, the hash of the words
 that end there selects a bucket of patterns, and comparing the text itself confirms an occurrence.
-The documents are never shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from eventfold.llm.arrays import bounds_of, combine, flat_structs, merge_spans, mix, owners, ranges, struct_lists, sums
-from eventfold.llm.batches import annotate, stored, text_bytes
+from eventfold.llm.batches import annotate, text_bytes
 from eventfold.llm.minimisers import SPANS
+from eventfold.llm.passes import in_passes
 from eventfold.llm.words import BY_PUNCTUATION_LOWER, Words
 
 _WORDS_PER_CURSOR = 128
+_HITS = f"n_hit long, hit_spans {SPANS}"
 
 
 def _hash_back(signatures: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
@@ -63,15 +67,30 @@ class _Tables:
 
 
 class WuManber:
-    """All windows of some benchmark items, ready for searching."""
+    """The distinct windows of some benchmark items, ready for searching.
+
+    However often a window recurs, within an item or across items, it is one pattern. `item_sets` lists
+    each combination of item numbers that some window has.
+    """
 
     def __init__(self, items: Sequence[bytes], window: int):
         self._words = Words(items, BY_PUNCTUATION_LOWER)
         sizes = self._words.counts
         counts = np.maximum(sizes - window + 1, np.minimum(sizes, 1))
-        self._items = owners(counts).astype(np.int32)
-        self._lengths = np.minimum(sizes, window).astype(np.int32)[self._items]
-        self._ends = ranges(self._words.bounds[:-1], counts).astype(np.int32) + self._lengths
+        item, firsts = owners(counts), ranges(self._words.bounds[:-1], counts)
+        lengths = np.minimum(sizes, window)[item]
+        chosen, pattern = _distinct_runs(self._words.encoded().indices.to_numpy(), firsts, lengths)
+        self._lengths, self._ends = lengths[chosen].astype(np.int32), (firsts + lengths)[chosen].astype(np.int32)
+
+        # A window of one item has that item's number as its set; other sets are numbered as they turn up.
+        sets, self._sets = {(number,): number for number in range(len(items))}, item[chosen].astype(np.int32)
+        pairs = np.unique(pattern << 32 | item)
+        bounds, members = bounds_of(np.bincount(pairs >> 32)), pairs & 0xFFFFFFFF
+        for shared in np.flatnonzero(np.diff(bounds) > 1):
+            its_items = tuple(members[bounds[shared] : bounds[shared + 1]].tolist())
+            self._sets[shared] = sets.setdefault(its_items, len(sets))
+        self.item_sets = list(sets)
+
         signatures = self._words.signatures()
         # The shortest pattern limits every jump, so short items get tables of their own.
         classes = np.log2(self._lengths).astype(int)
@@ -81,7 +100,7 @@ class WuManber:
         ]
 
     def search(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Arrays of first word, end and item number, which together list every occurrence."""
+        """Arrays of first word, end and number in `item_sets`, which together list every occurrence."""
         signatures = words.signatures()
         for tables in self._tables:
             ends, patterns = tables.candidates(signatures)
@@ -90,7 +109,16 @@ class WuManber:
             firsts, ends, patterns = firsts[in_one_text], ends[in_one_text], patterns[in_one_text]
             wanted = self._words.phrases(self._ends[patterns] - self._lengths[patterns], self._ends[patterns])
             equal = np.fromiter(map(bytes.__eq__, words.phrases(firsts, ends), wanted), bool, len(ends))
-            yield firsts[equal], ends[equal], self._items[patterns[equal]]
+            yield firsts[equal], ends[equal], self._sets[patterns[equal]]
+
+
+def _distinct_runs(ids: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One of each group of equal runs of word ids, and the group of every run."""
+    _, chosen, group = np.unique(lengths, return_index=True, return_inverse=True)
+    for place in range(lengths.max(initial=0)):
+        words = ids[firsts + np.minimum(place, lengths - 1)]
+        _, chosen, group = np.unique(group << 32 | words, return_index=True, return_inverse=True)
+    return chosen, group
 
 
 def find_contamination(
@@ -105,20 +133,23 @@ def find_contamination(
     `benchmark` has `item_id` and `text`. Words are runs of ASCII letters, digits and non-ASCII
     characters, with A-Z in lower case. A window is `window` consecutive words of an item, or a
     whole shorter item. Tables for at most `max_bytes_per_pass` of benchmark text, or for one larger
-    item, are broadcast at a time; a larger benchmark takes several passes and gives the same result.
+    item, are broadcast at a time, and no document is shuffled. A larger benchmark gives the same result
+    in several passes, which carry only their hits and join them to the documents once.
 
     Adds `n_words`, `n_hit`, `hit_spans` (word numbers, end exclusive), `item_ids` (distinct, as
     sorted strings) and `contaminated`, true if some words and at least one in `one_word_in` are hit.
     Null and empty texts have no words, on either side. An item with a null id hits words but is not
-    listed. Each row is judged on its own, so repeated rows get equal results.
+    listed. Each row is judged on its own, so repeated rows get equal results, and an empty table stays
+    empty. A text takes time and memory linear in its length, however repetitive it is.
     """
-    marked = documents.withColumns({"hit_spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")})
-    for number, (ids, items) in enumerate(_passes(benchmark, max_bytes_per_pass)):
-        marked = _search(stored(marked) if number else marked, ids, WuManber(items, window))
+    portions = _portions(benchmark, max_bytes_per_pass)
+    searches = (partial(_search, ids=ids, items=items, window=window) for ids, items in portions)
+    first, *second = islice(searches, 2)
+    marked = in_passes(documents, chain([first], second, searches), _united) if second else first(documents)
     return marked.withColumn("contaminated", (F.col("n_hit") > 0) & (one_word_in * F.col("n_hit") >= F.col("n_words")))
 
 
-def _passes(benchmark: DataFrame, max_bytes: int) -> Iterator[tuple[list[str | None], list[bytes]]]:
+def _portions(benchmark: DataFrame, max_bytes: int) -> Iterator[tuple[list[str | None], list[bytes]]]:
     """The benchmark in portions of bounded size; an empty benchmark is one empty portion."""
     ids, items, size = [], [], 0
     for item_id, text in benchmark.select(F.col("item_id").cast("string"), text_bytes()).toLocalIterator():
@@ -131,28 +162,43 @@ def _passes(benchmark: DataFrame, max_bytes: int) -> Iterator[tuple[list[str | N
     yield ids, items
 
 
-def _search(marked: DataFrame, ids: list[str | None], patterns: WuManber) -> DataFrame:
-    """Add the occurrences of one portion of the benchmark to those found so far."""
-
-    def search(chunk: list[bytes], earlier_spans: pa.ListArray, earlier_ids: pa.ListArray):
-        words = Words(chunk, BY_PUNCTUATION_LOWER)
-        lengths, earlier = flat_structs(earlier_spans)
-        starts, ends = ([(owners(lengths) << 32) + earlier[side]] for side in ("start", "end"))
-        found_ids = [set(listed) for listed in earlier_ids.to_pylist()]
-        for hit_firsts, hit_ends, items in patterns.search(words):
-            text = np.searchsorted(words.bounds, hit_firsts, "right") - 1
-            starts.append((text << 32) + hit_firsts - words.bounds[text])
-            ends.append((text << 32) + hit_ends - words.bounds[text])
-            for pair in np.unique((text << 32) + items).tolist():
-                found_ids[pair >> 32].add(ids[pair & 0xFFFFFFFF])
-        starts, ends = merge_spans(np.concatenate(starts), np.concatenate(ends))
-        bounds = bounds_of(np.bincount(starts >> 32, minlength=len(chunk)))
-        return {
-            "n_words": words.counts,
-            "n_hit": sums(ends - starts, bounds),
-            "hit_spans": struct_lists(bounds, start=starts & 0xFFFFFFFF, end=ends & 0xFFFFFFFF),
-            "item_ids": [sorted(found - {None}) for found in found_ids],
-        }
-
-    fields = f"n_words long, n_hit long, hit_spans {SPANS}, item_ids array<string>"
-    return annotate(marked, fields, search, text_bytes(), F.col("hit_spans"), F.col("item_ids"), chunk_bytes=2 << 20)
+def _search(documents: DataFrame, ids: list[str | None], items: list[bytes], window: int) -> DataFrame:
+    """Add the occurrences of one portion of the benchmark."""
+    # Pickled with its code, which executors need not have.
+    tables = documents.sparkSession.sparkContext.broadcast(cloudpickle.dumps((ids, WuManber(items, window))))
+
+    def search(loaded: tuple[list[str | None], WuManber], chunk: list[bytes]):
+        (names, patterns), words = loaded, Words(chunk, BY_PUNCTUATION_LOWER)
+        firsts, ends, sets = np.concatenate([np.empty((3, 0), np.int64), *patterns.search(words)], axis=1)
+        text, found = np.searchsorted(words.bounds, firsts, "right") - 1, [set() for _ in chunk]
+        for pair in np.unique(text << 32 | sets).tolist():
+            found[pair >> 32].update(names[item] for item in patterns.item_sets[pair & 0xFFFFFFFF])
+        hits = _hits(len(chunk), text, firsts - words.bounds[text], ends - words.bounds[text])
+        return hits | {"n_words": words.counts, "item_ids": [sorted(its_ids - {None}) for its_ids in found]}
+
+    def load() -> tuple[list[str | None], WuManber]:
+        return cloudpickle.loads(tables.value)
+
+    fields = f"n_words long, {_HITS}, item_ids array<string>"
+    return annotate(documents, fields, search, text_bytes(), per_task=load, chunk_bytes=2 << 20)
+
+
+def _hits(texts: int, text: np.ndarray, start: np.ndarray, end: np.ndarray) -> dict[str, object]:
+    """The `_HITS` of so many texts, from spans of their words that may overlap."""
+    starts, ends = merge_spans(text << 32 | start, text << 32 | end)
+    bounds = bounds_of(np.bincount(starts >> 32, minlength=texts))
+    spans = struct_lists(bounds, start=starts & 0xFFFFFFFF, end=ends & 0xFFFFFFFF)
+    return {"n_hit": sums(ends - starts, bounds), "hit_spans": spans}
+
+
+def _united(findings: GroupedData) -> DataFrame:
+    """What several portions of the benchmark have found in one text."""
+
+    def unite(chunk: list[bytes], spans: pa.ListArray):
+        lengths, sides = flat_structs(spans)
+        return _hits(len(chunk), owners(lengths), **sides)
+
+    item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids")
+    spans = F.flatten(F.collect_list("hit_spans")).alias("hit_spans")
+    together = findings.agg(F.max("n_words").alias("n_words"), spans, item_ids)
+    return annotate(together, _HITS, unite, F.lit(b""), F.col("hit_spans"))

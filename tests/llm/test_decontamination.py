@@ -5,7 +5,9 @@ import re
 
 import pytest
 
-from eventfold.llm.decontamination import find_contamination
+from eventfold.llm import passes
+from eventfold.llm.decontamination import WuManber, find_contamination
+from eventfold.llm.words import BY_PUNCTUATION_LOWER, Words
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.rows import frame, in_order, sorted_rows
 
@@ -63,3 +65,20 @@ def test_either_table_may_be_empty(spark):
     marked = find_contamination(documents(spark, ODD_ROWS), frame(spark, BENCHMARK, []))
     assert sorted_rows(marked, *RESULT) == brute_force(ODD_ROWS, [])
     assert find_contamination(documents(spark, []), frame(spark, BENCHMARK, [(1, "hit")])).count() == 0
+
+
+def test_equal_windows_are_one_pattern():
+    prompt = prose(random.Random(0), 60).encode()
+    patterns = WuManber([b"0 " * 500, *(prompt + b" answer%d" % number for number in range(2000))], 13)
+    [(firsts, _, sets)] = patterns.search(Words([b"0 " * 200_000, prompt], BY_PUNCTUATION_LOWER))
+    assert len(firsts) == (200_000 - 12) + (60 - 12)
+    assert sorted(patterns.item_sets[number] for number in set(sets.tolist())) == [(0,), tuple(range(1, 2001))]
+
+
+def test_no_text_is_stored_between_passes(spark, monkeypatch):
+    columns, store = set(), passes.stored
+    monkeypatch.setattr(passes, "stored", lambda rows, *folder: columns.update(rows.columns) or store(rows, *folder))
+    rows, items = [(1, "a b c d")] * 50 + [(2, None)], [(1, "a b"), (2, "b c")]
+    marked = find_contamination(documents(spark, rows), frame(spark, BENCHMARK, items), max_bytes_per_pass=1)
+    assert sorted_rows(marked, *RESULT) == brute_force(rows, items)
+    assert columns == {"digest", "copies", "n_words", "n_hit", "hit_spans", "item_ids"}
