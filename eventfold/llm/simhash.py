@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventfold.llm.arrays import bounds_of, ranges, slices_within, sums
-from eventfold.llm.batches import annotate, other_columns, stored, text_bytes
+from eventfold.llm.batches import annotate, never_broadcast, other_columns, stored, text_bytes
 from eventfold.llm.components import connected_components, unite
 from eventfold.llm.minimisers import document_key
 from eventfold.llm.words import BY_WHITESPACE_LOWER, Words
+from eventfold.operators.joins import Side, lookup_join
+from eventfold.operators.skew import Salting, with_row_index
 from eventfold.sources.files import scratch_folder
 
 _SEED = 42
@@ -92,8 +94,14 @@ def _groups(documents: DataFrame, shingle: int, radius: int, tile_size: int) ->
         labelled = distinct.join(labels.toDF("fingerprint", "label"), "fingerprint", "left")
         labelled = stored(labelled.withColumn("label", F.coalesce("label", "fingerprint")), f"{scratch}/labelled")
         names = stored(labelled.groupBy("label").agg(F.min("least").alias("component_id")), f"{scratch}/names")
-        named = stored(labelled.join(names, "label").drop("least"))
-    return prints.join(named, "fingerprint")
+        named = stored(beside(labelled, names, "label").drop("least"))
+    return beside(prints, named, "fingerprint")
+
+
+def beside(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
+    """Stored rows beside the one row of their key. Hot keys, such as the fingerprint of empty texts, are split."""
+    salting = Salting.measure(rows.select(key), rows.select(key).limit(0))
+    return lookup_join(Side(with_row_index(rows), key), Side(never_broadcast(per_key), key, prefix="its_"), salting)
 
 
 def key_masks(radius: int) -> list[int]:

@@ -7,9 +7,11 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from eventfold.llm.components import connected_components
 from eventfold.llm.simhash import drop_near_duplicates, key_masks, link_within_tiles, near_duplicate_groups
+from eventfold.session import session_settings
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.rows import frame, in_order, rows_of, sorted_rows
 
@@ -95,3 +97,12 @@ def test_a_long_chain_and_a_hub_are_found_by_tasks_that_see_little_of_them(spark
     for node, label in rows_of(labels):
         groups[label].add(node)
     assert sorted(groups.values(), key=min) == [{-1, *range(1000, 1200)}, set(range(201))]
+
+
+def test_a_corpus_that_is_one_third_empty_texts_spreads_evenly_without_broadcasts(spark):
+    source = spark.range(9000).selectExpr("id AS doc_id", "if(id % 3 = 0, '', string(id)) AS text")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        groups = near_duplicate_groups(source)
+        sizes = [row["count"] for row in groups.groupBy(F.spark_partition_id()).count().collect()]
+        assert "Broadcast" not in groups._jdf.queryExecution().executedPlan().toString()
+    assert sum(sizes) == 9000 and max(sizes) < 2000
