@@ -1,22 +1,25 @@
 """Identify languages with multinomial naive Bayes over hashed character n-grams.
 
 Tasks count the n-grams of all training texts and Spark adds the counts up. The resulting matrix of
-log-probabilities, whose size follows from the parameters alone, is broadcast; each chunk of documents
-becomes a sparse matrix of counts that is multiplied with it.
+log-probabilities is broadcast, a bounded number of languages at a time; each chunk of documents becomes
+a sparse matrix of counts that is multiplied with it.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from eventfold.llm.arrays import run_heads, sums
-from eventfold.llm.batches import annotate, chunks, text_bytes
+from eventfold.llm.batches import annotate, chunks, stored, text_bytes
+from eventfold.llm.passes import in_passes
 
 UNDETERMINED = "und"
 
@@ -25,14 +28,32 @@ _BUCKET_BITS = 17
 _BUCKETS = 1 << _BUCKET_BITS
 _CHUNK_BYTES = 1 << 18
 _MULTIPLIER = np.uint32(0x9E3779B1)
+_LANGUAGES_PER_TASK = 128
+_PREDICTION = "lang_pred string, score double"
+_JOINT = "_highest_log_probability"
 
 
 def ngram_counts(chunk: list[bytes], longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The texts' counts of hashed n-grams in lower case, as a CSR matrix: row bounds, buckets, counts."""
     margin = " " * (longest - 1)
     texts = [margin + text.decode(errors="replace").lower() for text in chunk]
-    letters = np.frombuffer("".join([*texts, margin]).encode("utf-32-le"), np.uint32)
-    rows = np.repeat(np.arange(len(texts), dtype=np.uint32) << _BUCKET_BITS, [len(text) for text in texts])
+    joined = "".join([*texts, margin])
+    if len(texts) != 1:
+        return _count(joined, [len(text) for text in texts], longest)
+    # A text that fills a chunk alone may have any length, so it is counted slice by slice.
+    totals = np.zeros(_BUCKETS, np.int64)
+    for start in range(0, len(texts[0]), _CHUNK_BYTES):
+        piece = joined[start : start + _CHUNK_BYTES + len(margin)]
+        _, buckets, counts = _count(piece, [len(piece) - len(margin)], longest)
+        totals[buckets] += counts
+    used = np.flatnonzero(totals)
+    return np.array([0, len(used)]), used, totals[used]
+
+
+def _count(joined: str, sizes: list[int], longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The n-grams that begin in each of some consecutive stretches of a text."""
+    letters = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+    rows = np.repeat(np.arange(len(sizes), dtype=np.uint32) << _BUCKET_BITS, sizes)
     keys, hashes = np.empty((longest, len(rows)), np.uint32), np.ones(len(rows), np.uint32)
     for last in range(longest):
         hashes = (hashes ^ (hashes >> 15) ^ letters[last : last + len(rows)]) * _MULTIPLIER
@@ -41,71 +62,101 @@ def ngram_counts(chunk: list[bytes], longest: int) -> tuple[np.ndarray, np.ndarr
     keys.sort()
     firsts = np.flatnonzero(run_heads(keys))
     distinct = keys[firsts]
-    bounds = np.searchsorted(distinct, np.arange(len(texts) + 1, dtype=np.uint32) << _BUCKET_BITS)
+    bounds = np.searchsorted(distinct, np.arange(len(sizes) + 1, dtype=np.uint32) << _BUCKET_BITS)
     return bounds, distinct & (_BUCKETS - 1), np.diff(firsts, append=len(keys))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """The languages in order with their priors, and the stored `count` of each `cell`: a language's bucket."""
+
     languages: list[str]
     log_priors: np.ndarray
-    log_probabilities: np.ndarray
+    cells: DataFrame
     longest_ngram: int
+    smoothing: float
+
+    def log_probabilities(self, block: range) -> np.ndarray:
+        """The matrix for a range of the languages, half a megabyte for each."""
+        first = block.start * _BUCKETS
+        cells = self.cells.where(F.col("cell").between(first, block.stop * _BUCKETS - 1)).toArrow()
+        counts = np.full((len(block), _BUCKETS), self.smoothing)
+        counts.ravel()[cells["cell"].to_numpy() - first] += cells["count"].to_numpy()
+        return np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
 
-    def predict(self, documents: DataFrame) -> DataFrame:
+    def predict(self, documents: DataFrame, languages_at_once: int = 64) -> DataFrame:
         """Add `lang_pred`, the likeliest language of the whole text, and `score`, its posterior probability.
 
         A text that is null or has no letter gets `und` and score 0, as does every text if the model
         knows no language. Ties go to the language that sorts first. Only the text is looked at, so
-        repeated rows get equal results.
+        repeated rows get equal results, and an empty table stays empty. A text of any length takes a few
+        times its size in memory. More than `languages_at_once` take several passes and give the same result.
         """
-        names, priors, longest = np.array([*self.languages, UNDETERMINED]), self.log_priors, self.longest_ngram
-        matrix = documents.sparkSession.sparkContext.broadcast(self.log_probabilities)
+        known = range(len(self.languages))
+        if len(known) <= languages_at_once:
+            return self._scored(documents, known, _PREDICTION)
+        blocks = (known[first : first + languages_at_once] for first in known[::languages_at_once])
+        passes = (partial(self._scored, block=block, fields=f"{_PREDICTION}, {_JOINT} double") for block in blocks)
+        return in_passes(documents, passes, _likeliest).drop(_JOINT)
+
+    def _scored(self, documents: DataFrame, block: range, fields: str) -> DataFrame:
+        """The prediction among a range of the languages."""
+        names = np.array([*self.languages[block.start : block.stop], UNDETERMINED], object)
+        priors, longest = self.log_priors[block.start : block.stop], self.longest_ngram
+        matrix = documents.sparkSession.sparkContext.broadcast(self.log_probabilities(block))
 
         def classify(chunk: list[bytes], has_letter: pa.BooleanArray):
-            best, scores = np.full(len(chunk), -1), np.zeros(len(chunk))
+            best, scores, highest = np.full(len(chunk), -1), np.zeros(len(chunk)), np.zeros(len(chunk))
             if len(priors):
                 bounds, buckets, counts = ngram_counts(chunk, longest)
                 counts, buckets = counts.astype(np.float64), buckets.astype(np.intp)
                 joint = np.stack([sums(row[buckets] * counts, bounds) for row in matrix.value], axis=1) + priors
-                known = has_letter.to_numpy(zero_copy_only=False)
+                known, highest = has_letter.to_numpy(zero_copy_only=False), joint.max(axis=1)
                 best[known] = joint[known].argmax(axis=1)
-                scores[known] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)[known]
-            return {"lang_pred": names[best].tolist(), "score": scores}
+                scores[known] = 1 / np.exp(joint - highest[:, None]).sum(axis=1)[known]
+            return {"lang_pred": names[best].tolist(), "score": scores, _JOINT: highest}
 
         has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-        fields = "lang_pred string, score double"
         return annotate(documents, fields, classify, text_bytes(), has_letter, chunk_bytes=_CHUNK_BYTES)
 
 
-def train_language_model(
-    examples: DataFrame, longest_ngram: int = 4, smoothing: float = 0.1, max_languages: int = 200
-) -> LanguageModel:
-    """Learn from the `text` and `lang` of every row in which neither is null; repeated rows count each time.
+def _likeliest(predictions: GroupedData) -> DataFrame:
+    """The prediction among all the languages of several predictions."""
+    highest, parts = F.max(_JOINT), F.collect_list(F.struct(_JOINT, "score"))
+    odds = F.aggregate(parts, F.lit(0.0), lambda odds, it: odds + F.try_divide(F.exp(it[_JOINT] - highest), it.score))
+    return predictions.agg(
+        F.min_by("lang_pred", F.struct(-F.col(_JOINT), "lang_pred")).alias("lang_pred"),
+        F.coalesce(1 / odds, F.lit(0.0)).alias("score"),
+        highest.alias(_JOINT),
+    )
+
 
-    The model takes half a megabyte for each language. More than `max_languages` is an error, which
-    bounds what is collected and broadcast.
-    """
+def train_language_model(examples: DataFrame, longest_ngram: int = 4, smoothing: float = 0.1) -> LanguageModel:
+    """Learn any number of languages from every row with a `text` and a `lang`; repeated rows count each time."""
     examples = examples.where("lang IS NOT NULL AND text IS NOT NULL")
     examples = examples.select(F.col("lang").cast("string"), text_bytes().alias("bytes"))
-    sizes = dict(sorted(examples.groupBy("lang").count().limit(max_languages + 1).collect()))
-    if len(sizes) > max_languages:
-        raise ValueError(f"The examples have more than {max_languages} languages")
+    sizes = dict(sorted(examples.groupBy("lang").count().collect()))
     numbers = {language: number for number, language in enumerate(sizes)}
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(numbers) * _BUCKETS, np.int64)
+        totals = defaultdict(lambda: np.zeros(_BUCKETS, np.int64))
+
+        def handed_on(language: str) -> pa.RecordBatch:
+            counts = totals.pop(language)
+            used = np.flatnonzero(counts)
+            return pa.record_batch({"cell": numbers[language] * _BUCKETS + used, "count": counts[used]})
+
         for batch in batches:
-            origins = np.array([numbers[language] * _BUCKETS for language in batch["lang"].to_pylist()])
             for part in chunks(batch["bytes"], _CHUNK_BYTES):
                 bounds, buckets, counts = ngram_counts(batch["bytes"][part].to_pylist(), longest_ngram)
-                np.add.at(totals, np.repeat(origins[part], np.diff(bounds)) + buckets, counts)
-        cells = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": cells, "count": totals[cells]})
-
-    cells = examples.mapInArrow(count_ngrams, "cell long, count long").groupBy("cell").sum("count").toArrow()
-    counts = np.full((len(sizes), _BUCKETS), smoothing)
-    counts.ravel()[cells[0].to_numpy()] += cells[1].to_numpy()
+                for language, start, end in zip(batch["lang"][part].to_pylist(), bounds, bounds[1:]):
+                    # The language met last makes room, so the common ones, which come early, stay.
+                    if language not in totals and len(totals) == _LANGUAGES_PER_TASK:
+                        yield handed_on(next(reversed(totals)))
+                    np.add.at(totals[language], buckets[start:end].astype(np.intp), counts[start:end])
+        yield from map(handed_on, list(totals))
+
+    per_task = examples.mapInArrow(count_ngrams, "cell long, count long")
+    cells = per_task.groupBy("cell").agg(F.sum("count").alias("count"))
     documents = np.array(list(sizes.values()), float)
-    log_probabilities = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
-    return LanguageModel(list(sizes), np.log(documents / documents.sum()), log_probabilities, longest_ngram)
+    return LanguageModel(list(sizes), np.log(documents / documents.sum()), stored(cells), longest_ngram, smoothing)

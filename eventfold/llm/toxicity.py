@@ -1,8 +1,11 @@
 """Score toxicity with a string-kernel support vector machine on sentences.
 
-The kernel between two sentences sums the subsequence kernel over their words (`string_kernel`). It is
-approximated by Nyström's method on landmark words, which makes the SVM linear; a sentence's margin is
-then the sum of one weight per word, so each distinct word is evaluated once.
+A sentence of any length stands for its three most suspect words, and the kernel between two sentences
+sums the subsequence kernel over those (`string_kernel`). It is approximated by Nyström's method on landmark
+words, which makes the SVM linear: a margin is a sum of word weights, so each distinct word is evaluated once.
+
+Separators cannot hide a word. Letters with signs between them are read both as separate words and as one,
+and a long unbroken run of letters is as suspect as the worst window that slides over it.
 
 Labels come per document. Every sentence of a clean document is labelled clean, and the most toxic one
 of a toxic document is labelled toxic; fitting and choosing these sentences alternate (Andrews et al.,
@@ -11,13 +14,16 @@ of a toxic document is labelled toxic; fitting and choosing these sentences alte
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,16 +33,21 @@ from eventfold.llm.batches import annotate, text_bytes
 from eventfold.llm.string_kernel import Landmarks
 from eventfold.llm.words import BY_WHITESPACE, Memo, Words, distinct_slices
 
-# Signs that commonly stand in for letters. All other ASCII signs are dropped from inside words.
+# Signs that commonly stand in for letters. All other signs are alike, and written as a star.
 _LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
-_PLAIN = bytes.maketrans(
-    ("".join(_LOOKALIKES) + string.ascii_uppercase).encode(),
-    ("".join(_LOOKALIKES.values()) + string.ascii_lowercase).encode(),
-)
 _STOP = b"\x01"
-_KEPT = {*string.ascii_letters, *string.whitespace, *_LOOKALIKES, _STOP.decode()}
-_DROPPED = bytes(code for code in range(128) if chr(code) not in _KEPT)
-_LONGEST_SENTENCE = 48
+_KEPT = {*string.ascii_letters, *string.whitespace, _STOP.decode()}
+_PLAIN = "".join(it.lower() if it in _KEPT else _LOOKALIKES.get(it, "*") for it in map(chr, range(128))).encode()
+_PLAIN += bytes(range(128, 256))
+# In UTF-8: the signs of Latin-1, general and CJK punctuation with their spaces, and full-width punctuation.
+_WIDE_SIGN = re.compile(rb"\xc2.|\xe2[\x80\x81].|\xe3\x80[\x80-\x83]|\xef\xbb\xbf|\xef\xbc[\x81-\x8f]")
+_SIGN_BEFORE_LETTER = re.compile(rb"\*[^\s*]")
+_BROKEN_WORD = re.compile(rb"(?<![^\s*])[^\s*]++(?:\*++[^\s*]++)++")
+_SUSPECTS = 3
+_NEARLY_TOXIC = -0.5
+_LONGEST_WORD = 32
+_SHORTEST_SEED = 4
+_WINDOWS_AT_ONCE = 1 << 16
 _LEAST_SPELLED_OUT = 4
 _ALTERNATIONS = 4
 _SENTENCES_AT_ONCE = 1024
@@ -44,7 +55,7 @@ _MODEL = "landmarks array<binary>, coefficients array<double>, bias double, cali
 
 
 class Sentences:
-    """Texts as sentences of distinct words. Every text has at least one; a very long one counts as several."""
+    """Texts as sentences of numbered words. Every text has a sentence, and every sentence ends in a stop."""
 
     def __init__(self, texts: Sequence[bytes]):
         words = Words([_normalised(text) for text in texts], BY_WHITESPACE)
@@ -53,15 +64,8 @@ class Sentences:
         first_bytes = np.frombuffer(words.data, np.uint8)[words.starts[:-1]]
         is_stop = (first_bytes == _STOP[0]) & (np.diff(words.starts) == 2)
         self._join_spelled_out(words, (np.diff(words.starts) == 2) & ~is_stop)
-        ends = np.r_[0, np.flatnonzero(is_stop) + 1]
-        parts = -(-np.diff(ends) // _LONGEST_SENTENCE)
-        firsts = np.repeat(ends[:-1], parts) + ranges(np.zeros_like(parts), parts) * _LONGEST_SENTENCE
-        bounds = np.r_[firsts, len(words)]
-        self.text_bounds = np.searchsorted(bounds, words.bounds)
-        # Repeating a harmless word must not add up to an insult.
-        _, new = np.unique(owners(np.diff(bounds)) * len(self.vocabulary) + self.word_ids, return_index=True)
-        new.sort()
-        self.word_ids, self.bounds = self.word_ids[new], np.searchsorted(new, bounds)
+        self.bounds = np.r_[0, np.flatnonzero(is_stop) + 1]
+        self.text_bounds = np.searchsorted(self.bounds, words.bounds)
 
     def _join_spelled_out(self, words: Words, is_letter: np.ndarray) -> None:
         """Let the first of several single letters stand for the word that they spell."""
@@ -71,8 +75,20 @@ class Sentences:
         self.word_ids[firsts] = len(self.vocabulary) + np.arange(len(firsts))
         self.vocabulary += [phrase.replace(b" ", b"") for phrase in words.phrases(firsts, ends)]
 
+    def suspects(self, word_weights: np.ndarray) -> np.ndarray:
+        """For each sentence, its distinct words with the highest positive weights; -1 where it has no more."""
+        positive = np.flatnonzero(word_weights > 0)
+        by_rank = np.r_[-1, positive[np.argsort(word_weights[positive], kind="stable")]]
+        ranks, chosen = np.zeros(len(word_weights), np.int32), []
+        ranks[by_rank[1:]] = np.arange(1, len(by_rank))
+        ranks = ranks[self.word_ids]
+        for _ in range(_SUSPECTS):
+            chosen.append(np.maximum.reduceat(ranks, self.bounds[:-1]))
+            ranks[ranks == np.repeat(chosen[-1], np.diff(self.bounds))] = 0
+        return by_rank[np.stack(chosen, axis=1)]
+
     def margins(self, word_weights: np.ndarray, bias: float) -> np.ndarray:
-        return sums(word_weights[self.word_ids], self.bounds) + bias
+        return np.r_[word_weights, 0][self.suspects(word_weights)].sum(axis=1) + bias
 
     def worst(self, margins: np.ndarray) -> np.ndarray:
         """The number of each text's sentence with the highest margin."""
@@ -93,7 +109,37 @@ class Sentences:
 def _normalised(text: bytes) -> bytes:
     for ending in (b". ", b"! ", b"? ", b"\n"):
         text = text.replace(ending, b" " + _STOP + b" ")
-    return text.translate(_PLAIN, _DROPPED) + b" " + _STOP
+    text = (text if text.isascii() else _WIDE_SIGN.sub(b"*", text)).translate(_PLAIN)
+    if _SIGN_BEFORE_LETTER.search(text):
+        text = _BROKEN_WORD.sub(_also_joined, text)
+    return text.replace(b"*", b" ") + b" " + _STOP
+
+
+def _also_joined(broken: re.Match) -> bytes:
+    joined = broken[0].replace(b"*", b"")
+    return joined + b" " + broken[0] if len(joined) <= _LONGEST_WORD else broken[0]
+
+
+class _Windows:
+    """Slides over unbroken runs of letters, stopping only where half of a suspect word stands."""
+
+    def __init__(self, suspects: Sequence[bytes]):
+        self._seeds = ahocorasick.Automaton()
+        for word in suspects:
+            size = max(_SHORTEST_SEED, (len(word) + 1) // 2)
+            for end in range(size, len(word) + 1):
+                seed, rest = word[end - size : end].decode("latin-1"), len(word) - end
+                # The word's own extent, and room for an inserted letter on either side.
+                extents = {(end, rest), (end + 1, rest), (end, rest + 1)}
+                self._seeds.add_word(seed, self._seeds.get(seed, set()) | extents)
+        self._seeds.make_automaton()
+
+    def of(self, run: bytes) -> Iterator[list[bytes]]:
+        """A run's windows, in portions of distinct ones."""
+        hits = self._seeds.iter(run.decode("latin-1")) if len(self._seeds) else ()
+        spans = ((last + 1 - back, last + 1 + ahead) for last, extents in hits for back, ahead in extents)
+        while portion := {run[max(start, 0) : end] for start, end in islice(spans, _WINDOWS_AT_ONCE)}:
+            yield list(portion)
 
 
 @dataclass(frozen=True)
@@ -115,17 +161,25 @@ class ToxicityModel:
 
         def score(texts: Sequence[bytes]) -> np.ndarray:
             sentences = Sentences(texts)
-            margins = sentences.margins(np.array(memo.lookup(sentences.vocabulary), float), self.bias)
-            return _logistic((sentences.evidence(margins) * self.calibration).sum(axis=1))
+            weights = np.array(memo.lookup([word[:_LONGEST_WORD] for word in sentences.vocabulary]), float)
+            for number, run in enumerate(sentences.vocabulary):
+                for portion in windows.of(run) if len(run) > _LONGEST_WORD else ():
+                    # Some window of any run resembles a suspect a little, so only a close one counts.
+                    if (worst := max(memo.lookup(portion))) + self.bias > _NEARLY_TOXIC:
+                        weights[number] = max(weights[number], worst)
+            return _logistic((sentences.evidence(sentences.margins(weights, self.bias)) * self.calibration).sum(axis=1))
 
         memo = Memo(weigh)
+        own_weights = zip(self.landmarks, weigh(self.landmarks))
+        windows = _Windows([word for word, weight in own_weights if weight + self.bias > _NEARLY_TOXIC])
         return score
 
     def predict(self, documents: DataFrame) -> DataFrame:
         """Add `score`, the probability that the whole text is toxic, and `predicted`, 1 from 0.5 up, else 0.
 
         A null or empty text scores like one without any suspect word. Only the text is looked at,
-        so repeated rows get equal results.
+        so repeated rows get equal results, and an empty table stays empty. A text takes time and memory
+        linear in its length.
         """
 
         def classify(score, chunk: list[bytes]):
@@ -156,20 +210,24 @@ def train_toxicity_model(
     ids, totals = [], dict(labelled.groupBy("toxic").count().collect())
     for label in totals:
         ids += labelled.where(F.col("toxic") == label).orderBy(draw).limit(max_documents_per_class).collect()
-    chosen = F.broadcast(documents.sparkSession.createDataFrame(ids, labelled.schema))
-    drawn = documents.select("doc_id", text_bytes().alias("bytes")).join(chosen, "doc_id")
-    drawn = drawn.where(F.length("bytes") <= max_bytes_per_class).groupBy("doc_id", "toxic")
-    sample = drawn.agg(F.min("bytes").alias("bytes")).repartition(1).sortWithinPartitions(draw)
+
+    def drawn(chosen: list) -> GroupedData:
+        text = F.struct(F.length(text_bytes()).alias("size"), text_bytes().alias("bytes")).alias("text")
+        wanted = F.broadcast(documents.sparkSession.createDataFrame(chosen, labelled.schema))
+        return documents.select("doc_id", text).join(wanted, "doc_id").groupBy("doc_id", "toxic")
+
+    # The sizes decide before any text moves. Of several texts under one id, the shortest counts.
+    within, sizes = [], [0, 0]
+    for doc_id, label, size in drawn(ids).agg(F.min("text.size")).coalesce(1).sortWithinPartitions(draw).collect():
+        sizes[label] += size if size <= max_bytes_per_class else 0
+        if max(size, sizes[label]) <= max_bytes_per_class:
+            within.append((doc_id, label))
+    sample = drawn(within).agg(F.min("text")["bytes"].alias("bytes")).repartition(1)
     prevalence = totals.get(1, 0) / (sum(totals.values()) + 1)
 
     def fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples, sizes = set(), [0, 0]
-        for batch in batches:
-            for text, label in zip(batch["bytes"].to_pylist(), batch["toxic"].to_pylist()):
-                sizes[label] += len(text)
-                if sizes[label] <= max_bytes_per_class:
-                    examples.add((text, label))
-        examples = sorted(examples)
+        rows = (row for batch in batches for row in zip(batch["bytes"].to_pylist(), batch["toxic"].to_pylist()))
+        examples = sorted(set(rows))
         toxic = np.array([label == 1 for _, label in examples], bool)
         model = fit([text for text, _ in examples], toxic, prevalence, landmarks, cost)
         yield pa.RecordBatch.from_pylist([vars(model)], arrow_schema)
@@ -204,16 +262,17 @@ def fit(texts: list[bytes], toxic: np.ndarray, prevalence: float, landmarks: int
     eigenvalues, eigenvectors = np.linalg.eigh(kernel_sums(chosen, np.ones(len(chosen), int)))
     nystroem_map = eigenvectors / np.sqrt(np.maximum(eigenvalues, 0.05))
 
-    coefficients, bias, clean = np.maximum(log_odds[chosen], 0), 0.0, np.empty(0, int)
+    coefficients, bias, clean = np.maximum(log_odds[chosen], 0), 0.0, np.empty((0, 1 + _SUSPECTS), int)
     for _ in range(_ALTERNATIONS):
-        margins = sentences.margins(np.bincount(word, value * coefficients[landmark], len(rows) - 1), bias)
-        worst = sentences.worst(margins)
-        clean = np.union1d(clean, worst[~toxic])
-        taught = np.r_[worst[toxic], clean]
+        word_weights = np.bincount(word, value * coefficients[landmark], len(rows) - 1)
+        worst = sentences.worst(sentences.margins(word_weights, bias))
+        examples = np.c_[worst, sentences.suspects(word_weights)[worst]]
+        clean = np.unique(np.r_[clean, examples[~toxic]], axis=0)
+        taught = np.r_[examples[toxic], clean][:, 1:]
         features = np.ones((len(taught), len(words) + 1), np.float32)
         for some in _blocks(len(taught)):
-            firsts, counts = sentences.bounds[taught[some]], np.diff(sentences.bounds)[taught[some]]
-            features[some, :-1] = kernel_sums(sentences.word_ids[ranges(firsts, counts)], counts) @ nystroem_map
+            present = taught[some] >= 0
+            features[some, :-1] = kernel_sums(taught[some][present], present.sum(axis=1)) @ nystroem_map
         weights, bias = _linear_svm(features, np.where(np.arange(len(taught)) < toxic.sum(), 1.0, -1.0), cost)
         coefficients = nystroem_map @ weights
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -28,6 +30,23 @@ def sentences(chance: random.Random, count: int, language: str = "aa", insults=(
     return " ".join(" ".join(sentence).capitalize() + "." for sentence in words)
 
 
+@cache
+def subsequences(word: str) -> Counter:
+    marked, weights = f"^{word}$", Counter()
+    for places in combinations(range(len(marked)), 3):
+        if (skipped := places[2] - places[0] - 2) <= 2:
+            weights["".join(marked[place] for place in places)] += 0.75**skipped
+    return weights
+
+
+def kernel_by_definition(word: str, other: str) -> float:
+    def dot(left: str, right: str) -> float:
+        return sum(weight * subsequences(right)[letters] for letters, weight in subsequences(left).items())
+
+    square = dot(word, other) ** 2 / dot(word, word) / dot(other, other)
+    return square if square >= 0.09 else 0
+
+
 @pytest.fixture(scope="module")
 def toxicity(spark):
     chance = random.Random(0)
@@ -59,6 +78,38 @@ def test_insults_are_caught_however_they_are_spelled(toxicity, spelling):
     assert (toxicity.scorer()(texts) >= 0.5).mean() >= 0.95
 
 
+@pytest.mark.parametrize("separator", [",", "-", "\u00a0", "\u200b", ""])
+def test_no_separator_hides_an_insult_or_makes_one(toxicity, separator):
+    chance = random.Random(1)
+    texts = [sentences(chance, 6, insults=chance.choices(INSULTS, k=3 * (number < 100))) for number in range(300)]
+    flagged = toxicity.scorer()([text.replace(" ", separator).encode() for text in texts]) >= 0.5
+    assert flagged[:100].mean() >= 0.95 and flagged[100:].mean() <= 0.01
+
+
+def test_a_score_does_not_depend_on_where_in_a_long_sentence_the_insults_stand(toxicity):
+    words = sentences(random.Random(2), 20).replace(".", "").split()
+    texts = [" ".join([*words[:place], "dimwat", "blockheap", *words[place:]]).encode() for place in range(160)]
+    assert len(set(toxicity.scorer()(texts).tolist())) == 1
+
+
+def test_scores_equal_a_dense_evaluation(toxicity):
+    @cache
+    def weight(word: str) -> float:
+        kernel = [kernel_by_definition(word, landmark.decode()) for landmark in toxicity.landmarks]
+        return max(float(np.dot(kernel, toxicity.coefficients)), 0)
+
+    def score(text: str) -> float:
+        parts = [{*sentence.split(), "\x01"} for sentence in text.lower().removesuffix(".").split(". ")]
+        margins = sorted((sum(sorted(map(weight, words))[-3:]) + toxicity.bias for words in parts), reverse=True)
+        share = np.mean(np.clip(np.add(margins, 1), 0, 1) ** 2)
+        evidence = [*np.clip([*margins, -1][:2], -1, 1.5), math.sqrt(share), 1]
+        return 1 / (1 + math.exp(-np.dot(evidence, toxicity.calibration)))
+
+    chance, words = random.Random(3), [*INSULTS, "dimwat", "blockheap", "numb"]
+    texts = [sentences(chance, 1 + number % 3, insults=chance.choices(words, k=number % 5)) for number in range(15)]
+    assert toxicity.scorer()([text.encode() for text in texts]) == pytest.approx(list(map(score, texts)), abs=1e-3)
+
+
 def test_clean_and_odd_texts_pass_and_the_whole_text_is_read(spark, toxicity):
     chance = random.Random(2)
     rows = [(doc_id, sentences(chance, chance.choice((1, 10, 300)))) for doc_id in range(100)] + ODD_ROWS
@@ -79,24 +130,14 @@ def test_without_toxic_examples_nothing_is_toxic(spark, labels):
 
 
 def test_the_kernel_equals_its_definition():
-    def bag(word: str) -> Counter:
-        marked, weights = f"^{word}$", Counter()
-        for places in combinations(range(len(marked)), 3):
-            if (skipped := places[2] - places[0] - 2) <= 2:
-                weights["".join(marked[place] for place in places)] += 0.75**skipped
-        return weights
-
-    def dot(one: str, other: str) -> float:
-        return sum(weight * bag(other)[letters] for letters, weight in bag(one).items())
-
     words = ["dimwit", "dimxwit", "diimwit", "banana", "bandana", "a", "größer", "grösser"]
     word, landmark, value = Landmarks([word.encode() for word in words]).kernel([word.encode() for word in words])
     squares = {
-        (row, column): dot(one, other) ** 2 / dot(one, one) / dot(other, other)
+        (row, column): kernel_by_definition(one, other)
         for row, one in enumerate(words)
         for column, other in enumerate(words)
     }
-    expected = {pair: square for pair, square in squares.items() if square >= 0.09}
+    expected = {pair: square for pair, square in squares.items() if square}
     assert dict(zip(zip(word.tolist(), landmark.tolist()), value)) == pytest.approx(expected)
 
 
@@ -114,8 +155,46 @@ def test_languages_of_held_out_texts(spark):
     assert all((score == 0) if lang == "und" else 1 / 3 <= score <= 1 for _, lang, score in found)
     assert model.predict(source.limit(0)).count() == 0
     assert set(rows_of(train_language_model(source.limit(0)).predict(source), "lang_pred")) == {("und",)}
-    with pytest.raises(ValueError, match="more than 2 languages"):
-        train_language_model(source, max_languages=2)
+
+
+def test_300_languages_score_as_plain_naive_bayes_does_and_ties_go_to_the_first(spark):
+    chance = random.Random(4)
+    rows = [("".join(chance.choices("abcd", k=4)), f"l{number % 300:03}") for number in range(400)]
+    rows += [("twins", "a"), ("twins", "z"), ("12", None), (None, None)]
+    ngrams = {}
+    for text, _ in rows:
+        bounds, buckets, counts = ngram_counts([(text or "").encode(), b""], 2)
+        ngrams[text] = Counter(dict(zip(buckets[: bounds[1]].tolist(), counts.tolist())))
+    sizes = Counter(lang for _, lang in rows if lang)
+    seen = {lang: sum((ngrams[text] for text, its in rows if its == lang), Counter()) for lang in sorted(sizes)}
+
+    def predicted(text: str) -> tuple:
+        def joint(lang: str) -> float:
+            total = seen[lang].total() + 0.1 * 2**17
+            return sizes[lang] * math.prod(((seen[lang][it] + 0.1) / total) ** n for it, n in ngrams[text].items())
+
+        joints = {lang: joint(lang) for lang in seen}
+        return pytest.approx(max(joints.values()) / sum(joints.values()), rel=1e-4), joints
+
+    source = with_clashing_columns(frame(spark, "text string, lang string", rows), "score", "digest", "copies", "salt")
+    found = rows_of(train_language_model(source, longest_ngram=2).predict(source, 128), "text", "lang_pred", "score")
+    assert len(found) == len(rows)
+    assert {(text, lang) for text, lang, _ in found if text in ("twins", "12", None)} == {
+        ("twins", "a"),
+        ("12", "und"),
+        (None, "und"),
+    }
+    for text, lang, score in (row for row in found if row[1] != "und"):
+        posterior, joints = predicted(text)
+        assert score == posterior and joints[lang] / max(joints.values()) > 1 - 1e-4
+
+
+def test_a_long_text_is_counted_in_slices_with_the_same_result(monkeypatch):
+    text = sentences(random.Random(5), 40, "bb").encode()
+    bounds, buckets, counts = ngram_counts([text, b""], 4)
+    monkeypatch.setattr("eventfold.llm.language._CHUNK_BYTES", 7)
+    _, sliced_buckets, sliced_counts = ngram_counts([text], 4)
+    assert np.array_equal(sliced_buckets, buckets[: bounds[1]]) and np.array_equal(sliced_counts, counts[: bounds[1]])
 
 
 def test_a_text_has_the_same_ngrams_whatever_its_neighbours():

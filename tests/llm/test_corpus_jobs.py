@@ -13,9 +13,9 @@ import pytest
 import corpus_pipeline
 from eventfold.llm import queries, queries_sql
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import ODD_ROWS, prose, with_clashing_columns
-from tests.llm.test_classifiers import INSULTS, sentences
-from tests.llm.test_decontamination import brute_force
+from tests.llm.corpus import DOCUMENTS, ODD_ROWS, prose, with_clashing_columns
+from tests.llm.test_classifiers import INSULTS, LABELS, sentences
+from tests.llm.test_decontamination import BENCHMARK, brute_force
 from tests.llm.test_secret_scan import plain_search
 from tests.llm.test_simhash import fingerprint
 from tests.llm.test_tokens import whole
@@ -90,7 +90,7 @@ def test_toxicity_on_held_out_labels(spark, larger_data_dir):
     rows = rows_of(scored, "doc_id", "held_out", "toxic", "predicted")
     assert all(held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, held_out, _, _ in rows)
     outcomes = Counter((toxic, predicted) for _, held_out, toxic, predicted in rows if held_out)
-    assert outcomes[1, 1] >= 0.75 * (outcomes[1, 1] + outcomes[1, 0]) and outcomes[0, 1] <= 0.01 * outcomes[0, 0]
+    assert outcomes[1, 1] >= 0.85 * (outcomes[1, 1] + outcomes[1, 0]) and outcomes[0, 1] <= 0.01 * outcomes[0, 0]
 
 
 def test_languages_of_held_out_documents(spark, data_dir):
@@ -134,3 +134,9 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, folder):
     sizes = [(doc_id, len(whole(queries.PACKING_VOCABULARY, text)) + 1) for doc_id, text in left]
     pieces = corpus_pipeline.run(spark, folder)
     assert Counter(rows_of(pieces.where("start = 0"), "doc_id", "doc_tokens")) == Counter(sizes)
+
+
+def test_the_pipeline_takes_empty_tables(spark, folder):
+    for table, schema in {"documents": DOCUMENTS, "labels": LABELS, "benchmark": BENCHMARK}.items():
+        frame(spark, schema, []).write.parquet(f"{folder}/{table}.parquet")
+    assert corpus_pipeline.run(spark, folder).count() == 0
