@@ -44,10 +44,6 @@ class Storage:
     def uri(self, path: str) -> str:
         return self._fs.makeQualified(self._path(path)).toUri().toString()
 
-    def uri_path(self, path: str) -> str:
-        """The absolute path without scheme and host, as it appears inside file URIs."""
-        return self._fs.makeQualified(self._path(path)).toUri().getPath()
-
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 

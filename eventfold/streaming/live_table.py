@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import posixpath
 from collections.abc import Callable, Iterable, Sequence
 from datetime import timedelta
 from typing import Any, NamedTuple
@@ -15,7 +14,7 @@ from pyspark.sql.types import StructType
 from eventfold.operators.keyed import latest_per_key, union_all
 from eventfold.operators.skew import broadcast_if_small, fingerprint, next_power_of_two
 from eventfold.sources.expiry import LEASE, ExpiredError, Hold, Horizon, Retention
-from eventfold.sources.files import Storage, escape_glob
+from eventfold.sources.files import Storage
 from eventfold.sources.journal import Journal
 from eventfold.sources.versions import VersionedFolder
 
@@ -269,5 +268,7 @@ class LiveTable:
 
 def superseded_below(spark: SparkSession, job_folder: str) -> list[str]:
     """`LiveTable.superseded` for all tables of a job: what its earlier runs wrote and nothing needs any more."""
-    tables = map(posixpath.dirname, Storage(spark, job_folder).glob(f"{escape_glob(job_folder)}/*/manifests"))
+    storage = Storage(spark, job_folder)
+    folders = (f"{job_folder}/{name}" for name in storage.names(job_folder))
+    tables = [folder for folder in folders if storage.exists(f"{folder}/manifests")]
     return [path for table in tables for path in LiveTable(spark, table, StructType()).superseded()]
