@@ -8,17 +8,17 @@ local and mounted folders, HDFS, S3, GCS and Azure. Offsets into a compressed fi
 from __future__ import annotations
 
 import codecs
-import gzip
 import hashlib
 import json
 import posixpath
 import re
 import sys
 import uuid
-import zlib
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from fnmatch import fnmatchcase
+from functools import partial
 from itertools import groupby, islice
 
 import pyarrow as pa
@@ -28,12 +28,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from eventfold.sources.log_codecs import IN_PROGRESS, DamagedFile, codec_of, pack, unpack
+
 # This module travels with each job, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The codec of each file name extension; none for Hadoop's and Spark's block formats, which Arrow lacks.
-CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd", "zstd": "zstd"}
-CODECS |= dict.fromkeys(("deflate", "lz4", "lzf", "snappy"))
 ENTRY = "log_dir string, file_name string, size bigint, modified bigint, unlisted boolean, in_log boolean"
 BLOCK_LINE = "log_dir string, file_name string, block bigint, within bigint, line binary"
 
@@ -44,10 +43,6 @@ _MARKED_BYTES = 4096
 _DIGEST_BYTES = 12
 
 
-class DamagedFile(Exception):
-    """A compressed file cannot be unpacked any further."""
-
-
 class LogRoot:
     """The folder below which the logs lie, as a task opens it."""
 
@@ -85,7 +80,7 @@ class LogRoot:
         separator = line_end or b"\n"
         try:
             with self._open(log_dir, file_name) as file:
-                is_plain = not _is_compressed(file_name)
+                is_plain = not codec_of(file_name)
                 if check and is_plain and _mark_in(file, check["offset"]) != check["mark"]:
                     raise DamagedFile
                 position = max(start - 1, 0) if is_plain else 0
@@ -108,7 +103,7 @@ class LogRoot:
         line is finished by its line end, by the end of an archive, or by being a whole JSON object.
         """
         with self._open(log_dir, file_name) as file:
-            if _is_compressed(file_name):
+            if codec_of(file_name):
                 return _extent_of_archive(_chunks(file, file_name), offsets)
             end = _end_of_finished_lines(file)
             return end, {offset: _mark_in(file, offset) for offset in {end, *offsets} if offset <= file.size()}, True
@@ -117,12 +112,12 @@ class LogRoot:
         """Stream a file out under a hidden name and move it into place, so that a retried task does no harm."""
         if "/" in file_name or {"", ".."} & {file_name, *log_dir.split("/")}:
             raise ValueError(f"Not a path below the root: {log_dir}/{file_name}")
-        folder, codec = self._path(log_dir), CODECS.get(_extension(file_name))
+        folder = self._path(log_dir)
         self._files.create_dir(folder)
         pending = f"{folder}/.{uuid.uuid4().hex}"
-        with self._files.open_output_stream(pending, codec, buffer_size=1 << 16) as file:
-            for line in lines:
-                file.write(line + b"\n")
+        with self._files.open_output_stream(pending, None, buffer_size=1 << 16) as file:
+            for piece in pack((line + b"\n" for line in lines), codec_of(file_name)):
+                file.write(piece)
         self._files.move(pending, f"{folder}/{file_name}")
 
     def _open(self, log_dir: str, file_name: str) -> pa.NativeFile:
@@ -184,36 +179,18 @@ def _is_named(file_name: str, pattern: str) -> bool:
     return fnmatchcase(file_name, pattern) and (file_name[0] not in "._" or file_name[0] == pattern[0])
 
 
-def _extension(file_name: str) -> str:
-    return posixpath.splitext(file_name)[1][1:]
-
-
-def _is_compressed(file_name: str) -> bool:
-    return _extension(file_name) in CODECS
+def _chunks(file: pa.NativeFile, file_name: str) -> Iterator[bytes]:
+    """A plain file's bytes from where it stands, or all bytes of a compressed one."""
+    codec = codec_of(file_name)
+    if not codec:
+        return iter(partial(file.read, _CHUNK_BYTES), b"")
+    return _so_far(unpack(file, codec)) if file_name.endswith(IN_PROGRESS) else unpack(file, codec)
 
 
-def _chunks(file: pa.NativeFile, file_name: str) -> Iterator[bytes]:
-    """A file's unpacked bytes from where it stands."""
-    codec = CODECS.get(_extension(file_name))
-    if not _is_compressed(file_name):
-        read, size = file.read, _CHUNK_BYTES
-    elif codec == "gzip":
-        read, size = gzip.GzipFile(fileobj=pa.BufferedInputStream(file, _CHUNK_BYTES), mode="rb").read1, _CHUNK_BYTES
-    elif codec:
-        # A read that meets damage returns nothing, so short ones lose the least.
-        read, size = pa.CompressedInputStream(file, codec).read, _MARKED_BYTES
-    else:
-        raise DamagedFile
-    try:
-        while chunk := read(size):
-            yield chunk
-    except (EOFError, gzip.BadGzipFile, zlib.error) as error:
-        raise DamagedFile from error
-    except OSError as error:
-        # Arrow raises the same type for a lost connection, after which the task must be tried again.
-        if "compress" not in str(error):
-            raise
-        raise DamagedFile from error
+def _so_far(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """The finished lines of a compressed file that is still open. It may end anywhere, which is no damage."""
+    with suppress(DamagedFile):
+        yield from (text for text in _whole_lines(chunks, b"\n") if text.endswith(b"\n"))
 
 
 def _whole_lines(chunks: Iterator[bytes], separator: bytes) -> Iterator[bytes]:

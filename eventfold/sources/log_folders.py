@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from eventfold.operators.skew import broadcast_if_small
 from eventfold.sources.files import Storage
-from eventfold.sources.log_files import CODECS, ENTRY, in_tasks, read_blocks, write_files
+from eventfold.sources.log_codecs import EXTENSION
+from eventfold.sources.log_files import ENTRY, in_tasks, read_blocks, write_files
 from eventfold.sources.versions import VersionedFolder, store
 
 logger = logging.getLogger(__name__)
@@ -65,7 +66,7 @@ class LogScan:
 
 def unpacked_name() -> Column:
     """A file's name without the extension of its codec, if it has one."""
-    return F.regexp_replace("file_name", rf"\.({'|'.join(CODECS)})\z", "")
+    return F.regexp_replace("file_name", EXTENSION, "")
 
 
 def list_log_folders(spark: SparkSession, root: str, folder: str, pattern: str = LOG_FILES) -> DataFrame:
@@ -120,7 +121,8 @@ def scan_log_folders(
 ) -> LogScan:
     """Read the files below `root` whose name matches `pattern`. Raises if there is none at all.
 
-    Files in gzip, bzip2 and Zstandard are recognised by their extension. Lines end in LF, CR or both unless
+    Gzip, bzip2, Zstandard, LZ4, Snappy, LZF and Deflate are recognised by their extension; a compressed file
+    that is still `.inprogress` gives the lines that are finished. Lines end in LF, CR or both unless
     `line_end` says otherwise. The files are read once, into Parquet in `copy_folder`, so the
     result is cheap to use many times and stays the same while live files grow. A file that cannot
     be read to its end gives the lines before the damage and is reported; it affects no other.

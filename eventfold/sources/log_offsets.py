@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from eventfold.operators.keyed import latest_per_key
 from eventfold.sources.files import Storage
+from eventfold.sources.log_codecs import IN_PROGRESS
 from eventfold.sources.log_files import LogRoot, begins_alike, in_tasks
 from eventfold.sources.log_folders import FILE, LIVE_FILE, spread_files, unpacked_name
 
@@ -48,8 +49,9 @@ def plan_steps(due: DataFrame, files: DataFrame, readings: DataFrame, root: str,
     reading, is_gone = F.struct(*readings.columns), F.col("is_listed").isNull()
     near = readings.join(due, "log_dir", "left_semi")
     named = latest_per_key(near, FILE, ["since"]).groupBy("log_dir", unpacked_name().alias("stem"))
+    was_open = (F.col("file_name") == unpacked_name()) | F.col("file_name").endswith(IN_PROGRESS)
     may_be_rolled = (
-        near.where(~F.col("rolled") & (F.col("offset") > 0) & (F.col("file_name") == unpacked_name()))
+        near.where(~F.col("rolled") & (F.col("offset") > 0) & was_open)
         .join(files.select(*FILE, F.lit(True).alias("is_listed")), FILE, "left")
         .where((F.col("file_name") == LIVE_FILE) | is_gone)
     )
