@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,11 @@ def _partition(values: Mapping[str, object]) -> str:
     return ", ".join(f"{identifier(name)} = {text}" for name, text in texts.items())
 
 
+def partition_of(name: str) -> dict[str, str]:
+    """The values that a partition's folder name stands for. The catalog knows Spark's own word for null."""
+    return {unquote(column): unquote(value) for column, value in (level.split("=") for level in name.split("/"))}
+
+
 def _columns(fields: Sequence[StructField]) -> str:
     def declared(field: StructField) -> str:
         comment = f" COMMENT {literal(field.metadata['comment'])}" if "comment" in field.metadata else ""
@@ -174,13 +180,13 @@ class Table:
     def add_columns(self, fields: Sequence[StructField]) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_columns(fields)})")
 
-    def partition_values(self) -> list[str]:
-        """The partitions of a table that has one partition column."""
-        return [row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+    def partition_names(self) -> list[str]:
+        """The partitions as Spark names their folders, such as `topic=a/day=2025-03-03`."""
+        return [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
 
-    def add_partitions(self, column: str, folders: Mapping[str, str]) -> None:
-        """Give a table with one partition column a partition for each value and folder."""
-        clauses = [f"PARTITION ({_partition({column: it})}) LOCATION {literal(path)}" for it, path in folders.items()]
+    def add_partitions(self, partitions: Sequence[tuple[Mapping[str, object], str]]) -> None:
+        """Add partitions, each given by its values and its folder."""
+        clauses = [f"PARTITION ({_partition(values)}) LOCATION {literal(path)}" for values, path in partitions]
         if clauses:
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(clauses)}")
 

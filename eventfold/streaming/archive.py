@@ -12,23 +12,28 @@ from eventfold.functions.times import utc_date
 from eventfold.operators.keyed import union_all
 from eventfold.sources.catalog import Table
 from eventfold.sources.schemas import MESSAGE, require_schema
-from eventfold.streaming.job import Output, RunOptions, StreamJob, to_table
+from eventfold.streaming.job import Output, RunOptions, StreamJob, to_batches
 
 _PARTITIONS = ["topic", "broker_date"]
 
 
 class TopicArchive(StreamJob):
-    """Append every message of any number of streams, undecoded and exactly once, by topic and UTC day."""
+    """Append every message of any number of streams, undecoded and exactly once, by topic and UTC day.
+
+    Small triggers are merged as they gather, so the archive's files and partitions follow its topics, days and
+    bytes, and not its triggers. `messages` has the versions behind the table's name, which a reader may hold.
+    """
 
     name = "topic_archive"
 
     def __init__(self, table: Table, folder: str, options: RunOptions = RunOptions()):
         super().__init__(table.spark, folder, options)
         self.table = table
+        self.messages = self.named_table(table, f"{MESSAGE}, broker_date date", _PARTITIONS)
 
     def outputs(self, *streams: DataFrame) -> Mapping[str, Output]:
         messages = union_all(*(require_schema(stream, MESSAGE, "messages") for stream in streams))
-        return {"archive": to_table(messages.withColumn("broker_date", utc_date("broker_ts")), self.table, _PARTITIONS)}
+        return {"archive": to_batches(messages.withColumn("broker_date", utc_date("broker_ts")), self.messages.apply)}
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -76,14 +76,6 @@ def to_batches(rows: DataFrame, handle: Callable[[DataFrame, int], None], mode:
     return Output(rows, lambda writer: writer.outputMode(mode).foreachBatch(handle).start())
 
 
-def to_table(rows: DataFrame, table: Table, partition_by: Sequence[str] = ()) -> Output:
-    """Append to a named table, every row exactly once. The table is created on first use."""
-    if table.location:
-        table.create(rows.schema, partition_by)
-    partitions = list(partition_by) or None
-    return Output(rows, lambda writer: writer.toTable(table.name, format="parquet", partitionBy=partitions))
-
-
 def to_format(rows: DataFrame, sink: str, mode: str = "append", **options: str) -> Output:
     """Write to any of Spark's sinks by name, such as 'console', 'memory', 'kafka' or 'noop'."""
     return Output(rows, lambda writer: writer.start(format=sink, outputMode=mode, **options))
@@ -156,9 +148,10 @@ class StreamJob(ABC):
         """One of the job's tables."""
         return LiveTable(self.spark, f"{self.folder}/{name}", schema, merge, **self.options.table_settings() | more)
 
-    def named_table(self, table: Table, schema: StructType | str) -> NamedLiveTable:
+    def named_table(self, table: Table, schema: StructType | str, partition_by: Sequence[str] = ()) -> NamedLiveTable:
         """The table that the job appends to, in the table's location or else in the job's folder."""
-        return NamedLiveTable(table, table.location or f"{self.folder}/table", schema, **self.options.table_settings())
+        path = table.location or f"{self.folder}/table"
+        return NamedLiveTable(table, path, schema, partition_by=partition_by, **self.options.table_settings())
 
     def settings(self) -> dict[str, object]:
         """The session settings that the job's queries start with."""

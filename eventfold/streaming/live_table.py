@@ -68,8 +68,10 @@ class LiveTable:
     the oldest part joins.
 
     With `lookup_key`, merged parts are hashed into buckets of about `bucket_bytes`, of which `lookup` opens
-    only those that it needs. After every trigger, the versions beyond `retention` expire unless a reader
-    holds them; None keeps all. A trigger that is retried takes effect once, even after it has expired.
+    only those that it needs. With `partition_by` instead, every part has a folder for each value of those columns.
+
+    After every trigger, the versions beyond `retention` expire unless a reader holds them; None keeps all.
+    A trigger that is retried takes effect once, even after it has expired.
     """
 
     def __init__(
@@ -83,7 +85,11 @@ class LiveTable:
         obsolete: Column | None = None,
         bucket_bytes: int = BUCKET_BYTES,
         retention: Retention | None = Retention(),
+        partition_by: Sequence[str] = (),
     ):
+        if partition_by and lookup_key:
+            raise ValueError("A table is laid out either by its lookup key or by partitions")
+        self.partition_by = list(partition_by)
         self.changes = VersionedFolder(spark, f"{path}/changes", schema)
         self.snapshots = VersionedFolder(spark, f"{path}/snapshots", self._with_bucket(self.changes.schema))
         self.horizon = Horizon(spark, path)
@@ -103,7 +109,7 @@ class LiveTable:
             changed.write.format("noop").mode("overwrite").save()
             self._announce()
         else:
-            self.changes.write(changed, trigger)
+            self.changes.write(changed, trigger, self.partition_by)
             self.commit(trigger)
 
     def commit(self, trigger: int) -> None:
@@ -206,9 +212,13 @@ class LiveTable:
         # Powers of two, so that a key's bucket in one part follows from that in a larger one.
         merged = parts[-1]._replace(buckets=next_power_of_two(size / self._bucket_bytes) if self._key else 1)
         rows = rows.withColumn(_BUCKET, self._bucket_in(merged))
-        rows = rows.hint("rebalance", _BUCKET) if merged.buckets > 1 else rows
-        rows = rows if merged.buckets > 1 or self._merge else rows.coalesce(math.ceil(size / _FILE_BYTES))
-        self.snapshots.write(self._in_file_order(rows, _BUCKET), merged.version, [_BUCKET] if self._key else [])
+        folders = [_BUCKET] if self._key else self.partition_by
+        if merged.buckets > 1 or self.partition_by:
+            # Unlike a plain repartition, this splits a folder that holds much of the data over several tasks.
+            rows = rows.hint("rebalance", *folders)
+        elif not self._merge:
+            rows = rows.coalesce(math.ceil(size / _FILE_BYTES))
+        self.snapshots.write(self._in_file_order(rows, _BUCKET), merged.version, folders)
         return [*parts[:first], merged._replace(size=self._storage.size(self.path_of(merged)))]
 
     def _in_file_order(self, rows: DataFrame, bucket: str) -> DataFrame:
@@ -221,7 +231,7 @@ class LiveTable:
         rows = [self.changes.read_many([part.version for part in parts if not part.buckets])]
         for part in filter(lambda part: part.buckets, parts):
             if paths := [self.path_of(part)] if touched is None else self._bucket_paths(part, touched):
-                stored = spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+                stored = spark.read.schema(schema).parquet(*paths, recursiveFileLookup=not self.partition_by)
                 rows.append(stored.withColumn("version", F.lit(part.version).cast("bigint")))
         return union_all(*rows)
 

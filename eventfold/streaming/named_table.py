@@ -6,7 +6,8 @@ import zlib
 
 from pyspark.sql.types import StructType
 
-from eventfold.sources.catalog import Table, identifier, literal
+from eventfold.sources.catalog import Table, identifier, literal, partition_of
+from eventfold.sources.files import escape_glob
 from eventfold.streaming.live_table import LiveTable, Part
 
 _PART = "__part"
@@ -19,6 +20,8 @@ class NamedLiveTable(LiveTable):
     the current ones. A trigger or a merge redefines that view in one step, so a reader sees no row twice
     and misses none. Only the parts of remaining versions stay in the catalog. The manifests decide: a
     catalog that has forgotten the table learns it again, and one that missed a trigger gets it with the retry.
+
+    With `partition_by`, each folder of a part is a partition, so a filter on those columns opens no other file.
     """
 
     def __init__(self, table: Table, path: str, schema: StructType | str, **settings: object):
@@ -26,24 +29,41 @@ class NamedLiveTable(LiveTable):
         self.table = table
         name = f"{table.short_name}__{zlib.crc32(self._storage.qualified(path).encode()):08x}"
         self.catalogued = table.namespace.storage().table(name, location=f"{path}/catalog")
-        self._in_catalog: set[str] | None = None
+        self._in_catalog: dict[str, list[dict[str, str]]] = {}
         if not table.exists():
             self._announce()
         elif self.catalogued.name not in (table.view_text() or ""):
             raise ValueError(f"{table.name} exists and is not the table of the job in {path}")
 
     def _announce(self) -> None:
-        if self._in_catalog is None:
-            self.catalogued.create(StructType(list(self.changes.schema)).add(_PART, "string"), [_PART], adopt=False)
-            self._in_catalog = set(self.catalogued.partition_values())
+        # After a failure or a restart, the catalog may have only some of a part's partitions.
+        complete, self._in_catalog = self._in_catalog, {}
+        known = complete or self._from_catalog()
         needed = {_name_of(part): part for version in self.versions() for part in self._listed(version)}
-        new = {name: self._storage.qualified(self.path_of(needed[name])) for name in needed.keys() - self._in_catalog}
-        self.catalogued.add_partitions(_PART, new)
+        new = {name: self._partitions(needed[name]) for name in needed.keys() - complete.keys()}
+        self.catalogued.add_partitions([partition for partitions in new.values() for partition in partitions])
         columns = ", ".join(map(identifier, self.changes.schema.names))
         current = ", ".join(literal(_name_of(part)) for part in self.parts()) or "NULL"
         self.table.point_to(f"SELECT {columns} FROM {self.catalogued.name} WHERE {_PART} IN ({current})")
-        self.catalogued.drop_partitions([{_PART: name} for name in self._in_catalog - needed.keys()])
-        self._in_catalog = set(needed)
+        self.catalogued.drop_partitions([values for name in known.keys() - needed.keys() for values in known.pop(name)])
+        self._in_catalog = known | {name: [values for values, _ in partitions] for name, partitions in new.items()}
+
+    def _from_catalog(self) -> dict[str, list[dict[str, str]]]:
+        """The partitions that the catalog has of each part."""
+        schema, known = StructType(list(self.changes.schema)).add(_PART, "string"), {}
+        self.catalogued.create(schema, [*self.partition_by, _PART], adopt=False)
+        for values in map(partition_of, self.catalogued.partition_names()):
+            known.setdefault(values[_PART], []).append(values)
+        return known
+
+    def _partitions(self, part: Part) -> list[tuple[dict[str, str], str]]:
+        """The values and the folder of each partition in a part."""
+        folder, own = self._storage.qualified(self.path_of(part)), {_PART: _name_of(part)}
+        if not self.partition_by:
+            return [(own, folder)]
+        levels = len(self.partition_by)
+        found = self._storage.glob(escape_glob(folder) + "/*=*" * levels)
+        return [(partition_of("/".join(path.split("/")[-levels:])) | own, path) for path in found]
 
 
 def _name_of(part: Part) -> str:

@@ -47,7 +47,7 @@ def test_files_and_partitions_stay_bounded_over_hundreds_of_triggers(spark, name
             hold, early = table.hold(), table.read()
         files.append(_files(folder))
         if trigger % 7 == 0:
-            partitions.append(len(table.catalogued.partition_values()))
+            partitions.append(len(table.catalogued.partition_names()))
     assert max(files[100:]) <= max(files[:100]) < 50 and max(partitions) < 20
     assert sorted_rows(spark.table(table.table.name)) == [(n,) for n in range(200)]
     assert sorted_rows(early) == sorted_rows(table.read(4)) == [(n,) for n in range(5)]

@@ -173,7 +173,7 @@ def test_topic_archive(namespace, folder, check, table):
         messages_sql.ARCHIVE_VOLUME,
         view=archive_volume,
     )
-    assert job.table.partition_columns() == ["topic", "broker_date"]
+    assert job.messages.catalogued.partition_columns() == ["topic", "broker_date", "__part"]
 
 
 def test_parcel_status(spark, folder, check, table):
