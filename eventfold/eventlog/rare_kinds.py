@@ -142,7 +142,7 @@ RARE_KINDS = (
         "connect_session",
         (f"{_CONNECT}Session{state}" for state in ("Started", "Closed")),
         session_id=("string", "sessionId"),
-        user_name=("string", "userName"),
+        user_id=("string", "userId"),
         at_ms=("bigint", "eventTime"),
     ),
     *_family(
@@ -153,6 +153,8 @@ RARE_KINDS = (
         ),
         operation_id=("string", "operationId"),
         session_id=("string", "sessionId"),
+        user_id=("string", "userId"),
+        user_name=("string", "userName"),
         statement=("string", "statementText"),
         produced_rows=("bigint", "producedRowCount"),
         error=("string", "errorMessage"),

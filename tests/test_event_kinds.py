@@ -5,13 +5,15 @@ from __future__ import annotations
 import json
 import re
 import zipfile
+import zlib
+from functools import reduce
 from pathlib import Path
 
 import pyspark
 
 from eventfold.eventlog import graphs, settings
 from eventfold.eventlog.kinds import APP_START, ENVIRONMENT, PLAN_UPDATE, SQL_METRIC_UPDATES, SQL_START, TASK_END
-from eventfold.eventlog.rare_kinds import SPARK_KINDS
+from eventfold.eventlog.rare_kinds import RARE_KINDS, SPARK_KINDS
 from eventfold.eventlog.sections import decode_all_kinds, kind_inventory, typed_table
 from eventfold.plans.eventlogs import eventlog_all_kinds
 from eventfold.sources.schemas import LOG_LINE
@@ -73,6 +75,84 @@ def test_events_as_spark_serialises_them(spark, folder):
     ]
 
 
+def _instance(spark, class_name: str):
+    """An object of one of Spark's classes, each of whose arguments has a value of its own."""
+    jvm = spark._jvm
+    collections = jvm.org.apache.spark.api.python.PythonUtils
+
+    def argument(name: str, java_type: str):
+        number = zlib.crc32(name.encode()) % 10_000 + 1
+        outer, _, inner = java_type.removesuffix(">").partition("<")
+        match outer.rpartition(".")[2]:
+            case "int" | "long" | "Object":
+                return number
+            case "String":
+                return f"some {name}"
+            case "UUID":
+                return jvm.java.util.UUID(0, number)
+            case "Option":
+                return jvm.scala.Some(argument(name, inner))
+            case "Seq" | "List":
+                return collections.toSeq([argument(name, inner)]).toList()
+            case "Set":
+                return collections.toSeq([]).toSet()
+            case "Map":
+                return collections.toScalaMap({})
+        return _instance(spark, outer)
+
+    constructors = jvm.org.apache.spark.util.Utils.classForName(class_name, True, False).getConstructors()
+    parameters = max(constructors, key=lambda it: it.getParameterCount()).getParameters()
+    declared = (parameter.toString().removeprefix("final ").rpartition(" ") for parameter in parameters)
+    return getattr(jvm, class_name)(*(argument(name, java_type) for java_type, _, name in declared))
+
+
+def _events_with_metrics(spark) -> list:
+    own, collections = spark._jvm.org.apache.spark, spark._jvm.org.apache.spark.api.python.PythonUtils
+    task = own.scheduler.TaskInfo(5, 0, 0, 0, 100, "7", "node", own.scheduler.TaskLocality.ANY(), False)
+    task.markGettingResult(120)
+    peaks = own.executor.ExecutorMetrics(collections.toScalaMap({"JVMHeapMemory": 2**33}))
+    some, nothing = spark._jvm.scala.Some, spark._jvm.scala.Option.empty()
+    update = own.scheduler.AccumulableInfo(9, some("rows"), some(42), nothing, False, False, nothing)
+    updates = collections.toSeq([spark._jvm.scala.Tuple4(2**32, 4, 1, collections.toSeq([update]))])
+    per_stage = collections.toScalaMap({spark._jvm.scala.Tuple2(4, 1): peaks})
+    return [
+        own.scheduler.SparkListenerTaskGettingResult(task),
+        own.scheduler.SparkListenerStageExecutorMetrics("7", 4, 1, peaks),
+        own.scheduler.SparkListenerExecutorMetricsUpdate("7", updates, per_stage),
+    ]
+
+
+def test_metrics_as_spark_serialises_them(spark, folder):
+    texts = map(spark._jvm.org.apache.spark.util.JsonProtocol.sparkEventToJsonString, _events_with_metrics(spark))
+    stored = decode_all_kinds(_lines(spark, a=list(texts)), folder)
+    assert rows_of(typed_table(stored, "task_getting_result"), "task_id", "executor_id", "at_ms") == [(5, "7", 120)]
+    stages = typed_table(stored, "stage_executor_metrics")
+    assert rows_of(stages, "executor_id", "stage_id", "stage_attempt", "peaks.JVMHeapMemory") == [("7", 4, 1, 2**33)]
+    ((executor, tasks, (stage,)),) = rows_of(
+        typed_table(stored, "executor_heartbeat"), "executor_id", "task_updates", "stage_peaks"
+    )
+    assert (executor, tasks) == ("7", [{"Task ID": 2**32, "Accumulator Updates": [{"ID": 9, "Update": "42"}]}])
+    assert (stage["Stage ID"], stage["Stage Attempt ID"]) == (4, 1)
+    assert ("JVMHeapMemory", 2**33) in stage["Executor Metrics"]
+
+
+def test_every_field_of_the_kinds_named_by_class_is_found_in_an_event_of_spark(spark, folder):
+    kinds = [kind for kind in RARE_KINDS if "." in kind.name]
+    serialise = spark._jvm.org.apache.spark.util.JsonProtocol.sparkEventToJsonString
+    texts = [serialise(_instance(spark, kind.name)) for kind in kinds]
+    decoded = decode_all_kinds(_lines(spark, a=texts), folder).orderBy("line_no").toArrow().to_pylist()
+    filled = set()
+    for kind, text, row in zip(kinds, texts, decoded, strict=True):
+        assert (row["event_kind"], row["section"]) == (kind.name, kind.table)
+        for name, field in kind.fields.items():
+            logged = reduce(lambda parent, step: parent and parent.get(step), field.path, json.loads(text))
+            assert row[kind.table][name] == logged, (kind.name, name)
+        found = {(kind.table, name) for name, value in row[kind.table].items() if value is not None}
+        assert found, kind.name
+        filled |= found
+    assert filled == {(kind.table, name) for kind in kinds for name in kind.fields}
+
+
 def test_every_stored_line_lands_in_one_section(spark, data_dir):
     inventory = rows_of(eventlog_all_kinds(spark, data_dir), "event_kind", "section", "lines")
     tables = {kind.name: kind.table for kind in SPARK_KINDS}
