@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventfold.llm.batches import stored
 from eventfold.llm.decontamination import find_contamination
 from eventfold.llm.impact_search import quantised, top_k_inner_products
 from eventfold.llm.language import train_language_model
@@ -110,9 +111,14 @@ def packing_layout(documents: DataFrame) -> DataFrame:
 
 
 def tokens_after_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's tokens before and after its secrets are masked, re-encoding only around them."""
+    """Every document's tokens before and after its secrets are masked.
+
+    The documents are stored with their token trees. The edits start from those and encode only around the secrets.
+    """
+    vocabulary = tokenizer_file(COUNTING_VOCABULARY)
+    indexed = stored(count_tokens(read(spark, data_dir), vocabulary).select("doc_id", "text", "token_tree"))
     edits = F.transform("secrets", lambda secret: F.struct(secret.start, secret.end, F.lit(MASK)))
-    counted = count_tokens(find_secrets(read(spark, data_dir)), tokenizer_file(COUNTING_VOCABULARY), edits)
+    counted = count_tokens(find_secrets(indexed), vocabulary, edits, tree=F.col("token_tree"))
     return counted.select("doc_id", "n_tokens_before", "n_tokens", "n_edits", "n_chars_reencoded")
 
 

@@ -3,22 +3,29 @@
 Each document keeps a segment tree. A leaf is a short run of whole pre-tokens, and every node holds the
 characters and tokens below it, so the root is the document's count. An edit descends by characters to the
 leaves that it touches, takes in one character of context on either side, encodes only that region, and
-updates the sums on the way back up. The tree is an ordinary column and can be stored with its text.
+updates the sums on the way back up. All edits of a text go through these steps together, so the text is copied
+once however many they are. The tree is an ordinary column and can be stored with its text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventfold.llm.arrays import bounds_of, ranges, sums
+from eventfold.llm.arrays import bounds_of, ranges, run_heads, sums
 from eventfold.llm.batches import annotate, text_bytes
 from eventfold.llm.tokens import Encoder, pre_token_cuts, shipped_encoder
 
 EDITS = "array<struct<start: long, end: long, replacement: string>>"
 
+# The start and end of some characters, and what replaces them.
+Change = tuple[int, int, str]
+
 _PIECES_PER_LEAF = 16
 _CHARS, _TOKENS = 0, 1
 
@@ -43,49 +50,68 @@ class TokenTree:
     @classmethod
     def over(cls, leaves: np.ndarray) -> TokenTree:
         width = 1 << max(len(leaves) - 1, 0).bit_length()
-        tree = cls(np.zeros((2 * width, 2), np.int32))
-        tree._put(0, width, leaves)
-        return tree
+        nodes = np.zeros((2 * width, 2), np.int32)
+        nodes[width : width + len(leaves)] = leaves
+        while width := width // 2:
+            nodes[width : 2 * width] = nodes[2 * width : 4 * width : 2] + nodes[2 * width + 1 : 4 * width : 2]
+        return cls(nodes)
 
     @property
     def tokens(self) -> int:
         return int(self.nodes[1, _TOKENS])
 
-    def edit(self, encoder: Encoder, text: str, start: int, end: int, replacement: str) -> tuple[str, int]:
-        """Replace `text[start:end]`. Returns the new text and how many characters were encoded again."""
-        width = len(self.nodes) // 2
-        first, low = self._leaf_at(max(start - 1, 0))
-        last, high = self._leaf_at(max(min(end, len(text) - 1), 0))
-        high += int(self.nodes[width + last, _CHARS])
-        region = text[low:start] + replacement + text[end:high]
-        (leaves,) = leaves_of(encoder, [region.encode()])
-        if len(leaves) <= last + 1 - first:
-            self._put(first, last + 1, leaves)
-        else:
-            # The region has outgrown its leaves. The others keep their counts and only move.
-            spliced = np.concatenate([self.nodes[width : width + first], leaves, self.nodes[width + last + 1 :]])
+    def edit(self, encoder: Encoder, text: str, changes: Sequence[Change]) -> tuple[str, int]:
+        """Apply ascending, disjoint changes. Returns the new text and how many characters were encoded again."""
+        if not changes:
+            return text, 0
+        starts, ends = np.array([change[:2] for change in changes]).T
+        firsts, lows = self._leaves_at(np.maximum(starts - 1, 0))
+        lasts, highs = self._leaves_at(np.minimum(ends, max(len(text) - 1, 0)))
+        highs += self.nodes[len(self.nodes) // 2 + lasts, _CHARS]
+
+        # Changes that share a leaf form one region, so no region's context is changed by another.
+        bounds = np.flatnonzero(np.r_[True, firsts[1:] > lasts[:-1], True])
+        opens, closes = bounds[:-1], bounds[1:] - 1
+        regions = [
+            (low, high, _changed(text, changes[first:end], low, high))
+            for low, high, (first, end) in zip(lows[opens].tolist(), highs[closes].tolist(), pairwise(bounds))
+        ]
+        self._replace(firsts[opens], lasts[closes] + 1, leaves_of(encoder, [new.encode() for _, _, new in regions]))
+        return _changed(text, regions, 0, len(text)), sum(len(new) for _, _, new in regions)
+
+    def _leaves_at(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The leaves that hold some characters, and the positions at which those leaves begin."""
+        width, chars = len(self.nodes) // 2, self.nodes[:, _CHARS]
+        nodes, begins = np.ones_like(positions), np.zeros_like(positions)
+        for _ in range(width.bit_length() - 1):
+            middles = begins + chars[2 * nodes]
+            is_right = positions >= middles
+            nodes, begins = 2 * nodes + is_right, np.where(is_right, middles, begins)
+        return nodes - width, begins
+
+    def _replace(self, firsts: np.ndarray, ends: np.ndarray, leaves: list[np.ndarray]) -> None:
+        """Overwrite ranges of leaves, emptying those that are left over, and update the sums above them."""
+        nodes, width = self.nodes, len(self.nodes) // 2
+        counts, touched = np.array([len(new) for new in leaves]), width + ranges(firsts, ends - firsts)
+        nodes[touched] = 0
+        if (counts > ends - firsts).any():
+            # A region has outgrown its leaves. The others keep their counts and only move.
+            spliced = np.insert(nodes[width:], np.repeat(firsts, counts), np.concatenate(leaves), axis=0)
             self.nodes = TokenTree.over(spliced[spliced[:, _CHARS] > 0]).nodes
-        return text[:low] + region + text[high:], len(region)
-
-    def _leaf_at(self, position: int) -> tuple[int, int]:
-        """The leaf that holds a character, and the position at which it begins."""
-        node, begins, width = 1, 0, len(self.nodes) // 2
-        while node < width:
-            node *= 2
-            if position >= begins + self.nodes[node, _CHARS]:
-                begins += int(self.nodes[node, _CHARS])
-                node += 1
-        return node - width, begins
-
-    def _put(self, first: int, end: int, leaves: np.ndarray) -> None:
-        """Overwrite a range of leaves, emptying those that are left over, and update the sums above it."""
-        nodes = self.nodes
-        low, high = first + len(nodes) // 2, end + len(nodes) // 2
-        nodes[low:high] = 0
-        nodes[low : low + len(leaves)] = leaves
-        while low > 1:
-            low, high = low // 2, (high + 1) // 2
-            nodes[low:high] = nodes[2 * low : 2 * high : 2] + nodes[2 * low + 1 : 2 * high : 2]
+            return
+        nodes[width + ranges(firsts, counts)] = np.concatenate(leaves)
+        while touched[0] > 1:
+            touched = touched[run_heads(touched // 2)] // 2
+            nodes[touched] = nodes[2 * touched] + nodes[2 * touched + 1]
+
+
+def _changed(text: str, changes: Sequence[Change], low: int, high: int) -> str:
+    """`text[low:high]` after the changes, which lie within it."""
+    parts = []
+    for start, end, replacement in changes:
+        parts += [text[low:start], replacement]
+        low = end
+    return "".join([*parts, text[low:high]])
 
 
 def count_tokens(
@@ -100,7 +126,9 @@ def count_tokens(
     the text is encoded once to build it.
 
     Replaces `text`, a null one by the empty text, and adds `n_tokens_before`, `n_tokens`,
-    `n_edits`, `n_chars_reencoded` and `token_tree`. Rows are independent and are not shuffled.
+    `n_edits`, `n_chars_reencoded` and `token_tree`, in place of columns with those names. Rows are
+    independent and are not shuffled, so repeated rows get equal results and an empty table stays empty.
+    A text takes time and memory linear in its length plus its edits.
     """
 
     def count(encoder: Encoder, chunk: list[bytes], all_edits: pa.ListArray, known: pa.BinaryArray):
@@ -112,10 +140,8 @@ def count_tokens(
             index = index or TokenTree.over(next(built))
             if index.nodes[1, _CHARS] != len(text):
                 raise ValueError("A token tree does not belong to its text")
-            before, reencoded, changes = index.tokens, 0, _disjoint(listed or [], len(text))
-            for change in reversed(changes):
-                text, size = index.edit(encoder, text, *change)
-                reencoded += size
+            before, changes = index.tokens, _disjoint(listed or [], len(text))
+            text, reencoded = index.edit(encoder, text, changes)
             rows.append((text, before, index.tokens, len(changes), reencoded, index.nodes.tobytes()))
         return {field.split()[0]: column for field, column in zip(fields.split(","), zip(*rows))}
 
@@ -125,14 +151,14 @@ def count_tokens(
     return annotate(documents, fields, count, text_bytes(), edits.cast(EDITS), tree.cast("binary"), per_task=encoder)
 
 
-def _disjoint(edits: list[dict | None], length: int) -> list[list]:
-    """The edits as ascending [start, end, replacement] that lie within the text and do not overlap."""
+def _disjoint(edits: list[dict | None], length: int) -> list[Change]:
+    """The edits as ascending changes that lie within the text and do not overlap."""
     changes = []
     for edit in sorted((edit for edit in edits if edit and edit["start"] is not None), key=lambda edit: edit["start"]):
         start = min(max(edit["start"], 0), length)
         end = min(max(edit["end"] or 0, start), length)
         if changes and start < changes[-1][1]:
-            changes[-1][1] = max(changes[-1][1], end)
+            changes[-1] = (changes[-1][0], max(changes[-1][1], end), changes[-1][2])
         else:
-            changes.append([start, end, edit["replacement"] or ""])
+            changes.append((start, end, edit["replacement"] or ""))
     return changes

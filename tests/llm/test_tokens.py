@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter
 from functools import cache
 from itertools import product
@@ -55,10 +56,34 @@ def test_a_tree_follows_any_series_of_edits(text, edits):
     for place, removed, replacement in edits:
         start = int(place * len(text))
         expected = text[:start] + replacement + text[start + removed :]
-        text, _ = tree.edit(encoder, text, start, min(start + removed, len(text)), replacement)
+        text, _ = tree.edit(encoder, text, [(start, min(start + removed, len(text)), replacement)])
         assert (text, tree.tokens) == (expected, len(whole(COUNTING_VOCABULARY, expected)))
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.tuples(texts, texts, texts), max_size=6), texts)
+def test_edits_applied_together_and_then_undone_give_the_counts_of_whole_texts(parts, tail):
+    encoder, before, after, forth, back = loaded(COUNTING_VOCABULARY)[1], "", "", [], []
+    for kept, old, new in parts:
+        before, after = before + 3 * kept + old, after + 3 * kept + new
+        forth.append((len(before) - len(old), len(before), new))
+        back.append((len(after) - len(new), len(after), old))
+    tree = TokenTree.over(leaves_of(encoder, [(before + tail).encode()])[0])
+    for text, changes, expected in ((before + tail, forth, after + tail), (after + tail, back, before + tail)):
+        assert tree.edit(encoder, text, changes)[0] == expected
+        assert tree.nodes[1].tolist() == [len(expected), len(whole(COUNTING_VOCABULARY, expected))]
+
+
+def test_many_edits_of_a_very_long_text_cost_about_as_much_as_encoding_it():
+    encoder, line, added = loaded(COUNTING_VOCABULARY)[1], " word" * 200, " more" * 40
+    text, started = line * 20_000, time.process_time()
+    tree = TokenTree.over(leaves_of(encoder, [text.encode()])[0])
+    built = time.process_time()
+    edited, _ = tree.edit(encoder, text, [(start, start, added) for start in range(0, len(text), len(line))])
+    assert time.process_time() - built < 20 * (built - started)
+    assert edited == (added + line) * 20_000 and tree.tokens == 20_000 * len(whole(COUNTING_VOCABULARY, added + line))
+
+
 def test_counts_follow_edits_from_a_stored_tree_and_encode_little(spark):
     path, long_text = tokenizer_file(COUNTING_VOCABULARY), ODD_ROWS[-1][1]
     odd_edits = [None, (None, 3, "x"), (4, 7, "2"), (5, 9, "lost"), (-5, None, "é "), (12, 99, None)]
