@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from typing import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from eventfold.llm.arrays import slices_within
 from eventfold.session import session_settings
-from eventfold.sources.files import work_folder
+from eventfold.sources.files import scratch_folder, work_folder
 
 CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 8192
@@ -29,6 +32,7 @@ _STORE_SETTINGS = {
     "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
     "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
 }
+_STEPS_FOLDER: ContextVar[str | None] = ContextVar("steps_folder", default=None)
 
 
 def text_bytes(column: str = "text") -> Column:
@@ -88,12 +92,26 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
 
 def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write a step to the shared folder and read it back, which cuts its lineage and outlives executors."""
-    spark = rows.sparkSession
-    path = folder or work_folder(spark, "corpus-step")
+    spark, temporary = rows.sparkSession, _STEPS_FOLDER.get()
+    path = folder or (f"{temporary}/{uuid.uuid4().hex}" if temporary else work_folder(spark, "corpus-step"))
     with session_settings(spark, _STORE_SETTINGS):
         rows.write.option("compression", "zstd").option("parquet.block.size", 16 << 20).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Let the operators called in a block keep their steps in a new folder, which goes when the block ends.
+
+    Their results read those steps, so write them to a folder of your own before that.
+    """
+    with scratch_folder(spark, "corpus-steps") as scratch:
+        outer = _STEPS_FOLDER.set(scratch)
+        try:
+            yield
+        finally:
+            _STEPS_FOLDER.reset(outer)
+
+
 def _as_arrow(values, data_type: pa.DataType) -> pa.Array:
     return values.cast(data_type) if isinstance(values, pa.Array) else pa.array(values, data_type)

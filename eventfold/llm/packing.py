@@ -64,7 +64,8 @@ def pack_documents(
     are `doc_id`, `curve_key`, `start` (the document's ids before the piece), `length`, `doc_tokens`,
     `sequence_id`, `offset` (within the sequence) and `ids` (little-endian unsigned 32-bit). Every
     row is packed, also a repeated one or one with a null id. Equal keys are ordered by doc_id, which
-    also spreads a large group of copies over many tasks. No documents give no pieces.
+    also spreads a large group of copies over many tasks. No documents give no pieces. One task holds a
+    whole text and its ids, in memory linear in its length. Other input columns are ignored.
     """
     if sequence_length < 1 or not 2 <= dimensions <= _KEY_BITS:
         raise ValueError(f"Sequences need a positive length, and the curve 2 to {_KEY_BITS} dimensions")

@@ -133,7 +133,8 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFra
 
     Matches of one kind are leftmost and do not overlap, and one that fails its rule's test is
     dropped; different kinds may overlap. Every row is scanned on its own and without a shuffle,
-    so repeated rows and null ids need no care. A null or empty text has no secrets.
+    so repeated rows and null ids need no care. A null or empty text has no secrets, and an empty
+    table stays empty. A text is held whole, with one entry for each keyword that it contains.
     """
 
     def scan(scanner: Scanner, chunk: list[bytes]):

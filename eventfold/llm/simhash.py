@@ -64,6 +64,7 @@ def near_duplicate_groups(
     doc_id that links lead to. Null and empty texts have fingerprint zero and so form one group.
     Repeated rows stay repeated. A null doc_id joins its group but cannot name it, so a group of only
     such rows has a null `component_id`. `tile_size` bounds a task's unit of work, not the result.
+    An empty table stays empty. One task holds a whole text and its shingles, in memory linear in its length.
     """
     return _groups(documents, shingle, radius, tile_size).select("doc_id", "fingerprint", "component_id")
 

@@ -47,7 +47,8 @@ def remove_repeated_passages(
     Adds `n_words`, `n_removed`, `removed_spans` (word numbers, end exclusive) and `kept_text`,
     the remaining words joined by single spaces. A null or empty text has no words. Repeated rows
     all get the same result. A null doc_id counts as the largest, and different texts under one
-    doc_id are ordered by their hash.
+    doc_id are ordered by their hash. An empty table stays empty. One task holds a whole text, in
+    memory linear in its length.
     """
     texts = keyed_texts(documents)
     minimiser = min(minimiser, window)

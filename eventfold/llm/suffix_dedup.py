@@ -55,7 +55,8 @@ def remove_repeated_bytes(
     Adds `n_bytes`, `n_removed`, `removed_spans` (maximal runs of UTF-8 bytes, end exclusive) and
     `kept_bytes`, which is binary because a cut may fall inside a character. A null text is empty.
     Repeated rows are one document and all get its result. A null doc_id counts as the largest, and
-    different texts under one doc_id are ordered by their hash.
+    different texts under one doc_id are ordered by their hash. An empty table stays empty. One task
+    holds a whole text, in memory linear in its length.
     """
     if not 1 <= min_length <= _OFFSET_MASK // 2 or first_prefix < 1:
         raise ValueError(f"min_length must be between 1 and {_OFFSET_MASK // 2}, and first_prefix positive")

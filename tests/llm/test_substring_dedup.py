@@ -84,6 +84,12 @@ def test_of_two_texts_under_one_id_exactly_one_keeps_their_passage(spark):
     assert sorted(rows_of(result, "n_removed")) == [(0,), (60,)]
 
 
+def test_of_two_texts_under_one_id_exactly_one_keeps_their_bytes(spark):
+    passage = prose(random.Random(1), 60)
+    result = remove_repeated_bytes(documents(spark, [(1, f"a{passage}"), (1, f"b{passage}")]))
+    assert sorted(rows_of(result, "n_removed")) == [(0,), (len(passage),)]
+
+
 def test_runs_cover_every_window_once_and_equal_windows_share_a_minimiser():
     symbols = np.random.default_rng(0).integers(0, 3, 100_000).astype(np.uint8)
     bounds = np.array([0, 0, 5, 17, 40_000, 100_000])
