@@ -2,7 +2,9 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder, which
 also holds `labels.parquet` and `benchmark.parquet`. All but the last return the columns of the documents.
-An empty input gives an empty output, and a null text is treated as empty but stays null.
+An empty input gives an empty output, and a null text is treated as empty but stays null. Repeated rows
+are judged alike until the near-duplicate stage keeps one of them. Further columns pass through whatever their
+names. Texts are always read whole, so a single one must fit in a task's memory many times over.
 """
 
 from __future__ import annotations
@@ -10,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventfold.llm.batches import stored
+from eventfold.llm.batches import stored, temporary_steps
 from eventfold.llm.decontamination import find_contamination
 from eventfold.llm.queries import packing_layout, read, toxicity_model
 from eventfold.llm.secret_scan import redact_secrets
 from eventfold.llm.simhash import drop_near_duplicates
+from eventfold.sources.files import Storage, work_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,10 +61,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read back."""
-    docs = read(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    """Apply all stages to the folder's documents. Each result is written as Parquet and read back.
+
+    The run has one new folder. A stage's steps and its input there go once its result is complete, so at most
+    two copies of the texts are stored at a time, and only the last result stays.
+    """
+    folder = work_folder(spark, "corpus-pipeline")
+    storage, docs, previous = Storage(spark, folder), read(spark, sf_dir), None
+    for name, stage in STAGES:
+        path = storage.claim(f"{folder}/{name}")
+        with temporary_steps(spark):
+            docs = stored(stage(spark, docs, sf_dir), path)
+        if previous:
+            storage.remove_own(previous)
+        previous = path
     return docs
 
 
