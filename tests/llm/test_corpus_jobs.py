@@ -6,18 +6,23 @@ import hashlib
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import duckdb
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from eventfold.llm import queries, queries_sql
+from eventfold.llm.batches import stored, temporary_steps
+from eventfold.llm.secret_scan import redact_secrets
+from eventfold.sources import files
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, prose, with_clashing_columns
 from tests.llm.test_classifiers import INSULTS, LABELS, sentences
 from tests.llm.test_decontamination import BENCHMARK, brute_force
 from tests.llm.test_secret_scan import plain_search
-from tests.llm.test_simhash import fingerprint
+from tests.llm.test_simhash import fingerprint, first_reachable
 from tests.llm.test_tokens import whole
 from tests.rows import frame, rows_of, sorted_rows
 
@@ -73,14 +78,27 @@ def test_benchmark_digests(spark, data_dir, texts):
     assert sorted_rows(queries.benchmark_overlap(spark, data_dir)) == expected
 
 
-def test_fingerprints_are_sixteen_hex_digits(spark, data_dir, texts):
-    found = sorted_rows(queries.near_duplicates(spark, data_dir), "doc_id", "fingerprint")
-    assert found[::10] == [(doc_id, f"{fingerprint(text):016x}") for doc_id, text in texts[::10]]
+def test_fingerprints_as_hex_digits_and_their_components(spark, data_dir, texts):
+    prints = [fingerprint(text) for _, text in texts]
+    groups = zip(texts, prints, first_reachable(prints, 2))
+    expected = [(doc_id, f"{value:016x}", texts[first][0]) for (doc_id, _), value, first in groups]
+    assert sorted_rows(queries.near_duplicates(spark, data_dir)) == expected
 
 
-def test_token_counts_before_redaction(spark, data_dir, texts):
+def test_checksums_of_packed_pieces(spark, data_dir, texts):
+    ids = {doc_id: np.array([*whole(queries.PACKING_VOCABULARY, text), 1], "<u4") for doc_id, text in texts}
+    packed = Counter()
+    for doc_id, start, length, checksum, size, _, _ in sorted_rows(queries.packed_pieces(spark, data_dir)):
+        assert (start, checksum, size) == (packed[doc_id], zlib.crc32(ids[doc_id][start:][:length]), len(ids[doc_id]))
+        packed[doc_id] += length
+    assert packed == {doc_id: len(its_ids) for doc_id, its_ids in ids.items()}
+
+
+def test_token_counts_before_and_after_redaction(spark, data_dir, texts):
     found = sorted_rows(queries.tokens_after_redaction(spark, data_dir))
     assert [row[1] for row in found] == [len(whole(queries.COUNTING_VOCABULARY, text)) for _, text in texts]
+    masked = sorted_rows(redact_secrets(queries.read(spark, data_dir)), "doc_id", "text")
+    assert [row[2] for row in found] == [len(whole(queries.COUNTING_VOCABULARY, text)) for _, text in masked]
     assert all(row[1] == row[2] for row in found if not row[3]) and any(row[1] > row[2] for row in found)
 
 
@@ -140,3 +158,20 @@ def test_the_pipeline_takes_empty_tables(spark, folder):
     for table, schema in {"documents": DOCUMENTS, "labels": LABELS, "benchmark": BENCHMARK}.items():
         frame(spark, schema, []).write.parquet(f"{folder}/{table}.parquet")
     assert corpus_pipeline.run(spark, folder).count() == 0
+
+
+def test_a_pipeline_run_leaves_only_its_result(spark, data_dir, folder, monkeypatch):
+    monkeypatch.setattr(files, "shared_folder", lambda spark: folder)
+    pieces = corpus_pipeline.run(spark, data_dir)
+    assert {path.parent.name for path in Path(folder).rglob("*.parquet")} == {"packing"} and pieces.count() > 0
+
+
+def test_temporary_steps_go_after_a_failure_and_other_steps_stay(spark, folder, monkeypatch):
+    monkeypatch.setattr(files, "shared_folder", lambda spark: folder)
+    before = stored(spark.range(2))
+    with pytest.raises(ZeroDivisionError), temporary_steps(spark):
+        named = stored(stored(spark.range(3)), f"{folder}/named")
+        raise ZeroDivisionError
+    after = stored(spark.range(4))
+    assert [rows.count() for rows in (before, named, after)] == [2, 3, 4]
+    assert len(list(Path(folder).rglob("_SUCCESS"))) == 3
