@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
+from time import time_ns
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,16 +37,22 @@ class Watermark(NamedTuple):
     newest: Mapping[str, int]
     micros: int | None
 
-    def advanced(self, times: Mapping[str, int], delays: Mapping[str, timedelta], pending: int | None) -> Watermark:
+    def advanced(
+        self, times: Mapping[str, int], delays: Mapping[str, timedelta], pending: int | None, max_lag: int | None = None
+    ) -> Watermark:
         """The watermark after a trigger whose feeds reached `times`: the earliest of all feeds, less its delay.
 
+        With `max_lag`, no feed counts as further behind the fastest than that, not even one without any row.
         It stays before `pending`, the time of the earliest row known to be waiting, and never goes back.
         """
         newest = {**self.newest, **{feed: max(time, self.newest.get(feed, time)) for feed, time in times.items()}}
-        if not delays or delays.keys() - newest.keys():
+        marks = [newest[feed] - delay // MICROSECOND for feed, delay in delays.items() if feed in newest]
+        reached = [min(marks)] if marks and len(marks) == len(delays) else []
+        if marks and max_lag is not None:
+            reached.append(max(marks) - max_lag)
+        if not reached:
             return Watermark(newest, self.micros)
-        micros = min(newest[feed] - delay // MICROSECOND for feed, delay in delays.items())
-        micros = micros if pending is None else min(micros, pending - 1)
+        micros = max(reached) if pending is None else min(max(reached), pending - 1)
         return Watermark(newest, micros if self.micros is None else max(micros, self.micros))
 
     def shifted(self, by: timedelta) -> int | None:
@@ -64,6 +71,13 @@ class Progress(NamedTuple):
     dropped: Counter[str]
 
 
+class _Guards(NamedTuple):
+    """The latest time that may move the watermark in a trigger, and how far a feed may lag; in microseconds."""
+
+    ceiling: int | None = None
+    max_lag: int | None = None
+
+
 @dataclass(frozen=True)
 class Step:
     """One trigger: its rows, each with its `problem` if it has one, and the watermark before and after it."""
@@ -87,9 +101,9 @@ class Step:
 class FeedJob(StreamJob):
     """A job whose state lies in tables of its own, so that it may resume with any number of partitions.
 
-    `delays` says how late each feed may be; without any, no row is ever late. Late rows go to
-    `dropped`, and those with another problem to `quarantine`. A trigger is complete once its progress is
-    stored. Until then a retry repeats it from the progress before, and each table takes it once.
+    `delays` says how late each feed may be; without any, no row is ever late. Late rows go to `dropped`
+    with their `trigger`, and those with another problem to `quarantine`. A trigger is complete once its progress
+    is stored. Until then a retry repeats it from the progress before, and each table takes it once.
     """
 
     # The columns of `feeds` besides `feed` and `problem`, and those that hold a row's key and time.
@@ -101,9 +115,9 @@ class FeedJob(StreamJob):
         super().__init__(spark, folder, options)
         self.delays = delays
         self.row_schema = to_struct_type(f"feed string, {self.schema}, problem string")
-        self.dropped = self.live_table("dropped", f"feed string, {self.schema}")
+        self.dropped = self.live_table("dropped", f"feed string, {self.schema}, trigger bigint")
         self.quarantine = self.live_table("quarantine", self.row_schema)
-        self._journal = Journal(spark, f"{folder}/progress")
+        self._journal, self._guarded = Journal(spark, f"{folder}/progress"), Journal(spark, f"{folder}/guards")
 
     @abstractmethod
     def feeds(self, *streams: DataFrame) -> DataFrame:
@@ -147,13 +161,16 @@ class FeedJob(StreamJob):
         try:
             key, micros = F.when(problem.isNull(), F.col(self.key)), F.unix_micros(self.time)
             extents = measure(rows, ["feed", "problem"], key, micros, self.options.partitions(self.spark))
-            times = {}
+            times, (ceiling, max_lag) = {}, self._guards(trigger)
             for (feed, reason), extent in extents.items():
                 arrived[feed] += extent.rows
                 dropped[feed] += extent.rows if reason == LATE else 0
                 if reason is None and extent.last is not None:
                     times[feed] = extent.last
-            step = Step(trigger, rows, extents, before, before.advanced(times, self.delays, pending))
+            if ceiling is not None and any(time > ceiling for time in times.values()):
+                credible = rows.where(problem.isNull() & (micros <= ceiling))
+                times = dict(credible.groupBy("feed").agg(F.max(micros)).collect())
+            step = Step(trigger, rows, extents, before, before.advanced(times, self.delays, pending, max_lag))
             reasons = {reason for _, reason in extents} - {None}
             side_by_side(
                 self.spark,
@@ -166,7 +183,19 @@ class FeedJob(StreamJob):
         self._journal.write(trigger, Progress(step.after, arrived, dropped))
         self._journal.trim()
 
+    def _guards(self, trigger: int) -> _Guards:
+        """A trigger's guards. They are stored first, so that a retry reaches the same watermark at any later time."""
+        if self._guarded.has_reached(trigger):
+            return _Guards(*self._guarded.read(trigger))
+        lead, lag = self.options.max_clock_lead, self.options.max_feed_lag
+        ceiling = None if lead is None else time_ns() // 1000 + lead // MICROSECOND
+        guards = _Guards(ceiling, None if lag is None else lag // MICROSECOND)
+        self._guarded.write(trigger, guards)
+        self._guarded.trim()
+        return guards
+
 
 def _set_aside(step: Step, reasons: set[str], table: LiveTable) -> None:
     if reasons:
-        table.apply(step.rows.where(F.col("problem").isin(*reasons)), step.trigger)
+        rows = step.rows.where(F.col("problem").isin(*reasons))
+        table.apply(rows.withColumn("trigger", F.lit(step.trigger).cast("bigint")), step.trigger)

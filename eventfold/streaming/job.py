@@ -6,6 +6,7 @@ import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from datetime import timedelta
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,13 @@ class RunOptions:
     retention:        which versions of the job's tables stay readable; None keeps all.
     compact_every:    how many triggers' files gather in a table before they are merged.
     bucket_bytes:     how much of a merged part is read to look up one key.
+
+    Two more guard the jobs that keep their own watermark. Both are off by default.
+
+    max_feed_lag:     how far a slow or silent feed may hold the watermark behind the fastest feed's, which
+                      bounds the rows that wait for it. What it brings afterwards may be late.
+    max_clock_lead:   how far after the present a row may be timed and still move the watermark. A row from a
+                      clock that is further ahead is processed like any other, but makes none late.
     """
 
     interval: str = "1 second"
@@ -50,6 +58,12 @@ class RunOptions:
     retention: Retention | None = Retention()
     compact_every: int = COMPACT_EVERY
     bucket_bytes: int = BUCKET_BYTES
+    max_feed_lag: timedelta | None = None
+    max_clock_lead: timedelta | None = None
+
+    def __post_init__(self) -> None:
+        if any(guard is not None and guard < timedelta(0) for guard in (self.max_feed_lag, self.max_clock_lead)):
+            raise ValueError("A feed's lag and a clock's lead cannot be negative")
 
     @classmethod
     def for_backlog(cls, spark: SparkSession, backlog_bytes: int) -> RunOptions:
