@@ -6,6 +6,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,7 @@ from eventfold.streaming.live_table import superseded_below
 from eventfold.streaming.logs import LogTail
 from eventfold.streaming.points import PointParcelJoin
 from eventfold.streaming.readings import JsonRunningLists, RunningLists
+from eventfold.streaming.repair import JoinRepair
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
@@ -127,12 +129,16 @@ def _parser() -> ArgumentParser:
     _add_stream_arguments(ledger)
 
     sightings = add("join-points", _join_points)
-    sightings.add_argument("point_events", help="folder in which Parquet service-point events land")
-    sightings.add_argument("parcel_events", help="folder in which Parquet parcel events land")
-    sightings.add_argument("table", metavar="NAMESPACE.TABLE")
+    _add_point_arguments(sightings)
     sightings.add_argument("--max-bytes", type=int, help=_BYTES_HELP)
+    sightings.add_argument("--max-lag-hours", type=_hours, help="wait no longer than this for a slow or silent feed")
+    sightings.add_argument("--max-lead-hours", type=_hours, help="rows timed further in the future make none late")
     _add_stream_arguments(sightings)
 
+    repair = add("repair-points", _repair_points)
+    _add_point_arguments(repair)
+    repair.add_argument("folder", help="the folder of join-points, which may be running")
+
     rescale = add("rescale", _rescale)
     rescale.add_argument("folder", help="the folder of a stopped job")
     rescale.add_argument("partitions", type=int)
@@ -141,6 +147,16 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
+def _add_point_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("point_events", help="folder in which Parquet service-point events land")
+    parser.add_argument("parcel_events", help="folder in which Parquet parcel events land")
+    parser.add_argument("table", metavar="NAMESPACE.TABLE")
+
+
 def _add_topic_arguments(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--kafka", metavar="SERVERS")
@@ -234,13 +250,23 @@ def _ledger(spark: SparkSession, options: Namespace) -> None:
 
 def _join_points(spark: SparkSession, options: Namespace) -> None:
     """Append to a table each service-point event paired with the parcels seen there within a day."""
-    job = PointParcelJoin(_table(spark, options), options.folder, _run_options(options))
+    guarded = replace(_run_options(options), max_feed_lag=options.max_lag_hours, max_clock_lead=options.max_lead_hours)
+    job = PointParcelJoin(_table(spark, options), options.folder, guarded)
     feeds = [(options.point_events, POINT_EVENT), (options.parcel_events, PARCEL_EVENT)]
     limit = options.max_bytes or trigger_bytes(spark)
     _stream(InTimeOrder(job), options, *(stream_files(spark, *feed, max_bytes_per_trigger=limit) for feed in feeds))
     print(f"{job.progress().dropped.total()} rows came too late")
 
 
+def _repair_points(spark: SparkSession, options: Namespace) -> None:
+    """Add the pairs that join-points has lost to late rows. The view TABLE_complete then has all pairs."""
+    repair = JoinRepair(PointParcelJoin(_table(spark, options), options.folder))
+    feeds = [(options.point_events, POINT_EVENT), (options.parcel_events, PARCEL_EVENT)]
+    before = repair.pairs.read().count()
+    repair.run(lambda: [spark.read.schema(schema).parquet(path) for path, schema in feeds])
+    print(f"{repair.pairs.read().count() - before} pairs added")
+
+
 def _rescale(spark: SparkSession, options: Namespace) -> None:
     """Move a stopped job's state store to another number of partitions."""
     moved = Checkpoints(spark, options.folder).rescale(options.partitions)

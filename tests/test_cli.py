@@ -122,6 +122,9 @@ def test_the_point_join_resumes_although_the_catalog_forgot_its_table(
         feeds = [land(name, f"batch_no = {number}") for name in ("mpok_events", "parcel_events")]
         assert cli.main(["join-points", *feeds, table, folder, "--state-partitions", "2", "--drain"]) == 0
     assert_same_rows(spark.table(table), expected(points_sql.PAIRS_IN_TIME))
+    _forget(namespace, "pairs")
+    assert cli.main(["repair-points", *feeds, table, folder]) == 0
+    assert_same_rows(spark.table(f"{table}_complete"), expected(points_sql.ALL_PAIRS))
 
 
 def test_a_limit_defers_rows_and_watching_shows_whole_lists(spark, folder, land, expected, capsys):
