@@ -10,7 +10,7 @@ import html
 import re
 import unicodedata
 from bisect import bisect_right
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
@@ -46,10 +46,23 @@ _DIGIT_NAMES = (
     "null eins zwei drei vier fünf sechs sieben acht neun",
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
+# The English names of 10 to 19, of 20 to 90, and of a digit's repetitions.
+_TEENS = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
+_TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+_REPEATS = {"double": 2, "triple": 3}
 # What stands for a sign when it is put in brackets.
-_SIGN_NAMES = {"@": ("@", "at", "arobase", "arroba"), ".": (".", "dot", "point", "punkt", "punto")}
+_SIGN_NAMES = {
+    "@": ("@", "at", "arobase", "arroba"),
+    ".": (".", "dot", "point", "punkt", "punto"),
+    "-": ("dash", "hyphen"),
+    "_": ("underscore",),
+}
+# The letters, in lower case, that pass for digits.
+_FIGURES = {"o": "0", "l": "1", "i": "1"}
 
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
+_VALUES = {name: int(digit) for name, digit in _DIGITS.items()} | {"oh": 0}
+_VALUES |= dict(zip(_TEENS + _TENS, [*range(10, 20), *range(20, 100, 10)]))
 _SIGNS = {name: sign for sign, names in _SIGN_NAMES.items() for name in names}
 _INVISIBLE = "\N{ZERO WIDTH SPACE}"
 
@@ -87,14 +100,29 @@ class Normalised:
             start, end = alignment.origin(start)[0], alignment.origin(end - 1)[1]
         return start, end
 
+    def after(self, transducers: Sequence[Transducer]) -> Normalised:
+        """This text after further transducers. Its spans still lead back to the original."""
+        further = normalise(self.text, transducers)
+        return Normalised(further.text, [*self.alignments, *further.alignments])
+
+
+def rewriting(
+    pattern: str, replacement: Callable[[re.Match], str], cues: Sequence[str] = ("",), within: str | None = None
+) -> Transducer:
+    """A transducer that replaces a pattern's matches; if `within` is given, only inside the matches of that.
+
+    A text without any of the `cues` is not searched.
+    """
+    compiled, stretches = re.compile(pattern), within and re.compile(within)
 
-def rewriting(pattern: str, replacement: Callable[[re.Match], str], cues: Sequence[str] = ("",)) -> Transducer:
-    """A transducer that replaces a pattern's matches. A text without any of the `cues` is not searched."""
-    compiled = re.compile(pattern)
+    def matches(text: str) -> Iterator[re.Match]:
+        if not stretches:
+            return compiled.finditer(text)
+        return (match for stretch in stretches.finditer(text) for match in compiled.finditer(text, *stretch.span()))
 
     def transduce(text: str) -> tuple[str, Alignment]:
         alignment, pieces, done, written = Alignment(), [], 0, 0
-        for match in compiled.finditer(text) if any(cue in text for cue in cues) else ():
+        for match in matches(text) if any(cue in text for cue in cues) else ():
             if (new := replacement(match)) != match[0]:
                 pieces += [text[done : match.start()], new]
                 alignment.starts.append(written + match.start() - done)
@@ -129,15 +157,26 @@ def fold_homoglyphs(text: str) -> tuple[str, Alignment]:
 
 
 _LETTER = r"[^\W\d_]"
-_DIGIT_NAME = rf"(?<!{_LETTER})(?:{'|'.join(_DIGITS)})(?!{_LETTER})"
+_UNIT = f"(?:{'|'.join(_DIGIT_NAMES[0].split()[1:])})"
+_TWO_DIGITS = f"(?:{'|'.join(_TENS)})(?:[ -]{_UNIT})?|{'|'.join(_TEENS)}"
+_THREE_DIGITS = f"{_UNIT}[ -]hundred(?:(?: and)?[ -](?:{_TWO_DIGITS}|{_UNIT}))?"
+_REPEATED_DIGIT = f"(?:{'|'.join(_REPEATS)})[ -](?:{_UNIT}|zero|oh)"
+_NUMERAL = rf"(?<!{_LETTER})(?:{_THREE_DIGITS}|{_TWO_DIGITS}|{_REPEATED_DIGIT}|oh|{'|'.join(_DIGITS)})(?!{_LETTER})"
 _GAP = r"(?P<gap>[ ().\[\]-]{0,3}(?:dot[ ()\[\]]{1,3})?)"
-_NUMBER_BEFORE = re.compile(rf"(?:(?P<figure>[0-9])|\+|{_DIGIT_NAME}){_GAP}\Z")
-_NUMBER_AFTER = re.compile(rf"{_GAP}(?:(?P<figure>[0-9])|{_DIGIT_NAME})")
-_LONGEST_NEIGHBOUR = 16
+_NUMBER_BEFORE = re.compile(rf"(?:(?P<figure>[0-9])|\+|{_NUMERAL}){_GAP}\Z")
+_NUMBER_AFTER = re.compile(rf"{_GAP}(?:(?P<figure>[0-9])|{_NUMERAL})")
+_LONGEST_NEIGHBOUR = 24
 
 
 def _spelled_digit(match: re.Match) -> str:
-    return _DIGITS[match["name"]] if match["space"] or _continues_a_number(match) else match[0]
+    return _in_figures(match["name"]) if match["space"] or _continues_a_number(match) else match[0]
+
+
+def _in_figures(name: str) -> str:
+    first, *others = name.replace("-", " ").split()
+    if first in _REPEATS:
+        return str(_VALUES[others[0]]) * _REPEATS[first]
+    return str(_VALUES[first] * (100 if "hundred" in others else 1) + sum(_VALUES.get(word, 0) for word in others))
 
 
 def _continues_a_number(word: re.Match) -> bool:
@@ -155,12 +194,29 @@ decode_escapes = rewriting(
     lambda match: html.unescape(unquote(match[0])),
     cues="&%",
 )
+# Capitals amid small letters. Without spaces both signs must be there, since random tokens hold either.
+read_capital_signs = rewriting(
+    r"(?<=[a-z0-9])(?: AT (?=[a-z0-9-]{1,63}\.[a-z])|AT(?=[a-z0-9.-]{1,255}DOT[a-z])|DOT(?=[a-z0-9]))",
+    lambda match: _SIGNS[match[0].strip().lower()],
+    cues=(" AT ", "DOT"),
+)
 drop_invisibles = rewriting(f"{_INVISIBLE}+", lambda match: "", cues=_INVISIBLE)
+close_spaced_out = rewriting(
+    " ",
+    lambda match: "",
+    cues=(" @ ", " . "),
+    within=r"(?<!\w)(?:[a-z0-9_%+-] ){1,64}+[.@] (?:[a-z0-9._%+@-] ){3,}[a-z0-9](?!\w)",
+)
+read_bare_joiners = rewriting(
+    r" (?<=[a-z0-9] )(dash|hyphen|underscore) (?=[a-z0-9])",
+    lambda match: _SIGNS[match[1]],
+    cues=(" dash ", " hyphen ", " underscore "),
+)
 # Only before what could be a country code.
 read_plus = rewriting(
-    rf"(?:plus(?<!\wplus) ?|\+ )(?=[0-9]{{1,3}}[ (.-]|{_DIGIT_NAME})", lambda match: "+", cues=("plus", "+ ")
+    rf"(?:plus(?<!\wplus) ?|\+ )(?=[0-9]{{1,3}}[ (.-]|{_NUMERAL})", lambda match: "+", cues=("plus", "+ ")
 )
-read_spelled_digits = rewriting(rf"(?P<name>{_DIGIT_NAME})(?P<space> (?={_DIGIT_NAME}))?", _spelled_digit)
+read_spelled_digits = rewriting(rf"(?P<name>{_NUMERAL})(?P<space> (?={_NUMERAL}))?", _spelled_digit)
 read_bracketed_signs = rewriting(
     rf" {{0,3}}[\[({{<] ?({'|'.join(map(re.escape, _SIGNS))}) ?[\])}}>] {{0,3}}",
     lambda match: _SIGNS[match[1]],
@@ -173,15 +229,33 @@ read_bare_at = rewriting(
     lambda match: "@",
     cues=("dot", ".]", ".)", ".}", ".>", " @ "),
 )
+# After a label, "at" is a disguise also before a plain domain.
+read_labelled_at = rewriting(
+    " at ",
+    lambda match: "@",
+    cues=("mail:", "contact:"),
+    within=r"(?:mail|contact): ?[a-z0-9._%+-]{1,64}+ at [a-z0-9-]{1,63}+\.[a-z]",
+)
 read_bare_dot = rewriting(r"(?<=[a-z0-9])(?:[ _-]dot[ _-]| \. )(?=[a-z0-9])", lambda match: ".", cues=("dot", " . "))
+# For numeric identifiers alone: in a word with a digit and no other letter, or as an address part or a country code.
+read_letters_as_figures = rewriting(
+    f"[{''.join(_FIGURES)}]",
+    lambda match: _FIGURES[match[0]],
+    cues="0123456789",
+    within=r"\b(?:[oli]*+[0-9][0-9oli]*+|(?<=[0-9]\.)[ol]{1,3}(?:\.[ol]{1,3}){0,2}|(?<=\+)[li])\b",
+)
 
 CASCADE = (
     decode_escapes,
+    read_capital_signs,
     fold_homoglyphs,
     drop_invisibles,
+    close_spaced_out,
+    read_bare_joiners,
     read_plus,
     read_spelled_digits,
     read_bare_at,
+    read_labelled_at,
     read_bracketed_signs,
     read_bare_dot,
 )

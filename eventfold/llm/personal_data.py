@@ -11,13 +11,14 @@ import re
 from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventfold.llm.batches import annotate, text_bytes
-from eventfold.llm.deobfuscation import CASCADE, Transducer, normalise
+from eventfold.llm.deobfuscation import CASCADE, Normalised, Transducer, normalise, read_letters_as_figures
 
 FINDINGS = "array<struct<kind: string, start: long, end: long, disguised: boolean, value: string>>"
 
@@ -39,6 +40,7 @@ class Detector:
     cue:   something that every text with a match contains.
     inner: the characters that the pattern's leading repetition takes. If it fails at the first of a
            run of them it fails at all, so skipping the others keeps the search linear.
+    more:  transducers that suit this kind alone. The normalised text is searched before and after them.
     """
 
     kind: str
@@ -46,6 +48,7 @@ class Detector:
     accepts: Callable[[str], bool]
     cue: str
     inner: str | None = None
+    more: tuple[Transducer, ...] = ()
 
     def matches(self, text: str) -> Iterator[re.Match]:
         """Of the leftmost matches that do not overlap, those that are accepted."""
@@ -74,11 +77,12 @@ def _is_card_number(value: str) -> bool:
     return 13 <= len(digits) <= 19 and sum(luhn_terms) % 10 == 0
 
 
+_NUMERIC = (read_letters_as_figures,)
 DETECTORS = (
     Detector("email", r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", bool, "@", "[A-Za-z0-9._%+-]"),
-    Detector("ip", r"[0-9]++(?:\.[0-9]++){3}", _is_address, r"\.[0-9]", "[0-9]"),
-    Detector("card", r"[0-9](?:[ -]?[0-9])++", _is_card_number, "[0-9]"),
-    Detector("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(_digits(value)) <= 15, r"\+"),
+    Detector("ip", r"[0-9]++(?:\.[0-9]++){3}", _is_address, r"\.[0-9]", "[0-9]", more=_NUMERIC),
+    Detector("card", r"[0-9](?:[ -]?[0-9])++", _is_card_number, "[0-9]", more=_NUMERIC),
+    Detector("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(_digits(value)) <= 15, r"\+", more=_NUMERIC),
 )
 
 
@@ -87,18 +91,26 @@ def detect(
 ) -> list[Finding]:
     """A text's identifiers, in the order of the detectors and then by start and end."""
     normalised, found = normalise(text, transducers), []
+    further = {more: normalised.after(more) for more in {detector.more for detector in detectors}}
     for detector in detectors:
-        plain = [Finding(detector.kind, *match.span(), False, match[0]) for match in detector.matches(text)]
-        disguised = []
-        for match in detector.matches(normalised.text):
-            start, end = normalised.source_span(*match.span())
-            nearest = bisect_right(plain, start, key=lambda finding: finding.start) - 1
-            if nearest < 0 or plain[nearest].end < end:
-                disguised.append(Finding(detector.kind, start, end, True, match[0]))
-        found += sorted(plain + disguised)
+        known = [Finding(detector.kind, *match.span(), False, match[0]) for match in detector.matches(text)]
+        known = _with_disguised(known, detector, normalised)
+        if further[detector.more].text != normalised.text:
+            known = _with_disguised(known, detector, further[detector.more])
+        found += known
     return found
 
 
+def _with_disguised(known: list[Finding], detector: Detector, reading: Normalised) -> list[Finding]:
+    """Sorted findings, and those of one more reading of their text that lie within none of them."""
+    reach, new = [0, *accumulate((finding.end for finding in known), max)], []
+    for match in detector.matches(reading.text):
+        start, end = reading.source_span(*match.span())
+        if reach[bisect_right(known, start, key=lambda finding: finding.start)] < end:
+            new.append(Finding(detector.kind, start, end, True, match[0]))
+    return sorted(known + new)
+
+
 def find_personal_data(
     documents: DataFrame, detectors: Sequence[Detector] = DETECTORS, transducers: Sequence[Transducer] = CASCADE
 ) -> DataFrame:

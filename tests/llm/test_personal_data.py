@@ -76,6 +76,19 @@ def test_plain_findings_equal_a_search_of_the_whole_text():
         ("plus one (five five five) zero one zero-0199", "phone", "+1 (555) 010-0199"),
         ("plus one five five five zero one zero zero one nine nine", "phone", "+15550100199"),
         ("＋49 fünf fünf fünf null eins null 0199", "phone", "+49 555010 0199"),
+        ("ann AT example.com", "email", "ann@example.com"),
+        ("annDOTleeATexampleDOTcom", "email", "ann.lee@example.com"),
+        ("a n n . l e e @ e x a m p l e . c o m", "email", "ann.lee@example.com"),
+        ("ann underscore lee at my dash example dot com", "email", "ann_lee@my-example.com"),
+        ("1 9 2 . 0 . 2 . 1 7", "ip", "192.0.2.17"),
+        ("one ninety-two dot zero dot two dot seventeen", "ip", "192.0.2.17"),
+        ("two hundred and three dot oh dot one hundred thirteen dot two hundred", "ip", "203.0.113.200"),
+        ("l92.O.2.I7", "ip", "192.0.2.17"),
+        ("l92 [dot] O [dot] 2 [dot] l", "ip", "192.0.2.1"),
+        ("4lll 1I11 11l1 111l", "card", "4111 1111 1111 1111"),
+        ("forty-one eleven dash 1111 dash double one eleven dash triple one one", "card", "4111-1111-1111-1111"),
+        ("plus one triple five oh one oh oh one double nine", "phone", "+15550100199"),
+        ("+l (555) O1O-Ol99", "phone", "+1 (555) 010-0199"),
     ],
 )
 def test_a_disguise_is_mapped_back_to_its_own_characters(written, kind, value):
@@ -91,6 +104,11 @@ def test_a_disguise_is_mapped_back_to_its_own_characters(written, kind, value):
         "follow @example.com and one two three",
         "order 411111111111111 one day",
         "price plus 123456789",
+        "Oh, twenty of them made a dash for it, one hundred and ten in all.",
+        "LOOK AT EXAMPLE.COM and the token x9ATbc.ey",
+        "contact us at example.com",
+        "see part 1.2.3.i or 1.2.3.low",
+        "a b c . d e f g",
     ],
 )
 def test_prose_is_left_alone(text):
@@ -105,6 +123,30 @@ def test_a_plain_identifier_stays_beside_the_disguised_one_that_contains_it():
     ]
 
 
+def test_a_label_gives_a_bare_at_away():
+    assert detect("E-mail: ann at example.com.") == [("email", 8, 26, True, "ann@example.com")]
+
+
+def test_reading_letters_as_digits_loses_nothing_and_changes_no_address():
+    assert detect("four111 1111 1111 1111 o2") == [("card", 0, 22, True, "4111 1111 1111 1111")]
+    assert detect("lo1 [at] example.com") == [("email", 0, 20, True, "lo1@example.com")]
+
+
+def test_every_part_of_an_address_can_be_spelled():
+    small = "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen".split()
+    small += "sixteen seventeen eighteen nineteen".split()
+    tens = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+
+    def spelled(number: int) -> str:
+        if number >= 100:
+            return f"{small[number // 100]} hundred" + (f" and {spelled(number % 100)}" if number % 100 else "")
+        return small[number] if number < 20 else tens[number // 10 - 2] + f"-{small[number % 10]}" * (number % 10 > 0)
+
+    for number in range(300):
+        text = " dot ".join(map(spelled, (10, number, 0, number)))
+        assert detect(text) == [("ip", 0, len(text), True, f"10.{number}.0.{number}")] * (number <= 255)
+
+
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.lists(st.sampled_from(PIECES + DISGUISES) | st.characters(codec="utf-8"), max_size=20).map("".join))
 def test_normalised_characters_keep_the_order_of_their_sources(text):
@@ -116,7 +158,11 @@ def test_normalised_characters_keep_the_order_of_their_sources(text):
         assert end - start > 1 or character == normalise(text[start]).text
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "a@", "+1(", " ", "one ", "a-at-", "а\u200b", "[at]"])
+@pytest.mark.parametrize(
+    "unit",
+    ["a", "1", "1.", "a@", "+1(", " ", "one ", "a-at-", "а\u200b", "[at]"]
+    + ["l1", "1.o", "a " * 99 + ". ", "aDOT", "a AT ", "mail:", "six hundred and "],
+)
 def test_long_hostile_texts_take_linear_time(unit):
     started = time.process_time()
     assert detect(unit * (500_000 // len(unit)) + ", ann@example.com")[0].value == "ann@example.com"
