@@ -4,6 +4,9 @@ Identical texts are first collapsed into one, with the number of copies that eac
 distinct text is then tokenised once, and its document frequencies and counts are added with those
 weights. Two sources are compared term by term only where both use the term; all other terms are
 settled from each source's histogram of shares. All arithmetic is exact, in integers.
+
+For that comparison a language's sources are cut into blocks, and every two blocks form a tile. A task works
+through a few tiles, so neither a term that all sources use nor the sums that it keeps grow with their number.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ _BY_NON_LETTERS = word_rule("".join(chr(code) for code in range(128) if not chr(
 _TALLY = "lang string, term string, documents long, uses array<struct<source: string, count: long>>"
 _GROUP = ["lang", "source"]
 _CHUNK_BYTES = 12 << 20
+_PIECES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -39,6 +43,7 @@ class SourceProfiles:
 
     terms:  `lang`, `source`, `term`, its `count` above zero, its `share` in the source, its `lang_share`
             in the whole language, and the source's `unused_share`, that of a term with a count of zero.
+            The source lies in the `block` with that number, of its language's `blocks`.
     groups: every `lang` and `source` that has a document, its `unused_share` and its `unused_terms`.
     """
 
@@ -63,6 +68,21 @@ class SourceProfiles:
         favoured = self.terms.where("share > lang_share").select(*_GROUP, "term", value)
         return _ranked(favoured, "term").where(F.col("rank") <= top)
 
+    def shared_terms(self) -> DataFrame:
+        """For the tile of the blocks `low` and `high` of a `lang`: each `term` with several `users` there."""
+        parts, blocks = shuffle_partitions(self.terms.sparkSession), F.col("blocks")
+        # A language with few tiles has their terms dealt out, so that it still fills all tasks.
+        shards = F.ceil(_PIECES_PER_TASK * parts / (blocks * (blocks + 1) / 2))
+        piece = {
+            "low": F.least("block", "partner"),
+            "high": F.greatest("block", "partner"),
+            "shard": F.pmod(F.xxhash64("term"), shards),
+        }
+        dealt = self.terms.withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1))).withColumns(piece)
+        users = F.collect_list(F.struct("source", "share", "unused_share", "block")).alias("users")
+        by_term = dealt.repartition(parts, "lang", *piece).groupBy("lang", *piece, "term").agg(users)
+        return by_term.where(F.size("users") > 1).drop("shard")
+
     def _as_if_disjoint(self) -> DataFrame:
         """Parts of the distances that the sources would have if no two of them used the same term."""
         used = self.terms.groupBy(*_GROUP, "unused_share", "share").agg(F.count("*").alias("terms"))
@@ -79,31 +99,32 @@ class SourceProfiles:
 
     def _shared_term_corrections(self) -> DataFrame:
         """What each term that two sources both use changes in that. Tasks add these up before they shuffle."""
-        others = self.terms.selectExpr(
-            "lang", "term", "source AS other", "share AS other_share", "unused_share AS other_unused"
-        )
         assumed = (
             _distance("share", "other_unused")
             + _distance("unused_share", "other_share")
             - _distance("unused_share", "other_unused")
         )
-        met = self.terms.join(others.hint("merge"), ["lang", "term"]).where("source <> other")
+        others = F.inline("users").alias("other", "other_share", "other_unused", "other_block")
+        met = self.shared_terms().select("*", F.inline("users")).select("*", others)
+        met = met.where("source <> other AND (low = high OR block <> other_block)")
         return met.select(*_GROUP, "other", (_distance("share", "other_share") - assumed).alias("value"))
 
 
-def profile_sources(documents: DataFrame, min_documents: int = 3, smoothing: int = 1) -> SourceProfiles:
+def profile_sources(
+    documents: DataFrame, min_documents: int = 3, smoothing: int = 1, block_sources: int = 128
+) -> SourceProfiles:
     """Count the terms in the whole `text` of all documents by `lang` and `source`, and store their shares.
 
     Terms are runs of ASCII letters and non-ASCII characters, with A-Z in lower case. A language keeps
-    those that occur in at least `min_documents` of its documents.
+    those that occur in at least `min_documents` of its documents. `block_sources` affects cost, never the result.
 
     A null text, language or source counts as an empty string, and no other column is read. Repeated
     rows count each time. A source without any kept term is still compared with the others, at distance
     zero if its language keeps no term. An empty table gives empty results. A text takes memory linear
     in its length.
     """
-    if smoothing < 1:
-        raise ValueError("The smoothing must be a positive integer")
+    if smoothing < 1 or block_sources < 1:
+        raise ValueError("The smoothing and the sources of a block must be positive integers")
     counts = stored(_kept_counts(collapse_copies(documents), min_documents))
     totals = counts.groupBy(*_GROUP).agg(
         F.sum("count").alias("uses"),
@@ -118,6 +139,8 @@ def profile_sources(documents: DataFrame, min_documents: int = 3, smoothing: int
             (F.col("uses") + smoothing * vocabulary).alias("mass"),
             (F.sum("uses").over(in_lang) + smoothing * vocabulary).alias("lang_mass"),
             (vocabulary - F.col("used_terms")).alias("unused_terms"),
+            F.floor((F.row_number().over(in_lang.orderBy("source")) - 1) / block_sources).alias("block"),
+            F.ceil(F.count("*").over(in_lang) / block_sources).alias("blocks"),
         ).withColumn("unused_share", scaled_share(F.lit(smoothing), F.greatest("mass", F.lit(1))))
     )
     terms = _spread_join(counts.where("count > 0"), groups, _GROUP, F.xxhash64("term")).select(
@@ -127,8 +150,10 @@ def profile_sources(documents: DataFrame, min_documents: int = 3, smoothing: int
         scaled_share(F.col("count") + smoothing, F.col("mass")).alias("share"),
         scaled_share(F.col("lang_count") + smoothing, F.col("lang_mass")).alias("lang_share"),
         "unused_share",
+        "block",
+        "blocks",
     )
-    return SourceProfiles(stored(terms), groups.drop("mass", "lang_mass"))
+    return SourceProfiles(stored(terms), groups.drop("mass", "lang_mass", "block", "blocks"))
 
 
 def collapse_copies(documents: DataFrame) -> DataFrame:

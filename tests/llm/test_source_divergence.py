@@ -70,6 +70,18 @@ def test_the_sparse_audit_equals_a_dense_one(spark, min_documents, smoothing, to
     assert sorted_rows(profiles.typical_terms(top)) == typical
 
 
+@pytest.mark.parametrize("block_sources", [1, 7])
+def test_a_term_that_all_sources_use_is_spread_over_bounded_tiles(spark, block_sources):
+    chance = random.Random(1)
+    texts = (" ".join(["the", *chance.choices("abcdefgh", k=chance.randrange(6))]) for _ in range(120))
+    rows = [(number, text, "en", f"site {number % 40}") for number, text in enumerate(texts)] + awkward_corpus()[:60]
+    profiles = profile_sources(frame(spark, DOCUMENTS, rows), block_sources=block_sources)
+    assert sorted_rows(profiles.divergences()) == dense_audit(rows, 3, 1, 200)[0]
+    tiles = profiles.shared_terms().select("term", F.size("users").alias("users"), F.spark_partition_id().alias("task"))
+    users, tasks = zip(*rows_of(tiles.where("term = 'the'"), "users", "task"))
+    assert max(users) == 2 * block_sources and len(set(tasks)) >= 6
+
+
 def test_copies_are_tokenised_once_per_language(spark):
     rows = [(1, "same", "en", "a")] * 500 + [(2, "same", "en", None), (3, "same", "de", "a"), (4, None, "de", "a")]
     collapsed = collapse_copies(frame(spark, DOCUMENTS, rows)).withColumn("copies", F.sort_array("copies"))
