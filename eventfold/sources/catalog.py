@@ -135,6 +135,9 @@ class Table:
     def properties(self) -> dict[str, str]:
         return {row.key: row.value for row in self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()}
 
+    def set_properties(self, properties: Mapping[str, str]) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({_properties(properties)})")
+
     def partition_columns(self) -> list[str]:
         return self.description().get("partition_columns", [])
 

@@ -11,6 +11,7 @@ view maps ids to the names that readers see, so renaming or dropping a column ch
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -26,6 +27,8 @@ from eventfold.sources.schemas import SchemaError, to_struct_type
 
 FIELD_ID = "parquet.field.id"
 _POINTER = re.compile(r"SELECT /\* version ([0-9]+), fields ([0-9 ]+) \*/")
+# The property in which a version keeps the visible columns that it had when the name left it.
+_LAST_COLUMNS = "eventfold.columns"
 
 
 class _Pointer(NamedTuple):
@@ -61,7 +64,7 @@ class PublishedTable:
         return StructType([StructField(name, stored[it].dataType, metadata={FIELD_ID: it}) for name, it in ids.items()])
 
     def properties(self) -> dict[str, str]:
-        return self._current().properties()
+        return {key: value for key, value in self._current().properties().items() if key != _LAST_COLUMNS}
 
     def partition_columns(self) -> list[str]:
         names = {field_id: name for name, field_id in self._require_pointer().ids.items()}
@@ -96,6 +99,20 @@ class PublishedTable:
             partition_by = [name for name in self.partition_columns() if name in rows.columns]
         return self.publish(rows, partition_by, self.properties())
 
+    def restore(self) -> DataFrame:
+        """Take the last swap back without writing any file, and return the table as read by name.
+
+        The version before becomes the newest, with the rows, columns and properties that it last had. The one
+        that it replaces is kept like any other, so restoring twice changes nothing.
+        """
+        self.recover()
+        numbers = self._numbers()
+        if len(numbers) < 2:
+            raise LookupError(f"{self.name} has no earlier version")
+        self._version(numbers[-2]).rename_to(self._version(numbers[-1] + 1))
+        self._finish(numbers[-1] + 1)
+        return self.read()
+
     def recover(self) -> str | None:
         """Settle an interrupted swap. Returns 'finished', 'undone', or None if there was none.
 
@@ -151,11 +168,18 @@ class PublishedTable:
         return [folder for folder in folders if self._storage.qualified(folder) not in in_use]
 
     def _finish(self, version: int) -> None:
-        # A stored column's comment is the name under which it was first published.
-        fields = self._stored_fields(version)
-        self._point(version, {field.metadata["comment"]: field_id for field_id, field in fields.items()})
+        if left := self._pointer():
+            # In hexadecimal, because the catalog hides a value that holds a word such as "secret" or "token".
+            self._version(left.version).set_properties({_LAST_COLUMNS: json.dumps(left.ids).encode().hex()})
+        self._point(version, self._last_columns(version))
         self._drop_old_versions()
 
+    def _last_columns(self, version: int) -> dict[str, int]:
+        if noted := self._version(version).properties().get(_LAST_COLUMNS):
+            return json.loads(bytes.fromhex(noted))
+        # A stored column's comment is the name under which it was first published.
+        return {field.metadata["comment"]: field_id for field_id, field in self._stored_fields(version).items()}
+
     def _point(self, version: int, ids: Mapping[str, int]) -> None:
         stored = self._stored_fields(version)
         columns = ", ".join(f"{identifier(stored[it].name)} AS {identifier(name)}" for name, it in ids.items())
