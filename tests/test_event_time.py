@@ -133,6 +133,20 @@ def test_unordered_files_give_the_backfill_at_any_limit(spark, namespace, folder
     assert not glob.glob(f"{folder}/shel*/*")
 
 
+@pytest.mark.parametrize(
+    "job_class, inputs",
+    [(HourlyMatches, [0, 1]), (IdlePointAlerts, [0, 1]), (ClosedHours, [0]), (DistinctParcelEvents, [1])],
+)
+def test_every_timed_job_takes_a_backlog_as_if_in_one_trigger(spark, folder, tmp_path, job_class, inputs):
+    untimed = _feeds(spark, *[[(None, 1, batch) for batch in (0, 1) * 30]] * 2)
+    feeds = [_unordered(spark, files=2)[side].union(untimed[side]) for side in inputs]
+    whole, limited = (job_class(spark, f"{folder}/{name}", RunOptions(state_partitions=2)) for name in "ab")
+    whole.take(whole.rows(*feeds), 0)
+    result = InTimeOrder(limited).drain(*Landing(tmp_path / "landing", feeds).land())
+    assert sorted_rows(result) == sorted_rows(whole.result()) != []
+    assert limited.last_trigger() >= 1 and limited.progress() == whole.progress()
+
+
 def test_a_backlog_survives_a_crash_in_every_phase(spark, namespace, folder, tmp_path):
     feeds = _unordered(spark, files=3)
     streams = Landing(tmp_path / "landing", feeds).land()
