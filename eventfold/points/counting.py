@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventfold.functions.aggregates import record
-from eventfold.functions.columns import sum_or_zero
+from eventfold.functions.columns import ever, sum_or_zero
 from eventfold.functions.times import MICROSECOND, period_of
 from eventfold.operators.keyed import union_all
 from eventfold.operators.slices import last_known, over_slices, running_sum
-from eventfold.points.matching import PARCEL_COLUMNS, PARCEL_TIME, POINT_COLUMNS, POINT_TIME, MatchRules, sightings
+from eventfold.points.matching import PARCEL_TIME, POINT_COLUMNS, POINT_TIME, MatchRules, sightings
 
 _EVENT = ["mpok_event_id", "aggregate_id", POINT_TIME]
+_COUNTERS = ("sightings", "arrivals", "departures")
 # Slices of 2^29 microseconds, about nine minutes.
 _SWEEP_SLICE_BITS = 29
+_SIGHTINGS_PER_TASK = 500_000
 
 
 def parcels_per_event(
@@ -25,53 +28,99 @@ def parcels_per_event(
     """For each distinct event: its distinct matching `sightings` and `parcels`, and `first_seen`.
 
     Events without a match stay, with zeros. The counts come from a sweep along each point's
-    timeline, which forms no pairs and cuts a busy point into slices of time.
+    timeline, which forms no pairs and cuts a busy point into slices of time. The call itself
+    counts the sightings, so that more of them make more tasks instead of larger ones.
     """
     events = point_events.select(*POINT_COLUMNS).distinct()
-    return _by_sweeping(events, sightings(parcel_events).select(*PARCEL_COLUMNS).distinct(), rules.window)
+    return _by_sweeping(events, sightings(parcel_events).select("mpok_id", "id", PARCEL_TIME).dropna(), rules.window)
 
 
 def _period(instant: str, window: timedelta) -> Column:
     return period_of(instant, max(window, MICROSECOND))
 
 
+def _age(instant: str) -> Column:
+    return -F.unix_micros(instant)
+
+
 def _by_sweeping(events: DataFrame, seen: DataFrame, window: timedelta) -> DataFrame:
-    # Going back in time, a sighting counts from its own instant until it is a window ahead. A parcel
-    # counts while any of its sightings does, and those within one period form one unbroken stay.
-    timed = seen.dropna().withColumn("at", F.unix_micros(PARCEL_TIME))
-    stays = timed.groupBy("mpok_id", "id", _period(PARCEL_TIME, window)).agg(
-        F.min("at").alias("first"), F.max("at").alias("at")
-    )
-    stay_before = F.lag("at").over(Window.partitionBy("mpok_id", "id").orderBy("at"))
+    # Sightings, arrivals and departures are totalled going back in time. An event reads the totals at its own instant
+    # and just past its window: its parcels are the departures from the one on, less the arrivals from the other on.
     reach = window // MICROSECOND + 1
+    bounds = F.array(*(record(age=_age(POINT_TIME) - by, past=F.lit(past)) for by, past in ((0, False), (reach, True))))
     marks = union_all(
-        _edges(timed.withColumn("ends", F.col("at") - reach), "sightings"),
-        _edges(stays.withColumn("ends", F.greatest(F.col("first") - reach, stay_before)), "parcels"),
-        events.dropna().select(F.col("aggregate_id").alias("mpok_id"), (-F.unix_micros(POINT_TIME)).alias("age")),
+        _marks(seen, window),
+        events.dropna(subset=["aggregate_id", POINT_TIME]).select(
+            F.col("aggregate_id").alias("mpok_id"), F.inline(bounds)
+        ),
     )
     changes = marks.groupBy("mpok_id", "age").agg(
-        sum_or_zero("sightings").alias("sightings_change"),
-        sum_or_zero("parcels").alias("parcels_change"),
-        F.max(F.when(F.col("sightings") > 0, F.timestamp_micros(-F.col("age")))).alias("seen_at"),
+        *(sum_or_zero(counter).alias(f"new_{counter}") for counter in _COUNTERS),
+        ever(~F.col("past")).alias("at_event"),
+        ever("past").alias("past_window"),
     )
-    levels = over_slices(
+    totals = over_slices(
         changes,
         ["mpok_id"],
         F.shiftright("age", _SWEEP_SLICE_BITS),
-        ["age"],
-        sightings=running_sum("sightings_change"),
-        parcels=running_sum("parcels_change"),
-        first_seen=last_known("seen_at"),
-    ).where(F.col("sightings") > 0)
-    at_event = [F.col("aggregate_id") == F.col("mpok_id"), -F.unix_micros(POINT_TIME) == F.col("age")]
+        # The flags break no ties. They make both passes over the slices read the same columns, and so share a shuffle.
+        ["age", "at_event", "past_window"],
+        **{counter: running_sum(f"new_{counter}") for counter in _COUNTERS},
+        first_seen=last_known(F.when(F.col("new_sightings") > 0, F.timestamp_micros(-F.col("age")))),
+    ).where(F.col("at_event") | F.col("past_window"))
+    of_event = [F.col("aggregate_id") == F.col("mpok_id"), _age(POINT_TIME) == F.col("age")]
     return (
         events.withColumnRenamed("id", "mpok_event_id")
-        .join(levels, at_event, "left")
+        .join(_within_windows(totals, reach), of_event, "left")
         .select(*_EVENT, "sightings", "parcels", "first_seen")
         .fillna(0, ["sightings", "parcels"])
     )
 
 
-def _edges(spans: DataFrame, counter: str) -> DataFrame:
-    steps = (record(age=-F.col(edge), **{counter: F.lit(step)}) for edge, step in (("at", 1), ("ends", -1)))
-    return spans.select("mpok_id", F.inline(F.array(*steps)))
+def _marks(seen: DataFrame, window: timedelta) -> DataFrame:
+    """A mark for each distinct sighting, and for the arrival and the departure of each visit.
+
+    A visit is a run of one parcel's sightings at one point, each at most a window after the last.
+    """
+    # The tasks that make marks also sum them in a hash table. Adaptive execution would size those
+    # tasks by compressed bytes, which for such narrow rows means millions of entries each.
+    tasks = max(seen.sparkSession.sparkContext.defaultParallelism, math.ceil(seen.count() / _SIGHTINGS_PER_TASK))
+    distinct = seen.distinct().repartition(tasks, "id", PARCEL_TIME)
+    # Sightings within one period belong to one visit, so even a parcel that is seen all the time has one row a period.
+    stays = (
+        seen.groupBy("mpok_id", "id", _period(PARCEL_TIME, window))
+        .agg(F.max(_age(PARCEL_TIME)).alias("first"), F.min(_age(PARCEL_TIME)).alias("last"))
+        .repartition(tasks, "mpok_id", "id")
+    )
+    in_time = Window.partitionBy("mpok_id", "id").orderBy(F.desc("first"))
+
+    def breaks(gap: Column) -> Column:
+        return F.when(gap <= window // MICROSECOND, 0).otherwise(1)
+
+    visits = stays.withColumns(
+        {
+            "arrives": breaks(F.lag("last").over(in_time) - F.col("first")),
+            "departs": breaks(F.col("last") - F.lead("first").over(in_time)),
+        }
+    )
+    edges = F.array(
+        record(age=F.col("first"), arrivals=F.col("arrives"), departures=F.lit(0)),
+        record(age=F.col("last"), arrivals=F.lit(0), departures=F.col("departs")),
+    )
+    return union_all(
+        distinct.select("mpok_id", _age(PARCEL_TIME).alias("age"), F.lit(1).alias("sightings")),
+        visits.select("mpok_id", F.inline(edges)),
+    )
+
+
+def _within_windows(totals: DataFrame, reach: int) -> DataFrame:
+    """The totals at each event's instant less those past its window, where any sighting lies between."""
+    at_event = record(age=F.col("age"), sightings=F.col("sightings"), parcels=F.col("departures"))
+    past_window = record(age=F.col("age") + reach, sightings=-F.col("sightings"), parcels=-F.col("arrivals"))
+    readings = F.array_compact(F.array(F.when(F.col("at_event"), at_event), F.when(F.col("past_window"), past_window)))
+    return (
+        totals.select("mpok_id", "first_seen", F.inline(readings))
+        .groupBy("mpok_id", "age")
+        .agg(*(F.sum(name).alias(name) for name in ("sightings", "parcels")), F.min("first_seen").alias("first_seen"))
+        .where(F.col("sightings") > 0)
+    )

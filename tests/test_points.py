@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
+from collections.abc import Iterator
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventfold.plans import points_sql
@@ -60,3 +63,41 @@ def test_a_point_that_is_busy_on_both_sides_forms_no_pairs(spark):
     result = parcels_per_event(events, seen.toDF(*frame(spark, PARCEL_EVENT, []).columns))
     expected = [(n, count - n, min(count - n, 1_000)) for n in range(count)]
     assert sorted(rows_of(result, "mpok_event_id", "sightings", "parcels")) == expected
+
+
+def _hourly_feeds(spark, events: int, seen: int) -> tuple[DataFrame, DataFrame]:
+    """Ten points, each with an event on every hour and a new parcel a second after it."""
+    point, hour = F.col("id") % 10, F.floor(F.col("id") / 10) * 3_600
+    point_events = spark.range(events).select("id", F.timestamp_seconds(hour), point)
+    parcel_events = spark.range(seen).select("id", F.lit(True), point, F.timestamp_seconds(hour + 1))
+    return (
+        point_events.toDF(*frame(spark, POINT_EVENT, []).columns),
+        parcel_events.toDF(*frame(spark, PARCEL_EVENT, []).columns),
+    )
+
+
+def _shuffled_rows(plan) -> Iterator[int]:
+    """The rows that each shuffle of an executed plan has written."""
+    if plan.nodeName() == "Exchange":
+        yield plan.metrics().apply("shuffleRecordsWritten").value()
+    if plan.nodeName().endswith("QueryStage"):
+        yield from _shuffled_rows(plan.plan())
+    for number in range(plan.children().size()):
+        yield from _shuffled_rows(plan.children().apply(number))
+
+
+def test_marks_are_summed_once_and_only_at_the_instants_of_sightings(spark):
+    events, seen = 100, 5_000
+    result = parcels_per_event(*_hourly_feeds(spark, events, seen))
+    assert [(row.sightings, row.parcels) for row in result.collect()] == [(24, 24)] * events
+    *others, marks = sorted(_shuffled_rows(result._jdf.queryExecution().executedPlan().executedPlan()))
+    assert marks <= 2 * seen + 2 * events
+    assert max(others) <= seen + 2 * events
+
+
+def test_more_sightings_make_more_tasks_instead_of_larger_ones(spark):
+    def tasks(seen: int) -> list[int]:
+        plan = parcels_per_event(*_hourly_feeds(spark, 10, seen))._jdf.queryExecution().executedPlan().toString()
+        return sorted({int(number) for number in re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)})
+
+    assert (tasks(100_000_000), tasks(300_000_000)) == ([200], [600])
