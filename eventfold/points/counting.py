@@ -19,7 +19,7 @@ _EVENT = ["mpok_event_id", "aggregate_id", POINT_TIME]
 _COUNTERS = ("sightings", "arrivals", "departures")
 # Slices of 2^29 microseconds, about nine minutes.
 _SWEEP_SLICE_BITS = 29
-_SIGHTINGS_PER_TASK = 500_000
+_ROWS_PER_TASK = 500_000
 
 
 def parcels_per_event(
@@ -28,11 +28,39 @@ def parcels_per_event(
     """For each distinct event: its distinct matching `sightings` and `parcels`, and `first_seen`.
 
     Events without a match stay, with zeros. The counts come from a sweep along each point's
-    timeline, which forms no pairs and cuts a busy point into slices of time. The call itself
-    counts the sightings, so that more of them make more tasks instead of larger ones.
+    timeline, which forms no pairs. A point is shuffled once and swept whole, unless it is so busy
+    that it must be cut into slices of time. The call itself counts each point's rows, to find the
+    busy ones and so that more rows make more tasks instead of larger ones.
     """
-    events = point_events.select(*POINT_COLUMNS).distinct()
-    return _by_sweeping(events, sightings(parcel_events).select("mpok_id", "id", PARCEL_TIME).dropna(), rules.window)
+    events = point_events.select(*POINT_COLUMNS)
+    seen = sightings(parcel_events).select("mpok_id", "id", PARCEL_TIME).dropna()
+    can_match = F.col("aggregate_id").isNotNull() & F.col(POINT_TIME).isNotNull()
+    timeline = union_all(
+        seen.select("mpok_id", "id", _age(PARCEL_TIME).alias("age")),
+        events.where(can_match).select(
+            F.col("aggregate_id").alias("mpok_id"), F.col("id").alias("mpok_event_id"), _age(POINT_TIME).alias("age")
+        ),
+    )
+    tasks, busy = _tasks_and_busy_points(timeline)
+    is_busy = F.col("mpok_id").isin(busy)
+    # Events that can match nothing go with the busy ones, where a null point does not gather in one task.
+    other_events = events.where(~can_match | F.col("aggregate_id").isin(busy)).distinct()
+    return union_all(
+        _sweep_whole(timeline.where(~is_busy), rules.window, tasks),
+        _sweep_in_slices(other_events, seen.where(is_busy), rules.window, tasks),
+    )
+
+
+def _tasks_and_busy_points(timeline: DataFrame) -> tuple[int, list[int]]:
+    """How many tasks the larger feed needs, and the few points that would fill over a quarter of one."""
+    sizes = timeline.groupBy("mpok_id").agg(F.count("*").alias("rows"), F.count("id").alias("sightings")).persist()
+    try:
+        rows, seen = sizes.agg(sum_or_zero("rows"), sum_or_zero("sightings")).first()
+        needed = math.ceil(max(seen, rows - seen) / _ROWS_PER_TASK)
+        tasks = max(timeline.sparkSession.sparkContext.defaultParallelism, needed)
+        return tasks, [point.mpok_id for point in sizes.where(F.col("rows") > rows / (4 * tasks)).collect()]
+    finally:
+        sizes.unpersist()
 
 
 def _period(instant: str, window: timedelta) -> Column:
@@ -43,13 +71,55 @@ def _age(instant: str) -> Column:
     return -F.unix_micros(instant)
 
 
-def _by_sweeping(events: DataFrame, seen: DataFrame, window: timedelta) -> DataFrame:
+def _breaks(gap: Column, window: timedelta) -> Column:
+    """1 where the gap to a parcel's neighbouring sighting ends a visit, or there is no such sighting; else 0."""
+    return F.when(gap <= window // MICROSECOND, 0).otherwise(1)
+
+
+def _sweep_whole(timeline: DataFrame, window: timedelta, tasks: int) -> DataFrame:
+    """The counts of the events on a timeline, whose other rows are sightings and have a parcel's `id`.
+
+    Going back in time, an event's parcels are the departures up to its instant, less the arrivals past its window.
+    """
+    age, is_sighting = F.col("age"), F.col("id").isNotNull()
+    in_time = Window.partitionBy("mpok_id", "id", "mpok_event_id").orderBy(F.desc("age"))
+    gap_before, gap_after = F.lag("age").over(in_time) - age, age - F.lead("age").over(in_time)
+    marks = timeline.repartition(tasks, "mpok_id").withColumns(
+        {
+            "is_copy": gap_before.eqNullSafe(0),
+            "arrives": is_sighting & (_breaks(gap_before, window) == 1),
+            "departs": is_sighting & (_breaks(gap_after, window) == 1),
+        }
+    )
+    # Frames that only grow are summed in one pass; a sliding one would be summed anew for every row.
+    back_in_time = Window.partitionBy("mpok_id").orderBy("age")
+    from_event = back_in_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    past_window = back_in_time.rangeBetween(Window.unboundedPreceding, -(window // MICROSECOND + 1))
+    distinct_sightings = F.count_if(is_sighting & ~F.col("is_copy"))
+    totals = marks.withColumns(
+        {
+            "sightings": distinct_sightings.over(from_event) - distinct_sightings.over(past_window),
+            "parcels": F.count_if("departs").over(from_event) - F.count_if("arrives").over(past_window),
+            "first_age": F.max(F.when(is_sighting, age)).over(from_event),
+        }
+    )
+    has_match = F.col("sightings") > 0
+    return totals.where(~is_sighting & ~F.col("is_copy")).select(
+        "mpok_event_id",
+        F.col("mpok_id").alias("aggregate_id"),
+        F.timestamp_micros(-age).alias(POINT_TIME),
+        *(F.when(has_match, F.col(name)).otherwise(0).alias(name) for name in ("sightings", "parcels")),
+        F.when(has_match, F.timestamp_micros(-F.col("first_age"))).alias("first_seen"),
+    )
+
+
+def _sweep_in_slices(events: DataFrame, seen: DataFrame, window: timedelta, tasks: int) -> DataFrame:
     # Sightings, arrivals and departures are totalled going back in time. An event reads the totals at its own instant
     # and just past its window: its parcels are the departures from the one on, less the arrivals from the other on.
     reach = window // MICROSECOND + 1
     bounds = F.array(*(record(age=_age(POINT_TIME) - by, past=F.lit(past)) for by, past in ((0, False), (reach, True))))
     marks = union_all(
-        _marks(seen, window),
+        _marks(seen, window, tasks),
         events.dropna(subset=["aggregate_id", POINT_TIME]).select(
             F.col("aggregate_id").alias("mpok_id"), F.inline(bounds)
         ),
@@ -77,30 +147,25 @@ def _by_sweeping(events: DataFrame, seen: DataFrame, window: timedelta) -> DataF
     )
 
 
-def _marks(seen: DataFrame, window: timedelta) -> DataFrame:
+def _marks(seen: DataFrame, window: timedelta, tasks: int) -> DataFrame:
     """A mark for each distinct sighting, and for the arrival and the departure of each visit.
 
     A visit is a run of one parcel's sightings at one point, each at most a window after the last.
     """
     # The tasks that make marks also sum them in a hash table. Adaptive execution would size those
     # tasks by compressed bytes, which for such narrow rows means millions of entries each.
-    tasks = max(seen.sparkSession.sparkContext.defaultParallelism, math.ceil(seen.count() / _SIGHTINGS_PER_TASK))
     distinct = seen.distinct().repartition(tasks, "id", PARCEL_TIME)
     # Sightings within one period belong to one visit, so even a parcel that is seen all the time has one row a period.
     stays = (
-        seen.groupBy("mpok_id", "id", _period(PARCEL_TIME, window))
+        distinct.groupBy("mpok_id", "id", _period(PARCEL_TIME, window))
         .agg(F.max(_age(PARCEL_TIME)).alias("first"), F.min(_age(PARCEL_TIME)).alias("last"))
         .repartition(tasks, "mpok_id", "id")
     )
     in_time = Window.partitionBy("mpok_id", "id").orderBy(F.desc("first"))
-
-    def breaks(gap: Column) -> Column:
-        return F.when(gap <= window // MICROSECOND, 0).otherwise(1)
-
     visits = stays.withColumns(
         {
-            "arrives": breaks(F.lag("last").over(in_time) - F.col("first")),
-            "departs": breaks(F.col("last") - F.lead("first").over(in_time)),
+            "arrives": _breaks(F.lag("last").over(in_time) - F.col("first"), window),
+            "departs": _breaks(F.col("last") - F.lead("first").over(in_time), window),
         }
     )
     edges = F.array(

@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventfold.functions.columns import first_reason
@@ -20,6 +20,7 @@ from eventfold.functions.times import MICROSECOND, period_start, shifted
 from eventfold.operators.joins import Side, asof_join
 from eventfold.operators.keyed import join_null_safe
 from eventfold.operators.skew import Salting
+from eventfold.operators.splits import Extent
 from eventfold.points.lateness import both_feeds
 from eventfold.points.matching import PARCEL_COLUMNS, PARCEL_TIME, POINT_TIME, MatchRules, match_events, sightings
 from eventfold.sources.catalog import Table
@@ -192,9 +193,15 @@ class DistinctParcelEvents(FeedJob):
         known = self.seen.earlier(step.trigger, arrived.withColumn("digest", digest), extent.first, extent.last)
         distinct = arrived.groupBy(*PARCEL_COLUMNS).agg(F.min("batch_no").alias("batch_no"))
         new = join_null_safe(distinct, known.select(*PARCEL_COLUMNS), PARCEL_COLUMNS, "left_anti")
-        self.events.apply(new, step.trigger)
-        appended = self.events.changes.read(step.trigger)
-        self.seen.add(appended.withColumn("digest", digest), step.trigger, step.after.shifted(MICROSECOND))
+        # Only events after the new watermark can come again in time, so no others are remembered.
+        open_from, micros = step.after.shifted(MICROSECOND), F.unix_micros(PARCEL_TIME)
+        is_open = F.lit(True) if open_from is None else micros >= open_from
+        # Distinct events have no heavy digests, so the write itself can tell their whole extent.
+        remembered, time = Observation(), F.when(is_open, micros)
+        figures = F.count(time).alias("rows"), F.min(time).alias("first"), F.max(time).alias("last")
+        self.events.apply(new.observe(remembered, *figures), step.trigger)
+        still_open = self.events.changes.read(step.trigger).where(is_open)
+        self.seen.add(still_open.withColumn("digest", digest), step.trigger, open_from, Extent(**remembered.get))
 
     def result(self) -> DataFrame:
         return self.events.read()

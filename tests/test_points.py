@@ -101,3 +101,47 @@ def test_more_sightings_make_more_tasks_instead_of_larger_ones(spark):
         return sorted({int(number) for number in re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)})
 
     assert (tasks(100_000_000), tasks(300_000_000)) == ([200], [600])
+
+
+def test_points_that_are_not_busy_are_shuffled_once(spark):
+    events, seen, points = 4_000, 40_000, 2_000
+    point, second = F.col("id") % points, F.floor(F.col("id") / points) * 3_600
+    point_events = spark.range(events).select("id", F.timestamp_seconds(second), point)
+    parcel_events = spark.range(seen).select("id", F.lit(True), point, F.timestamp_seconds(second))
+    result = parcels_per_event(
+        point_events.toDF(*frame(spark, POINT_EVENT, []).columns),
+        parcel_events.toDF(*frame(spark, PARCEL_EVENT, []).columns),
+    )
+    assert sorted(row.parcels for row in result.collect()) == [19] * points + [20] * points
+    assert sum(_shuffled_rows(result._jdf.queryExecution().executedPlan().executedPlan())) == seen + events
+
+
+@pytest.mark.parametrize("hours", [0, 6, 24])
+def test_busy_and_quiet_points_treat_nulls_copies_and_bounds_alike(spark, hours):
+    rng, window = random.Random(hours), timedelta(hours=hours)
+
+    def time():
+        offset = timedelta(hours=3 * rng.randrange(-10, 10), microseconds=rng.choice([-1, 0, 0, 1]))
+        return None if rng.random() < 0.05 else at("1970-01-01") + offset
+
+    def point():
+        return rng.choice([None, 0, 0, *(rng.randrange(1, 300) for _ in range(7))])
+
+    events = [(rng.choice([None, 1, 2, 3]), time(), point()) for _ in range(1_000)]
+    seen = [(rng.choice([None, 1, 2, 3]), rng.choice([True] * 6 + [False, None]), point(), time()) for _ in range(6_000)]
+    usable = {row for row in seen if row[1] and None not in row}
+
+    def counts(start, point) -> tuple:
+        matches = [(n, t) for n, _, place, t in usable if place == point and start and start <= t <= start + window]
+        return len(matches), len(dict(matches)), min((t for _, t in matches), default=None)
+
+    feeds = frame(spark, POINT_EVENT, events + events[::3]), frame(spark, PARCEL_EVENT, seen + seen[::3])
+    result = parcels_per_event(*feeds, MatchRules(window=window))
+    assert sorted_rows(result) == in_order((n, point, t, *counts(t, point)) for n, t, point in set(events))
+
+
+def test_empty_feeds(spark):
+    event = (1, at("2025-03-01"), 7)
+    no_events, no_parcels = frame(spark, POINT_EVENT, []), frame(spark, PARCEL_EVENT, [])
+    assert rows_of(parcels_per_event(no_events, no_parcels)) == []
+    assert rows_of(parcels_per_event(frame(spark, POINT_EVENT, [event]), no_parcels)) == [(1, 7, event[1], 0, 0, None)]
